@@ -1,0 +1,20 @@
+"""Index patterns: ``*`` is any run of characters, one trailing ``/`` is ignored."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def like_pattern(index_pattern: Column) -> Column:
+    """The SQL ``LIKE`` pattern that fits the same names as an index pattern."""
+    bare = F.regexp_replace(index_pattern, r"/\z", "")
+    return F.replace(F.regexp_replace(bare, r"[\\%_]", r"\\$0"), F.lit("*"), F.lit("%"))
+
+
+def fits_pattern(index_name: Column, index_pattern: Column | str) -> Column:
+    """Whether a whole index name fits a pattern; case matters.
+
+    A constant pattern is folded while planning, so it prunes folders and row groups.
+    """
+    return F.like(index_name, like_pattern(F.lit(index_pattern)))

@@ -1,0 +1,213 @@
+"""Growing whole subtrees below nodes whose lines are known to fit into one task.
+
+One shuffle brings each such node's lines together. All remaining levels are then counted on
+Arrow arrays, many subtrees at a time, where aggregates would need two shuffles per level.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from loggrove.functions.paths import END, ESCAPES, LITERAL, VARIABLE
+from loggrove.settings import SettingsGrid, TreeSettings, is_frequent, keeps_values
+
+# Tasks carry this code with them, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(sys.modules[is_frequent.__module__])
+
+_SUBTREE = "_subtree"
+_PARAMETERS = ("theta1", "theta2", "theta3", "max_levels")
+_VARIABLE_CODE, _END_CODE, _FIRST_WORD_CODE = 0, 1, 2
+
+_FORK_FIELDS = (
+    "path string, depth int, line_count bigint, n_votes bigint,"
+    " children array<struct<segment: string, line_count: bigint>>"
+)
+_PLACEMENT_FIELDS = "path string, depth int, is_matched boolean"
+
+
+class _Level(NamedTuple):
+    """The forks that one level of voting made, and the lines that went no further."""
+
+    forks: dict[str, pa.Array]
+    fork_rows: np.ndarray
+    placements: dict[str, pa.Array]
+    placed_rows: np.ndarray
+
+
+def grow_forks(
+    lines: DataFrame, by: Sequence[str], tokens: Column, settings: TreeSettings | SettingsGrid
+) -> DataFrame:
+    """The forks at and below the nodes where ``lines`` are placed."""
+    return _map_subtrees(
+        lines, by, tokens, settings, by, _FORK_FIELDS, lambda level: (level.fork_rows, level.forks)
+    )
+
+
+def place_lines(
+    lines: DataFrame,
+    by: Sequence[str],
+    tokens: Column,
+    settings: TreeSettings | SettingsGrid,
+    keep: Sequence[str],
+) -> DataFrame:
+    """The columns ``keep`` of each line, with its final ``path``, ``depth`` and ``is_matched``."""
+    return _map_subtrees(
+        lines,
+        by,
+        tokens,
+        settings,
+        keep,
+        _PLACEMENT_FIELDS,
+        lambda level: (level.placed_rows, level.placements),
+    )
+
+
+def _map_subtrees(
+    lines: DataFrame,
+    by: Sequence[str],
+    tokens: Column,
+    settings: TreeSettings | SettingsGrid,
+    keep: Sequence[str],
+    fields: str,
+    pick: Callable[[_Level], tuple[np.ndarray, dict[str, pa.Array]]],
+) -> DataFrame:
+    """Shuffle lines by node, and emit the rows and new columns picked from every level."""
+    keep = list(keep)
+    node_key = [*by, "path"]
+
+    def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _whole_subtrees(batches):
+            for level in _levels(table, node_key):
+                rows, columns = pick(level)
+                kept = {name: table[name].take(rows) for name in keep}
+                yield from pa.table(kept | columns).to_batches()
+
+    # Messages are smaller than their tokens, so they are split after the shuffle.
+    grouped = (
+        lines.withColumn(_SUBTREE, F.xxhash64(*node_key))
+        .repartition(_SUBTREE)
+        .sortWithinPartitions(_SUBTREE)
+        .withColumns({"tokens": tokens, **{name: settings.column(name) for name in _PARAMETERS}})
+        .select(*dict.fromkeys([*keep, *node_key, "depth", "tokens", _SUBTREE, *_PARAMETERS]))
+    )
+    schema = StructType([*(grouped.schema[name] for name in keep), *StructType.fromDDL(fields)])
+    return grouped.mapInArrow(grow, schema)
+
+
+def _whole_subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Recut sorted batches between subtrees, holding at most one subtree and one batch."""
+    held: list[pa.RecordBatch] = []
+    held_key = None
+    for batch in batches:
+        keys = batch[_SUBTREE].to_numpy()
+        if held and keys[-1] != held_key:
+            cut = int(np.searchsorted(keys, keys[-1]))
+            yield pa.Table.from_batches([*held, batch.slice(0, cut)]).combine_chunks()
+            held, batch = [], batch.slice(cut)
+        held.append(batch)
+        held_key = keys[-1]
+    if held:
+        yield pa.Table.from_batches(held).combine_chunks()
+
+
+def _group(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Number equal keys in sorted order: each key's group, a member of each group, their sizes."""
+    _, group, sizes = np.unique(keys, return_inverse=True, return_counts=True)
+    member = np.empty(len(sizes), np.int64)
+    member[group] = np.arange(len(keys))
+    return group, member, sizes
+
+
+def _row_codes(table: pa.Table, names: Sequence[str]) -> np.ndarray:
+    """Integers that are equal exactly where rows are equal in the named columns."""
+    codes = np.zeros(len(table), np.int64)
+    for name in names:
+        encoded = table[name].combine_chunks().dictionary_encode(null_encoding="encode")
+        codes = _group(codes * len(encoded.dictionary) + encoded.indices.to_numpy())[0]
+    return codes
+
+
+def _concat(left: pa.Array | pa.Scalar, right: pa.Array) -> pa.Array:
+    return pc.binary_join_element_wise(left, right, pa.scalar("", right.type))
+
+
+def _segment_codes(tokens: pa.ListArray) -> tuple[np.ndarray, pa.Array]:
+    """A code for each token of each line in turn, and the path segment behind each code."""
+    encoded = tokens.flatten().dictionary_encode()
+    words = encoded.dictionary
+    for plain, escaped in ESCAPES:
+        words = pc.replace_substring(words, plain, escaped)
+    markers = pa.array([VARIABLE, END], words.type)
+    segments = pa.concat_arrays([markers, _concat(pa.scalar(LITERAL, words.type), words)])
+    return encoded.indices.to_numpy() + _FIRST_WORD_CODE, segments
+
+
+def _levels(table: pa.Table, node_key: Sequence[str]) -> Iterator[_Level]:
+    """Vote level by level in all subtrees of a table at once, until no line is left."""
+    theta1, theta2, theta3, max_levels = (table[name].to_numpy() for name in _PARAMETERS)
+    tokens = table["tokens"].combine_chunks()
+    codes, segments = _segment_codes(tokens)
+    n_tokens = tokens.value_lengths().to_numpy()
+    first_token = np.cumsum(n_tokens) - n_tokens
+
+    rows, depth = np.arange(len(table)), table["depth"].to_numpy()
+    node, member, line_count = _group(_row_codes(table, node_key))
+    paths = table["path"].combine_chunks().take(member)
+
+    while len(rows):
+        # A line that ended in a variable counts there, but has no vote left.
+        is_voter = (depth <= n_tokens[rows]) & (depth < max_levels[rows])
+        voters, at, position = rows[is_voter], node[is_voter], depth[is_voter]
+        has_word = position < n_tokens[voters]
+        vote = np.full(len(voters), _END_CODE)
+        vote[has_word] = codes[(first_token[voters] + position)[has_word]]
+
+        value, value_voter, value_votes = _group(at * len(segments) + vote)
+        frequent = is_frequent(value_votes[value], line_count[at], theta1[voters])
+        n_frequent = np.bincount(at[value_voter], frequent[value_voter], len(member))
+        mass = np.bincount(at, frequent, len(member)) / line_count
+        is_variable = ~keeps_values(n_frequent, mass, theta2[rows[member]], theta3[rows[member]])
+
+        moves = frequent | is_variable[at]
+        parent, step = at[moves], np.where(is_variable[at], _VARIABLE_CODE, vote)[moves]
+        child, child_member, child_count = _group(parent * len(segments) + step)
+        child_parent, child_segment = parent[child_member], segments.take(step[child_member])
+
+        n_votes = np.bincount(at, minlength=len(member))
+        forks = np.flatnonzero((n_votes > 0) | (depth[member] == 0))
+        children = pa.ListArray.from_arrays(
+            np.searchsorted(child_parent, np.append(forks, len(member))).astype(np.int32),
+            pa.StructArray.from_arrays([child_segment, child_count], ["segment", "line_count"]),
+        )
+        stays = np.delete(np.arange(len(rows)), np.flatnonzero(is_voter)[moves])
+        yield _Level(
+            forks={
+                "path": paths.take(forks),
+                "depth": pa.array(depth[member[forks]]),
+                "line_count": pa.array(line_count[forks]),
+                "n_votes": pa.array(n_votes[forks]),
+                "children": children,
+            },
+            fork_rows=rows[member[forks]],
+            placements={
+                "path": paths.take(node[stays]),
+                "depth": pa.array(depth[stays]),
+                "is_matched": pa.array(~is_voter[stays]),
+            },
+            placed_rows=rows[stays],
+        )
+
+        rows, depth = voters[moves], position[moves] + 1
+        node, member, line_count = child, child_member, child_count
+        paths = _concat(paths.take(child_parent), child_segment)
