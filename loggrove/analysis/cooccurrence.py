@@ -1,0 +1,75 @@
+"""Rules that one template comes with another, such as a begin with its commit."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from loggrove.functions.times import MICROS_PER_MINUTE, period_number
+from loggrove.relational.joins import lookup_join
+from loggrove.session import materialize
+from loggrove.sources.documents import HAS_PLACE
+
+_PREMISE = ("app", "if_template")
+_SLICES = 32
+
+
+def cooccurrence_rules(
+    parsed: DataFrame,
+    min_both: int = 5,
+    min_confidence: float = 0.9,
+    window_micros: int = MICROS_PER_MINUTE,
+) -> DataFrame:
+    """Ordered template pairs where a pod's window with the first nearly always has the second.
+
+    The result is exact without pairing up the templates of every window. A rule can fail in only
+    a small share of its premise's windows, so any slightly larger share of them holds every
+    possible conclusion. The windows with the fewest templates are asked for these candidates,
+    and all windows then count only the candidates.
+    """
+    windows = materialize(
+        parsed.where(f"is_matched AND {HAS_PLACE}")
+        .groupBy("app", "pod_uid", period_number(F.col("ts"), window_micros).alias("period"))
+        .agg(F.collect_set("template").alias("templates"))
+        .select(
+            "app",
+            "templates",
+            F.size("templates").alias("size"),
+            F.pmod(F.xxhash64("pod_uid", "period"), F.lit(_SLICES)).alias("slice"),
+        )
+    )
+    premises = windows.withColumn("if_template", F.explode("templates"))
+
+    candidates = (
+        lookup_join(
+            premises, _witnesses(premises, min_both, min_confidence), [*_PREMISE, "size", "slice"]
+        )
+        .select(*_PREMISE, "n_windows", F.explode("templates").alias("candidate"))
+        .where("candidate <> if_template")
+        .groupBy(*_PREMISE, "n_windows")
+        .agg(F.collect_set("candidate").alias("candidates"))
+    )
+    n_both, n_windows = F.col("n_both"), F.col("n_windows")
+    return (
+        lookup_join(premises.where("size > 1"), candidates, _PREMISE)
+        .withColumn("then_template", F.explode(F.array_intersect("templates", "candidates")))
+        .groupBy(*_PREMISE, "then_template", "n_windows")
+        .agg(F.count("*").alias("n_both"))
+        .withColumns({"confidence": n_both / n_windows, "n_violations": n_windows - n_both})
+        .where((n_both >= min_both) & (F.col("confidence") >= min_confidence))
+    )
+
+
+def _witnesses(premises: DataFrame, min_both: int, min_confidence: float) -> DataFrame:
+    """Per premise, slices of its smallest windows until those left could not carry a rule alone."""
+    of_premise = Window.partitionBy(*_PREMISE)
+    from_here = of_premise.orderBy(F.desc("size"), "slice")
+    return (
+        premises.groupBy(*_PREMISE, "size", "slice")
+        .count()
+        .withColumn("n_windows", F.sum("count").over(of_premise))
+        .withColumn("n_left", F.sum("count").over(from_here))
+        .where(F.col("n_left") >= min_both)
+        .where(F.col("n_left") / F.col("n_windows") >= min_confidence)
+        .drop("count", "n_left")
+    )

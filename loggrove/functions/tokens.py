@@ -59,3 +59,9 @@ class Tokenizer:
         leading_empty = rf"\A(?![{members}]++\z)"
         pattern = f"({word}|{leading_empty})[{members}]*"
         return F.regexp_extract_all(self.strip(message), F.lit(pattern), 1)
+
+    def tokens_like(self, pattern: str, message: str = "message") -> Column:
+        """The whole tokens that fit a regular expression, which must not match a delimiter."""
+        members = _class_members(self.delimiters)
+        bounded = f"(?<![^{members}])(?:{pattern})(?![^{members}])"
+        return F.regexp_extract_all(self.strip(message), F.lit(bounded), 0)

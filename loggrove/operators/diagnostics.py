@@ -1,0 +1,196 @@
+"""Why trees have the shape they have: the votes, the decisions and the lines lost on the way."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from loggrove.functions import paths
+from loggrove.operators import votes
+from loggrove.operators.learning import TreeLearner
+from loggrove.operators.nodes import along_paths, roll_up
+from loggrove.relational.joins import lookup_join
+from loggrove.session import materialize
+
+
+def vote_counts(docs: DataFrame, learner: TreeLearner) -> DataFrame:
+    """``n_votes`` for each ``token`` voted at each node; ``depth`` is the vote's."""
+    return _by_token(_counted_votes(docs, learner))
+
+
+def vote_frequencies(docs: DataFrame, learner: TreeLearner) -> DataFrame:
+    """``vote_counts`` with each value's share ``pf`` of the node, and ``is_frequent``."""
+    counts = _counted_votes(docs, learner)
+    return _by_token(votes.path_frequencies(counts, learner.by, learner.settings))
+
+
+def vote_summaries(docs: DataFrame, learner: TreeLearner) -> DataFrame:
+    """One row per node with votes: its ``frequent_tokens``, and the frequent and rare shares."""
+    tokens = F.sort_array(F.transform(F.col("frequent.segment"), paths.segment_token))
+    summaries = _summaries(_counted_votes(docs, learner), learner)
+    return summaries.withColumn("frequent_tokens", tokens).drop("frequent")
+
+
+def variable_decisions(docs: DataFrame, learner: TreeLearner) -> DataFrame:
+    """Each variable with the ``reason`` for it, its END voters and its number of values."""
+    visited = votes.visits(learner.place(docs, ["tokens"]))
+    relevant = visited.where(votes.leads_to_variable() | F.col("segment").isNull())
+    n_frequent = F.size("frequent")
+    reason = (
+        F.when(n_frequent == 0, "none_frequent")
+        .when(n_frequent == 1, "weak_single")
+        .otherwise("weak_branch")
+    )
+    return _summaries(votes.count_votes(relevant, learner.by, learner.settings), learner).select(
+        *learner.by,
+        F.concat("path", F.lit(paths.VARIABLE)).alias("path"),
+        reason.alias("reason"),
+        F.col("n_votes").alias("line_count"),
+        "n_end_votes",
+        "n_values",
+    )
+
+
+def value_decisions(forks: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each literal or END node with its fork's ``n_branches``, ``branch_mass`` and losses."""
+    return (
+        forks.withColumn("n_kept", _n_kept())
+        .withColumn("child", F.explode("children"))
+        .where(F.col("child.segment") != paths.VARIABLE)
+        .select(
+            *by,
+            F.concat("path", "child.segment").alias("path"),
+            paths.segment_token(F.col("child.segment")).alias("token"),
+            "child.line_count",
+            (F.col("child.line_count") / F.col("line_count")).alias("pf"),
+            F.size("children").alias("n_branches"),
+            (F.col("n_kept") / F.col("line_count")).alias("branch_mass"),
+            (F.col("n_votes") - F.col("n_kept")).alias("n_dropped"),
+        )
+    )
+
+
+def subtree_statistics(forks: DataFrame, by: Sequence[str]) -> DataFrame:
+    """For every node: the nodes, leaves and height of its subtree, and the lines lost in it.
+
+    Each fork reports to itself and its ancestors, and names its children so that leaves get a
+    row. One aggregate then replaces a bottom-up walk.
+    """
+    path, depth = F.col("path"), F.col("depth")
+    above = F.transform(F.sequence(F.lit(0), depth), lambda level: paths.ancestor(path, level))
+    below = F.transform(F.col("children.segment"), lambda segment: F.concat(path, segment))
+    reports = forks.select(
+        *by,
+        "depth",
+        F.size("children").alias("n_children"),
+        (F.col("n_votes") - _n_kept()).alias("n_lost"),
+        F.concat(above, below).alias("targets"),
+    ).select("*", F.posexplode("targets").alias("level", "path"))
+
+    def from_below(value: Column) -> Column:
+        return F.when((F.col("level") <= depth) & (F.col("n_children") > 0), value).otherwise(0)
+
+    return reports.groupBy(*by, "path").agg(
+        (F.sum(from_below(F.col("n_children"))) + 1).alias("n_nodes"),
+        (F.sum(from_below(F.col("n_children") - 1)) + 1).alias("n_leaves"),
+        F.max(from_below(depth + 1 - F.col("level"))).alias("height"),
+        F.sum(from_below(F.col("n_lost"))).alias("n_dropped"),
+    )
+
+
+def line_routes(docs: DataFrame, learner: TreeLearner) -> DataFrame:
+    """One row per line and ``token`` that takes it to a child, with that child's ``path``."""
+    placed = learner.place(docs, ["log_id", "tokens"])
+    consumed = placed.withColumn("depth", F.least("depth", F.size("tokens"))).where("depth > 0")
+    return along_paths(consumed, 1).select(
+        "log_id",
+        "depth",
+        F.element_at("tokens", F.col("depth")).alias("token"),
+        "path",
+        (F.size("tokens") - F.col("depth")).alias("tokens_left"),
+    )
+
+
+def last_votes(docs: DataFrame, learner: TreeLearner, keep: Sequence[str] = ()) -> DataFrame:
+    """Each placed line with the ``depth`` and ``token`` of its last vote.
+
+    ``is_finished`` says that this vote was for the end of the line.
+    """
+    depth = F.col("depth") + (~F.col("is_matched")).cast("int")
+    word = F.get("tokens", depth - 1)
+    return learner.place(docs, [*keep, "tokens"]).withColumns(
+        {
+            "depth": depth,
+            "token": F.coalesce(word, F.lit(paths.END_TOKEN)),
+            "is_finished": word.isNull(),
+        }
+    ).drop("tokens")
+
+
+def level_flow(docs: DataFrame, learner: TreeLearner) -> DataFrame:
+    """Per tree and depth: the lines that vote, and how many of them finish, drop or go on."""
+    by = learner.by
+    ends = last_votes(docs, learner).where("depth > 0")
+    ends = ends.groupBy(*by, F.col("depth").alias("last"), "is_finished", "is_matched").count()
+    is_last, is_finished = F.col("depth") == F.col("last"), F.col("is_finished")
+
+    def lines_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
+    return (
+        ends.withColumn("depth", F.explode(F.sequence(F.lit(1), "last")))
+        .groupBy(*by, "depth")
+        .agg(
+            F.sum("count").alias("n_entering"),
+            lines_where(is_last & is_finished).alias("n_finished"),
+            lines_where(is_last & ~is_finished & ~F.col("is_matched")).alias("n_pruned"),
+        )
+        .withColumn("n_continuing", F.expr("n_entering - n_finished - n_pruned"))
+    )
+
+
+def dropped_lines(docs: DataFrame, learner: TreeLearner) -> DataFrame:
+    """The lines that learning discards, each with its losing vote and that vote's share ``pf``."""
+    node = [*learner.by, "path"]
+    is_dropped = ~F.col("is_matched")
+    lines = materialize(
+        last_votes(docs, learner, ["log_id"]).select(
+            *node,
+            (F.col("depth") - is_dropped.cast("int")).alias("depth"),
+            *(F.when(is_dropped, F.col(name)).alias(name) for name in ("log_id", "token")),
+        )
+    )
+    dropped = lines.where("token IS NOT NULL").withColumn("depth", F.col("depth") + 1)
+    sizes = roll_up(lines, learner.by, n_dropped=F.col("token").isNotNull()).where("n_dropped > 0")
+    shares = lookup_join(dropped.groupBy(*node, "token").count(), sizes, node).select(
+        *node, "token", (F.col("count") / F.col("line_count")).alias("pf")
+    )
+    return lookup_join(dropped, shares, [*node, "token"])
+
+
+def depth_cuts(docs: DataFrame, learner: TreeLearner) -> DataFrame:
+    """Every node with ``n_cut``: at the depth limit, its lines that have further tokens."""
+    limit = learner.settings.column("max_levels")
+    nodes = roll_up(learner.place(docs, ["tokens"]), learner.by, n_cut=F.size("tokens") > limit)
+    return nodes.withColumn("n_cut", F.when(F.col("depth") == limit, F.col("n_cut")).otherwise(0))
+
+
+def _counted_votes(docs: DataFrame, learner: TreeLearner) -> DataFrame:
+    visited = votes.visits(learner.place(docs, ["tokens"]))
+    return votes.count_votes(visited, learner.by, learner.settings)
+
+
+def _summaries(counts: DataFrame, learner: TreeLearner) -> DataFrame:
+    frequencies = votes.path_frequencies(counts, learner.by, learner.settings)
+    return votes.summarize_votes(frequencies, learner.by).where("n_votes > 0")
+
+
+def _by_token(counts: DataFrame) -> DataFrame:
+    shown = {"token": paths.segment_token(F.col("segment")), "depth": F.col("depth") + 1}
+    return counts.where("segment IS NOT NULL").withColumns(shown).drop("segment")
+
+
+def _n_kept() -> Column:
+    return F.aggregate("children.line_count", F.lit(0).cast("long"), lambda total, n: total + n)

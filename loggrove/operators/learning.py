@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from loggrove.functions import paths
 from loggrove.functions.tokens import Tokenizer
 from loggrove.operators import subtrees, votes
-from loggrove.operators.nodes import nodes_of
+from loggrove.operators.nodes import nodes_of, roll_up
 from loggrove.operators.routing import descend, is_finished
 from loggrove.relational.joins import join_on, lookup_join, union_all
 from loggrove.session import SUBTREE_BYTES, materialize
@@ -80,7 +80,7 @@ class TreeLearner:
 
         Returns the columns ``by`` and ``keep``, the ``path`` and ``depth`` of the deepest node
         that counts the line, and ``is_matched``, which is false for a line that dropped out.
-        ``keep`` may name ``tokens``: those of the line down to the depth limit.
+        ``keep`` may also name ``tokens``, which saves splitting the message a second time.
         """
         return self.advance(self.at_roots(docs, keep), keep)
 
@@ -98,11 +98,12 @@ class TreeLearner:
         """Like ``place``, but go on from the nodes where ``lines`` are already placed."""
         keep = list(dict.fromkeys([*self.by, *keep]))
         passes, small = self._settle_large_nodes(lines, keep)
-        grown = subtrees.place_lines(small, self.by, self._tokens(), self.settings, keep)
+        grown = subtrees.place_lines(small, self.by, self._tokens(keep), self.settings, keep)
         return union_all([grown, *(settled.placed for settled in passes)])
 
-    def _tokens(self) -> Column:
-        return F.slice(self.tokenizer.tokens(), 1, self.settings.max_levels)
+    def _tokens(self, keep: Sequence[str] = ()) -> Column:
+        tokens = self.tokenizer.tokens()
+        return tokens if "tokens" in keep else F.slice(tokens, 1, self.settings.max_levels)
 
     def _settle_large_nodes(
         self, lines: DataFrame, keep: Sequence[str]
@@ -129,7 +130,7 @@ class TreeLearner:
         self, sized: DataFrame, loads: DataFrame, budget: int, keep: Sequence[str]
     ) -> tuple[_Pass, DataFrame]:
         """One pass over the lines of large nodes. Also returns the lines that it leaves open."""
-        tokens, lines = self._tokens(), sized.drop("_load")
+        tokens, lines = self._tokens(keep), sized.drop("_load")
         sample = sized.where(F.rand(0) * F.col("_load") < budget * _DRAFT_SHARE_OF_TASK)
         draft = subtrees.grow_forks(sample, self.by, tokens, self.settings)
         drafted = descend(lines.withColumn("_start", F.col("depth")), draft, self.by, tokens, loads)
@@ -149,16 +150,10 @@ class TreeLearner:
         ]
         moved = materialize(moved.select(*result, "_is_open", *while_open))
 
-        depth = F.explode(F.sequence(F.lit(0), "depth")).alias("depth")
-        reached = (
-            moved.select(*self.by, "path", "depth")
-            .distinct()
-            .select(*self.by, "path", depth)
-            .select(*self.by, paths.ancestor(F.col("path"), F.col("depth")).alias("path"))
-        )
+        reached = roll_up(moved, self.by).select(*self.by, "path")
         voted = forks.where("n_votes > 0 OR depth = 0")
         settled = _Pass(
-            forks=join_on(voted, reached.distinct(), [*self.by, "path"], "left_semi"),
+            forks=join_on(voted, reached, [*self.by, "path"], "left_semi"),
             placed=moved.where("NOT _is_open").select(*result),
         )
         return settled, moved.where("_is_open").select(*lines.columns)
@@ -172,8 +167,7 @@ class TreeLearner:
         next pass, which counts its starting nodes value by value.
         """
         theta1, theta2, theta3 = map(self.settings.column, ("theta1", "theta2", "theta3"))
-        expects_variable = F.col("last_path").startswith(F.concat("path", F.lit(paths.VARIABLE)))
-        is_pooled = expects_variable & (F.col("depth") > F.col("_start"))
+        is_pooled = votes.leads_to_variable() & (F.col("depth") > F.col("_start"))
         n_buckets = F.ceil(_BUCKETS_PER_CHILD / F.greatest(theta1, F.lit(_FINEST_SHARE)))
         bucket = F.pmod(F.xxhash64("segment"), n_buckets)
         visited = votes.visits(drafted, F.col("_start")).withColumn(

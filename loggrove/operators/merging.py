@@ -1,0 +1,135 @@
+"""Shrinking trees by merging sibling words whose subtrees are nearly alike.
+
+A field with a few common values, such as an HTTP method, forks a tree into copies of one format.
+Merging turns those words into a ``choice`` node with a segment like ``/(GET|POST)`` and lays their
+subtrees over each other. Every line that fitted before still fits, and the counts add up.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from loggrove.functions import paths
+from loggrove.operators.nodes import along_paths
+from loggrove.relational.joins import join_on, lookup_join
+from loggrove.session import materialize
+
+CHOICE = "/("
+
+_BAR, _ESCAPED_BAR = "|", "%7C"
+
+
+def merge_branches(nodes: DataFrame, by: Sequence[str], threshold: float = 0.8) -> DataFrame:
+    """Merge sibling words whose subtrees share at least this Jaccard share of their paths.
+
+    Returns ``path``, ``parent_path``, ``depth``, ``kind``, the ``words`` that a node accepts,
+    ``line_count``, and ``n_merged``: how many of the given nodes it stands for. Forks are settled
+    from the top, all trees at once, until nothing is left to merge.
+    """
+    nodes = nodes.select(*by, "path", "depth", "line_count", F.expr("1L AS n_merged"))
+    while True:
+        nodes = materialize(nodes)
+        merges = materialize(_topmost(materialize(_alike_branches(nodes, by, threshold)), by))
+        if merges.isEmpty():
+            return _described(nodes, by)
+        nodes = _rewritten(nodes, merges, by)
+
+
+def _in_branches(nodes: DataFrame) -> DataFrame:
+    """Each node once per branch (``path``) that holds it, with its ``rest`` below that branch."""
+    rest = F.substr("last_path", F.length("path") + 1)
+    return along_paths(nodes.where("depth > 0"), 1).withColumn("rest", rest)
+
+
+def _alike_branches(nodes: DataFrame, by: Sequence[str], threshold: float) -> DataFrame:
+    """The branches that merge, each with the ``merged_path`` that replaces its ``path``.
+
+    Only the few children of one fork are compared, and only if they have a path in common. A
+    branch joins the first sibling that it resembles. One that already holds a choice is left
+    alone, so that choices never overlap.
+    """
+    fork = [*by, "fork", "depth"]
+    overlaps = (
+        _in_branches(nodes)
+        .withColumn("fork", paths.ancestor(F.col("path"), F.col("depth") - 1))
+        .withColumn("segment", paths.last_segment(F.col("path")))
+        .where(~F.col("segment").isin(paths.VARIABLE, paths.END))
+        .groupBy(*fork, "rest")
+        .agg(F.collect_list("segment").alias("holders"))
+        .withColumn("segment", F.explode("holders"))
+        .withColumn("sibling", F.explode("holders"))
+        .groupBy(*fork, "segment", "sibling")
+        .agg(F.count("*").alias("n"), F.bool_or(F.col("rest").contains(CHOICE)).alias("is_settled"))
+    )
+    own_size = F.when((F.col("segment") == F.col("sibling")) & ~F.col("is_settled"), F.col("n"))
+    sizes = [F.max(own_size).over(Window.partitionBy(*fork, end)) for end in ("segment", "sibling")]
+    words = F.sort_array(F.flatten(F.transform("segments", _escaped_words)))
+    choice = F.concat(F.lit(CHOICE), F.array_join(words, _BAR), F.lit(")"))
+    return (
+        overlaps.repartition(*fork)
+        .withColumn("similarity", F.col("n") / (sizes[0] + sizes[1] - F.col("n")))
+        .where(F.col("similarity") >= threshold)
+        .groupBy(*fork, "segment")
+        .agg(F.min("sibling").alias("leader"))
+        .groupBy(*fork, "leader")
+        .agg(F.collect_list("segment").alias("segments"))
+        .where(F.size("segments") > 1)
+        .withColumn("merged_path", F.concat("fork", choice))
+        .withColumn("segment", F.explode("segments"))
+        .select(*fork, F.concat("fork", "segment").alias("path"), "merged_path")
+    )
+
+
+def _topmost(merges: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The merges that do not lie inside another merging branch."""
+    above = along_paths(merges.select(*by, "path", "depth")).where("depth < last_depth")
+    nested = lookup_join(above, merges.select(*by, "path"), [*by, "path"], "left_semi")
+    nested = nested.select(*by, F.col("last_path").alias("path"))
+    return join_on(merges, nested, [*by, "path"], "left_anti")
+
+
+def _rewritten(nodes: DataFrame, merges: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Move the nodes of merging branches under their choice, and add up those that coincide."""
+    targets = merges.select(*by, "path", "merged_path")
+    moves = lookup_join(_in_branches(nodes), targets, [*by, "path"]).select(
+        *by, F.col("last_path").alias("path"), F.concat("merged_path", "rest").alias("new_path")
+    )
+    return (
+        join_on(nodes, moves, [*by, "path"], "left")
+        .groupBy(*by, F.coalesce("new_path", "path").alias("path"), "depth")
+        .agg(F.sum("line_count").alias("line_count"), F.sum("n_merged").alias("n_merged"))
+    )
+
+
+def _escaped_words(segment: Column) -> Column:
+    """The words of a literal or choice segment, as they are written inside a choice."""
+    body = F.substr(segment, F.lit(len(CHOICE) + 1))
+    word = F.replace(body, F.lit(_BAR), F.lit(_ESCAPED_BAR))
+    return (
+        F.when(segment.startswith(CHOICE), F.split(F.left(body, F.length(body) - 1), rf"\{_BAR}"))
+        .when(segment.startswith(paths.LITERAL), F.array(word))
+        .otherwise(F.array())
+    )
+
+
+def _described(nodes: DataFrame, by: Sequence[str]) -> DataFrame:
+    path, depth = F.col("path"), F.col("depth")
+    segment = F.when(depth > 0, paths.last_segment(path)).otherwise(paths.ROOT)
+    kind = F.when(segment.startswith(CHOICE), "choice").otherwise(paths.segment_kind(segment))
+    words = F.transform(
+        _escaped_words(segment),
+        lambda word: paths.unescape(F.replace(word, F.lit(_ESCAPED_BAR), F.lit(_BAR))),
+    )
+    return nodes.select(
+        *by,
+        "path",
+        F.when(depth > 0, paths.ancestor(path, depth - 1)).alias("parent_path"),
+        "depth",
+        kind.alias("kind"),
+        words.alias("words"),
+        "line_count",
+        "n_merged",
+    )

@@ -1,16 +1,60 @@
-"""Converting between forks and the node table."""
+"""Converting between placed lines, forks and the node table."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loggrove.functions import paths
 from loggrove.settings import SettingsGrid, TreeSettings
 
 
+def along_paths(rows: DataFrame, from_depth: Column | int = 0) -> DataFrame:
+    """Repeat each row for every node on the way to its ``path``, that node included.
+
+    ``path`` and ``depth`` become the visited node's; the row's own are kept as ``last_path``
+    and ``last_depth``.
+    """
+    return (
+        rows.withColumnsRenamed({"path": "last_path", "depth": "last_depth"})
+        .withColumn("depth", F.explode(F.sequence(F.lit(from_depth), "last_depth")))
+        .withColumn("path", paths.ancestor(F.col("last_path"), F.col("depth")))
+    )
+
+
+def roll_up(placed: DataFrame, by: Sequence[str], **conditions: Column) -> DataFrame:
+    """Each node's ``line_count``, and how many of those lines meet each named condition."""
+    counts = {"line_count": F.count("*")} | {
+        name: F.count_if(condition) for name, condition in conditions.items()
+    }
+    node = [*by, "path", "depth"]
+    ends = placed.groupBy(*node).agg(*(count.alias(name) for name, count in counts.items()))
+    return along_paths(ends).groupBy(*node).agg(*(F.sum(name).alias(name) for name in counts))
+
+
+def forks_of(placed: DataFrame, by: Sequence[str], from_depth: int = 0) -> DataFrame:
+    """The forks through which lines went from ``from_depth`` to where they are now placed."""
+    ends = placed.groupBy(*by, "path", "depth", "is_matched").count()
+    went_on = F.col("depth") < F.col("last_depth")
+    step = paths.last_segment(paths.ancestor(F.col("last_path"), F.col("depth") + 1))
+    n_votes = F.when(went_on | ~F.col("is_matched"), F.col("count")).otherwise(0)
+    child = F.when(F.col("segment").isNotNull(), F.struct("segment", "line_count"))
+    return (
+        along_paths(ends, from_depth)
+        .groupBy(*by, "path", "depth", F.when(went_on, step).alias("segment"))
+        .agg(F.sum("count").alias("line_count"), F.sum(n_votes).alias("n_votes"))
+        .groupBy(*by, "path", "depth")
+        .agg(
+            F.sum("line_count").alias("line_count"),
+            F.sum("n_votes").alias("n_votes"),
+            F.collect_list(child).alias("children"),
+        )
+        .where("n_votes > 0 OR depth = 0")
+    )
+
+
 def nodes_of(
     forks: DataFrame, by: Sequence[str], settings: TreeSettings | SettingsGrid
 ) -> DataFrame:
@@ -48,15 +92,16 @@ def children_of(nodes: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def with_leaf_flag(nodes: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Add ``is_leaf``. Each node also reports to its parent, so the table is read only once."""
-    details = [name for name in nodes.columns if name not in (*by, "path")]
-    is_own = F.col("_target") == F.col("path")
+def leaves_of(nodes: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``path`` and ``line_count`` of the childless nodes.
+
+    Each node names itself and its parent, and a leaf is named only once. Unlike an anti-join,
+    this reads the nodes a single time.
+    """
     return (
-        nodes.withColumn("_target", F.explode(F.array_compact(F.array("path", "parent_path"))))
-        .groupBy(*by, F.col("_target").alias("path"))
-        .agg(
-            *(F.max(F.when(is_own, F.col(name))).alias(name) for name in details),
-            (F.count("*") == 1).alias("is_leaf"),
-        )
+        nodes.withColumn("path", F.explode(F.array_compact(F.array("path", "parent_path"))))
+        .groupBy(*by, "path")
+        .agg(F.count("*").alias("n_mentions"), F.max("line_count").alias("line_count"))
+        .where("n_mentions = 1")
+        .drop("n_mentions")
     )

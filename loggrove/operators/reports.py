@@ -1,0 +1,92 @@
+"""Numbering the nodes of trees, and rendering trees as text or JSON."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from loggrove.functions import paths
+from loggrove.relational.joins import join_on
+from loggrove.relational.sequences import Sequences
+from loggrove.session import materialize
+
+# A node's label (id, token, count, child ids) and a line of the report (level, label).
+LABEL_FORMAT = "Node:%d %s %d [ %s]"
+REPORT_LINE_FORMAT = "(%d,%s)"
+
+
+def number_nodes(nodes: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add ``node_id``: from 0 in each tree, breadth-first, END before words in byte order."""
+    keyed = nodes.withColumn("_place", paths.sort_key(F.col("path")))
+    counted = Sequences.of(keyed, by, ["depth", "_place"]).with_running_sum("node_id", F.lit(1))
+    return counted.rows().withColumn("node_id", F.col("node_id") - 1).drop("_place")
+
+
+def link_nodes(nodes: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add ``node_id``, ``parent_id`` and the ascending ``child_ids``, which are empty at a leaf."""
+    numbered = materialize(number_nodes(nodes, by))
+    parents = numbered.select(*by, "path", "node_id").toDF(*by, "parent_path", "parent_id")
+    linked = join_on(numbered, _child_ids(numbered, by), [*by, "path"], "left")
+    linked = join_on(linked, parents, [*by, "parent_path"], "left")
+    return linked.withColumn("child_ids", F.coalesce("child_ids", F.array()))
+
+
+def inner_nodes(nodes: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The nodes that have children, with ``node_id`` and the ascending ``child_ids``."""
+    numbered = materialize(number_nodes(nodes, by))
+    return join_on(numbered, _child_ids(numbered, by), [*by, "path"])
+
+
+def node_label() -> Column:
+    """A linked node as text, such as ``Node:1 a 10 [ 2 3 ]``."""
+    ids = F.transform("child_ids", lambda child: F.concat(child.cast("string"), F.lit(" ")))
+    return F.format_string(LABEL_FORMAT, "node_id", "token", "line_count", F.array_join(ids, ""))
+
+
+def level_report(nodes: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``node_id``, ``level``, ``label`` and ``report_line`` of every node that has children."""
+    return (
+        inner_nodes(nodes.select(*by, "path", "parent_path", "depth", "token", "line_count"), by)
+        .select(*by, "node_id", F.col("depth").alias("level"), node_label().alias("label"))
+        .withColumn("report_line", F.format_string(REPORT_LINE_FORMAT, "level", "label"))
+    )
+
+
+def nested_models(nodes: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each tree as one JSON document in which every node lists its ``children``.
+
+    In depth-first order a node's text needs no recursion: it opens its own object after closing
+    as many as the depth fell since the node before it.
+    """
+    fields = F.to_json(F.struct("kind", "token", "line_count"))
+    opening = F.regexp_replace(fields, r"\}\z", ',"children":[').alias("opening")
+    part = F.struct(paths.sort_key(F.col("path")), "depth", opening)
+
+    def text(node: Column, index: Column) -> Column:
+        n_closed = F.get("parts", index - 1).depth - node.depth + 1
+        closing = F.when(n_closed > 0, F.concat(F.repeat(F.lit("]}"), n_closed), F.lit(",")))
+        return F.concat_ws("", closing, node.opening)
+
+    body = F.array_join(F.transform("parts", text), "")
+    ending = F.repeat(F.lit("]}"), F.element_at("parts", -1).depth + 1)
+    return (
+        nodes.groupBy(*by)
+        .agg(
+            F.count("*").alias("n_nodes"),
+            F.max("depth").alias("max_depth"),
+            F.max("line_count").alias("line_count"),
+            F.sort_array(F.collect_list(part)).alias("parts"),
+        )
+        .withColumn("model_json", F.concat(body, ending))
+        .drop("parts")
+    )
+
+
+def _child_ids(numbered: DataFrame, by: Sequence[str]) -> DataFrame:
+    return (
+        numbered.where("parent_path IS NOT NULL")
+        .groupBy(*by, F.col("parent_path").alias("path"))
+        .agg(F.sort_array(F.collect_list("node_id")).alias("child_ids"))
+    )

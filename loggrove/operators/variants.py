@@ -1,0 +1,68 @@
+"""Learning under many parameter sets at once, or from a sample."""
+
+from __future__ import annotations
+
+import itertools
+from collections.abc import Callable
+from dataclasses import fields, replace
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from loggrove.operators.learning import TreeLearner
+from loggrove.relational.joins import union_all
+from loggrove.relational.sampling import sample_per_group
+from loggrove.session import materialize
+from loggrove.settings import SettingsGrid, TreeSettings
+from loggrove.sources.documents import with_messages
+
+_SETTINGS_PER_BUILD = 16
+
+
+def sweep(
+    docs: DataFrame,
+    learner: TreeLearner,
+    settings_table: DataFrame,
+    build: Callable[[TreeLearner, DataFrame], DataFrame] = TreeLearner.nodes,
+) -> DataFrame:
+    """Run ``build`` under each row of ``settings_table``, told apart by ``setting_id``.
+
+    The table has ``setting_id`` and the fields of ``TreeSettings``. Its rows are job parameters:
+    they are fetched a few at a time, and each such group shares one scan of the documents.
+    """
+    names = [field.name for field in fields(TreeSettings)]
+    rows = settings_table.select("setting_id", *names).toLocalIterator()
+
+    def build_group(group: tuple) -> DataFrame:
+        grid = SettingsGrid({row[0]: TreeSettings(*row[1:]) for row in group})
+        ids = F.lit(list(grid.choices)).cast("array<bigint>")
+        swept = replace(learner, by=[grid.key, *learner.by], settings=grid)
+        return build(swept, docs.withColumn(grid.key, F.explode(ids)))
+
+    results = [build_group(group) for group in itertools.batched(rows, _SETTINGS_PER_BUILD)]
+    return union_all(results or [build_group(())])
+
+
+def sampled_trees(
+    docs: DataFrame, learner: TreeLearner, sample_size: int = 1000, seed: int = 0
+) -> DataFrame:
+    """Trees learned from a uniform sample of each tree's lines, for a quick first look.
+
+    Each node has its ``sample_count``, the tree's exact ``n_lines``, and ``est_count``: the
+    sample count scaled up to all lines.
+    """
+    lines = with_messages(docs, learner.strict).select(*learner.by, "log_id", "message")
+    sample = materialize(sample_per_group(lines, learner.by, "log_id", sample_size, seed))
+    n_lines = F.col("group_size")
+    n_drawn = F.least(n_lines, F.lit(sample_size))
+    return (
+        replace(learner, by=[*learner.by, "group_size"])
+        .nodes(sample)
+        .select(
+            *learner.by,
+            "path",
+            n_lines.alias("n_lines"),
+            F.col("line_count").alias("sample_count"),
+            (F.col("line_count") * n_lines / n_drawn).alias("est_count"),
+        )
+    )

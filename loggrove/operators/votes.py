@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loggrove.functions import paths
+from loggrove.operators.nodes import along_paths
 from loggrove.relational.joins import lookup_join
 from loggrove.session import materialize
 from loggrove.settings import SettingsGrid, TreeSettings, is_frequent, keeps_values
@@ -16,20 +17,15 @@ from loggrove.settings import SettingsGrid, TreeSettings, is_frequent, keeps_val
 def visits(placed: DataFrame, from_depth: Column | int = 0) -> DataFrame:
     """One row per placed line and node on its way, with the ``segment`` it votes for there.
 
-    ``path`` and ``depth`` become the visited node's; the line's own are kept as ``last_path``
-    and ``last_depth``. ``segment`` is null where the line has already ended.
+    ``segment`` is null where the line has already ended.
     """
-    depth = F.col("depth")
-    return (
-        placed.withColumnsRenamed({"path": "last_path", "depth": "last_depth"})
-        .withColumn("depth", F.explode(F.sequence(F.lit(from_depth), "last_depth")))
-        .withColumns(
-            {
-                "path": paths.ancestor(F.col("last_path"), depth),
-                "segment": paths.vote_segment(F.col("tokens"), depth),
-            }
-        )
-    )
+    segment = paths.vote_segment(F.col("tokens"), F.col("depth"))
+    return along_paths(placed, from_depth).withColumn("segment", segment)
+
+
+def leads_to_variable() -> Column:
+    """Whether a visiting line goes on to a variable child."""
+    return F.col("last_path").startswith(F.concat("path", F.lit(paths.VARIABLE)))
 
 
 def count_votes(
@@ -65,12 +61,18 @@ def path_frequencies(
 
 
 def summarize_votes(frequencies: DataFrame, by: Sequence[str]) -> DataFrame:
-    """One row per node: ``n_votes``, the few ``frequent`` values, and the two masses."""
+    """One row per node: its vote totals, its few ``frequent`` values, and the two masses."""
+
+    def votes_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("n_votes")).otherwise(0))
+
     value = F.struct("segment", F.col("n_votes").alias("line_count"))
-    all_votes = F.sum(F.when(F.col("segment").isNotNull(), F.col("n_votes")).otherwise(0))
-    frequent_votes = F.sum(F.when(F.col("is_frequent"), F.col("n_votes")).otherwise(0))
+    all_votes = votes_where(F.col("segment").isNotNull())
+    frequent_votes = votes_where(F.col("is_frequent"))
     return frequencies.groupBy(*by, "path", "depth", "line_count").agg(
         all_votes.alias("n_votes"),
+        votes_where(F.col("segment") == paths.END).alias("n_end_votes"),
+        F.count_if(F.col("segment") != paths.END).alias("n_values"),
         F.collect_list(F.when(F.col("is_frequent"), value)).alias("frequent"),
         (frequent_votes / F.col("line_count")).alias("frequent_mass"),
         ((all_votes - frequent_votes) / F.col("line_count")).alias("rare_mass"),

@@ -34,6 +34,11 @@ def join_on(
     return left.join(right.withColumnsRenamed(aliases), equal, how).drop(*aliases.values())
 
 
+def key_hash(keys: Sequence[str]) -> Column:
+    """A hash of zero or more key columns, for placing rows; it never stands in for equality."""
+    return F.xxhash64(F.lit(0), *keys)
+
+
 def total_bytes(table: DataFrame) -> Column:
     """An aggregate that estimates, from above, the memory a table needs as a hash table."""
     row_bytes = F.octet_length(F.to_json(F.struct(*table.columns))) + _ROW_OVERHEAD_BYTES
@@ -47,7 +52,7 @@ def hot_key_salts(loads: DataFrame, keys: Sequence[str]) -> DataFrame:
     at most a few rows per shuffle partition and can always be broadcast.
     """
     n_shards = shuffle_partitions(loads.sparkSession) * _SHARDS_PER_PARTITION
-    loads = materialize(loads.select(_key_hash(keys).alias(SHARD), "load"))
+    loads = materialize(loads.select(key_hash(keys).alias(SHARD), "load"))
     total = loads.agg(F.sum("load")).first()[0] or 1
     n_salts = F.ceil(F.col("load") / total * n_shards)
     salts = loads.where(n_salts > 1).groupBy(SHARD).agg(F.max(n_salts).alias("_n_salts"))
@@ -78,18 +83,21 @@ def lookup_join(
     table = materialize(table)
     if table.agg(total_bytes(table)).first()[0] <= BROADCAST_BYTES.of(rows.sparkSession):
         return join_on(rows, F.broadcast(table), keys, how)
+    return salted_join(rows, table, keys, how)
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A shuffle join that spreads the ``rows`` of hot keys over many tasks. Reads them twice."""
     salts = hot_key_salts(rows.groupBy(*keys).agg(F.count("*").alias("load")), keys)
     sides = scatter(rows, salts, keys), replicate(table, salts, keys).hint("merge")
     return join_on(*sides, [SHARD, *keys], how).drop(SHARD)
 
 
-def _key_hash(keys: Sequence[str]) -> Column:
-    return F.xxhash64(F.lit(0), *keys)
-
-
 def _with_shard(rows: DataFrame, salts: DataFrame, keys: Sequence[str], salt: Column) -> DataFrame:
     return (
-        rows.withColumn(SHARD, _key_hash(keys))
+        rows.withColumn(SHARD, key_hash(keys))
         .join(salts, SHARD, "left")
         .fillna({"_n_salts": 1})
         .withColumn("_salt", salt)

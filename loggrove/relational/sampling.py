@@ -1,0 +1,40 @@
+"""The first or a random few rows of every group."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from loggrove.relational.joins import lookup_join
+
+
+def top_per_group(
+    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], k: int, rank: str
+) -> DataFrame:
+    """The first ``k`` rows of each group, numbered from 1 in the column ``rank``.
+
+    For ``k`` up to 1,000 Spark applies the limit before the shuffle as well, so a large group
+    sends only ``k`` rows from each task.
+    """
+    position = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+    return rows.withColumn(rank, position).where(F.col(rank) <= k)
+
+
+def sample_per_group(
+    rows: DataFrame, by: Sequence[str], row_id: str, k: int, seed: int
+) -> DataFrame:
+    """Draw ``k`` rows of each group uniformly without replacement, or all of a smaller group.
+
+    Adds ``sample_no`` and the exact ``group_size``. The draw is the ``k`` smallest seeded hashes
+    of ``row_id``, so it does not depend on partitioning or retries. Only rows whose hash is small
+    enough to have a chance are shuffled; the margin falls short less than once in 10**20 groups.
+    """
+    sizes = rows.groupBy(*by).agg(F.count("*").alias("group_size"))
+    draw = F.xxhash64(F.lit(seed), row_id)
+    expected = k + 10 * math.sqrt(k) + 50
+    has_chance = (draw / 2.0**64 + 0.5) * F.col("group_size") <= expected
+    finalists = lookup_join(rows, sizes, by).where(has_chance)
+    return top_per_group(finalists, by, [draw, row_id], k, "sample_no")

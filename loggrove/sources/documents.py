@@ -12,6 +12,17 @@ from loggrove.functions.wildcards import fits_pattern
 
 POD_FIELD = "kubernetes.pod.uid"
 APP_FIELD = "kubernetes.labels.app"
+ORIGIN_SCHEMA = (
+    "struct<namespace: string, pod: struct<uid: string, name: string>,"
+    " node: struct<name: string>, labels: struct<app: string>>"
+)
+
+# A line with a pod and a time has a place in that pod's log, which is ordered like this.
+HAS_PLACE = "pod_uid IS NOT NULL AND ts IS NOT NULL"
+LINE_ORDER = ("ts", "log_offset", "log_id")
+
+# Documents that are equal in these columns are copies of one line that was sent again.
+LINE_IDENTITY = ("pod_uid", "ts", "log_offset", "message")
 
 
 @dataclass(frozen=True)

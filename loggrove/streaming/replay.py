@@ -1,0 +1,44 @@
+"""Backfilling a streaming job from a stored table, in the order in which its rows arrived.
+
+The rows are delivered unchanged to an inbox folder, one batch at a time. The job is restarted from
+its checkpoint for every batch, just as a scheduled job would be.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from loggrove.functions.times import instant
+from loggrove.sources.exports import ExportSource, write_lines
+from loggrove.streaming.base import StreamJob
+
+
+def replay_documents(
+    docs: DataFrame, inbox: str, make_job: Callable[[DataFrame], StreamJob], n_batches: int = 3
+) -> StreamJob:
+    """Feed documents to a job in batches of about equal size, in ``ingested_at`` order."""
+    shares = [batch / n_batches for batch in range(n_batches)]
+    starts = docs.agg(F.percentile_approx("ingested_at", shares, 100)).first()[0] or []
+    bounds = [F.col("ingested_at") >= instant(start) for start in starts[1:]]
+    job = None
+    for has_begun, is_over in zip([F.lit(True), *bounds], [*bounds, F.lit(False)]):
+        docs.where(has_begun & ~is_over).write.mode("append").parquet(inbox)
+        job = job or make_job(docs.sparkSession.readStream.schema(docs.schema).parquet(inbox))
+        job.catch_up()
+    return job
+
+
+def replay_exports(
+    lines: DataFrame, inbox: str, make_job: Callable[[DataFrame], StreamJob], n_batches: int = 3
+) -> StreamJob:
+    """Feed export lines to a job as JSON-lines files, keeping each ``file_name`` in one batch."""
+    batch_of_line = F.pmod(F.xxhash64("file_name"), F.lit(n_batches))
+    job = None
+    for batch in range(n_batches):
+        write_lines(lines.where(batch_of_line == batch), inbox, mode="append")
+        job = job or make_job(ExportSource(inbox).lines(lines.sparkSession, streaming=True))
+        job.catch_up()
+    return job
