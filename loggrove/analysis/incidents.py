@@ -6,14 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loggrove.functions.times import MICROS_PER_MINUTE, micros_between, period_number
+from loggrove.functions.words import ERROR_WORDS
 from loggrove.operators.parsing import template_or_unparsed
 from loggrove.relational.joins import lookup_join
 from loggrove.relational.sampling import top_per_group
 from loggrove.relational.sequences import Sequences
 from loggrove.session import materialize
 
-ERROR_WORDS = r"(?i)\b(error|fatal|panic|exception|unhandled|failed|cannot)\b"
-
 
 def looks_like_error() -> Column:
     """Whether a document went to standard error or uses one of the usual words for trouble."""
@@ -30,17 +29,18 @@ def root_causes(
 ) -> DataFrame:
     """The top suspects, each a pod and template, of every incident.
 
-    ``parsed`` needs the column ``is_error``. An incident is a run of periods with far more errors
-    than their traffic explains, in at least ``min_apps`` apps. A suspect's ``score`` is its share
-    of the incident's errors, halved for every tenth of the incident that passed before it joined
-    in: causes come first, and their victims are often louder. A pod's node and release are added
-    from ``pods``, as the first things to look at.
+    An incident is a run of periods with far more errors than their traffic explains, in at least
+    ``min_apps`` apps. A suspect's ``score`` is its share of the incident's errors, halved for
+    every tenth of the incident that passed before it joined in: causes come first, and their
+    victims are often louder. A pod's node and release are added from ``pods``, as the first
+    things to look at.
     """
     period = period_number(F.col("ts"), period_micros).alias("period")
     suspect = {"app": F.col("app"), "pod_uid": F.col("pod_uid"), "template": template_or_unparsed()}
     if_error = [F.when(F.col("is_error"), value).alias(name) for name, value in suspect.items()]
     cells = materialize(
         parsed.where("ts IS NOT NULL")
+        .withColumn("is_error", looks_like_error())
         .groupBy(period, "is_error", *if_error)
         .agg(F.count("*").alias("n"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
     )

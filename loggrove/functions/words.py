@@ -1,0 +1,35 @@
+"""The wording of a message, apart from the ids, numbers and layout around it."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# Field names and levels that logging frameworks put around a message.
+FRAMEWORK_WORDS = ("level", "msg", "trace", "debug", "info", "warn", "warning", "error")
+
+# The usual words for trouble.
+ERROR_WORDS = r"(?i)\b(error|fatal|panic|exception|unhandled|failed|cannot)\b"
+
+_ALPHANUMERIC = r"[\p{L}\p{M}\p{N}]"
+
+
+def wording(message: Column) -> Column:
+    """The lower-case words of the statement that wrote a message.
+
+    Framework words are left out, and so is anything with a digit or an inner point, hyphen,
+    underscore or slash, such as a host, an id or a path.
+    """
+    joined = rf"{_ALPHANUMERIC}++(?:[._/-]{_ALPHANUMERIC}++)*+"
+    chunks = F.regexp_extract_all(F.lower(message), F.lit(joined), 0)
+    return F.filter(chunks, lambda word: ~word.rlike("[0-9._/-]") & ~word.isin(*FRAMEWORK_WORDS))
+
+
+def rough_terms(message: Column) -> Column:
+    """The lower-case words of a message, with ids masked and numbers cut to their first digit.
+
+    Status 503 thus stays apart from 200, and 4000 ms from 40 ms, in a small vocabulary.
+    """
+    masked = F.regexp_replace(F.lower(message), r"\b(?:[a-z]++[0-9]|[0-9]++[a-z])\w*+", "id")
+    rough = F.regexp_replace(masked, "(?<=[0-9])[0-9]", "0")
+    return F.regexp_extract_all(rough, F.lit(f"{_ALPHANUMERIC}+"), 0)

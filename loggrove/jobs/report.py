@@ -6,9 +6,10 @@ from collections.abc import Sequence
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loggrove.operators.learning import TreeLearner
-from loggrove.operators.reports import level_report
+from loggrove.operators.reports import level_report, nested_models
 from loggrove.session import materialize
 from loggrove.sources.documents import Selection
 from loggrove.sources.tables import StoredTable
@@ -43,3 +44,12 @@ def store_reports(nodes: DataFrame, by: Sequence[str], folder: str) -> DataFrame
     """Store the reports of many trees, each tree's rows together and in order, and read them."""
     report = materialize(level_report(nodes, by))
     return StoredTable(nodes.sparkSession, folder).publish(report.orderBy(*by, "node_id"))
+
+
+def store_models(nodes: DataFrame, by: Sequence[str], folder: str) -> DataFrame:
+    """Store one JSON line per tree, with its keys, its size and its nested ``model``."""
+    models = materialize(nested_models(nodes, by))
+    header = F.to_json(F.struct(*by, "n_nodes", "max_depth"), {"ignoreNullFields": "false"})
+    line = F.concat(F.regexp_replace(header, r"\}\z", ',"model":'), "model_json", F.lit("}"))
+    StoredTable(nodes.sparkSession, folder, "text").replace(models.select(line))
+    return models

@@ -1,0 +1,46 @@
+"""Clustering lines that no template fits, so that each new kind of message is looked at once."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from loggrove.functions.words import wording
+from loggrove.relational.joins import lookup_join
+from loggrove.session import materialize
+
+
+def cluster_lines(lines: DataFrame, min_variants: int = 3, min_words: int = 4) -> DataFrame:
+    """``cluster_id`` (the cluster's smallest ``log_id``) and ``cluster_size`` for each line.
+
+    Lines with the same wording share a cluster, whatever their ids, numbers and logging
+    framework. Wordings of at least ``min_words`` words are merged further if ``min_variants`` of
+    them differ in one and the same position only, since that word is then a name or a state. No
+    two lines are ever compared: each step is a grouping.
+    """
+    worded = lines.select("log_id", wording(F.col("message")).alias("words"))
+    # A wording's key combines one hash per word, so that taking a word out is a single step.
+    hashes = F.transform("words", lambda word, position: F.xxhash64(position, word))
+    combined = F.aggregate("hashes", F.xxhash64(F.size("hashes")), lambda a, b: a.bitwiseXOR(b))
+    worded = materialize(worded.select("log_id", hashes.alias("hashes")).withColumn("key", combined))
+
+    gaps = materialize(
+        worded.where(F.size("hashes") >= min_words)
+        .select("key", "hashes")
+        .distinct()
+        .select("key", F.explode("hashes").alias("word"))
+        .select("key", F.col("key").bitwiseXOR(F.col("word")).alias("gapped"))
+    )
+    general = gaps.groupBy("gapped").count().where(F.col("count") >= min_variants)
+    merges = (
+        lookup_join(gaps, general, ["gapped"])
+        .groupBy("key")
+        .agg(F.max(F.struct("count", "gapped"))["gapped"].alias("gapped"))
+    )
+    members = lookup_join(worded, merges, ["key"], "left").select(
+        "log_id", F.coalesce("gapped", "key").alias("cluster")
+    )
+    clusters = members.groupBy("cluster").agg(
+        F.min("log_id").alias("cluster_id"), F.count("*").alias("cluster_size")
+    )
+    return lookup_join(members, clusters, ["cluster"]).drop("cluster")

@@ -1,0 +1,49 @@
+"""Scoring each pod's hours by how far they stray from their app's usual mix of templates."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from loggrove.functions.times import hour_start
+from loggrove.relational.joins import lookup_join
+from loggrove.session import materialize
+from loggrove.sources.documents import HAS_PLACE, with_messages
+
+HOUR = ("pod_uid", "hour_start")
+
+_EVENT = ("app", "template", "is_matched", "is_stderr")
+
+
+def score_pod_hours(parsed: DataFrame) -> DataFrame:
+    """``n_lines`` and an anomaly ``score`` per pod and hour, learned without labels.
+
+    The model is each app's distribution over kinds of line: a template, or the node where a line
+    left the tree, on standard output or standard error. An hour's score is the log-likelihood
+    ratio of its own mix against that distribution. It is 0 for the usual mix, grows with both
+    the rarity and the number of unusual lines, and has the same unit for every app.
+    """
+    derived = {"hour_start": hour_start(F.col("ts")), "is_stderr": F.expr("log_stream <=> 'stderr'")}
+    counts = materialize(
+        parsed.where(HAS_PLACE).withColumns(derived).groupBy(*HOUR, *_EVENT).count()
+    )
+    n = F.col("count")
+    usual = counts.groupBy(*_EVENT).agg(F.sum(n).alias("count"))
+    usual = usual.select(*_EVENT, (n / F.sum(n).over(Window.partitionBy("app"))).alias("usual"))
+    ratio = F.sum(n * F.log(n / F.col("usual"))) - F.sum(n) * F.log(F.sum(n))
+    return (
+        lookup_join(counts, usual, _EVENT)
+        .groupBy(*HOUR)
+        .agg(F.sum(n).alias("n_lines"), F.greatest(ratio, F.lit(0.0)).alias("score"))
+    )
+
+
+def hour_verdicts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``reviewed_anomaly`` per pod and hour with labelled lines, to judge the scores against."""
+    return (
+        with_messages(docs)
+        .where(HAS_PLACE)
+        .join(labels.select("log_id", "is_anomaly"), "log_id")
+        .groupBy("pod_uid", hour_start(F.col("ts")).alias("hour_start"))
+        .agg(F.max("is_anomaly").alias("reviewed_anomaly"))
+    )

@@ -1,0 +1,75 @@
+"""Predicting the next template in a pod's log, so that surprising lines stand out."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from loggrove.analysis.workflows import with_history
+from loggrove.functions.times import instant
+from loggrove.relational.joins import lookup_join
+from loggrove.session import materialize
+
+
+def predict_templates(parsed: DataFrame, train_until: datetime, memory: int = 2) -> DataFrame:
+    """For each line from ``train_until`` on: the ``predicted_template``, and its own's probability.
+
+    Each app gets an n-gram model of its earlier lines, which looks ``memory`` templates back.
+    Longer and shorter histories are blended by Witten-Bell smoothing, so an unseen history falls
+    back on a shorter one. The model is evaluated once per distinct n-gram and not per line. Apps
+    without training lines give no rows.
+    """
+    history = [f"before_{distance}" for distance in range(1, memory + 1)]
+    lines = materialize(
+        with_history(parsed, memory).select(
+            "log_id",
+            "app",
+            "template",
+            *(F.col(f"{name}.template").alias(name) for name in history),
+            (F.col("ts") < instant(train_until)).alias("is_training"),
+        )
+    )
+    gram = ["app", *history, "template"]
+    grams = materialize(lines.groupBy(*gram).agg(F.count_if("is_training").alias("n")))
+
+    model = _without_history(grams)
+    for length in range(1, memory + 1):
+        model = _with_longer_history(grams, model, ["app", *history[:length]])
+    return lookup_join(lines.where("NOT is_training"), model, gram).select(
+        "log_id", "app", "template", "predicted_template", "probability"
+    )
+
+
+def _without_history(grams: DataFrame) -> DataFrame:
+    of_app = Window.partitionBy("app")
+    return (
+        grams.groupBy("app", "template")
+        .agg(F.sum("n").alias("n"))
+        .withColumn("probability", F.try_divide("n", F.sum("n").over(of_app)))
+        .where("probability IS NOT NULL")
+        .withColumn("predicted_template", _likeliest_seen().over(of_app)["template"])
+        .drop("n")
+    )
+
+
+def _with_longer_history(grams: DataFrame, shorter: DataFrame, context: Sequence[str]) -> DataFrame:
+    """Blend in one more line of history, trusting it less the more different lines followed it."""
+    of_context = Window.partitionBy(*context)
+    n_seen = F.sum("n").over(of_context)
+    n_kinds = F.greatest(F.count_if(F.col("n") > 0).over(of_context), F.lit(1))
+    blended = (F.col("n") + n_kinds * F.col("probability")) / (n_seen + n_kinds)
+    best = F.coalesce(_likeliest_seen().over(of_context)["template"], "predicted_template")
+    counts = grams.groupBy(*context, "template").agg(F.sum("n").alias("n"))
+    return (
+        lookup_join(counts, shorter, [*context[:-1], "template"])
+        .withColumn("probability", blended)
+        .withColumn("predicted_template", best)
+        .drop("n")
+    )
+
+
+def _likeliest_seen() -> Column:
+    return F.min(F.when(F.col("n") > 0, F.struct(-F.col("probability"), "template")))

@@ -15,6 +15,24 @@ from loggrove.relational.joins import lookup_join
 from loggrove.session import materialize
 
 
+def token_steps(docs: DataFrame, learner: TreeLearner) -> DataFrame:
+    """One row per line and ``depth`` at which it could vote, whatever the tree looks like."""
+    depth, n_tokens = F.col("depth"), F.size("tokens")
+    last = F.least(n_tokens + 1, learner.settings.column("max_levels"))
+    return (
+        learner.at_roots(docs, ["log_id"])
+        .withColumn("tokens", learner.tokenizer.tokens())
+        .withColumn("depth", F.explode(F.sequence(F.lit(0), last)))
+        .where(depth > 0)
+        .select(
+            "log_id",
+            depth,
+            F.coalesce(F.get("tokens", depth - 1), F.lit(paths.END_TOKEN)).alias("token"),
+            F.greatest(n_tokens - depth, F.lit(0)).alias("tokens_left"),
+        )
+    )
+
+
 def vote_counts(docs: DataFrame, learner: TreeLearner) -> DataFrame:
     """``n_votes`` for each ``token`` voted at each node; ``depth`` is the vote's."""
     return _by_token(_counted_votes(docs, learner))
@@ -120,13 +138,12 @@ def last_votes(docs: DataFrame, learner: TreeLearner, keep: Sequence[str] = ())
     """
     depth = F.col("depth") + (~F.col("is_matched")).cast("int")
     word = F.get("tokens", depth - 1)
-    return learner.place(docs, [*keep, "tokens"]).withColumns(
-        {
-            "depth": depth,
-            "token": F.coalesce(word, F.lit(paths.END_TOKEN)),
-            "is_finished": word.isNull(),
-        }
-    ).drop("tokens")
+    vote = {
+        "depth": depth,
+        "token": F.coalesce(word, F.lit(paths.END_TOKEN)),
+        "is_finished": word.isNull(),
+    }
+    return learner.place(docs, [*keep, "tokens"]).withColumns(vote).drop("tokens")
 
 
 def level_flow(docs: DataFrame, learner: TreeLearner) -> DataFrame:

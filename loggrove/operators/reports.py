@@ -39,6 +39,19 @@ def inner_nodes(nodes: DataFrame, by: Sequence[str]) -> DataFrame:
     return join_on(numbered, _child_ids(numbered, by), [*by, "path"])
 
 
+def child_tokens(forks: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each fork's ``child_tokens`` and ``child_counts``: most lines first, then END, then words."""
+
+    def ranked(child: Column) -> Column:
+        token = paths.segment_token(child.segment).alias("token")
+        count = child.line_count.alias("line_count")
+        return F.struct(-child.line_count, child.segment != paths.END, token, count)
+
+    return forks.withColumn("children", F.sort_array(F.transform("children", ranked))).selectExpr(
+        *by, "path", "children.token AS child_tokens", "children.line_count AS child_counts"
+    )
+
+
 def node_label() -> Column:
     """A linked node as text, such as ``Node:1 a 10 [ 2 3 ]``."""
     ids = F.transform("child_ids", lambda child: F.concat(child.cast("string"), F.lit(" ")))

@@ -1,0 +1,5 @@
+"""Ready-made queries over a folder of Parquet tables, each a function of (spark, data_dir).
+
+They fix the parameters and leave the work to the rest of the library. Beside a module lies its
+``*_sql`` twin, which states the same results in DuckDB SQL for the tests to compare with.
+"""

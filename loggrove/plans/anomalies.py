@@ -1,0 +1,87 @@
+"""Finding what changed or stands out: in trees, template counts, values and workflows."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from loggrove.analysis import comparison, incidents, templates, variables, workflows
+from loggrove.analysis.cooccurrence import cooccurrence_rules
+from loggrove.plans.dataset import PER_APP, SECOND_WEEK, documents, parsed, table
+from loggrove.sources.documents import LINE_ORDER
+
+
+def tree_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nodes that each app's tree gained, lost and kept from one week to the next."""
+    return comparison.drift(documents(spark, data_dir), PER_APP, SECOND_WEEK)
+
+
+def release_template_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The line formats that each release of an app introduced or retired."""
+    return comparison.release_changes(documents(spark, data_dir), table(spark, data_dir, "pods"))
+
+
+def similar_app_parsers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of apps whose trees use mostly the same fixed words."""
+    return comparison.similar_parsers(PER_APP.nodes(documents(spark, data_dir)))
+
+
+def app_format_families(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Families of apps that share line formats and could share one parser."""
+    return comparison.format_families(PER_APP.nodes(documents(spark, data_dir)))
+
+
+def deviant_replicas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each pod's mix of templates is from that of its app's other pods."""
+    return templates.replica_distances(parsed(spark, data_dir, "pod_uid"))
+
+
+def template_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours in which an app wrote a template far more often than in the day before."""
+    return templates.spikes(parsed(spark, data_dir, "ts"))
+
+
+def vanished_templates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regular templates that stopped while their app went on logging."""
+    return templates.vanished(parsed(spark, data_dir, "ts"))
+
+
+def new_variable_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Second-week values of variables that took only a few others in the first week."""
+    return variables.new_values(parsed(spark, data_dir, "ts", "variables"), SECOND_WEEK)
+
+
+def numeric_variable_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines whose latency, size or other number lies far outside its usual range."""
+    return variables.numeric_outliers(parsed(spark, data_dir, "log_id", "variables"))
+
+
+def template_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which template follows which in an app's pods, how often and how soon."""
+    return workflows.transitions(parsed(spark, data_dir, "pod_uid", *LINE_ORDER))
+
+
+def unseen_template_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of three templates that an app never produced in the first week."""
+    return workflows.unseen_sequences(parsed(spark, data_dir, "pod_uid", *LINE_ORDER), SECOND_WEEK)
+
+
+def template_cooccurrence_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Templates that nearly always come with another in a pod's minute, and the exceptions."""
+    return cooccurrence_rules(parsed(spark, data_dir, "pod_uid", "ts"))
+
+
+def mismatch_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each unmatched line with the three lines that its pod wrote before and after."""
+    lines = parsed(spark, data_dir, "pod_uid", *LINE_ORDER, "message")
+    return workflows.unmatched_in_context(lines)
+
+
+def request_traces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each request id's apps and sequence of templates."""
+    return workflows.trace_requests(documents(spark, data_dir), PER_APP)
+
+
+def incident_root_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each burst of errors across apps, the pods and templates that likely started it."""
+    lines = parsed(spark, data_dir, "pod_uid", "ts", "log_stream", "message")
+    return incidents.root_causes(lines, table(spark, data_dir, "pods"))

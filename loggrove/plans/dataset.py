@@ -1,0 +1,72 @@
+"""The tables that the ready-made queries read, and the parameters that they share."""
+
+from __future__ import annotations
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from loggrove.functions.times import instant
+from loggrove.operators.learning import TreeLearner
+from loggrove.operators.parsing import parse_lines
+from loggrove.session import scratch_folder
+from loggrove.sources.documents import ORIGIN_SCHEMA, with_origin
+from loggrove.sources.tables import StoredTable
+
+SCHEMAS = {
+    "log_docs": (
+        "log_id bigint, ts timestamp_ntz, ingested_at timestamp_ntz, index_name string,"
+        f" kubernetes {ORIGIN_SCHEMA}, log_stream string, log_offset bigint, message string"
+    ),
+    "log_exports": "file_name string, line_no bigint, body string",
+    "pods": (
+        "pod_uid string, pod_name string, pod_namespace string, app string, image_tag string,"
+        " node_name string, created_at timestamp_ntz, ended_at timestamp_ntz"
+    ),
+    "line_labels": "log_id bigint, event_name string, category string, is_anomaly int",
+    "pod_labels": "pod_uid string, failed int",
+    "tree_requests": (
+        "request_id bigint, index_pattern string, match_field string, match_value string"
+    ),
+    "tree_settings": (
+        "setting_id bigint, theta1 double, theta2 double, theta3 double, theta4 double,"
+        " theta5 double, max_levels int"
+    ),
+}
+
+WATCHED_POD = "7c1e5a90-3b6d-4f28-a4c7-0d92e8b1f635"
+CONTAINER_INDEXES = "filebeat-*"
+SECOND_WEEK = datetime(2025, 3, 10)
+LAST_DAY = datetime(2025, 3, 16)
+
+PER_POD = TreeLearner(by=("pod_uid",))
+PER_APP = TreeLearner(by=("app",))
+
+
+def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of the tables in ``SCHEMAS``."""
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All log documents, with ``pod_uid`` and ``app`` as columns."""
+    return with_origin(table(spark, data_dir, "log_docs"))
+
+
+def parsed(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
+    """All lines, parsed by their app's tree, with the columns ``keep``."""
+    return parse_lines(documents(spark, data_dir), PER_APP, keep)
+
+
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """Write rows as a table in a new folder on shared storage, and read them back."""
+    return StoredTable(rows.sparkSession, scratch_folder(rows.sparkSession, name)).publish(rows)
+
+
+def first_week_trees(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The stored per-app trees of the first week, and all other documents."""
+    docs = documents(spark, data_dir)
+    is_early = F.col("ts") < instant(SECOND_WEEK)
+    nodes = stored(PER_APP.nodes(docs.where(is_early)), "trees")
+    return nodes, docs.where(F.col("ts").isNull() | ~is_early)

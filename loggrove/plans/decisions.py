@@ -1,0 +1,95 @@
+"""The votes and decisions behind the trees."""
+
+from __future__ import annotations
+
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, SparkSession
+
+from loggrove.operators import diagnostics
+from loggrove.plans.dataset import PER_APP, PER_POD, documents
+from loggrove.settings import TreeSettings
+
+
+def next_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines vote for each token at each node of every pod's tree."""
+    counts = diagnostics.vote_counts(documents(spark, data_dir), PER_POD)
+    return counts.select("pod_uid", "path", "token", "depth", "n_votes")
+
+
+def path_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each voted token's share of its node, and whether that makes it frequent."""
+    shares = diagnostics.vote_frequencies(documents(spark, data_dir), PER_POD)
+    return shares.select("pod_uid", "path", "token", "depth", "n_votes", "pf", "is_frequent")
+
+
+def frequent_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Only the frequent tokens: the candidates for fixed words and branches."""
+    return path_frequency(spark, data_dir).where("is_frequent").drop("is_frequent")
+
+
+def branch_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per node, its frequent tokens and the shares of the frequent and the rare ones."""
+    return diagnostics.vote_summaries(documents(spark, data_dir), PER_POD).select(
+        "pod_uid", "path", "line_count", "n_votes", "frequent_tokens", "frequent_mass", "rare_mass"
+    )
+
+
+def active_lines_per_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pod and depth, the lines that enter, finish, drop out and go on."""
+    return diagnostics.level_flow(documents(spark, data_dir), PER_POD)
+
+
+def route_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line's way through its pod's tree, one consumed token per row."""
+    return diagnostics.line_routes(documents(spark, data_dir), PER_POD)
+
+
+def prune_rare_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines that learning discards as rare, and where each left its pod's tree."""
+    dropped = diagnostics.dropped_lines(documents(spark, data_dir), PER_POD)
+    return dropped.select("log_id", "pod_uid", "path", "depth", "token", "pf")
+
+
+def drop_finished_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines that leave the build by running out of tokens, and whether their end got a node."""
+    votes = diagnostics.last_votes(documents(spark, data_dir), PER_POD, ["log_id"])
+    return votes.where("is_finished").select("log_id", "pod_uid", "path", "depth", "is_matched")
+
+
+def variable_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every variable of every pod's tree, with why it is one and how many values it merges."""
+    return diagnostics.variable_decisions(documents(spark, data_dir), PER_POD)
+
+
+def fixed_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The positions where one value dominates, and the lines that each sheds."""
+    fixed = _value_decisions(spark, data_dir).where("n_branches = 1")
+    return fixed.drop("n_branches", "branch_mass")
+
+
+def branch_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alternatives at every fork with several children."""
+    return _value_decisions(spark, data_dir).where("n_branches > 1").drop("n_dropped")
+
+
+def end_of_line_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where lines end, under thresholds that let an end be optional, final or neither."""
+    learner = replace(PER_POD, settings=TreeSettings(theta4=0.6, theta5=0.4))
+    ends = learner.nodes(documents(spark, data_dir)).where("kind = 'end'")
+    return ends.select("pod_uid", "path", "line_count", "pf", "is_optional", "is_end")
+
+
+def depth_limited_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-pod trees of four levels, with the lines that the limit cuts short."""
+    learner = replace(PER_POD, settings=TreeSettings(max_levels=4))
+    return diagnostics.depth_cuts(documents(spark, data_dir), learner)
+
+
+def subtree_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size of every subtree of every app's tree and the lines lost in it."""
+    return diagnostics.subtree_statistics(PER_APP.forks(documents(spark, data_dir)), PER_APP.by)
+
+
+def _value_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return diagnostics.value_decisions(PER_POD.forks(documents(spark, data_dir)), PER_POD.by)

@@ -1,0 +1,113 @@
+"""Reading, selecting, checking and tokenizing log documents."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from loggrove.analysis import inventory
+from loggrove.functions.tokens import Tokenizer
+from loggrove.jobs.exports import DocumentStore, learn_from_exports, validate_lines
+from loggrove.operators.diagnostics import token_steps
+from loggrove.operators.events import assemble_events
+from loggrove.plans.dataset import CONTAINER_INDEXES, PER_APP, WATCHED_POD, documents, table
+from loggrove.session import scratch_folder
+from loggrove.sources.documents import (
+    POD_FIELD,
+    FileSource,
+    Selection,
+    with_messages,
+    with_origin,
+    write_by_index,
+)
+from loggrove.sources.exports import ExportSource, write_lines
+
+
+def log_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents in JSON-lines export files; a field that cannot be read is null."""
+    return with_origin(ExportSource(_export_files(spark, data_dir)).read(spark)).select(
+        "log_id", "doc_version", "ts", "index_name", "pod_uid", "app", "message"
+    )
+
+
+def validate_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine the export lines that would fail a build, and count verdicts per file."""
+    return validate_lines(table(spark, data_dir, "log_exports"), scratch_folder(spark, "checked"))
+
+
+def export_to_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From raw export files to stored per-pod trees and their reports."""
+    files, output = _export_files(spark, data_dir), scratch_folder(spark, "trees")
+    nodes = learn_from_exports(spark, files, CONTAINER_INDEXES, output)
+    return nodes.select("pod_uid", "path", "depth", "kind", "line_count")
+
+
+def upsert_exported_docs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored documents after a later dump has been merged into them."""
+    store = DocumentStore(spark, scratch_folder(spark, "documents"))
+    store.load(documents(spark, data_dir))
+    return store.merge(ExportSource(_export_files(spark, data_dir)).read(spark))
+
+
+def index_pattern_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the documents by index, then summarize only the container indexes."""
+    docs, folder = table(spark, data_dir, "log_docs"), scratch_folder(spark, "indexes")
+    write_by_index(docs, folder)
+    source = FileSource(folder, schema=docs.schema.toDDL())
+    return inventory.index_overview(with_origin(source.read(spark, Selection(CONTAINER_INDEXES))))
+
+
+def field_match_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The watched pod's documents."""
+    selection = Selection(match_field=POD_FIELD, match_value=WATCHED_POD)
+    selected = selection.apply(documents(spark, data_dir))
+    return selected.select("log_id", "ts", "index_name", "message")
+
+
+def root_line_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pod's documents and missing messages, silent pods included."""
+    return inventory.pod_line_counts(documents(spark, data_dir), table(spark, data_dir, "pods"))
+
+
+def message_project(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The message, as text, of every document that has one."""
+    return with_messages(documents(spark, data_dir)).select("log_id", "message")
+
+
+def strip_ignored_chars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every message without braces and quotes, and how many characters that removed."""
+    lines = message_project(spark, data_dir).withColumn("stripped", Tokenizer().strip())
+    return lines.selectExpr("log_id", "stripped", "length(message) - length(stripped) AS n_deleted")
+
+
+def tokenize_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every message's stripped text and all of its tokens."""
+    tokenizer = Tokenizer()
+    return (
+        message_project(spark, data_dir)
+        .select("log_id", tokenizer.strip().alias("stripped"), tokenizer.tokens().alias("tokens"))
+        .withColumn("n_tokens", F.size("tokens"))
+    )
+
+
+def next_token(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each line has to offer at each level: its next token, or the end marker."""
+    return token_steps(documents(spark, data_dir), PER_APP)
+
+
+def assemble_multiline_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines without re-sent copies, and with stack traces joined into one event."""
+    return assemble_events(documents(spark, data_dir))
+
+
+def approx_frequent_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The likely fixed words at each position of each app's lines, from sketches."""
+    words = inventory.likely_fixed_words(documents(spark, data_dir), PER_APP)
+    return words.withColumnRenamed("n_lines", "app_lines")
+
+
+def _export_files(spark: SparkSession, data_dir: str) -> str:
+    """Lay the archived export lines out as files again, and return their folder."""
+    folder = scratch_folder(spark, "exports")
+    write_lines(table(spark, data_dir, "log_exports"), folder)
+    return folder

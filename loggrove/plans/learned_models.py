@@ -1,0 +1,71 @@
+"""Training models on labels or on the first week, with a part held out to judge them."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from loggrove.analysis.evaluation import best_settings
+from loggrove.models import classifiers, hourly_mix
+from loggrove.models.clustering import cluster_lines
+from loggrove.models.next_template import predict_templates
+from loggrove.operators.parsing import parse_lines
+from loggrove.operators.variants import sweep
+from loggrove.plans.dataset import PER_APP, SECOND_WEEK, documents, parsed, table
+from loggrove.sources.documents import LINE_ORDER
+
+HELD_OUT_LINE = "log_id % 5 = 0"
+HELD_OUT_POD = "pod_uid RLIKE '^[0-7]'"
+
+
+def tune_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per app, the parameter set that best matches the event labels, and its held-out score."""
+    lines = sweep(
+        documents(spark, data_dir),
+        PER_APP,
+        table(spark, data_dir, "tree_settings"),
+        lambda learner, docs: parse_lines(docs, learner, ["log_id"]),
+    )
+    return best_settings(lines, table(spark, data_dir, "line_labels"), F.expr(HELD_OUT_LINE))
+
+
+def line_anomaly_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every line, how likely it shows trouble."""
+    labels = table(spark, data_dir, "line_labels").where(~F.expr(HELD_OUT_LINE))
+    scores = classifiers.score_line_anomalies(documents(spark, data_dir), labels)
+    return scores.selectExpr("log_id", f"{HELD_OUT_LINE} AS is_held_out", "score")
+
+
+def line_category_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every line, its topic, such as storage, auth or failure."""
+    labels = table(spark, data_dir, "line_labels").where(~F.expr(HELD_OUT_LINE))
+    tagged = classifiers.categorize_lines(documents(spark, data_dir), labels)
+    return tagged.selectExpr("log_id", f"{HELD_OUT_LINE} AS is_held_out", "predicted_category")
+
+
+def pod_failure_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every pod that logged, how likely it broke down."""
+    labels = table(spark, data_dir, "pod_labels").where(~F.expr(HELD_OUT_POD))
+    lines = parsed(spark, data_dir, "pod_uid", "ts", "log_stream", "message")
+    scores = classifiers.score_pod_failures(lines, labels)
+    return scores.selectExpr("pod_uid", "n_lines", f"{HELD_OUT_POD} AS is_held_out", "score")
+
+
+def pod_hour_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How unusual each pod's hours are, learned without labels and shown beside them."""
+    scores = hourly_mix.score_pod_hours(parsed(spark, data_dir, "pod_uid", "ts", "log_stream"))
+    labels = table(spark, data_dir, "line_labels")
+    verdicts = hourly_mix.hour_verdicts(documents(spark, data_dir), labels)
+    return scores.join(verdicts, list(hourly_mix.HOUR), "left")
+
+
+def next_template_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every line after the first week, the template that its history predicts."""
+    return predict_templates(parsed(spark, data_dir, "pod_uid", *LINE_ORDER), SECOND_WEEK)
+
+
+def cluster_unparsed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unmatched lines of all apps in clusters, learned without labels and shown beside them."""
+    unmatched = parsed(spark, data_dir, "log_id", "message").where("NOT is_matched")
+    events = table(spark, data_dir, "line_labels").select("log_id", "event_name")
+    return cluster_lines(unmatched).join(events, "log_id", "left")

@@ -1,0 +1,82 @@
+"""Parsing lines with their app's tree, and profiling the templates and variables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from loggrove.analysis import evaluation, mismatches, templates, variables
+from loggrove.operators.matching import match_lines
+from loggrove.operators.parsing import parse_exhaustively
+from loggrove.plans.dataset import PER_APP, documents, first_week_trees, parsed, stored, table
+
+
+def parse_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A stored table of every line's template and variable values."""
+    lines = parsed(spark, data_dir, "log_id", "variables")
+    return stored(lines.select("log_id", "app", "template", "is_matched", "variables"), "parsed")
+
+
+def residual_templates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A template for every line, found by relearning on the unmatched ones until none is left."""
+    return parse_exhaustively(documents(spark, data_dir), PER_APP)
+
+
+def template_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every app's templates in readable form, with usage and an example."""
+    return templates.catalog(parsed(spark, data_dir, "pod_uid", "ts", "message"))
+
+
+def template_line_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three random lines of every template, and of each app's unparsed rest."""
+    return templates.example_lines(parsed(spark, data_dir, "log_id", "message"))
+
+
+def template_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored table of lines per pod, hour and template that anomaly detectors work on."""
+    return stored(templates.hourly_counts(parsed(spark, data_dir, "pod_uid", "ts")), "counts")
+
+
+def match_new_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each later line fits the stored trees of the first week, and where a misfit fails."""
+    nodes, later = first_week_trees(spark, data_dir)
+    verdicts = match_lines(later, nodes, PER_APP, ["log_id"])
+    return verdicts.select("log_id", "app", "status", "path", "fail_depth", "fail_token")
+
+
+def mismatch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Later lines that do not fit, grouped by where they fail and what was found there."""
+    nodes, later = first_week_trees(spark, data_dir)
+    verdicts = match_lines(later, nodes, PER_APP, ["log_id", "pod_uid", "ts"])
+    return mismatches.summarize_mismatches(verdicts, nodes)
+
+
+def parse_coverage_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much later traffic the first week's trees still fit, by app and day with totals."""
+    nodes, later = first_week_trees(spark, data_dir)
+    return mismatches.coverage_rollup(match_lines(later, nodes, PER_APP, ["ingested_at"]))
+
+
+def parser_grouping_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each app's templates agree with hand-labelled events."""
+    labels = table(spark, data_dir, "line_labels")
+    return evaluation.grouping_accuracy(parsed(spark, data_dir, "log_id"), labels)
+
+
+def variable_type_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The narrowest type that fits each variable."""
+    return variables.type_profile(parsed(spark, data_dir, "variables"))
+
+
+def variable_top_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five most common values of each variable."""
+    return variables.top_values(parsed(spark, data_dir, "variables"))
+
+
+def approx_variable_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About how many different values each variable takes, per day and overall."""
+    return variables.approximate_cardinalities(parsed(spark, data_dir, "ingested_at", "variables"))
+
+
+def approx_variable_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The approximate median and tail percentiles of each numeric variable."""
+    return variables.approximate_quantiles(parsed(spark, data_dir, "variables"))

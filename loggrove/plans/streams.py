@@ -1,0 +1,75 @@
+"""The streaming jobs, each run over a replay of the stored tables."""
+
+from __future__ import annotations
+
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+
+from loggrove.operators.matching import match_lines
+from loggrove.plans.dataset import PER_APP, documents, first_week_trees, table
+from loggrove.session import scratch_folder
+from loggrove.streaming.base import StreamJob
+from loggrove.streaming.ingest import ExportIngest, LineDeduplication
+from loggrove.streaming.monitors import MismatchAlerts, MismatchBursts, MismatchRates, NodeHits
+from loggrove.streaming.relearning import DailyRelearning, TreeRefresh
+from loggrove.streaming.replay import JobFactory, replay_documents, replay_exports
+
+_STREAMED = ("log_id", "ingested_at", "ts", "app", "pod_uid", "log_offset", "message")
+
+
+def stream_ingest_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest version of every document in a stream of export files."""
+    lines = table(spark, data_dir, "log_exports")
+    return replay_exports(lines, scratch_folder(spark, "stream"), ExportIngest).result()
+
+
+def stream_dedupe_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line of the stream once, however often it was sent."""
+    return _replayed(documents(spark, data_dir), LineDeduplication)
+
+
+def stream_mismatch_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An alert for every live line that does not fit the first week's trees."""
+    return _monitored(*first_week_trees(spark, data_dir), MismatchAlerts).select(
+        "log_id", "app", "pod_uid", "status", "path", "fail_depth", "fail_token", "message"
+    )
+
+
+def stream_mismatch_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each app's share of misfit lines over sliding one-hour windows."""
+    return _monitored(*first_week_trees(spark, data_dir), MismatchRates)
+
+
+def stream_mismatch_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pod's bursts of three or more misfit lines."""
+    return _monitored(*first_week_trees(spark, data_dir), MismatchBursts)
+
+
+def stream_node_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many live lines pass each node of the first week's trees."""
+    nodes, later = first_week_trees(spark, data_dir)
+    return _monitored(nodes, later, partial(NodeHits, nodes=nodes))
+
+
+def stream_tree_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-app trees that were kept current batch by batch."""
+    nodes = _replayed(documents(spark, data_dir), partial(TreeRefresh, learner=PER_APP))
+    return nodes.select("app", "path", "line_count")
+
+
+def stream_daily_relearn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per app and day, the lines that did not fit the tree of the day before."""
+    return _replayed(documents(spark, data_dir), partial(DailyRelearning, learner=PER_APP))
+
+
+def _replayed(docs: DataFrame, make_job: JobFactory) -> DataFrame:
+    folder = scratch_folder(docs.sparkSession, "stream")
+    return replay_documents(docs.select(*_STREAMED), folder, make_job).result()
+
+
+def _monitored(nodes: DataFrame, docs: DataFrame, make_monitor: JobFactory) -> DataFrame:
+    def make_job(stream: DataFrame, folder: str) -> StreamJob:
+        return make_monitor(match_lines(stream, nodes, PER_APP, _STREAMED), folder)
+
+    return _replayed(docs, make_job)

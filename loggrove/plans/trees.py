@@ -1,0 +1,163 @@
+"""Learning, storing and reporting parser trees."""
+
+from __future__ import annotations
+
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from loggrove.functions.times import instant
+from loggrove.functions.tokens import ASCII_WHITESPACE, ISO_TIMESTAMP, Tokenizer
+from loggrove.jobs.refresh import TreeStore
+from loggrove.jobs.report import report_selection, store_models, store_reports
+from loggrove.jobs.requests import serve_requests
+from loggrove.jobs.resumable import ResumableBuild
+from loggrove.operators import reports, variants
+from loggrove.operators.learning import TreeLearner
+from loggrove.operators.merging import merge_branches
+from loggrove.plans.dataset import (
+    CONTAINER_INDEXES,
+    LAST_DAY,
+    PER_APP,
+    PER_POD,
+    SCHEMAS,
+    WATCHED_POD,
+    documents,
+    stored,
+    table,
+)
+from loggrove.session import scratch_folder
+from loggrove.settings import TreeSettings
+from loggrove.sources.documents import POD_FIELD, FileSource, Selection
+
+
+def pod_tree_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The watched pod's tree from the container indexes, as a text report level by level."""
+    source = FileSource(f"{data_dir}/log_docs.parquet", schema=SCHEMAS["log_docs"])
+    selection = Selection(CONTAINER_INDEXES, POD_FIELD, WATCHED_POD)
+    report = report_selection(spark, source, selection, scratch_folder(spark, "report"))
+    return report.select("node_id", "level", "report_line")
+
+
+def parser_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The watched pod's tree as a numbered node table."""
+    selection = Selection(match_field=POD_FIELD, match_value=WATCHED_POD)
+    nodes = TreeLearner().nodes(selection.apply(documents(spark, data_dir)))
+    path, parent_path, *details = nodes.columns
+    return reports.number_nodes(nodes, []).select(path, parent_path, "node_id", *details)
+
+
+def parser_tree_per_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tree for every pod, learned in one job."""
+    return PER_POD.nodes(documents(spark, data_dir))
+
+
+def tree_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tree for every app, as read back from storage."""
+    return stored(PER_APP.nodes(documents(spark, data_dir)), "trees")
+
+
+def requested_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tree for every valid build request."""
+    requests, folder = table(spark, data_dir, "tree_requests"), scratch_folder(spark, "requests")
+    nodes = serve_requests(documents(spark, data_dir), requests, folder)
+    return nodes.select("request_id", "path", "depth", "line_count")
+
+
+def refresh_stored_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored per-pod trees after the last day's documents, relearned only where pods logged."""
+    docs, is_new = documents(spark, data_dir), F.col("ingested_at") >= instant(LAST_DAY)
+    store = TreeStore(spark, scratch_folder(spark, "trees"), PER_POD)
+    store.learn(docs.where(~is_new))
+    store.refresh(docs, docs.where(is_new))
+    return store.read().select("pod_uid", "path", "depth", "line_count", "is_refreshed")
+
+
+def resume_tree_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-app trees from a build that stops after depth 5 and is finished by a second run."""
+    folder = scratch_folder(spark, "build")
+    ResumableBuild(spark, folder).start(documents(spark, data_dir), PER_APP, stop_after=5)
+    second_run = ResumableBuild(spark, folder)
+    second_run.resume()
+    return second_run.nodes().select("app", "path", "depth", "line_count", "run_no")
+
+
+def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every app's tree under every parameter set."""
+    settings = table(spark, data_dir, "tree_settings")
+    return variants.sweep(documents(spark, data_dir), PER_APP, settings).select(
+        "setting_id", "app", "path", "depth", "line_count", "is_optional", "is_end"
+    )
+
+
+def custom_tokenizer_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-app trees that split key=value pairs and keep paths and times whole."""
+    tokenizer = Tokenizer(deleted='{}[]"', delimiters="=," + ASCII_WHITESPACE)
+    nodes = replace(PER_APP, tokenizer=tokenizer).nodes(documents(spark, data_dir))
+    return nodes.select("app", "path", "kind", "token", "line_count")
+
+
+def timestamp_stripped_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-app trees in which a leading timestamp uses up no levels."""
+    learner = replace(PER_APP, tokenizer=Tokenizer(prefix_pattern=ISO_TIMESTAMP))
+    return learner.nodes(documents(spark, data_dir)).select("app", "path", "depth", "line_count")
+
+
+def deep_parser_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-app trees of up to 32 levels, which give long lines whole templates."""
+    learner = replace(PER_APP, settings=TreeSettings(max_levels=32))
+    return learner.nodes(documents(spark, data_dir)).select("app", "path", "depth", "line_count")
+
+
+def sampled_parser_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-app trees from 1,000 random lines each, with counts scaled up to the whole app."""
+    nodes = variants.sampled_trees(documents(spark, data_dir), PER_APP)
+    return nodes.withColumnRenamed("n_lines", "app_lines")
+
+
+def merge_similar_branches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-app trees in which sibling words with nearly equal subtrees form one choice."""
+    return merge_branches(PER_APP.nodes(documents(spark, data_dir)), PER_APP.by)
+
+
+def node_numbering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dense ids for the nodes of every pod's tree, with parent and child ids."""
+    linked = _linked_nodes(spark, data_dir)
+    return linked.select("pod_uid", "path", "node_id", "parent_id", "child_ids")
+
+
+def node_children(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tokens of each inner node's children in every pod's tree, the most used first."""
+    forks = PER_POD.forks(documents(spark, data_dir))
+    return reports.child_tokens(forks, PER_POD.by)
+
+
+def internal_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nodes of every pod's tree that have children."""
+    forks = PER_POD.forks(documents(spark, data_dir)).where("n_votes > 0")
+    return forks.selectExpr("pod_uid", "path", "depth", "line_count", "size(children) n_children")
+
+
+def node_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A one-line label for every node of every pod's tree, leaves included."""
+    linked = _linked_nodes(spark, data_dir, "token", "line_count")
+    return linked.select("pod_uid", "node_id", reports.node_label().alias("label"))
+
+
+def tree_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored level-by-level report of every pod's tree."""
+    nodes, folder = parser_tree_per_source(spark, data_dir), scratch_folder(spark, "report")
+    return store_reports(nodes, PER_POD.by, folder).select("pod_uid", "node_id", "level", "label")
+
+
+def export_parser_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each app's tree as one nested JSON document, for parsers outside Spark."""
+    nodes = PER_APP.nodes(documents(spark, data_dir))
+    return store_models(nodes, PER_APP.by, scratch_folder(spark, "models"))
+
+
+def _linked_nodes(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
+    nodes = parser_tree_per_source(spark, data_dir)
+    needed = nodes.select("pod_uid", "path", "parent_path", "depth", *keep)
+    return reports.link_nodes(needed, PER_POD.by)

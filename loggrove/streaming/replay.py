@@ -15,30 +15,35 @@ from loggrove.functions.times import instant
 from loggrove.sources.exports import ExportSource, write_lines
 from loggrove.streaming.base import StreamJob
 
+JobFactory = Callable[[DataFrame, str], StreamJob]
+"""Makes a job from its stream and its folder."""
+
 
 def replay_documents(
-    docs: DataFrame, inbox: str, make_job: Callable[[DataFrame], StreamJob], n_batches: int = 3
+    docs: DataFrame, folder: str, make_job: JobFactory, n_batches: int = 3
 ) -> StreamJob:
     """Feed documents to a job in batches of about equal size, in ``ingested_at`` order."""
     shares = [batch / n_batches for batch in range(n_batches)]
     starts = docs.agg(F.percentile_approx("ingested_at", shares, 100)).first()[0] or []
     bounds = [F.col("ingested_at") >= instant(start) for start in starts[1:]]
-    job = None
+    inbox, job = f"{folder}/inbox", None
     for has_begun, is_over in zip([F.lit(True), *bounds], [*bounds, F.lit(False)]):
         docs.where(has_begun & ~is_over).write.mode("append").parquet(inbox)
-        job = job or make_job(docs.sparkSession.readStream.schema(docs.schema).parquet(inbox))
+        if job is None:
+            job = make_job(docs.sparkSession.readStream.schema(docs.schema).parquet(inbox), folder)
         job.catch_up()
     return job
 
 
 def replay_exports(
-    lines: DataFrame, inbox: str, make_job: Callable[[DataFrame], StreamJob], n_batches: int = 3
+    lines: DataFrame, folder: str, make_job: JobFactory, n_batches: int = 3
 ) -> StreamJob:
     """Feed export lines to a job as JSON-lines files, keeping each ``file_name`` in one batch."""
     batch_of_line = F.pmod(F.xxhash64("file_name"), F.lit(n_batches))
-    job = None
+    inbox, job = f"{folder}/inbox", None
     for batch in range(n_batches):
         write_lines(lines.where(batch_of_line == batch), inbox, mode="append")
-        job = job or make_job(ExportSource(inbox).lines(lines.sparkSession, streaming=True))
+        if job is None:
+            job = make_job(ExportSource(inbox).lines(lines.sparkSession, streaming=True), folder)
         job.catch_up()
     return job
