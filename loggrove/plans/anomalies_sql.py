@@ -1,0 +1,215 @@
+"""The results of ``anomalies`` in DuckDB SQL."""
+
+from loggrove.plans.dataset import SECOND_WEEK
+from loggrove.plans.dataset_sql import APP_TREES, LEAVES, PARSED, learned, query, tokens
+
+_IN_LOG_ORDER = "ORDER BY ts, log_offset NULLS FIRST, log_id"
+
+_WEEKLY = learned(
+    f"struct_pack(app, is_new := ts >= '{SECOND_WEEK}')", "(FROM docs WHERE ts IS NOT NULL)"
+)
+
+TREE_DRIFT = f"""{query(_WEEKLY)},
+shares AS (
+  SELECT tree.app, tree.is_new, path, line_count,
+         line_count / max(line_count) OVER (PARTITION BY tree) AS share
+  FROM nodes
+)
+SELECT coalesce(o.app, n.app) AS app, coalesce(o.path, n.path) AS path,
+       CASE WHEN o.path IS NULL THEN 'added' WHEN n.path IS NULL THEN 'removed'
+            ELSE 'kept' END AS drift,
+       o.line_count AS old_count, n.line_count AS new_count,
+       o.share AS old_share, n.share AS new_share
+FROM (FROM shares WHERE NOT is_new) o
+FULL JOIN (FROM shares WHERE is_new) n ON o.app IS NOT DISTINCT FROM n.app AND o.path = n.path
+"""
+
+_RELEASED = """
+released AS (
+  SELECT pods.app, image_tag, log_id, message FROM docs JOIN pods USING (pod_uid)
+  WHERE pods.app IS NOT NULL AND image_tag IS NOT NULL AND message IS NOT NULL
+)"""
+
+_RELEASE_TREES = query(_RELEASED, learned("struct_pack(app, image_tag)", "released"), LEAVES)
+
+RELEASE_TEMPLATE_CHANGES = f"""{_RELEASE_TREES},
+upgrades AS (
+  SELECT app, image_tag,
+         lag(image_tag) OVER (PARTITION BY app ORDER BY min(created_at), image_tag) AS previous_tag
+  FROM pods SEMI JOIN released USING (app, image_tag) GROUP BY app, image_tag
+)
+SELECT app, image_tag, previous_tag, path,
+       if(tree.image_tag = image_tag, 'added', 'removed') AS drift, line_count
+FROM upgrades JOIN leaves ON tree.app = app AND tree.image_tag IN (image_tag, previous_tag)
+WHERE previous_tag IS NOT NULL
+QUALIFY count(*) OVER (PARTITION BY app, image_tag, path) = 1
+"""
+
+_OVERLAPS = """
+overlap AS (
+  SELECT a.app AS app_a, b.app AS app_b, len(list_intersect(a.items, b.items)) AS n_shared,
+         n_shared / (len(a.items) + len(b.items) - n_shared) AS similarity
+  FROM item_sets a JOIN item_sets b ON a.app <> b.app
+)"""
+
+SIMILAR_APP_PARSERS = f"""{APP_TREES},
+item_sets AS (
+  SELECT tree AS app, list(DISTINCT token) AS items FROM nodes WHERE kind = 'literal' GROUP BY ALL
+), {_OVERLAPS}
+FROM overlap WHERE app_a < app_b AND similarity >= 0.5
+"""
+
+APP_FORMAT_FAMILIES = f"""{APP_TREES}, {LEAVES},
+item_sets AS (
+  SELECT tree AS app, list(path) AS items FROM leaves WHERE contains(path, '/=') GROUP BY ALL
+), {_OVERLAPS},
+relatives AS (
+  SELECT tree AS app, tree AS other FROM nodes WHERE depth = 0 AND tree IS NOT NULL
+  UNION
+  SELECT app, app_b FROM relatives JOIN overlap ON app_a = other AND similarity >= 0.4
+)
+SELECT app, min(other) AS family, count(*) AS family_size FROM relatives GROUP BY app
+"""
+
+DEVIANT_REPLICAS = f"""{PARSED},
+counts AS (
+  SELECT app, pod_uid, template, count(*) AS n FROM parsed
+  WHERE app IS NOT NULL AND pod_uid IS NOT NULL GROUP BY ALL
+),
+mixes AS (
+  SELECT app, pod_uid, coalesce(n, 0) AS own, pooled - own AS peers,
+         sum(own) OVER pod AS n_lines, sum(peers) OVER pod AS n_peer_lines
+  FROM (SELECT DISTINCT app, pod_uid FROM counts)
+  JOIN (SELECT app, template, sum(n) AS pooled FROM counts GROUP BY ALL) USING (app)
+  LEFT JOIN counts USING (app, pod_uid, template)
+  WINDOW pod AS (PARTITION BY app, pod_uid)
+)
+SELECT app, pod_uid, n_lines::BIGINT AS n_lines, n_peer_lines::BIGINT AS n_peer_lines,
+       sum(abs(own / n_lines - peers / n_peer_lines)) / 2 AS distance,
+       count(*) FILTER (peers = 0) AS n_own_templates
+FROM mixes WHERE n_peer_lines > 0 GROUP BY ALL
+"""
+
+TEMPLATE_SPIKES = f"""{PARSED},
+counts AS (
+  SELECT app, template, date_trunc('hour', ts) AS hour_start, count(*) AS n_lines
+  FROM parsed WHERE ts IS NOT NULL GROUP BY ALL
+),
+baselines AS (
+  SELECT *, list_resize(coalesce(list(n_lines) OVER day_before, []), 24, 0) AS past,
+         24 * n_lines - list_sum(past) AS excess,
+         list_sum([24 * n * n FOR n IN past]) - list_sum(past) * list_sum(past) AS spread
+  FROM counts
+  WINDOW day_before AS (PARTITION BY app, template ORDER BY hour_start
+                        RANGE BETWEEN INTERVAL 24 HOURS PRECEDING AND INTERVAL 1 HOUR PRECEDING)
+)
+SELECT app, template, hour_start, n_lines, list_avg(past) AS baseline_mean,
+       list_stddev_pop(past) AS baseline_sd
+FROM baselines
+WHERE n_lines >= 5 AND excess > 0 AND excess * excess > 9 * spread
+  AND hour_start >= (SELECT min(hour_start) FROM counts) + INTERVAL 24 HOURS
+"""
+
+VANISHED_TEMPLATES = f"""{PARSED},
+times AS (
+  SELECT DISTINCT app, template, ts, max(ts) OVER (PARTITION BY app) AS app_last_ts
+  FROM parsed WHERE ts IS NOT NULL
+),
+gaps AS (
+  SELECT *, epoch_us(ts) - epoch_us(lag(ts) OVER (PARTITION BY app, template ORDER BY ts)) AS gap
+  FROM times WHERE template <> '?'
+)
+SELECT app, template, count(*) AS n_times, max(ts) AS last_ts, max(gap) AS longest_gap_us,
+       epoch_us(max(app_last_ts)) - epoch_us(max(ts)) AS silence_us
+FROM gaps GROUP BY ALL HAVING n_times >= 10 AND silence_us > 2 * longest_gap_us
+"""
+
+NEW_VARIABLE_VALUES = f"""{PARSED},
+closed AS (
+  SELECT app, template, slot_no, list(DISTINCT slot_value) AS known
+  FROM slots WHERE ts < '{SECOND_WEEK}'
+  GROUP BY ALL HAVING len(known) <= 20 AND count(*) >= 2 * len(known)
+)
+SELECT s.app, s.template, s.slot_no, slot_value, len(known) AS n_known, count(*) AS n_lines,
+       min(ts) AS first_ts
+FROM slots s JOIN closed c
+  ON c.app IS NOT DISTINCT FROM s.app AND c.template = s.template AND c.slot_no = s.slot_no
+WHERE ts >= '{SECOND_WEEK}' AND NOT list_contains(known, slot_value) GROUP BY ALL
+"""
+
+NUMERIC_VARIABLE_OUTLIERS = rf"""{PARSED},
+numbers AS (
+  SELECT *, try_cast(regexp_extract(slot_value, '^-?\d{{1,15}}(\.\d{{1,6}})?$') AS DECIMAL(21, 6)) AS x
+  FROM slots
+),
+quartiles AS (
+  SELECT app, template, slot_no, list(x ORDER BY x)[(count(*) + 3) // 4] AS q1,
+         list(x ORDER BY x)[(3 * count(*) + 3) // 4] AS q3
+  FROM numbers GROUP BY ALL HAVING count(*) >= 20 AND count(x) = count(*)
+)
+SELECT log_id, n.slot_no, n.app, n.template, x::DOUBLE AS slot_value, q1::DOUBLE AS q1,
+       q3::DOUBLE AS q3
+FROM numbers n JOIN quartiles q
+  ON q.app IS NOT DISTINCT FROM n.app AND q.template = n.template AND q.slot_no = n.slot_no
+WHERE x < q.q1 - 3 * (q.q3 - q.q1) OR x > q.q3 + 3 * (q.q3 - q.q1)
+"""
+
+_WITH_HISTORY = f"""{PARSED},
+history AS (
+  SELECT *, lag(template, 2) OVER pod_log AS second_last, lag(template) OVER pod_log AS previous,
+         epoch_us(ts) - epoch_us(lag(ts) OVER pod_log) AS gap_us
+  FROM parsed WHERE pod_uid IS NOT NULL AND ts IS NOT NULL
+  WINDOW pod_log AS (PARTITION BY app, pod_uid {_IN_LOG_ORDER})
+)"""
+
+TEMPLATE_TRANSITIONS = f"""{_WITH_HISTORY}
+SELECT app, previous AS from_template, template AS to_template, count(*) AS n_transitions,
+       count(*) / sum(count(*)) OVER (PARTITION BY app, previous) AS probability,
+       avg(gap_us) / 1000 AS mean_gap_ms
+FROM history WHERE previous IS NOT NULL GROUP BY app, previous, template
+"""
+
+UNSEEN_TEMPLATE_SEQUENCES = f"""{_WITH_HISTORY}
+SELECT app, second_last AS template_1, previous AS template_2, template AS template_3,
+       count(*) AS n_runs, count(DISTINCT pod_uid) AS n_pods, min(ts) AS first_ts,
+       min(log_id) AS example_log_id
+FROM history WHERE second_last IS NOT NULL GROUP BY app, second_last, previous, template
+QUALIFY min(ts) >= '{SECOND_WEEK}' AND min(min(ts)) OVER (PARTITION BY app) < '{SECOND_WEEK}'
+"""
+
+TEMPLATE_COOCCURRENCE_RULES = f"""{PARSED},
+held AS (
+  SELECT *, count(*) OVER (PARTITION BY app, template) AS n_windows
+  FROM (SELECT DISTINCT app, pod_uid, date_trunc('minute', ts) AS start, template
+        FROM parsed WHERE is_matched AND pod_uid IS NOT NULL AND ts IS NOT NULL)
+)
+SELECT a.app, a.template AS if_template, b.template AS then_template, a.n_windows,
+       count(*) AS n_both, count(*) / a.n_windows AS confidence,
+       a.n_windows - count(*) AS n_violations
+FROM held a JOIN held b USING (pod_uid, start)
+WHERE a.app IS NOT DISTINCT FROM b.app AND a.template <> b.template
+GROUP BY 1, 2, 3, 4 HAVING n_both >= 5 AND 10 * n_both >= 9 * a.n_windows
+"""
+
+MISMATCH_CONTEXT = f"""{PARSED},
+ordered AS (SELECT *, pod_uid IS NOT NULL AND ts IS NOT NULL AS has_place FROM parsed)
+SELECT log_id, pod_uid, message,
+       coalesce(list(message) OVER (pod_log ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING), [])
+         AS lines_before,
+       coalesce(list(message) OVER (pod_log ROWS BETWEEN 1 FOLLOWING AND 3 FOLLOWING), [])
+         AS lines_after
+FROM ordered WHERE has_place
+WINDOW pod_log AS (PARTITION BY pod_uid {_IN_LOG_ORDER})
+QUALIFY NOT is_matched
+UNION ALL
+SELECT log_id, pod_uid, message, [], [] FROM ordered WHERE NOT has_place AND NOT is_matched
+"""
+
+REQUEST_TRACES = f"""{PARSED}
+SELECT request_token, count(*) AS n_lines, count(*) FILTER (NOT is_matched) AS n_unmatched,
+       list_sort(list_distinct(list(app))) AS apps,
+       list(template ORDER BY ts NULLS LAST, log_id) AS templates,
+       min(ts) AS first_ts, epoch_us(max(ts)) - epoch_us(min(ts)) AS duration_us
+FROM (SELECT *, unnest(list_distinct({tokens()})) AS request_token FROM parsed)
+WHERE regexp_full_match(request_token, 'req-[0-9a-f]{{12}}') GROUP BY request_token
+"""

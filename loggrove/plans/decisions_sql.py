@@ -1,0 +1,96 @@
+"""The results of ``decisions`` in DuckDB SQL."""
+
+from loggrove.plans.dataset_sql import APP_TREES, LEAVES, POD_TREES, learned, query, settings
+
+NEXT_TOKEN_COUNTS = f"{POD_TREES} SELECT tree AS pod_uid, path, token, depth, n_votes FROM votes"
+
+PATH_FREQUENCY = f"""{POD_TREES}
+SELECT tree AS pod_uid, path, token, depth, n_votes, pf, is_frequent FROM votes
+"""
+
+FREQUENT_TOKENS = f"""{POD_TREES}
+SELECT tree AS pod_uid, path, token, depth, n_votes, pf FROM votes WHERE is_frequent
+"""
+
+BRANCH_STATISTICS = f"""{POD_TREES}
+SELECT tree AS pod_uid, path, line_count, sum(n_votes)::BIGINT AS n_votes,
+       coalesce(list(token ORDER BY token) FILTER (is_frequent), []) AS frequent_tokens,
+       sum(if(is_frequent, n_votes, 0)) / line_count AS frequent_mass,
+       sum(if(is_frequent, 0, n_votes)) / line_count AS rare_mass
+FROM votes GROUP BY tree, path, line_count
+"""
+
+ACTIVE_LINES_PER_LEVEL = f"""{POD_TREES}
+SELECT tree AS pod_uid, depth + 1 AS depth, count(*) AS n_entering,
+       count(*) FILTER (vote = '/$') AS n_finished,
+       count(*) FILTER (vote <> '/$' AND is_last) AS n_pruned,
+       count(*) FILTER (vote <> '/$' AND NOT is_last) AS n_continuing
+FROM visits WHERE vote IS NOT NULL GROUP BY ALL
+"""
+
+ROUTE_LINES = f"""{POD_TREES}
+SELECT log_id, depth, tokens[depth] AS token, path, (len(tokens) - depth)::INT AS tokens_left
+FROM visits WHERE depth BETWEEN 1 AND len(tokens)
+"""
+
+PRUNE_RARE_LINES = f"""{POD_TREES}
+SELECT log_id, tree AS pod_uid, path, depth + 1 AS depth, voted_token AS token,
+       count(*) OVER (PARTITION BY tree, path, vote) / line_count AS pf
+FROM visits WHERE is_last AND vote IS NOT NULL
+"""
+
+DROP_FINISHED_LINES = f"""{POD_TREES}
+SELECT log_id, visits.tree AS pod_uid, template AS path, depth + 1 AS depth, is_matched
+FROM visits JOIN placed USING (log_id) WHERE vote = '/$'
+"""
+
+VARIABLE_NODES = f"""{POD_TREES}
+SELECT n.tree AS pod_uid, n.path,
+       CASE count(*) FILTER (is_frequent) WHEN 0 THEN 'none_frequent' WHEN 1 THEN 'weak_single'
+                                          ELSE 'weak_branch' END AS reason,
+       n.line_count, sum(if(vote = '/$', n_votes, 0))::BIGINT AS n_end_votes,
+       count(*) FILTER (vote <> '/$') AS n_values
+FROM nodes n JOIN votes v ON v.tree IS NOT DISTINCT FROM n.tree AND v.path = n.parent_path
+WHERE kind = 'variable' GROUP BY n.tree, n.path, n.line_count
+"""
+
+FIXED_NODES = f"""{POD_TREES},
+only_children AS (FROM nodes QUALIFY count(*) OVER (PARTITION BY tree, parent_path) = 1)
+SELECT n.tree AS pod_uid, n.path, n.token, n.line_count, n.pf,
+       sum(if(v.path || vote = n.path, 0, n_votes))::BIGINT AS n_dropped
+FROM only_children n JOIN votes v ON v.tree IS NOT DISTINCT FROM n.tree AND v.path = n.parent_path
+WHERE kind IN ('literal', 'end') GROUP BY ALL
+"""
+
+BRANCH_NODES = f"""{POD_TREES}
+SELECT n.tree AS pod_uid, n.path, n.token, n.line_count, n.pf,
+       (count(*) OVER siblings)::INT AS n_branches,
+       sum(n.line_count) OVER siblings / p.line_count AS branch_mass
+FROM nodes n JOIN nodes p ON p.tree IS NOT DISTINCT FROM n.tree AND p.path = n.parent_path
+WINDOW siblings AS (PARTITION BY n.tree, n.parent_path)
+QUALIFY n_branches > 1
+"""
+
+END_OF_LINE_NODES = f"""{query(learned("pod_uid", parameters=settings(theta4=0.6, theta5=0.4)))}
+SELECT tree AS pod_uid, path, line_count, pf, is_optional, is_end FROM nodes WHERE kind = 'end'
+"""
+
+DEPTH_LIMITED_TREE = f"""{query(learned("pod_uid", parameters=settings(max_levels=4)))}
+SELECT tree AS pod_uid, path, depth, line_count,
+       count(*) FILTER (depth = 4 AND len(tokens) > 4) AS n_cut
+FROM visits GROUP BY ALL
+"""
+
+SUBTREE_LOSSES = f"""{APP_TREES}, {LEAVES},
+losses AS (
+  SELECT v.tree, v.path, v.depth, bool_or(l.path IS NOT NULL) AS is_leaf,
+         count(*) FILTER (is_last AND vote IS NOT NULL) AS n_lost
+  FROM visits v LEFT JOIN leaves l ON l.tree IS NOT DISTINCT FROM v.tree AND l.path = v.path
+  GROUP BY ALL
+)
+SELECT n.tree AS app, n.path, count(*) AS n_nodes, count(*) FILTER (is_leaf) AS n_leaves,
+       max(below.depth - n.depth) AS height, sum(n_lost)::BIGINT AS n_dropped
+FROM nodes n JOIN losses below
+  ON below.tree IS NOT DISTINCT FROM n.tree AND starts_with(below.path || '/', n.path || '/')
+GROUP BY ALL
+"""

@@ -1,0 +1,92 @@
+"""The results of ``ingest`` in DuckDB SQL."""
+
+from loggrove.plans.dataset import WATCHED_POD
+from loggrove.plans.dataset_sql import EXPORTS, STRIPPED, learned, query, tokens
+
+LOG_SCAN = f"""{query(EXPORTS)}
+SELECT log_id, doc_version, ts, index_name, pod_uid, app, message FROM decoded WHERE doc IS NOT NULL
+"""
+
+VALIDATE_EXPORTS = rf"""{query(EXPORTS)}
+SELECT file_name,
+       CASE WHEN regexp_full_match(body, '[\s\x0B]*') THEN 'blank'
+            WHEN doc IS NULL THEN 'malformed'
+            WHEN log_id IS NULL THEN 'no_id'
+            WHEN message IS NULL THEN 'no_message'
+            ELSE 'ok' END AS verdict,
+       count(DISTINCT line_no) AS n_lines, min(line_no) AS first_line_no
+FROM decoded GROUP BY ALL
+"""
+
+_CONTAINER_EXPORTS = "(FROM newest WHERE starts_with(index_name, 'filebeat-'))"
+
+EXPORT_TO_TREES = f"""{query(EXPORTS, learned("pod_uid", _CONTAINER_EXPORTS))}
+SELECT tree AS pod_uid, path, depth, kind, line_count FROM nodes
+"""
+
+UPSERT_EXPORTED_DOCS = f"""{query(EXPORTS)},
+changes AS (
+  SELECT newest.*, if(docs.log_id IS NULL, 'inserted', 'updated') AS outcome
+  FROM newest LEFT JOIN docs ON docs.log_id = newest.log_id
+  WHERE docs.log_id IS NULL OR doc_version > 1
+)
+FROM changes
+UNION ALL
+SELECT log_id, 1, ts, index_name, pod_uid, message, 'kept'
+FROM docs ANTI JOIN changes USING (log_id)
+"""
+
+INDEX_PATTERN_SCAN = f"""{query()}
+SELECT index_name, count(*) AS n_docs, count(DISTINCT pod_uid) AS n_pods,
+       min(ts) AS first_ts, max(ts) AS last_ts
+FROM docs WHERE starts_with(index_name, 'filebeat-') GROUP BY ALL
+"""
+
+FIELD_MATCH_FILTER = f"""{query()}
+SELECT log_id, ts, index_name, message FROM docs WHERE pod_uid = '{WATCHED_POD}'
+"""
+
+ROOT_LINE_COUNT = f"""{query()}
+SELECT pod_uid, count(log_id) AS n_docs, count(log_id) - count(message) AS n_missing,
+       count(message) AS line_count, count(pod_name) > 0 AS is_listed
+FROM docs FULL JOIN pods USING (pod_uid) GROUP BY ALL
+"""
+
+MESSAGE_PROJECT = "SELECT log_id, message FROM log_docs WHERE message IS NOT NULL"
+
+STRIP_IGNORED_CHARS = f"""
+SELECT log_id, {STRIPPED} AS stripped, (length(message) - length(stripped))::INT AS n_deleted
+FROM log_docs WHERE message IS NOT NULL
+"""
+
+TOKENIZE_MESSAGES = f"""
+SELECT log_id, {STRIPPED} AS stripped, {tokens()} AS tokens, len(tokens)::INT AS n_tokens
+FROM log_docs WHERE message IS NOT NULL
+"""
+
+NEXT_TOKEN = f"""
+SELECT log_id, depth::INT AS depth, coalesce(tokens[depth], '*') AS token,
+       greatest(n_tokens - depth, 0)::INT AS tokens_left
+FROM (SELECT *, unnest(range(1, least(n_tokens + 2, 12))) AS depth FROM ({TOKENIZE_MESSAGES}))
+"""
+
+ASSEMBLE_MULTILINE_EVENTS = rf"""{query()},
+kept AS (
+  SELECT pod_uid, ts, log_offset, message, min(log_id) AS log_id
+  FROM docs WHERE message IS NOT NULL GROUP BY ALL
+),
+marked AS (
+  SELECT *, coalesce(pod_uid IS NOT NULL AND regexp_matches(message, '^[ \t]')
+                     AND ts <= lag(ts) OVER pod_log + INTERVAL 1 SECOND, false) AS continues,
+         row_number() OVER pod_log AS line_no
+  FROM kept
+  WINDOW pod_log AS (PARTITION BY pod_uid ORDER BY ts, log_offset NULLS FIRST, log_id)
+),
+numbered AS (
+  SELECT *, count_if(NOT continues) OVER (PARTITION BY pod_uid ORDER BY line_no) AS event_no
+  FROM marked
+)
+SELECT arg_min(log_id, line_no) AS log_id, pod_uid, min(ts) AS ts, count(*) AS n_lines,
+       string_agg(message, chr(10) ORDER BY line_no) AS message
+FROM numbered GROUP BY pod_uid, event_no
+"""

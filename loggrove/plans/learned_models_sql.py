@@ -1,0 +1,27 @@
+"""The results of ``learned_models`` that DuckDB SQL can state."""
+
+from loggrove.plans.dataset_sql import SWEPT_TREES
+
+TUNE_THRESHOLDS = f"""{SWEPT_TREES},
+labelled AS MATERIALIZED (
+  SELECT tree.app, tree.setting_id, log_id % 5 = 0 AS is_test, log_id, event_name,
+         if(is_matched, template, log_id::VARCHAR) AS line_group
+  FROM placed JOIN line_labels USING (log_id) WHERE event_name IS NOT NULL
+),
+pairs AS (
+  SELECT a.app, setting_id, is_test,
+         (a.log_id < b.log_id AND a.line_group = b.line_group)::INT AS same_group,
+         (a.log_id < b.log_id AND a.event_name = b.event_name)::INT AS same_event
+  FROM labelled a JOIN labelled b USING (setting_id, is_test) WHERE a.app IS NOT DISTINCT FROM b.app
+),
+scores AS (
+  SELECT app, setting_id, is_test,
+         2 * sum(same_group * same_event) / greatest(sum(same_group + same_event), 1) AS f1
+  FROM pairs GROUP BY ALL
+)
+SELECT train.app, train.setting_id, train.f1 AS train_f1, coalesce(test.f1, 0) AS test_f1
+FROM (FROM scores WHERE NOT is_test) train
+LEFT JOIN (FROM scores WHERE is_test) test
+  ON test.app IS NOT DISTINCT FROM train.app AND test.setting_id = train.setting_id
+QUALIFY row_number() OVER (PARTITION BY train.app ORDER BY train.f1 DESC, train.setting_id) = 1
+"""

@@ -1,0 +1,86 @@
+"""The results of ``parsing`` in DuckDB SQL."""
+
+from loggrove.plans.dataset_sql import APP_TREES, PARSED, VERDICTS
+
+PARSE_LOGS = f"{APP_TREES} SELECT log_id, tree AS app, template, is_matched, variables FROM placed"
+
+TEMPLATE_CATALOG = f"""{PARSED},
+patterns AS (
+  SELECT log_id, coalesce(string_agg(if(kind = 'variable', '<*>', tokens[depth]), ' ' ORDER BY depth)
+                          FILTER (kind IN ('variable', 'literal')), '') AS pattern
+  FROM visits GROUP BY log_id
+)
+SELECT app, template, pattern, count(*) AS n_lines, count(*) / any_value(app_lines) AS share,
+       count(DISTINCT pod_uid) AS n_pods, min(ts) AS first_ts, max(ts) AS last_ts,
+       min(message) AS example
+FROM (SELECT *, count(*) OVER (PARTITION BY app) AS app_lines FROM parsed)
+JOIN patterns USING (log_id)
+WHERE is_matched GROUP BY ALL
+"""
+
+TEMPLATE_HOURLY_COUNTS = f"""{PARSED}
+SELECT *, n_lines / sum(n_lines) OVER (PARTITION BY app, pod_uid, hour_start) AS share
+FROM (SELECT app, pod_uid, date_trunc('hour', ts) AS hour_start, template, count(*) AS n_lines
+      FROM parsed GROUP BY ALL)
+"""
+
+MATCH_NEW_LINES = f"""{VERDICTS}
+SELECT log_id, app, status, path, fail_depth, fail_token FROM verdicts
+"""
+
+MISMATCH_SUMMARY = f"""{VERDICTS},
+forks AS (SELECT tree, parent_path, list(token ORDER BY token) AS words FROM nodes GROUP BY ALL)
+SELECT app, path, fail_token, coalesce(words, []) AS expected, count(*) AS n_lines,
+       count(DISTINCT pod_uid) AS n_pods, min(ts) AS first_ts, min(log_id) AS example_log_id
+FROM verdicts LEFT JOIN forks ON forks.tree IS NOT DISTINCT FROM app AND parent_path = path
+WHERE status = 'mismatch' GROUP BY ALL
+"""
+
+PARSE_COVERAGE_ROLLUP = f"""{VERDICTS}
+SELECT ['app_day', 'app', 'day', 'all'][grouping(app, log_day) + 1] AS grain, app, log_day,
+       count(*) AS n_lines, count(*) FILTER (status = 'matched') AS n_matched,
+       count(*) FILTER (status = 'mismatch') AS n_mismatched,
+       count(*) FILTER (status = 'no_tree') AS n_no_tree, n_matched / n_lines AS coverage
+FROM (SELECT *, ingested_at::DATE AS log_day FROM verdicts)
+GROUP BY CUBE (app, log_day) HAVING n_lines > 0
+"""
+
+PARSER_GROUPING_ACCURACY = f"""{PARSED},
+labelled AS MATERIALIZED (
+  SELECT log_id, app, template, is_matched, event_name
+  FROM parsed JOIN line_labels USING (log_id) WHERE event_name IS NOT NULL
+),
+pairs AS (
+  SELECT a.app, a.log_id = b.log_id AS is_self,
+         NOT is_self AND a.is_matched AND a.template = b.template AS same_template,
+         NOT is_self AND a.event_name = b.event_name AS same_event
+  FROM labelled a JOIN labelled b ON a.app IS NOT DISTINCT FROM b.app AND a.log_id <= b.log_id
+)
+SELECT app, count(*) FILTER (is_self) AS n_labelled,
+       count(*) FILTER (same_template) AS template_pairs,
+       count(*) FILTER (same_event) AS event_pairs,
+       count(*) FILTER (same_template AND same_event) AS agreeing_pairs,
+       2 * agreeing_pairs / greatest(template_pairs + event_pairs, 1) AS f1
+FROM pairs GROUP BY app
+"""
+
+VARIABLE_TYPE_PROFILE = rf"""{PARSED}
+SELECT app, template, slot_no,
+       CASE WHEN bool_and(regexp_full_match(slot_value, '-?\d+')) THEN 'integer'
+            WHEN bool_and(regexp_full_match(slot_value, '-?\d+(\.\d+)?')) THEN 'decimal'
+            WHEN bool_and(regexp_full_match(slot_value, '(\d{{1,3}}\.){{3}}\d{{1,3}}')) THEN 'ipv4'
+            WHEN bool_and(regexp_full_match(slot_value, '[[:xdigit:]]+')) THEN 'hex'
+            ELSE 'text' END AS value_type,
+       count(*) AS n_values, count(DISTINCT slot_value) AS n_distinct,
+       min(length(slot_value))::INT AS min_length, max(length(slot_value))::INT AS max_length
+FROM slots GROUP BY ALL
+"""
+
+VARIABLE_TOP_VALUES = f"""{PARSED}
+SELECT app, template, slot_no,
+       (row_number() OVER (slot ORDER BY n_lines DESC, slot_value))::INT AS value_rank,
+       slot_value, n_lines, n_lines / sum(n_lines) OVER slot AS share
+FROM (SELECT app, template, slot_no, slot_value, count(*) AS n_lines FROM slots GROUP BY ALL)
+WINDOW slot AS (PARTITION BY app, template, slot_no)
+QUALIFY value_rank <= 5
+"""
