@@ -13,6 +13,9 @@ from loggrove.relational.sampling import top_per_group
 from loggrove.relational.sequences import Sequences
 from loggrove.session import materialize
 
+_SUSPECT = ("app", "pod_uid", "template")
+_HALVINGS_PER_INCIDENT = 20
+
 
 def looks_like_error() -> Column:
     """Whether a document went to standard error or uses one of the usual words for trouble."""
@@ -23,30 +26,27 @@ def root_causes(
     parsed: DataFrame,
     pods: DataFrame,
     period_micros: int = 10 * MICROS_PER_MINUTE,
-    min_errors: int = 5,
+    min_errors: int = 2,
     min_apps: int = 2,
     n_suspects: int = 5,
 ) -> DataFrame:
     """The top suspects, each a pod and template, of every incident.
 
-    An incident is a run of periods with far more errors than their traffic explains, in at least
-    ``min_apps`` apps. A suspect's ``score`` is its share of the incident's errors, halved for
-    every tenth of the incident that passed before it joined in: causes come first, and their
-    victims are often louder. A pod's node and release are added from ``pods``, as the first
-    things to look at.
+    An app is troubled in a period where it has at least ``min_errors`` errors, and far more than
+    it usually has. An incident is an unbroken run of periods with trouble, in ``min_apps`` or more
+    apps. A suspect's ``score`` is its share of the incident's errors, halved for every twentieth
+    of the incident that passed before it joined in: causes come first, and their victims are often
+    louder. A pod's node and release are added from ``pods``, as the first things to look at.
     """
-    period = period_number(F.col("ts"), period_micros).alias("period")
-    suspect = {"app": F.col("app"), "pod_uid": F.col("pod_uid"), "template": template_or_unparsed()}
-    if_error = [F.when(F.col("is_error"), value).alias(name) for name, value in suspect.items()]
-    cells = materialize(
-        parsed.where("ts IS NOT NULL")
-        .withColumn("is_error", looks_like_error())
-        .groupBy(period, "is_error", *if_error)
+    errors = materialize(
+        parsed.where(F.col("ts").isNotNull() & looks_like_error())
+        .withColumn("template", template_or_unparsed())
+        .groupBy(period_number(F.col("ts"), period_micros).alias("period"), *_SUSPECT)
         .agg(F.count("*").alias("n"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
     )
     suspects = materialize(
-        lookup_join(cells.where("is_error"), _incident_periods(cells, min_errors), ["period"])
-        .groupBy("incident", *suspect)
+        lookup_join(errors, _troubled_periods(errors, min_errors), ["app", "period"])
+        .groupBy("incident", *_SUSPECT)
         .agg(
             F.sum("n").alias("n_errors"),
             F.min("first_ts").alias("first_ts"),
@@ -62,21 +62,20 @@ def root_causes(
 
     start = F.col("incident_start")
     length = F.greatest(micros_between(start, F.col("incident_end")), F.lit(1))
-    lateness = micros_between(start, F.col("first_ts")) / length
-    score = F.col("n_errors") / F.col("incident_errors") * F.pow(0.5, 10 * lateness)
+    halvings = _HALVINGS_PER_INCIDENT * (micros_between(start, F.col("first_ts")) / length)
     scored = lookup_join(
         suspects.where("pod_uid IS NOT NULL"),
         incidents.where(F.col("n_apps") >= min_apps),
         ["incident"],
-    ).withColumn("score", score)
-    ranked = top_per_group(scored, ["incident"], [F.desc("score"), *suspect], n_suspects, "rank")
+    ).withColumn("score", F.col("n_errors") / F.col("incident_errors") * F.pow(0.5, halvings))
+    ranked = top_per_group(scored, ["incident"], [F.desc("score"), *_SUSPECT], n_suspects, "rank")
     return ranked.join(pods.select("pod_uid", "node_name", "image_tag"), "pod_uid", "left").select(
         "incident_start",
         "incident_end",
         "n_apps",
         "incident_errors",
         F.col("rank").alias("suspect_rank"),
-        *suspect,
+        *_SUSPECT,
         "node_name",
         "image_tag",
         "first_ts",
@@ -85,21 +84,21 @@ def root_causes(
     )
 
 
-def _incident_periods(cells: DataFrame, min_errors: int) -> DataFrame:
-    """Each period that is three Poisson deviations above the usual error rate, with its run."""
-    n_errors = F.sum(F.when(F.col("is_error"), F.col("n")).otherwise(0))
-    usual_rate = cells.agg(n_errors / F.sum("n")).first()[0] or 0.0
-    elevated = (
-        cells.groupBy("period")
-        .agg(n_errors.alias("n_errors"), (F.sum("n") * usual_rate).alias("expected"))
-        .where(F.col("n_errors") >= min_errors)
-        .where("n_errors > expected + 3 * sqrt(expected)")
+def _troubled_periods(errors: DataFrame, min_errors: int) -> DataFrame:
+    """Each app and period three Poisson deviations above the app's mean, with its ``incident``."""
+    n_periods = errors.selectExpr("max(period) - min(period) + 1").first()[0] or 1
+    usual = F.sum("n_errors").over(Window.partitionBy("app")) / n_periods
+    troubled = (
+        errors.groupBy("app", "period")
+        .agg(F.sum("n").alias("n_errors"))
+        .withColumn("usual", usual)
+        .where((F.col("n_errors") >= min_errors) & F.expr("n_errors > usual + 3 * sqrt(usual)"))
     )
-    opens_run = ~F.col("before_1.period").eqNullSafe(F.col("period") - 1)
+    goes_on = F.col("before_1.period") >= F.col("period") - 1
     return (
-        Sequences.of(elevated.select("period"), [], ["period"])
+        Sequences.of(troubled.select("period", "app"), [], ["period", "app"])
         .with_neighbours(["period"], before=1)
-        .with_running_max("incident", F.when(opens_run, F.col("period")))
+        .with_running_max("incident", F.when(goes_on, None).otherwise(F.col("period")))
         .rows()
-        .select("period", "incident")
+        .select("app", "period", "incident")
     )

@@ -122,43 +122,46 @@ class TreeLearner:
                 return passes, union_all([*small, lines])
             sized = lookup_join(lines, large, node, "left")
             small.append(sized.where("_load IS NULL").drop("_load"))
-            loads = large.groupBy(*self.by).agg(F.sum("_load").alias("load"))
-            settled, lines = self._scan(sized.where("_load IS NOT NULL"), loads, budget, keep)
+            settled, lines = self._scan(sized.where("_load IS NOT NULL"), large, budget, keep)
             passes.append(settled)
 
     def _scan(
-        self, sized: DataFrame, loads: DataFrame, budget: int, keep: Sequence[str]
+        self, sized: DataFrame, large: DataFrame, budget: int, keep: Sequence[str]
     ) -> tuple[_Pass, DataFrame]:
         """One pass over the lines of large nodes. Also returns the lines that it leaves open."""
-        tokens, lines = self._tokens(keep), sized.drop("_load")
-        sample = sized.where(F.rand(0) * F.col("_load") < budget * _DRAFT_SHARE_OF_TASK)
-        draft = subtrees.grow_forks(sample, self.by, tokens, self.settings)
-        drafted = descend(lines.withColumn("_start", F.col("depth")), draft, self.by, tokens, loads)
-        forks = materialize(self._exact_forks(drafted))
+        tokens, subtree = self._tokens(keep), [*self.by, "_top"]
+        loads = large.toDF(*subtree, "load")
+        line_columns = sized.drop("_load").columns
+        lines = sized.withColumns({"_top": F.col("path"), "_top_depth": F.col("depth")})
+
+        sample = lines.where(F.rand(0) * F.col("_load") < budget * _DRAFT_SHARE_OF_TASK)
+        draft = subtrees.grow_forks(sample, subtree, tokens, self.settings)
+        drafted = descend(lines, draft, subtree, tokens, loads)
+        forks = materialize(self._exact_forks(drafted, subtree))
 
         # Lines that ended in a variable stay open with it, as they belong to its count.
         max_levels = self.settings.column("max_levels")
         at_leaf = (F.col("depth") >= max_levels) | F.col("path").endswith(paths.END)
-        moved = descend(lines, forks, self.by, tokens, loads).withColumns(
-            {"_is_open": ~at_leaf & ~F.col("is_stopped"), "is_matched": is_finished(max_levels)}
+        moved = descend(lines, forks, subtree, tokens, loads).withColumns(
+            {"_is_open": ~at_leaf & ~F.col("at_fork"), "is_matched": is_finished(max_levels)}
         )
         result = [*keep, "path", "depth", "is_matched"]
         while_open = [
             F.when(F.col("_is_open"), F.col(name)).alias(name)
-            for name in lines.columns
+            for name in line_columns
             if name not in result
         ]
         moved = materialize(moved.select(*result, "_is_open", *while_open))
 
         reached = roll_up(moved, self.by).select(*self.by, "path")
-        voted = forks.where("n_votes > 0 OR depth = 0")
+        voted = forks.where("n_votes > 0 OR depth = 0").drop("_top")
         settled = _Pass(
             forks=join_on(voted, reached, [*self.by, "path"], "left_semi"),
             placed=moved.where("NOT _is_open").select(*result),
         )
-        return settled, moved.where("_is_open").select(*lines.columns)
+        return settled, moved.where("_is_open").select(*line_columns)
 
-    def _exact_forks(self, drafted: DataFrame) -> DataFrame:
+    def _exact_forks(self, drafted: DataFrame, subtree: Sequence[str]) -> DataFrame:
         """The forks along the lines' ways through a draft, decided from all of their votes.
 
         Where the draft expects a variable, the values are mostly ids, so they are counted by
@@ -167,15 +170,15 @@ class TreeLearner:
         next pass, which counts its starting nodes value by value.
         """
         theta1, theta2, theta3 = map(self.settings.column, ("theta1", "theta2", "theta3"))
-        is_pooled = votes.leads_to_variable() & (F.col("depth") > F.col("_start"))
+        is_pooled = votes.leads_to_variable() & (F.col("depth") > F.col("_top_depth"))
         n_buckets = F.ceil(_BUCKETS_PER_CHILD / F.greatest(theta1, F.lit(_FINEST_SHARE)))
         bucket = F.pmod(F.xxhash64("segment"), n_buckets)
-        visited = votes.visits(drafted, F.col("_start")).withColumn(
+        visited = votes.visits(drafted, F.col("_top_depth")).withColumn(
             "segment", F.when(is_pooled, bucket.cast("string")).otherwise(F.col("segment"))
         )
-        counts = votes.count_votes(visited, self.by, self.settings)
-        frequencies = votes.path_frequencies(counts, self.by, self.settings)
+        counts = votes.count_votes(visited, subtree, self.settings)
+        frequencies = votes.path_frequencies(counts, subtree, self.settings)
         only_values = F.forall("frequent", lambda value: value.segment.startswith("/"))
         is_certain = only_values | (F.col("frequent_mass") <= F.least(theta2, theta3))
-        summaries = votes.summarize_votes(frequencies, self.by).where(is_certain)
-        return votes.decide_forks(summaries, self.by, self.settings)
+        summaries = votes.summarize_votes(frequencies, subtree).where(is_certain)
+        return votes.decide_forks(summaries, subtree, self.settings)

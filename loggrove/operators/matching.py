@@ -37,7 +37,7 @@ def match_lines(
 
     depth = F.col("depth")
     fits = is_finished(learner.settings.column("max_levels"))
-    has_tree = fits | F.col("is_stopped") | (depth > 0)
+    has_tree = fits | F.col("at_fork") | (depth > 0)
     fails = has_tree & ~fits
     failing_vote = F.coalesce(F.get("tokens", depth), F.lit(paths.END_TOKEN))
     return walked.select(

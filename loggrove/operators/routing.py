@@ -1,96 +1,141 @@
-"""Moving lines down trees whose forks are already decided."""
+"""Moving lines down trees whose forks are already decided.
+
+A tree is packed into one row, a *page*, in which every node knows the array index of its first
+child. One join hands each line its page, and the walk is then a chain of array lookups in
+generated code. Trees too large for one row are cut into bands of levels, with one join per band.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loggrove.functions import paths
-from loggrove.relational.joins import SHARD, hot_key_salts, replicate, scatter, total_bytes
-from loggrove.session import BROADCAST_BYTES, materialize, session_conf, shuffle_partitions
+from loggrove.relational.joins import join_on, salted_join, total_bytes
+from loggrove.session import BROADCAST_BYTES, PAGE_BYTES, materialize
 
-# Lets a join on (shard, tree, path) use inputs that are partitioned by shard alone.
-_REUSE_SHARDS = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+_ALL_LEVELS = 1 << 30
 
 
 def descend(
     lines: DataFrame, forks: DataFrame, by: Sequence[str], tokens: Column, loads: DataFrame
 ) -> DataFrame:
-    """Move placed lines as far as ``forks`` take them, with one hash lookup per level.
+    """Move lines from the top of their tree as far as ``forks`` take them.
 
     A variable has no siblings, so a line never has a choice to undo. The result has ``tokens``,
-    the ``path`` and ``depth`` reached, and ``is_stopped``: whether the line stands at a fork
-    that does not take it further, and not at a node without a fork.
+    the ``path`` and ``depth`` reached, and ``at_fork``: whether that node has a fork.
 
     Small forests are broadcast, and then no line is shuffled. ``loads`` gives the relative
     ``load`` on each tree; it is read only for larger forests, to split their hot trees.
     """
     spark = lines.sparkSession
-    routes = materialize(
-        forks.select(*by, "path", "depth", F.col("children.segment").alias("_segments"))
-    )
-    size, top, bottom = routes.agg(total_bytes(routes), F.min("depth"), F.max("depth")).first()
-    depths = range(top, bottom + 1) if size else range(0)
-    limit = BROADCAST_BYTES.of(spark)
-    if size <= limit:
-        return _follow(lines, [F.broadcast(_as_lookup(routes, by))] * len(depths), by, tokens)
-
-    salts = hot_key_salts(loads, by)
-    lines, copies = scatter(lines, salts, by), replicate(routes, salts, by)
-    levels = [_as_lookup(copies.where(F.col("depth") == depth), [SHARD, *by]) for depth in depths]
-    tree_sizes = routes.groupBy(*by).agg(total_bytes(routes).alias("size"))
-    if lines.isStreaming or not tree_sizes.where(F.col("size") > limit).isEmpty():
-        return _follow(lines, [level.hint("merge") for level in levels], by, tokens)
-
-    # Every single tree fits into a task, so one shuffle of the lines serves all levels.
-    n = shuffle_partitions(spark)
-    levels = [level.repartition(n, _alias(SHARD)).hint("shuffle_hash") for level in levels]
-    with session_conf(spark, _REUSE_SHARDS):
-        return materialize(_follow(lines.repartition(n, SHARD), levels, by, tokens))
-
-
-def is_finished(max_levels: Column | int) -> Column:
+    segments = F.sort_array(F.col("children.segment")).alias("segments")
+    forks = materialize(forks.select(*by, "path", "depth", segments))
+
+    height = _ALL_LEVELS
+    total, largest, top, bottom = _measure_pages(forks, by, height)
+    while height > 1 and largest > PAGE_BYTES.of(spark):
+        height = max(1, min(height, bottom + 1) // 2)
+        largest = _measure_pages(forks, by, height)[1]
+    pages = _pack(forks, by, height)
+    if lines.isStreaming or height <= bottom:
+        pages = materialize(pages)
+
+    lines = lines.withColumn("at_fork", F.lit(False))
+    n_steps = min(height, bottom + 1 - top)
+    for _ in range(top // height, bottom // height + 1):
+        if total <= BROADCAST_BYTES.of(spark):
+            paged = join_on(lines, F.broadcast(pages), [*by, "path"], "left")
+        else:
+            paged = salted_join(lines, pages, [*by, "path"], "left", loads)
+        lines, tokens = _walk(paged.withColumn("tokens", tokens), n_steps), F.col("tokens")
+    return lines
+
+
+def is_finished(max_levels: Column) -> Column:
     """Whether a placed line has no vote left: it has ended or reached the depth limit."""
     return (F.size("tokens") < F.col("depth")) | (F.col("depth") >= max_levels)
 
 
-def _alias(key: str) -> str:
-    return f"_route_{key}"
+def _page_key(height: int) -> Column:
+    depth = F.col("depth")
+    return paths.ancestor(F.col("path"), depth - depth % height).alias("page")
 
 
-def _as_lookup(routes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return routes.select(*(F.col(key).alias(_alias(key)) for key in (*keys, "path")), "_segments")
+def _measure_pages(forks: DataFrame, by: Sequence[str], height: int) -> list[int]:
+    """The bytes of all pages and of the largest, and the least and greatest depth of a fork."""
+    # A page spells out the path of every child, which is about as large as the child's fork.
+    pages = (
+        forks.withColumn("child", F.explode_outer("segments"))
+        .groupBy(*by, _page_key(height))
+        .agg(
+            total_bytes(forks).alias("size"),
+            F.min("depth").alias("top"),
+            F.max("depth").alias("bottom"),
+        )
+    )
+    figures = pages.selectExpr("sum(size)", "max(size)", "min(top)", "max(bottom)").first()
+    return [figure or 0 for figure in figures]
 
 
-def _follow(
-    lines: DataFrame, levels: Sequence[DataFrame], by: Sequence[str], tokens: Column
-) -> DataFrame:
-    """Join each of ``levels`` in turn, taking one step wherever a child fits."""
-    path, depth, is_stopped = F.col("path"), F.col("depth"), F.col("is_stopped")
-
-    # A line that is known to stay gets a null key, which skips the lookup.
-    on = F.when(~is_stopped & ~path.endswith(paths.END), path) == F.col(_alias("path"))
-    for key in by:
-        on &= F.col(key).eqNullSafe(F.col(_alias(key)))
-    if SHARD in lines.columns:
-        on &= F.col(SHARD) == F.col(_alias(SHARD))
-
-    at_fork = F.col("_segments").isNotNull()
-    wanted = (
-        F.when(~at_fork | (F.size("tokens") < depth), "")
-        .when(F.get("_segments", 0) == paths.VARIABLE, paths.VARIABLE)
-        .otherwise(paths.vote_segment(F.col("tokens"), depth))
+def _pack(forks: DataFrame, by: Sequence[str], height: int) -> DataFrame:
+    """One row per page: the ``path`` of its top, that ``_node``, and all ``_children`` below.
+
+    Children are sorted by depth and path. That keeps siblings together and in the order of their
+    parents, so a running count of children gives each node the index of its first one.
+    """
+    page = [*by, "page"]
+    is_child = F.col("segment") != ""
+    members = (
+        forks.withColumn("page", _page_key(height))
+        .repartition(*page)
+        .withColumn("segment", F.explode(F.array_append("segments", "")))
+        .groupBy(
+            *page,
+            (F.col("depth") + is_child.cast("int")).alias("depth"),
+            F.concat("path", "segment").alias("path"),
+        )
+        .agg(
+            F.max(F.when(~is_child, F.col("segments"))).alias("segments"),
+            F.bool_or(is_child).alias("is_child"),
+        )
+    )
+    n_children = F.zeroifnull(F.array_size("segments"))
+    as_parents = Window.partitionBy(*page).orderBy("depth", F.concat("path", F.lit("/")))
+    first_child = (F.sum(n_children).over(as_parents) - n_children).cast("int")
+    node = F.struct("depth", "path", "segments", "first_child")
+    return (
+        members.withColumn("first_child", first_child)
+        .groupBy(*page)
+        .agg(
+            F.min(node).alias("_node"),
+            F.sort_array(F.collect_list(F.when(F.col("is_child"), node))).alias("_children"),
+        )
+        .select(*by, "_node.path", "_node", "_children")
+    )
+
+
+def _walk(paged: DataFrame, n_steps: int) -> DataFrame:
+    """Take up to ``n_steps`` steps in each line's page. A line without a page stays put."""
+    node, tokens = F.col("_node"), F.col("tokens")
+    child_no = (
+        F.when(node.segments.isNull() | (F.size(tokens) < node.depth), 0)
+        .when(F.get(node.segments, 0) == paths.VARIABLE, 1)
+        .otherwise(F.array_position(node.segments, paths.vote_segment(tokens, node.depth)))
     )
-    fits = F.array_contains("_segments", F.col("_wanted"))
-    moved = {
-        "path": F.when(fits, F.concat(path, "_wanted")).otherwise(path),
-        "depth": F.when(fits, depth + 1).otherwise(depth),
-        "is_stopped": F.coalesce(~fits, is_stopped),
+    child = F.get("_children", (node.first_child + F.col("_child_no") - 1).cast("int"))
+    next_node = F.when(F.col("_child_no") > 0, child).otherwise(node)
+
+    # Spark starts a new generated method at every generator. Without one per step the walk would
+    # be a single method too large for the JVM to compile, and many times slower.
+    step = F.explode(F.array(child_no))
+    for _ in range(n_steps):
+        paged = paged.withColumn("_child_no", step).withColumn("_node", next_node)
+    reached = {
+        "path": F.coalesce(node.path, "path"),
+        "depth": F.coalesce(node.depth, "depth"),
+        "at_fork": F.when(node.isNull(), F.col("at_fork")).otherwise(node.segments.isNotNull()),
     }
-    lines = lines.withColumns({"tokens": tokens, "is_stopped": F.lit(False)})
-    columns = [moved[name].alias(name) if name in moved else F.col(name) for name in lines.columns]
-    for level in levels:
-        lines = lines.join(level, on, "left").withColumn("_wanted", wanted).select(*columns)
-    return lines.drop(SHARD)
+    return paged.withColumns(reached).drop("_node", "_children", "_child_no")

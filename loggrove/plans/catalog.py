@@ -1,0 +1,17 @@
+"""Finding the ready-made queries by name."""
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from loggrove.plans import anomalies, decisions, ingest, learned_models, parsing, streams, trees
+
+QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
+    name: function
+    for module in (ingest, trees, decisions, parsing, anomalies, learned_models, streams)
+    for name, function in vars(module).items()
+    if inspect.getmodule(function) is module and not name.startswith("_")
+}

@@ -11,8 +11,6 @@ from pyspark.sql.types import AtomicType
 
 from loggrove.session import BROADCAST_BYTES, materialize, shuffle_partitions
 
-SHARD = "_shard"
-
 _ROW_OVERHEAD_BYTES = 64
 _SHARDS_PER_PARTITION = 4
 
@@ -45,40 +43,13 @@ def total_bytes(table: DataFrame) -> Column:
     return F.coalesce(F.sum(row_bytes), F.lit(0))
 
 
-def hot_key_salts(loads: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Into how many shards to split each key that holds more than a shard's share of the load.
-
-    ``loads`` has one row per key, with its ``load``. The shares sum to one, so the result has
-    at most a few rows per shuffle partition and can always be broadcast.
-    """
-    n_shards = shuffle_partitions(loads.sparkSession) * _SHARDS_PER_PARTITION
-    loads = materialize(loads.select(key_hash(keys).alias(SHARD), "load"))
-    total = loads.agg(F.sum("load")).first()[0] or 1
-    n_salts = F.ceil(F.col("load") / total * n_shards)
-    salts = loads.where(n_salts > 1).groupBy(SHARD).agg(F.max(n_salts).alias("_n_salts"))
-    return F.broadcast(materialize(salts))
-
-
-def scatter(rows: DataFrame, salts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Put each row into one shard of its key, chosen by content so that retries agree."""
-    content = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
-    salt = F.pmod(F.xxhash64(*content), F.col("_n_salts"))
-    return _with_shard(rows, salts, keys, salt)
-
-
-def replicate(table: DataFrame, salts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Copy each row into every shard of its key: the other side of a join with ``scatter``."""
-    salt = F.explode(F.sequence(F.lit(0), F.col("_n_salts") - 1))
-    return _with_shard(table, salts, keys, salt)
-
-
 def lookup_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join many, possibly skewed ``rows`` to a ``table`` that has few rows per key.
 
     The table is measured. If it is small it is broadcast and ``rows`` are not shuffled at all;
-    otherwise hot keys are split into shards.
+    otherwise hot keys are salted.
     """
     table = materialize(table)
     if table.agg(total_bytes(table)).first()[0] <= BROADCAST_BYTES.of(rows.sparkSession):
@@ -87,20 +58,42 @@ def lookup_join(
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    loads: DataFrame | None = None,
 ) -> DataFrame:
-    """A shuffle join that spreads the ``rows`` of hot keys over many tasks. Reads them twice."""
-    salts = hot_key_salts(rows.groupBy(*keys).agg(F.count("*").alias("load")), keys)
-    sides = scatter(rows, salts, keys), replicate(table, salts, keys).hint("merge")
-    return join_on(*sides, [SHARD, *keys], how).drop(SHARD)
-
-
-def _with_shard(rows: DataFrame, salts: DataFrame, keys: Sequence[str], salt: Column) -> DataFrame:
-    return (
-        rows.withColumn(SHARD, key_hash(keys))
-        .join(salts, SHARD, "left")
-        .fillna({"_n_salts": 1})
-        .withColumn("_salt", salt)
-        .withColumn(SHARD, F.xxhash64(SHARD, "_salt"))
-        .drop("_n_salts", "_salt")
-    )
+    """A shuffle join that spreads a hot key's ``rows`` over many tasks and copies its ``table``.
+
+    ``loads`` gives the relative ``load`` for values of some of the keys; by default the rows are
+    counted. A row's salt comes from its content, so a retried task sends it the same way.
+    """
+    if loads is None:
+        loads = rows.groupBy(*keys).agg(F.count("*").alias("load"))
+    hot_keys = [name for name in loads.columns if name != "load"]
+    salts = _salts_per_key(loads, hot_keys)
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        keyed = side.withColumn("_hot_key", key_hash(hot_keys)).join(salts, "_hot_key", "left")
+        return keyed.withColumn("_salt", salt).drop("_hot_key", "_n_salts")
+
+    n_salts = F.coalesce("_n_salts", F.lit(1))
+    content = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
+    scattered = salted(rows, F.pmod(F.xxhash64(*content), n_salts))
+    copied = salted(table, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return join_on(scattered, copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def _salts_per_key(loads: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Into how many shards to split each key that holds more than one shard's share of the load.
+
+    The shares sum to one, so the result has at most a few rows per shuffle partition and can
+    always be broadcast.
+    """
+    n_shards = shuffle_partitions(loads.sparkSession) * _SHARDS_PER_PARTITION
+    loads = materialize(loads.select(key_hash(keys).alias("_hot_key"), "load"))
+    total = loads.agg(F.sum("load")).first()[0] or 1
+    n_salts = F.ceil(F.col("load") / total * n_shards)
+    salts = loads.where(n_salts > 1).groupBy("_hot_key").agg(F.max(n_salts).alias("_n_salts"))
+    return F.broadcast(materialize(salts))

@@ -29,6 +29,9 @@ SUBTREE_BYTES = Limit("spark.loggrove.subtreeBytes", 64 << 20)
 BROADCAST_BYTES = Limit("spark.loggrove.broadcastBytes", 128 << 20)
 """The largest measured size of a table that is broadcast."""
 
+PAGE_BYTES = Limit("spark.loggrove.pageBytes", 4 << 20)
+"""The largest part of a tree that is packed into one row for lines to walk through."""
+
 SEQUENCE_ROWS = Limit("spark.loggrove.sequenceRows", 500_000)
 """The longest ordered sequence that one window partition may hold."""
 

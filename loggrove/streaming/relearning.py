@@ -75,7 +75,7 @@ class DailyRelearning(StreamJob):
         day = F.col("log_day")
         first, last = lines.agg(F.min(day), F.max(day)).first()
         open_day = self._open_day()
-        known = [value for value in (first, last, open_day) if value] or [date.min]
+        known = [value for value in (first, last, open_day) if value] or [date.max]
 
         finished = history.where((day >= min(known)) & (day < max(known)))
         finished = finished.withColumnRenamed("log_day", "model_day")
