@@ -5,45 +5,30 @@ dominate become children, and the lines that voted otherwise drop out. If none d
 variable child takes all voters.
 
 Doing that one level at a time would read and shuffle all lines once per level. Instead, nodes are
-measured and take one of two ways. Both give exactly the level-by-level result.
-
-* The lines of a small node are shuffled once, and its whole subtree is grown where they land.
-* The lines of a large node stay where they are. A sample of them suggests a draft subtree, and
-  one scan counts the votes of *all* lines at all of the draft's nodes. A node's votes depend on
-  its path alone, so each of these forks is exact whether or not the draft was right. Lines that
-  reach a node which the draft did not foresee are measured again and go one of the two ways.
+measured and take one of two ways, which both give exactly the level-by-level result: the lines of
+small nodes are shuffled once (``small_nodes``), and those of large nodes are only scanned
+(``large_nodes``).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loggrove.functions import paths
 from loggrove.functions.tokens import Tokenizer
-from loggrove.operators import subtrees, votes
-from loggrove.operators.nodes import nodes_of, roll_up
-from loggrove.operators.routing import descend, is_finished
-from loggrove.relational.joins import join_on, lookup_join, union_all
+from loggrove.operators.large_nodes import Scan, scan_large_nodes
+from loggrove.operators.nodes import nodes_of
+from loggrove.operators.small_nodes import SmallNodes
+from loggrove.relational.joins import lookup_join, union_all
 from loggrove.session import SUBTREE_BYTES, materialize
 from loggrove.settings import SettingsGrid, TreeSettings
 from loggrove.sources.documents import with_messages
 
 _LINE_OVERHEAD_BYTES = 200
-_DRAFT_SHARE_OF_TASK = 0.25
-_BUCKETS_PER_CHILD = 8
-_FINEST_SHARE = 1e-9
-
-
-class _Pass(NamedTuple):
-    """The forks that one scan of large nodes settled, and the lines whose way ended with them."""
-
-    forks: DataFrame
-    placed: DataFrame
 
 
 @dataclass(frozen=True)
@@ -68,10 +53,9 @@ class TreeLearner:
 
     def forks(self, docs: DataFrame) -> DataFrame:
         """One row per node where lines voted, with the children that they chose."""
-        passes, small = self._settle_large_nodes(self.at_roots(docs), self.by)
-        grown = subtrees.grow_forks(small, self.by, self._tokens(), self.settings)
-        forks = union_all([grown, *(settled.forks for settled in passes)])
-        if self.by or passes or not small.isEmpty():
+        scans, small = self._divide(self.at_roots(docs), self.by)
+        forks = union_all([small.forks(), *(scan.forks for scan in scans)])
+        if self.by or scans or small.load:
             return forks
         return docs.sparkSession.createDataFrame([(paths.ROOT, 0, 0, 0, [])], forks.schema)
 
@@ -88,6 +72,8 @@ class TreeLearner:
         """The documents' lines, each placed at the root of its tree."""
         # An id, where there is one, lets a salted join tell copies of one message apart.
         wanted = dict.fromkeys([*self.by, *keep, "message", *({"log_id"} & set(docs.columns))])
+        if reserved := wanted.keys() & {"path", "depth", "is_matched"}:
+            raise ValueError(f"Rename the columns {sorted(reserved)}: the result uses these names")
         return with_messages(docs, self.strict).select(
             *(name for name in wanted if name != "tokens"),
             F.lit(paths.ROOT).alias("path"),
@@ -97,88 +83,32 @@ class TreeLearner:
     def advance(self, lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """Like ``place``, but go on from the nodes where ``lines`` are already placed."""
         keep = list(dict.fromkeys([*self.by, *keep]))
-        passes, small = self._settle_large_nodes(lines, keep)
-        grown = subtrees.place_lines(small, self.by, self._tokens(keep), self.settings, keep)
-        return union_all([grown, *(settled.placed for settled in passes)])
+        scans, small = self._divide(lines, keep)
+        return union_all([small.placed(keep), *(scan.placed for scan in scans)])
 
-    def _tokens(self, keep: Sequence[str] = ()) -> Column:
-        tokens = self.tokenizer.tokens()
-        return tokens if "tokens" in keep else F.slice(tokens, 1, self.settings.max_levels)
-
-    def _settle_large_nodes(
-        self, lines: DataFrame, keep: Sequence[str]
-    ) -> tuple[list[_Pass], DataFrame]:
-        """Scan until no open node is large. Returns the passes and the lines of the small nodes.
+    def _divide(self, lines: DataFrame, keep: Sequence[str]) -> tuple[list[Scan], SmallNodes]:
+        """Scan large nodes until all lines that are still open stand at small ones.
 
-        Each pass decides at least the nodes where it starts, so the depth bounds their number.
+        Each scan decides at least the nodes where it starts, so the depth bounds their number.
+        One is usually enough.
         """
+        tokens = self.tokenizer.tokens()
+        if "tokens" not in keep:
+            tokens = F.slice(tokens, 1, self.settings.max_levels)
         node = [*self.by, "path"]
-        budget = SUBTREE_BYTES.of(lines.sparkSession)
         load = F.sum(F.octet_length("message") + _LINE_OVERHEAD_BYTES).alias("_load")
-        passes, small = [], []
+        is_large = F.col("_load") > SUBTREE_BYTES.of(lines.sparkSession)
+
+        scans, small_lines, small_load = [], [], 0
         while True:
-            large = materialize(lines.groupBy(*node).agg(load).where(F.col("_load") > budget))
-            if large.isEmpty():
-                return passes, union_all([*small, lines])
+            loads = materialize(lines.groupBy(*node).agg(load))
+            totals = dict(loads.groupBy(is_large).sum("_load").collect())
+            small_load += totals.get(False, 0)
+            if True not in totals:
+                lines = union_all([*small_lines, lines])
+                return scans, SmallNodes(lines, self.by, tokens, self.settings, small_load)
+            large = loads.where(is_large)
             sized = lookup_join(lines, large, node, "left")
-            small.append(sized.where("_load IS NULL").drop("_load"))
-            settled, lines = self._scan(sized.where("_load IS NOT NULL"), large, budget, keep)
-            passes.append(settled)
-
-    def _scan(
-        self, sized: DataFrame, large: DataFrame, budget: int, keep: Sequence[str]
-    ) -> tuple[_Pass, DataFrame]:
-        """One pass over the lines of large nodes. Also returns the lines that it leaves open."""
-        tokens, subtree = self._tokens(keep), [*self.by, "_top"]
-        loads = large.toDF(*subtree, "load")
-        line_columns = sized.drop("_load").columns
-        lines = sized.withColumns({"_top": F.col("path"), "_top_depth": F.col("depth")})
-
-        sample = lines.where(F.rand(0) * F.col("_load") < budget * _DRAFT_SHARE_OF_TASK)
-        draft = subtrees.grow_forks(sample, subtree, tokens, self.settings)
-        drafted = descend(lines, draft, subtree, tokens, loads)
-        forks = materialize(self._exact_forks(drafted, subtree))
-
-        # Lines that ended in a variable stay open with it, as they belong to its count.
-        max_levels = self.settings.column("max_levels")
-        at_leaf = (F.col("depth") >= max_levels) | F.col("path").endswith(paths.END)
-        moved = descend(lines, forks, subtree, tokens, loads).withColumns(
-            {"_is_open": ~at_leaf & ~F.col("at_fork"), "is_matched": is_finished(max_levels)}
-        )
-        result = [*keep, "path", "depth", "is_matched"]
-        while_open = [
-            F.when(F.col("_is_open"), F.col(name)).alias(name)
-            for name in line_columns
-            if name not in result
-        ]
-        moved = materialize(moved.select(*result, "_is_open", *while_open))
-
-        reached = roll_up(moved, self.by).select(*self.by, "path")
-        voted = forks.where("n_votes > 0 OR depth = 0").drop("_top")
-        settled = _Pass(
-            forks=join_on(voted, reached, [*self.by, "path"], "left_semi"),
-            placed=moved.where("NOT _is_open").select(*result),
-        )
-        return settled, moved.where("_is_open").select(*line_columns)
-
-    def _exact_forks(self, drafted: DataFrame, subtree: Sequence[str]) -> DataFrame:
-        """The forks along the lines' ways through a draft, decided from all of their votes.
-
-        Where the draft expects a variable, the values are mostly ids, so they are counted by
-        hash bucket and never shuffled. Pooling values can only raise the frequent mass: if it
-        stays under both thresholds, the variable is proven. Otherwise the node is left to the
-        next pass, which counts its starting nodes value by value.
-        """
-        theta1, theta2, theta3 = map(self.settings.column, ("theta1", "theta2", "theta3"))
-        is_pooled = votes.leads_to_variable() & (F.col("depth") > F.col("_top_depth"))
-        n_buckets = F.ceil(_BUCKETS_PER_CHILD / F.greatest(theta1, F.lit(_FINEST_SHARE)))
-        bucket = F.pmod(F.xxhash64("segment"), n_buckets)
-        visited = votes.visits(drafted, F.col("_top_depth")).withColumn(
-            "segment", F.when(is_pooled, bucket.cast("string")).otherwise(F.col("segment"))
-        )
-        counts = votes.count_votes(visited, subtree, self.settings)
-        frequencies = votes.path_frequencies(counts, subtree, self.settings)
-        only_values = F.forall("frequent", lambda value: value.segment.startswith("/"))
-        is_certain = only_values | (F.col("frequent_mass") <= F.least(theta2, theta3))
-        summaries = votes.summarize_votes(frequencies, subtree).where(is_certain)
-        return votes.decide_forks(summaries, subtree, self.settings)
+            small_lines.append(sized.where("_load IS NULL").drop("_load"))
+            scans.append(scan_large_nodes(sized.where(is_large), large, tokens, self.settings, keep))
+            lines = scans[-1].open_lines

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -19,12 +20,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loggrove.functions.paths import END, ESCAPES, LITERAL, VARIABLE
+from loggrove.session import SUBTREE_BYTES
 from loggrove.settings import SettingsGrid, TreeSettings, is_frequent, keeps_values
 
 # Tasks carry this code with them, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 cloudpickle.register_pickle_by_value(sys.modules[is_frequent.__module__])
 
+_SMALLEST_TASK_BYTES = 2 << 20
+_MOST_PARTITIONS = 200_000
+_BATCH_ROWS = 20_000
+
 _SUBTREE = "_subtree"
 _PARAMETERS = ("theta1", "theta2", "theta3", "max_levels")
 _VARIABLE_CODE, _END_CODE, _FIRST_WORD_CODE = 0, 1, 2
@@ -33,7 +39,7 @@ _FORK_FIELDS = (
     "path string, depth int, line_count bigint, n_votes bigint,"
     " children array<struct<segment: string, line_count: bigint>>"
 )
-_PLACEMENT_FIELDS = "path string, depth int, is_matched boolean"
+_PLACE_FIELDS = "path string, depth int, is_matched boolean"
 
 
 class _Level(NamedTuple):
@@ -41,68 +47,62 @@ class _Level(NamedTuple):
 
     forks: dict[str, pa.Array]
     fork_rows: np.ndarray
-    placements: dict[str, pa.Array]
+    places: dict[str, pa.Array]
     placed_rows: np.ndarray
 
 
-def grow_forks(
-    lines: DataFrame, by: Sequence[str], tokens: Column, settings: TreeSettings | SettingsGrid
-) -> DataFrame:
-    """The forks at and below the nodes where ``lines`` are placed."""
-    return _map_subtrees(
-        lines, by, tokens, settings, by, _FORK_FIELDS, lambda level: (level.fork_rows, level.forks)
-    )
-
-
-def place_lines(
-    lines: DataFrame,
-    by: Sequence[str],
-    tokens: Column,
-    settings: TreeSettings | SettingsGrid,
-    keep: Sequence[str],
-) -> DataFrame:
-    """The columns ``keep`` of each line, with its final ``path``, ``depth`` and ``is_matched``."""
-    return _map_subtrees(
-        lines,
-        by,
-        tokens,
-        settings,
-        keep,
-        _PLACEMENT_FIELDS,
-        lambda level: (level.placed_rows, level.placements),
-    )
-
-
-def _map_subtrees(
-    lines: DataFrame,
-    by: Sequence[str],
-    tokens: Column,
-    settings: TreeSettings | SettingsGrid,
-    keep: Sequence[str],
-    fields: str,
-    pick: Callable[[_Level], tuple[np.ndarray, dict[str, pa.Array]]],
-) -> DataFrame:
-    """Shuffle lines by node, and emit the rows and new columns picked from every level."""
-    keep = list(keep)
-    node_key = [*by, "path"]
-
-    def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _whole_subtrees(batches):
-            for level in _levels(table, node_key):
-                rows, columns = pick(level)
-                kept = {name: table[name].take(rows) for name in keep}
-                yield from pa.table(kept | columns).to_batches()
-
-    # Messages are smaller than their tokens, so they are split after the shuffle.
-    grouped = (
-        lines.withColumn(_SUBTREE, F.xxhash64(*node_key))
-        .repartition(_SUBTREE)
-        .sortWithinPartitions(_SUBTREE)
-        .withColumns({"tokens": tokens, **{name: settings.column(name) for name in _PARAMETERS}})
-        .select(*dict.fromkeys([*keep, *node_key, "depth", "tokens", _SUBTREE, *_PARAMETERS]))
-    )
-    schema = StructType([*(grouped.schema[name] for name in keep), *StructType.fromDDL(fields)])
-    return grouped.mapInArrow(grow, schema)
+@dataclass(frozen=True)
+class SmallNodes:
+    """Placed ``lines`` of which each node's fit into a task; ``load`` is their total in bytes."""
+
+    lines: DataFrame
+    by: Sequence[str]
+    tokens: Column
+    settings: TreeSettings | SettingsGrid
+    load: int
+
+    def forks(self) -> DataFrame:
+        """The forks at and below the lines' nodes."""
+        return self._grow(self.by, _FORK_FIELDS, lambda level: (level.fork_rows, level.forks))
+
+    def placed(self, keep: Sequence[str]) -> DataFrame:
+        """Each line's columns ``keep``, and its final ``path``, ``depth`` and ``is_matched``."""
+        return self._grow(keep, _PLACE_FIELDS, lambda level: (level.placed_rows, level.places))
+
+    def _grow(
+        self,
+        keep: Sequence[str],
+        fields: str,
+        pick: Callable[[_Level], tuple[np.ndarray, dict[str, pa.Array]]],
+    ) -> DataFrame:
+        """Shuffle the lines by node, and emit the rows and new columns picked from every level."""
+        node_key = [*self.by, "path"]
+
+        def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for table in _whole_subtrees(batches):
+                parts = []
+                for rows, columns in map(pick, _levels(table, node_key)):
+                    parts.append(pa.table({name: table[name].take(rows) for name in keep} | columns))
+                yield from pa.concat_tables(parts).combine_chunks().to_batches(_BATCH_ROWS)
+
+        # Messages are smaller than their tokens, so they are split after the shuffle.
+        parameters = {name: self.settings.column(name) for name in _PARAMETERS}
+        grouped = (
+            self.lines.withColumn(_SUBTREE, F.xxhash64(*node_key))
+            .repartition(self._n_partitions(), _SUBTREE)
+            .sortWithinPartitions(_SUBTREE)
+            .withColumns({"tokens": self.tokens, **parameters})
+            .select(*dict.fromkeys([*keep, *node_key, "depth", "tokens", _SUBTREE, *parameters]))
+        )
+        schema = StructType([*(grouped.schema[name] for name in keep), *StructType.fromDDL(fields)])
+        return grouped.mapInArrow(grow, schema)
+
+    def _n_partitions(self) -> int:
+        """Enough to occupy the cores, and to make it rare that big subtrees share a task."""
+        spark = self.lines.sparkSession
+        for_cores = min(spark.sparkContext.defaultParallelism, self.load // _SMALLEST_TASK_BYTES)
+        for_balance = 4 * self.load // max(SUBTREE_BYTES.of(spark), _SMALLEST_TASK_BYTES)
+        return max(1, for_cores, min(for_balance, _MOST_PARTITIONS))
 
 
 def _whole_subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -200,7 +200,7 @@ def _levels(table: pa.Table, node_key: Sequence[str]) -> Iterator[_Level]:
                 "children": children,
             },
             fork_rows=rows[member[forks]],
-            placements={
+            places={
                 "path": paths.take(node[stays]),
                 "depth": pa.array(depth[stays]),
                 "is_matched": pa.array(~is_voter[stays]),
