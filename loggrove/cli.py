@@ -128,7 +128,9 @@ def _add_source(command: argparse.ArgumentParser) -> None:
     group.add_argument(
         "--format", default="parquet", help="a Spark file format, 'export' or 'elasticsearch'"
     )
-    group.add_argument("--option", type=_assignment, action="append", default=[], metavar="KEY=VALUE")
+    group.add_argument(
+        "--option", type=_assignment, action="append", default=[], metavar="KEY=VALUE"
+    )
     group.add_argument("--schema", help="the schema of the files, in DDL")
     group.add_argument("--port", type=int, default=9200)
     group.add_argument("--user")

@@ -75,11 +75,6 @@ def ancestor(path: Column, depth: Column) -> Column:
     return F.call_function("substring_index", path, F.lit("/"), depth + 1)
 
 
-def path_depth(path: Column) -> Column:
-    """The number of segments in a path."""
-    return F.size(F.split(path, "/")) - 1
-
-
 def sort_key(path: Column) -> Column:
     """Sorts a node before its children, and siblings by END first, then by their words' bytes."""
     return F.transform(F.split(path, "/"), unescape)

@@ -32,6 +32,16 @@ def micros_between(start: Column, end: Column) -> Column:
     return ((end - start).cast("decimal(18,6)") * MICROS_PER_SECOND).cast("long")
 
 
+def to_zoned(ts: Column) -> Column:
+    """The same moment as a ``timestamp``, which watermarks need."""
+    return F.timestamp_micros(micros_between(instant(_EPOCH), ts))
+
+
+def from_zoned(moment: Column) -> Column:
+    """The inverse of ``to_zoned``."""
+    return instant(_EPOCH) + F.unix_micros(moment) * F.expr("INTERVAL '0.000001' SECOND")
+
+
 def period_number(ts: Column, period_micros: int) -> Column:
     """Which period of that length, counted from the epoch, holds ``ts``."""
     micros = micros_between(instant(_EPOCH), ts)

@@ -12,6 +12,12 @@ def like_pattern(index_pattern: Column) -> Column:
     return F.replace(F.regexp_replace(bare, r"[\\%_]", r"\\$0"), F.lit("*"), F.lit("%"))
 
 
+def plain_prefix(index_pattern: Column) -> Column:
+    """What names must start with if that is all the pattern asks; otherwise null."""
+    is_plain = index_pattern.rlike(r"\A[^*]*\*/?\z")
+    return F.when(is_plain, F.substring_index(index_pattern, "*", 1))
+
+
 def fits_pattern(index_name: Column, index_pattern: Column | str) -> Column:
     """Whether a whole index name fits a pattern; case matters.
 

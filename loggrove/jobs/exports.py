@@ -32,7 +32,8 @@ def validate_lines(lines: DataFrame, folder: str, strict: bool = False) -> DataF
     """
     spark = lines.sparkSession
     columns = ["file_name", "line_no", "body"]
-    judged = materialize(decode_lines(lines.select(*columns).distinct()).select(*columns, "verdict"))
+    decoded = decode_lines(lines.select(*columns).distinct())
+    judged = materialize(decoded.select(*columns, "verdict"))
     bad = judged.where(F.col("verdict") != OK)
     quarantine = StoredTable(spark, f"{folder}/quarantine")
     quarantine.replace(bad)
@@ -89,13 +90,13 @@ class DocumentStore:
         usable = with_origin(exported).where("log_id IS NOT NULL AND message IS NOT NULL")
         stored = self.read().select("log_id", F.col("doc_version").alias("stored_version"))
         outcome = F.when(F.col("stored_version").isNull(), "inserted").otherwise("updated")
-        version = self._table.upsert(
+        commit = self._table.upsert(
             newest_versions(usable)
             .join(stored, "log_id", "left")
             .where("stored_version IS NULL OR doc_version > stored_version")
             .select(*DOCUMENT_COLUMNS, outcome.alias("outcome"))
         )
-        latest = F.when(F.col(VERSION) == version, F.col("outcome")).otherwise("kept")
+        latest = F.when(F.col(VERSION) == commit.version, F.col("outcome")).otherwise("kept")
         return self._table.read_versioned().select(*DOCUMENT_COLUMNS, latest.alias("outcome"))
 
     def read(self) -> DataFrame:

@@ -15,21 +15,19 @@ class TreeStore:
     """A stored node table in which whole trees are replaced at once."""
 
     def __init__(self, spark: SparkSession, folder: str, learner: TreeLearner) -> None:
-        if not learner.by:
-            raise ValueError("A tree store needs columns that tell its trees apart")
         self._learner = learner
         self._table = KeyedTable(spark, folder, learner.by)
 
-    def learn(self, docs: DataFrame, version: int | None = None) -> None:
+    def learn(self, docs: DataFrame) -> None:
         """Store the trees of ``docs`` in place of the stored trees with the same keys."""
-        self._table.upsert(self._learner.nodes(docs), version)
+        self._table.upsert(self._learner.nodes(docs))
 
-    def refresh(self, all_docs: DataFrame, new_docs: DataFrame, version: int | None = None) -> None:
+    def refresh(self, all_docs: DataFrame, new_docs: DataFrame) -> None:
         """Relearn, from ``all_docs``, the trees that have a line among ``new_docs``."""
         by = self._learner.by
         touched = with_messages(new_docs, self._learner.strict).select(*by).distinct()
         lines = self._learner.at_roots(all_docs).drop("path", "depth")
-        self.learn(lookup_join(lines, touched, by, "left_semi"), version)
+        self.learn(lookup_join(lines, touched, by, "left_semi"))
 
     def read(self) -> DataFrame:
         """The nodes; ``is_refreshed`` marks those that the latest write stored."""

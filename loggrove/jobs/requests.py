@@ -8,12 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loggrove.functions import paths
-from loggrove.functions.wildcards import fits_pattern
+from loggrove.functions.wildcards import like_pattern, plain_prefix
 from loggrove.operators.learning import TreeLearner
 from loggrove.operators.nodes import nodes_of
 from loggrove.relational.joins import lookup_join
 from loggrove.session import materialize
-from loggrove.sources.documents import with_messages
 from loggrove.sources.tables import StoredTable
 
 MATCH_FIELDS = (
@@ -48,7 +47,7 @@ def serve_requests(
     builds = materialize(valid.groupBy(*selection).agg(F.min("request_id").alias("build_id")))
 
     learner = replace(learner, by=["build_id"])
-    forks = materialize(learner.forks(_selected_lines(docs, builds, learner.strict)))
+    forks = materialize(learner.forks(_selected_lines(docs, builds)))
     served = lookup_join(valid, builds, selection).select("request_id", "build_id")
     forks = (
         served.join(forks, "build_id", "left")
@@ -64,7 +63,7 @@ def requested_tree(spark: SparkSession, folder: str, request_id: int) -> DataFra
     return StoredTable(spark, f"{folder}/trees").read().where(F.col("request_id") == request_id)
 
 
-def _selected_lines(docs: DataFrame, builds: DataFrame, strict: bool) -> DataFrame:
+def _selected_lines(docs: DataFrame, builds: DataFrame) -> DataFrame:
     """Each document once per build that selects it.
 
     A document offers its value of every match field, so finding its builds is an equi-join, and
@@ -76,7 +75,10 @@ def _selected_lines(docs: DataFrame, builds: DataFrame, strict: bool) -> DataFra
 
     offers = [offer(None, F.lit(None)), *(offer(name, F.col(name)) for name in MATCH_FIELDS)]
     offered = docs.select("log_id", "index_name", "message", F.inline(F.array(*offers)))
-    satisfiable = builds.where("match_field IS NULL OR match_value IS NOT NULL")
-    matching = lookup_join(offered, satisfiable, _CRITERION)
-    selected = matching.where(fits_pattern(F.col("index_name"), F.col("index_pattern")))
-    return with_messages(selected, strict)
+    pattern = F.col("index_pattern")
+    satisfiable = builds.where("match_field IS NULL OR match_value IS NOT NULL").withColumns(
+        {"like": like_pattern(pattern), "prefix": plain_prefix(pattern)}
+    )
+    # Spark compiles a varying LIKE pattern for every row, so plain prefixes go without.
+    fits = F.coalesce(F.startswith("index_name", "prefix"), F.like("index_name", "like"))
+    return lookup_join(offered, satisfiable, _CRITERION).where(fits)

@@ -75,7 +75,9 @@ def score_pod_failures(parsed: DataFrame, labels: DataFrame) -> DataFrame:
 def _hashed(lines: DataFrame, terms: Column) -> DataFrame:
     """Add ``features``: which terms and pairs of neighbouring terms a line has."""
     paired = NGram(inputCol="terms", outputCol="pairs").transform(lines.withColumn("terms", terms))
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=_N_FEATURES, binary=True)
+    hashing = HashingTF(
+        inputCol="terms", outputCol="features", numFeatures=_N_FEATURES, binary=True
+    )
     return hashing.transform(paired.withColumn("terms", F.concat("terms", "pairs")))
 
 

@@ -22,7 +22,8 @@ def cluster_lines(lines: DataFrame, min_variants: int = 3, min_words: int = 4) -
     # A wording's key combines one hash per word, so that taking a word out is a single step.
     hashes = F.transform("words", lambda word, position: F.xxhash64(position, word))
     combined = F.aggregate("hashes", F.xxhash64(F.size("hashes")), lambda a, b: a.bitwiseXOR(b))
-    worded = materialize(worded.select("log_id", hashes.alias("hashes")).withColumn("key", combined))
+    hashed = worded.select("log_id", hashes.alias("hashes"))
+    worded = materialize(hashed.withColumn("key", combined))
 
     gaps = materialize(
         worded.where(F.size("hashes") >= min_words)

@@ -6,35 +6,45 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loggrove.functions.times import hour_start
+from loggrove.functions.words import ERROR_WORDS
 from loggrove.relational.joins import lookup_join
 from loggrove.session import materialize
 from loggrove.sources.documents import HAS_PLACE, with_messages
 
 HOUR = ("pod_uid", "hour_start")
 
-_EVENT = ("app", "template", "is_matched", "is_stderr")
+_TONE = ("is_stderr", "has_error_word")
+_KIND = ("app", "template", "is_matched", *_TONE)
 
 
 def score_pod_hours(parsed: DataFrame) -> DataFrame:
     """``n_lines`` and an anomaly ``score`` per pod and hour, learned without labels.
 
-    The model is each app's distribution over kinds of line: a template, or the node where a line
-    left the tree, on standard output or standard error. An hour's score is the log-likelihood
-    ratio of its own mix against that distribution. It is 0 for the usual mix, grows with both
-    the rarity and the number of unusual lines, and has the same unit for every app.
+    The model is each app's distribution over kinds of line. A kind is a template, or the node
+    where a line left the tree, in one tone: on standard error or not, with an error word or not.
+    The score adds two terms, both in nats and so comparable across apps. One is the log-likelihood
+    ratio of the hour's own mix against its app's. The other is how surprising the lines' tones
+    are in the whole cluster, so that an app which often fails does not come to look normal.
     """
-    derived = {"hour_start": hour_start(F.col("ts")), "is_stderr": F.expr("log_stream <=> 'stderr'")}
-    counts = materialize(
-        parsed.where(HAS_PLACE).withColumns(derived).groupBy(*HOUR, *_EVENT).count()
-    )
-    n = F.col("count")
-    usual = counts.groupBy(*_EVENT).agg(F.sum(n).alias("count"))
-    usual = usual.select(*_EVENT, (n / F.sum(n).over(Window.partitionBy("app"))).alias("usual"))
-    ratio = F.sum(n * F.log(n / F.col("usual"))) - F.sum(n) * F.log(F.sum(n))
+    derived = {
+        "hour_start": hour_start(F.col("ts")),
+        "is_stderr": F.col("log_stream").eqNullSafe("stderr"),
+        "has_error_word": F.col("message").rlike(ERROR_WORDS),
+    }
+    counts = parsed.where(HAS_PLACE).withColumns(derived).groupBy(*HOUR, *_KIND).count()
+    counts, n = materialize(counts), F.col("count")
+    n_lines = counts.agg(F.sum(n)).first()[0] or 1
+
+    kinds = counts.groupBy(*_KIND).agg(F.sum(n).alias("count"))
+    kinds = kinds.select(*_KIND, (n / F.sum(n).over(Window.partitionBy("app"))).alias("p_kind"))
+    tones = counts.groupBy(*_TONE).agg((F.sum(n) / n_lines).alias("p_tone"))
+
+    odd_mix = F.sum(n * F.log(n / F.col("p_kind"))) - F.sum(n) * F.log(F.sum(n))
+    odd_tone = -F.sum(n * F.log("p_tone"))
     return (
-        lookup_join(counts, usual, _EVENT)
+        lookup_join(lookup_join(counts, kinds, _KIND), tones, _TONE)
         .groupBy(*HOUR)
-        .agg(F.sum(n).alias("n_lines"), F.greatest(ratio, F.lit(0.0)).alias("score"))
+        .agg(F.sum(n).alias("n_lines"), (odd_mix + odd_tone).alias("score"))
     )
 
 

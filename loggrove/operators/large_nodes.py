@@ -22,11 +22,9 @@ from loggrove.operators.routing import descend, is_finished
 from loggrove.operators.small_nodes import SmallNodes
 from loggrove.relational.joins import join_on
 from loggrove.session import SUBTREE_BYTES, materialize
-from loggrove.settings import SettingsGrid, TreeSettings
+from loggrove.settings import Settings
 
 _DRAFT_SHARE_OF_TASK = 0.125
-_BUCKETS_PER_CHILD = 8
-_FINEST_SHARE = 1e-9
 
 
 class Scan(NamedTuple):
@@ -41,7 +39,7 @@ def scan_large_nodes(
     lines: DataFrame,
     large: DataFrame,
     tokens: Column,
-    settings: TreeSettings | SettingsGrid,
+    settings: Settings,
     keep: Sequence[str],
 ) -> Scan:
     """Decide the ``large`` nodes and as many nodes below them as the drafts foresee.
@@ -66,14 +64,12 @@ def scan_large_nodes(
     at_leaf = (F.col("depth") >= max_levels) | F.col("path").endswith(paths.END)
     is_open = ~at_leaf & ~F.col("at_fork")
     result = [*keep, "path", "depth", "is_matched"]
+    others = [name for name in line_columns if name not in result]
+    while_open = [F.when(is_open, F.col(name)).alias(name) for name in others]
     moved = materialize(
         descend(lines, forks, subtree, tokens, loads)
         .withColumn("is_matched", is_finished(max_levels))
-        .select(
-            *result,
-            is_open.alias("_is_open"),
-            *(F.when(is_open, F.col(name)).alias(name) for name in line_columns if name not in result),
-        )
+        .select(*result, is_open.alias("_is_open"), *while_open)
     )
 
     voted = forks.where("n_votes > 0 OR depth = 0").drop("_top")
@@ -85,25 +81,15 @@ def scan_large_nodes(
     )
 
 
-def _exact_forks(
-    drafted: DataFrame, by: Sequence[str], settings: TreeSettings | SettingsGrid
-) -> DataFrame:
+def _exact_forks(drafted: DataFrame, by: Sequence[str], settings: Settings) -> DataFrame:
     """The forks along the lines' ways through a draft, decided from all of their votes.
 
-    Where the draft expects a variable, the values are mostly ids, so they are counted by hash
-    bucket and never shuffled. Pooling values can only raise the frequent mass: if it stays under
-    both thresholds, the variable is proven. Otherwise the node is left to the next scan, which
-    counts the nodes where it starts value by value.
+    Where the draft expects a variable, the values are mostly ids, so they are pooled and never
+    shuffled. If that leaves a fork in doubt, its node goes to the next scan, which counts the
+    nodes where it starts value by value.
     """
-    theta1, theta2, theta3 = map(settings.column, ("theta1", "theta2", "theta3"))
     is_pooled = votes.leads_to_variable() & (F.col("depth") > F.col("_top_depth"))
-    n_buckets = F.ceil(_BUCKETS_PER_CHILD / F.greatest(theta1, F.lit(_FINEST_SHARE)))
-    bucket = F.pmod(F.xxhash64("segment"), n_buckets).cast("string")
-    visited = votes.visits(drafted, F.col("_top_depth")).withColumn(
-        "segment", F.when(is_pooled, bucket).otherwise(F.col("segment"))
-    )
+    visited = votes.pool_values(votes.visits(drafted, F.col("_top_depth")), is_pooled, settings)
     frequencies = votes.path_frequencies(votes.count_votes(visited, by, settings), by, settings)
-
-    no_buckets = F.forall("frequent", lambda value: value.segment.startswith("/"))
-    is_certain = no_buckets | (F.col("frequent_mass") <= F.least(theta2, theta3))
-    return votes.decide_forks(votes.summarize_votes(frequencies, by).where(is_certain), by, settings)
+    summaries = votes.summarize_votes(frequencies, by).where(votes.is_certain(settings))
+    return votes.decide_forks(summaries, by, settings)

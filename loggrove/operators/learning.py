@@ -25,7 +25,7 @@ from loggrove.operators.nodes import nodes_of
 from loggrove.operators.small_nodes import SmallNodes
 from loggrove.relational.joins import lookup_join, union_all
 from loggrove.session import SUBTREE_BYTES, materialize
-from loggrove.settings import SettingsGrid, TreeSettings
+from loggrove.settings import Settings, TreeSettings
 from loggrove.sources.documents import with_messages
 
 _LINE_OVERHEAD_BYTES = 200
@@ -43,7 +43,7 @@ class TreeLearner:
     """
 
     by: Sequence[str] = ()
-    settings: TreeSettings | SettingsGrid = TreeSettings()
+    settings: Settings = TreeSettings()
     tokenizer: Tokenizer = Tokenizer()
     strict: bool = False
 
@@ -110,5 +110,6 @@ class TreeLearner:
             large = loads.where(is_large)
             sized = lookup_join(lines, large, node, "left")
             small_lines.append(sized.where("_load IS NULL").drop("_load"))
-            scans.append(scan_large_nodes(sized.where(is_large), large, tokens, self.settings, keep))
-            lines = scans[-1].open_lines
+            scan = scan_large_nodes(sized.where(is_large), large, tokens, self.settings, keep)
+            scans.append(scan)
+            lines = scan.open_lines

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loggrove.functions import paths
-from loggrove.settings import SettingsGrid, TreeSettings
+from loggrove.settings import Settings
 
 
 def along_paths(rows: DataFrame, from_depth: Column | int = 0) -> DataFrame:
@@ -55,9 +55,7 @@ def forks_of(placed: DataFrame, by: Sequence[str], from_depth: int = 0) -> DataF
     )
 
 
-def nodes_of(
-    forks: DataFrame, by: Sequence[str], settings: TreeSettings | SettingsGrid
-) -> DataFrame:
+def nodes_of(forks: DataFrame, by: Sequence[str], settings: Settings) -> DataFrame:
     """The node table: one row per root and per child of a fork. Needs no shuffle."""
     itself = F.struct(F.lit(paths.ROOT).alias("segment"), "line_count")
     members = F.when(F.col("depth") == 0, F.array_append("children", itself)).otherwise(

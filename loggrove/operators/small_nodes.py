@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from loggrove.functions.paths import END, ESCAPES, LITERAL, VARIABLE
 from loggrove.session import SUBTREE_BYTES
-from loggrove.settings import SettingsGrid, TreeSettings, is_frequent, keeps_values
+from loggrove.settings import Settings, is_frequent, keeps_values
 
 # Tasks carry this code with them, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -58,7 +58,7 @@ class SmallNodes:
     lines: DataFrame
     by: Sequence[str]
     tokens: Column
-    settings: TreeSettings | SettingsGrid
+    settings: Settings
     load: int
 
     def forks(self) -> DataFrame:
@@ -82,7 +82,8 @@ class SmallNodes:
             for table in _whole_subtrees(batches):
                 parts = []
                 for rows, columns in map(pick, _levels(table, node_key)):
-                    parts.append(pa.table({name: table[name].take(rows) for name in keep} | columns))
+                    kept = {name: table[name].take(rows) for name in keep}
+                    parts.append(pa.table(kept | columns))
                 yield from pa.concat_tables(parts).combine_chunks().to_batches(_BATCH_ROWS)
 
         # Messages are smaller than their tokens, so they are split after the shuffle.

@@ -1,0 +1,45 @@
+"""Updating a tree from new lines alone, as long as they cannot have changed its shape.
+
+A tree's *tally* holds the votes of all its lines at each node: exactly for the values that are
+children, and by hash bucket for all others. It has a bounded number of rows per node, and the
+tallies of two sets of lines add up.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from loggrove.operators import votes
+from loggrove.operators.learning import TreeLearner
+from loggrove.operators.matching import NO_TREE, match_lines
+from loggrove.operators.nodes import nodes_of
+from loggrove.relational.joins import lookup_join
+from loggrove.session import materialize
+
+
+def tally(docs: DataFrame, nodes: DataFrame, learner: TreeLearner) -> DataFrame:
+    """The tally of the documents' lines in those of their trees that ``nodes`` has."""
+    placed = match_lines(docs, nodes, learner, ["tokens"]).where(F.col("status") != NO_TREE)
+    has_no_own_child = votes.leads_to_variable() | (F.col("depth") == F.col("last_depth"))
+    pooled = votes.pool_values(votes.visits(placed), has_no_own_child, learner.settings)
+    return votes.count_votes(pooled, learner.by, learner.settings)
+
+
+def add_tallies(first: DataFrame, second: DataFrame) -> DataFrame:
+    """The tally of two sets of lines together."""
+    keys = first.drop("n_votes").columns
+    return first.unionByName(second).groupBy(*keys).agg(F.sum("n_votes").alias("n_votes"))
+
+
+def unchanged_trees(tallies: DataFrame, nodes: DataFrame, learner: TreeLearner) -> DataFrame:
+    """The recounted nodes of the trees whose tally proves that they keep their shape."""
+    by = learner.by
+    summaries = votes.summarize_votes(votes.path_frequencies(tallies, by, learner.settings), by)
+    summaries = materialize(summaries)
+    recounted = nodes_of(votes.decide_forks(summaries, by, learner.settings), by, learner.settings)
+
+    both = recounted.select(*by, "path").unionByName(nodes.select(*by, "path"))
+    reshaped = both.groupBy(*by, "path").count().where("count = 1").select(*by)
+    in_doubt = summaries.where(~votes.is_certain(learner.settings)).select(*by)
+    return lookup_join(recounted, reshaped.unionByName(in_doubt).distinct(), by, "left_anti")

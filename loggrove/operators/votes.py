@@ -11,7 +11,10 @@ from loggrove.functions import paths
 from loggrove.operators.nodes import along_paths
 from loggrove.relational.joins import lookup_join
 from loggrove.session import materialize
-from loggrove.settings import SettingsGrid, TreeSettings, is_frequent, keeps_values
+from loggrove.settings import Settings, is_frequent, keeps_values
+
+_BUCKETS_PER_CHILD = 8
+_FINEST_SHARE = 1e-9
 
 
 def visits(placed: DataFrame, from_depth: Column | int = 0) -> DataFrame:
@@ -28,9 +31,19 @@ def leads_to_variable() -> Column:
     return F.col("last_path").startswith(F.concat("path", F.lit(paths.VARIABLE)))
 
 
-def count_votes(
-    visited: DataFrame, by: Sequence[str], settings: TreeSettings | SettingsGrid
-) -> DataFrame:
+def pool_values(visited: DataFrame, condition: Column, settings: Settings) -> DataFrame:
+    """Where ``condition`` holds, replace the voted segment by the number of its hash bucket.
+
+    A position that holds an id then yields a few dozen counts instead of one per line.
+    """
+    n_buckets = _BUCKETS_PER_CHILD / F.greatest(settings.column("theta1"), F.lit(_FINEST_SHARE))
+    segment = F.col("segment")
+    bucket = F.pmod(F.xxhash64(segment), F.ceil(n_buckets)).cast("string")
+    pooled = F.when(condition & segment.isNotNull(), bucket).otherwise(segment)
+    return visited.withColumn("segment", pooled)
+
+
+def count_votes(visited: DataFrame, by: Sequence[str], settings: Settings) -> DataFrame:
     """``n_votes`` per node and voted ``segment``; a null segment counts lines without a vote."""
     depth = F.col("depth")
     can_fork = (depth < settings.column("max_levels")) & ~F.col("path").endswith(paths.END)
@@ -41,9 +54,7 @@ def count_votes(
     )
 
 
-def path_frequencies(
-    votes: DataFrame, by: Sequence[str], settings: TreeSettings | SettingsGrid
-) -> DataFrame:
+def path_frequencies(votes: DataFrame, by: Sequence[str], settings: Settings) -> DataFrame:
     """Add the node's ``line_count``, the value's share ``pf`` of it, and ``is_frequent``.
 
     A variable also counts the lines that ended in it, so the shares below one can sum to less
@@ -79,9 +90,18 @@ def summarize_votes(frequencies: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def decide_forks(
-    summaries: DataFrame, by: Sequence[str], settings: TreeSettings | SettingsGrid
-) -> DataFrame:
+def is_certain(settings: Settings) -> Column:
+    """Whether a summary of partly pooled votes gives the fork that the exact votes would give.
+
+    A frequent value makes its bucket frequent, so pooling can only raise the frequent mass. The
+    fork is certain if no bucket is frequent, or if even the raised mass calls for a variable.
+    """
+    no_buckets = F.forall("frequent", lambda value: value.segment.startswith("/"))
+    lower_threshold = F.least(settings.column("theta2"), settings.column("theta3"))
+    return no_buckets | (F.col("frequent_mass") <= lower_threshold)
+
+
+def decide_forks(summaries: DataFrame, by: Sequence[str], settings: Settings) -> DataFrame:
     """Give each node its frequent values as children, or one variable that takes all voters."""
     keeps = keeps_values(
         F.size("frequent"),

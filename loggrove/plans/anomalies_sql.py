@@ -139,7 +139,8 @@ WHERE ts >= '{SECOND_WEEK}' AND NOT list_contains(known, slot_value) GROUP BY AL
 
 NUMERIC_VARIABLE_OUTLIERS = rf"""{PARSED},
 numbers AS (
-  SELECT *, try_cast(regexp_extract(slot_value, '^-?\d{{1,15}}(\.\d{{1,6}})?$') AS DECIMAL(21, 6)) AS x
+  SELECT *, try_cast(regexp_extract(slot_value, '^-?\d{{1,15}}(\.\d{{1,6}})?$')
+                     AS DECIMAL(21, 6)) AS x
   FROM slots
 ),
 quartiles AS (

@@ -53,7 +53,8 @@ def pod_failure_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pod_hour_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each pod's hours are, learned without labels and shown beside them."""
-    scores = hourly_mix.score_pod_hours(parsed(spark, data_dir, "pod_uid", "ts", "log_stream"))
+    lines = parsed(spark, data_dir, "pod_uid", "ts", "log_stream", "message")
+    scores = hourly_mix.score_pod_hours(lines)
     labels = table(spark, data_dir, "line_labels")
     verdicts = hourly_mix.hour_verdicts(documents(spark, data_dir), labels)
     return scores.join(verdicts, list(hourly_mix.HOUR), "left")

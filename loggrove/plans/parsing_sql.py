@@ -6,8 +6,9 @@ PARSE_LOGS = f"{APP_TREES} SELECT log_id, tree AS app, template, is_matched, var
 
 TEMPLATE_CATALOG = f"""{PARSED},
 patterns AS (
-  SELECT log_id, coalesce(string_agg(if(kind = 'variable', '<*>', tokens[depth]), ' ' ORDER BY depth)
-                          FILTER (kind IN ('variable', 'literal')), '') AS pattern
+  SELECT log_id,
+         coalesce(string_agg(if(kind = 'variable', '<*>', tokens[depth]), ' ' ORDER BY depth)
+                  FILTER (kind IN ('variable', 'literal')), '') AS pattern
   FROM visits GROUP BY log_id
 )
 SELECT app, template, pattern, count(*) AS n_lines, count(*) / any_value(app_lines) AS share,

@@ -10,10 +10,11 @@ from loggrove.operators.matching import match_lines
 from loggrove.plans.dataset import PER_APP, documents, first_week_trees, table
 from loggrove.session import scratch_folder
 from loggrove.streaming.base import StreamJob
+from loggrove.streaming.daily import DailyRelearning
 from loggrove.streaming.ingest import ExportIngest, LineDeduplication
 from loggrove.streaming.monitors import MismatchAlerts, MismatchBursts, MismatchRates, NodeHits
-from loggrove.streaming.relearning import DailyRelearning, TreeRefresh
 from loggrove.streaming.replay import JobFactory, replay_documents, replay_exports
+from loggrove.streaming.tree_refresh import TreeRefresh
 
 _STREAMED = ("log_id", "ingested_at", "ts", "app", "pod_uid", "log_offset", "message")
 

@@ -11,10 +11,12 @@ FROM verdicts WHERE status <> 'matched'
 
 STREAM_MISMATCH_RATES = f"""{VERDICTS},
 windowed AS (
-  SELECT *, time_bucket(INTERVAL 15 MINUTES, ts) - to_minutes(unnest([0, 15, 30, 45])) AS window_start
+  SELECT app, status,
+         time_bucket(INTERVAL 15 MINUTES, ts) - to_minutes(unnest([0, 15, 30, 45])) AS window_start
   FROM verdicts WHERE ts IS NOT NULL AND status <> 'no_tree'
 )
-SELECT app, window_start, count(*) AS n_lines, count(*) FILTER (status = 'mismatch') AS n_mismatched,
+SELECT app, window_start, count(*) AS n_lines,
+       count(*) FILTER (status = 'mismatch') AS n_mismatched,
        n_mismatched / n_lines AS mismatch_rate
 FROM windowed GROUP BY app, window_start
 """

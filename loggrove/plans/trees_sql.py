@@ -21,7 +21,9 @@ edges AS (
   SELECT c.tree, c.node_id AS child_id, p.node_id AS parent_id
   FROM numbered c JOIN numbered p ON p.tree IS NOT DISTINCT FROM c.tree AND p.path = c.parent_path
 ),
-families AS (SELECT tree, parent_id, list(child_id ORDER BY child_id) AS ids FROM edges GROUP BY ALL),
+families AS (
+  SELECT tree, parent_id, list(child_id ORDER BY child_id) AS ids FROM edges GROUP BY ALL
+),
 linked AS (
   SELECT n.*, e.parent_id, coalesce(f.ids, []) AS child_ids,
          concat('Node:', node_id, ' ', token, ' ', line_count,

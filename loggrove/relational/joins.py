@@ -13,6 +13,7 @@ from loggrove.session import BROADCAST_BYTES, materialize, shuffle_partitions
 
 _ROW_OVERHEAD_BYTES = 64
 _SHARDS_PER_PARTITION = 4
+_BUCKETS_PER_SHARD = 16
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -70,30 +71,23 @@ def salted_join(
     counted. A row's salt comes from its content, so a retried task sends it the same way.
     """
     if loads is None:
-        loads = rows.groupBy(*keys).agg(F.count("*").alias("load"))
-    hot_keys = [name for name in loads.columns if name != "load"]
-    salts = _salts_per_key(loads, hot_keys)
+        loads = rows.select(*keys, F.lit(1).alias("load"))
+    n_shards = shuffle_partitions(rows.sparkSession) * _SHARDS_PER_PARTITION
+    n_buckets = F.lit(n_shards * _BUCKETS_PER_SHARD)
+    bucket = F.pmod(key_hash(loads.drop("load").columns), n_buckets)
+
+    # Shares sum to one, so fewer buckets than shards are hot, and they can always be broadcast.
+    loads = materialize(loads.groupBy(bucket.alias("_bucket")).agg(F.sum("load").alias("load")))
+    total = loads.agg(F.sum("load")).first()[0] or 1
+    shards = F.ceil(F.col("load") / total * n_shards).alias("_n_salts")
+    hot = F.broadcast(loads.select("_bucket", shards).where("_n_salts > 1"))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        keyed = side.withColumn("_hot_key", key_hash(hot_keys)).join(salts, "_hot_key", "left")
-        return keyed.withColumn("_salt", salt).drop("_hot_key", "_n_salts")
+        sized = side.withColumn("_bucket", bucket).join(hot, "_bucket", "left")
+        return sized.withColumn("_salt", salt).drop("_bucket", "_n_salts")
 
     n_salts = F.coalesce("_n_salts", F.lit(1))
     content = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
     scattered = salted(rows, F.pmod(F.xxhash64(*content), n_salts))
     copied = salted(table, F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return join_on(scattered, copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
-
-
-def _salts_per_key(loads: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Into how many shards to split each key that holds more than one shard's share of the load.
-
-    The shares sum to one, so the result has at most a few rows per shuffle partition and can
-    always be broadcast.
-    """
-    n_shards = shuffle_partitions(loads.sparkSession) * _SHARDS_PER_PARTITION
-    loads = materialize(loads.select(key_hash(keys).alias("_hot_key"), "load"))
-    total = loads.agg(F.sum("load")).first()[0] or 1
-    n_salts = F.ceil(F.col("load") / total * n_shards)
-    salts = loads.where(n_salts > 1).groupBy("_hot_key").agg(F.max(n_salts).alias("_n_salts"))
-    return F.broadcast(materialize(salts))

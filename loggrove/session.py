@@ -26,7 +26,7 @@ class Limit:
 SUBTREE_BYTES = Limit("spark.loggrove.subtreeBytes", 64 << 20)
 """The most working memory that the lines of one node may need inside a single task."""
 
-BROADCAST_BYTES = Limit("spark.loggrove.broadcastBytes", 128 << 20)
+BROADCAST_BYTES = Limit("spark.loggrove.broadcastBytes", 64 << 20)
 """The largest measured size of a table that is broadcast."""
 
 PAGE_BYTES = Limit("spark.loggrove.pageBytes", 4 << 20)

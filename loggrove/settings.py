@@ -61,6 +61,9 @@ class SettingsGrid:
         return value
 
 
+Settings = TreeSettings | SettingsGrid
+
+
 def is_frequent(n_votes, line_count, theta1):
     """Whether a value is frequent at a node. Takes Spark columns or numpy arrays."""
     return n_votes / line_count > theta1

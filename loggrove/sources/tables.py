@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -21,7 +21,7 @@ from loggrove.session import materialize
 
 VERSION = "table_version"
 
-_FOLDER_NAME = re.compile(r"v([0-9]+)-(full|delta)-[0-9a-f]+")
+_FOLDER_NAME = re.compile(r"/v([0-9]+)-(full|delta)-[0-9a-f]+$")
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
@@ -38,19 +38,19 @@ class StoredTable:
     """A table that is replaced as a whole or appended to.
 
     A write may name its version, such as the id of a streaming batch. It is skipped if that
-    version exists, which makes a replayed batch harmless.
+    version exists, which makes a replayed batch harmless. ``as_of`` reads an earlier version.
     """
 
     spark: SparkSession
     folder: str
     format: str = "parquet"
 
-    def replace(self, rows: DataFrame, version: int | None = None) -> int:
-        """Make ``rows`` the content of the table, and return the version."""
+    def replace(self, rows: DataFrame, version: int | None = None) -> Commit:
+        """Make ``rows`` the content of the table."""
         return self._commit(rows, version, is_full=True)
 
-    def append(self, rows: DataFrame, version: int | None = None) -> int:
-        """Add ``rows`` to the table, and return the version."""
+    def append(self, rows: DataFrame, version: int | None = None) -> Commit:
+        """Add ``rows`` to the table."""
         return self._commit(rows, version, is_full=False)
 
     def publish(self, rows: DataFrame) -> DataFrame:
@@ -58,62 +58,58 @@ class StoredTable:
         self.replace(rows)
         return self.read()
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The table as of a version, by default the latest."""
-        return self.load(self.live_commits(version))
+    def read(self, as_of: int | None = None) -> DataFrame:
+        """The rows of the table."""
+        return self.load(*self.live_commits(as_of))
 
-    def read_commit(self, version: int) -> DataFrame:
-        """Only the rows that one version wrote."""
-        return self.load([commit for commit in self.commits() if commit.version == version])
+    def load(self, *commits: Commit) -> DataFrame:
+        """The rows of just these writes."""
+        return self.spark.read.load([commit.path for commit in commits], self.format)
 
-    def version(self) -> int | None:
+    def version(self, as_of: int | None = None) -> int | None:
         """The latest version, or ``None`` if nothing was written yet."""
-        return max((commit.version for commit in self.commits()), default=None)
-
-    def commits(self) -> list[Commit]:
-        """The finished writes, oldest first."""
-        context = self.spark.sparkContext
-        hadoop_path = context._jvm.org.apache.hadoop.fs.Path
-        root = hadoop_path(self.folder)
-        files = root.getFileSystem(context._jsc.hadoopConfiguration())
-        found = {}
-        for entry in files.listStatus(root) if files.exists(root) else ():
-            path = entry.getPath()
-            name = _FOLDER_NAME.fullmatch(path.getName())
-            if name and files.exists(hadoop_path(path, "_SUCCESS")):
-                found[int(name[1])] = Commit(int(name[1]), name[2] == "full", path.toString())
-        return sorted(found.values())
+        return next((commit.version for commit in self._newest_first(as_of)), None)
 
     def next_version(self) -> int:
         """The version that the next write gets unless it names one."""
         latest = self.version()
         return 0 if latest is None else latest + 1
 
-    def live_commits(self, version: int | None = None) -> list[Commit]:
-        """The last full write and the changes since. A retention job may expire all others."""
-        live: list[Commit] = []
-        for commit in self.commits():
-            if version is None or commit.version <= version:
-                live = [commit] if commit.is_full else [*live, commit]
+    def live_commits(self, as_of: int | None = None) -> list[Commit]:
+        """The last full write and the changes since. A retention job may expire older ones."""
+        live = []
+        for commit in self._newest_first(as_of):
+            live.append(commit)
+            if commit.is_full:
+                break
         if not live:
             raise FileNotFoundError(f"No table has been written to {self.folder}")
-        return live
-
-    def load(self, commits: Sequence[Commit]) -> DataFrame:
-        """The rows of these writes."""
-        return self.spark.read.load([commit.path for commit in commits], self.format)
+        return live[::-1]
 
-    def _commit(self, rows: DataFrame, version: int | None, is_full: bool) -> int:
+    def _newest_first(self, as_of: int | None) -> Iterator[Commit]:
+        context = self.spark.sparkContext
+        hadoop_path = context._jvm.org.apache.hadoop.fs.Path
+        root = hadoop_path(self.folder)
+        files = root.getFileSystem(context._jsc.hadoopConfiguration())
+        entries = files.listStatus(root) if files.exists(root) else ()
+        names = (_FOLDER_NAME.search(entry.getPath().toString()) for entry in entries)
+        attempts = [Commit(int(name[1]), name[2] == "full", name.string) for name in names if name]
+        for attempt in sorted(attempts, reverse=True):
+            is_due = as_of is None or attempt.version <= as_of
+            if is_due and files.exists(hadoop_path(attempt.path, "_SUCCESS")):
+                yield attempt
+
+    def _commit(self, rows: DataFrame, version: int | None, is_full: bool) -> Commit:
         if version is None:
             version = self.next_version()
-        elif any(commit.version == version for commit in self.commits()):
-            return version
-        name = f"v{version:08d}-{'full' if is_full else 'delta'}-{uuid.uuid4().hex[:8]}"
-        rows.write.option(_MARK_SUCCESS, "true").save(f"{self.folder}/{name}", self.format)
-        return version
+        elif self.version(as_of=version) == version:
+            return next(self._newest_first(version))
+        kind = "full" if is_full else "delta"
+        path = f"{self.folder}/v{version:08d}-{kind}-{uuid.uuid4().hex[:8]}"
+        rows.write.option(_MARK_SUCCESS, "true").save(path, self.format)
+        return Commit(version, is_full, path)
 
 
-@dataclass(frozen=True)
 class KeyedTable:
     """A table in which a write replaces all rows of the keys that it holds.
 
@@ -121,26 +117,24 @@ class KeyedTable:
     After ``max_deltas`` changes the next write folds them into a new full version.
     """
 
-    spark: SparkSession
-    folder: str
-    keys: Sequence[str]
-    max_deltas: int = 16
-
-    @property
-    def files(self) -> StoredTable:
-        """The writes behind this table."""
-        return StoredTable(self.spark, self.folder)
+    def __init__(
+        self, spark: SparkSession, folder: str, keys: Sequence[str], max_deltas: int = 16
+    ) -> None:
+        if not keys:
+            raise ValueError("A keyed table needs at least one key column")
+        self.files = StoredTable(spark, folder)
+        self.keys = list(keys)
+        self.max_deltas = max_deltas
 
-    def version(self) -> int | None:
+    def version(self, as_of: int | None = None) -> int | None:
         """The latest version, or ``None`` if nothing was written yet."""
-        return self.files.version()
+        return self.files.version(as_of)
 
-    def upsert(self, rows: DataFrame, version: int | None = None) -> int:
-        """Insert ``rows`` in place of the stored rows with their keys, and return the version."""
-        is_new = self.version() is None
+    def upsert(self, rows: DataFrame, version: int | None = None) -> Commit:
+        """Insert ``rows`` in place of the stored rows with their keys."""
         version = self.files.next_version() if version is None else version
         rows = rows.withColumn(VERSION, F.lit(version).cast("long"))
-        if is_new:
+        if self.version() is None:
             return self.files.replace(rows, version)
         if len(self.files.live_commits()) > self.max_deltas:
             folded = self._overlay(self.read_versioned(), materialize(rows))
@@ -151,19 +145,19 @@ class KeyedTable:
         """The current rows."""
         return self.read_versioned().drop(VERSION)
 
-    def read_keys(self, rows: DataFrame) -> DataFrame:
+    def read_keys(self, rows: DataFrame, as_of: int | None = None) -> DataFrame:
         """The current rows of the keys in ``rows``. Other keys are filtered out in the scan."""
         wanted = rows.select(*self.keys).distinct()
-        history = lookup_join(self.files.read(), wanted, self.keys, "left_semi")
+        history = lookup_join(self.files.read(as_of), wanted, self.keys, "left_semi")
         return self._newest(materialize(history)).drop(VERSION)
 
     def read_versioned(self) -> DataFrame:
         """The current rows, each with the ``table_version`` that wrote it."""
         full, *deltas = self.files.live_commits()
-        base = self.files.load([full])
+        base = self.files.load(full)
         if not deltas:
             return base
-        changes = self.files.load(deltas)
+        changes = self.files.load(*deltas)
         return self._overlay(base, self._newest(changes) if len(deltas) > 1 else changes)
 
     def _newest(self, history: DataFrame) -> DataFrame:

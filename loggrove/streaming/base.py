@@ -46,7 +46,7 @@ class StreamJob(ABC):
         """The stored result of all finished batches."""
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
-        """Run in the background; ``trigger`` takes the arguments of ``DataStreamWriter.trigger``."""
+        """Run in the background, with any arguments of ``DataStreamWriter.trigger``."""
         writer = self.sink().option("checkpointLocation", f"{self.folder}/checkpoint")
         with session_conf(self.spark, self.conf):
             return (writer.trigger(**trigger) if trigger else writer).start()
@@ -68,3 +68,14 @@ class AppendingJob(StreamJob):
 
     def result(self) -> DataFrame:
         return self.spark.read.schema(self.stream.schema).parquet(f"{self.folder}/rows")
+
+
+class BatchwiseJob(StreamJob):
+    """Updates stored tables once per batch; of an aggregate it sees the groups that changed."""
+
+    @abstractmethod
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Apply one batch. After a crash the same batch comes again and must count only once."""
+
+    def sink(self) -> DataStreamWriter:
+        return self.stream.writeStream.outputMode("update").foreachBatch(self.process)

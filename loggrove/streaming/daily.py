@@ -1,0 +1,102 @@
+"""A stream that renews its parsers every day."""
+
+from __future__ import annotations
+
+from dataclasses import replace
+from datetime import date
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from loggrove.operators.learning import TreeLearner
+from loggrove.operators.matching import MISMATCH, match_lines
+from loggrove.relational.joins import lookup_join
+from loggrove.session import materialize
+from loggrove.sources.documents import with_messages
+from loggrove.sources.tables import KeyedTable, StoredTable
+from loggrove.streaming.base import BatchwiseJob
+
+
+class DailyRelearning(BatchwiseJob):
+    """Judges each day's lines by the trees of the latest earlier day that has one.
+
+    A line's day is the date of its ``ingested_at``. A day is finished once a line of a later day
+    arrives; its trees are then learned and stored under their ``model_day``. In arrival order each
+    line is judged once. Should a line of a finished day turn up, the days from there on are redone.
+    """
+
+    def __init__(self, docs: DataFrame, folder: str, learner: TreeLearner) -> None:
+        day = F.col("ingested_at").cast("date").alias("log_day")
+        lines = with_messages(docs, learner.strict).select(*learner.by, day, "log_id", "message")
+        super().__init__(lines, folder)
+        self._by = list(learner.by)
+        self._day = [*learner.by, "log_day"]
+        self._learner = replace(learner, by=[*learner.by, "model_day"])
+        self._history = StoredTable(self.spark, f"{folder}/lines")
+        self._models = KeyedTable(self.spark, f"{folder}/models", self._learner.by)
+        self._counts = KeyedTable(self.spark, f"{folder}/counts", self._day)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        if self._counts.version() == batch_id:
+            return
+        batch = self._history.load(self._history.append(batch, batch_id))
+        history, day = self._history.read(), F.col("log_day")
+        first, last = batch.agg(F.min(day), F.max(day)).first()
+        open_day = self._open_day()
+        days = [value for value in (first, last, open_day) if value] or [date.max]
+
+        if min(days) < max(days) or open_day is None:
+            finished = history.where((day >= min(days)) & (day < max(days)))
+            trees = self._learner.nodes(finished.withColumnRenamed("log_day", "model_day"))
+            self._models.upsert(trees, batch_id)
+
+        if open_day is None:
+            counts = self._judge(batch)
+        elif min(days) < open_day:
+            counts = self._judge(history.where(day >= first))
+        else:
+            so_far = self._counts.read().where(day == open_day)
+            counts = self._summed(self._judge(batch).unionByName(so_far))
+        self._counts.upsert(counts, batch_id)
+
+    def result(self) -> DataFrame:
+        return self._counts.read()
+
+    def models(self) -> DataFrame:
+        """The nodes of every finished day's trees."""
+        return self._models.read()
+
+    def _open_day(self) -> date | None:
+        if self._counts.version() is None:
+            return None
+        return self._counts.files.read().agg(F.max("log_day")).first()[0]
+
+    def _calendar(self, lines: DataFrame) -> DataFrame:
+        """The ``model_day`` for each tree and day of the lines."""
+        roots = self._models.files.read().where("depth = 0")
+        modelled = roots.select(*self._learner.by).toDF(*self._day)
+        day_before = F.lag("log_day").over(Window.partitionBy(*self._by).orderBy("log_day"))
+        return materialize(
+            lines.select(*self._day, F.lit(True).alias("is_judged"))
+            .unionByName(modelled, allowMissingColumns=True)
+            .groupBy(*self._day)
+            .agg(F.max("is_judged").alias("is_judged"))
+            .withColumn("model_day", day_before)
+            .where("is_judged")
+            .drop("is_judged")
+        )
+
+    def _judge(self, lines: DataFrame) -> DataFrame:
+        """``n_lines`` and ``n_mismatched`` per tree and day."""
+        calendar = self._calendar(lines)
+        dated = lookup_join(lines, calendar, self._day)
+        verdicts = match_lines(dated, self._models.read_keys(calendar), self._learner, ["log_day"])
+        is_mismatch = F.when(F.col("model_day").isNotNull(), F.col("status") == MISMATCH)
+        return self._summed(
+            verdicts.withColumns({"n_lines": F.lit(1), "n_mismatched": is_mismatch.cast("int")})
+        )
+
+    def _summed(self, counts: DataFrame) -> DataFrame:
+        return counts.groupBy(*self._day, "model_day").agg(
+            F.sum("n_lines").alias("n_lines"), F.sum("n_mismatched").alias("n_mismatched")
+        )

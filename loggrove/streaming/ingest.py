@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
+from loggrove.functions.times import to_zoned
 from loggrove.jobs.exports import split_usable
 from loggrove.sources.documents import LINE_IDENTITY
 from loggrove.sources.exports import newest_versions
 from loggrove.sources.tables import KeyedTable, StoredTable
-from loggrove.streaming.base import STATE_ON_DISK, AppendingJob, StreamJob
+from loggrove.streaming.base import STATE_ON_DISK, AppendingJob, BatchwiseJob
 
 
-class ExportIngest(StreamJob):
+class ExportIngest(BatchwiseJob):
     """Keeps the newest version of every document in a stream of raw export lines."""
 
     def __init__(self, lines: DataFrame, folder: str) -> None:
@@ -21,12 +21,9 @@ class ExportIngest(StreamJob):
         self._documents = KeyedTable(self.spark, f"{folder}/documents", ["log_id"])
         self._quarantine = StoredTable(self.spark, f"{folder}/quarantine")
 
-    def sink(self) -> DataStreamWriter:
-        return self.stream.writeStream.foreachBatch(self.process)
-
-    def process(self, lines: DataFrame, batch_id: int) -> None:
+    def process(self, batch: DataFrame, batch_id: int) -> None:
         """Quarantine a batch's unusable lines, and let the others compete with the stored ones."""
-        docs, unusable = split_usable(lines)
+        docs, unusable = split_usable(batch)
         self._quarantine.append(unusable, batch_id)
         if self._documents.version() is not None:
             docs = docs.unionByName(self._documents.read_keys(docs))
@@ -57,7 +54,7 @@ class LineDeduplication(AppendingJob):
         if forget_after is None:
             unique = keyed.dropDuplicates(["digest"])
         else:
-            timed = keyed.withColumn("arrival", F.col("ingested_at").cast("timestamp"))
+            timed = keyed.withColumn("arrival", to_zoned(F.col("ingested_at")))
             watermarked = timed.withWatermark("arrival", forget_after)
             unique = watermarked.dropDuplicatesWithinWatermark(["digest"])
         super().__init__(unique.select(*LINE_IDENTITY, "log_id"), folder)

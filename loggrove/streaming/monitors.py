@@ -1,7 +1,7 @@
 """Streams that watch how live lines fit stored trees.
 
-Each takes ``verdicts``: ``match_lines`` applied to a stream of documents. None sets a watermark,
-because a line counts however late it arrives.
+Each takes ``verdicts``: ``match_lines`` applied to a stream of documents. By default a line counts
+however late it arrives.
 """
 
 from __future__ import annotations
@@ -10,16 +10,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from loggrove.analysis.mismatches import burst_pieces, merge_bursts
-from loggrove.functions.times import MICROS_PER_MINUTE
+from loggrove.functions.times import MICROS_PER_MINUTE, from_zoned, to_zoned
 from loggrove.operators.matching import MATCHED, MISMATCH, NO_TREE
 from loggrove.operators.nodes import along_paths
 from loggrove.relational.joins import join_on
 from loggrove.session import materialize
 from loggrove.sources.tables import KeyedTable
-from loggrove.streaming.base import STATE_ON_DISK, AppendingJob, StreamJob
+from loggrove.streaming.base import STATE_ON_DISK, AppendingJob, BatchwiseJob
 
 
 class MismatchAlerts(AppendingJob):
@@ -29,7 +28,7 @@ class MismatchAlerts(AppendingJob):
         super().__init__(verdicts.where(F.col("status") != MATCHED), folder)
 
 
-class _RunningAggregate(StreamJob):
+class _RunningAggregate(BatchwiseJob):
     """Upserts the groups of a streaming aggregate that each batch changed."""
 
     conf = STATE_ON_DISK
@@ -38,30 +37,40 @@ class _RunningAggregate(StreamJob):
         super().__init__(aggregate, folder)
         self._table = KeyedTable(self.spark, f"{folder}/groups", keys)
 
-    def sink(self) -> DataStreamWriter:
-        return self.stream.writeStream.outputMode("update").foreachBatch(self.process)
-
-    def process(self, changed: DataFrame, batch_id: int) -> None:
+    def process(self, batch: DataFrame, batch_id: int) -> None:
         """Store a batch's groups. They are computed even in a replay, to commit Spark's state."""
-        self._table.upsert(materialize(changed), batch_id)
+        self._table.upsert(materialize(batch), batch_id)
 
     def result(self) -> DataFrame:
         return self._table.read()
 
 
 class MismatchRates(_RunningAggregate):
-    """Keeps each app's share of mismatching lines over sliding windows of event time."""
+    """Keeps each app's share of mismatching lines over sliding windows of event time.
+
+    With ``max_delay``, such as ``"3 days"``, a watermark closes older windows: they leave Spark's
+    state but stay in the table, and lines that come later still are not counted.
+    """
 
     def __init__(
-        self, verdicts: DataFrame, folder: str, length: str = "1 hour", slide: str = "15 minutes"
+        self,
+        verdicts: DataFrame,
+        folder: str,
+        length: str = "1 hour",
+        slide: str = "15 minutes",
+        max_delay: str | None = None,
     ) -> None:
+        judged = verdicts.where(F.col("status") != NO_TREE).withColumn("ts", to_zoned(F.col("ts")))
+        if max_delay is not None:
+            judged = judged.withWatermark("ts", max_delay)
+        start = from_zoned(F.col("window.start")).alias("window_start")
         rates = (
-            verdicts.where(F.col("status") != NO_TREE)
-            .groupBy("app", F.window("ts", length, slide)["start"].alias("window_start"))
+            judged.groupBy("app", F.window("ts", length, slide))
             .agg(
                 F.count("*").alias("n_lines"),
                 F.count_if(F.col("status") == MISMATCH).alias("n_mismatched"),
             )
+            .select("app", start, "n_lines", "n_mismatched")
             .withColumn("mismatch_rate", F.col("n_mismatched") / F.col("n_lines"))
         )
         super().__init__(rates, folder, ["app", "window_start"])
@@ -83,7 +92,7 @@ class NodeHits(_RunningAggregate):
         return join_on(self._nodes, super().result(), ["app", "path"], "left").fillna({"n_hits": 0})
 
 
-class MismatchBursts(StreamJob):
+class MismatchBursts(BatchwiseJob):
     """Groups each pod's mismatches into bursts, so that one incident raises one alert.
 
     A late line can extend a burst or join two, which session windows cannot take back once they
@@ -103,12 +112,9 @@ class MismatchBursts(StreamJob):
         self._min_lines = min_lines
         self._table = KeyedTable(self.spark, f"{folder}/bursts", ["pod_uid"])
 
-    def sink(self) -> DataStreamWriter:
-        return self.stream.writeStream.foreachBatch(self.process)
-
-    def process(self, verdicts: DataFrame, batch_id: int) -> None:
+    def process(self, batch: DataFrame, batch_id: int) -> None:
         """Merge a batch's mismatches into the stored bursts of their pods."""
-        pieces = materialize(burst_pieces(verdicts, self._max_gap_micros))
+        pieces = materialize(burst_pieces(batch, self._max_gap_micros))
         if self._table.version() is not None:
             pieces = pieces.unionByName(self._table.read_keys(pieces))
         self._table.upsert(merge_bursts(pieces, self._max_gap_micros), batch_id)

@@ -35,7 +35,7 @@ def frame(spark: SparkSession, records: Iterable[tuple | dict], schema: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(dicts, to_arrow_schema(struct)), struct)
 
 
-def docs_of(spark: SparkSession, lines: Iterable[str | dict | None], first_id: int = 0) -> DataFrame:
+def docs_of(spark: SparkSession, lines: list[str | dict | None], first_id: int = 0) -> DataFrame:
     """Documents of one pod, a second apart, from messages or from the fields that differ."""
     records = []
     for log_id, line in enumerate(lines, start=first_id):

@@ -10,6 +10,7 @@ from datetime import timedelta
 from loggrove.analysis import templates, variables
 from loggrove.analysis.cooccurrence import cooccurrence_rules
 from loggrove.analysis.incidents import root_causes
+from loggrove.plans.dataset import SCHEMAS
 from tests.helpers import START, frame, rows
 
 PARSED_SCHEMA = (
@@ -49,7 +50,7 @@ def test_a_value_exactly_on_the_fence_is_no_outlier(spark, limits):
 
 def test_types_need_the_whole_value_and_ascii_digits(spark):
     slots = [("-1", "007"), ("1", "2.5"), ("1.2.3.4", "999.0.0.0"), ("12", "aF"), ("1", "")]
-    slots += [("1", "1 "), ("1", "١"), ("-1", "a"), ("1.2.3.4", "1")]
+    slots += [("1", "1\u2028"), ("1", "\u0661"), ("-1", "a"), ("1.2.3.4", "1")]
     profile = variables.type_profile(parsed_of(spark, [{"variables": v} for v in zip(*slots)]))
     types = [name for _, name in rows(profile, "slot_no", "value_type")]
     assert types == ["integer", "decimal", "ipv4", "hex"] + ["text"] * 5
@@ -81,7 +82,7 @@ def test_the_first_pod_to_fail_outranks_its_louder_victims(spark):
     grumbling = [{**errors("noisy", 0, 1)[0], "minute": minute} for minute in range(0, 3000, 2)]
     cascade = errors("db", 607, 8) + errors("api", 609, 40) + errors("web", 610, 50)
     isolated = errors("cron", 2000, 60)
-    pods = frame(spark, [("db-0", "n1", "2.0")], "pod_uid string, node_name string, image_tag string")
+    pods = frame(spark, [{"pod_uid": "db-0", "node_name": "n1"}], SCHEMAS["pods"])
 
     found = root_causes(parsed_of(spark, routine + grumbling + cascade + isolated), pods)
     assert rows(found, "suspect_rank", "pod_uid", "node_name", "n_apps", "incident_start") == [

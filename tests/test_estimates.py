@@ -20,7 +20,8 @@ def test_frequent_tokens(spark, data_dir):
         for position, token in enumerate(brute_force.tokenize(message)[:11], start=1)
     )
     found = rows(ingest.approx_frequent_tokens(spark, data_dir))
-    assert {row[:3] for row in found} >= {key for key in truth if truth[key] > len(apps[key[0]]) / 10}
+    frequent = {key for key, count in truth.items() if count > len(apps[key[0]]) / 10}
+    assert {row[:3] for row in found} >= frequent
     for app, position, token, app_lines, estimate in found:
         assert app_lines == len(apps[app])
         assert truth[app, position, token] >= 0.09 * app_lines

@@ -111,4 +111,5 @@ def test_wording_ignores_layout_and_ids(spark):
 
 
 def test_rough_terms_keep_the_size_of_numbers(spark):
-    check(spark, rough_terms(F.col("x")), {"GET 503 in 4321 ms u77": ["get", "500", "in", "4000", "ms", "id"]})
+    expected = {"GET 503 in 4321 ms u77": ["get", "500", "in", "4000", "ms", "id"]}
+    check(spark, rough_terms(F.col("x")), expected)

@@ -83,7 +83,8 @@ def test_requests_are_stored_and_bad_ones_explained(spark, small_dir, tmp_path):
     docs = documents(spark, small_dir)
     serve_requests(docs, table, str(tmp_path))
 
-    served = [rows(requested_tree(spark, str(tmp_path), n), "path", "line_count") for n in (1, 2, 3, 4)]
+    stored = [requested_tree(spark, str(tmp_path), request_id) for request_id in (1, 2, 3, 4)]
+    served = [rows(nodes, "path", "line_count") for nodes in stored]
     whole = rows(TreeLearner().nodes(docs), "path", "line_count")
     assert served == [whole, whole, [("", 0)], []]
     reasons = rows(read(spark, tmp_path / "rejected"), "request_id", "reason")
@@ -99,7 +100,8 @@ def test_the_report_command_prints_and_stores_the_tree(spark, small_dir, tmp_pat
 
 
 def test_learn_parse_and_match_commands_agree(spark, small_dir, tmp_path):
-    common = [f"{small_dir}/log_docs.parquet", "--by", "team=kubernetes.namespace", "--theta2", "0.7"]
+    source = f"{small_dir}/log_docs.parquet"
+    common = [source, "--by", "team=kubernetes.namespace", "--theta2", "0.7"]
     main(["learn", *common, "--output", f"{tmp_path}/trees"])
     main(["parse", *common, "--output", f"{tmp_path}/parsed"])
     main(["match", *common, "--trees", f"{tmp_path}/trees", "--output", f"{tmp_path}/verdicts"])

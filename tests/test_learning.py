@@ -105,7 +105,7 @@ def random_messages(rng: random.Random, n_lines: int) -> list[str]:
 def assert_matches_brute_force(spark, messages: dict, settings: TreeSettings) -> None:
     lines = [(tree, *line) for tree, texts in messages.items() for line in enumerate(texts)]
     docs = frame(spark, lines, "tree int, log_id bigint, message string").repartition(3)
-    trees = {n: brute_force.learn(dict(enumerate(texts)), settings) for n, texts in messages.items()}
+    trees = {n: brute_force.learn(dict(enumerate(messages[n])), settings) for n in messages}
     learner = TreeLearner(["tree"], settings)
 
     nodes = [(n, *node) for n, tree in trees.items() for node in tree.counts.items()]
@@ -194,7 +194,8 @@ def test_a_sweep_takes_any_number_of_settings(spark, n_settings):
     table = [(n, 0.1, 0.9, 0.9, 0.1, 0.9, n) for n in range(n_settings)]
     docs = docs_of(spark, ["w " * 30])
     nodes = sweep(docs, TreeLearner(), frame(spark, table, SCHEMAS["tree_settings"]))
-    assert rows(nodes.groupBy("setting_id").agg(F.max("depth"))) == [(n, n) for n in range(n_settings)]
+    depths = nodes.groupBy("setting_id").agg(F.max("depth"))
+    assert rows(depths) == [(n, n) for n in range(n_settings)]
 
 
 @pytest.mark.parametrize("parameters", [{"theta1": -0.1}, {"theta3": 1.5}, {"max_levels": -1}])

@@ -50,14 +50,14 @@ def test_walks_match_brute_force(spark, conf, by):
     apps = [None, "", "x", "y"]
     old = [line(app) for app, size in zip(apps, [3, 6, 9, 60]) for _ in range(size)]
     new = old + [line(app) for app in apps * 100]
-    trees = {
-        app: brute_force.learn({n: doc["message"] for n, doc in enumerate(old) if doc["app"] == app})
-        for app in apps
-    }
+    trees = {}
+    for app in apps:
+        messages = [doc["message"] for doc in old if doc["app"] == app]
+        trees[app] = brute_force.learn(dict(enumerate(messages))).counts
     learner = TreeLearner(by)
     with session_conf(spark, conf):
         nodes = learner.nodes(docs_of(spark, old))
         verdicts = match_lines(docs_of(spark, new), nodes, learner, ["log_id"])
     assert rows(verdicts.selectExpr("log_id", "path", "status = 'matched'")) == [
-        (n, *brute_force.walk(trees[doc["app"]].counts, doc["message"])) for n, doc in enumerate(new)
+        (n, *brute_force.walk(trees[doc["app"]], doc["message"])) for n, doc in enumerate(new)
     ]

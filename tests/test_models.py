@@ -78,14 +78,15 @@ def test_pod_hours(spark, data_dir):
     assert rows(found.drop_columns("score")) == rows(sql(data_dir, statement))
     scored = rows(found, "score", "reviewed_anomaly")
     assert all(math.isfinite(score) for score, _ in scored)
-    assert area_under_roc(scored) >= 0.7
+    assert area_under_roc(scored) >= 0.78
 
 
 def test_next_templates_beat_the_commonest_one(spark, data_dir):
     statement = f"""{PARSED},
         placed_lines AS (FROM parsed WHERE pod_uid IS NOT NULL AND ts IS NOT NULL),
         usual AS (
-          SELECT app, mode(template) AS guess FROM placed_lines WHERE ts < '{SECOND_WEEK}' GROUP BY 1
+          SELECT app, mode(template) AS guess FROM placed_lines
+          WHERE ts < '{SECOND_WEEK}' GROUP BY app
         )
         SELECT log_id, l.app, template, guess
         FROM placed_lines l JOIN usual ON l.app IS NOT DISTINCT FROM usual.app
@@ -94,8 +95,8 @@ def test_next_templates_beat_the_commonest_one(spark, data_dir):
     found = rows(learned_models.next_template_model(spark, data_dir))
     assert [row[:3] for row in found] == [row[:3] for row in baseline]
     assert all(0 <= row[4] <= 1 for row in found)
-    hits, baseline_hits = (statistics.mean(row[2] == row[3] for row in r) for r in (found, baseline))
-    assert hits >= baseline_hits + 0.1
+    hits = statistics.mean(row[2] == row[3] for row in found)
+    assert hits >= statistics.mean(row[2] == row[3] for row in baseline) + 0.1
 
 
 def test_a_prediction_does_not_see_its_own_line(spark):

@@ -13,7 +13,7 @@ from loggrove.relational.sampling import sample_per_group, top_per_group
 from loggrove.relational.sequences import Sequences
 from loggrove.relational.similarity import similar_pairs, similarity_groups
 from loggrove.session import SEQUENCE_ROWS, session_conf
-from tests.helpers import frame, plan_of, rows, sort_key
+from tests.helpers import frame, plan_of, rows
 
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -69,7 +69,8 @@ def test_sequences_match_plain_windows(spark, limits):
         """,
         source=skewed(spark, 400),
     )
-    flat = result.selectExpr("id", "before_2.id a", "before_1.id b", "after_1.id c", "total", "mark")
+    running = "total", "mark"
+    flat = result.selectExpr("id", "before_2.id a", "before_1.id b", "after_1.id c", *running)
     assert rows(flat) == rows(expected)
 
 

@@ -49,7 +49,8 @@ def test_exported_models_flatten_back_into_the_nodes(spark, data_dir):
         assert (n_nodes, n_lines) == (len(nodes), nodes[0][3])
         assert max_depth == max(path.count("/") for path, *_ in nodes)
         flattened += [(app, *node) for node in nodes]
-    expected = rows(sql(data_dir, trees_sql.TREE_TABLE), "app", "path", "kind", "token", "line_count")
+    table = sql(data_dir, trees_sql.TREE_TABLE)
+    expected = rows(table, "app", "path", "kind", "token", "line_count")
     assert sorted(flattened, key=sort_key) == expected
 
 

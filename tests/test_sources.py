@@ -125,7 +125,13 @@ def test_a_version_is_written_once(spark, tmp_path):
 
 def test_upserts_replace_whole_keys_and_get_folded(spark, tmp_path):
     keyed = KeyedTable(spark, str(tmp_path), ["key"], max_deltas=2)
-    writes = [{None: [1, 2], "a": [3], "b": [4]}, {None: [5]}, {None: [6, 7], "c": [8]}, {"a": [9]}, {}]
+    writes = [
+        {None: [1, 2], "a": [3], "b": [4]},
+        {None: [5]},
+        {None: [6, 7], "c": [8]},
+        {"a": [9]},
+        {},
+    ]
     content = {}
     for write in writes:
         content |= write

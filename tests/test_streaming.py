@@ -9,9 +9,10 @@ import pytest
 from loggrove import ExportSource, TreeLearner, match_lines
 from loggrove.plans import streams
 from loggrove.session import materialize
+from loggrove.streaming.daily import DailyRelearning
 from loggrove.streaming.ingest import ExportIngest, LineDeduplication
 from loggrove.streaming.monitors import MismatchAlerts, MismatchBursts, MismatchRates
-from loggrove.streaming.relearning import DailyRelearning, TreeRefresh
+from loggrove.streaming.tree_refresh import TreeRefresh
 from tests.helpers import DOCS_SCHEMA, START, docs_of, rows, sql, write_exports
 
 PER_APP = TreeLearner(["app"])
@@ -93,6 +94,13 @@ def test_a_very_late_line_counts_in_its_own_windows(deliver, monitor):
     assert counts == [(1, 0), (2, 1), (2, 1), (2, 1)] + [(1, 1)] * 5
 
 
+def test_a_watermark_closes_old_windows_but_keeps_them_stored(deliver, monitor):
+    job = monitor(partial(MismatchRates, max_delay="1 day"))
+    deliver(job, [at(0), at(100_000)])
+    rates = deliver(job, [at(0), at(100_000)])
+    assert [n for _, n in rows(rates, "window_start", "n_lines")] == [1] * 4 + [2] * 4
+
+
 def test_a_late_line_joins_two_bursts(deliver, monitor):
     first = deliver(monitor(MismatchBursts), [at(minute) for minute in (0, 1, 2, 12, 13, 14, 19.1)])
     assert rows(first, "n_lines") == [(3,), (3,)]
@@ -114,6 +122,25 @@ def test_trees_are_published_after_each_batch(deliver):
     assert first_level(second) == [(None, "/=q", 1), ("shop", "/<*>", 11)]
 
 
+def test_mature_trees_are_recounted_from_the_batch_until_a_fork_tips(spark, deliver, tmp_path):
+    job, sent = partial(TreeRefresh, learner=PER_APP, mature_lines=20), []
+
+    def check(lines, crash=False):
+        sent.extend(lines)
+        assert rows(deliver(job, lines, crash)) == rows(PER_APP.nodes(docs_of(spark, sent)))
+
+    usual = [f"get u{number} ok" for number in range(40)]
+    check([*usual, on(1, "young", None)])
+    check([*usual, "get", "get u1 rare", on(1, "still young", None)], crash=True)
+
+    # The stored later lines are not needed while the shape holds.
+    (marker,) = tmp_path.glob("later_lines/*/_SUCCESS")
+    marker.unlink()
+    check(usual)
+    marker.touch()
+    check(["get u1 rare"] * 30)
+
+
 def test_days_are_judged_by_the_latest_earlier_tree(deliver):
     job = partial(DailyRelearning, learner=PER_APP)
     march = partial(date, 2025, 3)
