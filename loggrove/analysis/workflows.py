@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loggrove.functions.times import instant, micros_between
+from loggrove.operators.events import pod_logs
 from loggrove.operators.learning import TreeLearner
 from loggrove.operators.parsing import parse_lines, template_or_unparsed
 from loggrove.relational.joins import lookup_join
@@ -74,19 +75,14 @@ def unseen_sequences(parsed: DataFrame, since: datetime) -> DataFrame:
 
 def unmatched_in_context(parsed: DataFrame, n_lines: int = 3) -> DataFrame:
     """Each unmatched line with the messages that its pod wrote just before and after it."""
-    # A line without a pod or time has no neighbours, so it forms a sequence of its own.
-    apart = F.when(~F.expr(HAS_PLACE), F.col("log_id")).alias("apart")
-    lines = parsed.where(f"{HAS_PLACE} OR NOT is_matched").select(
-        "pod_uid", apart, *LINE_ORDER, "message", "is_matched"
-    )
-    logs = Sequences.of(lines, ["pod_uid", "apart"], LINE_ORDER)
 
     def messages(side: str, distances: range) -> Column:
         nearby = F.array(*(f"{side}_{distance}.message" for distance in distances))
         return F.array_compact(nearby).alias(f"lines_{side}")
 
     return (
-        logs.with_neighbours(["message"], before=n_lines, after=n_lines)
+        pod_logs(parsed.select("pod_uid", *LINE_ORDER, "message", "is_matched"))
+        .with_neighbours(["message"], before=n_lines, after=n_lines)
         .rows()
         .where("NOT is_matched")
         .select(

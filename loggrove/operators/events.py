@@ -1,17 +1,22 @@
-"""Repairing what log shipping does to lines, before they are learned from."""
+"""Undoing what shipping does to a pod's log: reordering, re-sending and splitting lines."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loggrove.functions.times import MICROS_PER_SECOND, micros_between
-from loggrove.relational.joins import union_all
 from loggrove.relational.sequences import Sequences
 from loggrove.session import materialize
 from loggrove.sources.documents import HAS_PLACE, LINE_IDENTITY, LINE_ORDER, with_messages
 
 
+def pod_logs(lines: DataFrame) -> Sequences:
+    """Each pod's lines in the order it wrote them. A line without a pod or time stands alone."""
+    apart = F.when(~F.expr(HAS_PLACE), F.col("log_id"))
+    return Sequences.of(lines.withColumn("_apart", apart), ["pod_uid", "_apart"], LINE_ORDER)
+
+
 def drop_resent_copies(docs: DataFrame) -> DataFrame:
     """One row per line that was written, with the smallest ``log_id`` among its copies."""
     return docs.groupBy(*LINE_IDENTITY).agg(F.min("log_id").alias("log_id"))
@@ -23,36 +28,33 @@ def assemble_events(docs: DataFrame, max_gap_micros: int = MICROS_PER_SECOND) ->
     A line continues an event if it starts with a space or tab and follows its pod's previous
     line within the gap. An event has the ``log_id``, ``pod_uid`` and ``ts`` of its first line.
     """
-    lines = with_messages(docs)
-    is_indented = F.col("message").startswith(" ") | F.col("message").startswith("\t")
-    is_close = micros_between(F.col("before_1.ts"), F.col("ts")) <= max_gap_micros
-    own_start = F.when(is_indented & is_close, None).otherwise(F.struct(*LINE_ORDER))
-    sequences = Sequences.of(drop_resent_copies(lines.where(HAS_PLACE)), ["pod_uid"], LINE_ORDER)
-    marked = materialize(
-        sequences.with_neighbours(["ts"], before=1)
-        .with_running_max("start", own_start)
-        .with_neighbours(["start"], after=1)
+
+    def continues(message: str, ts: str, previous_ts: str) -> Column:
+        is_indented = F.col(message).startswith(" ") | F.col(message).startswith("\t")
+        is_close = micros_between(F.col(previous_ts), F.col(ts)) <= max_gap_micros
+        return (is_indented & is_close).eqNullSafe(True)
+
+    is_continuation = continues("message", "ts", "before_1.ts")
+    is_continued = continues("after_1.message", "after_1.ts", "ts")
+    lines = materialize(
+        pod_logs(drop_resent_copies(with_messages(docs)))
+        .with_neighbours(["ts", "message"], before=1, after=1)
         .rows()
-        .selectExpr(
-            "pod_uid",
-            *LINE_ORDER,
-            "message",
-            "start.log_id AS event_id",
-            "start.log_id = log_id AND NOT after_1.start.log_id <=> log_id AS is_alone",
-        )
+        .withColumns({"is_first": ~is_continuation, "is_alone": ~is_continuation & ~is_continued})
+        .drop("before_1", "after_1")
     )
 
     # Most lines are whole events and need no further shuffle.
+    alone = lines.where("is_alone").selectExpr("log_id", "pod_uid", "ts", "1L n_lines", "message")
     in_order = F.sort_array(F.collect_list(F.struct(*LINE_ORDER, "message")))
-    joined = (
-        marked.where("NOT is_alone")
-        .groupBy(F.col("event_id").alias("log_id"), "pod_uid")
+    return alone.unionByName(
+        Sequences.of(lines.where("NOT is_alone"), ["pod_uid"], LINE_ORDER)
+        .with_running_max("first", F.when(F.col("is_first"), F.struct(*LINE_ORDER)))
+        .rows()
+        .groupBy("first.log_id", "pod_uid")
         .agg(
             F.min("ts").alias("ts"),
             F.count("*").alias("n_lines"),
             F.array_join(in_order["message"], "\n").alias("message"),
         )
     )
-    alone = marked.where("is_alone"), drop_resent_copies(lines.where(f"NOT ({HAS_PLACE})"))
-    columns = "log_id", "pod_uid", "ts", "1L AS n_lines", "message"
-    return union_all([joined, *(part.selectExpr(*columns) for part in alone)])

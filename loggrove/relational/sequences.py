@@ -19,7 +19,7 @@ from loggrove.session import SEQUENCE_ROWS, materialize
 
 _KEY = "_sequence"
 _CHUNK = "_chunk"
-_CHUNK_FILL = 0.5
+_CHUNK_FILL = 0.25
 
 
 @dataclass(frozen=True)
@@ -41,14 +41,15 @@ class Sequences:
         if not n_rows:
             return cls([_KEY, *by], order, rows, None)
         sized = lookup_join(rows, long, [_KEY], "left")
-        chunked = (
+        n_chunks = math.ceil(n_rows / limit / _CHUNK_FILL)
+        chunked = materialize(
             sized.where("_length IS NOT NULL")
             .drop("_length")
-            .repartitionByRange(math.ceil(n_rows / limit / _CHUNK_FILL), _KEY, *by, *order)
+            .repartitionByRange(n_chunks, _KEY, *by, *order)
             .withColumn(_CHUNK, F.spark_partition_id())
         )
         short = sized.where("_length IS NULL").drop("_length")
-        return cls([_KEY, *by], order, short, materialize(chunked))
+        return cls([_KEY, *by], order, short, chunked.repartitionById(n_chunks, _CHUNK))
 
     def rows(self) -> DataFrame:
         """The rows, with the columns added so far."""

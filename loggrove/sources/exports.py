@@ -23,11 +23,8 @@ DOCUMENT_COLUMNS = ("log_id", "doc_version", "ts", "index_name", "pod_uid", "mes
 OK = "ok"
 _NOT_OBJECTS = ("blank", "malformed")
 
-# Any JSON value fits these types, so one odd field cannot spoil the others.
-_LENIENT_SCHEMA = (
-    "array<struct<log_id: variant, doc_version: variant, ts: string, index_name: string,"
-    " kubernetes: string, message: string, _end_of_line: string>>"
-)
+# In JSON a time is text, which may carry a zone.
+_JSON_SCHEMA = EXPORT_SCHEMA.replace("timestamp_ntz", "string")
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Which of several copies of a document wins, most significant column first.
@@ -86,12 +83,7 @@ def decode_lines(lines: DataFrame) -> DataFrame:
     The verdict is ``blank``, ``malformed``, ``no_id``, ``no_message`` or ``ok``. A field that is
     missing or cannot be read is null; a message that is not a string becomes its JSON text.
     """
-    # The parser stops after the first value and salvages what it can from cut-off text. It only
-    # reaches a marker placed behind the body if the body is exactly one well-formed value.
-    framed = F.concat(F.lit("["), "body", F.lit(',{"_end_of_line":"reached"}]'))
-    values = F.from_json(framed, _LENIENT_SCHEMA, _STRICT_JSON)
-    first, marker = F.get("_values", 0), F.get("_values", 1)["_end_of_line"]
-    doc = F.when((F.size("_values") == 2) & (marker == "reached"), first)
+    doc = F.when(_is_one_object(F.col("body")), F.from_json("body", _JSON_SCHEMA))
     verdict = (
         F.when(F.btrim("body", F.lit(ASCII_WHITESPACE)) == "", "blank")
         .when(F.col("_doc").isNull(), "malformed")
@@ -101,20 +93,10 @@ def decode_lines(lines: DataFrame) -> DataFrame:
     )
     # A filter is not pushed below ``explode``, which keeps it from parsing each line again.
     return (
-        lines.withColumn("_values", F.explode(F.array(values)))
-        .withColumn("_doc", doc)
-        .withColumns(
-            {
-                "log_id": _json_integer(F.col("_doc.log_id")),
-                "doc_version": _json_integer(F.col("_doc.doc_version")),
-                "ts": parse_iso_utc(F.col("_doc.ts")),
-                "index_name": F.col("_doc.index_name"),
-                "kubernetes": F.from_json("_doc.kubernetes", ORIGIN_SCHEMA),
-                "message": F.col("_doc.message"),
-            }
-        )
-        .withColumn("verdict", verdict)
-        .drop("_values", "_doc")
+        lines.withColumn("_doc", F.explode(F.array(doc)))
+        .select("*", "_doc.*")
+        .withColumns({"ts": parse_iso_utc(F.col("ts")), "verdict": verdict})
+        .drop("_doc")
     )
 
 
@@ -128,5 +110,12 @@ def newest_versions(docs: DataFrame) -> DataFrame:
     return newest.select("log_id", "newest.*").select(*DOCUMENT_COLUMNS)
 
 
-def _json_integer(value: Column) -> Column:
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
+def _is_one_object(text: Column) -> Column:
+    """Whether a text is exactly one well-formed JSON object.
+
+    ``from_json`` ignores what follows the first value, and carries on after a syntax error in a
+    field that it reads. Here it reads no field of the text, and must reach a marker behind it.
+    """
+    framed = F.concat(F.lit("["), text, F.lit(',{"_end_of_line":true}]'))
+    values = F.from_json(framed, "array<struct<_end_of_line: boolean>>", _STRICT_JSON)
+    return values == F.array(*(F.struct(F.lit(end).alias("_end_of_line")) for end in (None, True)))

@@ -52,6 +52,8 @@ EXPORT_BODIES = [
     '{"log_id": 5, "message": "closed twice"}]',
     "{'log_id': 6, 'message': 'single quotes'}",
     '{"log_id": 7, "message": "cut off"',
+    '{"log_id": 7, "message": "short escape \\u12"}',
+    '{"log_id": 7, "message": "stray bracket", "kubernetes": {]"pod": {}}}',
     "{}",
     '{"log_id": "8", "message": "id as text"}',
     '{"log_id": 9.0, "message": "id with a point"}',
