@@ -66,8 +66,9 @@ def segment_kind(segment: Column) -> Column:
 
 
 def last_segment(path: Column) -> Column:
-    """The segment that leads from a node's parent to the node."""
-    return F.concat(F.lit("/"), F.substring_index(path, "/", -1))
+    """The segment that leads from a node's parent to the node; empty for the root."""
+    segment = F.concat(F.lit("/"), F.substring_index(path, "/", -1))
+    return F.when(path == ROOT, ROOT).otherwise(segment)
 
 
 def ancestor(path: Column, depth: Column) -> Column:

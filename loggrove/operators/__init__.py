@@ -1,10 +1,13 @@
 """Learning parser trees, and walking lines through them.
 
-The operators exchange three kinds of table. Each starts with the columns ``by`` that tell the
+The operators exchange four kinds of table. Each starts with the columns ``by`` that tell the
 trees apart.
 
 placed lines
     One row per line, with the ``path`` and ``depth`` of the deepest node that counts it so far.
+votes
+    One row per node and voted value: the node's ``path``, ``depth`` and ``line_count``, the value
+    as a path ``segment``, and its ``n_votes``.
 forks
     One row per node where lines voted, and per root: ``path``, ``depth``, ``line_count``,
     ``n_votes`` and ``children``, an array of (``segment``, ``line_count``).

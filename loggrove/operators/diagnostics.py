@@ -33,35 +33,30 @@ def token_steps(docs: DataFrame, learner: TreeLearner) -> DataFrame:
     )
 
 
-def vote_counts(docs: DataFrame, learner: TreeLearner) -> DataFrame:
-    """``n_votes`` for each ``token`` voted at each node; ``depth`` is the vote's."""
-    return _by_token(_counted_votes(docs, learner))
-
-
 def vote_frequencies(docs: DataFrame, learner: TreeLearner) -> DataFrame:
-    """``vote_counts`` with each value's share ``pf`` of the node, and ``is_frequent``."""
-    counts = _counted_votes(docs, learner)
-    return _by_token(votes.path_frequencies(counts, learner.by, learner.settings))
+    """``n_votes``, ``pf`` and ``is_frequent`` per node and ``token``; ``depth`` is the vote's."""
+    shown = {"token": paths.segment_token(F.col("segment")), "depth": F.col("depth") + 1}
+    frequencies = votes.path_frequencies(learner.votes(docs), learner.settings)
+    return frequencies.withColumns(shown).drop("segment")
 
 
 def vote_summaries(docs: DataFrame, learner: TreeLearner) -> DataFrame:
     """One row per node with votes: its ``frequent_tokens``, and the frequent and rare shares."""
     tokens = F.sort_array(F.transform(F.col("frequent.segment"), paths.segment_token))
-    summaries = _summaries(_counted_votes(docs, learner), learner)
-    return summaries.withColumn("frequent_tokens", tokens).drop("frequent")
+    summaries = votes.summarize_votes(learner.votes(docs), learner.by, learner.settings)
+    return summaries.withColumn("frequent_tokens", tokens)
 
 
 def variable_decisions(docs: DataFrame, learner: TreeLearner) -> DataFrame:
     """Each variable with the ``reason`` for it, its END voters and its number of values."""
-    visited = votes.visits(learner.place(docs, ["tokens"]))
-    relevant = visited.where(votes.leads_to_variable() | F.col("segment").isNull())
+    parents = vote_summaries(docs, learner).where(votes.makes_variable(learner.settings))
     n_frequent = F.size("frequent")
     reason = (
         F.when(n_frequent == 0, "none_frequent")
         .when(n_frequent == 1, "weak_single")
         .otherwise("weak_branch")
     )
-    return _summaries(votes.count_votes(relevant, learner.by, learner.settings), learner).select(
+    return parents.select(
         *learner.by,
         F.concat("path", F.lit(paths.VARIABLE)).alias("path"),
         reason.alias("reason"),
@@ -194,20 +189,5 @@ def depth_cuts(docs: DataFrame, learner: TreeLearner) -> DataFrame:
     return nodes.withColumn("n_cut", F.when(F.col("depth") == limit, F.col("n_cut")).otherwise(0))
 
 
-def _counted_votes(docs: DataFrame, learner: TreeLearner) -> DataFrame:
-    visited = votes.visits(learner.place(docs, ["tokens"]))
-    return votes.count_votes(visited, learner.by, learner.settings)
-
-
-def _summaries(counts: DataFrame, learner: TreeLearner) -> DataFrame:
-    frequencies = votes.path_frequencies(counts, learner.by, learner.settings)
-    return votes.summarize_votes(frequencies, learner.by).where("n_votes > 0")
-
-
-def _by_token(counts: DataFrame) -> DataFrame:
-    shown = {"token": paths.segment_token(F.col("segment")), "depth": F.col("depth") + 1}
-    return counts.where("segment IS NOT NULL").withColumns(shown).drop("segment")
-
-
 def _n_kept() -> Column:
     return F.aggregate("children.line_count", F.lit(0).cast("long"), lambda total, n: total + n)

@@ -17,20 +17,28 @@ from pyspark.sql import functions as F
 
 from loggrove.functions import paths
 from loggrove.operators import votes
-from loggrove.operators.nodes import roll_up
+from loggrove.operators.nodes import along_paths, roll_up
 from loggrove.operators.routing import descend, is_finished
 from loggrove.operators.small_nodes import SmallNodes
 from loggrove.relational.joins import join_on
-from loggrove.session import SUBTREE_BYTES, materialize
+from loggrove.session import SUBTREE_BYTES, materialize, materialize_as_table
 from loggrove.settings import Settings
 
 _DRAFT_SHARE_OF_TASK = 0.125
 
 
 class Scan(NamedTuple):
-    """The forks that one scan decided, the lines placed for good, and those left open."""
+    """The outcome of one scan.
+
+    Attributes:
+        forks: The forks that it decided.
+        visited: Each line once per node where the scan settled what becomes of it.
+        placed: The lines that are placed for good.
+        open_lines: The lines that stand at an undecided node.
+    """
 
     forks: DataFrame
+    visited: DataFrame
     placed: DataFrame
     open_lines: DataFrame
 
@@ -66,16 +74,17 @@ def scan_large_nodes(
     result = [*keep, "path", "depth", "is_matched"]
     others = [name for name in line_columns if name not in result]
     while_open = [F.when(is_open, F.col(name)).alias(name) for name in others]
-    moved = materialize(
+    moved = materialize_as_table(
         descend(lines, forks, subtree, tokens, loads)
         .withColumn("is_matched", is_finished(max_levels))
-        .select(*result, is_open.alias("_is_open"), *while_open)
+        .select(*result, "_top_depth", is_open.alias("_is_open"), *while_open)
     )
 
     voted = forks.where("n_votes > 0 OR depth = 0").drop("_top")
     reached = roll_up(moved, by).select(*by, "path")
     return Scan(
         forks=join_on(voted, reached, [*by, "path"], "left_semi"),
+        visited=along_paths(moved, F.col("_top_depth")).where("depth < last_depth OR NOT _is_open"),
         placed=moved.where("NOT _is_open").select(*result),
         open_lines=moved.where("_is_open").select(*line_columns),
     )
@@ -89,7 +98,8 @@ def _exact_forks(drafted: DataFrame, by: Sequence[str], settings: Settings) -> D
     nodes where it starts value by value.
     """
     is_pooled = votes.leads_to_variable() & (F.col("depth") > F.col("_top_depth"))
-    visited = votes.pool_values(votes.visits(drafted, F.col("_top_depth")), is_pooled, settings)
-    frequencies = votes.path_frequencies(votes.count_votes(visited, by, settings), by, settings)
-    summaries = votes.summarize_votes(frequencies, by).where(votes.is_certain(settings))
+    cast = votes.cast_votes(along_paths(drafted, F.col("_top_depth")))
+    pooled = votes.pool_values(cast, is_pooled, settings)
+    counts = votes.with_line_counts(votes.count_votes(pooled, by, settings), by)
+    summaries = votes.summarize_votes(counts, by, settings).where(votes.is_certain(settings))
     return votes.decide_forks(summaries, by, settings)

@@ -23,6 +23,7 @@ from loggrove.functions.tokens import Tokenizer
 from loggrove.operators.large_nodes import Scan, scan_large_nodes
 from loggrove.operators.nodes import nodes_of
 from loggrove.operators.small_nodes import SmallNodes
+from loggrove.operators.votes import cast_votes, count_votes, with_line_counts
 from loggrove.relational.joins import lookup_join, union_all
 from loggrove.session import SUBTREE_BYTES, materialize
 from loggrove.settings import Settings, TreeSettings
@@ -59,6 +60,15 @@ class TreeLearner:
             return forks
         return docs.sparkSession.createDataFrame([(paths.ROOT, 0, 0, 0, [])], forks.schema)
 
+    def votes(self, docs: DataFrame) -> DataFrame:
+        """One row per node and value that lines voted for there."""
+        scans, small = self._divide(self.at_roots(docs), [*self.by, "tokens"])
+        if not scans:
+            return small.votes()
+        cast = cast_votes(union_all(scan.visited for scan in scans))
+        counted = with_line_counts(count_votes(cast, self.by, self.settings), self.by)
+        return small.votes().unionByName(counted.where("segment IS NOT NULL"))
+
     def place(self, docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """Learn the trees and say where each line ends up in them.
 

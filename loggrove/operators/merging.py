@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from loggrove.functions import paths
 from loggrove.operators.nodes import along_paths
 from loggrove.relational.joins import join_on, lookup_join
-from loggrove.session import materialize
+from loggrove.session import materialize, materialize_as_table
 
 CHOICE = "/("
 
@@ -31,7 +31,7 @@ def merge_branches(nodes: DataFrame, by: Sequence[str], threshold: float = 0.8)
     """
     nodes = nodes.select(*by, "path", "depth", "line_count", F.expr("1L AS n_merged"))
     while True:
-        nodes = materialize(nodes)
+        nodes = materialize_as_table(nodes)
         merges = materialize(_topmost(materialize(_alike_branches(nodes, by, threshold)), by))
         if merges.isEmpty():
             return _described(nodes, by)
@@ -117,7 +117,7 @@ def _escaped_words(segment: Column) -> Column:
 
 def _described(nodes: DataFrame, by: Sequence[str]) -> DataFrame:
     path, depth = F.col("path"), F.col("depth")
-    segment = F.when(depth > 0, paths.last_segment(path)).otherwise(paths.ROOT)
+    segment = paths.last_segment(path)
     kind = F.when(segment.startswith(CHOICE), "choice").otherwise(paths.segment_kind(segment))
     words = F.transform(
         _escaped_words(segment),

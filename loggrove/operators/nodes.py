@@ -90,16 +90,23 @@ def children_of(nodes: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def leaves_of(nodes: DataFrame, by: Sequence[str]) -> DataFrame:
-    """``path`` and ``line_count`` of the childless nodes.
+def with_child_counts(nodes: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``path``, ``depth``, ``line_count`` and ``n_children`` of every node.
 
-    Each node names itself and its parent, and a leaf is named only once. Unlike an anti-join,
-    this reads the nodes a single time.
+    Each node names itself and its parent. Unlike a self-join, this reads the nodes only once.
     """
+    is_own = F.col("named") == F.col("path")
     return (
-        nodes.withColumn("path", F.explode(F.array_compact(F.array("path", "parent_path"))))
-        .groupBy(*by, "path")
-        .agg(F.count("*").alias("n_mentions"), F.max("line_count").alias("line_count"))
-        .where("n_mentions = 1")
-        .drop("n_mentions")
+        nodes.withColumn("named", F.explode(F.array("path", "parent_path")))
+        .where("named IS NOT NULL")
+        .groupBy(*by, F.col("named").alias("path"))
+        .agg(
+            *(F.max(F.when(is_own, F.col(name))).alias(name) for name in ("depth", "line_count")),
+            F.count_if(~is_own).alias("n_children"),
+        )
     )
+
+
+def leaves_of(nodes: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``path`` and ``line_count`` of the childless nodes."""
+    return with_child_counts(nodes, by).where("n_children = 0").select(*by, "path", "line_count")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from loggrove.functions import paths
 from loggrove.operators.learning import TreeLearner
 from loggrove.relational.joins import union_all
-from loggrove.session import materialize
+from loggrove.session import materialize_as_table
 
 UNPARSED = "?"
 
@@ -47,7 +47,7 @@ def parse_exhaustively(docs: DataFrame, learner: TreeLearner) -> DataFrame:
     for number in itertools.count(1):
         parsed = parse_lines(docs, learner, ["log_id", "message"])
         still_needed = F.when(~F.col("is_matched"), F.col("message"))
-        parsed = materialize(parsed.withColumn("message", still_needed))
+        parsed = materialize_as_table(parsed.withColumn("message", still_needed))
         generations.append(parsed.where("is_matched").withColumn("round_no", F.lit(number)))
         docs = parsed.where("NOT is_matched")
         if docs.isEmpty():

@@ -8,35 +8,42 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loggrove.functions import paths
+from loggrove.operators.nodes import with_child_counts
 from loggrove.relational.joins import join_on
 from loggrove.relational.sequences import Sequences
 from loggrove.session import materialize
 
-# A node's label (id, token, count, child ids) and a line of the report (level, label).
-LABEL_FORMAT = "Node:%d %s %d [ %s]"
+# A node's label (id, token, count, bracketed child ids) and a line of the report (level, label).
+LABEL_FORMAT = "Node:%d %s %d %s"
 REPORT_LINE_FORMAT = "(%d,%s)"
 
 
 def number_nodes(nodes: DataFrame, by: Sequence[str]) -> DataFrame:
     """Add ``node_id``: from 0 in each tree, breadth-first, END before words in byte order."""
-    keyed = nodes.withColumn("_place", paths.sort_key(F.col("path")))
-    counted = Sequences.of(keyed, by, ["depth", "_place"]).with_running_sum("node_id", F.lit(1))
-    return counted.rows().withColumn("node_id", F.col("node_id") - 1).drop("_place")
+    return _breadth_first(nodes, by).rows().drop("_place")
 
 
-def link_nodes(nodes: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Add ``node_id``, ``parent_id`` and the ascending ``child_ids``, which are empty at a leaf."""
-    numbered = materialize(number_nodes(nodes, by))
-    parents = numbered.select(*by, "path", "node_id").toDF(*by, "parent_path", "parent_id")
-    linked = join_on(numbered, _child_ids(numbered, by), [*by, "path"], "left")
-    linked = join_on(linked, parents, [*by, "parent_path"], "left")
-    return linked.withColumn("child_ids", F.coalesce("child_ids", F.array()))
+def with_child_ids(nodes: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``path``, ``depth``, ``token``, ``line_count``, ``node_id`` and ascending ``child_ids``.
 
+    Breadth-first ids give children the order of their parents, so a running count of children is
+    the id of each node's last child, and no join is needed.
+    """
+    n_children, last = F.col("n_children"), F.col("last_child")
+    ordered = _breadth_first(with_child_counts(nodes, by), by)
+    counted = ordered.with_running_sum("last_child", n_children).rows()
+    ids = F.when(n_children > 0, F.sequence(last - n_children + 1, last)).otherwise(F.array())
+    token = paths.segment_token(paths.last_segment(F.col("path")))
+    return counted.select(
+        *by, "path", "depth", token.alias("token"), "line_count", "node_id", ids.alias("child_ids")
+    )
 
-def inner_nodes(nodes: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The nodes that have children, with ``node_id`` and the ascending ``child_ids``."""
-    numbered = materialize(number_nodes(nodes, by))
-    return join_on(numbered, _child_ids(numbered, by), [*by, "path"])
+
+def link_nodes(nodes: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``with_child_ids`` plus each node's ``parent_id``, which is null for a root."""
+    numbered = materialize(with_child_ids(nodes, by))
+    parents = numbered.select(*by, "node_id", F.explode("child_ids"))
+    return join_on(numbered, parents.toDF(*by, "parent_id", "node_id"), [*by, "node_id"], "left")
 
 
 def child_tokens(forks: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -53,15 +60,16 @@ def child_tokens(forks: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def node_label() -> Column:
-    """A linked node as text, such as ``Node:1 a 10 [ 2 3 ]``."""
-    ids = F.transform("child_ids", lambda child: F.concat(child.cast("string"), F.lit(" ")))
-    return F.format_string(LABEL_FORMAT, "node_id", "token", "line_count", F.array_join(ids, ""))
+    """A node with its child ids as text, such as ``Node:1 a 10 [ 2 3 ]``."""
+    ids = F.concat_ws(" ", F.lit("["), F.col("child_ids").cast("array<string>"), F.lit("]"))
+    return F.format_string(LABEL_FORMAT, "node_id", "token", "line_count", ids)
 
 
 def level_report(nodes: DataFrame, by: Sequence[str]) -> DataFrame:
     """``node_id``, ``level``, ``label`` and ``report_line`` of every node that has children."""
     return (
-        inner_nodes(nodes.select(*by, "path", "parent_path", "depth", "token", "line_count"), by)
+        with_child_ids(nodes, by)
+        .where(F.size("child_ids") > 0)
         .select(*by, "node_id", F.col("depth").alias("level"), node_label().alias("label"))
         .withColumn("report_line", F.format_string(REPORT_LINE_FORMAT, "level", "label"))
     )
@@ -97,9 +105,7 @@ def nested_models(nodes: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def _child_ids(numbered: DataFrame, by: Sequence[str]) -> DataFrame:
-    return (
-        numbered.where("parent_path IS NOT NULL")
-        .groupBy(*by, F.col("parent_path").alias("path"))
-        .agg(F.sort_array(F.collect_list("node_id")).alias("child_ids"))
-    )
+def _breadth_first(nodes: DataFrame, by: Sequence[str]) -> Sequences:
+    keyed = nodes.withColumn("_place", paths.sort_key(F.col("path")))
+    is_below_root = (F.col("depth") > 0).cast("int")
+    return Sequences.of(keyed, by, ["depth", "_place"]).with_running_sum("node_id", is_below_root)

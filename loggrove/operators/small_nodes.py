@@ -35,20 +35,33 @@ _SUBTREE = "_subtree"
 _PARAMETERS = ("theta1", "theta2", "theta3", "max_levels")
 _VARIABLE_CODE, _END_CODE, _FIRST_WORD_CODE = 0, 1, 2
 
-_FORK_FIELDS = (
-    "path string, depth int, line_count bigint, n_votes bigint,"
-    " children array<struct<segment: string, line_count: bigint>>"
-)
-_PLACE_FIELDS = "path string, depth int, is_matched boolean"
+
+class _Groups(NamedTuple):
+    """Equal keys, numbered in sorted order."""
+
+    of_key: np.ndarray
+    member: np.ndarray
+    size: np.ndarray
+
+
+class _Edges(NamedTuple):
+    """Counts per node and coded segment, sorted by node."""
+
+    node: np.ndarray
+    code: np.ndarray
+    count: np.ndarray
 
 
 class _Level(NamedTuple):
-    """The forks that one level of voting made, and the lines that went no further."""
+    """One level of voting: its nodes, their votes and children, and the lines that stayed."""
 
-    forks: dict[str, pa.Array]
-    fork_rows: np.ndarray
-    places: dict[str, pa.Array]
-    placed_rows: np.ndarray
+    nodes: pa.Table
+    segments: pa.Array
+    votes: _Edges
+    children: _Edges
+    stayed_row: np.ndarray
+    stayed_node: np.ndarray
+    stayed_matched: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -63,40 +76,45 @@ class SmallNodes:
 
     def forks(self) -> DataFrame:
         """The forks at and below the lines' nodes."""
-        return self._grow(self.by, _FORK_FIELDS, lambda level: (level.fork_rows, level.forks))
+        fields = (
+            "line_count bigint, n_votes bigint,"
+            " children array<struct<segment: string, line_count: bigint>>"
+        )
+        return self._grow(_fork_rows, fields)
+
+    def votes(self) -> DataFrame:
+        """The votes at and below the lines' nodes."""
+        return self._grow(_vote_rows, "line_count bigint, segment string, n_votes bigint")
 
     def placed(self, keep: Sequence[str]) -> DataFrame:
-        """Each line's columns ``keep``, and its final ``path``, ``depth`` and ``is_matched``."""
-        return self._grow(keep, _PLACE_FIELDS, lambda level: (level.placed_rows, level.places))
+        """Each line's final ``path`` and ``depth``, ``is_matched``, and its columns ``keep``."""
+        others = [name for name in keep if name not in self.by]
+        return self._grow(_line_rows, "is_matched boolean", others)
 
     def _grow(
-        self,
-        keep: Sequence[str],
-        fields: str,
-        pick: Callable[[_Level], tuple[np.ndarray, dict[str, pa.Array]]],
+        self, to_rows: Callable[[_Level, pa.Table], pa.Table], fields: str, keep: Sequence[str] = ()
     ) -> DataFrame:
-        """Shuffle the lines by node, and emit the rows and new columns picked from every level."""
-        node_key = [*self.by, "path"]
+        """Shuffle the lines by node, and turn every level below the nodes into rows."""
+        node = [*self.by, "path", "depth"]
 
         def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for table in _whole_subtrees(batches):
-                parts = []
-                for rows, columns in map(pick, _levels(table, node_key)):
-                    kept = {name: table[name].take(rows) for name in keep}
-                    parts.append(pa.table(kept | columns))
-                yield from pa.concat_tables(parts).combine_chunks().to_batches(_BATCH_ROWS)
+            for lines in _whole_subtrees(batches):
+                parts = [to_rows(level, lines.select(keep)) for level in _levels(lines, node)]
+                result = pa.concat_tables(parts, promote_options="default")
+                yield from result.combine_chunks().to_batches(_BATCH_ROWS)
 
         # Messages are smaller than their tokens, so they are split after the shuffle.
         parameters = {name: self.settings.column(name) for name in _PARAMETERS}
         grouped = (
-            self.lines.withColumn(_SUBTREE, F.xxhash64(*node_key))
+            self.lines.withColumn(_SUBTREE, F.xxhash64(*self.by, "path"))
             .repartition(self._n_partitions(), _SUBTREE)
             .sortWithinPartitions(_SUBTREE)
             .withColumns({"tokens": self.tokens, **parameters})
-            .select(*dict.fromkeys([*keep, *node_key, "depth", "tokens", _SUBTREE, *parameters]))
+            .select(*dict.fromkeys([*node, *keep, "tokens", _SUBTREE, *parameters]))
         )
-        schema = StructType([*(grouped.schema[name] for name in keep), *StructType.fromDDL(fields)])
-        return grouped.mapInArrow(grow, schema)
+        given = grouped.schema
+        schema = [*(given[n] for n in node), *StructType.fromDDL(fields), *(given[n] for n in keep)]
+        return grouped.mapInArrow(grow, StructType(schema))
 
     def _n_partitions(self) -> int:
         """Enough to occupy the cores, and to make it rare that big subtrees share a task."""
@@ -122,25 +140,86 @@ def _whole_subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held).combine_chunks()
 
 
-def _group(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Number equal keys in sorted order: each key's group, a member of each group, their sizes."""
-    _, group, sizes = np.unique(keys, return_inverse=True, return_counts=True)
-    member = np.empty(len(sizes), np.int64)
-    member[group] = np.arange(len(keys))
-    return group, member, sizes
+def _levels(lines: pa.Table, node_key: Sequence[str]) -> Iterator[_Level]:
+    """Vote level by level in all subtrees of a table at once, until no line is left."""
+    theta1, theta2, theta3, max_levels = (lines[name].to_numpy() for name in _PARAMETERS)
+    tokens = lines["tokens"].combine_chunks()
+    codes, segments = _segment_codes(tokens)
+    n_tokens = tokens.value_lengths().to_numpy()
+    first_token = np.cumsum(n_tokens) - n_tokens
 
+    # ``rows`` are the lines that have reached this level, and ``node`` groups them by node.
+    rows, node = np.arange(len(lines)), _group_rows(lines, node_key)
+    nodes = lines.select(node_key).take(node.member)
+    while len(rows):
+        # A line that ended in a variable counts there, but has no vote left.
+        depth = nodes["depth"].to_numpy()[node.of_key]
+        is_voter = (depth <= n_tokens[rows]) & (depth < max_levels[rows])
+        voters, at, depth = rows[is_voter], node.of_key[is_voter], depth[is_voter]
+        has_word = depth < n_tokens[voters]
+        vote = np.full(len(voters), _END_CODE)
+        vote[has_word] = codes[(first_token[voters] + depth)[has_word]]
+
+        value = _group(at * len(segments) + vote)
+        frequent = is_frequent(value.size[value.of_key], node.size[at], theta1[voters])
+        n_frequent = np.bincount(at[value.member], frequent[value.member], len(nodes))
+        mass = np.bincount(at, frequent, len(nodes)) / node.size
+        a_line = rows[node.member]
+        to_variable = ~keeps_values(n_frequent, mass, theta2[a_line], theta3[a_line])[at]
+
+        moves = frequent | to_variable
+        parent, step = at[moves], np.where(to_variable, _VARIABLE_CODE, vote)[moves]
+        child = _group(parent * len(segments) + step)
+        children = _Edges(parent[child.member], step[child.member], child.size)
+        stays = np.delete(np.arange(len(rows)), np.flatnonzero(is_voter)[moves])
+        yield _Level(
+            nodes=nodes.append_column("line_count", [node.size]),
+            segments=segments,
+            votes=_Edges(at[value.member], vote[value.member], value.size),
+            children=children,
+            stayed_row=rows[stays],
+            stayed_node=node.of_key[stays],
+            stayed_matched=~is_voter[stays],
+        )
+        rows, node, nodes = voters[moves], child, _child_nodes(nodes, children, segments)
 
-def _row_codes(table: pa.Table, names: Sequence[str]) -> np.ndarray:
-    """Integers that are equal exactly where rows are equal in the named columns."""
-    codes = np.zeros(len(table), np.int64)
-    for name in names:
-        encoded = table[name].combine_chunks().dictionary_encode(null_encoding="encode")
-        codes = _group(codes * len(encoded.dictionary) + encoded.indices.to_numpy())[0]
-    return codes
 
+def _child_nodes(nodes: pa.Table, children: _Edges, segments: pa.Array) -> pa.Table:
+    parents = nodes.take(children.node)
+    return (
+        parents.drop_columns(["path", "depth"])
+        .append_column("path", _concat(parents["path"], segments.take(children.code)))
+        .append_column("depth", [parents["depth"].to_numpy() + 1])
+    )
 
-def _concat(left: pa.Array | pa.Scalar, right: pa.Array) -> pa.Array:
-    return pc.binary_join_element_wise(left, right, pa.scalar("", right.type))
+
+def _fork_rows(level: _Level, kept: pa.Table) -> pa.Table:
+    nodes, votes, children = level.nodes, level.votes, level.children
+    n_votes = np.bincount(votes.node, votes.count, len(nodes)).astype(np.int64)
+    offsets = np.searchsorted(children.node, np.arange(len(nodes) + 1)).astype(np.int32)
+    fields = [level.segments.take(children.code), children.count]
+    structs = pa.StructArray.from_arrays(fields, ["segment", "line_count"])
+    return (
+        nodes.append_column("n_votes", [n_votes])
+        .append_column("children", pa.ListArray.from_arrays(offsets, structs))
+        .filter((n_votes > 0) | (nodes["depth"].to_numpy() == 0))
+    )
+
+
+def _vote_rows(level: _Level, kept: pa.Table) -> pa.Table:
+    return (
+        level.nodes.take(level.votes.node)
+        .append_column("segment", level.segments.take(level.votes.code))
+        .append_column("n_votes", [level.votes.count])
+    )
+
+
+def _line_rows(level: _Level, kept: pa.Table) -> pa.Table:
+    places = level.nodes.drop_columns("line_count").take(level.stayed_node)
+    places = places.append_column("is_matched", [level.stayed_matched])
+    for name in kept.column_names:
+        places = places.append_column(name, kept[name].take(level.stayed_row))
+    return places
 
 
 def _segment_codes(tokens: pa.ListArray) -> tuple[np.ndarray, pa.Array]:
@@ -154,61 +233,20 @@ def _segment_codes(tokens: pa.ListArray) -> tuple[np.ndarray, pa.Array]:
     return encoded.indices.to_numpy() + _FIRST_WORD_CODE, segments
 
 
-def _levels(table: pa.Table, node_key: Sequence[str]) -> Iterator[_Level]:
-    """Vote level by level in all subtrees of a table at once, until no line is left."""
-    theta1, theta2, theta3, max_levels = (table[name].to_numpy() for name in _PARAMETERS)
-    tokens = table["tokens"].combine_chunks()
-    codes, segments = _segment_codes(tokens)
-    n_tokens = tokens.value_lengths().to_numpy()
-    first_token = np.cumsum(n_tokens) - n_tokens
+def _group(keys: np.ndarray) -> _Groups:
+    _, group, sizes = np.unique(keys, return_inverse=True, return_counts=True)
+    member = np.empty(len(sizes), np.int64)
+    member[group] = np.arange(len(keys))
+    return _Groups(group, member, sizes)
 
-    rows, depth = np.arange(len(table)), table["depth"].to_numpy()
-    node, member, line_count = _group(_row_codes(table, node_key))
-    paths = table["path"].combine_chunks().take(member)
 
-    while len(rows):
-        # A line that ended in a variable counts there, but has no vote left.
-        is_voter = (depth <= n_tokens[rows]) & (depth < max_levels[rows])
-        voters, at, position = rows[is_voter], node[is_voter], depth[is_voter]
-        has_word = position < n_tokens[voters]
-        vote = np.full(len(voters), _END_CODE)
-        vote[has_word] = codes[(first_token[voters] + position)[has_word]]
-
-        value, value_voter, value_votes = _group(at * len(segments) + vote)
-        frequent = is_frequent(value_votes[value], line_count[at], theta1[voters])
-        n_frequent = np.bincount(at[value_voter], frequent[value_voter], len(member))
-        mass = np.bincount(at, frequent, len(member)) / line_count
-        is_variable = ~keeps_values(n_frequent, mass, theta2[rows[member]], theta3[rows[member]])
-
-        moves = frequent | is_variable[at]
-        parent, step = at[moves], np.where(is_variable[at], _VARIABLE_CODE, vote)[moves]
-        child, child_member, child_count = _group(parent * len(segments) + step)
-        child_parent, child_segment = parent[child_member], segments.take(step[child_member])
-
-        n_votes = np.bincount(at, minlength=len(member))
-        forks = np.flatnonzero((n_votes > 0) | (depth[member] == 0))
-        children = pa.ListArray.from_arrays(
-            np.searchsorted(child_parent, np.append(forks, len(member))).astype(np.int32),
-            pa.StructArray.from_arrays([child_segment, child_count], ["segment", "line_count"]),
-        )
-        stays = np.delete(np.arange(len(rows)), np.flatnonzero(is_voter)[moves])
-        yield _Level(
-            forks={
-                "path": paths.take(forks),
-                "depth": pa.array(depth[member[forks]]),
-                "line_count": pa.array(line_count[forks]),
-                "n_votes": pa.array(n_votes[forks]),
-                "children": children,
-            },
-            fork_rows=rows[member[forks]],
-            places={
-                "path": paths.take(node[stays]),
-                "depth": pa.array(depth[stays]),
-                "is_matched": pa.array(~is_voter[stays]),
-            },
-            placed_rows=rows[stays],
-        )
+def _group_rows(table: pa.Table, names: Sequence[str]) -> _Groups:
+    groups = _group(np.zeros(len(table), np.int64))
+    for name in names:
+        encoded = table[name].combine_chunks().dictionary_encode(null_encoding="encode")
+        groups = _group(groups.of_key * len(encoded.dictionary) + encoded.indices.to_numpy())
+    return groups
+
 
-        rows, depth = voters[moves], position[moves] + 1
-        node, member, line_count = child, child_member, child_count
-        paths = _concat(paths.take(child_parent), child_segment)
+def _concat(left: pa.ChunkedArray | pa.Scalar, right: pa.Array) -> pa.Array:
+    return pc.binary_join_element_wise(left, right, pa.scalar("", right.type))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from loggrove.operators import votes
 from loggrove.operators.learning import TreeLearner
 from loggrove.operators.matching import NO_TREE, match_lines
-from loggrove.operators.nodes import nodes_of
+from loggrove.operators.nodes import along_paths, nodes_of
 from loggrove.relational.joins import lookup_join
 from loggrove.session import materialize
 
@@ -22,7 +22,8 @@ def tally(docs: DataFrame, nodes: DataFrame, learner: TreeLearner) -> DataFrame:
     """The tally of the documents' lines in those of their trees that ``nodes`` has."""
     placed = match_lines(docs, nodes, learner, ["tokens"]).where(F.col("status") != NO_TREE)
     has_no_own_child = votes.leads_to_variable() | (F.col("depth") == F.col("last_depth"))
-    pooled = votes.pool_values(votes.visits(placed), has_no_own_child, learner.settings)
+    cast = votes.cast_votes(along_paths(placed))
+    pooled = votes.pool_values(cast, has_no_own_child, learner.settings)
     return votes.count_votes(pooled, learner.by, learner.settings)
 
 
@@ -35,8 +36,8 @@ def add_tallies(first: DataFrame, second: DataFrame) -> DataFrame:
 def unchanged_trees(tallies: DataFrame, nodes: DataFrame, learner: TreeLearner) -> DataFrame:
     """The recounted nodes of the trees whose tally proves that they keep their shape."""
     by = learner.by
-    summaries = votes.summarize_votes(votes.path_frequencies(tallies, by, learner.settings), by)
-    summaries = materialize(summaries)
+    counts = votes.with_line_counts(tallies, by)
+    summaries = materialize(votes.summarize_votes(counts, by, learner.settings))
     recounted = nodes_of(votes.decide_forks(summaries, by, learner.settings), by, learner.settings)
 
     both = recounted.select(*by, "path").unionByName(nodes.select(*by, "path"))

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loggrove.functions import paths
-from loggrove.operators.nodes import along_paths
 from loggrove.relational.joins import lookup_join
 from loggrove.session import materialize
 from loggrove.settings import Settings, is_frequent, keeps_values
@@ -17,13 +16,12 @@ _BUCKETS_PER_CHILD = 8
 _FINEST_SHARE = 1e-9
 
 
-def visits(placed: DataFrame, from_depth: Column | int = 0) -> DataFrame:
-    """One row per placed line and node on its way, with the ``segment`` it votes for there.
+def cast_votes(visited: DataFrame) -> DataFrame:
+    """Add the ``segment`` that each line votes for at each node ``along_paths``.
 
-    ``segment`` is null where the line has already ended.
+    It is null where the line has already ended.
     """
-    segment = paths.vote_segment(F.col("tokens"), F.col("depth"))
-    return along_paths(placed, from_depth).withColumn("segment", segment)
+    return visited.withColumn("segment", paths.vote_segment(F.col("tokens"), F.col("depth")))
 
 
 def leads_to_variable() -> Column:
@@ -54,24 +52,30 @@ def count_votes(visited: DataFrame, by: Sequence[str], settings: Settings) -> Da
     )
 
 
-def path_frequencies(votes: DataFrame, by: Sequence[str], settings: Settings) -> DataFrame:
-    """Add the node's ``line_count``, the value's share ``pf`` of it, and ``is_frequent``.
+def with_line_counts(votes: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add each node's ``line_count`` to its counted votes.
+
+    A node can have a different value on every line. Its total is therefore joined on, where a
+    window would gather all of them in one task.
+    """
+    votes, node = materialize(votes), [*by, "path"]
+    return lookup_join(votes, votes.groupBy(*node).agg(F.sum("n_votes").alias("line_count")), node)
+
+
+def path_frequencies(votes: DataFrame, settings: Settings) -> DataFrame:
+    """Add each value's share ``pf`` of its node's ``line_count``, and ``is_frequent``.
 
     A variable also counts the lines that ended in it, so the shares below one can sum to less
-    than 1. A node can have a different value on every line; its total is therefore joined on,
-    where a window would gather all of them in one task.
+    than 1.
     """
-    votes = materialize(votes)
-    node = [*by, "path"]
-    totals = votes.groupBy(*node).agg(F.sum("n_votes").alias("line_count"))
     n_votes, line_count = F.col("n_votes"), F.col("line_count")
     frequent = is_frequent(n_votes, line_count, settings.column("theta1"))
-    return lookup_join(votes, totals, node).withColumns(
+    return votes.withColumns(
         {"pf": n_votes / line_count, "is_frequent": frequent & F.col("segment").isNotNull()}
     )
 
 
-def summarize_votes(frequencies: DataFrame, by: Sequence[str]) -> DataFrame:
+def summarize_votes(votes: DataFrame, by: Sequence[str], settings: Settings) -> DataFrame:
     """One row per node: its vote totals, its few ``frequent`` values, and the two masses."""
 
     def votes_where(condition: Column) -> Column:
@@ -80,6 +84,7 @@ def summarize_votes(frequencies: DataFrame, by: Sequence[str]) -> DataFrame:
     value = F.struct("segment", F.col("n_votes").alias("line_count"))
     all_votes = votes_where(F.col("segment").isNotNull())
     frequent_votes = votes_where(F.col("is_frequent"))
+    frequencies = path_frequencies(votes, settings)
     return frequencies.groupBy(*by, "path", "depth", "line_count").agg(
         all_votes.alias("n_votes"),
         votes_where(F.col("segment") == paths.END).alias("n_end_votes"),
@@ -101,17 +106,19 @@ def is_certain(settings: Settings) -> Column:
     return no_buckets | (F.col("frequent_mass") <= lower_threshold)
 
 
+def makes_variable(settings: Settings) -> Column:
+    """Whether the votes in a summary are merged into one variable child."""
+    theta2, theta3 = settings.column("theta2"), settings.column("theta3")
+    keeps = keeps_values(F.size("frequent"), F.col("frequent_mass"), theta2, theta3)
+    return ~keeps & (F.col("n_votes") > 0)
+
+
 def decide_forks(summaries: DataFrame, by: Sequence[str], settings: Settings) -> DataFrame:
     """Give each node its frequent values as children, or one variable that takes all voters."""
-    keeps = keeps_values(
-        F.size("frequent"),
-        F.col("frequent_mass"),
-        settings.column("theta2"),
-        settings.column("theta3"),
-    )
     variable = F.struct(
         F.lit(paths.VARIABLE).alias("segment"), F.col("n_votes").alias("line_count")
     )
-    merges = ~keeps & (F.col("n_votes") > 0)
-    children = F.when(merges, F.array(variable)).otherwise(F.col("frequent")).alias("children")
-    return summaries.select(*by, "path", "depth", "line_count", "n_votes", children)
+    children = F.when(makes_variable(settings), F.array(variable)).otherwise(F.col("frequent"))
+    return summaries.select(
+        *by, "path", "depth", "line_count", "n_votes", children.alias("children")
+    )

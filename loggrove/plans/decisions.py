@@ -13,8 +13,7 @@ from loggrove.settings import TreeSettings
 
 def next_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines vote for each token at each node of every pod's tree."""
-    counts = diagnostics.vote_counts(documents(spark, data_dir), PER_POD)
-    return counts.select("pod_uid", "path", "token", "depth", "n_votes")
+    return path_frequency(spark, data_dir).drop("pf", "is_frequent")
 
 
 def path_frequency(spark: SparkSession, data_dir: str) -> DataFrame:

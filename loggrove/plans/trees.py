@@ -123,7 +123,7 @@ def merge_similar_branches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def node_numbering(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense ids for the nodes of every pod's tree, with parent and child ids."""
-    linked = _linked_nodes(spark, data_dir)
+    linked = reports.link_nodes(parser_tree_per_source(spark, data_dir), PER_POD.by)
     return linked.select("pod_uid", "path", "node_id", "parent_id", "child_ids")
 
 
@@ -141,7 +141,7 @@ def internal_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def node_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """A one-line label for every node of every pod's tree, leaves included."""
-    linked = _linked_nodes(spark, data_dir, "token", "line_count")
+    linked = reports.with_child_ids(parser_tree_per_source(spark, data_dir), PER_POD.by)
     return linked.select("pod_uid", "node_id", reports.node_label().alias("label"))
 
 
@@ -155,9 +155,3 @@ def export_parser_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each app's tree as one nested JSON document, for parsers outside Spark."""
     nodes = PER_APP.nodes(documents(spark, data_dir))
     return store_models(nodes, PER_APP.by, scratch_folder(spark, "models"))
-
-
-def _linked_nodes(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
-    nodes = parser_tree_per_source(spark, data_dir)
-    needed = nodes.select("pod_uid", "path", "parent_path", "depth", *keep)
-    return reports.link_nodes(needed, PER_POD.by)

@@ -7,7 +7,7 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loggrove.session import materialize
+from loggrove.session import materialize, materialize_as_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -30,7 +30,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
         steps.append(merges)
         moved = _relabel(_relabel(edges, "a", merges), "b", merges).where("a <> b")
-        edges = materialize(
+        edges = materialize_as_table(
             moved.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         )
 

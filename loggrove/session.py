@@ -95,3 +95,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once onto shared storage, where they outlive any executor."""
     checkpoint_root(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, for rows that one step of a loop hands to the next.
+
+    A checkpoint keeps its plan's size estimate, which every join multiplies. Over a few steps that
+    number grows to millions of digits and stalls planning. A written table has its true size.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "step")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)

@@ -143,6 +143,13 @@ def test_large_nodes_are_exact_although_their_drafts_err(spark, conf):
         assert_matches_brute_force(spark, messages, TreeSettings())
 
 
+def test_learning_without_any_draft_takes_a_scan_per_level(spark):
+    docs = docs_of(spark, ["a b c d e", "a b c x"])
+    with session_conf(spark, {SUBTREE_BYTES.key: 0}):
+        by_levels = rows(TreeLearner().nodes(docs))
+    assert by_levels == rows(TreeLearner().nodes(docs))
+
+
 def test_no_lines_give_a_lone_root_or_no_trees(spark):
     docs = docs_of(spark, [None])
     assert rows(TreeLearner().nodes(docs)) == [("", None, 0, "root", "", 0, None, False, False)]

@@ -34,6 +34,7 @@ def test_query_agrees_with_sql(spark, data_dir, name):
     ("name", "conf"),
     [
         ("parse_logs", {SUBTREE_BYTES.key: 400_000}),
+        ("path_frequency", {SUBTREE_BYTES.key: 100_000}),
         ("assemble_multiline_events", {SEQUENCE_ROWS.key: 700}),
         ("node_numbering", {SEQUENCE_ROWS.key: 120}),
         ("stream_node_counts", {BROADCAST_BYTES.key: 0, PAGE_BYTES.key: 9000}),
