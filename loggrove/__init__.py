@@ -1,6 +1,7 @@
 """Learn parser trees from logs on Spark, and use them to parse, profile and monitor the logs."""
 
 from loggrove.functions.tokens import ISO_TIMESTAMP, Tokenizer
+from loggrove.jobs.stored_trees import read_trees, write_trees
 from loggrove.operators.learning import TreeLearner
 from loggrove.operators.matching import match_lines
 from loggrove.operators.parsing import parse_lines
@@ -26,5 +27,7 @@ __all__ = [
     "level_report",
     "match_lines",
     "parse_lines",
+    "read_trees",
     "with_origin",
+    "write_trees",
 ]

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from loggrove.functions.tokens import Tokenizer
 from loggrove.jobs.exports import learn_from_exports, validate_lines
 from loggrove.jobs.report import Source, report_selection
+from loggrove.jobs.stored_trees import read_trees, write_trees
 from loggrove.operators.learning import TreeLearner
 from loggrove.operators.matching import match_lines
 from loggrove.operators.parsing import parse_lines
@@ -41,7 +42,8 @@ def _report(args: argparse.Namespace) -> None:
 
 def _learn(args: argparse.Namespace) -> None:
     """Learn one tree per group and store the node table."""
-    _store(_learner(args).nodes(_documents(args)), args.output)
+    learner = _learner(args)
+    write_trees(learner.nodes(_documents(args)), learner, args.output)
 
 
 def _parse(args: argparse.Namespace) -> None:
@@ -50,10 +52,10 @@ def _parse(args: argparse.Namespace) -> None:
 
 
 def _match(args: argparse.Namespace) -> None:
-    """Check lines against stored trees, under the options that the trees were learned with."""
+    """Check lines against stored trees, with the tokenizer that the trees were learned with."""
     docs = _documents(args)
-    nodes = StoredTable(docs.sparkSession, args.trees).read()
-    _store(match_lines(docs, nodes, _learner(args), args.keep), args.output)
+    nodes, learner = read_trees(docs.sparkSession, args.trees)
+    _store(match_lines(docs, nodes, learner, args.keep), args.output)
 
 
 def _validate_exports(args: argparse.Namespace) -> None:
@@ -84,8 +86,7 @@ def _list(args: argparse.Namespace) -> None:
 
 
 def _store(rows: DataFrame, folder: str) -> None:
-    version = StoredTable(rows.sparkSession, folder).replace(rows)
-    print(f"Stored version {version} of {folder}")
+    StoredTable(rows.sparkSession, folder).replace(rows)
 
 
 def _source(args: argparse.Namespace) -> Source:
@@ -165,6 +166,7 @@ def _parser() -> argparse.ArgumentParser:
     parse, match = add("parse", _parse), add("match", _match)
     for command in (report, learn, parse, match):
         _add_source(command)
+    for command in (report, learn, parse):
         _add_learning(command)
     for command in (learn, parse, match):
         command.add_argument(

@@ -2,35 +2,30 @@
 
 from __future__ import annotations
 
-import json
-from dataclasses import asdict, replace
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loggrove.functions import paths
-from loggrove.functions.tokens import Tokenizer
+from loggrove.jobs.stored_trees import learner_of, tag_with_learner
 from loggrove.operators.learning import TreeLearner
 from loggrove.operators.nodes import forks_of, nodes_of
-from loggrove.settings import TreeSettings
 from loggrove.sources.tables import StoredTable
 
 
 class ResumableBuild:
     """Grows trees a few levels per step, and commits each step to a folder.
 
-    A step stores where its lines got to, then the nodes of its levels, each under the depth it
-    reached as version. It counts as finished once the nodes are committed; whatever a stopped
-    step left behind is never read. Longer steps read and write the lines less often, and shorter
-    ones lose less work in a stop.
+    A step stores where its lines got to, then the nodes of its levels, each with the depth it
+    reached as version. A write that was cut short is never read. Longer steps read and write the
+    lines less often, and shorter ones lose less work in a stop.
     """
 
     def __init__(self, spark: SparkSession, folder: str, levels_per_step: int = 3) -> None:
         if levels_per_step < 1:
             raise ValueError("A step must cover at least one level")
-        self._spark = spark
         self._levels_per_step = levels_per_step
-        self._runs = StoredTable(spark, f"{folder}/runs", "text")
         self._lines = StoredTable(spark, f"{folder}/lines")
         self._levels = StoredTable(spark, f"{folder}/levels")
 
@@ -38,21 +33,17 @@ class ResumableBuild:
         """Begin a build, and stop early once the depth ``stop_after`` is stored."""
         if self._lines.version() is not None:
             raise FileExistsError(f"{self._lines.folder} holds the progress of another build")
-        self._begin_run(learner)
-        self._grow(learner, learner.at_roots(docs), 0, stop_after)
+        self._grow(learner, learner.at_roots(docs), 0, stop_after, run_no=1)
 
     def resume(self, stop_after: int | None = None) -> None:
         """Go on from the stored progress alone; the source is not needed any more."""
-        reached = self._lines.live_commits()[-1].version
-        stored = json.loads(self._runs.read().first()[0])
-        learner = TreeLearner(
-            stored["by"], TreeSettings(**stored["settings"]), Tokenizer(**stored["tokenizer"])
-        )
-        self._begin_run(learner)
-        if self.finished_depth() != reached:
-            self._store_levels(learner, self.finished_depth() or 0, reached)
+        learner = learner_of(self._lines.read())
+        reached, finished = self._lines.version(), self.finished_depth()
+        run_no = 2 if finished is None else self.nodes().agg(F.max("run_no")).first()[0] + 1
+        if finished != reached:
+            self._store_levels(learner, reached, run_no)
         if reached < learner.settings.max_levels:
-            self._grow(learner, self._open_lines(reached), reached, stop_after)
+            self._grow(learner, self._open_lines(), reached, stop_after, run_no)
 
     def finished_depth(self) -> int | None:
         """The deepest level that is stored, or ``None`` before the first step."""
@@ -62,33 +53,28 @@ class ResumableBuild:
         """The nodes of the finished levels, each with the ``run_no`` that stored it."""
         return self._levels.read()
 
-    def _begin_run(self, learner: TreeLearner) -> None:
-        description = self._spark.range(1, numPartitions=1).select(
-            F.lit(json.dumps(asdict(learner)))
-        )
-        self._runs.replace(description)
-
     def _grow(
-        self, learner: TreeLearner, lines: DataFrame, depth: int, stop_after: int | None
+        self, learner: TreeLearner, lines: DataFrame, depth: int, stop: int | None, run_no: int
     ) -> None:
         limit = learner.settings.max_levels
-        last = limit if stop_after is None else max(depth, min(limit, stop_after))
+        last = limit if stop is None else max(depth, min(limit, stop))
+        carried = lines.drop("path", "depth").columns
         for target in [*range(depth + self._levels_per_step, last, self._levels_per_step), last]:
             step = replace(learner, settings=replace(learner.settings, max_levels=target))
-            carried = [name for name in lines.columns if name not in ("path", "depth")]
-            placed = step.advance(lines, carried)
             is_open = (F.col("depth") == target) & ~F.col("path").endswith(paths.END)
-            message = F.when(is_open & F.lit(target < limit), F.col("message"))
-            self._lines.replace(placed.withColumn("message", message), target)
-            self._store_levels(learner, depth, target)
-            lines, depth = self._open_lines(target), target
-
-    def _store_levels(self, learner: TreeLearner, depth: int, target: int) -> None:
-        forks = forks_of(self._lines.read(target), learner.by, depth)
-        nodes = nodes_of(forks, learner.by, learner.settings)
-        if self.finished_depth() is not None:
-            nodes = nodes.where(F.col("depth") > depth)
-        self._levels.append(nodes.withColumn("run_no", F.lit(self._runs.next_version())), target)
-
-    def _open_lines(self, depth: int) -> DataFrame:
-        return self._lines.read(depth).where("message IS NOT NULL").drop("is_matched")
+            still_needed = F.when(is_open & F.lit(target < limit), F.col("message"))
+            placed = step.advance(lines, carried).withColumn("message", still_needed)
+            self._lines.replace(tag_with_learner(placed, learner), target)
+            self._store_levels(learner, target, run_no)
+            lines = self._open_lines()
+
+    def _store_levels(self, learner: TreeLearner, target: int, run_no: int) -> None:
+        finished = self.finished_depth()
+        forks = forks_of(self._lines.read(), learner.by, from_depth=finished or 0)
+        nodes = nodes_of(forks, learner.by, learner.settings).withColumn("run_no", F.lit(run_no))
+        if finished is not None:
+            nodes = nodes.where(F.col("depth") > finished)
+        self._levels.append(tag_with_learner(nodes, learner), target)
+
+    def _open_lines(self) -> DataFrame:
+        return self._lines.read().where("message IS NOT NULL").drop("is_matched")

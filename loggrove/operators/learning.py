@@ -37,7 +37,7 @@ class TreeLearner:
     """Learns one tree from the ``message`` column for each value of the columns ``by``.
 
     Attributes:
-        by: The columns that tell trees apart; null is a value like any other.
+        by: The top-level columns that tell trees apart; null is a value like any other.
         settings: Thresholds and depth limit.
         tokenizer: How messages are split.
         strict: Fail on a document without a message instead of leaving it out.
@@ -86,7 +86,8 @@ class TreeLearner:
             raise ValueError(f"Rename the columns {sorted(reserved)}: the result uses these names")
         return with_messages(docs, self.strict).select(
             *(name for name in wanted if name != "tokens"),
-            F.lit(paths.ROOT).alias("path"),
+            # The root's empty path. As a literal it would turn joins on it into nested loops.
+            F.substring("message", 1, 0).alias("path"),
             F.lit(0).alias("depth"),
         )
 

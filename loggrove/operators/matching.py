@@ -26,8 +26,11 @@ def match_lines(
     * ``path`` and ``depth``: the last node reached, null without a tree;
     * ``fail_depth`` and ``fail_token``: for a mismatch, the vote that found no child.
     """
-    by = learner.by
-    lines = learner.at_roots(docs, keep)
+    by, lines = learner.by, learner.at_roots(docs, keep)
+    if not by:
+        # A lone tree is keyed by its root, as a join needs some key to be split on.
+        key = {"_root": paths.ancestor(F.col("path"), F.lit(0))}
+        by, lines, nodes = list(key), lines.withColumns(key), nodes.withColumns(key)
     if lines.isStreaming:
         # A stream cannot be counted, so the trees that were hot in learning are taken to stay so.
         loads = nodes.where("depth = 0").select(*by, F.col("line_count").alias("load"))
@@ -41,7 +44,7 @@ def match_lines(
     fails = has_tree & ~fits
     failing_vote = F.coalesce(F.get("tokens", depth), F.lit(paths.END_TOKEN))
     return walked.select(
-        *dict.fromkeys([*by, *keep]),
+        *dict.fromkeys([*learner.by, *keep]),
         F.when(fits, MATCHED).when(has_tree, MISMATCH).otherwise(NO_TREE).alias("status"),
         F.when(has_tree, F.col("path")).alias("path"),
         F.when(has_tree, depth).alias("depth"),

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loggrove.functions import paths
-from loggrove.relational.joins import join_on, salted_join, total_bytes
+from loggrove.relational.joins import HotKeys, join_on, total_bytes
 from loggrove.session import BROADCAST_BYTES, PAGE_BYTES, materialize
 
 _ALL_LEVELS = 1 << 30
@@ -43,13 +43,15 @@ def descend(
     if lines.isStreaming or height <= bottom:
         pages = materialize(pages)
 
+    hot_keys = HotKeys(loads) if total > BROADCAST_BYTES.of(spark) else None
     lines = lines.withColumn("at_fork", F.lit(False))
     n_steps = min(height, bottom + 1 - top)
-    for _ in range(top // height, bottom // height + 1):
-        if total <= BROADCAST_BYTES.of(spark):
-            paged = join_on(lines, F.broadcast(pages), [*by, "path"], "left")
+    for band in range(top // height, bottom // height + 1):
+        of_band = pages.where(F.floor(F.col("_node.depth") / height) == band)
+        if hot_keys:
+            paged = hot_keys.join(lines, of_band, [*by, "path"], "left")
         else:
-            paged = salted_join(lines, pages, [*by, "path"], "left", loads)
+            paged = join_on(lines, F.broadcast(of_band), [*by, "path"], "left")
         lines, tokens = _walk(paged.withColumn("tokens", tokens), n_steps), F.col("tokens")
     return lines
 

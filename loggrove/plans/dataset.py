@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loggrove.functions.times import instant
+from loggrove.jobs.stored_trees import read_trees, write_trees
 from loggrove.operators.learning import TreeLearner
 from loggrove.operators.parsing import parse_lines
 from loggrove.session import scratch_folder
@@ -64,9 +65,16 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     return StoredTable(rows.sparkSession, scratch_folder(rows.sparkSession, name)).publish(rows)
 
 
+def stored_app_trees(docs: DataFrame) -> DataFrame:
+    """Store the documents' per-app trees in a new folder on shared storage, and read them back."""
+    folder = scratch_folder(docs.sparkSession, "trees")
+    write_trees(PER_APP.nodes(docs), PER_APP, folder)
+    nodes, _ = read_trees(docs.sparkSession, folder)
+    return nodes
+
+
 def first_week_trees(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The stored per-app trees of the first week, and all other documents."""
     docs = documents(spark, data_dir)
     is_early = F.col("ts") < instant(SECOND_WEEK)
-    nodes = stored(PER_APP.nodes(docs.where(is_early)), "trees")
-    return nodes, docs.where(F.col("ts").isNull() | ~is_early)
+    return stored_app_trees(docs.where(is_early)), docs.where(F.col("ts").isNull() | ~is_early)

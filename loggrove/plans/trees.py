@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from loggrove.functions.times import instant
 from loggrove.functions.tokens import ASCII_WHITESPACE, ISO_TIMESTAMP, Tokenizer
-from loggrove.jobs.refresh import TreeStore
 from loggrove.jobs.report import report_selection, store_models, store_reports
 from loggrove.jobs.requests import serve_requests
 from loggrove.jobs.resumable import ResumableBuild
+from loggrove.jobs.stored_trees import TreeStore
 from loggrove.operators import reports, variants
 from loggrove.operators.learning import TreeLearner
 from loggrove.operators.merging import merge_branches
@@ -24,7 +24,7 @@ from loggrove.plans.dataset import (
     SCHEMAS,
     WATCHED_POD,
     documents,
-    stored,
+    stored_app_trees,
     table,
 )
 from loggrove.session import scratch_folder
@@ -55,7 +55,7 @@ def parser_tree_per_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tree_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """A tree for every app, as read back from storage."""
-    return stored(PER_APP.nodes(documents(spark, data_dir)), "trees")
+    return stored_app_trees(documents(spark, data_dir))
 
 
 def requested_trees(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,35 +59,41 @@ def lookup_join(
 
 
 def salted_join(
-    rows: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    loads: DataFrame | None = None,
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """A shuffle join that spreads a hot key's ``rows`` over many tasks and copies its ``table``.
+    """A shuffle join that counts the keys of ``rows`` first, and splits the hot ones."""
+    return HotKeys(rows.select(*keys, F.lit(1).alias("load"))).join(rows, table, keys, how)
+
+
+class HotKeys:
+    """Which keys hold too much of a join's load for one task, and into how many parts they go.
 
-    ``loads`` gives the relative ``load`` for values of some of the keys; by default the rows are
-    counted. A row's salt comes from its content, so a retried task sends it the same way.
+    ``loads`` has some or all of the join's key columns, and a relative ``load``. Keys are judged
+    by hash bucket, which keeps the measurement small however many there are.
     """
-    if loads is None:
-        loads = rows.select(*keys, F.lit(1).alias("load"))
-    n_shards = shuffle_partitions(rows.sparkSession) * _SHARDS_PER_PARTITION
-    n_buckets = F.lit(n_shards * _BUCKETS_PER_SHARD)
-    bucket = F.pmod(key_hash(loads.drop("load").columns), n_buckets)
-
-    # Shares sum to one, so fewer buckets than shards are hot, and they can always be broadcast.
-    loads = materialize(loads.groupBy(bucket.alias("_bucket")).agg(F.sum("load").alias("load")))
-    total = loads.agg(F.sum("load")).first()[0] or 1
-    shards = F.ceil(F.col("load") / total * n_shards).alias("_n_salts")
-    hot = F.broadcast(loads.select("_bucket", shards).where("_n_salts > 1"))
-
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        sized = side.withColumn("_bucket", bucket).join(hot, "_bucket", "left")
-        return sized.withColumn("_salt", salt).drop("_bucket", "_n_salts")
 
-    n_salts = F.coalesce("_n_salts", F.lit(1))
-    content = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
-    scattered = salted(rows, F.pmod(F.xxhash64(*content), n_salts))
-    copied = salted(table, F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return join_on(scattered, copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    def __init__(self, loads: DataFrame) -> None:
+        n_shards = shuffle_partitions(loads.sparkSession) * _SHARDS_PER_PARTITION
+        n_buckets = F.lit(n_shards * _BUCKETS_PER_SHARD)
+        self._bucket = F.pmod(key_hash(loads.drop("load").columns), n_buckets).alias("_bucket")
+        buckets = materialize(loads.groupBy(self._bucket).agg(F.sum("load").alias("load")))
+        total = buckets.agg(F.sum("load")).first()[0] or 1
+
+        # Shares sum to one, so fewer buckets than shards are hot: few enough to broadcast.
+        n_salts = F.ceil(F.col("load") / total * n_shards).alias("_n_salts")
+        self._hot = F.broadcast(buckets.select("_bucket", n_salts).where("_n_salts > 1"))
+
+    def join(self, rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+        """Spread a hot key's ``rows`` over its parts, and copy its ``table`` rows to all of them.
+
+        A row's salt comes from its content, so a retried task sends it the same way.
+        """
+        n_salts = F.coalesce("_n_salts", F.lit(1))
+        content = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
+        spread = self._salted(rows, F.pmod(F.xxhash64(*content), n_salts))
+        copied = self._salted(table, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+        return join_on(spread, copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+    def _salted(self, side: DataFrame, salt: Column) -> DataFrame:
+        sized = side.select("*", self._bucket).join(self._hot, "_bucket", "left")
+        return sized.withColumn("_salt", salt).drop("_bucket", "_n_salts")

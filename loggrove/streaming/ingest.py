@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,7 +54,8 @@ class LineDeduplication(AppendingJob):
     def __init__(self, docs: DataFrame, folder: str, forget_after: str | None = None) -> None:
         # JSON keeps nulls and field borders apart; times go in as text to keep their microseconds.
         identity = F.to_json(F.array(*(F.col(name).cast("string") for name in LINE_IDENTITY)))
-        keyed = docs.withColumn("digest", F.unhex(F.sha2(identity, 256)))
+        digest = F.unhex(F.sha2(identity, 256)).alias("digest")
+        keyed = _thin_copies(docs.select(*LINE_IDENTITY, "log_id", "ingested_at", digest))
         if forget_after is None:
             unique = keyed.dropDuplicates(["digest"])
         else:
@@ -58,3 +63,17 @@ class LineDeduplication(AppendingJob):
             watermarked = timed.withWatermark("arrival", forget_after)
             unique = watermarked.dropDuplicatesWithinWatermark(["digest"])
         super().__init__(unique.select(*LINE_IDENTITY, "log_id"), folder)
+
+
+def _thin_copies(keyed: DataFrame) -> DataFrame:
+    """Keep one row per digest in each Arrow batch.
+
+    Streaming deduplication has no map-side step, so a flood of copies would reach one task.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            digests = batch["digest"]
+            yield batch.take(pc.index_in(digests.unique(), digests))
+
+    return keyed.mapInArrow(thin, keyed.schema)

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import contextlib
 import os
 from pathlib import Path
 
@@ -18,18 +19,22 @@ pytest.register_assert_rewrite("tests.helpers")
 
 
 @pytest.fixture(scope="session")
-def spark():
-    """A session whose time zone skips an hour within the data, which no result may show."""
-    session = create_session(
-        "local[4]",
-        **{
-            "spark.sql.shuffle.partitions": "4",
-            "spark.sql.session.timeZone": "America/New_York",
-            "spark.driver.memory": "4g",
-            "spark.ui.showConsoleProgress": "false",
-            "spark.log.level": "ERROR",
-        },
-    )
+def spark(tmp_path_factory):
+    """A session that is as unhelpful as a cluster can be.
+
+    Its time zone skips an hour within the data, and its workers cannot import this package.
+    """
+    conf = {
+        "spark.sql.shuffle.partitions": "4",
+        "spark.sql.session.timeZone": "America/New_York",
+        "spark.driver.memory": "4g",
+        "spark.buffer.pageSize": "2m",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.log.level": "ERROR",
+    }
+    with contextlib.chdir(tmp_path_factory.mktemp("session")):
+        session = create_session("local[4]", **conf)
     yield session
     session.stop()
 

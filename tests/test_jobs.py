@@ -5,9 +5,9 @@ import pytest
 from loggrove import ExportSource, StoredTable, Tokenizer, TreeLearner, TreeSettings
 from loggrove.cli import main
 from loggrove.jobs.exports import BadExportError, DocumentStore, validate_lines
-from loggrove.jobs.refresh import TreeStore
 from loggrove.jobs.requests import requested_tree, serve_requests
 from loggrove.jobs.resumable import ResumableBuild
+from loggrove.jobs.stored_trees import TreeStore
 from loggrove.plans import trees_sql
 from loggrove.plans.dataset import SCHEMAS, WATCHED_POD, documents
 from tests.helpers import docs_of, frame, rows, sql, write_exports
@@ -101,9 +101,10 @@ def test_the_report_command_prints_and_stores_the_tree(spark, small_dir, tmp_pat
 
 def test_learn_parse_and_match_commands_agree(spark, small_dir, tmp_path):
     source = f"{small_dir}/log_docs.parquet"
-    common = [source, "--by", "team=kubernetes.namespace", "--theta2", "0.7"]
-    main(["learn", *common, "--output", f"{tmp_path}/trees"])
-    main(["parse", *common, "--output", f"{tmp_path}/parsed"])
+    common = [source, "--by", "team=kubernetes.namespace"]
+    learning = ["--theta2", "0.7", "--max-levels", "6", "--delimiters", " ="]
+    main(["learn", *common, *learning, "--output", f"{tmp_path}/trees"])
+    main(["parse", *common, *learning, "--output", f"{tmp_path}/parsed"])
     main(["match", *common, "--trees", f"{tmp_path}/trees", "--output", f"{tmp_path}/verdicts"])
     parsed = rows(read(spark, tmp_path / "parsed"), "log_id", "team", "template", "is_matched")
     verdicts = read(spark, tmp_path / "verdicts")

@@ -58,6 +58,7 @@ def test_walks_match_brute_force(spark, conf, by):
     with session_conf(spark, conf):
         nodes = learner.nodes(docs_of(spark, old))
         verdicts = match_lines(docs_of(spark, new), nodes, learner, ["log_id"])
+    assert "NestedLoop" not in plan_of(verdicts)
     assert rows(verdicts.selectExpr("log_id", "path", "status = 'matched'")) == [
         (n, *brute_force.walk(trees[doc["app"]], doc["message"])) for n, doc in enumerate(new)
     ]
