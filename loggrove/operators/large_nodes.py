@@ -15,12 +15,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loggrove.functions import paths
 from loggrove.operators import votes
 from loggrove.operators.nodes import along_paths, roll_up
 from loggrove.operators.routing import descend, is_finished
 from loggrove.operators.small_nodes import SmallNodes
-from loggrove.relational.joins import join_on
+from loggrove.relational.joins import join_on, lookup_join, union_all
 from loggrove.session import SUBTREE_BYTES, materialize, materialize_as_table
 from loggrove.settings import Settings
 
@@ -68,25 +67,31 @@ def scan_large_nodes(
     forks = materialize(_exact_forks(drafted, subtree, settings))
 
     # Lines that ended in an undecided variable stay open with it, as they belong to its count.
-    max_levels = settings.column("max_levels")
-    at_leaf = (F.col("depth") >= max_levels) | F.col("path").endswith(paths.END)
-    is_open = ~at_leaf & ~F.col("at_fork")
+    misjudged = materialize(_misjudged_subtrees(forks, subtree, settings))
+    is_open = votes.can_fork(settings) & ~F.col("at_fork")
     result = [*keep, "path", "depth", "is_matched"]
     others = [name for name in line_columns if name not in result]
-    while_open = [F.when(is_open, F.col(name)).alias(name) for name in others]
-    moved = materialize_as_table(
-        descend(lines, forks, subtree, tokens, loads)
-        .withColumn("is_matched", is_finished(max_levels))
-        .select(*result, "_top_depth", is_open.alias("_is_open"), *while_open)
+    moved = (
+        descend(lookup_join(lines, misjudged, subtree, "left"), forks, subtree, tokens, loads)
+        .withColumns({"is_matched": is_finished(settings), "_is_open": is_open})
+        .withColumns({name: F.when(is_open, F.col(name)) for name in others})
+        .select(*result, *others, "_top_depth", "_is_open", "_is_misjudged")
     )
 
-    voted = forks.where("n_votes > 0 OR depth = 0").drop("_top")
-    reached = roll_up(moved, by).select(*by, "path")
+    # Under a draft that was right no line stays open, so those lines walk again only on demand.
+    rewalked = moved.where(F.col("_is_misjudged") & F.lit(not misjudged.isEmpty()))
+    rewalked = materialize_as_table(rewalked)
+    moved = moved.where("_is_misjudged IS NULL").unionByName(rewalked)
+    reached = roll_up(rewalked, by).select(*by, "path")
+    in_tree = [
+        join_on(forks, misjudged, subtree, "left_anti"),
+        join_on(forks, reached, [*by, "path"], "left_semi"),
+    ]
     return Scan(
-        forks=join_on(voted, reached, [*by, "path"], "left_semi"),
+        forks=union_all(in_tree).where("n_votes > 0 OR depth = 0").drop("_top"),
         visited=along_paths(moved, F.col("_top_depth")).where("depth < last_depth OR NOT _is_open"),
         placed=moved.where("NOT _is_open").select(*result),
-        open_lines=moved.where("_is_open").select(*line_columns),
+        open_lines=rewalked.where("_is_open").select(*line_columns),
     )
 
 
@@ -103,3 +108,14 @@ def _exact_forks(drafted: DataFrame, by: Sequence[str], settings: Settings) -> D
     counts = votes.with_line_counts(votes.count_votes(pooled, by, settings), by)
     summaries = votes.summarize_votes(counts, by, settings).where(votes.is_certain(settings))
     return votes.decide_forks(summaries, by, settings)
+
+
+def _misjudged_subtrees(forks: DataFrame, subtree: Sequence[str], settings: Settings) -> DataFrame:
+    """The subtrees with a child that has no fork yet, or with a fork that is nobody's child."""
+    children = forks.withColumn("segment", F.explode("children.segment")).withColumns(
+        {"path": F.concat("path", "segment"), "depth": F.col("depth") + 1}
+    )
+    needed = children.where(votes.can_fork(settings)).select(*subtree, "path")
+    decided = forks.where("path <> _top").select(*subtree, "path")
+    unpaired = needed.unionByName(decided).groupBy(*subtree, "path").count().where("count = 1")
+    return unpaired.select(*subtree, F.lit(True).alias("_is_misjudged")).distinct()

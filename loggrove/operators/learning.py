@@ -109,18 +109,20 @@ class TreeLearner:
         node = [*self.by, "path"]
         load = F.sum(F.octet_length("message") + _LINE_OVERHEAD_BYTES).alias("_load")
         is_large = F.col("_load") > SUBTREE_BYTES.of(lines.sparkSession)
+        load_if_small = F.when(~is_large, F.col("_load"))
 
         scans, small_lines, small_load = [], [], 0
         while True:
             loads = materialize(lines.groupBy(*node).agg(load))
-            totals = dict(loads.groupBy(is_large).sum("_load").collect())
-            small_load += totals.get(False, 0)
-            if True not in totals:
+            n_large, rest = loads.agg(F.count_if(is_large), F.sum(load_if_small)).first()
+            small_load += rest or 0
+            if not n_large:
                 lines = union_all([*small_lines, lines])
                 return scans, SmallNodes(lines, self.by, tokens, self.settings, small_load)
             large = loads.where(is_large)
             sized = lookup_join(lines, large, node, "left")
-            small_lines.append(sized.where("_load IS NULL").drop("_load"))
+            if rest:
+                small_lines.append(sized.where("_load IS NULL").drop("_load"))
             scan = scan_large_nodes(sized.where(is_large), large, tokens, self.settings, keep)
             scans.append(scan)
             lines = scan.open_lines

@@ -39,7 +39,7 @@ def match_lines(
     walked = descend(lines, children_of(nodes, by), by, learner.tokenizer.tokens(), loads)
 
     depth = F.col("depth")
-    fits = is_finished(learner.settings.column("max_levels"))
+    fits = is_finished(learner.settings)
     has_tree = fits | F.col("at_fork") | (depth > 0)
     fails = has_tree & ~fits
     failing_vote = F.coalesce(F.get("tokens", depth), F.lit(paths.END_TOKEN))

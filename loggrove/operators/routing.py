@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from loggrove.functions import paths
 from loggrove.relational.joins import HotKeys, join_on, total_bytes
 from loggrove.session import BROADCAST_BYTES, PAGE_BYTES, materialize
+from loggrove.settings import Settings
 
 _ALL_LEVELS = 1 << 30
 
@@ -56,9 +57,9 @@ def descend(
     return lines
 
 
-def is_finished(max_levels: Column) -> Column:
+def is_finished(settings: Settings) -> Column:
     """Whether a placed line has no vote left: it has ended or reached the depth limit."""
-    return (F.size("tokens") < F.col("depth")) | (F.col("depth") >= max_levels)
+    return (F.size("tokens") < F.col("depth")) | (F.col("depth") >= settings.column("max_levels"))
 
 
 def _page_key(height: int) -> Column:
@@ -135,6 +136,10 @@ def _walk(paged: DataFrame, n_steps: int) -> DataFrame:
     step = F.explode(F.array(child_no))
     for _ in range(n_steps):
         paged = paged.withColumn("_child_no", step).withColumn("_node", next_node)
+
+    # One more generator keeps later expressions from merging with the walk. If one of them had no
+    # generated code, the whole page would be copied into every row on the way to it.
+    paged = paged.withColumn("_node", F.explode(F.array(node)))
     reached = {
         "path": F.coalesce(node.path, "path"),
         "depth": F.coalesce(node.depth, "depth"),

@@ -24,6 +24,11 @@ def cast_votes(visited: DataFrame) -> DataFrame:
     return visited.withColumn("segment", paths.vote_segment(F.col("tokens"), F.col("depth")))
 
 
+def can_fork(settings: Settings) -> Column:
+    """Whether lines vote at a node: it is neither an end nor at the depth limit."""
+    return (F.col("depth") < settings.column("max_levels")) & ~F.col("path").endswith(paths.END)
+
+
 def leads_to_variable() -> Column:
     """Whether a visiting line goes on to a variable child."""
     return F.col("last_path").startswith(F.concat("path", F.lit(paths.VARIABLE)))
@@ -43,11 +48,10 @@ def pool_values(visited: DataFrame, condition: Column, settings: Settings) -> Da
 
 def count_votes(visited: DataFrame, by: Sequence[str], settings: Settings) -> DataFrame:
     """``n_votes`` per node and voted ``segment``; a null segment counts lines without a vote."""
-    depth = F.col("depth")
-    can_fork = (depth < settings.column("max_levels")) & ~F.col("path").endswith(paths.END)
+    takes_votes = can_fork(settings)
     return (
-        visited.where(can_fork | (depth == 0))
-        .groupBy(*by, "path", "depth", F.when(can_fork, F.col("segment")).alias("segment"))
+        visited.where(takes_votes | (F.col("depth") == 0))
+        .groupBy(*by, "path", "depth", F.when(takes_votes, F.col("segment")).alias("segment"))
         .agg(F.count("*").alias("n_votes"))
     )
 

@@ -1,10 +1,13 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from loggrove import TreeLearner, match_lines
+from loggrove import TreeLearner, TreeSettings, match_lines
+from loggrove.functions import paths
 from loggrove.session import BROADCAST_BYTES, PAGE_BYTES, session_conf
 from tests import brute_force
 from tests.helpers import docs_of, plan_of, rows
@@ -28,6 +31,18 @@ def test_verdicts(spark):
     assert plan_of(verdicts).count(") BroadcastHashJoin") == 1
 
 
+def test_the_walk_compiles_to_small_methods_and_keeps_its_page(spark, capsys):
+    docs = docs_of(spark, ["w " * 40])
+    learner = TreeLearner(["app"], TreeSettings(max_levels=32))
+    with session_conf(spark, {"spark.sql.adaptive.enabled": "false"}):
+        verdicts = match_lines(docs, learner.nodes(docs), learner, ["tokens"])
+        interpreted = verdicts.select(paths.variable_values(F.col("path"), F.col("tokens")))
+        interpreted.explain(mode="codegen")
+    method_sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, method_sizes)) < 8000
+    assert "_children" not in plan_of(interpreted).strip().split("\n\n")[-1]
+
+
 def test_without_any_tree(spark):
     nodes = PER_APP.nodes(docs_of(spark, []))
     assert rows(match_lines(docs_of(spark, ["a"]), nodes, PER_APP), "status") == [("no_tree",)]
