@@ -40,12 +40,11 @@ def slot_values(parsed: DataFrame) -> DataFrame:
 
 def type_profile(parsed: DataFrame) -> DataFrame:
     """The narrowest ``value_type`` that fits all of a slot's values, with counts and lengths."""
-    fitting = [F.when(F.bool_and(_fits(pattern)), name) for name, pattern in VALUE_TYPES.items()]
     return (
         _value_counts(parsed)
         .groupBy(*SLOT)
         .agg(
-            F.coalesce(*fitting, F.lit("text")).alias("value_type"),
+            _narrowest_type(),
             F.sum("n_lines").alias("n_values"),
             F.count("*").alias("n_distinct"),
             F.min(F.length("slot_value")).alias("min_length"),
@@ -85,6 +84,25 @@ def new_values(parsed: DataFrame, since: datetime, max_known: int = 20) -> DataF
     return novel.select(*SLOT, "slot_value", "n_known", "n_lines", "first_ts")
 
 
+def type_violations(parsed: DataFrame, since: datetime, min_values: int = 20) -> DataFrame:
+    """Values from ``since`` on that do not fit the type of all their slot's earlier values.
+
+    A variable accepts any token, so an error text in place of a latency still matches its
+    template. Slots with fewer than ``min_values`` earlier values have no settled type.
+    """
+    values = materialize(slot_values(parsed).select("log_id", "ts", *SLOT, "slot_value"))
+    is_early = F.col("ts") < instant(since)
+    types = (
+        values.where(is_early)
+        .groupBy(*SLOT)
+        .agg(_narrowest_type(), F.count("*").alias("n_known"))
+        .where((F.col("value_type") != "text") & (F.col("n_known") >= min_values))
+    )
+    checks = [F.when(F.col("value_type") == name, _fits(VALUE_TYPES[name])) for name in VALUE_TYPES]
+    violations = lookup_join(values.where(~is_early), types, SLOT).where(~F.coalesce(*checks))
+    return violations.select("log_id", *SLOT, "slot_value", "value_type")
+
+
 def numeric_outliers(parsed: DataFrame, min_values: int = 20, fence: int = 3) -> DataFrame:
     """Values of numeric slots that lie over ``fence`` interquartile ranges outside the quartiles.
 
@@ -171,5 +189,10 @@ def _fits(pattern: str) -> Column:
     return F.col("slot_value").rlike(rf"\A(?:{pattern})\z")
 
 
+def _narrowest_type() -> Column:
+    fitting = [F.when(F.bool_and(_fits(pattern)), name) for name, pattern in VALUE_TYPES.items()]
+    return F.coalesce(*fitting, F.lit("text")).alias("value_type")
+
+
 def _number(data_type: str) -> Column:
     return F.when(_fits(NUMBER), F.col("slot_value").try_cast(data_type))

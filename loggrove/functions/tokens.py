@@ -39,6 +39,16 @@ class Tokenizer:
         if not self.delimiters:
             raise ValueError("A tokenizer needs at least one delimiter")
 
+    @property
+    def delimiter_class(self) -> str:
+        """A regular expression for one delimiter."""
+        return f"[{_class_members(self.delimiters)}]"
+
+    @property
+    def token_class(self) -> str:
+        """A regular expression for one character of a token."""
+        return f"[^{_class_members(self.delimiters)}]"
+
     def strip(self, message: str = "message") -> Column:
         """The text of the column ``message`` without its prefix and the deleted characters."""
         text = F.col(message)
@@ -54,14 +64,11 @@ class Tokenizer:
         A leading delimiter gives a leading empty token, which keeps ``/var`` apart from ``var``.
         Empty text gives one empty token, and delimiters alone give no token.
         """
-        members = _class_members(self.delimiters)
-        word = f"[^{members}]+"
-        leading_empty = rf"\A(?![{members}]++\z)"
-        pattern = f"({word}|{leading_empty})[{members}]*"
+        leading_empty = rf"\A(?!{self.delimiter_class}++\z)"
+        pattern = f"({self.token_class}+|{leading_empty}){self.delimiter_class}*"
         return F.regexp_extract_all(self.strip(message), F.lit(pattern), 1)
 
     def tokens_like(self, pattern: str, message: str = "message") -> Column:
         """The whole tokens that fit a regular expression, which must not match a delimiter."""
-        members = _class_members(self.delimiters)
-        bounded = f"(?<![^{members}])(?:{pattern})(?![^{members}])"
+        bounded = f"(?<!{self.token_class})(?:{pattern})(?!{self.token_class})"
         return F.regexp_extract_all(self.strip(message), F.lit(bounded), 0)

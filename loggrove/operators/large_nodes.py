@@ -43,11 +43,7 @@ class Scan(NamedTuple):
 
 
 def scan_large_nodes(
-    lines: DataFrame,
-    large: DataFrame,
-    tokens: Column,
-    settings: Settings,
-    keep: Sequence[str],
+    lines: DataFrame, large: DataFrame, tokens: Column, settings: Settings, keep: Sequence[str]
 ) -> Scan:
     """Decide the ``large`` nodes and as many nodes below them as the drafts foresee.
 

@@ -36,6 +36,9 @@ _LINE_OVERHEAD_BYTES = 200
 class TreeLearner:
     """Learns one tree from the ``message`` column for each value of the columns ``by``.
 
+    Its methods measure the documents at once and read them again when the result is used, so the
+    documents must not change in between.
+
     Attributes:
         by: The top-level columns that tell trees apart; null is a value like any other.
         settings: Thresholds and depth limit.

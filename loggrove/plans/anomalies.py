@@ -50,6 +50,12 @@ def new_variable_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return variables.new_values(parsed(spark, data_dir, "ts", "variables"), SECOND_WEEK)
 
 
+def variable_type_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Second-week values that break the type their variable had throughout the first week."""
+    lines = parsed(spark, data_dir, "log_id", "ts", "variables")
+    return variables.type_violations(lines, SECOND_WEEK)
+
+
 def numeric_variable_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines whose latency, size or other number lies far outside its usual range."""
     return variables.numeric_outliers(parsed(spark, data_dir, "log_id", "variables"))

@@ -137,6 +137,24 @@ FROM slots s JOIN closed c
 WHERE ts >= '{SECOND_WEEK}' AND NOT list_contains(known, slot_value) GROUP BY ALL
 """
 
+VARIABLE_TYPE_VIOLATIONS = rf"""{PARSED},
+types(width, value_type, pattern) AS (
+  VALUES (1, 'integer', '-?\d+'), (2, 'decimal', '-?\d+(\.\d+)?'),
+         (3, 'ipv4', '(\d{{1,3}}\.){{3}}\d{{1,3}}'), (4, 'hex', '[[:xdigit:]]+')
+),
+settled AS (
+  SELECT app, template, slot_no, value_type, pattern
+  FROM slots, types WHERE ts < '{SECOND_WEEK}'
+  GROUP BY app, template, slot_no, width, value_type, pattern
+  HAVING count(*) >= 20 AND bool_and(regexp_full_match(slot_value, pattern))
+  QUALIFY row_number() OVER (PARTITION BY app, template, slot_no ORDER BY width) = 1
+)
+SELECT log_id, s.app, template, slot_no, slot_value, value_type
+FROM slots s JOIN settled USING (template, slot_no)
+WHERE s.app IS NOT DISTINCT FROM settled.app AND ts >= '{SECOND_WEEK}'
+  AND NOT regexp_full_match(slot_value, pattern)
+"""
+
 NUMERIC_VARIABLE_OUTLIERS = rf"""{PARSED},
 numbers AS (
   SELECT *, try_cast(regexp_extract(slot_value, '^-?\d{{1,15}}(\.\d{{1,6}})?$')

@@ -39,7 +39,7 @@ def key_hash(keys: Sequence[str]) -> Column:
 
 
 def total_bytes(table: DataFrame) -> Column:
-    """An aggregate that estimates, from above, the memory a table needs as a hash table."""
+    """An aggregate that estimates the memory a table needs as a hash table."""
     row_bytes = F.octet_length(F.to_json(F.struct(*table.columns))) + _ROW_OVERHEAD_BYTES
     return F.coalesce(F.sum(row_bytes), F.lit(0))
 

@@ -98,10 +98,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_as_table(rows: DataFrame) -> DataFrame:
-    """Like ``materialize``, for rows that one step of a loop hands to the next.
+    """Like ``materialize``, but as Parquet, which has a true size and can be read in part.
 
-    A checkpoint keeps its plan's size estimate, which every join multiplies. Over a few steps that
-    number grows to millions of digits and stalls planning. A written table has its true size.
+    Loops need this. A checkpoint keeps its plan's size estimate, which every join multiplies; over
+    a few steps that number grows to millions of digits and stalls planning.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "step")

@@ -13,6 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loggrove.session import materialize_as_table
 from loggrove.sources.documents import Selection
 
 _METADATA = "search_metadata"
@@ -56,9 +57,11 @@ class SearchIndexSource:
         """The selected documents, each with the ``index_name`` it came from.
 
         The field is matched as the index's mapping says, which is exactly for a keyword field.
+        A live index keeps changing, so it is read once, into a snapshot on shared storage.
         """
         docs = spark.read.format(self.format).options(**self.reader_options(selection)).load()
-        return docs.withColumn("index_name", F.col(_METADATA)["_index"]).drop(_METADATA)
+        named = docs.withColumn("index_name", F.col(_METADATA)["_index"]).drop(_METADATA)
+        return materialize_as_table(named)
 
 
 def _query(selection: Selection) -> dict:
