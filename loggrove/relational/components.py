@@ -1,4 +1,4 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
+"""Connected components by hooking and shortcutting (Liu and Tarjan, SOSA 2019)."""
 
 from __future__ import annotations
 
@@ -7,40 +7,49 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loggrove.session import materialize, materialize_as_table
+from loggrove.session import scratch_folder
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """A ``component`` for each ``vertex`` on an edge (``a``, ``b``) between different vertices.
 
-    The component is named after one of its vertices. In each step every vertex merges into its
-    neighbour with the smallest fresh hash, so the graph shrinks geometrically even along chains.
-    Both sides of each join are stored tables, which lets adaptive execution split a hub's rows.
+    The component is named after its smallest vertex. Edges point from the larger to the smaller
+    end, and a vertex's parent is the smallest vertex it points to. In each step the edge to a
+    parent moves on to the grandparent, and every other edge moves to the parents of its ends. Chains
+    halve, edges never multiply, and in the end each component is a star.
+
+    Every step is a table on shared storage. That survives lost executors, and because both sides
+    of each join are plain scans, adaptive execution can split the rows of a hub.
     """
-    edges = materialize(edges.select("a", "b").where("a <> b"))
-    steps = []
-    for seed in itertools.count():
-        if edges.isEmpty():
-            break
-        ends = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("to")) for end in "ab"]
-        merges = materialize(
-            edges.select(F.explode(F.array("a", "b")).alias("vertex"), F.least(*ends).alias("best"))
-            .groupBy("vertex")
-            .agg(F.min("best")["to"].alias("component"))
-        )
-        steps.append(merges)
-        moved = _relabel(_relabel(edges, "a", merges), "b", merges).where("a <> b")
-        edges = materialize_as_table(
-            moved.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    spark = edges.sparkSession
+    folder = scratch_folder(spark, "components")
+    a, b = F.col("a"), F.col("b")
+    moved = edges.where(a != b).select(
+        F.greatest(a, b).alias("a"), F.least(a, b).alias("b"), F.lit(True).alias("has_moved")
+    )
+
+    for step in itertools.count():
+        moved.write.parquet(f"{folder}/edges-{step}")
+        edges = spark.read.schema(moved.schema).parquet(f"{folder}/edges-{step}")
+        if edges.where(F.col("has_moved")).isEmpty():
+            roots = edges.select(b.alias("a"), b).distinct()
+            return edges.select(a, b).union(roots).toDF("vertex", "component")
+
+        parents = edges.groupBy(a.alias("vertex")).agg(F.min(b).alias("parent"))
+        parents.write.parquet(f"{folder}/parents-{step}")
+        parents = spark.read.schema(parents.schema).parquet(f"{folder}/parents-{step}")
+
+        new_a = F.when(b == F.col("parent_of_a"), a).otherwise(F.col("parent_of_a"))
+        new_b = F.coalesce("parent_of_b", b)
+        moved = (
+            edges.join(parents.toDF("a", "parent_of_a"), "a")
+            .join(parents.toDF("b", "parent_of_b"), "b", "left")
+            .select(
+                F.greatest(new_a, new_b).alias("a"),
+                F.least(new_a, new_b).alias("b"),
+                ((new_a != a) | (new_b != b)).alias("has_moved"),
+            )
+            .where(a != b)
+            .groupBy("a", "b")
+            .agg(F.max("has_moved").alias("has_moved"))
         )
-
-    labels = steps.pop() if steps else edges.toDF("vertex", "component")
-    for merges in reversed(steps):
-        labels = _relabel(merges, "component", labels)
-    return labels
-
-
-def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    """Replace the vertices in ``column`` by their labels, where they have one."""
-    joined = rows.join(labels.toDF(column, "_label"), column, "left")
-    return joined.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
