@@ -1,19 +1,24 @@
-"""Finding bursts of errors that spread over several apps, and who most likely started them."""
+"""Finding bursts of errors that spread over several apps, and who most likely started them.
+
+In a large cluster something is always failing, so time alone links nothing. Bursts are found per
+pod, and two of them belong together only if, in the same period, they share evidence: a failing
+request, or the machine that they run on. An incident is a connected group of such bursts.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loggrove.analysis.workflows import REQUEST_ID
 from loggrove.functions.times import MICROS_PER_MINUTE, micros_between, period_number
 from loggrove.functions.words import ERROR_WORDS
 from loggrove.operators.parsing import template_or_unparsed
+from loggrove.relational.components import connected_components
 from loggrove.relational.joins import lookup_join
-from loggrove.relational.sampling import top_per_group
 from loggrove.relational.sequences import Sequences
-from loggrove.session import materialize
+from loggrove.session import materialize, materialize_as_table
 
-_SUSPECT = ("app", "pod_uid", "template")
 _HALVINGS_PER_INCIDENT = 20
 
 
@@ -26,79 +31,121 @@ def root_causes(
     parsed: DataFrame,
     pods: DataFrame,
     period_micros: int = 10 * MICROS_PER_MINUTE,
-    min_errors: int = 2,
+    min_errors: int = 4,
     min_apps: int = 2,
-    n_suspects: int = 5,
 ) -> DataFrame:
-    """The top suspects, each a pod and template, of every incident.
+    """Rank all suspects, each a pod and template, of every incident.
+
+    A pod is troubled in a period where it has far more errors than it usually has, and a burst is an
+    unbroken run of such periods. An incident has at least ``min_errors`` errors in ``min_apps`` apps.
+    Errors without a pod or a time cannot be placed and are left out.
 
-    An app is troubled in a period where it has at least ``min_errors`` errors, and far more than
-    it usually has. An incident is an unbroken run of periods with trouble, in ``min_apps`` or more
-    apps. A suspect's ``score`` is its share of the incident's errors, halved for every twentieth
-    of the incident that passed before it joined in: causes come first, and their victims are often
-    louder. A pod's node and release are added from ``pods``, as the first things to look at.
+    Causes come first, and their victims are often louder. So a suspect's ``score`` counts the
+    requests that failed there before they failed in another pod (``n_first_failures``), plus its
+    share of the incident's errors, halved for every twentieth of the incident that passed before it
+    joined in. Pods are ranked by their summed scores, and templates within a pod by their own. A
+    pod's node and release come from ``pods``.
     """
-    errors = materialize(
-        parsed.where(F.col("ts").isNotNull() & looks_like_error())
+    errors = materialize_as_table(
+        parsed.where(F.col("pod_uid").isNotNull() & F.col("ts").isNotNull() & looks_like_error())
         .withColumn("template", template_or_unparsed())
-        .groupBy(period_number(F.col("ts"), period_micros).alias("period"), *_SUSPECT)
+        .withColumn("period", period_number(F.col("ts"), period_micros))
+        .withColumn("requests", F.regexp_extract_all("message", F.lit(REQUEST_ID), 0))
+        .groupBy("pod_uid", "app", "period", "template", "requests")
         .agg(F.count("*").alias("n"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
     )
+
+    # Bursts. The windows hold one row per period of a pod, however much it writes.
+    period, usual = F.col("period"), F.col("usual")
+    n_periods = errors.agg(F.max(period) - F.min(period) + 1).first()[0] or 1
+    in_time = Window.partitionBy("pod_uid").orderBy("period")
+    goes_on = F.lag("period").over(in_time).eqNullSafe(period - 1)
+    bursts = (
+        errors.groupBy("pod_uid", "period")
+        .agg(F.sum("n").alias("n"))
+        .withColumn("usual", F.sum("n").over(Window.partitionBy("pod_uid")) / n_periods)
+        .where(F.col("n") > usual + 3 * F.sqrt(usual))
+        .withColumn("start", F.when(~goes_on, period))
+        .withColumn("burst", F.xxhash64("pod_uid", F.max("start").over(in_time)))
+        .join(pods, "pod_uid", "left")
+        .select("pod_uid", "period", "burst", "node_name", "image_tag")
+    )
+    errors = materialize_as_table(lookup_join(errors, bursts, ["pod_uid", "period"]))
+
+    # Each burst is linked to the first that showed the same clue, so links never multiply.
+    clues = F.array_compact(F.array_append("requests", F.concat(F.lit("node "), "node_name")))
+    sightings = errors.select(F.explode(clues).alias("clue"), "period", "burst", "first_ts", "template")
+    evidence = materialize(
+        sightings.groupBy("clue", "period")
+        .agg(
+            F.min(F.struct("first_ts", "burst", "template")).alias("first"),
+            (F.min("burst") < F.max("burst")).alias("is_shared"),
+        )
+    )
+    shared = evidence.where(F.col("is_shared"))
+    links = lookup_join(sightings, shared, ["clue", "period"]).select("burst", "first.burst")
+    incident_of = connected_components(links.toDF("a", "b").distinct()).toDF("burst", "incident")
+
+    first_failures = (
+        evidence.where(~F.col("clue").startswith("node "))
+        .groupBy("clue")
+        .agg(F.min("first").alias("first"), F.bool_or("is_shared").alias("has_spread"))
+        .where(F.col("has_spread"))
+        .groupBy("first.burst", "first.template")
+        .agg(F.count("*").alias("n_first_failures"))
+    )
+    extent = [F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")]
+    suspect = ["pod_uid", "template", "node_name", "image_tag"]
     suspects = materialize(
-        lookup_join(errors, _troubled_periods(errors, min_errors), ["app", "period"])
-        .groupBy("incident", *_SUSPECT)
+        errors.groupBy("burst", *suspect)
+        .agg(F.max("app").alias("app"), F.sum("n").alias("n"), *extent)
+        .join(first_failures, ["burst", "template"], "left")
+        .join(incident_of, "burst")
+        .groupBy("incident", *suspect)
         .agg(
+            F.max("app").alias("app"),
             F.sum("n").alias("n_errors"),
-            F.min("first_ts").alias("first_ts"),
-            F.max("last_ts").alias("last_ts"),
+            F.zeroifnull(F.sum("n_first_failures")).alias("n_first_failures"),
+            *extent,
         )
     )
-    incidents = suspects.groupBy("incident").agg(
-        F.min("first_ts").alias("incident_start"),
-        F.max("last_ts").alias("incident_end"),
-        F.count_distinct("app").alias("n_apps"),
-        F.sum("n_errors").alias("incident_errors"),
+    incidents = (
+        suspects.groupBy("incident")
+        .agg(
+            F.min("first_ts").alias("incident_start"),
+            F.max("last_ts").alias("incident_end"),
+            F.count_distinct("app").alias("n_apps"),
+            F.sum("n_errors").alias("incident_errors"),
+        )
+        .where((F.col("n_apps") >= min_apps) & (F.col("incident_errors") >= min_errors))
     )
 
     start = F.col("incident_start")
     length = F.greatest(micros_between(start, F.col("incident_end")), F.lit(1))
     halvings = _HALVINGS_PER_INCIDENT * (micros_between(start, F.col("first_ts")) / length)
-    scored = lookup_join(
-        suspects.where("pod_uid IS NOT NULL"),
-        incidents.where(F.col("n_apps") >= min_apps),
-        ["incident"],
-    ).withColumn("score", F.col("n_errors") / F.col("incident_errors") * F.pow(0.5, halvings))
-    ranked = top_per_group(scored, ["incident"], [F.desc("score"), *_SUSPECT], n_suspects, "rank")
-    return ranked.join(pods.select("pod_uid", "node_name", "image_tag"), "pod_uid", "left").select(
-        "incident_start",
-        "incident_end",
-        "n_apps",
-        "incident_errors",
-        F.col("rank").alias("suspect_rank"),
-        *_SUSPECT,
-        "node_name",
-        "image_tag",
-        "first_ts",
-        "n_errors",
-        "score",
+    early_share = F.col("n_errors") / F.col("incident_errors") * F.pow(0.5, halvings)
+    scored = (
+        lookup_join(suspects, incidents, ["incident"])
+        .withColumn("score", F.col("n_first_failures") + early_share)
+        .withColumn("pod_order", -F.sum("score").over(Window.partitionBy("incident", "pod_uid")))
+        .withColumn("order", -F.col("score"))
     )
-
-
-def _troubled_periods(errors: DataFrame, min_errors: int) -> DataFrame:
-    """Each app and period three Poisson deviations above the app's mean, with its ``incident``."""
-    n_periods = errors.selectExpr("max(period) - min(period) + 1").first()[0] or 1
-    usual = F.sum("n_errors").over(Window.partitionBy("app")) / n_periods
-    troubled = (
-        errors.groupBy("app", "period")
-        .agg(F.sum("n").alias("n_errors"))
-        .withColumn("usual", usual)
-        .where((F.col("n_errors") >= min_errors) & F.expr("n_errors > usual + 3 * sqrt(usual)"))
-    )
-    goes_on = F.col("before_1.period") >= F.col("period") - 1
     return (
-        Sequences.of(troubled.select("period", "app"), [], ["period", "app"])
-        .with_neighbours(["period"], before=1)
-        .with_running_max("incident", F.when(goes_on, None).otherwise(F.col("period")))
+        Sequences.of(scored, ["incident"], ["pod_order", "pod_uid", "order", "template"])
+        .with_running_sum("suspect_rank", F.lit(1))
         .rows()
-        .select("app", "period", "incident")
+        .select(
+            F.col("incident").alias("incident_id"),
+            "incident_start",
+            "incident_end",
+            "n_apps",
+            "incident_errors",
+            "suspect_rank",
+            "app",
+            *suspect,
+            "first_ts",
+            "n_errors",
+            "n_first_failures",
+            "score",
+        )
     )

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loggrove.analysis import comparison, incidents, templates, variables, workflows
 from loggrove.analysis.cooccurrence import cooccurrence_rules
+from loggrove.operators.parsing import parse_lines
 from loggrove.plans.dataset import PER_APP, SECOND_WEEK, documents, parsed, table
-from loggrove.sources.documents import LINE_ORDER
+from loggrove.sources.documents import LINE_ORDER, with_origin
 
 
 def tree_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,3 +93,13 @@ def incident_root_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each burst of errors across apps, the pods and templates that likely started it."""
     lines = parsed(spark, data_dir, "pod_uid", "ts", "log_stream", "message")
     return incidents.root_causes(lines, table(spark, data_dir, "pods"))
+
+
+def cascade_root_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The likely origins of the faults that spread through the cluster of ``incident_docs``."""
+    docs = with_origin(spark.read.parquet(f"{data_dir}/incident_docs.parquet"))
+    pods = docs.groupBy("pod_uid").agg(
+        F.max("kubernetes.node.name").alias("node_name"), F.lit(None).cast("string").alias("image_tag")
+    )
+    lines = parse_lines(docs, PER_APP, ["pod_uid", "ts", "log_stream", "message"])
+    return incidents.root_causes(lines, pods)

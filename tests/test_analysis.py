@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import itertools
+import os
 import random
 from collections import Counter
 from datetime import timedelta
 
+from pyspark.sql import functions as F
+
 from loggrove.analysis import templates, variables
 from loggrove.analysis.cooccurrence import cooccurrence_rules
 from loggrove.analysis.incidents import root_causes
+from loggrove.plans.anomalies import cascade_root_causes
 from loggrove.plans.dataset import SCHEMAS
 from tests.helpers import START, frame, rows
 
@@ -73,19 +77,52 @@ def test_rules_match_counting_all_pairs(spark, limits):
     assert ("x", "y", 10, 9) in expected
 
 
-def test_the_first_pod_to_fail_outranks_its_louder_victims(spark):
-    def errors(app: str, first_minute: float, n_lines: int) -> list[dict]:
-        line = {"app": app, "pod_uid": f"{app}-0", "log_stream": "stderr"}
-        return [line | {"minute": first_minute + n / 4} for n in range(n_lines)]
+def errors(app: str, first_minute: float, n_lines: int, request: int | None = None) -> list[dict]:
+    line = {"app": app, "pod_uid": f"{app}-0", "log_stream": "stderr"}
+    line["message"] = "" if request is None else f"gave up on req-{request:012x}"
+    return [line | {"minute": first_minute + n / 4} for n in range(n_lines)]
+
+
+GRUMBLING = [errors("noisy", minute, 1)[0] for minute in range(0, 3000, 2)]
+
 
+def test_the_first_pod_to_fail_outranks_its_louder_victims(spark):
     routine = [{"app": "web", "minute": minute / 3} for minute in range(9000)]
-    grumbling = [{**errors("noisy", 0, 1)[0], "minute": minute} for minute in range(0, 3000, 2)]
-    cascade = errors("db", 607, 8) + errors("api", 609, 40) + errors("web", 610, 50)
-    isolated = errors("cron", 2000, 60)
-    pods = frame(spark, [{"pod_uid": "db-0", "node_name": "n1"}], SCHEMAS["pods"])
+    cascade = errors("db", 607, 8, 1) + errors("api", 609, 40, 1) + errors("web", 610, 50)
+    unrelated = errors("cron", 605, 60)
+    on_one_node = [{"pod_uid": f"{app}-0", "node_name": "n1"} for app in ("api", "web", "noisy")]
+    pods = frame(spark, on_one_node, SCHEMAS["pods"])
 
-    found = root_causes(parsed_of(spark, routine + grumbling + cascade + isolated), pods)
+    found = root_causes(parsed_of(spark, routine + GRUMBLING + cascade + unrelated), pods)
     assert rows(found, "suspect_rank", "pod_uid", "node_name", "n_apps", "incident_start") == [
         (rank, pod, node, 3, START + timedelta(minutes=607))
-        for rank, pod, node in [(1, "db-0", "n1"), (2, "api-0", None), (3, "web-0", None)]
+        for rank, pod, node in [(1, "db-0", None), (2, "api-0", "n1"), (3, "web-0", "n1")]
+    ]
+
+
+def test_simultaneous_cascades_stay_apart_and_all_suspects_are_ranked(spark):
+    lines = [
+        line
+        for copy in range(100)
+        for hop in range(7)
+        for line in errors(f"app-{copy}-{hop}", 10 * (copy // 2) + hop, 1 + hop, request=copy)
+    ]
+    found = root_causes(parsed_of(spark, lines + GRUMBLING), frame(spark, [], SCHEMAS["pods"]))
+    found = rows(found, "app", "suspect_rank", "n_apps", "incident_id")
+    expected = [(f"app-{copy}-{hop}", hop + 1, 7) for copy in range(100) for hop in range(7)]
+    assert [row[:3] for row in found] == sorted(expected)
+    assert len({row[3] for row in found}) == 100
+
+
+def test_the_top_suspect_is_mostly_the_pod_that_was_blamed(spark):
+    folder = f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    found = cascade_root_causes(spark, folder).where(F.col("suspect_rank") == 1)
+    tops = rows(found, "pod_uid", "incident_start", "incident_end")
+    blamed = spark.read.parquet(f"{folder}/incident_docs.parquet").join(
+        spark.read.parquet(f"{folder}/incident_reviews.parquet"), "log_id"
+    )
+    agrees = [
+        any(pod == top and start <= ts <= end for top, start, end in tops)
+        for pod, ts in rows(blamed.select("kubernetes.pod.uid", "ts").dropna())
     ]
+    assert sum(agrees) > 0.75 * len(agrees)
