@@ -20,6 +20,7 @@ _ISO_8601 = (
     r"\A([0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:[.,][0-9]+)?)?)"
     r"(Z|[+-][0-9]{2}(?::?[0-9]{2})?)?\z"
 )
+_BASIC_FORMAT = r"\A([0-9]{4})([0-9]{2})([0-9]{2})T([0-9]{2})([0-9]{2})"
 
 
 def instant(moment: datetime) -> Column:
@@ -54,7 +55,12 @@ def hour_start(ts: Column) -> Column:
 
 
 def parse_iso_utc(text: Column) -> Column:
-    """An ISO 8601 date and time as UTC, no zone meaning UTC; null if it cannot be read."""
+    """An ISO 8601 date and time as UTC, no zone meaning UTC; null if it cannot be read.
+
+    Both the extended format, 2025-03-03T10:00:00Z, and the basic one, 20250303T100000Z, are read.
+    """
+    text = F.regexp_replace(text, _BASIC_FORMAT + "([0-9]{2})", "$1-$2-$3T$4:$5:$6")
+    text = F.regexp_replace(text, _BASIC_FORMAT, "$1-$2-$3T$4:$5")
     local = F.replace(F.regexp_extract(text, _ISO_8601, 1), F.lit(","), F.lit("."))
     zone = F.coalesce(F.nullif(F.regexp_extract(text, _ISO_8601, 2), F.lit("")), F.lit("Z"))
     local_epoch = F.concat(F.lit(_EPOCH.isoformat()), zone).try_cast("timestamp")

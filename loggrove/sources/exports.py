@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -114,8 +115,10 @@ def _is_one_object(text: Column) -> Column:
     """Whether a text is exactly one well-formed JSON object.
 
     ``from_json`` ignores what follows the first value, and carries on after a syntax error in a
-    field that it reads. Here it reads no field of the text, and must reach a marker behind it.
+    field that it reads. Here it reads no field of the text, and must reach a marker behind it. The
+    marker's name is drawn anew for every plan, so no text can hold or imitate it.
     """
-    framed = F.concat(F.lit("["), text, F.lit(',{"_end_of_line":true}]'))
-    values = F.from_json(framed, "array<struct<_end_of_line: boolean>>", _STRICT_JSON)
-    return values == F.array(*(F.struct(F.lit(end).alias("_end_of_line")) for end in (None, True)))
+    marker = f"end_{uuid.uuid4().hex}"
+    framed = F.concat(F.lit("["), text, F.lit(f',{{"{marker}":true}}]'))
+    values = F.from_json(framed, f"array<struct<{marker}: boolean>>", _STRICT_JSON)
+    return values == F.array(*(F.struct(F.lit(end).alias(marker)) for end in (None, True)))
