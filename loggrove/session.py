@@ -35,6 +35,9 @@ PAGE_BYTES = Limit("spark.loggrove.pageBytes", 4 << 20)
 SEQUENCE_ROWS = Limit("spark.loggrove.sequenceRows", 500_000)
 """The longest ordered sequence that one window partition may hold."""
 
+TABLE_BUCKETS = Limit("spark.loggrove.tableBuckets", 32)
+"""The number of subfolders over which a stream's new table spreads its keys."""
+
 
 def create_session(master: str | None = None, **conf: str) -> SparkSession:
     """Start or join a session. Every job also runs on a session that the caller made."""

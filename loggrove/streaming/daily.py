@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from loggrove.operators.learning import TreeLearner
 from loggrove.operators.matching import MISMATCH, match_lines
-from loggrove.relational.joins import lookup_join
+from loggrove.relational.joins import key_hash, lookup_join
 from loggrove.session import materialize
 from loggrove.sources.documents import with_messages
-from loggrove.sources.tables import KeyedTable, StoredTable
+from loggrove.sources.tables import VERSION, GrowingTable, KeyedTable
 from loggrove.streaming.base import BatchwiseJob
 
 
@@ -21,8 +21,9 @@ class DailyRelearning(BatchwiseJob):
     """Judges each day's lines by the trees of the latest earlier day that has one.
 
     A line's day is the date of its ``ingested_at``. A day is finished once a line of a later day
-    arrives; its trees are then learned and stored under their ``model_day``. In arrival order each
-    line is judged once. Should a line of a finished day turn up, the days from there on are redone.
+    arrives; its trees are then learned and stored in a subfolder for their ``model_day``. In arrival
+    order each line is judged once, and a batch opens only the days that it needs. Should a line of a
+    finished day turn up, the days from there on are redone.
     """
 
     def __init__(self, docs: DataFrame, folder: str, learner: TreeLearner) -> None:
@@ -32,63 +33,67 @@ class DailyRelearning(BatchwiseJob):
         self._by = list(learner.by)
         self._day = [*learner.by, "log_day"]
         self._learner = replace(learner, by=[*learner.by, "model_day"])
-        self._history = StoredTable(self.spark, f"{folder}/lines")
-        self._models = KeyedTable(self.spark, f"{folder}/models", self._learner.by)
-        self._counts = KeyedTable(self.spark, f"{folder}/counts", self._day)
+        spark, by = self.spark, self._by
+        self._history = GrowingTable(spark, f"{folder}/lines", ["log_day"], partition_by="log_day")
+        self._models = KeyedTable(spark, f"{folder}/models", self._learner.by, partition_by="model_day")
+        self._counts = KeyedTable(spark, f"{folder}/counts", self._day, partition_by="log_day")
+        self._last_days = KeyedTable(spark, f"{folder}/last_days", by, bucket_by=key_hash(by))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if self._counts.version() == batch_id:
             return
-        batch = self._history.load(self._history.append(batch, batch_id))
-        history, day = self._history.read(), F.col("log_day")
+        self._history.append(batch, batch_id)
+        day = F.col("log_day")
         first, last = batch.agg(F.min(day), F.max(day)).first()
-        open_day = self._open_day()
+        is_first = self._counts.version() is None
+        open_day = None if is_first else self._last_counts().agg(F.max(day)).first()[0]
         days = [value for value in (first, last, open_day) if value] or [date.max]
 
         if min(days) < max(days) or open_day is None:
-            finished = history.where((day >= min(days)) & (day < max(days)))
+            finished = self._history.read().where((day >= min(days)) & (day < max(days)))
             trees = self._learner.nodes(finished.withColumnRenamed("log_day", "model_day"))
             self._models.upsert(trees, batch_id)
 
         if open_day is None:
-            counts = self._judge(batch)
+            counts = self._judge(batch, batch.select(*self._day).limit(0))
         elif min(days) < open_day:
-            counts = self._judge(history.where(day >= first))
+            redone = self._history.read().where(day >= first)
+            counts = self._judge(redone, self._counts.read().select(*self._day))
         else:
-            so_far = self._counts.read().where(day == open_day)
-            counts = self._summed(self._judge(batch).unionByName(so_far))
+            counts = self._judge(batch, self._last_days.read_keys(batch, as_of=batch_id - 1))
+            counts = self._summed(counts.unionByName(self._last_counts().where(day == open_day)))
+        counts = materialize(counts)
+
+        # A tree's newest day and the one before it are all that lines in arrival order can need.
+        newest = F.max_by(F.array_compact(F.array("log_day", "model_day")), "log_day")
+        last_days = counts.groupBy(*self._by).agg(newest.alias("days"))
+        self._last_days.upsert(last_days.select(*self._by, F.explode("days").alias("log_day")), batch_id)
         self._counts.upsert(counts, batch_id)
 
     def result(self) -> DataFrame:
         return self._counts.read()
 
     def models(self) -> DataFrame:
-        """The nodes of every finished day's trees."""
+        """The nodes of every finished day's trees. A filter on ``model_day`` reads just that day."""
         return self._models.read()
 
-    def _open_day(self) -> date | None:
-        if self._counts.version() is None:
-            return None
-        return self._counts.files.read().agg(F.max("log_day")).first()[0]
+    def _last_counts(self) -> DataFrame:
+        """The counts that the previous batch wrote. They include all those of the latest day."""
+        files = self._counts.files
+        return files.load(files.live_commits()[-1]).drop(VERSION)
 
-    def _calendar(self, lines: DataFrame) -> DataFrame:
-        """The ``model_day`` for each tree and day of the lines."""
-        roots = self._models.files.read().where("depth = 0")
-        modelled = roots.select(*self._learner.by).toDF(*self._day)
+    def _judge(self, lines: DataFrame, earlier_days: DataFrame) -> DataFrame:
+        """``n_lines`` and ``n_mismatched`` per tree and day, given the days that had lines before."""
         day_before = F.lag("log_day").over(Window.partitionBy(*self._by).orderBy("log_day"))
-        return materialize(
+        calendar = materialize(
             lines.select(*self._day, F.lit(True).alias("is_judged"))
-            .unionByName(modelled, allowMissingColumns=True)
+            .unionByName(earlier_days, allowMissingColumns=True)
             .groupBy(*self._day)
             .agg(F.max("is_judged").alias("is_judged"))
             .withColumn("model_day", day_before)
-            .where("is_judged")
+            .where(F.col("is_judged"))
             .drop("is_judged")
         )
-
-    def _judge(self, lines: DataFrame) -> DataFrame:
-        """``n_lines`` and ``n_mismatched`` per tree and day."""
-        calendar = self._calendar(lines)
         dated = lookup_join(lines, calendar, self._day)
         verdicts = match_lines(dated, self._models.read_keys(calendar), self._learner, ["log_day"])
         is_mismatch = F.when(F.col("model_day").isNotNull(), F.col("status") == MISMATCH)

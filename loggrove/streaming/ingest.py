@@ -22,7 +22,9 @@ class ExportIngest(BatchwiseJob):
 
     def __init__(self, lines: DataFrame, folder: str) -> None:
         super().__init__(lines, folder)
-        self._documents = KeyedTable(self.spark, f"{folder}/documents", ["log_id"])
+        # Ids that are close share a bucket, as an export file holds a stretch of them.
+        stretch = F.shiftright("log_id", 16)
+        self._documents = KeyedTable(self.spark, f"{folder}/documents", ["log_id"], bucket_by=stretch)
         self._quarantine = StoredTable(self.spark, f"{folder}/quarantine")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:

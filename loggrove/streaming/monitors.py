@@ -110,7 +110,9 @@ class MismatchBursts(BatchwiseJob):
         super().__init__(verdicts.where(F.col("status") == MISMATCH), folder)
         self._max_gap_micros = max_gap_micros
         self._min_lines = min_lines
-        self._table = KeyedTable(self.spark, f"{folder}/bursts", ["pod_uid"])
+        self._table = KeyedTable(
+            self.spark, f"{folder}/bursts", ["pod_uid"], bucket_by=F.xxhash64("pod_uid")
+        )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Merge a batch's mismatches into the stored bursts of their pods."""

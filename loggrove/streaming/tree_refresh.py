@@ -2,86 +2,68 @@
 
 from __future__ import annotations
 
-from typing import NamedTuple
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loggrove.operators.learning import TreeLearner
 from loggrove.operators.tallies import add_tallies, tally, unchanged_trees
-from loggrove.relational.joins import lookup_join, union_all
+from loggrove.relational.joins import key_hash, lookup_join
 from loggrove.session import materialize
 from loggrove.sources.documents import with_messages
-from loggrove.sources.tables import KeyedTable, StoredTable
+from loggrove.sources.tables import GrowingTable, KeyedTable
 from loggrove.streaming.base import BatchwiseJob
 
 
-class _Work(NamedTuple):
-    """What a batch calls for: all lines of the trees to relearn, and results for the others."""
-
-    lines: DataFrame
-    nodes: list[DataFrame]
-    tallies: list[DataFrame]
-
-
 class TreeRefresh(BatchwiseJob):
     """After each batch, publishes exactly the trees that all lines so far would give.
 
-    A new line can tip any fork and send old lines another way, so the lines are kept. A young
-    tree is simply learned again when it gets new lines. From ``mature_lines`` on, a tree keeps a
-    tally of its votes and is updated from the batch alone. Its further lines are stored apart,
-    and are read only when a fork may have tipped.
+    A new line can tip any fork and send old lines another way, so the lines are kept, in buckets by
+    tree. A young tree is simply learned again when it gets new lines. From ``mature_lines`` on, a
+    tree keeps a tally of its votes and is updated from the batch alone; its bucket is read only
+    when a fork may have tipped.
     """
 
     def __init__(
-        self, docs: DataFrame, folder: str, learner: TreeLearner, mature_lines: int = 1_000_000
+        self, docs: DataFrame, folder: str, learner: TreeLearner, mature_lines: int = 10_000
     ) -> None:
         lines = with_messages(docs, learner.strict).select(*learner.by, "log_id", "message")
         super().__init__(lines, folder)
         self._learner = learner
         self._mature_lines = mature_lines
-        self._early = StoredTable(self.spark, f"{folder}/early_lines")
-        self._later = StoredTable(self.spark, f"{folder}/later_lines")
-        self._trees = KeyedTable(self.spark, f"{folder}/trees", learner.by)
-        self._tallies = KeyedTable(self.spark, f"{folder}/tallies", learner.by)
+        tree = key_hash(learner.by)
+        self._lines = GrowingTable(self.spark, f"{folder}/lines", learner.by, bucket_by=tree)
+        self._trees = KeyedTable(self.spark, f"{folder}/trees", learner.by, bucket_by=tree)
+        self._tallies = KeyedTable(self.spark, f"{folder}/tallies", learner.by, bucket_by=tree)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if self._tallies.version(as_of=batch_id - 1) is None:
-            batch = self._early.load(self._early.append(batch, batch_id))
-            work = _Work(self._of_trees(self._early.read(), batch), [], [])
-        else:
-            work = self._recount_mature_trees(materialize(batch), batch_id)
-
-        relearned = materialize(self._learner.nodes(work.lines))
-        self._trees.upsert(union_all([relearned, *work.nodes]), batch_id)
-
-        mature = relearned.where(F.col("line_count") >= self._mature_lines)
+        """Reads the state as it was before this batch, so that a replay counts nothing twice."""
+        learner, by, before = self._learner, self._learner.by, batch_id - 1
+        self._lines.append(batch, batch_id)
+        stale, new_nodes, new_tallies = batch.select(*by).distinct(), [], []
+
+        if self._tallies.version(as_of=before) is not None:
+            tallies = materialize(self._tallies.read_keys(batch, as_of=before))
+            if not tallies.isEmpty():
+                nodes = materialize(self._trees.read_keys(tallies, as_of=before))
+                tallies = materialize(add_tallies(tallies, tally(batch, nodes, learner)))
+                recounted = materialize(unchanged_trees(tallies, nodes, learner))
+                settled = recounted.where(F.col("depth") == 0).select(*by)
+                stale = lookup_join(stale, settled, by, "left_anti")
+                new_nodes.append(recounted)
+                new_tallies.append(lookup_join(tallies, settled, by, "left_semi"))
+
+        lines = self._lines.read_keys(materialize(stale))
+        relearned = materialize(learner.nodes(lines))
+        self._trees.upsert(reduce(DataFrame.unionByName, new_nodes, relearned), batch_id)
+
+        mature = relearned.where(F.col("line_count") >= self._mature_lines).select(*by).distinct()
         if not mature.isEmpty():
-            lines, nodes = self._of_trees(work.lines, mature), self._of_trees(relearned, mature)
-            work.tallies.append(tally(lines, nodes, self._learner))
-        if work.tallies:
-            self._tallies.upsert(union_all(work.tallies), batch_id)
+            nodes = lookup_join(relearned, mature, by, "left_semi")
+            new_tallies.append(tally(lookup_join(lines, mature, by, "left_semi"), nodes, learner))
+        if new_tallies:
+            self._tallies.upsert(reduce(DataFrame.unionByName, new_tallies), batch_id)
 
     def result(self) -> DataFrame:
         return self._trees.read()
-
-    def _recount_mature_trees(self, batch: DataFrame, batch_id: int) -> _Work:
-        """Reads the state as it was before this batch, so that a replay counts nothing twice."""
-        tallies = materialize(self._tallies.read_keys(batch, as_of=batch_id - 1))
-        nodes = materialize(self._trees.read_keys(tallies, as_of=batch_id - 1))
-        later = self._of_trees(batch, nodes)
-        self._later.append(later, batch_id)
-        self._early.append(self._of_trees(batch, nodes, "left_anti"), batch_id)
-
-        tallies = materialize(add_tallies(tallies, tally(later, nodes, self._learner)))
-        unchanged = materialize(unchanged_trees(tallies, nodes, self._learner))
-        history = self._early.read()
-        if not self._of_trees(nodes, unchanged, "left_anti").isEmpty():
-            history = history.unionByName(self._later.read())
-        lines = self._of_trees(history, self._of_trees(batch, unchanged, "left_anti"))
-        return _Work(lines, [unchanged], [self._of_trees(tallies, unchanged)])
-
-    def _of_trees(self, rows: DataFrame, others: DataFrame, how: str = "left_semi") -> DataFrame:
-        """The rows whose tree occurs in ``others`` or, as an anti-join, does not."""
-        by = self._learner.by
-        return lookup_join(rows, others.select(*by).distinct(), by, how)

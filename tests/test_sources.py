@@ -1,18 +1,21 @@
 from __future__ import annotations
 
 import json
+import re
 from datetime import datetime
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader
 
 from loggrove import ExportSource, FileSource, SearchIndexSource, Selection, StoredTable
 from loggrove.plans.dataset import SCHEMAS, table
-from loggrove.session import checkpoint_root, session_conf
+from loggrove.session import TABLE_BUCKETS, checkpoint_root, session_conf
 from loggrove.sources.exports import decode_lines, write_lines
-from loggrove.sources.tables import KeyedTable
-from tests.helpers import frame, rows
+from loggrove.sources.tables import POINTER, GrowingTable, KeyedTable
+from tests.helpers import frame, plan_of, rows
 
 PAIRS = "key string, value int"
 
@@ -123,8 +126,51 @@ def test_a_version_is_written_once(spark, tmp_path):
     assert rows(stored.read()) == [(0,), (1,)]
 
 
-def test_upserts_replace_whole_keys_and_get_folded(spark, tmp_path):
-    keyed = KeyedTable(spark, str(tmp_path), ["key"], max_deltas=2)
+def test_any_reader_can_follow_the_pointer_and_a_torn_one_does_no_harm(spark, tmp_path):
+    stored = StoredTable(spark, str(tmp_path))
+    stored.replace(spark.range(5))
+    stored.replace(spark.range(1))
+    stored.append(spark.range(1, 2))
+    names = (tmp_path / POINTER).read_text().split()
+    assert [pq.read_table(tmp_path / name)["id"].to_pylist() for name in names] == [[0], [1]]
+
+    (tmp_path / POINTER).write_text(names[0][:9])
+    assert rows(stored.read()) == [(0,), (1,)]
+
+
+def test_folding_spares_old_rows_and_lookups_prune_folders(spark, tmp_path):
+    growing = GrowingTable(spark, str(tmp_path), ["id"], max_deltas=2, bucket_by=F.col("id"))
+    for version in range(8):
+        growing.append(spark.range(version, version + 1), version)
+    assert [commit[:2] for commit in growing.files.live_commits()] == [(3, 0), (6, 4), (7, 7)]
+    assert rows(growing.files.read(as_of=5), "id") == [(number,) for number in range(6)]
+
+    with session_conf(spark, {TABLE_BUCKETS.key: 3}):
+        found = growing.read_keys(spark.range(5, 6))
+    assert rows(found) == [(5,)]
+    assert re.search(r"PartitionFilters: .*table_bucket#\d+L = 5", plan_of(found))
+
+
+def test_no_line_can_imitate_the_end_of_line_check(spark):
+    bodies = [
+        '{"log_id":1,"message":"x","_end_of_line":false}',
+        '{"log_id":2,"message":"x"},{"_end_of_line":true}] junk',
+        '{"log_id":3,"message":"x","ts":"20250303T100000Z"}',
+        '{"log_id":4,"message":"x","ts":"20250303T1130+0130"}',
+    ]
+    decoded = decode_lines(frame(spark, zip(bodies), "body string"))
+    assert rows(decoded, "log_id", "verdict", "ts") == [
+        (None, "malformed", None),
+        (1, "ok", None),
+        (3, "ok", datetime(2025, 3, 3, 10)),
+        (4, "ok", datetime(2025, 3, 3, 10)),
+    ]
+
+
+@pytest.mark.parametrize("is_bucketed", [False, True])
+def test_upserts_replace_whole_keys_and_get_folded(spark, tmp_path, is_bucketed):
+    bucket_by = F.xxhash64("key") if is_bucketed else None
+    keyed = KeyedTable(spark, str(tmp_path), ["key"], max_deltas=2, bucket_by=bucket_by)
     writes = [
         {None: [1, 2], "a": [3], "b": [4]},
         {None: [5]},

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import uuid
 from datetime import date, datetime, timedelta
 from functools import partial
 from pathlib import Path
@@ -133,15 +134,33 @@ def test_mature_trees_are_recounted_from_the_batch_until_a_fork_tips(spark, deli
     check([*usual, on(1, "young", None)])
     check([*usual, "get", "get u1 rare", on(1, "still young", None)], crash=True)
 
-    # The stored later lines are not needed while the shape holds.
-    (marker,) = tmp_path.glob("later_lines/*/_SUCCESS")
-    marker.unlink()
+    # The stored lines are not read while the shape holds. The garbage is made up for the test.
+    stored = {file: file.read_bytes() for file in tmp_path.glob("lines/v*/*/part-*")}
+    assert stored
+    for file, data in stored.items():
+        file.write_bytes(bytes(len(data)))
     check(usual)
-    marker.touch()
+    for file, data in stored.items():
+        file.write_bytes(data)
     check(["get u1 rare"] * 30)
 
 
-def test_days_are_judged_by_the_latest_earlier_tree(deliver):
+def test_a_small_late_batch_reads_about_as_much_as_a_small_early_one(spark, tmp_path):
+    def bytes_read() -> int:
+        file_systems = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+        return sum(statistics.getBytesRead() for statistics in file_systems)
+
+    job, costs = TreeRefresh(docs_of(spark, []), str(tmp_path), PER_APP), []
+    for batch_id in range(10):
+        app, n_lines = ("small", 5) if batch_id in (1, 9) else (f"big-{batch_id}", 5000)
+        lines = [{"app": app, "message": f"got {uuid.UUID(int=n**9)}"} for n in range(n_lines)]
+        before = bytes_read()
+        job.process(docs_of(spark, lines).select("app", "log_id", "message"), batch_id)
+        costs.append(bytes_read() - before)
+    assert costs[9] < 2 * costs[1] < sum(costs[2:9])
+
+
+def test_days_are_judged_by_the_latest_earlier_tree(deliver, tmp_path):
     job = partial(DailyRelearning, learner=PER_APP)
     march = partial(date, 2025, 3)
     assert rows(deliver(job, [None])) == []
@@ -158,6 +177,8 @@ def test_days_are_judged_by_the_latest_earlier_tree(deliver):
         (march(4), march(3), 2, 1),
         (march(5), march(4), 2, 1),
     ]
+    model_folders = {folder.name for folder in tmp_path.glob("models/v*/model_day=*")}
+    assert model_folders == {f"model_day={march(day)}" for day in (1, 2, 3, 4)}
 
 
 def test_an_older_export_that_comes_later_changes_nothing(spark, tmp_path):
