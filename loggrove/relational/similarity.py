@@ -11,26 +11,46 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loggrove.relational.components import connected_components
-from loggrove.relational.joins import lookup_join, salted_join, union_all
-from loggrove.session import materialize
+from loggrove.relational.joins import lookup_join, salted_join
+from loggrove.session import materialize, shuffle_partitions
+
+_OWNERS_PER_BLOCK = 128
 
 
 def similar_pairs(memberships: DataFrame, threshold: float) -> DataFrame:
     """All owners ``a`` < ``b`` whose ``similarity`` reaches the threshold, with ``n_shared``.
 
-    ``memberships`` has the columns ``owner`` and ``item``; repeats are ignored.
+    ``memberships`` has the columns ``owner`` and ``item``; repeats are ignored. The owners of a set
+    are cut into blocks, and pairs of blocks are spread over the tasks before they are expanded.
     """
     owners, sets = _distinct_sets(memberships)
     postings = _postings(sets, threshold)
-    candidates = _candidates(postings, postings, threshold).where("set_a < set_b")
-    twins = sets.where("n_owners > 1").selectExpr(
-        "set AS set_a", "set AS set_b", "bigint(size(items)) AS n_shared", "1D AS similarity"
+    set_a, set_b = F.col("set_a"), F.col("set_b")
+    candidates = _candidates(postings, postings, threshold).where(set_a < set_b)
+    twins = sets.where(F.col("n_owners") > 1).select(
+        F.col("set").alias("set_a"),
+        F.col("set").alias("set_b"),
+        F.size("items").cast("long").alias("n_shared"),
+        F.lit(1.0).alias("similarity"),
     )
-    pairs = _verified(candidates, sets, threshold).unionByName(twins)
-    for side in "ab":
-        pairs = pairs.join(owners.toDF(side, f"set_{side}"), f"set_{side}")
-    return pairs.where("set_a <> set_b OR a < b").select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "n_shared", "similarity"
+    pairs = materialize(_verified(candidates, sets, threshold).unionByName(twins))
+
+    sizes = sets.select("set", F.ceil(F.col("n_owners") / _OWNERS_PER_BLOCK).alias("n_blocks"))
+    blocks = materialize(
+        lookup_join(owners, sizes, ["set"])
+        .groupBy("set", F.pmod(F.xxhash64("owner"), "n_blocks").alias("block"))
+        .agg(F.collect_list("owner").alias("owners"))
+    )
+    n_tasks = shuffle_partitions(memberships.sparkSession)
+    for side, spread_by in (("a", ["block_a"]), ("b", ["block_a", "block_b"])):
+        of_side = blocks.toDF(f"set_{side}", f"block_{side}", f"owners_{side}")
+        pairs = lookup_join(pairs, of_side, [f"set_{side}"])
+        pairs = pairs.repartition(n_tasks, set_a, set_b, *spread_by)
+    return (
+        pairs.withColumn("a", F.explode("owners_a"))
+        .withColumn("b", F.explode("owners_b"))
+        .where((set_a != set_b) | (F.col("a") < F.col("b")))
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "n_shared", "similarity")
     )
 
 
@@ -45,17 +65,20 @@ def similarity_groups(memberships: DataFrame, threshold: float) -> DataFrame:
     typical = F.struct(F.col("n_from_here") / F.col("size"), "set")
     pivots = postings.groupBy("item").agg(F.max(typical)["set"].alias("pivot"))
     postings = lookup_join(postings, pivots, ["item"])
-    spokes = postings.where("set <> pivot").selectExpr("set AS set_a", "pivot AS set_b")
-    spokes = materialize(_verified(spokes, sets, threshold))
-
-    linked = spokes.selectExpr("set_a AS set", "set_b AS pivot")
-    loose = postings.where("set <> pivot").join(linked, ["set", "pivot"], "left_anti")
-    candidates = _candidates(postings, loose, threshold).where("set_a <> set_b")
-    ordered = candidates.selectExpr("least(set_a, set_b) set_a", "greatest(set_a, set_b) set_b")
-    links = union_all([spokes, _verified(ordered, sets, threshold)])
+    others = postings.where(F.col("set") != F.col("pivot"))
+    spokes = others.select("set", "pivot").toDF("set_a", "set_b")
+    spokes = materialize(_verified(spokes, sets, threshold)).select("set_a", "set_b")
+
+    loose = others.join(spokes.toDF("set", "pivot"), ["set", "pivot"], "left_anti")
+    candidates = (
+        _candidates(postings, loose, threshold)
+        .where(F.col("set_a") != F.col("set_b"))
+        .select(F.least("set_a", "set_b").alias("set_a"), F.greatest("set_a", "set_b").alias("set_b"))
+    )
+    links = spokes.union(_verified(candidates, sets, threshold).select("set_a", "set_b"))
 
-    components = connected_components(links.selectExpr("set_a AS a", "set_b AS b"))
-    return owners.join(components.toDF("set", "component"), "set", "left").select(
+    components = connected_components(links.toDF("a", "b"))
+    return lookup_join(owners, components.toDF("set", "component"), ["set"], "left").select(
         "owner", F.coalesce("component", "set").alias("group")
     )
 
@@ -100,10 +123,10 @@ def _candidates(left: DataFrame, right: DataFrame, threshold: float) -> DataFram
 
 
 def _verified(candidates: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    pairs = candidates.distinct()
+    pairs = materialize(candidates.distinct())
     for side in "ab":
         items = sets.select("set", "items").toDF(f"set_{side}", f"items_{side}")
-        pairs = pairs.join(items, f"set_{side}")
+        pairs = lookup_join(pairs, items, [f"set_{side}"])
     similarity = _jaccard(F.col("n_shared"), F.size("items_a"), F.size("items_b"))
     return (
         pairs.withColumn("n_shared", F.size(F.array_intersect("items_a", "items_b")).cast("long"))

@@ -123,3 +123,10 @@ def test_similarity_matches_comparing_all_pairs(spark, threshold):
     assert rows(similar_pairs(table, threshold)) == expected
     groups = groups_of(rows(similarity_groups(table, threshold)))
     assert groups == closure(sets, [pair[:2] for pair in expected])
+
+
+def test_the_pairs_of_many_equal_sets_are_spread_evenly(spark):
+    table = frame(spark, itertools.product(range(3000), "abc"), "owner int, item string")
+    sizes = rows(similar_pairs(table, 0.5).groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(size for (size,) in sizes) == 3000 * 2999 // 2
+    assert len(sizes) == 4 and sizes[-1][0] < 1.5 * sizes[0][0]
