@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loggrove.relational.joins import lookup_join
+
 
 def pair_agreement(rows: DataFrame, by: Sequence[str], group: Column, label: Column) -> DataFrame:
     """How well ``group`` matches the non-null ``label``, measured on pairs of rows.
@@ -41,7 +43,8 @@ def pair_agreement(rows: DataFrame, by: Sequence[str], group: Column, label: Col
 
 def grouping_accuracy(parsed: DataFrame, labels: DataFrame) -> DataFrame:
     """Per app, how well templates group the lines that ``labels`` gives an ``event_name``."""
-    return _event_agreement(_labelled(parsed, labels), ["app"]).select(
+    labelled = lookup_join(parsed, labels.select("log_id", "event_name").dropna(), ["log_id"])
+    return _event_agreement(labelled, ["app"]).select(
         "app",
         F.col("n_rows").alias("n_labelled"),
         F.col("group_pairs").cast("long").alias("template_pairs"),
@@ -51,12 +54,13 @@ def grouping_accuracy(parsed: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
-def best_settings(parsed: DataFrame, labels: DataFrame, is_held_out: Column) -> DataFrame:
+def best_settings(parsed: DataFrame, is_held_out: Column) -> DataFrame:
     """Per app, the ``setting_id`` that scores best on the training labels, ties to the smallest.
 
-    ``parsed`` holds every line once per setting. Held-out labels only give ``test_f1``.
+    ``parsed`` holds every line once per setting, with its ``event_name`` if it has one. Only those
+    lines go on to a shuffle. Held-out labels only give ``test_f1``.
     """
-    labelled = _labelled(parsed, labels).withColumn("is_test", is_held_out)
+    labelled = parsed.where(F.col("event_name").isNotNull()).withColumn("is_test", is_held_out)
     is_test, f1 = F.col("is_test"), F.col("f1")
     scores = (
         _event_agreement(labelled, ["app", "setting_id", "is_test"])
@@ -72,11 +76,6 @@ def best_settings(parsed: DataFrame, labels: DataFrame, is_held_out: Column) ->
     return chosen.select("app", "best.setting_id", "best.train_f1", "best.test_f1")
 
 
-def _labelled(parsed: DataFrame, labels: DataFrame) -> DataFrame:
-    events = labels.where("event_name IS NOT NULL").select("log_id", "event_name")
-    return parsed.join(events, "log_id")
-
-
 def _event_agreement(labelled: DataFrame, by: Sequence[str]) -> DataFrame:
     template = F.when(F.col("is_matched"), F.col("template"))
     return pair_agreement(labelled, by, template, F.col("event_name"))

@@ -43,22 +43,31 @@ class Scan(NamedTuple):
 
 
 def scan_large_nodes(
-    lines: DataFrame, large: DataFrame, tokens: Column, settings: Settings, keep: Sequence[str]
+    lines: DataFrame,
+    large: DataFrame,
+    tokens: Column,
+    settings: Settings,
+    keep: Sequence[str],
+    small_load: int,
 ) -> Scan:
     """Decide the ``large`` nodes and as many nodes below them as the drafts foresee.
 
     ``large`` has the tree's key, ``path`` and ``_load``. ``lines`` are placed at these nodes and
-    carry their node's ``_load``.
+    carry their node's ``_load``. Lines with a null ``_load``, ``small_load`` bytes in all, stand at
+    small nodes. They share the shuffle of the sample, and only their forks are returned.
     """
     by = large.drop("path", "_load").columns
     line_columns = lines.drop("_load").columns
     subtree = [*by, "_top"]
-    loads = large.withColumnsRenamed({"path": "_top", "_load": "load"})
-    lines = lines.withColumns({"_top": F.col("path"), "_top_depth": F.col("depth")})
+    loads = settings.fan_out(large).withColumnsRenamed({"path": "_top", "_load": "load"})
+    is_large, is_draft = F.col("_load").isNotNull(), F.col("_top").isNotNull()
+    lines = lines.withColumns({"_top": F.when(is_large, F.col("path")), "_top_depth": F.col("depth")})
 
     draft_load = int(SUBTREE_BYTES.of(lines.sparkSession) * _DRAFT_SHARE_OF_TASK)
-    sample = lines.where(F.rand(0) * F.col("_load") < draft_load)
-    drafts = SmallNodes(sample, subtree, tokens, settings, draft_load * large.count()).forks()
+    sample = lines.where(~is_large | (F.rand(0) * F.col("_load") * settings.n_trees() < draft_load))
+    sample_load = small_load + draft_load * large.count()
+    grown = materialize(SmallNodes(sample, subtree, tokens, settings, sample_load).forks())
+    drafts, lines = grown.where(is_draft), settings.fan_out(lines.where(is_large))
     drafted = descend(lines, drafts, subtree, tokens, loads)
     forks = materialize(_exact_forks(drafted, subtree, settings))
 
@@ -80,6 +89,7 @@ def scan_large_nodes(
     moved = moved.where("_is_misjudged IS NULL").unionByName(rewalked)
     reached = roll_up(rewalked, by).select(*by, "path")
     in_tree = [
+        grown.where(~is_draft),
         join_on(forks, misjudged, subtree, "left_anti"),
         join_on(forks, reached, [*by, "path"], "left_semi"),
     ]

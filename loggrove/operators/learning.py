@@ -57,11 +57,15 @@ class TreeLearner:
 
     def forks(self, docs: DataFrame) -> DataFrame:
         """One row per node where lines voted, with the children that they chose."""
-        scans, small = self._divide(self.at_roots(docs), self.by)
+        return self.forks_below(self.at_roots(docs))
+
+    def forks_below(self, lines: DataFrame) -> DataFrame:
+        """Like ``forks``, but at and below the nodes where ``lines`` are already placed."""
+        scans, small = self._divide(lines, self.by, only_forks=True)
         forks = union_all([small.forks(), *(scan.forks for scan in scans)])
         if self.by or scans or small.load:
             return forks
-        return docs.sparkSession.createDataFrame([(paths.ROOT, 0, 0, 0, [])], forks.schema)
+        return lines.sparkSession.createDataFrame([(paths.ROOT, 0, 0, 0, [])], forks.schema)
 
     def votes(self, docs: DataFrame) -> DataFrame:
         """One row per node and value that lines voted for there."""
@@ -79,7 +83,9 @@ class TreeLearner:
         that counts the line, and ``is_matched``, which is false for a line that dropped out.
         ``keep`` may also name ``tokens``, which saves splitting the message a second time.
         """
-        return self.advance(self.at_roots(docs, keep), keep)
+        lines, keep = self.at_roots(docs, keep), list(dict.fromkeys([*self.by, *keep]))
+        scans, small = self._divide(lines, keep)
+        return union_all([small.placed(keep), *(scan.placed for scan in scans)])
 
     def at_roots(self, docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """The documents' lines, each placed at the root of its tree."""
@@ -94,38 +100,35 @@ class TreeLearner:
             F.lit(0).alias("depth"),
         )
 
-    def advance(self, lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-        """Like ``place``, but go on from the nodes where ``lines`` are already placed."""
-        keep = list(dict.fromkeys([*self.by, *keep]))
-        scans, small = self._divide(lines, keep)
-        return union_all([small.placed(keep), *(scan.placed for scan in scans)])
-
-    def _divide(self, lines: DataFrame, keep: Sequence[str]) -> tuple[list[Scan], SmallNodes]:
+    def _divide(
+        self, lines: DataFrame, keep: Sequence[str], only_forks: bool = False
+    ) -> tuple[list[Scan], SmallNodes]:
         """Scan large nodes until all lines that are still open stand at small ones.
 
         Each scan decides at least the nodes where it starts, so the depth bounds their number.
-        One is usually enough.
+        One is usually enough. If ``only_forks`` are wanted, a scan also finishes the small nodes
+        beside it, in the pass that draws its sample.
         """
         tokens = self.tokenizer.tokens()
         if "tokens" not in keep:
             tokens = F.slice(tokens, 1, self.settings.max_levels)
         node = [*self.by, "path"]
         load = F.sum(F.octet_length("message") + _LINE_OVERHEAD_BYTES).alias("_load")
-        is_large = F.col("_load") > SUBTREE_BYTES.of(lines.sparkSession)
-        load_if_small = F.when(~is_large, F.col("_load"))
+        task_load = F.col("_load") * self.settings.n_trees()
+        is_large = task_load > SUBTREE_BYTES.of(lines.sparkSession)
+        load_if_small = F.when(~is_large, task_load)
 
         scans, small_lines, small_load = [], [], 0
         while True:
             loads = materialize(lines.groupBy(*node).agg(load))
             n_large, rest = loads.agg(F.count_if(is_large), F.sum(load_if_small)).first()
-            small_load += rest or 0
             if not n_large:
-                lines = union_all([*small_lines, lines])
+                lines, small_load = union_all([*small_lines, lines]), small_load + (rest or 0)
                 return scans, SmallNodes(lines, self.by, tokens, self.settings, small_load)
             large = loads.where(is_large)
             sized = lookup_join(lines, large, node, "left")
-            if rest:
-                small_lines.append(sized.where("_load IS NULL").drop("_load"))
-            scan = scan_large_nodes(sized.where(is_large), large, tokens, self.settings, keep)
-            scans.append(scan)
-            lines = scan.open_lines
+            if rest and not only_forks:
+                small_lines.append(sized.where(F.col("_load").isNull()).drop("_load"))
+                sized, small_load, rest = sized.where(is_large), small_load + rest, 0
+            scans.append(scan_large_nodes(sized, large, tokens, self.settings, keep, rest or 0))
+            lines = scans[-1].open_lines

@@ -105,11 +105,15 @@ class SmallNodes:
 
         # Messages are smaller than their tokens, so they are split after the shuffle.
         parameters = {name: self.settings.column(name) for name in _PARAMETERS}
-        grouped = (
+        split = (
             self.lines.withColumn(_SUBTREE, F.xxhash64(*self.by, "path"))
             .repartition(self._n_partitions(), _SUBTREE)
             .sortWithinPartitions(_SUBTREE)
-            .withColumns({"tokens": self.tokens, **parameters})
+            .withColumn("tokens", self.tokens)
+        )
+        grouped = (
+            self.settings.fan_out(split)
+            .withColumns(parameters)
             .select(*dict.fromkeys([*node, *keep, "tokens", _SUBTREE, *parameters]))
         )
         given = grouped.schema

@@ -28,16 +28,15 @@ def sweep(
     """Run ``build`` under each row of ``settings_table``, told apart by ``setting_id``.
 
     The table has ``setting_id`` and the fields of ``TreeSettings``. Its rows are job parameters:
-    they are fetched a few at a time, and each such group shares one scan of the documents.
+    they are fetched a few at a time, and each such group shares one shuffle of the documents.
     """
     names = [field.name for field in fields(TreeSettings)]
     rows = settings_table.select("setting_id", *names).toLocalIterator()
 
     def build_group(group: tuple) -> DataFrame:
         grid = SettingsGrid({row[0]: TreeSettings(*row[1:]) for row in group})
-        ids = F.lit(list(grid.choices)).cast("array<bigint>")
         swept = replace(learner, by=[grid.key, *learner.by], settings=grid)
-        return build(swept, docs.withColumn(grid.key, F.explode(ids)))
+        return build(swept, docs.withColumn(grid.key, F.lit(None).cast("long")))
 
     results = [build_group(group) for group in itertools.batched(rows, _SETTINGS_PER_BUILD)]
     return union_all(results or [build_group(())])

@@ -12,6 +12,7 @@ from loggrove.models.next_template import predict_templates
 from loggrove.operators.parsing import parse_lines
 from loggrove.operators.variants import sweep
 from loggrove.plans.dataset import PER_APP, SECOND_WEEK, documents, parsed, table
+from loggrove.relational.joins import lookup_join
 from loggrove.sources.documents import LINE_ORDER
 
 HELD_OUT_LINE = "log_id % 5 = 0"
@@ -20,13 +21,14 @@ HELD_OUT_POD = "pod_uid RLIKE '^[0-7]'"
 
 def tune_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per app, the parameter set that best matches the event labels, and its held-out score."""
+    events = table(spark, data_dir, "line_labels").select("log_id", "event_name").dropna()
     lines = sweep(
-        documents(spark, data_dir),
+        lookup_join(documents(spark, data_dir), events, ["log_id"], "left"),
         PER_APP,
         table(spark, data_dir, "tree_settings"),
-        lambda learner, docs: parse_lines(docs, learner, ["log_id"]),
+        lambda learner, docs: parse_lines(docs, learner, ["log_id", "event_name"]),
     )
-    return best_settings(lines, table(spark, data_dir, "line_labels"), F.expr(HELD_OUT_LINE))
+    return best_settings(lines, F.expr(HELD_OUT_LINE))
 
 
 def line_anomaly_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -40,10 +40,22 @@ class TreeSettings:
         """The named parameter as it applies to the current row."""
         return F.lit(getattr(self, name))
 
+    def n_trees(self) -> Column:
+        """The number of trees that the current row belongs to."""
+        return F.lit(1)
+
+    def fan_out(self, rows: DataFrame) -> DataFrame:
+        """Each row once per tree that it belongs to."""
+        return rows
+
 
 @dataclass(frozen=True)
 class SettingsGrid:
-    """Several parameter sets in one job; the column ``key`` says which one a tree uses."""
+    """Several parameter sets in one job; the column ``key`` says which one a tree uses.
+
+    A line whose ``key`` is null belongs to the trees of all sets. It is copied as late as possible:
+    after it has been shuffled and split.
+    """
 
     choices: Mapping[int, TreeSettings]
     key: str = "setting_id"
@@ -60,6 +72,16 @@ class SettingsGrid:
             value = F.when(F.col(self.key) == setting_id, settings.column(name)).otherwise(value)
         return value
 
+    def n_trees(self) -> Column:
+        """The number of trees that the current row belongs to."""
+        return F.when(F.col(self.key).isNull(), len(self.choices)).otherwise(1)
+
+    def fan_out(self, rows: DataFrame) -> DataFrame:
+        """Each row once per tree that it belongs to."""
+        all_ids = F.lit(list(self.choices)).cast("array<bigint>")
+        ids = F.when(F.col(self.key).isNull(), all_ids).otherwise(F.array(self.key))
+        return rows.withColumn(self.key, F.explode(ids))
+
 
 Settings = TreeSettings | SettingsGrid
 
