@@ -10,22 +10,24 @@ from pyspark.sql import functions as F
 from loggrove.functions import paths
 from loggrove.jobs.stored_trees import learner_of, tag_with_learner
 from loggrove.operators.learning import TreeLearner
-from loggrove.operators.nodes import forks_of, nodes_of
+from loggrove.operators.matching import match_lines
+from loggrove.operators.nodes import nodes_of
+from loggrove.session import materialize
 from loggrove.sources.tables import StoredTable
 
 
 class ResumableBuild:
-    """Grows trees a few levels per step, and commits each step to a folder.
+    """Stores the lines once, and then commits the nodes of each level, with its depth as version.
 
-    A step stores where its lines got to, then the nodes of its levels, each with the depth it
-    reached as version. A write that was cut short is never read. Longer steps read and write the
-    lines less often, and shorter ones lose less work in a stop.
+    One pass over the lines decides up to ``levels_per_pass`` levels, at about the cost of deciding
+    one. To go on, the stored lines walk down the stored levels, so no line is ever written again and
+    no stored level is counted twice. A write that was cut short is never read.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, levels_per_step: int = 3) -> None:
-        if levels_per_step < 1:
-            raise ValueError("A step must cover at least one level")
-        self._levels_per_step = levels_per_step
+    def __init__(self, spark: SparkSession, folder: str, levels_per_pass: int = 6) -> None:
+        if levels_per_pass < 1:
+            raise ValueError("A pass must cover at least one level")
+        self._levels_per_pass = levels_per_pass
         self._lines = StoredTable(spark, f"{folder}/lines")
         self._levels = StoredTable(spark, f"{folder}/levels")
 
@@ -33,48 +35,41 @@ class ResumableBuild:
         """Begin a build, and stop early once the depth ``stop_after`` is stored."""
         if self._lines.version() is not None:
             raise FileExistsError(f"{self._lines.folder} holds the progress of another build")
-        self._grow(learner, learner.at_roots(docs), 0, stop_after, run_no=1)
+        self._lines.replace(tag_with_learner(learner.at_roots(docs), learner))
+        self._grow(stop_after, run_no=1)
 
     def resume(self, stop_after: int | None = None) -> None:
         """Go on from the stored progress alone; the source is not needed any more."""
-        learner = learner_of(self._lines.read())
-        reached, finished = self._lines.version(), self.finished_depth()
-        run_no = 2 if finished is None else self.nodes().agg(F.max("run_no")).first()[0] + 1
-        if finished != reached:
-            self._store_levels(learner, reached, run_no)
-        if reached < learner.settings.max_levels:
-            self._grow(learner, self._open_lines(), reached, stop_after, run_no)
+        has_levels = self.finished_depth() is not None
+        last_run = self.nodes().agg(F.max("run_no")).first()[0] if has_levels else None
+        self._grow(stop_after, run_no=(last_run or 1) + 1)
 
     def finished_depth(self) -> int | None:
-        """The deepest level that is stored, or ``None`` before the first step."""
+        """The deepest level that is stored, or ``None`` before the roots are."""
         return self._levels.version()
 
     def nodes(self) -> DataFrame:
         """The nodes of the finished levels, each with the ``run_no`` that stored it."""
         return self._levels.read()
 
-    def _grow(
-        self, learner: TreeLearner, lines: DataFrame, depth: int, stop: int | None, run_no: int
-    ) -> None:
+    def _grow(self, stop_after: int | None, run_no: int) -> None:
+        stored, depth = self._lines.read(), F.col("depth")
+        learner, lines = learner_of(stored), stored.drop("path", "depth")
         limit = learner.settings.max_levels
-        last = limit if stop is None else max(depth, min(limit, stop))
-        carried = lines.drop("path", "depth").columns
-        for target in [*range(depth + self._levels_per_step, last, self._levels_per_step), last]:
-            step = replace(learner, settings=replace(learner.settings, max_levels=target))
-            is_open = (F.col("depth") == target) & ~F.col("path").endswith(paths.END)
-            still_needed = F.when(is_open & F.lit(target < limit), F.col("message"))
-            placed = step.advance(lines, carried).withColumn("message", still_needed)
-            self._lines.replace(tag_with_learner(placed, learner), target)
-            self._store_levels(learner, target, run_no)
-            lines = self._open_lines()
-
-    def _store_levels(self, learner: TreeLearner, target: int, run_no: int) -> None:
-        finished = self.finished_depth()
-        forks = forks_of(self._lines.read(), learner.by, from_depth=finished or 0)
-        nodes = nodes_of(forks, learner.by, learner.settings).withColumn("run_no", F.lit(run_no))
-        if finished is not None:
-            nodes = nodes.where(F.col("depth") > finished)
-        self._levels.append(tag_with_learner(nodes, learner), target)
+        last = limit if stop_after is None else min(limit, stop_after)
 
-    def _open_lines(self) -> DataFrame:
-        return self._lines.read().where("message IS NOT NULL").drop("is_matched")
+        while (first := self._levels.next_version()) <= last:
+            reached = max(first - 1, 0)
+            target = min(reached + self._levels_per_pass, last)
+            step = replace(learner, settings=replace(learner.settings, max_levels=target))
+            open_lines = stored
+            if reached:
+                open_lines = (
+                    match_lines(lines, self.nodes(), learner, lines.columns)
+                    .where((depth == reached) & ~F.col("path").endswith(paths.END))
+                    .select(*stored.columns)
+                )
+            nodes = nodes_of(step.forks_below(open_lines), learner.by, learner.settings)
+            nodes = tag_with_learner(materialize(nodes), learner).withColumn("run_no", F.lit(run_no))
+            for level in range(first, target + 1):
+                self._levels.append(nodes.where(depth == level), level)

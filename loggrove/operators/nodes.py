@@ -34,27 +34,6 @@ def roll_up(placed: DataFrame, by: Sequence[str], **conditions: Column) -> DataF
     return along_paths(ends).groupBy(*node).agg(*(F.sum(name).alias(name) for name in counts))
 
 
-def forks_of(placed: DataFrame, by: Sequence[str], from_depth: int = 0) -> DataFrame:
-    """The forks through which lines went from ``from_depth`` to where they are now placed."""
-    ends = placed.groupBy(*by, "path", "depth", "is_matched").count()
-    went_on = F.col("depth") < F.col("last_depth")
-    step = paths.last_segment(paths.ancestor(F.col("last_path"), F.col("depth") + 1))
-    n_votes = F.when(went_on | ~F.col("is_matched"), F.col("count")).otherwise(0)
-    child = F.when(F.col("segment").isNotNull(), F.struct("segment", "line_count"))
-    return (
-        along_paths(ends, from_depth)
-        .groupBy(*by, "path", "depth", F.when(went_on, step).alias("segment"))
-        .agg(F.sum("count").alias("line_count"), F.sum(n_votes).alias("n_votes"))
-        .groupBy(*by, "path", "depth")
-        .agg(
-            F.sum("line_count").alias("line_count"),
-            F.sum("n_votes").alias("n_votes"),
-            F.collect_list(child).alias("children"),
-        )
-        .where("n_votes > 0 OR depth = 0")
-    )
-
-
 def nodes_of(forks: DataFrame, by: Sequence[str], settings: Settings) -> DataFrame:
     """The node table: one row per root and per child of a fork. Needs no shuffle."""
     itself = F.struct(F.lit(paths.ROOT).alias("segment"), "line_count")
