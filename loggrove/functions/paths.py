@@ -2,6 +2,7 @@
 
 A path names a node by the steps from the root, whose own path is empty. Each step appends one
 segment: ``/=word`` for a literal, ``/<*>`` for a variable or ``/$`` for the end of the line.
+Merged trees also have ``/(this|that)`` for a choice of words.
 A slash never occurs inside a segment, so paths can be cut and split as plain text.
 """
 
@@ -14,6 +15,7 @@ ROOT = ""
 LITERAL = "/="
 VARIABLE = "/<*>"
 END = "/$"
+CHOICE = "/("
 
 # How a variable and an end of line are shown in place of a word.
 VARIABLE_TOKEN = "VAR"
@@ -22,6 +24,8 @@ END_TOKEN = "*"
 # Replacements that keep a word inside its segment, in the order in which they are applied.
 ESCAPES = (("%", "%25"), ("/", "%2F"))
 
+_BAR, _ESCAPED_BAR = "|", "%7C"
+
 
 def escape(word: Column) -> Column:
     """A word as it is written in a path."""
@@ -46,6 +50,22 @@ def vote_segment(tokens: Column, depth: Column) -> Column:
     return F.coalesce(word, F.when(F.size(tokens) == depth, END))
 
 
+def accepted_votes(segment: Column) -> Column:
+    """The votes that lead along a segment: the literals of a choice, or else the segment itself."""
+    words = F.split(F.substring(segment, len(CHOICE) + 1, F.length(segment) - len(CHOICE) - 1), r"\|")
+    literals = F.transform(
+        words, lambda word: F.concat(F.lit(LITERAL), F.replace(word, F.lit(_ESCAPED_BAR), F.lit(_BAR)))
+    )
+    return F.when(segment.startswith(CHOICE), literals).otherwise(F.array(segment))
+
+
+def choice_segment(literals: Column) -> Column:
+    """The segment that accepts all of the given literal segments."""
+    bodies = F.transform(literals, lambda literal: F.substr(literal, F.lit(len(LITERAL) + 1)))
+    words = F.transform(bodies, lambda body: F.replace(body, F.lit(_BAR), F.lit(_ESCAPED_BAR)))
+    return F.concat(F.lit(CHOICE), F.array_join(F.sort_array(words), _BAR), F.lit(")"))
+
+
 def segment_token(segment: Column) -> Column:
     """The word or marker that stands for a segment; empty for the root's empty segment."""
     return (
@@ -65,6 +85,11 @@ def segment_kind(segment: Column) -> Column:
     )
 
 
+def segments(path: Column) -> Column:
+    """The segments of a path, from the root down."""
+    return F.regexp_extract_all(path, F.lit("/[^/]*"), 0)
+
+
 def last_segment(path: Column) -> Column:
     """The segment that leads from a node's parent to the node; empty for the root."""
     segment = F.concat(F.lit("/"), F.substring_index(path, "/", -1))

@@ -2,7 +2,8 @@
 
 A field with a few common values, such as an HTTP method, forks a tree into copies of one format.
 Merging turns those words into a ``choice`` node with a segment like ``/(GET|POST)`` and lays their
-subtrees over each other. Every line that fitted before still fits, and the counts add up.
+subtrees over each other. ``match_lines`` takes the merged trees: every line that fitted before still
+fits, and the counts add up.
 """
 
 from __future__ import annotations
@@ -17,10 +18,6 @@ from loggrove.operators.nodes import along_paths
 from loggrove.relational.joins import join_on, lookup_join
 from loggrove.session import materialize, materialize_as_table
 
-CHOICE = "/("
-
-_BAR, _ESCAPED_BAR = "|", "%7C"
-
 
 def merge_branches(nodes: DataFrame, by: Sequence[str], threshold: float = 0.8) -> DataFrame:
     """Merge sibling words whose subtrees share at least this Jaccard share of their paths.
@@ -49,33 +46,48 @@ def _alike_branches(nodes: DataFrame, by: Sequence[str], threshold: float) -> Da
 
     Only the few children of one fork are compared, and only if they have a path in common. A
     branch joins the first sibling that it resembles. One that already holds a choice is left
-    alone, so that choices never overlap.
+    alone, so that choices never overlap. So are branches that *clash*: at the same place one has a
+    variable and the other has values. Merged, they would leave a line two ways to go.
     """
-    fork = [*by, "fork", "depth"]
+    path, depth, fork = F.col("path"), F.col("depth"), [*by, "fork", "depth"]
+    inner_nodes = (
+        nodes.where(depth > 0)
+        .groupBy(*by, paths.ancestor(path, depth - 1).alias("path"))
+        .agg(F.bool_or(path.endswith(paths.VARIABLE)).alias("has_variable"))
+    )
     overlaps = (
-        _in_branches(nodes)
-        .withColumn("fork", paths.ancestor(F.col("path"), F.col("depth") - 1))
-        .withColumn("segment", paths.last_segment(F.col("path")))
+        _in_branches(join_on(nodes, inner_nodes, [*by, "path"], "left"))
+        .withColumn("fork", paths.ancestor(path, depth - 1))
+        .withColumn("segment", paths.last_segment(path))
         .where(~F.col("segment").isin(paths.VARIABLE, paths.END))
         .groupBy(*fork, "rest")
-        .agg(F.collect_list("segment").alias("holders"))
-        .withColumn("segment", F.explode("holders"))
-        .withColumn("sibling", F.explode("holders"))
-        .groupBy(*fork, "segment", "sibling")
-        .agg(F.count("*").alias("n"), F.bool_or(F.col("rest").contains(CHOICE)).alias("is_settled"))
+        .agg(F.collect_list(F.struct("segment", "has_variable")).alias("holders"))
+        .withColumn("one", F.explode("holders"))
+        .withColumn("other", F.explode("holders"))
+        .groupBy(*fork, F.col("one.segment").alias("segment"), F.col("other.segment").alias("sibling"))
+        .agg(
+            F.count("*").alias("n"),
+            F.bool_or(F.col("rest").contains(paths.CHOICE)).alias("is_settled"),
+            F.count_if(F.col("one.has_variable") != F.col("other.has_variable")).alias("n_clashes"),
+        )
     )
     own_size = F.when((F.col("segment") == F.col("sibling")) & ~F.col("is_settled"), F.col("n"))
     sizes = [F.max(own_size).over(Window.partitionBy(*fork, end)) for end in ("segment", "sibling")]
-    words = F.sort_array(F.flatten(F.transform("segments", _escaped_words)))
-    choice = F.concat(F.lit(CHOICE), F.array_join(words, _BAR), F.lit(")"))
+    sibling, clashes = F.col("sibling"), F.col("n_clashes") > 0
+    peaceful = F.filter("members", lambda one: ~F.arrays_overlap(one["foes"], "members.segment"))
+    choice = paths.choice_segment(F.flatten(F.transform("segments", paths.accepted_votes)))
     return (
         overlaps.repartition(*fork)
         .withColumn("similarity", F.col("n") / (sizes[0] + sizes[1] - F.col("n")))
-        .where(F.col("similarity") >= threshold)
         .groupBy(*fork, "segment")
-        .agg(F.min("sibling").alias("leader"))
+        .agg(
+            F.min(F.when((F.col("similarity") >= threshold) & ~clashes, sibling)).alias("leader"),
+            F.collect_list(F.when(clashes & (sibling < F.col("segment")), sibling)).alias("foes"),
+        )
+        .where(F.col("leader").isNotNull())
         .groupBy(*fork, "leader")
-        .agg(F.collect_list("segment").alias("segments"))
+        .agg(F.collect_list(F.struct("segment", "foes")).alias("members"))
+        .withColumn("segments", peaceful["segment"])
         .where(F.size("segments") > 1)
         .withColumn("merged_path", F.concat("fork", choice))
         .withColumn("segment", F.explode("segments"))
@@ -104,25 +116,12 @@ def _rewritten(nodes: DataFrame, merges: DataFrame, by: Sequence[str]) -> DataFr
     )
 
 
-def _escaped_words(segment: Column) -> Column:
-    """The words of a literal or choice segment, as they are written inside a choice."""
-    body = F.substr(segment, F.lit(len(CHOICE) + 1))
-    word = F.replace(body, F.lit(_BAR), F.lit(_ESCAPED_BAR))
-    return (
-        F.when(segment.startswith(CHOICE), F.split(F.left(body, F.length(body) - 1), rf"\{_BAR}"))
-        .when(segment.startswith(paths.LITERAL), F.array(word))
-        .otherwise(F.array())
-    )
-
-
 def _described(nodes: DataFrame, by: Sequence[str]) -> DataFrame:
     path, depth = F.col("path"), F.col("depth")
     segment = paths.last_segment(path)
-    kind = F.when(segment.startswith(CHOICE), "choice").otherwise(paths.segment_kind(segment))
-    words = F.transform(
-        _escaped_words(segment),
-        lambda word: paths.unescape(F.replace(word, F.lit(_ESCAPED_BAR), F.lit(_BAR))),
-    )
+    kind = F.when(segment.startswith(paths.CHOICE), "choice").otherwise(paths.segment_kind(segment))
+    literals = F.filter(paths.accepted_votes(segment), lambda vote: vote.startswith(paths.LITERAL))
+    words = F.transform(literals, paths.segment_token)
     return nodes.select(
         *by,
         "path",

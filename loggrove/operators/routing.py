@@ -108,13 +108,25 @@ def _pack(forks: DataFrame, by: Sequence[str], height: int) -> DataFrame:
     n_children = F.zeroifnull(F.array_size("segments"))
     as_parents = Window.partitionBy(*page).orderBy("depth", F.concat("path", F.lit("/")))
     first_child = (F.sum(n_children).over(as_parents) - n_children).cast("int")
-    node = F.struct("depth", "path", "segments", "first_child")
+
+    # A choice is listed once per word, and ``targets`` then says which child each entry leads to.
+    votes = F.transform("segments", paths.accepted_votes)
+    targets = F.flatten(F.transform(votes, lambda words, n: F.array_repeat(n + 1, F.size(words))))
+    has_choice = F.exists("segments", lambda segment: segment.startswith(paths.CHOICE))
+    node = F.struct(
+        "depth",
+        "path",
+        F.when(has_choice, F.flatten(votes)).otherwise(F.col("segments")).alias("segments"),
+        F.when(has_choice, targets).alias("targets"),
+        "first_child",
+    )
     return (
         members.withColumn("first_child", first_child)
+        .withColumn("node", node)
         .groupBy(*page)
         .agg(
-            F.min(node).alias("_node"),
-            F.sort_array(F.collect_list(F.when(F.col("is_child"), node))).alias("_children"),
+            F.min("node").alias("_node"),
+            F.sort_array(F.collect_list(F.when(F.col("is_child"), F.col("node")))).alias("_children"),
         )
         .select(*by, "_node.path", "_node", "_children")
     )
@@ -128,7 +140,8 @@ def _walk(paged: DataFrame, n_steps: int) -> DataFrame:
         .when(F.get(node.segments, 0) == paths.VARIABLE, 1)
         .otherwise(F.array_position(node.segments, paths.vote_segment(tokens, node.depth)))
     )
-    child = F.get("_children", (node.first_child + F.col("_child_no") - 1).cast("int"))
+    entry = F.col("_child_no").cast("int")
+    child = F.get("_children", node.first_child + F.coalesce(F.get(node.targets, entry - 1), entry) - 1)
     next_node = F.when(F.col("_child_no") > 0, child).otherwise(node)
 
     # Spark starts a new generated method at every generator. Without one per step the walk would

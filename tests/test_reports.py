@@ -2,10 +2,11 @@ from __future__ import annotations
 
 import json
 
-from loggrove import StoredTable, TreeLearner, level_report
+from loggrove import StoredTable, TreeLearner, level_report, match_lines
 from loggrove.jobs.report import store_models, store_reports
 from loggrove.operators.merging import merge_branches
 from loggrove.plans import trees, trees_sql
+from loggrove.plans.dataset import PER_APP, documents
 from loggrove.session import session_conf
 from tests import brute_force
 from tests.helpers import docs_of, messages_by_app, rows, sort_key, sql, stored_rows
@@ -96,3 +97,18 @@ def test_merged_trees_are_smaller_and_keep_every_original_path(spark, data_dir):
             totals[app, image][1] += 1
     assert totals == {(node.app, node.path): [node.line_count, node.n_merged] for node in merged}
     assert len(merged) < 0.95 * sum(node.n_merged for node in merged)
+
+
+def test_every_line_that_matched_still_matches_after_merging(spark, data_dir):
+    docs = documents(spark, data_dir)
+    before, after = (
+        set(rows(match_lines(docs, nodes, PER_APP, ["log_id"]), "log_id", "status"))
+        for nodes in (PER_APP.nodes(docs), trees.merge_similar_branches(spark, data_dir))
+    )
+    assert {verdict for verdict in before if verdict[1] == "matched"} <= after
+
+
+def test_a_variable_is_never_merged_beside_a_word(spark):
+    lines = ["get a b x"] * 12 + [f"put a b u{n}" for n in range(12)]
+    nodes = TreeLearner().nodes(docs_of(spark, lines))
+    assert rows(merge_branches(nodes, [], threshold=0.3), "path") == rows(nodes, "path")
