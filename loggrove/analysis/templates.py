@@ -17,31 +17,35 @@ from loggrove.session import materialize
 _EXACT = "decimal(38,0)"
 
 
-def catalog(parsed: DataFrame) -> DataFrame:
-    """Each template as a readable ``pattern``, with its usage and an ``example`` message."""
+def catalog(parsed: DataFrame, docs: DataFrame) -> DataFrame:
+    """Each template as a readable ``pattern``, with its usage and an ``example`` from ``docs``.
+
+    Only numbers are aggregated, which needs no sort. The few examples are fetched by their ids.
+    """
     n_lines = F.col("n_lines")
-    return (
+    usage = (
         parsed.groupBy("app", template_or_unparsed().alias("template"))
         .agg(
             F.count("*").alias("n_lines"),
             F.count_distinct("pod_uid").alias("n_pods"),
             F.min("ts").alias("first_ts"),
             F.max("ts").alias("last_ts"),
-            F.min("message").alias("example"),
-        )
-        .select(
-            "app",
-            "template",
-            paths.readable_pattern(F.col("template")).alias("pattern"),
-            n_lines,
-            (n_lines / F.sum(n_lines).over(Window.partitionBy("app"))).alias("share"),
-            "n_pods",
-            "first_ts",
-            "last_ts",
-            "example",
+            F.min("log_id").alias("log_id"),
         )
+        .withColumn("share", n_lines / F.sum(n_lines).over(Window.partitionBy("app")))
         .where(F.col("template") != UNPARSED)
     )
+    return lookup_join(docs.select("log_id", "message"), usage, ["log_id"]).select(
+        "app",
+        "template",
+        paths.readable_pattern(F.col("template")).alias("pattern"),
+        "n_lines",
+        "share",
+        "n_pods",
+        "first_ts",
+        "last_ts",
+        F.col("message").alias("example"),
+    )
 
 
 def example_lines(parsed: DataFrame, per_template: int = 3, seed: int = 0) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loggrove.functions import paths
-from loggrove.functions.wildcards import like_pattern, plain_prefix
+from loggrove.functions.wildcards import fits_pattern, like_pattern, plain_prefix
 from loggrove.operators.learning import TreeLearner
 from loggrove.operators.nodes import nodes_of
 from loggrove.relational.joins import lookup_join
@@ -24,6 +24,7 @@ MATCH_FIELDS = (
 )
 
 _CRITERION = ("match_field", "match_value")
+_MAX_PUSHED_BUILDS = 64
 
 
 def serve_requests(
@@ -67,8 +68,16 @@ def _selected_lines(docs: DataFrame, builds: DataFrame) -> DataFrame:
     """Each document once per build that selects it.
 
     A document offers its value of every match field, so finding its builds is an equi-join, and
-    only those builds' index patterns are tried.
+    only those builds' index patterns are tried. A few builds are also spelled out as one filter,
+    which lets the scan skip the indexes and row groups that nobody asked for.
     """
+    few = builds.limit(_MAX_PUSHED_BUILDS + 1).collect()
+    if len(few) <= _MAX_PUSHED_BUILDS:
+        is_wanted = F.lit(False)
+        for build in few:
+            matches = F.col(build.match_field) == build.match_value if build.match_field else True
+            is_wanted |= fits_pattern(F.col("index_name"), build.index_pattern) & matches
+        docs = docs.where(is_wanted)
 
     def offer(field: str | None, value: Column) -> Column:
         return F.struct(F.lit(field).alias("match_field"), value.alias("match_value"))

@@ -167,19 +167,27 @@ def dropped_lines(docs: DataFrame, learner: TreeLearner) -> DataFrame:
     """The lines that learning discards, each with its losing vote and that vote's share ``pf``."""
     node = [*learner.by, "path"]
     is_dropped = ~F.col("is_matched")
-    lines = materialize(
-        last_votes(docs, learner, ["log_id"]).select(
+    # Matched lines are only counted; the dropped ones keep a row each.
+    ends = materialize(
+        last_votes(docs, learner, ["log_id"])
+        .groupBy(
             *node,
             (F.col("depth") - is_dropped.cast("int")).alias("depth"),
             *(F.when(is_dropped, F.col(name)).alias(name) for name in ("log_id", "token")),
         )
+        .agg(F.count("*").alias("n_lines"))
     )
-    dropped = lines.where("token IS NOT NULL").withColumn("depth", F.col("depth") + 1)
-    sizes = roll_up(lines, learner.by, n_dropped=F.col("token").isNotNull()).where("n_dropped > 0")
-    shares = lookup_join(dropped.groupBy(*node, "token").count(), sizes, node).select(
-        *node, "token", (F.col("count") / F.col("line_count")).alias("pf")
+    dropped = ends.where(F.col("token").isNotNull()).withColumn("depth", F.col("depth") + 1)
+    sizes = along_paths(ends).groupBy(*node).agg(
+        F.sum("n_lines").alias("line_count"),
+        F.count_if(F.col("token").isNotNull() & (F.col("path") == F.col("last_path"))).alias("n_lost"),
     )
-    return lookup_join(dropped, shares, [*node, "token"])
+    losing_votes = dropped.groupBy(*node, "token").agg(F.sum("n_lines").alias("n_votes"))
+    shares = lookup_join(losing_votes, sizes.where(F.col("n_lost") > 0), node).select(
+        *node, "token", (F.col("n_votes") / F.col("line_count")).alias("pf")
+    )
+    copies = F.explode(F.array_repeat("log_id", F.col("n_lines").cast("int")))
+    return lookup_join(dropped.withColumn("log_id", copies).drop("n_lines"), shares, [*node, "token"])
 
 
 def depth_cuts(docs: DataFrame, learner: TreeLearner) -> DataFrame:
