@@ -15,9 +15,10 @@ DELIMITERS = ":,/#*" + ASCII_WHITESPACE
 ISO_TIMESTAMP = r"[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}([.,][0-9]+)?Z?"
 
 
-def _class_members(characters: str) -> str:
-    """The characters, written so that none has a special meaning in a regex character class."""
-    return "".join(f"\\x{{{ord(character):x}}}" for character in characters)
+def character_class(characters: str, negated: bool = False) -> str:
+    """A regular expression for one of the characters, or for any other."""
+    members = "".join(f"\\x{{{ord(character):x}}}" for character in characters) or r"\P{all}"
+    return f"[^{members}]" if negated else f"[{members}]"
 
 
 @dataclass(frozen=True)
@@ -42,12 +43,12 @@ class Tokenizer:
     @property
     def delimiter_class(self) -> str:
         """A regular expression for one delimiter."""
-        return f"[{_class_members(self.delimiters)}]"
+        return character_class(self.delimiters)
 
     @property
     def token_class(self) -> str:
         """A regular expression for one character of a token."""
-        return f"[^{_class_members(self.delimiters)}]"
+        return character_class(self.delimiters, negated=True)
 
     def strip(self, message: str = "message") -> Column:
         """The text of the column ``message`` without its prefix and the deleted characters."""
@@ -55,7 +56,7 @@ class Tokenizer:
         if self.prefix_pattern:
             text = F.regexp_replace(text, rf"\A(?:{self.prefix_pattern}) *", "")
         if self.deleted:
-            text = F.regexp_replace(text, f"[{_class_members(self.deleted)}]+", "")
+            text = F.regexp_replace(text, f"{character_class(self.deleted)}+", "")
         return text
 
     def tokens(self, message: str = "message") -> Column:

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loggrove.analysis import evaluation, mismatches, templates, variables
-from loggrove.operators.matching import match_lines
+from loggrove.jobs.archive import read_archive, write_archive
+from loggrove.operators.matching import likely_sources, match_lines
 from loggrove.operators.parsing import parse_exhaustively
 from loggrove.plans.dataset import PER_APP, documents, first_week_trees, parsed, stored, table
+from loggrove.session import scratch_folder
 
 
 def parse_logs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +26,8 @@ def residual_templates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def template_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every app's templates in readable form, with usage and an example."""
-    return templates.catalog(parsed(spark, data_dir, "pod_uid", "ts", "message"))
+    lines = parsed(spark, data_dir, "log_id", "pod_uid", "ts")
+    return templates.catalog(lines, documents(spark, data_dir))
 
 
 def template_line_sample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +47,20 @@ def match_new_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.select("log_id", "app", "status", "path", "fail_depth", "fail_token")
 
 
+def identify_line_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each line without an app label, the app whose tree fits it best."""
+    docs = documents(spark, data_dir)
+    nodes = PER_APP.nodes(docs.where(F.col("app").isNotNull()))
+    return likely_sources(docs.where(F.col("app").isNull()), nodes, PER_APP)
+
+
+def template_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every message, restored from an archive of templates and of what varies from line to line."""
+    folder = scratch_folder(spark, "archive")
+    write_archive(documents(spark, data_dir), PER_APP, folder)
+    return read_archive(spark, folder, PER_APP.by)
+
+
 def mismatch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Later lines that do not fit, grouped by where they fail and what was found there."""
     nodes, later = first_week_trees(spark, data_dir)

@@ -1,6 +1,6 @@
 """The results of ``parsing`` in DuckDB SQL."""
 
-from loggrove.plans.dataset_sql import APP_TREES, PARSED, VERDICTS
+from loggrove.plans.dataset_sql import APP_TREES, PARSED, VERDICTS, tokens
 
 PARSE_LOGS = f"{APP_TREES} SELECT log_id, tree AS app, template, is_matched, variables FROM placed"
 
@@ -13,7 +13,7 @@ patterns AS (
 )
 SELECT app, template, pattern, count(*) AS n_lines, count(*) / any_value(app_lines) AS share,
        count(DISTINCT pod_uid) AS n_pods, min(ts) AS first_ts, max(ts) AS last_ts,
-       min(message) AS example
+       arg_min(message, log_id) AS example
 FROM (SELECT *, count(*) OVER (PARTITION BY app) AS app_lines FROM parsed)
 JOIN patterns USING (log_id)
 WHERE is_matched GROUP BY ALL
@@ -29,6 +29,36 @@ MATCH_NEW_LINES = f"""{VERDICTS}
 SELECT log_id, app, status, path, fail_depth, fail_token FROM verdicts
 """
 
+TEMPLATE_ARCHIVE = f"""{APP_TREES},
+saved AS (SELECT log_id, sum(length(tokens[depth])) AS n FROM visits WHERE kind = 'literal' GROUP BY 1)
+SELECT log_id, app,
+       CASE WHEN is_matched THEN 'template' WHEN message IS NULL THEN 'missing' ELSE 'raw' END
+         AS stored_as,
+       if(is_matched, template, NULL) AS template, message,
+       if(is_matched, coalesce(n, 0), 0)::BIGINT AS n_saved
+FROM docs LEFT JOIN placed USING (log_id) LEFT JOIN saved USING (log_id)
+"""
+
+IDENTIFY_LINE_SOURCES = f"""{APP_TREES},
+orphans AS (SELECT log_id, {tokens()} AS tokens FROM docs WHERE app IS NULL AND message IS NOT NULL),
+walks AS (
+  SELECT log_id, tokens, tree, path, depth, line_count, 0 AS n_words
+  FROM orphans, nodes WHERE tree IS NOT NULL AND depth = 0
+  UNION ALL
+  SELECT log_id, tokens, n.tree, n.path, n.depth, n.line_count,
+         n_words + (n.kind = 'literal' AND n.token <> '')::INT
+  FROM walks w JOIN nodes n ON n.tree = w.tree AND n.parent_path = w.path
+  WHERE CASE n.kind WHEN 'variable' THEN w.depth <= len(tokens)
+                    WHEN 'end' THEN w.depth = len(tokens)
+                    ELSE n.token = tokens[n.depth] END
+),
+fits AS (FROM walks WHERE depth = least(11, len(tokens) + 1) AND n_words > 0)
+SELECT log_id, count(tree) AS n_candidates,
+       first(tree ORDER BY n_words DESC, line_count DESC, tree) AS likely_app,
+       first(path ORDER BY n_words DESC, line_count DESC, tree) AS template
+FROM orphans LEFT JOIN fits USING (log_id) GROUP BY log_id
+"""
+
 MISMATCH_SUMMARY = f"""{VERDICTS},
 forks AS (SELECT tree, parent_path, list(token ORDER BY token) AS words FROM nodes GROUP BY ALL)
 SELECT app, path, fail_token, coalesce(words, []) AS expected, count(*) AS n_lines,

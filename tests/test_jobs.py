@@ -1,15 +1,20 @@
 from __future__ import annotations
 
+import random
+
 import pytest
+from pyspark.sql import functions as F
 
-from loggrove import ExportSource, StoredTable, Tokenizer, TreeLearner, TreeSettings
+from loggrove import ExportSource, Selection, StoredTable, Tokenizer, TreeLearner, TreeSettings
 from loggrove.cli import main
+from loggrove.jobs.archive import read_archive, write_archive
 from loggrove.jobs.exports import BadExportError, DocumentStore, validate_lines
 from loggrove.jobs.requests import requested_tree, serve_requests
 from loggrove.jobs.resumable import ResumableBuild
 from loggrove.jobs.stored_trees import TreeStore
 from loggrove.plans import trees_sql
 from loggrove.plans.dataset import SCHEMAS, WATCHED_POD, documents
+from loggrove.sources.documents import write_by_index
 from tests.helpers import docs_of, frame, rows, sql, write_exports
 
 
@@ -54,17 +59,27 @@ def test_a_refresh_replaces_only_the_touched_trees(spark, tmp_path):
         assert words == [("p", "new", True), ("quiet", "x", False)]
 
 
-@pytest.mark.parametrize("unfinished", [["levels"], ["levels", "lines"]], ids=" and ".join)
-def test_a_build_resumes_past_a_half_written_step(spark, small_dir, tmp_path, unfinished):
+def test_a_build_resumes_after_every_depth_and_stores_its_lines_once(spark, small_dir, tmp_path):
+    docs, learner = documents(spark, small_dir), TreeLearner(["app"], TreeSettings(max_levels=5))
+    ResumableBuild(spark, str(tmp_path)).start(docs, learner, stop_after=0)
+    for depth in range(1, 6):
+        build = ResumableBuild(spark, str(tmp_path))
+        assert build.finished_depth() == depth - 1
+        build.resume(stop_after=depth)
+    assert set(rows(build.nodes(), "depth", "run_no")) == {(n, n + 1) for n in range(6)}
+    assert rows(build.nodes().drop("run_no")) == rows(learner.nodes(docs))
+    assert len(list(tmp_path.glob("lines/v*"))) == 1
+
+
+def test_a_build_resumes_past_a_half_written_level(spark, small_dir, tmp_path):
     docs = documents(spark, small_dir)
     learner = TreeLearner(["app"], TreeSettings(0.2, max_levels=3), Tokenizer(delimiters=" ="))
-    ResumableBuild(spark, str(tmp_path), levels_per_step=1).start(docs, learner, stop_after=2)
+    ResumableBuild(spark, str(tmp_path)).start(docs, learner, stop_after=2)
 
-    # Make the second step look as if it died while writing; the garbage is made up for the test.
-    for name in unfinished:
-        (step,) = (tmp_path / name).glob("v00000002-*")
-        (step / "_SUCCESS").unlink()
-        (step / "part-torn.parquet").write_text("garbage")
+    # Make the last level look as if its write had died; the garbage is made up for the test.
+    (level,) = tmp_path.glob("levels/v00000002-*")
+    (level / "_SUCCESS").unlink()
+    (level / "part-torn.parquet").write_text("garbage")
 
     restarted = ResumableBuild(spark, str(tmp_path))
     assert restarted.finished_depth() == 1
@@ -91,6 +106,35 @@ def test_requests_are_stored_and_bad_ones_explained(spark, small_dir, tmp_path):
     assert reasons == [(4, "unknown match field colour")]
 
 
+def test_a_few_requests_skip_the_other_indexes(spark, small_dir, tmp_path):
+    docs = spark.read.parquet(f"{small_dir}/log_docs.parquet")
+    write_by_index(docs, str(tmp_path / "docs"))
+    # The garbage is made up for the test; reading it would fail the job.
+    for file in tmp_path.glob("docs/index_name=filebeat*/part-*"):
+        file.write_text("garbage")
+    by_index = spark.read.schema(docs.schema).parquet(str(tmp_path / "docs"))
+    requests = frame(spark, [(1, "journal-*", None, None)], SCHEMAS["tree_requests"])
+    served = serve_requests(by_index, requests, str(tmp_path / "out"))
+    expected = TreeLearner().nodes(Selection("journal-*").apply(docs))
+    assert rows(served, "path", "line_count") == rows(expected, "path", "line_count")
+
+
+@pytest.mark.parametrize("tokenizer", [Tokenizer(), Tokenizer(deleted="", delimiters=" ")])
+def test_an_archive_restores_every_message_and_holds_no_literal_twice(spark, tmp_path, tokenizer):
+    chance = random.Random(4)
+    pieces = ["word", "%2F", "é🙂", " ", " ", "/", "\n", '"', "{}"]
+    messages = ["".join(chance.choices(pieces, k=chance.randrange(12))) for _ in range(600)]
+    lines = [{"app": f"a{n % 150}", "message": message} for n, message in enumerate(messages)]
+    lines += [{"app": None, "message": f' {{lo"g"in: u{n} done'} for n in range(30)] + [None]
+    docs, learner = docs_of(spark, lines), TreeLearner(["app"], TreeSettings(max_levels=3), tokenizer)
+
+    write_archive(docs, learner, str(tmp_path))
+    restored = read_archive(spark, str(tmp_path), ["app"])
+    assert rows(restored, "log_id", "app", "message") == rows(docs, "log_id", "app", "message")
+    stored = spark.read.parquet(str(tmp_path / "lines")).where(F.col("log_id") == 600).first()
+    assert "u0" in stored["values"] and "lo" not in str(tuple(stored))
+
+
 def test_the_report_command_prints_and_stores_the_tree(spark, small_dir, tmp_path, capsys):
     selection = ["--index-pattern", "filebeat-*/", "--match", f"kubernetes.pod.uid={WATCHED_POD}"]
     main(["report", f"{small_dir}/log_docs.parquet", *selection, "--output", str(tmp_path)])

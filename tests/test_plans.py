@@ -6,7 +6,10 @@ import importlib
 
 import pytest
 
+from loggrove.operators import diagnostics
 from loggrove.plans.catalog import QUERIES
+from loggrove.plans.dataset import PER_APP
+from loggrove.relational import joins
 from loggrove.session import (
     BROADCAST_BYTES,
     PAGE_BYTES,
@@ -14,7 +17,7 @@ from loggrove.session import (
     SUBTREE_BYTES,
     session_conf,
 )
-from tests.helpers import assert_same, plan_of, sql
+from tests.helpers import assert_same, docs_of, plan_of, sql
 
 
 def twin(name: str) -> str | None:
@@ -34,6 +37,8 @@ def test_query_agrees_with_sql(spark, data_dir, name):
     ("name", "conf"),
     [
         ("parse_logs", {SUBTREE_BYTES.key: 400_000}),
+        ("threshold_sweep", {SUBTREE_BYTES.key: 3_000_000}),
+        ("identify_line_sources", {BROADCAST_BYTES.key: 0}),
         ("path_frequency", {SUBTREE_BYTES.key: 100_000}),
         ("assemble_multiline_events", {SEQUENCE_ROWS.key: 700}),
         ("node_numbering", {SEQUENCE_ROWS.key: 120}),
@@ -62,3 +67,21 @@ def test_small_trees_are_learned_with_one_shuffle_of_two_fields(spark, small_dir
     plan = plan_of(QUERIES["parser_tree_per_source"](spark, small_dir))
     assert plan.count(") Exchange") == 1
     assert "ReadSchema: struct<kubernetes:struct<pod:struct<uid:string>>,message:string>" in plan
+
+
+def test_a_sweep_copies_lines_only_after_their_one_shuffle(spark, small_dir):
+    plan = plan_of(QUERIES["threshold_sweep"](spark, small_dir))
+    assert plan.count(") Exchange") == plan.count("regexp_extract_all") == 1
+    assert plan.index(") Exchange") < plan.index("regexp_extract_all") < plan.index(") Generate")
+
+
+def test_the_catalog_sorts_no_messages(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(joins, "materialize", lambda rows: rows)
+    assert "SortAggregate" not in plan_of(QUERIES["template_catalog"](spark, small_dir))
+
+
+def test_matched_lines_are_not_checkpointed_to_find_dropped_ones(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(diagnostics, "materialize", lambda rows: stored.append(rows) or rows)
+    dropped = diagnostics.dropped_lines(docs_of(spark, ["usual"] * 99 + ["rare"]), PER_APP)
+    assert (dropped.count(), [rows.count() for rows in stored]) == (1, [2])
