@@ -2,16 +2,19 @@
 
 One Zstandard dictionary is trained on good texts and one on bad ones. A text's *margin* is the
 number of bytes that the good dictionary saves over the bad one, per byte of text. A logistic curve,
-fitted on labelled texts that neither dictionary has seen, turns the margin into a probability.
+fitted on margins from dictionaries that have not seen the texts, turns it into a probability.
 
 A compressor soon knows a long text better than any dictionary does, and the margin fades. So texts
-are compressed in chunks, and the sizes of all chunks are added.
+are compressed in chunks, and the sizes of all chunks are added. In a very short text a single byte
+would swing the margin, so every text is counted as if a few typical bytes were added to it.
 """
 
 from __future__ import annotations
 
 import itertools
 import math
+import zlib
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,63 +23,55 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loggrove.session import scratch_folder
-
 KEEP_SCORE = 0.3
 
-_CHUNK_BYTES = 2048
 _LEVEL = 3
+_CHUNK_BYTES = 2048
+_PRIOR_BYTES = 100
+_FOLDS = 5
 
 
 @dataclass(frozen=True)
 class CompressionClassifier:
-    """Two dictionaries and the calibration of their margin."""
+    """The good and the bad dictionary, and the calibration of their margin."""
 
-    good_dictionary: bytes
-    bad_dictionary: bytes
-    slope: float = 0.0
-    intercept: float = 0.0
+    dictionaries: tuple[bytes, bytes]
+    typical_margin: float
+    slope: float
+    intercept: float
 
     def score(self, text: Column | str) -> Column:
-        """The probability that a whole text, of any length, is good. Nothing else bears on it."""
-        return 1 / (1 + F.exp(-self.slope * self.margin(text) - self.intercept))
-
-    def margin(self, text: Column | str) -> Column:
-        """The normalised difference in compressed size; 0 for a null or empty text."""
-
-        @F.arrow_udf("double")
-        def compression_margin(texts: pa.Array) -> pa.Array:
-            good, bad = (
-                zstandard.ZstdCompressor(_LEVEL, zstandard.ZstdCompressionDict(dictionary)).compress
-                for dictionary in (self.good_dictionary, self.bad_dictionary)
-            )
-            margins = []
-            for value in texts.cast(pa.binary()):
-                data = value.as_py() or b""
-                n_chunks = max(math.ceil(len(data) / _CHUNK_BYTES), 1)
-                cuts = [len(data) * number // n_chunks for number in range(n_chunks + 1)]
-                chunks = [data[start:stop] for start, stop in itertools.pairwise(cuts)]
-                saved = sum(len(bad(chunk)) - len(good(chunk)) for chunk in chunks)
-                margins.append(saved / len(data) if data else 0.0)
-            return pa.array(margins, pa.float64())
-
-        return compression_margin(text)
+        """The probability that a whole text, of any length, is good. Nothing else bears on it.
+
+        A null or empty text gives no evidence, and scores like a typical one.
+        """
+
+        @F.arrow_udf("long")
+        def bytes_saved(texts: pa.Array) -> pa.Array:
+            encoded = (value.as_py() or b"" for value in texts.cast(pa.binary()))
+            return pa.array(_bytes_saved(encoded, self.dictionaries), pa.int64())
+
+        n_bytes = F.zeroifnull(F.octet_length(text)) + _PRIOR_BYTES
+        margin = (bytes_saved(text) + self.typical_margin * _PRIOR_BYTES) / n_bytes
+        return 1 / (1 + F.exp(-self.slope * margin - self.intercept))
 
 
 def fit_classifier(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 10_000, dictionary_bytes: int = 1 << 16
+    docs: DataFrame,
+    labels: DataFrame,
+    max_examples: int = 5_000,
+    excerpt_chars: int = 8_192,
+    dictionary_bytes: int = 1 << 18,
 ) -> CompressionClassifier:
     """Learn from the ``text`` of documents whose ``quality`` label is 1 (good) or 0 (bad).
 
-    At most ``max_examples`` labelled documents are used, drawn by a hash of their id. Half of them
-    give one chunk each to the dictionaries, so the driver holds at most that many chunks. The other
-    half are scored whole for the calibration.
+    The driver fits the model on a bounded sample: at most ``max_examples`` labelled documents, drawn
+    by a hash of their id, and of each a stretch of ``excerpt_chars`` at a place chosen by hash.
 
     Other labels, null ones and those without a document are ignored, as are all other columns. A
-    document counts once, and as bad if its labels disagree. If a class has no text to learn from,
-    every score is the smoothed share of good labels, which is 0.5 for empty tables.
+    text counts once, and a document as bad if its labels disagree. If a class has no text to learn
+    from, every score is the smoothed share of good labels, which is 0.5 for empty tables.
     """
-    spark = docs.sparkSession
     drawn = (
         labels.where(F.col("quality").isin(0, 1))
         .groupBy("doc_id")
@@ -85,33 +80,32 @@ def fit_classifier(
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_examples)
     )
-    folder = scratch_folder(spark, "quality-examples")
-    (
-        docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    text = F.coalesce("text", F.lit(""))
+    n_starts = F.greatest(F.length(text) - excerpt_chars + 1, F.lit(1))
+    excerpt = F.substring(text, 1 + F.pmod(F.hash(text), n_starts), excerpt_chars)
+    sample = (
+        docs.select("doc_id", "text")
         .join(F.broadcast(drawn), "doc_id")
         .groupBy("doc_id", "quality")
-        .agg(F.max("text").alias("text"))
-        .write.parquet(folder)
+        .agg(F.max(excerpt).alias("excerpt"))
+        .collect()
     )
-    examples = spark.read.parquet(folder)
+    distinct = {(row.excerpt.encode(), row.quality) for row in sample}
+    examples = sorted((zlib.crc32(data), data, quality) for data, quality in distinct)
 
-    # Splitting by text keeps a copy of a dictionary's text out of the calibration.
-    calibrates = F.pmod(F.xxhash64("text"), F.lit(2)) == 0
-    n_starts = F.greatest(F.length("text") - _CHUNK_BYTES + 1, F.lit(1))
-    chunk = F.substring("text", 1 + F.pmod(F.hash("text"), n_starts), _CHUNK_BYTES)
-    chunks = sorted(examples.where(~calibrates).select(F.hash("text"), "quality", chunk).collect())
-    good, bad = (
-        [text.encode() for _, quality, text in chunks if quality == wanted and text]
-        for wanted in (1, 0)
-    )
-    # Equal sizes keep the better-known class from winning on everything.
-    size = min(dictionary_bytes, sum(map(len, good)), sum(map(len, bad)))
-    dictionaries = _train_dictionary(good, size), _train_dictionary(bad, size)
+    # Each fold is compressed with dictionaries made from the other folds.
+    measured = []
+    for fold in range(_FOLDS):
+        unseen = [example[1:] for example in examples if example[0] % _FOLDS == fold]
+        seen = [example[1:] for example in examples if example[0] % _FOLDS != fold]
+        savings = _bytes_saved((data for data, _ in unseen), _train(seen, dictionary_bytes))
+        measured += [(saved, len(data), quality) for saved, (data, quality) in zip(savings, unseen)]
+    saved, n_bytes, is_good = np.array(measured, float).reshape(-1, 3).T
 
-    margin = CompressionClassifier(*dictionaries).margin("text")
-    scored = sorted(examples.where(calibrates).select(margin, "quality").collect())
-    margins, is_good = np.array(scored, float).reshape(-1, 2).T
-    return CompressionClassifier(*dictionaries, *_fit_logistic(margins, is_good))
+    typical = float(saved.sum() / max(n_bytes.sum(), 1))
+    margins = (saved + typical * _PRIOR_BYTES) / (n_bytes + _PRIOR_BYTES)
+    dictionaries = _train([example[1:] for example in examples], dictionary_bytes)
+    return CompressionClassifier(dictionaries, typical, *_fit_logistic(margins, is_good))
 
 
 def is_held_out(doc_id: Column) -> Column:
@@ -131,12 +125,46 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     ).withColumn("predicted", (F.col("score") >= KEEP_SCORE).cast("int"))
 
 
-def _train_dictionary(chunks: list[bytes], size: int) -> bytes:
-    try:
-        return zstandard.train_dictionary(size, chunks, k=200, d=6, level=_LEVEL).as_bytes()
-    except zstandard.ZstdError:
-        # The trainer needs several chunks. Fewer serve as a dictionary just as they are.
-        return b"".join(chunks)[:size]
+def _chunks(data: bytes) -> list[bytes]:
+    """A text in the fewest equal parts that are no longer than a chunk."""
+    n_chunks = math.ceil(len(data) / _CHUNK_BYTES)
+    return [data[len(data) * n // n_chunks : len(data) * (n + 1) // n_chunks] for n in range(n_chunks)]
+
+
+def _bytes_saved(texts: Iterable[bytes], dictionaries: tuple[bytes, bytes]) -> list[int]:
+    """How much smaller each text gets with the good dictionary than with the bad one."""
+    good, bad = (
+        zstandard.ZstdCompressor(_LEVEL, zstandard.ZstdCompressionDict(each), write_dict_id=False)
+        for each in dictionaries
+    )
+    return [
+        sum(len(bad.compress(chunk)) - len(good.compress(chunk)) for chunk in _chunks(data))
+        for data in texts
+    ]
+
+
+def _train(examples: list[tuple[bytes, int]], max_bytes: int) -> tuple[bytes, bytes]:
+    """A good and a bad dictionary. Equal sizes keep the commoner class from winning on everything."""
+
+    def material(wanted: int) -> list[bytes]:
+        """One chunk of every text, for variety, and further ones only to fill the dictionary."""
+        chosen = []
+        split = [_chunks(data) for data, quality in examples if quality == wanted]
+        for layer in itertools.zip_longest(*split):
+            if sum(map(len, chosen)) < max_bytes:
+                chosen += filter(None, layer)
+        return chosen
+
+    def dictionary(chunks: list[bytes]) -> bytes:
+        try:
+            return zstandard.train_dictionary(size, chunks, k=200, d=6, split_point=1.0).as_bytes()
+        except zstandard.ZstdError:
+            # The trainer needs several chunks. Fewer serve as a dictionary just as they are.
+            return b"".join(chunks)[:size]
+
+    good, bad = material(1), material(0)
+    size = min(max_bytes, sum(map(len, good)), sum(map(len, bad)))
+    return dictionary(good), dictionary(bad)
 
 
 def _fit_logistic(margins: np.ndarray, is_good: np.ndarray) -> tuple[float, float]:
