@@ -22,7 +22,7 @@ from loggrove.session import scratch_folder
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier, learned from the labelled corpus, rejects.
 
-    A null text is scored as an empty one. Without labels every document stays.
+    A null or empty text scores like a typical one. Without labels every document stays.
     """
     corpus = spark.read.parquet(f"{sf_dir}/documents.parquet")
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(~is_held_out(F.col("doc_id")))
