@@ -5,9 +5,10 @@ from __future__ import annotations
 from dataclasses import replace
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loggrove.dataset import LOG_DOCS, PER_APP, PODS, SECOND_WEEK
 from loggrove.functions import paths
 from loggrove.functions.times import instant
 from loggrove.operators.learning import TreeLearner
@@ -15,6 +16,7 @@ from loggrove.operators.nodes import leaves_of
 from loggrove.relational.joins import join_on, lookup_join
 from loggrove.relational.similarity import similar_pairs, similarity_groups
 from loggrove.session import materialize
+from loggrove.sources.documents import with_origin
 
 _RELEASE = ("app", "image_tag")
 
@@ -22,7 +24,7 @@ _RELEASE = ("app", "image_tag")
 def drift(docs: DataFrame, learner: TreeLearner, since: datetime) -> DataFrame:
     """Learn trees before and from ``since``, and mark each node added, removed or kept."""
     periods = replace(learner, by=[*learner.by, "is_new"])
-    dated = docs.where("ts IS NOT NULL").withColumn("is_new", F.col("ts") >= instant(since))
+    dated = docs.where(F.col("ts").isNotNull()).withColumn("is_new", F.col("ts") >= instant(since))
     nodes = materialize(periods.nodes(dated).select(*periods.by, "path", "line_count"))
     roots = nodes.where(F.col("path") == paths.ROOT).select(
         *periods.by, F.col("line_count").alias("root_count")
@@ -52,7 +54,7 @@ def release_changes(
     A release is an app and image tag from ``pods`` that has lines; releases are ordered by their
     first pod.
     """
-    pods = pods.where("app IS NOT NULL AND image_tag IS NOT NULL")
+    pods = pods.where(F.col("app").isNotNull() & F.col("image_tag").isNotNull())
     lines = lookup_join(
         docs.select("pod_uid", "log_id", "message"), pods.select("pod_uid", *_RELEASE), ["pod_uid"]
     )
@@ -63,7 +65,7 @@ def release_changes(
     upgrades = (
         join_on(starts, leaves.select(*_RELEASE).distinct(), _RELEASE, "left_semi")
         .withColumn("previous_tag", F.lag("image_tag").over(in_order))
-        .where("previous_tag IS NOT NULL")
+        .where(F.col("previous_tag").isNotNull())
         .select(*_RELEASE, "previous_tag")
         .withColumn("tree_tag", F.explode(F.array("image_tag", "previous_tag")))
     )
@@ -76,13 +78,15 @@ def release_changes(
             F.when(F.count("*") == 1, change).alias("drift"),
             F.max("line_count").alias("line_count"),
         )
-        .where("drift IS NOT NULL")
+        .where(F.col("drift").isNotNull())
     )
 
 
 def similar_parsers(nodes: DataFrame, threshold: float = 0.5) -> DataFrame:
     """All pairs of apps whose trees share at least this Jaccard share of their fixed words."""
-    words = nodes.where("app IS NOT NULL AND kind = 'literal'").select("app", "token")
+    words = nodes.where(
+        F.col("app").isNotNull() & (F.col("kind") == "literal")
+    ).select("app", "token")
     pairs = similar_pairs(words.toDF("owner", "item"), threshold)
     return pairs.withColumnsRenamed({"a": "app_a", "b": "app_b"})
 
@@ -93,7 +97,7 @@ def format_families(nodes: DataFrame, threshold: float = 0.4) -> DataFrame:
     A format is the path of a leaf with at least one fixed word. Two apps are linked if they share
     at least the threshold of the formats that either has.
     """
-    leaves = materialize(leaves_of(nodes.where("app IS NOT NULL"), ["app"]))
+    leaves = materialize(leaves_of(nodes.where(F.col("app").isNotNull()), ["app"]))
     formats = leaves.where(F.col("path").contains(paths.LITERAL)).select("app", "path")
     groups = similarity_groups(formats.toDF("owner", "item"), threshold)
     groups = materialize(groups.withColumnRenamed("owner", "app"))
@@ -104,3 +108,28 @@ def format_families(nodes: DataFrame, threshold: float = 0.4) -> DataFrame:
         F.coalesce("name", "app").alias("family"),
         F.coalesce("size", F.lit(1)).alias("family_size"),
     )
+
+
+def tree_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nodes that each app's tree gained, lost and kept from one week to the next."""
+    docs = with_origin(spark.read.schema(LOG_DOCS).parquet(f"{data_dir}/log_docs.parquet"))
+    return drift(docs, PER_APP, SECOND_WEEK)
+
+
+def release_template_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The line formats that each release of an app introduced or retired."""
+    docs = with_origin(spark.read.schema(LOG_DOCS).parquet(f"{data_dir}/log_docs.parquet"))
+    pods = spark.read.schema(PODS).parquet(f"{data_dir}/pods.parquet")
+    return release_changes(docs, pods)
+
+
+def similar_app_parsers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of apps whose trees use mostly the same fixed words."""
+    docs = with_origin(spark.read.schema(LOG_DOCS).parquet(f"{data_dir}/log_docs.parquet"))
+    return similar_parsers(PER_APP.nodes(docs))
+
+
+def app_format_families(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Families of apps that share line formats and could share one parser."""
+    docs = with_origin(spark.read.schema(LOG_DOCS).parquet(f"{data_dir}/log_docs.parquet"))
+    return format_families(PER_APP.nodes(docs))

@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loggrove.dataset import LOG_DOCS, PER_APP, PER_POD
 from loggrove.functions import paths
 from loggrove.operators import votes
 from loggrove.operators.learning import TreeLearner
 from loggrove.operators.nodes import along_paths, roll_up
 from loggrove.relational.joins import lookup_join
 from loggrove.session import materialize
+from loggrove.settings import TreeSettings
+from loggrove.sources.documents import with_origin
 
 
 def token_steps(docs: DataFrame, learner: TreeLearner) -> DataFrame:
@@ -116,8 +120,8 @@ def subtree_statistics(forks: DataFrame, by: Sequence[str]) -> DataFrame:
 def line_routes(docs: DataFrame, learner: TreeLearner) -> DataFrame:
     """One row per line and ``token`` that takes it to a child, with that child's ``path``."""
     placed = learner.place(docs, ["log_id", "tokens"])
-    consumed = placed.withColumn("depth", F.least("depth", F.size("tokens"))).where("depth > 0")
-    return along_paths(consumed, 1).select(
+    consumed = placed.withColumn("depth", F.least("depth", F.size("tokens")))
+    return along_paths(consumed.where(F.col("depth") > 0), 1).select(
         "log_id",
         "depth",
         F.element_at("tokens", F.col("depth")).alias("token"),
@@ -144,7 +148,7 @@ def last_votes(docs: DataFrame, learner: TreeLearner, keep: Sequence[str] = ())
 def level_flow(docs: DataFrame, learner: TreeLearner) -> DataFrame:
     """Per tree and depth: the lines that vote, and how many of them finish, drop or go on."""
     by = learner.by
-    ends = last_votes(docs, learner).where("depth > 0")
+    ends = last_votes(docs, learner).where(F.col("depth") > 0)
     ends = ends.groupBy(*by, F.col("depth").alias("last"), "is_finished", "is_matched").count()
     is_last, is_finished = F.col("depth") == F.col("last"), F.col("is_finished")
 
@@ -159,7 +163,7 @@ def level_flow(docs: DataFrame, learner: TreeLearner) -> DataFrame:
             lines_where(is_last & is_finished).alias("n_finished"),
             lines_where(is_last & ~is_finished & ~F.col("is_matched")).alias("n_pruned"),
         )
-        .withColumn("n_continuing", F.expr("n_entering - n_finished - n_pruned"))
+        .withColumn("n_continuing", F.col("n_entering") - F.col("n_finished") - F.col("n_pruned"))
     )
 
 
@@ -180,14 +184,18 @@ def dropped_lines(docs: DataFrame, learner: TreeLearner) -> DataFrame:
     dropped = ends.where(F.col("token").isNotNull()).withColumn("depth", F.col("depth") + 1)
     sizes = along_paths(ends).groupBy(*node).agg(
         F.sum("n_lines").alias("line_count"),
-        F.count_if(F.col("token").isNotNull() & (F.col("path") == F.col("last_path"))).alias("n_lost"),
+        F.count_if(
+            F.col("token").isNotNull() & (F.col("path") == F.col("last_path"))
+        ).alias("n_lost"),
     )
     losing_votes = dropped.groupBy(*node, "token").agg(F.sum("n_lines").alias("n_votes"))
     shares = lookup_join(losing_votes, sizes.where(F.col("n_lost") > 0), node).select(
         *node, "token", (F.col("n_votes") / F.col("line_count")).alias("pf")
     )
     copies = F.explode(F.array_repeat("log_id", F.col("n_lines").cast("int")))
-    return lookup_join(dropped.withColumn("log_id", copies).drop("n_lines"), shares, [*node, "token"])
+    return lookup_join(
+        dropped.withColumn("log_id", copies).drop("n_lines"), shares, [*node, "token"]
+    )
 
 
 def depth_cuts(docs: DataFrame, learner: TreeLearner) -> DataFrame:
@@ -197,5 +205,105 @@ def depth_cuts(docs: DataFrame, learner: TreeLearner) -> DataFrame:
     return nodes.withColumn("n_cut", F.when(F.col("depth") == limit, F.col("n_cut")).otherwise(0))
 
 
+def next_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines vote for each token at each node of every pod's tree."""
+    return path_frequency(spark, data_dir).drop("pf", "is_frequent")
+
+
+def path_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each voted token's share of its node, and whether that makes it frequent."""
+    docs = with_origin(spark.read.schema(LOG_DOCS).parquet(f"{data_dir}/log_docs.parquet"))
+    shares = vote_frequencies(docs, PER_POD)
+    return shares.select("pod_uid", "path", "token", "depth", "n_votes", "pf", "is_frequent")
+
+
+def frequent_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Only the frequent tokens: the candidates for fixed words and branches."""
+    return path_frequency(spark, data_dir).where(F.col("is_frequent")).drop("is_frequent")
+
+
+def branch_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per node, its frequent tokens and the shares of the frequent and the rare ones."""
+    docs = with_origin(spark.read.schema(LOG_DOCS).parquet(f"{data_dir}/log_docs.parquet"))
+    return vote_summaries(docs, PER_POD).select(
+        "pod_uid", "path", "line_count", "n_votes", "frequent_tokens", "frequent_mass", "rare_mass"
+    )
+
+
+def active_lines_per_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pod and depth, the lines that enter, finish, drop out and go on."""
+    docs = with_origin(spark.read.schema(LOG_DOCS).parquet(f"{data_dir}/log_docs.parquet"))
+    return level_flow(docs, PER_POD)
+
+
+def route_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line's way through its pod's tree, one consumed token per row."""
+    docs = with_origin(spark.read.schema(LOG_DOCS).parquet(f"{data_dir}/log_docs.parquet"))
+    return line_routes(docs, PER_POD)
+
+
+def prune_rare_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines that learning discards as rare, and where each left its pod's tree."""
+    docs = with_origin(spark.read.schema(LOG_DOCS).parquet(f"{data_dir}/log_docs.parquet"))
+    dropped = dropped_lines(docs, PER_POD)
+    return dropped.select("log_id", "pod_uid", "path", "depth", "token", "pf")
+
+
+def drop_finished_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines that leave the build by running out of tokens, and whether their end got a node."""
+    docs = with_origin(spark.read.schema(LOG_DOCS).parquet(f"{data_dir}/log_docs.parquet"))
+    votes = last_votes(docs, PER_POD, ["log_id"])
+    return votes.where(F.col("is_finished")).select(
+        "log_id", "pod_uid", "path", "depth", "is_matched"
+    )
+
+
+def variable_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every variable of every pod's tree, with why it is one and how many values it merges."""
+    docs = with_origin(spark.read.schema(LOG_DOCS).parquet(f"{data_dir}/log_docs.parquet"))
+    return variable_decisions(docs, PER_POD)
+
+
+def fixed_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The positions where one value dominates, and the lines that each sheds."""
+    docs = with_origin(spark.read.schema(LOG_DOCS).parquet(f"{data_dir}/log_docs.parquet"))
+    nodes = value_decisions(PER_POD.forks(docs), PER_POD.by)
+    return nodes.where(F.col("n_branches") == 1).drop("n_branches", "branch_mass")
+
+
+def branch_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alternatives at every fork with several children."""
+    docs = with_origin(spark.read.schema(LOG_DOCS).parquet(f"{data_dir}/log_docs.parquet"))
+    nodes = value_decisions(PER_POD.forks(docs), PER_POD.by)
+    return nodes.where(F.col("n_branches") > 1).drop("n_dropped")
+
+
+def end_of_line_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where lines end, under thresholds that let an end be optional, final or neither."""
+    docs = with_origin(spark.read.schema(LOG_DOCS).parquet(f"{data_dir}/log_docs.parquet"))
+    learner = replace(PER_POD, settings=TreeSettings(theta4=0.6, theta5=0.4))
+    ends = learner.nodes(docs).where(F.col("kind") == "end")
+    return ends.select("pod_uid", "path", "line_count", "pf", "is_optional", "is_end")
+
+
+def depth_limited_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-pod trees of four levels, with the lines that the limit cuts short."""
+    docs = with_origin(spark.read.schema(LOG_DOCS).parquet(f"{data_dir}/log_docs.parquet"))
+    learner = replace(PER_POD, settings=TreeSettings(max_levels=4))
+    return depth_cuts(docs, learner)
+
+
+def subtree_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size of every subtree of every app's tree and the lines lost in it."""
+    docs = with_origin(spark.read.schema(LOG_DOCS).parquet(f"{data_dir}/log_docs.parquet"))
+    return subtree_statistics(PER_APP.forks(docs), PER_APP.by)
+
+
+def next_token(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each line has to offer at each level: its next token, or the end marker."""
+    docs = with_origin(spark.read.schema(LOG_DOCS).parquet(f"{data_dir}/log_docs.parquet"))
+    return token_steps(docs, PER_APP)
+
+
 def _n_kept() -> Column:
     return F.aggregate("children.line_count", F.lit(0).cast("long"), lambda total, n: total + n)

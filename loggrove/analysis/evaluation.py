@@ -4,10 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loggrove.dataset import LINE_LABELS, LOG_DOCS, PER_APP, TREE_SETTINGS
+from loggrove.jobs.trees import sweep
+from loggrove.operators.parsing import parse_lines
 from loggrove.relational.joins import lookup_join
+from loggrove.sources.documents import with_origin
 
 
 def pair_agreement(rows: DataFrame, by: Sequence[str], group: Column, label: Column) -> DataFrame:
@@ -28,7 +32,8 @@ def pair_agreement(rows: DataFrame, by: Sequence[str], group: Column, label: Col
     def pairs(condition: Column) -> Column:
         return (F.sum(F.when(condition, n * (n - 1)).otherwise(0)) / 2).cast("decimal(32,0)")
 
-    f1 = F.expr("try_divide(double(2 * agreeing_pairs), double(group_pairs + label_pairs))")
+    all_pairs = F.col("group_pairs") + F.col("label_pairs")
+    f1 = F.try_divide((2 * F.col("agreeing_pairs")).cast("double"), all_pairs.cast("double"))
     return (
         sizes.groupBy(*by)
         .agg(
@@ -69,13 +74,40 @@ def best_settings(parsed: DataFrame, is_held_out: Column) -> DataFrame:
             F.max(F.when(~is_test, f1)).alias("train_f1"),
             F.max(F.when(is_test, f1).otherwise(0.0)).alias("test_f1"),
         )
-        .where("train_f1 IS NOT NULL")
+        .where(F.col("train_f1").isNotNull())
     )
     best = F.min(F.struct(-F.col("train_f1"), "setting_id", "train_f1", "test_f1"))
     chosen = scores.groupBy("app").agg(best.alias("best"))
     return chosen.select("app", "best.setting_id", "best.train_f1", "best.test_f1")
 
 
+def is_held_out_line() -> Column:
+    """Whether a line is in the fifth whose labels are kept for evaluation."""
+    return F.col("log_id") % 5 == 0
+
+
+def tune_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per app, the parameter set that best matches the event labels, and its held-out score."""
+    docs = with_origin(spark.read.schema(LOG_DOCS).parquet(f"{data_dir}/log_docs.parquet"))
+    labels = spark.read.schema(LINE_LABELS).parquet(f"{data_dir}/line_labels.parquet")
+    settings = spark.read.schema(TREE_SETTINGS).parquet(f"{data_dir}/tree_settings.parquet")
+    events = labels.select("log_id", "event_name").dropna()
+    lines = sweep(
+        lookup_join(docs, events, ["log_id"], "left"),
+        PER_APP,
+        settings,
+        lambda learner, docs: parse_lines(docs, learner, ["log_id", "event_name"]),
+    )
+    return best_settings(lines, is_held_out_line())
+
+
+def parser_grouping_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each app's templates agree with hand-labelled events."""
+    docs = with_origin(spark.read.schema(LOG_DOCS).parquet(f"{data_dir}/log_docs.parquet"))
+    labels = spark.read.schema(LINE_LABELS).parquet(f"{data_dir}/line_labels.parquet")
+    return grouping_accuracy(parse_lines(docs, PER_APP, ["log_id"]), labels)
+
+
 def _event_agreement(labelled: DataFrame, by: Sequence[str]) -> DataFrame:
     template = F.when(F.col("is_matched"), F.col("template"))
     return pair_agreement(labelled, by, template, F.col("event_name"))

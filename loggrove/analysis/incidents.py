@@ -7,17 +7,19 @@ request, or the machine that they run on. An incident is a connected group of su
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loggrove.analysis.workflows import REQUEST_ID
+from loggrove.dataset import LOG_DOCS, PER_APP, PODS
 from loggrove.functions.times import MICROS_PER_MINUTE, micros_between, period_number
-from loggrove.functions.words import ERROR_WORDS
-from loggrove.operators.parsing import template_or_unparsed
+from loggrove.functions.tokens import ERROR_WORDS
+from loggrove.operators.parsing import parse_lines, template_or_unparsed
 from loggrove.relational.components import connected_components
 from loggrove.relational.joins import lookup_join
 from loggrove.relational.sequences import Sequences
 from loggrove.session import materialize, materialize_as_table
+from loggrove.sources.documents import with_origin
 
 _HALVINGS_PER_INCIDENT = 20
 
@@ -36,9 +38,9 @@ def root_causes(
 ) -> DataFrame:
     """Rank all suspects, each a pod and template, of every incident.
 
-    A pod is troubled in a period where it has far more errors than it usually has, and a burst is an
-    unbroken run of such periods. An incident has at least ``min_errors`` errors in ``min_apps`` apps.
-    Errors without a pod or a time cannot be placed and are left out.
+    A pod is troubled in a period where it has far more errors than it usually has, and a burst is
+    an unbroken run of such periods. An incident has at least ``min_errors`` errors in ``min_apps``
+    apps. Errors without a pod or a time cannot be placed and are left out.
 
     Causes come first, and their victims are often louder. So a suspect's ``score`` counts the
     requests that failed there before they failed in another pod (``n_first_failures``), plus its
@@ -74,7 +76,9 @@ def root_causes(
 
     # Each burst is linked to the first that showed the same clue, so links never multiply.
     clues = F.array_compact(F.array_append("requests", F.concat(F.lit("node "), "node_name")))
-    sightings = errors.select(F.explode(clues).alias("clue"), "period", "burst", "first_ts", "template")
+    sightings = errors.select(
+        F.explode(clues).alias("clue"), "period", "burst", "first_ts", "template"
+    )
     evidence = materialize(
         sightings.groupBy("clue", "period")
         .agg(
@@ -149,3 +153,22 @@ def root_causes(
             "score",
         )
     )
+
+
+def incident_root_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each burst of errors across apps, the pods and templates that likely started it."""
+    docs = with_origin(spark.read.schema(LOG_DOCS).parquet(f"{data_dir}/log_docs.parquet"))
+    pods = spark.read.schema(PODS).parquet(f"{data_dir}/pods.parquet")
+    lines = parse_lines(docs, PER_APP, ["pod_uid", "ts", "log_stream", "message"])
+    return root_causes(lines, pods)
+
+
+def cascade_root_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The likely origins of the faults that spread through the cluster of ``incident_docs``."""
+    docs = with_origin(spark.read.parquet(f"{data_dir}/incident_docs.parquet"))
+    pods = docs.groupBy("pod_uid").agg(
+        F.max("kubernetes.node.name").alias("node_name"),
+        F.lit(None).cast("string").alias("image_tag"),
+    )
+    lines = parse_lines(docs, PER_APP, ["pod_uid", "ts", "log_stream", "message"])
+    return root_causes(lines, pods)

@@ -4,11 +4,21 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loggrove.dataset import CONTAINER_INDEXES, LOG_DOCS, PER_APP, PODS, WATCHED_POD
+from loggrove.functions.tokens import Tokenizer
 from loggrove.operators.learning import TreeLearner
-from loggrove.sources.documents import with_messages
+from loggrove.session import scratch_folder
+from loggrove.sources.documents import (
+    POD_FIELD,
+    FileSource,
+    Selection,
+    with_messages,
+    with_origin,
+    write_by_index,
+)
 
 # A frequent-items sketch overcounts by at most this many times its input over its capacity.
 _SKETCH_ERROR_FACTOR = 3.5
@@ -50,8 +60,9 @@ def likely_fixed_words(docs: DataFrame, learner: TreeLearner, error: float = 0.0
     if not 0 < error < share:
         raise ValueError(f"error must lie between 0 and theta1 ({share}), not {error}")
     n_wanted, capacity = math.ceil(1 / (share - error)), math.ceil(_SKETCH_ERROR_FACTOR / error)
+    sizes = F.lit(n_wanted), F.lit(max(n_wanted, capacity))
     sketches = [
-        F.expr(f"approx_top_k(get(tokens, {position}), {n_wanted}, {max(n_wanted, capacity)})")
+        F.call_function("approx_top_k", F.get("tokens", position), *sizes)
         for position in range(learner.settings.max_levels)
     ]
     return (
@@ -65,3 +76,57 @@ def likely_fixed_words(docs: DataFrame, learner: TreeLearner, error: float = 0.0
         .withColumn("token_no", F.col("position") + 1)
         .select(*learner.by, "token_no", "token", "n_lines", "est_count")
     )
+
+
+def index_pattern_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the documents by index, then summarize only the container indexes."""
+    docs = spark.read.schema(LOG_DOCS).parquet(f"{data_dir}/log_docs.parquet")
+    folder = scratch_folder(spark, "indexes")
+    write_by_index(docs, folder)
+    source = FileSource(folder, schema=docs.schema.toDDL())
+    return index_overview(with_origin(source.read(spark, Selection(CONTAINER_INDEXES))))
+
+
+def field_match_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The watched pod's documents."""
+    docs = with_origin(spark.read.schema(LOG_DOCS).parquet(f"{data_dir}/log_docs.parquet"))
+    selection = Selection(match_field=POD_FIELD, match_value=WATCHED_POD)
+    selected = selection.apply(docs)
+    return selected.select("log_id", "ts", "index_name", "message")
+
+
+def root_line_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pod's documents and missing messages, silent pods included."""
+    docs = with_origin(spark.read.schema(LOG_DOCS).parquet(f"{data_dir}/log_docs.parquet"))
+    pods = spark.read.schema(PODS).parquet(f"{data_dir}/pods.parquet")
+    return pod_line_counts(docs, pods)
+
+
+def message_project(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The message, as text, of every document that has one."""
+    docs = with_origin(spark.read.schema(LOG_DOCS).parquet(f"{data_dir}/log_docs.parquet"))
+    return with_messages(docs).select("log_id", "message")
+
+
+def strip_ignored_chars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every message without braces and quotes, and how many characters that removed."""
+    lines = message_project(spark, data_dir).withColumn("stripped", Tokenizer().strip())
+    n_deleted = F.length("message") - F.length("stripped")
+    return lines.select("log_id", "stripped", n_deleted.alias("n_deleted"))
+
+
+def tokenize_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every message's stripped text and all of its tokens."""
+    tokenizer = Tokenizer()
+    return (
+        message_project(spark, data_dir)
+        .select("log_id", tokenizer.strip().alias("stripped"), tokenizer.tokens().alias("tokens"))
+        .withColumn("n_tokens", F.size("tokens"))
+    )
+
+
+def approx_frequent_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The likely fixed words at each position of each app's lines, from sketches."""
+    docs = with_origin(spark.read.schema(LOG_DOCS).parquet(f"{data_dir}/log_docs.parquet"))
+    words = likely_fixed_words(docs, PER_APP)
+    return words.withColumnRenamed("n_lines", "app_lines")

@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loggrove.dataset import LOG_DOCS, PER_APP
+from loggrove.functions import paths
 from loggrove.functions.times import micros_between, period_number
-from loggrove.operators.matching import MATCHED, MISMATCH, NO_TREE
+from loggrove.jobs.stored_trees import first_week_trees
+from loggrove.operators.learning import TreeLearner
+from loggrove.operators.matching import MATCHED, MISMATCH, NO_TREE, match_lines
 from loggrove.relational.joins import lookup_join
-from loggrove.sources.documents import HAS_PLACE
+from loggrove.session import materialize
+from loggrove.sources.documents import has_place, with_messages, with_origin
 
 
 def summarize_mismatches(verdicts: DataFrame, nodes: DataFrame) -> DataFrame:
     """One alert per node and unexpected token, with the tokens that were ``expected`` there."""
     expected = (
-        nodes.where("parent_path IS NOT NULL")
+        nodes.where(F.col("parent_path").isNotNull())
         .groupBy("app", F.col("parent_path").alias("path"))
         .agg(F.sort_array(F.collect_list("token")).alias("expected"))
     )
@@ -67,7 +72,7 @@ def burst_pieces(verdicts: DataFrame, max_gap_micros: int) -> DataFrame:
     Lines of one such period always share a burst, so a flood of lines shrinks to one row.
     """
     return (
-        verdicts.where((F.col("status") == MISMATCH) & F.expr(HAS_PLACE))
+        verdicts.where((F.col("status") == MISMATCH) & has_place())
         .groupBy("pod_uid", period_number(F.col("ts"), max_gap_micros).alias("period"))
         .agg(
             F.min("ts").alias("first_ts"),
@@ -95,3 +100,107 @@ def merge_bursts(pieces: DataFrame, max_gap_micros: int) -> DataFrame:
         )
         .drop("burst")
     )
+
+
+def likely_sources(docs: DataFrame, nodes: DataFrame, learner: TreeLearner) -> DataFrame:
+    """Search the per-app trees ``nodes`` for the apps that could have written each line.
+
+    An app is a candidate if the line matches its tree on a path with a non-empty word. Returns each
+    line's ``log_id``, ``n_candidates``, and the ``likely_app`` with its ``template``: the path with
+    the most words, then with the most lines, then of the smallest app. Both are null without one.
+
+    No line is tried on every tree. A variable has no siblings, so an app matches exactly if it has
+    a path that the line fits from end to end. Apps with the same path are summed up first, and each
+    path is filed under its rarest word. A line looks up its own words, learns where the paths filed
+    there have variables, and so spells out the few paths that it could fit.
+    """
+    path, depth, limit = F.col("path"), F.col("depth"), learner.settings.max_levels
+
+    def is_word(segment: Column) -> Column:
+        return segment.startswith(paths.LITERAL) & (segment != paths.LITERAL)
+
+    can_end = (depth == limit) | path.endswith(paths.END) | path.endswith(paths.VARIABLE)
+    favourite = F.min(F.struct((-F.col("line_count")).alias("rank"), "app"))
+    ends = materialize(
+        nodes.where(F.col("app").isNotNull() & can_end)
+        .groupBy("path", "depth")
+        .agg(F.count("*").alias("n_apps"), favourite.alias("favourite"))
+    )
+    anchor = ["depth", "position", "word"]
+    words = ends.select("*", F.posexplode(paths.segments(path)).alias("position", "word"))
+    words = words.where(is_word(F.col("word")))
+    rarity = words.groupBy(*anchor).agg(F.count("*").alias("n_paths"))
+    filed = materialize(
+        lookup_join(words, rarity, anchor)
+        .groupBy(*ends.columns)
+        .agg(
+            F.min(F.struct("n_paths", "position", "word")).alias("rarest"),
+            F.count("*").alias("n_words"),
+        )
+        .select(*ends.columns, "n_words", "rarest.position", "rarest.word")
+    )
+    is_variable = F.transform(paths.segments(path), lambda segment: segment == paths.VARIABLE)
+    shapes = filed.select(*anchor, is_variable.alias("is_variable")).distinct()
+
+    lines = with_messages(docs, learner.strict).select("log_id", "message")
+    as_words = F.transform(
+        F.slice(learner.tokenizer.tokens(), 1, limit),
+        lambda token: F.concat(F.lit(paths.LITERAL), paths.escape(token)),
+    )
+    offered = (
+        lines.withColumn("votes", F.slice(F.array_append(as_words, paths.END), 1, limit))
+        .withColumn("depth", F.size("votes"))
+        .select("log_id", "votes", "depth", F.posexplode("votes").alias("position", "word"))
+    )
+    spelled = F.zip_with(
+        "is_variable",
+        "votes",
+        lambda is_open, vote: F.when(is_open, paths.VARIABLE).otherwise(vote),
+    )
+    guesses = lookup_join(offered, shapes, anchor).select(
+        "log_id", "position", F.array_join(spelled, "").alias("path")
+    )
+    found = (
+        lookup_join(guesses, filed, ["path", "position"])
+        .groupBy("log_id")
+        .agg(
+            F.sum("n_apps").alias("n_candidates"),
+            F.min(F.struct(-F.col("n_words"), "favourite", "path")).alias("best"),
+        )
+    )
+    return lines.join(found, "log_id", "left").select(
+        "log_id",
+        F.zeroifnull("n_candidates").alias("n_candidates"),
+        F.col("best.favourite.app").alias("likely_app"),
+        F.col("best.path").alias("template"),
+    )
+
+
+def match_new_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each later line fits the stored trees of the first week, and where a misfit fails."""
+    docs = with_origin(spark.read.schema(LOG_DOCS).parquet(f"{data_dir}/log_docs.parquet"))
+    nodes, later = first_week_trees(docs)
+    verdicts = match_lines(later, nodes, PER_APP, ["log_id"])
+    return verdicts.select("log_id", "app", "status", "path", "fail_depth", "fail_token")
+
+
+def identify_line_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each line without an app label, the app whose tree fits it best."""
+    docs = with_origin(spark.read.schema(LOG_DOCS).parquet(f"{data_dir}/log_docs.parquet"))
+    nodes = PER_APP.nodes(docs.where(F.col("app").isNotNull()))
+    return likely_sources(docs.where(F.col("app").isNull()), nodes, PER_APP)
+
+
+def mismatch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Later lines that do not fit, grouped by where they fail and what was found there."""
+    docs = with_origin(spark.read.schema(LOG_DOCS).parquet(f"{data_dir}/log_docs.parquet"))
+    nodes, later = first_week_trees(docs)
+    verdicts = match_lines(later, nodes, PER_APP, ["log_id", "pod_uid", "ts"])
+    return summarize_mismatches(verdicts, nodes)
+
+
+def parse_coverage_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much later traffic the first week's trees still fit, by app and day with totals."""
+    docs = with_origin(spark.read.schema(LOG_DOCS).parquet(f"{data_dir}/log_docs.parquet"))
+    nodes, later = first_week_trees(docs)
+    return coverage_rollup(match_lines(later, nodes, PER_APP, ["ingested_at"]))

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import itertools
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loggrove.dataset import LOG_DOCS, PER_APP
 from loggrove.functions import paths
 from loggrove.functions.times import MICROS_PER_HOUR, hour_start, micros_between, period_number
-from loggrove.operators.parsing import UNPARSED, template_or_unparsed
+from loggrove.operators.learning import TreeLearner
+from loggrove.operators.parsing import UNPARSED, parse_lines, template_or_unparsed
 from loggrove.relational.joins import lookup_join
-from loggrove.relational.sampling import sample_per_group
-from loggrove.relational.sequences import Sequences
-from loggrove.session import materialize
+from loggrove.relational.sequences import Sequences, sample_per_group
+from loggrove.session import materialize, materialize_as_table, scratch_folder
+from loggrove.sources.documents import with_origin
 
 # Products of two counts overflow 64 bits on large collections.
 _EXACT = "decimal(38,0)"
@@ -80,7 +85,7 @@ def spikes(
     is made on whole numbers, so a count exactly at the bound is never flagged.
     """
     counts = materialize(
-        parsed.where("ts IS NOT NULL")
+        parsed.where(F.col("ts").isNotNull())
         .withColumns({"hour_start": hour_start(F.col("ts")), "template": template_or_unparsed()})
         .groupBy("app", "template", "hour_start")
         .agg(F.count("*").alias("n_lines"))
@@ -116,7 +121,7 @@ def spikes(
 def vanished(parsed: DataFrame, min_times: int = 10, gap_factor: int = 2) -> DataFrame:
     """Regular templates that have been silent far longer than ever, while their app logged on."""
     times = (
-        parsed.where("ts IS NOT NULL")
+        parsed.where(F.col("ts").isNotNull())
         .select("app", template_or_unparsed().alias("template"), "ts")
         .distinct()
     )
@@ -143,7 +148,7 @@ def replica_distances(parsed: DataFrame) -> DataFrame:
     minus the overlap of the mixes, so templates that a pod lacks need no row.
     """
     counts = materialize(
-        parsed.where("app IS NOT NULL AND pod_uid IS NOT NULL")
+        parsed.where(F.col("app").isNotNull() & F.col("pod_uid").isNotNull())
         .groupBy("app", "pod_uid", template_or_unparsed().alias("template"))
         .agg(F.count("*").alias("n"))
     )
@@ -167,3 +172,77 @@ def replica_distances(parsed: DataFrame) -> DataFrame:
             F.count_if(peers == 0).alias("n_own_templates"),
         )
     )
+
+
+def parse_exhaustively(docs: DataFrame, learner: TreeLearner) -> DataFrame:
+    """Relearn on the unmatched lines until every line has a ``template``.
+
+    ``round_no`` says which generation of trees matched the line. A fork sheds only a bounded
+    share of its lines, so what is left shrinks geometrically.
+    """
+    generations = []
+    for number in itertools.count(1):
+        parsed = parse_lines(docs, learner, ["log_id", "message"])
+        still_needed = F.when(~F.col("is_matched"), F.col("message"))
+        parsed = materialize_as_table(parsed.withColumn("message", still_needed))
+        generations.append(parsed.where(F.col("is_matched")).withColumn("round_no", F.lit(number)))
+        docs = parsed.where(~F.col("is_matched"))
+        if docs.isEmpty():
+            break
+    return reduce(DataFrame.unionByName, generations).select(
+        "log_id", *learner.by, "round_no", "template"
+    )
+
+
+def deviant_replicas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each pod's mix of templates is from that of its app's other pods."""
+    docs = with_origin(spark.read.schema(LOG_DOCS).parquet(f"{data_dir}/log_docs.parquet"))
+    return replica_distances(parse_lines(docs, PER_APP, ["pod_uid"]))
+
+
+def template_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours in which an app wrote a template far more often than in the day before."""
+    docs = with_origin(spark.read.schema(LOG_DOCS).parquet(f"{data_dir}/log_docs.parquet"))
+    return spikes(parse_lines(docs, PER_APP, ["ts"]))
+
+
+def vanished_templates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regular templates that stopped while their app went on logging."""
+    docs = with_origin(spark.read.schema(LOG_DOCS).parquet(f"{data_dir}/log_docs.parquet"))
+    return vanished(parse_lines(docs, PER_APP, ["ts"]))
+
+
+def parse_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A stored table of every line's template and variable values."""
+    docs = with_origin(spark.read.schema(LOG_DOCS).parquet(f"{data_dir}/log_docs.parquet"))
+    lines = parse_lines(docs, PER_APP, ["log_id", "variables"])
+    folder = scratch_folder(spark, "parsed")
+    lines.select("log_id", "app", "template", "is_matched", "variables").write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def residual_templates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A template for every line, found by relearning on the unmatched ones until none is left."""
+    docs = with_origin(spark.read.schema(LOG_DOCS).parquet(f"{data_dir}/log_docs.parquet"))
+    return parse_exhaustively(docs, PER_APP)
+
+
+def template_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every app's templates in readable form, with usage and an example."""
+    docs = with_origin(spark.read.schema(LOG_DOCS).parquet(f"{data_dir}/log_docs.parquet"))
+    lines = parse_lines(docs, PER_APP, ["log_id", "pod_uid", "ts"])
+    return catalog(lines, docs)
+
+
+def template_line_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three random lines of every template, and of each app's unparsed rest."""
+    docs = with_origin(spark.read.schema(LOG_DOCS).parquet(f"{data_dir}/log_docs.parquet"))
+    return example_lines(parse_lines(docs, PER_APP, ["log_id", "message"]))
+
+
+def template_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored table of lines per pod, hour and template that anomaly detectors work on."""
+    docs = with_origin(spark.read.schema(LOG_DOCS).parquet(f"{data_dir}/log_docs.parquet"))
+    folder = scratch_folder(spark, "counts")
+    hourly_counts(parse_lines(docs, PER_APP, ["pod_uid", "ts"])).write.parquet(folder)
+    return spark.read.parquet(folder)

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loggrove.dataset import LOG_DOCS, PER_APP, SECOND_WEEK
 from loggrove.functions.times import instant
+from loggrove.operators.parsing import parse_lines
 from loggrove.relational.joins import join_on, lookup_join
-from loggrove.relational.sampling import top_per_group
-from loggrove.relational.sequences import Sequences
+from loggrove.relational.sequences import Sequences, top_per_group
 from loggrove.session import materialize
+from loggrove.sources.documents import with_origin
 
 SLOT = ("app", "template", "slot_no")
 
@@ -31,7 +33,7 @@ _NUMBER_TYPE = "decimal(21,6)"
 def slot_values(parsed: DataFrame) -> DataFrame:
     """One row per matched line and variable, with ``slot_no`` from 1 and ``slot_value``."""
     return (
-        parsed.where("is_matched")
+        parsed.where(F.col("is_matched"))
         .select("*", F.posexplode("variables").alias("slot_no", "slot_value"))
         .withColumn("slot_no", F.col("slot_no") + 1)
         .drop("variables", "is_matched")
@@ -66,7 +68,7 @@ def new_values(parsed: DataFrame, since: datetime, max_known: int = 20) -> DataF
     """Values first seen from ``since`` on, in slots that until then repeated a few values."""
     is_early = F.col("ts") < instant(since)
     history = materialize(
-        slot_values(parsed.where("ts IS NOT NULL"))
+        slot_values(parsed.where(F.col("ts").isNotNull()))
         .groupBy(*SLOT, "slot_value")
         .agg(
             F.count_if(is_early).alias("n_early"),
@@ -75,12 +77,12 @@ def new_values(parsed: DataFrame, since: datetime, max_known: int = 20) -> DataF
         )
     )
     closed = (
-        history.where("n_early > 0")
+        history.where(F.col("n_early") > 0)
         .groupBy(*SLOT)
         .agg(F.count("*").alias("n_known"), F.sum("n_early").alias("n_seen"))
         .where((F.col("n_known") <= max_known) & (F.col("n_seen") >= 2 * F.col("n_known")))
     )
-    novel = lookup_join(history.where("n_early = 0"), closed, SLOT)
+    novel = lookup_join(history.where(F.col("n_early") == 0), closed, SLOT)
     return novel.select(*SLOT, "slot_value", "n_known", "n_lines", "first_ts")
 
 
@@ -175,12 +177,55 @@ def approximate_quantiles(parsed: DataFrame, accuracy: int = 1000) -> DataFrame:
             F.max("number").alias("max_value"),
             F.percentile_approx("number", list(levels.values()), accuracy).alias("quantiles"),
         )
-        .where("n_numbers = n_values")
+        .where(F.col("n_numbers") == F.col("n_values"))
         .withColumns({name: F.get("quantiles", index) for index, name in enumerate(levels)})
         .drop("n_numbers", "quantiles")
     )
 
 
+def new_variable_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Second-week values of variables that took only a few others in the first week."""
+    docs = with_origin(spark.read.schema(LOG_DOCS).parquet(f"{data_dir}/log_docs.parquet"))
+    return new_values(parse_lines(docs, PER_APP, ["ts", "variables"]), SECOND_WEEK)
+
+
+def variable_type_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Second-week values that break the type their variable had throughout the first week."""
+    docs = with_origin(spark.read.schema(LOG_DOCS).parquet(f"{data_dir}/log_docs.parquet"))
+    lines = parse_lines(docs, PER_APP, ["log_id", "ts", "variables"])
+    return type_violations(lines, SECOND_WEEK)
+
+
+def numeric_variable_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines whose latency, size or other number lies far outside its usual range."""
+    docs = with_origin(spark.read.schema(LOG_DOCS).parquet(f"{data_dir}/log_docs.parquet"))
+    return numeric_outliers(parse_lines(docs, PER_APP, ["log_id", "variables"]))
+
+
+def variable_type_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The narrowest type that fits each variable."""
+    docs = with_origin(spark.read.schema(LOG_DOCS).parquet(f"{data_dir}/log_docs.parquet"))
+    return type_profile(parse_lines(docs, PER_APP, ["variables"]))
+
+
+def variable_top_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five most common values of each variable."""
+    docs = with_origin(spark.read.schema(LOG_DOCS).parquet(f"{data_dir}/log_docs.parquet"))
+    return top_values(parse_lines(docs, PER_APP, ["variables"]))
+
+
+def approx_variable_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About how many different values each variable takes, per day and overall."""
+    docs = with_origin(spark.read.schema(LOG_DOCS).parquet(f"{data_dir}/log_docs.parquet"))
+    return approximate_cardinalities(parse_lines(docs, PER_APP, ["ingested_at", "variables"]))
+
+
+def approx_variable_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The approximate median and tail percentiles of each numeric variable."""
+    docs = with_origin(spark.read.schema(LOG_DOCS).parquet(f"{data_dir}/log_docs.parquet"))
+    return approximate_quantiles(parse_lines(docs, PER_APP, ["variables"]))
+
+
 def _value_counts(parsed: DataFrame) -> DataFrame:
     return slot_values(parsed).groupBy(*SLOT, "slot_value").agg(F.count("*").alias("n_lines"))
 

@@ -1,30 +1,45 @@
-"""The order in which pods write their lines, and the way of a request across pods."""
+"""What a pod writes in order or together: events, transitions, rules and request traces."""
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loggrove.functions.times import instant, micros_between
-from loggrove.operators.events import pod_logs
+from loggrove.dataset import LOG_DOCS, PER_APP, SECOND_WEEK
+from loggrove.functions.times import (
+    MICROS_PER_MINUTE,
+    MICROS_PER_SECOND,
+    instant,
+    micros_between,
+    period_number,
+)
 from loggrove.operators.learning import TreeLearner
 from loggrove.operators.parsing import parse_lines, template_or_unparsed
 from loggrove.relational.joins import lookup_join
 from loggrove.relational.sequences import Sequences
 from loggrove.session import materialize
-from loggrove.sources.documents import HAS_PLACE, LINE_ORDER
+from loggrove.sources.documents import (
+    LINE_IDENTITY,
+    LINE_ORDER,
+    has_place,
+    with_messages,
+    with_origin,
+)
 
 REQUEST_ID = "req-[0-9a-f]{12}"
 
+_PREMISE = ("app", "if_template")
+_SLICES = 32
+
 
 def with_history(parsed: DataFrame, length: int) -> DataFrame:
     """Lines with the ``template`` and ``ts`` of those before them in their app and pod.
 
     The earlier lines are the structs ``before_1`` (the nearest), ``before_2`` and so on.
     """
-    lines = parsed.where(HAS_PLACE).select(
+    lines = parsed.where(has_place()).select(
         "app", "pod_uid", *LINE_ORDER, template_or_unparsed().alias("template")
     )
     logs = Sequences.of(lines, ["app", "pod_uid"], LINE_ORDER)
@@ -38,7 +53,7 @@ def transitions(parsed: DataFrame) -> DataFrame:
     gap = micros_between(F.col("before_1.ts"), F.col("ts")).cast("decimal(19,0)")
     return (
         with_history(parsed, 1)
-        .where("before_1 IS NOT NULL")
+        .where(F.col("before_1").isNotNull())
         .groupBy(
             "app",
             F.col("before_1.template").alias("from_template"),
@@ -54,7 +69,7 @@ def unseen_sequences(parsed: DataFrame, since: datetime) -> DataFrame:
     """Runs of three templates that an app with earlier runs first produced from ``since`` on."""
     triples = materialize(
         with_history(parsed, 2)
-        .where("before_2 IS NOT NULL")
+        .where(F.col("before_2").isNotNull())
         .groupBy(
             "app",
             F.col("before_2.template").alias("template_1"),
@@ -84,7 +99,7 @@ def unmatched_in_context(parsed: DataFrame, n_lines: int = 3) -> DataFrame:
         pod_logs(parsed.select("pod_uid", *LINE_ORDER, "message", "is_matched"))
         .with_neighbours(["message"], before=n_lines, after=n_lines)
         .rows()
-        .where("NOT is_matched")
+        .where(~F.col("is_matched"))
         .select(
             "log_id",
             "pod_uid",
@@ -112,3 +127,152 @@ def trace_requests(docs: DataFrame, learner: TreeLearner, pattern: str = REQUEST
             micros_between(F.min("ts"), F.max("ts")).alias("duration_us"),
         )
     )
+
+
+def cooccurrence_rules(
+    parsed: DataFrame,
+    min_both: int = 5,
+    min_confidence: float = 0.9,
+    window_micros: int = MICROS_PER_MINUTE,
+) -> DataFrame:
+    """Ordered template pairs where a pod's window with the first nearly always has the second.
+
+    The result is exact without pairing up the templates of every window. A rule can fail in only
+    a small share of its premise's windows, so any slightly larger share of them holds every
+    possible conclusion. The windows with the fewest templates are asked for these candidates,
+    and all windows then count only the candidates.
+    """
+    windows = materialize(
+        parsed.where(F.col("is_matched") & has_place())
+        .groupBy("app", "pod_uid", period_number(F.col("ts"), window_micros).alias("period"))
+        .agg(F.collect_set("template").alias("templates"))
+        .select(
+            "app",
+            "templates",
+            F.size("templates").alias("size"),
+            F.pmod(F.xxhash64("pod_uid", "period"), F.lit(_SLICES)).alias("slice"),
+        )
+    )
+    premises = windows.withColumn("if_template", F.explode("templates"))
+
+    candidates = (
+        lookup_join(
+            premises, _witnesses(premises, min_both, min_confidence), [*_PREMISE, "size", "slice"]
+        )
+        .select(*_PREMISE, "n_windows", F.explode("templates").alias("candidate"))
+        .where(F.col("candidate") != F.col("if_template"))
+        .groupBy(*_PREMISE, "n_windows")
+        .agg(F.collect_set("candidate").alias("candidates"))
+    )
+    n_both, n_windows = F.col("n_both"), F.col("n_windows")
+    return (
+        lookup_join(premises.where(F.col("size") > 1), candidates, _PREMISE)
+        .withColumn("then_template", F.explode(F.array_intersect("templates", "candidates")))
+        .groupBy(*_PREMISE, "then_template", "n_windows")
+        .agg(F.count("*").alias("n_both"))
+        .withColumns({"confidence": n_both / n_windows, "n_violations": n_windows - n_both})
+        .where((n_both >= min_both) & (F.col("confidence") >= min_confidence))
+    )
+
+
+def pod_logs(lines: DataFrame) -> Sequences:
+    """Each pod's lines in the order it wrote them. A line without a pod or time stands alone."""
+    apart = F.when(~has_place(), F.col("log_id"))
+    return Sequences.of(lines.withColumn("_apart", apart), ["pod_uid", "_apart"], LINE_ORDER)
+
+
+def drop_resent_copies(docs: DataFrame) -> DataFrame:
+    """One row per line that was written, with the smallest ``log_id`` among its copies."""
+    return docs.groupBy(*LINE_IDENTITY).agg(F.min("log_id").alias("log_id"))
+
+
+def assemble_events(docs: DataFrame, max_gap_micros: int = MICROS_PER_SECOND) -> DataFrame:
+    """Drop re-sent copies, and join indented lines such as stack frames to the line before them.
+
+    A line continues an event if it starts with a space or tab and follows its pod's previous
+    line within the gap. An event has the ``log_id``, ``pod_uid`` and ``ts`` of its first line.
+    """
+
+    def continues(message: str, ts: str, previous_ts: str) -> Column:
+        is_indented = F.col(message).startswith(" ") | F.col(message).startswith("\t")
+        is_close = micros_between(F.col(previous_ts), F.col(ts)) <= max_gap_micros
+        return (is_indented & is_close).eqNullSafe(True)
+
+    is_continuation = continues("message", "ts", "before_1.ts")
+    is_continued = continues("after_1.message", "after_1.ts", "ts")
+    lines = materialize(
+        pod_logs(drop_resent_copies(with_messages(docs)))
+        .with_neighbours(["ts", "message"], before=1, after=1)
+        .rows()
+        .withColumns({"is_first": ~is_continuation, "is_alone": ~is_continuation & ~is_continued})
+        .drop("before_1", "after_1")
+    )
+
+    # Most lines are whole events and need no further shuffle.
+    alone = lines.where(F.col("is_alone")).select(
+        "log_id", "pod_uid", "ts", F.lit(1).cast("long").alias("n_lines"), "message"
+    )
+    in_order = F.sort_array(F.collect_list(F.struct(*LINE_ORDER, "message")))
+    return alone.unionByName(
+        Sequences.of(lines.where(~F.col("is_alone")), ["pod_uid"], LINE_ORDER)
+        .with_running_max("first", F.when(F.col("is_first"), F.struct(*LINE_ORDER)))
+        .rows()
+        .groupBy("first.log_id", "pod_uid")
+        .agg(
+            F.min("ts").alias("ts"),
+            F.count("*").alias("n_lines"),
+            F.array_join(in_order["message"], "\n").alias("message"),
+        )
+    )
+
+
+def template_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which template follows which in an app's pods, how often and how soon."""
+    docs = with_origin(spark.read.schema(LOG_DOCS).parquet(f"{data_dir}/log_docs.parquet"))
+    return transitions(parse_lines(docs, PER_APP, ["pod_uid", *LINE_ORDER]))
+
+
+def unseen_template_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of three templates that an app never produced in the first week."""
+    docs = with_origin(spark.read.schema(LOG_DOCS).parquet(f"{data_dir}/log_docs.parquet"))
+    return unseen_sequences(parse_lines(docs, PER_APP, ["pod_uid", *LINE_ORDER]), SECOND_WEEK)
+
+
+def template_cooccurrence_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Templates that nearly always come with another in a pod's minute, and the exceptions."""
+    docs = with_origin(spark.read.schema(LOG_DOCS).parquet(f"{data_dir}/log_docs.parquet"))
+    return cooccurrence_rules(parse_lines(docs, PER_APP, ["pod_uid", "ts"]))
+
+
+def mismatch_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each unmatched line with the three lines that its pod wrote before and after."""
+    docs = with_origin(spark.read.schema(LOG_DOCS).parquet(f"{data_dir}/log_docs.parquet"))
+    lines = parse_lines(docs, PER_APP, ["pod_uid", *LINE_ORDER, "message"])
+    return unmatched_in_context(lines)
+
+
+def request_traces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each request id's apps and sequence of templates."""
+    docs = with_origin(spark.read.schema(LOG_DOCS).parquet(f"{data_dir}/log_docs.parquet"))
+    return trace_requests(docs, PER_APP)
+
+
+def assemble_multiline_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines without re-sent copies, and with stack traces joined into one event."""
+    docs = with_origin(spark.read.schema(LOG_DOCS).parquet(f"{data_dir}/log_docs.parquet"))
+    return assemble_events(docs)
+
+
+def _witnesses(premises: DataFrame, min_both: int, min_confidence: float) -> DataFrame:
+    """Per premise, slices of its smallest windows until those left could not carry a rule alone."""
+    of_premise = Window.partitionBy(*_PREMISE)
+    from_here = of_premise.orderBy(F.desc("size"), "slice")
+    return (
+        premises.groupBy(*_PREMISE, "size", "slice")
+        .count()
+        .withColumn("n_windows", F.sum("count").over(of_premise))
+        .withColumn("n_left", F.sum("count").over(from_here))
+        .where(F.col("n_left") >= min_both)
+        .where(F.col("n_left") / F.col("n_windows") >= min_confidence)
+        .drop("count", "n_left")
+    )

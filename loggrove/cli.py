@@ -10,6 +10,7 @@ from dataclasses import fields
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loggrove.catalog import QUERIES
 from loggrove.functions.tokens import Tokenizer
 from loggrove.jobs.exports import learn_from_exports, validate_lines
 from loggrove.jobs.report import Source, report_selection
@@ -17,7 +18,6 @@ from loggrove.jobs.stored_trees import read_trees, write_trees
 from loggrove.operators.learning import TreeLearner
 from loggrove.operators.matching import match_lines
 from loggrove.operators.parsing import parse_lines
-from loggrove.plans.catalog import QUERIES
 from loggrove.session import create_session
 from loggrove.settings import TreeSettings
 from loggrove.sources.documents import FileSource, Selection
@@ -48,20 +48,23 @@ def _learn(args: argparse.Namespace) -> None:
 
 def _parse(args: argparse.Namespace) -> None:
     """Learn trees, and store each line's template and variable values."""
-    _store(parse_lines(_documents(args), _learner(args), [*args.keep, "variables"]), args.output)
+    parsed = parse_lines(_documents(args), _learner(args), [*args.keep, "variables"])
+    StoredTable(parsed.sparkSession, args.output).replace(parsed)
 
 
 def _match(args: argparse.Namespace) -> None:
     """Check lines against stored trees, with the tokenizer that the trees were learned with."""
     docs = _documents(args)
     nodes, learner = read_trees(docs.sparkSession, args.trees)
-    _store(match_lines(docs, nodes, learner, args.keep), args.output)
+    verdicts = match_lines(docs, nodes, learner, args.keep)
+    StoredTable(docs.sparkSession, args.output).replace(verdicts)
 
 
 def _validate_exports(args: argparse.Namespace) -> None:
     """Sort the lines of export files into a clean folder and a quarantine."""
     lines = ExportSource(args.source).numbered_lines(create_session(args.master))
-    _store(validate_lines(lines, args.output, args.strict), f"{args.output}/summary")
+    summary = validate_lines(lines, args.output, args.strict)
+    StoredTable(lines.sparkSession, f"{args.output}/summary").replace(summary)
 
 
 def _learn_exports(args: argparse.Namespace) -> None:
@@ -74,7 +77,7 @@ def _query(args: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of tables; store its result or show its first rows."""
     result = QUERIES[args.name](create_session(args.master), args.data_dir)
     if args.output:
-        _store(result, args.output)
+        StoredTable(result.sparkSession, args.output).replace(result)
     else:
         result.show(truncate=60)
 
@@ -85,10 +88,6 @@ def _list(args: argparse.Namespace) -> None:
         print(f"{name:28} {query.__doc__}")
 
 
-def _store(rows: DataFrame, folder: str) -> None:
-    StoredTable(rows.sparkSession, folder).replace(rows)
-
-
 def _source(args: argparse.Namespace) -> Source:
     options = dict(args.option)
     if args.format == "elasticsearch":

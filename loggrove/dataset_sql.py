@@ -6,7 +6,7 @@ Spark code.
 
 from __future__ import annotations
 
-from loggrove.plans.dataset import SECOND_WEEK
+from loggrove.dataset import SECOND_WEEK
 
 DOCS = """
 docs AS MATERIALIZED (

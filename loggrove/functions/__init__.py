@@ -1 +1 @@
-"""Column expressions for tokens, tree paths, times and wildcards."""
+"""Column expressions for tokens, tree paths and times."""

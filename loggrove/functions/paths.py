@@ -52,9 +52,13 @@ def vote_segment(tokens: Column, depth: Column) -> Column:
 
 def accepted_votes(segment: Column) -> Column:
     """The votes that lead along a segment: the literals of a choice, or else the segment itself."""
-    words = F.split(F.substring(segment, len(CHOICE) + 1, F.length(segment) - len(CHOICE) - 1), r"\|")
+    words = F.split(
+        F.substring(segment, len(CHOICE) + 1, F.length(segment) - len(CHOICE) - 1), r"\|"
+    )
     literals = F.transform(
-        words, lambda word: F.concat(F.lit(LITERAL), F.replace(word, F.lit(_ESCAPED_BAR), F.lit(_BAR)))
+        words, lambda word: F.concat(
+            F.lit(LITERAL), F.replace(word, F.lit(_ESCAPED_BAR), F.lit(_BAR))
+        )
     )
     return F.when(segment.startswith(CHOICE), literals).otherwise(F.array(segment))
 

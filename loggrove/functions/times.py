@@ -6,7 +6,7 @@ fall into a daylight-saving gap. These expressions give the same result in every
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -40,7 +40,7 @@ def to_zoned(ts: Column) -> Column:
 
 def from_zoned(moment: Column) -> Column:
     """The inverse of ``to_zoned``."""
-    return instant(_EPOCH) + F.unix_micros(moment) * F.expr("INTERVAL '0.000001' SECOND")
+    return instant(_EPOCH) + F.unix_micros(moment) * F.lit(timedelta(microseconds=1))
 
 
 def period_number(ts: Column, period_micros: int) -> Column:

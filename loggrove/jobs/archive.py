@@ -6,8 +6,8 @@ matched line names its template and holds only what that leaves open:
 * ``gaps``: the text before, between and after the words that the template covers. The last gap
   includes all that lies past the depth limit.
 * ``values``: for each of those words, the word itself at a variable, and null at a literal.
-* ``insertions``: for a literal that was written with deleted characters inside, such as the quote in
-  ``msg="done``, each run of them with the number of kept characters since the one before.
+* ``insertions``: for a literal that was written with deleted characters inside, such as the quote
+  in ``msg="done``, each run of them with the number of kept characters since the one before.
 
 A line that matches no template is held whole in ``raw``, and a missing message as nothing at all.
 """
@@ -19,12 +19,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loggrove.dataset import LOG_DOCS, PER_APP
 from loggrove.functions import paths
 from loggrove.functions.tokens import character_class
 from loggrove.operators.learning import TreeLearner
 from loggrove.operators.parsing import parse_lines
 from loggrove.relational.joins import lookup_join
 from loggrove.session import scratch_folder
+from loggrove.sources.documents import with_origin
 
 
 def write_archive(docs: DataFrame, learner: TreeLearner, folder: str) -> None:
@@ -40,7 +42,9 @@ def write_archive(docs: DataFrame, learner: TreeLearner, folder: str) -> None:
         runs = F.regexp_extract_all(word, F.lit(f"{deleted}+"), 0)
         parts = F.slice(F.split(word, f"{deleted}+"), 1, F.size(runs))
         placed = F.zip_with(
-            parts, runs, lambda part, run: F.struct(F.length(part).alias("after"), run.alias("text"))
+            parts, runs, lambda part, run: F.struct(
+                F.length(part).alias("after"), run.alias("text")
+            )
         )
         return F.when(step.startswith(paths.LITERAL) & word.rlike(deleted), placed)
 
@@ -92,10 +96,14 @@ def read_archive(spark: SparkSession, folder: str, by: Sequence[str]) -> DataFra
     def with_insertions(word: Column, insertions: Column) -> Column:
         def insert(state: Column, run: Column) -> Column:
             done = F.concat(state["done"], F.left(state["rest"], run["after"]), run["text"])
-            return F.struct(done.alias("done"), F.substr(state["rest"], run["after"] + 1).alias("rest"))
+            return F.struct(
+                done.alias("done"), F.substr(state["rest"], run["after"] + 1).alias("rest")
+            )
 
         start = F.struct(F.left(word, F.lit(0)).alias("done"), word.alias("rest"))
-        written = F.aggregate(insertions, start, insert, lambda end: F.concat(end["done"], end["rest"]))
+        written = F.aggregate(
+            insertions, start, insert, lambda end: F.concat(end["done"], end["rest"])
+        )
         return F.coalesce(written, word)
 
     templates = (
@@ -105,7 +113,9 @@ def read_archive(spark: SparkSession, folder: str, by: Sequence[str]) -> DataFra
     )
     literals = F.zip_with(_word_steps(F.col("literals")), "insertions", with_insertions)
     words = F.zip_with("values", literals, lambda value, word: F.coalesce(value, word))
-    restored = F.array_join(F.zip_with("gaps", words, lambda gap, word: F.concat_ws("", gap, word)), "")
+    restored = F.array_join(
+        F.zip_with("gaps", words, lambda gap, word: F.concat_ws("", gap, word)), ""
+    )
     stored_as = (
         F.when(F.col("template_id").isNotNull(), "template")
         .when(F.col("raw").isNotNull(), "raw")
@@ -122,6 +132,14 @@ def read_archive(spark: SparkSession, folder: str, by: Sequence[str]) -> DataFra
     )
 
 
+def template_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every message, restored from an archive of templates and of what varies from line to line."""
+    docs = with_origin(spark.read.schema(LOG_DOCS).parquet(f"{data_dir}/log_docs.parquet"))
+    folder = scratch_folder(spark, "archive")
+    write_archive(docs, PER_APP, folder)
+    return read_archive(spark, folder, PER_APP.by)
+
+
 def _word_steps(steps: Column) -> Column:
     """An array with one entry per step of a template, without that of an empty first token."""
     return F.slice(steps, 1 + F.col("starts_empty").cast("int"), F.size(steps))

@@ -1,9 +1,9 @@
-"""The results of ``trees`` in DuckDB SQL."""
+"""The results of the batch jobs in DuckDB SQL, for the tests to compare with."""
 
-from loggrove.functions.tokens import ISO_TIMESTAMP
-from loggrove.plans.dataset import LAST_DAY, WATCHED_POD
-from loggrove.plans.dataset_sql import (
+from loggrove.dataset import LAST_DAY, WATCHED_POD
+from loggrove.dataset_sql import (
     APP_TREES,
+    EXPORTS,
     POD_TREES,
     SWEPT_TREES,
     learned,
@@ -11,6 +11,52 @@ from loggrove.plans.dataset_sql import (
     settings,
     tokens,
 )
+from loggrove.functions.tokens import ISO_TIMESTAMP
+
+LOG_SCAN = f"""{query(EXPORTS)}
+SELECT log_id, doc_version, ts, index_name, pod_uid, app, message FROM decoded WHERE doc IS NOT NULL
+"""
+
+VALIDATE_EXPORTS = rf"""{query(EXPORTS)}
+SELECT file_name,
+       CASE WHEN regexp_full_match(body, '[\s\x0B]*') THEN 'blank'
+            WHEN doc IS NULL THEN 'malformed'
+            WHEN log_id IS NULL THEN 'no_id'
+            WHEN message IS NULL THEN 'no_message'
+            ELSE 'ok' END AS verdict,
+       count(DISTINCT line_no) AS n_lines, min(line_no) AS first_line_no
+FROM decoded GROUP BY ALL
+"""
+
+_CONTAINER_EXPORTS = "(FROM newest WHERE starts_with(index_name, 'filebeat-'))"
+
+EXPORT_TO_TREES = f"""{query(EXPORTS, learned("pod_uid", _CONTAINER_EXPORTS))}
+SELECT tree AS pod_uid, path, depth, kind, line_count FROM nodes
+"""
+
+UPSERT_EXPORTED_DOCS = f"""{query(EXPORTS)},
+changes AS (
+  SELECT newest.*, if(docs.log_id IS NULL, 'inserted', 'updated') AS outcome
+  FROM newest LEFT JOIN docs ON docs.log_id = newest.log_id
+  WHERE docs.log_id IS NULL OR doc_version > 1
+)
+FROM changes
+UNION ALL
+SELECT log_id, 1, ts, index_name, pod_uid, message, 'kept'
+FROM docs ANTI JOIN changes USING (log_id)
+"""
+
+TEMPLATE_ARCHIVE = f"""{APP_TREES},
+saved AS (
+  SELECT log_id, sum(length(tokens[depth])) AS n FROM visits WHERE kind = 'literal' GROUP BY log_id
+)
+SELECT log_id, app,
+       CASE WHEN is_matched THEN 'template' WHEN message IS NULL THEN 'missing' ELSE 'raw' END
+         AS stored_as,
+       if(is_matched, template, NULL) AS template, message,
+       if(is_matched, coalesce(n, 0), 0)::BIGINT AS n_saved
+FROM docs LEFT JOIN placed USING (log_id) LEFT JOIN saved USING (log_id)
+"""
 
 _LINKED = """
 numbered AS MATERIALIZED (

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loggrove.dataset import CONTAINER_INDEXES, LOG_DOCS, LOG_EXPORTS
 from loggrove.jobs.report import store_reports
 from loggrove.operators.learning import TreeLearner
-from loggrove.session import materialize
+from loggrove.session import materialize, scratch_folder
 from loggrove.sources.documents import Selection, with_origin
 from loggrove.sources.exports import (
     DOCUMENT_COLUMNS,
@@ -15,6 +16,7 @@ from loggrove.sources.exports import (
     ExportSource,
     decode_lines,
     newest_versions,
+    write_lines,
 )
 from loggrove.sources.tables import VERSION, KeyedTable, StoredTable
 
@@ -87,13 +89,17 @@ class DocumentStore:
 
         Returns the whole table with this merge's ``outcome``: inserted, updated or kept.
         """
-        usable = with_origin(exported).where("log_id IS NOT NULL AND message IS NOT NULL")
+        usable = with_origin(exported).where(
+            F.col("log_id").isNotNull() & F.col("message").isNotNull()
+        )
         stored = self.read().select("log_id", F.col("doc_version").alias("stored_version"))
         outcome = F.when(F.col("stored_version").isNull(), "inserted").otherwise("updated")
         commit = self._table.upsert(
             newest_versions(usable)
             .join(stored, "log_id", "left")
-            .where("stored_version IS NULL OR doc_version > stored_version")
+            .where(
+                F.col("stored_version").isNull() | (F.col("doc_version") > F.col("stored_version"))
+            )
             .select(*DOCUMENT_COLUMNS, outcome.alias("outcome"))
         )
         latest = F.when(F.col(VERSION) == commit.version, F.col("outcome")).otherwise("kept")
@@ -102,3 +108,39 @@ class DocumentStore:
     def read(self) -> DataFrame:
         """The stored documents."""
         return self._table.read().select(*DOCUMENT_COLUMNS)
+
+
+def log_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents in JSON-lines export files; a field that cannot be read is null."""
+    lines = spark.read.schema(LOG_EXPORTS).parquet(f"{data_dir}/log_exports.parquet")
+    files = scratch_folder(spark, "exports")
+    write_lines(lines, files)
+    return with_origin(ExportSource(files).read(spark)).select(
+        "log_id", "doc_version", "ts", "index_name", "pod_uid", "app", "message"
+    )
+
+
+def validate_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine the export lines that would fail a build, and count verdicts per file."""
+    lines = spark.read.schema(LOG_EXPORTS).parquet(f"{data_dir}/log_exports.parquet")
+    return validate_lines(lines, scratch_folder(spark, "checked"))
+
+
+def export_to_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From raw export files to stored per-pod trees and their reports."""
+    lines = spark.read.schema(LOG_EXPORTS).parquet(f"{data_dir}/log_exports.parquet")
+    files = scratch_folder(spark, "exports")
+    write_lines(lines, files)
+    nodes = learn_from_exports(spark, files, CONTAINER_INDEXES, scratch_folder(spark, "trees"))
+    return nodes.select("pod_uid", "path", "depth", "kind", "line_count")
+
+
+def upsert_exported_docs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored documents after a later dump has been merged into them."""
+    docs = with_origin(spark.read.schema(LOG_DOCS).parquet(f"{data_dir}/log_docs.parquet"))
+    lines = spark.read.schema(LOG_EXPORTS).parquet(f"{data_dir}/log_exports.parquet")
+    files = scratch_folder(spark, "exports")
+    write_lines(lines, files)
+    store = DocumentStore(spark, scratch_folder(spark, "documents"))
+    store.load(docs)
+    return store.merge(ExportSource(files).read(spark))

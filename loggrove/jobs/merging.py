@@ -2,21 +2,23 @@
 
 A field with a few common values, such as an HTTP method, forks a tree into copies of one format.
 Merging turns those words into a ``choice`` node with a segment like ``/(GET|POST)`` and lays their
-subtrees over each other. ``match_lines`` takes the merged trees: every line that fitted before still
-fits, and the counts add up.
+subtrees over each other. ``match_lines`` takes the merged trees: every line that fitted before
+still fits, and the counts add up.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loggrove.dataset import LOG_DOCS, PER_APP
 from loggrove.functions import paths
 from loggrove.operators.nodes import along_paths
 from loggrove.relational.joins import join_on, lookup_join
 from loggrove.session import materialize, materialize_as_table
+from loggrove.sources.documents import with_origin
 
 
 def merge_branches(nodes: DataFrame, by: Sequence[str], threshold: float = 0.8) -> DataFrame:
@@ -26,7 +28,9 @@ def merge_branches(nodes: DataFrame, by: Sequence[str], threshold: float = 0.8)
     ``line_count``, and ``n_merged``: how many of the given nodes it stands for. Forks are settled
     from the top, all trees at once, until nothing is left to merge.
     """
-    nodes = nodes.select(*by, "path", "depth", "line_count", F.expr("1L AS n_merged"))
+    nodes = nodes.select(
+        *by, "path", "depth", "line_count", F.lit(1).cast("long").alias("n_merged")
+    )
     while True:
         nodes = materialize_as_table(nodes)
         merges = materialize(_topmost(materialize(_alike_branches(nodes, by, threshold)), by))
@@ -35,10 +39,16 @@ def merge_branches(nodes: DataFrame, by: Sequence[str], threshold: float = 0.8)
         nodes = _rewritten(nodes, merges, by)
 
 
+def merge_similar_branches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-app trees in which sibling words with nearly equal subtrees form one choice."""
+    docs = with_origin(spark.read.schema(LOG_DOCS).parquet(f"{data_dir}/log_docs.parquet"))
+    return merge_branches(PER_APP.nodes(docs), PER_APP.by)
+
+
 def _in_branches(nodes: DataFrame) -> DataFrame:
     """Each node once per branch (``path``) that holds it, with its ``rest`` below that branch."""
     rest = F.substr("last_path", F.length("path") + 1)
-    return along_paths(nodes.where("depth > 0"), 1).withColumn("rest", rest)
+    return along_paths(nodes.where(F.col("depth") > 0), 1).withColumn("rest", rest)
 
 
 def _alike_branches(nodes: DataFrame, by: Sequence[str], threshold: float) -> DataFrame:
@@ -64,7 +74,9 @@ def _alike_branches(nodes: DataFrame, by: Sequence[str], threshold: float) -> Da
         .agg(F.collect_list(F.struct("segment", "has_variable")).alias("holders"))
         .withColumn("one", F.explode("holders"))
         .withColumn("other", F.explode("holders"))
-        .groupBy(*fork, F.col("one.segment").alias("segment"), F.col("other.segment").alias("sibling"))
+        .groupBy(
+            *fork, F.col("one.segment").alias("segment"), F.col("other.segment").alias("sibling")
+        )
         .agg(
             F.count("*").alias("n"),
             F.bool_or(F.col("rest").contains(paths.CHOICE)).alias("is_settled"),
@@ -97,7 +109,9 @@ def _alike_branches(nodes: DataFrame, by: Sequence[str], threshold: float) -> Da
 
 def _topmost(merges: DataFrame, by: Sequence[str]) -> DataFrame:
     """The merges that do not lie inside another merging branch."""
-    above = along_paths(merges.select(*by, "path", "depth")).where("depth < last_depth")
+    above = along_paths(merges.select(*by, "path", "depth")).where(
+        F.col("depth") < F.col("last_depth")
+    )
     nested = lookup_join(above, merges.select(*by, "path"), [*by, "path"], "left_semi")
     nested = nested.select(*by, F.col("last_path").alias("path"))
     return join_on(merges, nested, [*by, "path"], "left_anti")

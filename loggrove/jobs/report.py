@@ -1,19 +1,117 @@
-"""From a log source to the printed parser tree."""
+"""Numbering the nodes of parser trees, and storing them as reports and nested models."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loggrove.dataset import CONTAINER_INDEXES, LOG_DOCS, PER_APP, PER_POD, WATCHED_POD
+from loggrove.functions import paths
 from loggrove.operators.learning import TreeLearner
-from loggrove.operators.reports import level_report, nested_models
-from loggrove.session import materialize
-from loggrove.sources.documents import Selection
+from loggrove.operators.nodes import with_child_counts
+from loggrove.relational.joins import join_on
+from loggrove.relational.sequences import Sequences
+from loggrove.session import materialize, scratch_folder
+from loggrove.sources.documents import POD_FIELD, FileSource, Selection, with_origin
 from loggrove.sources.tables import StoredTable
 
+# A node's label (id, token, count, bracketed child ids) and a line of the report (level, label).
+LABEL_FORMAT = "Node:%d %s %d %s"
+REPORT_LINE_FORMAT = "(%d,%s)"
+
+
+def number_nodes(nodes: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add ``node_id``: from 0 in each tree, breadth-first, END before words in byte order."""
+    return _breadth_first(nodes, by).rows().drop("_place")
+
+
+def with_child_ids(nodes: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``path``, ``depth``, ``token``, ``line_count``, ``node_id`` and ascending ``child_ids``.
+
+    Breadth-first ids give children the order of their parents, so a running count of children is
+    the id of each node's last child, and no join is needed.
+    """
+    n_children, last = F.col("n_children"), F.col("last_child")
+    ordered = _breadth_first(with_child_counts(nodes, by), by)
+    counted = ordered.with_running_sum("last_child", n_children).rows()
+    ids = F.when(n_children > 0, F.sequence(last - n_children + 1, last)).otherwise(F.array())
+    token = paths.segment_token(paths.last_segment(F.col("path")))
+    return counted.select(
+        *by, "path", "depth", token.alias("token"), "line_count", "node_id", ids.alias("child_ids")
+    )
+
+
+def link_nodes(nodes: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``with_child_ids`` plus each node's ``parent_id``, which is null for a root."""
+    numbered = materialize(with_child_ids(nodes, by))
+    parents = numbered.select(*by, "node_id", F.explode("child_ids"))
+    return join_on(numbered, parents.toDF(*by, "parent_id", "node_id"), [*by, "node_id"], "left")
+
+
+def child_tokens(forks: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each fork's ``child_tokens`` and ``child_counts``: most lines first, then END, then words."""
+
+    def ranked(child: Column) -> Column:
+        token = paths.segment_token(child.segment).alias("token")
+        count = child.line_count.alias("line_count")
+        return F.struct(-child.line_count, child.segment != paths.END, token, count)
+
+    return forks.withColumn("children", F.sort_array(F.transform("children", ranked))).select(
+        *by,
+        "path",
+        F.col("children.token").alias("child_tokens"),
+        F.col("children.line_count").alias("child_counts"),
+    )
+
+
+def node_label() -> Column:
+    """A node with its child ids as text, such as ``Node:1 a 10 [ 2 3 ]``."""
+    ids = F.concat_ws(" ", F.lit("["), F.col("child_ids").cast("array<string>"), F.lit("]"))
+    return F.format_string(LABEL_FORMAT, "node_id", "token", "line_count", ids)
+
+
+def level_report(nodes: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``node_id``, ``level``, ``label`` and ``report_line`` of every node that has children."""
+    return (
+        with_child_ids(nodes, by)
+        .where(F.size("child_ids") > 0)
+        .select(*by, "node_id", F.col("depth").alias("level"), node_label().alias("label"))
+        .withColumn("report_line", F.format_string(REPORT_LINE_FORMAT, "level", "label"))
+    )
+
+
+def nested_models(nodes: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each tree as one JSON document in which every node lists its ``children``.
+
+    In depth-first order a node's text needs no recursion: it opens its own object after closing
+    as many as the depth fell since the node before it.
+    """
+    fields = F.to_json(F.struct("kind", "token", "line_count"))
+    opening = F.regexp_replace(fields, r"\}\z", ',"children":[').alias("opening")
+    part = F.struct(paths.sort_key(F.col("path")), "depth", opening)
+
+    def text(node: Column, index: Column) -> Column:
+        n_closed = F.get("parts", index - 1).depth - node.depth + 1
+        closing = F.when(n_closed > 0, F.concat(F.repeat(F.lit("]}"), n_closed), F.lit(",")))
+        return F.concat_ws("", closing, node.opening)
+
+    body = F.array_join(F.transform("parts", text), "")
+    ending = F.repeat(F.lit("]}"), F.element_at("parts", -1).depth + 1)
+    return (
+        nodes.groupBy(*by)
+        .agg(
+            F.count("*").alias("n_nodes"),
+            F.max("depth").alias("max_depth"),
+            F.max("line_count").alias("line_count"),
+            F.sort_array(F.collect_list(part)).alias("parts"),
+        )
+        .withColumn("model_json", F.concat(body, ending))
+        .drop("parts")
+    )
+
 
 class Source(Protocol):
     """Anything that can select log documents: files, exports or a live search cluster."""
@@ -53,3 +151,60 @@ def store_models(nodes: DataFrame, by: Sequence[str], folder: str) -> DataFrame:
     line = F.concat(F.regexp_replace(header, r"\}\z", ',"model":'), "model_json", F.lit("}"))
     StoredTable(nodes.sparkSession, folder, "text").replace(models.select(line))
     return models
+
+
+def pod_tree_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The watched pod's tree from the container indexes, as a text report level by level."""
+    source = FileSource(f"{data_dir}/log_docs.parquet", schema=LOG_DOCS)
+    selection = Selection(CONTAINER_INDEXES, POD_FIELD, WATCHED_POD)
+    report = report_selection(spark, source, selection, scratch_folder(spark, "report"))
+    return report.select("node_id", "level", "report_line")
+
+
+def node_numbering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dense ids for the nodes of every pod's tree, with parent and child ids."""
+    docs = with_origin(spark.read.schema(LOG_DOCS).parquet(f"{data_dir}/log_docs.parquet"))
+    linked = link_nodes(PER_POD.nodes(docs), PER_POD.by)
+    return linked.select("pod_uid", "path", "node_id", "parent_id", "child_ids")
+
+
+def node_children(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tokens of each inner node's children in every pod's tree, the most used first."""
+    docs = with_origin(spark.read.schema(LOG_DOCS).parquet(f"{data_dir}/log_docs.parquet"))
+    forks = PER_POD.forks(docs)
+    return child_tokens(forks, PER_POD.by)
+
+
+def internal_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nodes of every pod's tree that have children."""
+    docs = with_origin(spark.read.schema(LOG_DOCS).parquet(f"{data_dir}/log_docs.parquet"))
+    forks = PER_POD.forks(docs).where(F.col("n_votes") > 0)
+    n_children = F.size("children").alias("n_children")
+    return forks.select("pod_uid", "path", "depth", "line_count", n_children)
+
+
+def node_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A one-line label for every node of every pod's tree, leaves included."""
+    docs = with_origin(spark.read.schema(LOG_DOCS).parquet(f"{data_dir}/log_docs.parquet"))
+    linked = with_child_ids(PER_POD.nodes(docs), PER_POD.by)
+    return linked.select("pod_uid", "node_id", node_label().alias("label"))
+
+
+def tree_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored level-by-level report of every pod's tree."""
+    docs = with_origin(spark.read.schema(LOG_DOCS).parquet(f"{data_dir}/log_docs.parquet"))
+    nodes, folder = PER_POD.nodes(docs), scratch_folder(spark, "report")
+    return store_reports(nodes, PER_POD.by, folder).select("pod_uid", "node_id", "level", "label")
+
+
+def export_parser_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each app's tree as one nested JSON document, for parsers outside Spark."""
+    docs = with_origin(spark.read.schema(LOG_DOCS).parquet(f"{data_dir}/log_docs.parquet"))
+    nodes = PER_APP.nodes(docs)
+    return store_models(nodes, PER_APP.by, scratch_folder(spark, "models"))
+
+
+def _breadth_first(nodes: DataFrame, by: Sequence[str]) -> Sequences:
+    keyed = nodes.withColumn("_place", paths.sort_key(F.col("path")))
+    is_below_root = (F.col("depth") > 0).cast("int")
+    return Sequences.of(keyed, by, ["depth", "_place"]).with_running_sum("node_id", is_below_root)

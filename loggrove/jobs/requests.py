@@ -7,12 +7,13 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loggrove.dataset import LOG_DOCS, TREE_REQUESTS
 from loggrove.functions import paths
-from loggrove.functions.wildcards import fits_pattern, like_pattern, plain_prefix
 from loggrove.operators.learning import TreeLearner
 from loggrove.operators.nodes import nodes_of
 from loggrove.relational.joins import lookup_join
-from loggrove.session import materialize
+from loggrove.session import materialize, scratch_folder
+from loggrove.sources.documents import fits_pattern, like_pattern, plain_prefix, with_origin
 from loggrove.sources.tables import StoredTable
 
 MATCH_FIELDS = (
@@ -64,6 +65,15 @@ def requested_tree(spark: SparkSession, folder: str, request_id: int) -> DataFra
     return StoredTable(spark, f"{folder}/trees").read().where(F.col("request_id") == request_id)
 
 
+def requested_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tree for every valid build request."""
+    docs = with_origin(spark.read.schema(LOG_DOCS).parquet(f"{data_dir}/log_docs.parquet"))
+    requests = spark.read.schema(TREE_REQUESTS).parquet(f"{data_dir}/tree_requests.parquet")
+    folder = scratch_folder(spark, "requests")
+    nodes = serve_requests(docs, requests, folder)
+    return nodes.select("request_id", "path", "depth", "line_count")
+
+
 def _selected_lines(docs: DataFrame, builds: DataFrame) -> DataFrame:
     """Each document once per build that selects it.
 
@@ -85,7 +95,8 @@ def _selected_lines(docs: DataFrame, builds: DataFrame) -> DataFrame:
     offers = [offer(None, F.lit(None)), *(offer(name, F.col(name)) for name in MATCH_FIELDS)]
     offered = docs.select("log_id", "index_name", "message", F.inline(F.array(*offers)))
     pattern = F.col("index_pattern")
-    satisfiable = builds.where("match_field IS NULL OR match_value IS NOT NULL").withColumns(
+    can_match = F.col("match_field").isNull() | F.col("match_value").isNotNull()
+    satisfiable = builds.where(can_match).withColumns(
         {"like": like_pattern(pattern), "prefix": plain_prefix(pattern)}
     )
     # Spark compiles a varying LIKE pattern for every row, so plain prefixes go without.

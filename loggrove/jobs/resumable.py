@@ -7,12 +7,14 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loggrove.dataset import LOG_DOCS, PER_APP
 from loggrove.functions import paths
 from loggrove.jobs.stored_trees import learner_of, tag_with_learner
 from loggrove.operators.learning import TreeLearner
 from loggrove.operators.matching import match_lines
 from loggrove.operators.nodes import nodes_of
-from loggrove.session import materialize
+from loggrove.session import materialize, scratch_folder
+from loggrove.sources.documents import with_origin
 from loggrove.sources.tables import StoredTable
 
 
@@ -20,8 +22,8 @@ class ResumableBuild:
     """Stores the lines once, and then commits the nodes of each level, with its depth as version.
 
     One pass over the lines decides up to ``levels_per_pass`` levels, at about the cost of deciding
-    one. To go on, the stored lines walk down the stored levels, so no line is ever written again and
-    no stored level is counted twice. A write that was cut short is never read.
+    one. To go on, the stored lines walk down the stored levels, so no line is ever written again
+    and no stored level is counted twice. A write that was cut short is never read.
     """
 
     def __init__(self, spark: SparkSession, folder: str, levels_per_pass: int = 6) -> None:
@@ -70,6 +72,18 @@ class ResumableBuild:
                     .select(*stored.columns)
                 )
             nodes = nodes_of(step.forks_below(open_lines), learner.by, learner.settings)
-            nodes = tag_with_learner(materialize(nodes), learner).withColumn("run_no", F.lit(run_no))
+            nodes = tag_with_learner(materialize(nodes), learner).withColumn(
+                "run_no", F.lit(run_no)
+            )
             for level in range(first, target + 1):
                 self._levels.append(nodes.where(depth == level), level)
+
+
+def resume_tree_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-app trees from a build that stops after depth 5 and is finished by a second run."""
+    docs = with_origin(spark.read.schema(LOG_DOCS).parquet(f"{data_dir}/log_docs.parquet"))
+    folder = scratch_folder(spark, "build")
+    ResumableBuild(spark, folder).start(docs, PER_APP, stop_after=5)
+    second_run = ResumableBuild(spark, folder)
+    second_run.resume()
+    return second_run.nodes().select("app", "path", "depth", "line_count", "run_no")

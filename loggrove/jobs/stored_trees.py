@@ -12,11 +12,14 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loggrove.dataset import LAST_DAY, LOG_DOCS, PER_APP, PER_POD, SECOND_WEEK
+from loggrove.functions.times import instant
 from loggrove.functions.tokens import Tokenizer
 from loggrove.operators.learning import TreeLearner
 from loggrove.relational.joins import lookup_join
+from loggrove.session import scratch_folder
 from loggrove.settings import TreeSettings
-from loggrove.sources.documents import with_messages
+from loggrove.sources.documents import with_messages, with_origin
 from loggrove.sources.tables import VERSION, KeyedTable, StoredTable
 
 
@@ -67,3 +70,33 @@ class TreeStore:
         """The nodes; ``is_refreshed`` marks those that the latest write stored."""
         is_refreshed = F.col(VERSION) == self._table.version()
         return self._table.read_versioned().withColumn("is_refreshed", is_refreshed).drop(VERSION)
+
+
+def stored_app_trees(docs: DataFrame) -> DataFrame:
+    """Store the documents' per-app trees in a new folder on shared storage, and read them back."""
+    folder = scratch_folder(docs.sparkSession, "trees")
+    write_trees(PER_APP.nodes(docs), PER_APP, folder)
+    nodes, _ = read_trees(docs.sparkSession, folder)
+    return nodes
+
+
+def first_week_trees(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored per-app trees of the first week, and all other documents."""
+    is_early = F.col("ts") < instant(SECOND_WEEK)
+    return stored_app_trees(docs.where(is_early)), docs.where(F.col("ts").isNull() | ~is_early)
+
+
+def tree_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tree for every app, as read back from storage."""
+    docs = with_origin(spark.read.schema(LOG_DOCS).parquet(f"{data_dir}/log_docs.parquet"))
+    return stored_app_trees(docs)
+
+
+def refresh_stored_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored per-pod trees after the last day's documents, relearned only where pods logged."""
+    docs = with_origin(spark.read.schema(LOG_DOCS).parquet(f"{data_dir}/log_docs.parquet"))
+    is_new = F.col("ingested_at") >= instant(LAST_DAY)
+    store = TreeStore(spark, scratch_folder(spark, "trees"), PER_POD)
+    store.learn(docs.where(~is_new))
+    store.refresh(docs, docs.where(is_new))
+    return store.read().select("pod_uid", "path", "depth", "line_count", "is_refreshed")

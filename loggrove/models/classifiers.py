@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import HashingTF, NGram, StringIndexer
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loggrove.functions.words import ERROR_WORDS, rough_terms, wording
+from loggrove.analysis.evaluation import is_held_out_line
+from loggrove.dataset import LINE_LABELS, LOG_DOCS, PER_APP, POD_LABELS
+from loggrove.functions.tokens import ERROR_WORDS, rough_terms, wording
+from loggrove.operators.parsing import parse_lines
 from loggrove.session import materialize
-from loggrove.sources.documents import with_messages
+from loggrove.sources.documents import with_messages, with_origin
 
 _N_FEATURES = 1 << 16
 
@@ -62,7 +65,7 @@ def score_pod_failures(parsed: DataFrame, labels: DataFrame) -> DataFrame:
         ends_log = F.max(F.when(is_sign, F.col("ts"))) == F.max("ts")
         features += [F.log1p(n_signs), F.sqrt(n_signs / n_lines), F.when(ends_log, 1).otherwise(0)]
     pods = materialize(
-        parsed.where("pod_uid IS NOT NULL")
+        parsed.where(F.col("pod_uid").isNotNull())
         .withColumns(signs)
         .groupBy("pod_uid")
         .agg(n_lines.alias("n_lines"), array_to_vector(F.array(*features)).alias("features"))
@@ -72,6 +75,39 @@ def score_pod_failures(parsed: DataFrame, labels: DataFrame) -> DataFrame:
     return _scored(pods, training, regression).select("pod_uid", "n_lines", "score")
 
 
+def is_held_out_pod() -> Column:
+    """Whether a pod is in the half whose labels are kept for evaluation."""
+    return F.col("pod_uid").rlike("^[0-7]")
+
+
+def line_anomaly_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every line, how likely it shows trouble."""
+    docs = with_origin(spark.read.schema(LOG_DOCS).parquet(f"{data_dir}/log_docs.parquet"))
+    labels = spark.read.schema(LINE_LABELS).parquet(f"{data_dir}/line_labels.parquet")
+    labels = labels.where(~is_held_out_line())
+    scores = score_line_anomalies(docs, labels)
+    return scores.select("log_id", is_held_out_line().alias("is_held_out"), "score")
+
+
+def line_category_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every line, its topic, such as storage, auth or failure."""
+    docs = with_origin(spark.read.schema(LOG_DOCS).parquet(f"{data_dir}/log_docs.parquet"))
+    labels = spark.read.schema(LINE_LABELS).parquet(f"{data_dir}/line_labels.parquet")
+    labels = labels.where(~is_held_out_line())
+    tagged = categorize_lines(docs, labels)
+    return tagged.select("log_id", is_held_out_line().alias("is_held_out"), "predicted_category")
+
+
+def pod_failure_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every pod that logged, how likely it broke down."""
+    docs = with_origin(spark.read.schema(LOG_DOCS).parquet(f"{data_dir}/log_docs.parquet"))
+    labels = spark.read.schema(POD_LABELS).parquet(f"{data_dir}/pod_labels.parquet")
+    labels = labels.where(~is_held_out_pod())
+    lines = parse_lines(docs, PER_APP, ["pod_uid", "ts", "log_stream", "message"])
+    scores = score_pod_failures(lines, labels)
+    return scores.select("pod_uid", "n_lines", is_held_out_pod().alias("is_held_out"), "score")
+
+
 def _hashed(lines: DataFrame, terms: Column) -> DataFrame:
     """Add ``features``: which terms and pairs of neighbouring terms a line has."""
     paired = NGram(inputCol="terms", outputCol="pairs").transform(lines.withColumn("terms", terms))
@@ -83,7 +119,8 @@ def _hashed(lines: DataFrame, terms: Column) -> DataFrame:
 
 def _scored(rows: DataFrame, training: DataFrame, regression: LogisticRegression) -> DataFrame:
     """Add the fitted chance of a positive label as ``score``; constant without both labels."""
-    training = materialize(training.select("features", F.expr("double(label > 0) AS label")))
+    is_positive = (F.col("label") > 0).cast("double")
+    training = materialize(training.select("features", is_positive.alias("label")))
     positive_share = training.agg(F.avg("label")).first()[0]
     if positive_share in (None, 0, 1):
         return rows.withColumn("score", F.lit(positive_share or 0.0))

@@ -10,6 +10,7 @@ a node that was not counted, and stay open for the next step.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -19,7 +20,7 @@ from loggrove.operators import votes
 from loggrove.operators.nodes import along_paths, roll_up
 from loggrove.operators.routing import descend, is_finished
 from loggrove.operators.small_nodes import SmallNodes
-from loggrove.relational.joins import join_on, lookup_join, union_all
+from loggrove.relational.joins import join_on, lookup_join
 from loggrove.session import SUBTREE_BYTES, materialize, materialize_as_table
 from loggrove.settings import Settings
 
@@ -61,7 +62,9 @@ def scan_large_nodes(
     subtree = [*by, "_top"]
     loads = settings.fan_out(large).withColumnsRenamed({"path": "_top", "_load": "load"})
     is_large, is_draft = F.col("_load").isNotNull(), F.col("_top").isNotNull()
-    lines = lines.withColumns({"_top": F.when(is_large, F.col("path")), "_top_depth": F.col("depth")})
+    lines = lines.withColumns(
+        {"_top": F.when(is_large, F.col("path")), "_top_depth": F.col("depth")}
+    )
 
     draft_load = int(SUBTREE_BYTES.of(lines.sparkSession) * _DRAFT_SHARE_OF_TASK)
     sample = lines.where(~is_large | (F.rand(0) * F.col("_load") * settings.n_trees() < draft_load))
@@ -86,7 +89,7 @@ def scan_large_nodes(
     # Under a draft that was right no line stays open, so those lines walk again only on demand.
     rewalked = moved.where(F.col("_is_misjudged") & F.lit(not misjudged.isEmpty()))
     rewalked = materialize_as_table(rewalked)
-    moved = moved.where("_is_misjudged IS NULL").unionByName(rewalked)
+    moved = moved.where(F.col("_is_misjudged").isNull()).unionByName(rewalked)
     reached = roll_up(rewalked, by).select(*by, "path")
     in_tree = [
         grown.where(~is_draft),
@@ -94,10 +97,14 @@ def scan_large_nodes(
         join_on(forks, reached, [*by, "path"], "left_semi"),
     ]
     return Scan(
-        forks=union_all(in_tree).where("n_votes > 0 OR depth = 0").drop("_top"),
-        visited=along_paths(moved, F.col("_top_depth")).where("depth < last_depth OR NOT _is_open"),
-        placed=moved.where("NOT _is_open").select(*result),
-        open_lines=rewalked.where("_is_open").select(*line_columns),
+        forks=reduce(DataFrame.unionByName, in_tree).where(
+            (F.col("n_votes") > 0) | (F.col("depth") == 0)
+        ).drop("_top"),
+        visited=along_paths(moved, F.col("_top_depth")).where(
+            (F.col("depth") < F.col("last_depth")) | ~F.col("_is_open")
+        ),
+        placed=moved.where(~F.col("_is_open")).select(*result),
+        open_lines=rewalked.where(F.col("_is_open")).select(*line_columns),
     )
 
 
@@ -122,6 +129,7 @@ def _misjudged_subtrees(forks: DataFrame, subtree: Sequence[str], settings: Sett
         {"path": F.concat("path", "segment"), "depth": F.col("depth") + 1}
     )
     needed = children.where(votes.can_fork(settings)).select(*subtree, "path")
-    decided = forks.where("path <> _top").select(*subtree, "path")
-    unpaired = needed.unionByName(decided).groupBy(*subtree, "path").count().where("count = 1")
+    decided = forks.where(F.col("path") != F.col("_top")).select(*subtree, "path")
+    mentions = needed.unionByName(decided).groupBy(*subtree, "path").count()
+    unpaired = mentions.where(F.col("count") == 1)
     return unpaired.select(*subtree, F.lit(True).alias("_is_misjudged")).distinct()

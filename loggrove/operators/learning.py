@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from loggrove.operators.large_nodes import Scan, scan_large_nodes
 from loggrove.operators.nodes import nodes_of
 from loggrove.operators.small_nodes import SmallNodes
 from loggrove.operators.votes import cast_votes, count_votes, with_line_counts
-from loggrove.relational.joins import lookup_join, union_all
+from loggrove.relational.joins import lookup_join
 from loggrove.session import SUBTREE_BYTES, materialize
 from loggrove.settings import Settings, TreeSettings
 from loggrove.sources.documents import with_messages
@@ -62,7 +63,7 @@ class TreeLearner:
     def forks_below(self, lines: DataFrame) -> DataFrame:
         """Like ``forks``, but at and below the nodes where ``lines`` are already placed."""
         scans, small = self._divide(lines, self.by, only_forks=True)
-        forks = union_all([small.forks(), *(scan.forks for scan in scans)])
+        forks = reduce(DataFrame.unionByName, [small.forks(), *(scan.forks for scan in scans)])
         if self.by or scans or small.load:
             return forks
         return lines.sparkSession.createDataFrame([(paths.ROOT, 0, 0, 0, [])], forks.schema)
@@ -72,9 +73,9 @@ class TreeLearner:
         scans, small = self._divide(self.at_roots(docs), [*self.by, "tokens"])
         if not scans:
             return small.votes()
-        cast = cast_votes(union_all(scan.visited for scan in scans))
+        cast = cast_votes(reduce(DataFrame.unionByName, [scan.visited for scan in scans]))
         counted = with_line_counts(count_votes(cast, self.by, self.settings), self.by)
-        return small.votes().unionByName(counted.where("segment IS NOT NULL"))
+        return small.votes().unionByName(counted.where(F.col("segment").isNotNull()))
 
     def place(self, docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """Learn the trees and say where each line ends up in them.
@@ -85,7 +86,7 @@ class TreeLearner:
         """
         lines, keep = self.at_roots(docs, keep), list(dict.fromkeys([*self.by, *keep]))
         scans, small = self._divide(lines, keep)
-        return union_all([small.placed(keep), *(scan.placed for scan in scans)])
+        return reduce(DataFrame.unionByName, [small.placed(keep), *(scan.placed for scan in scans)])
 
     def at_roots(self, docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """The documents' lines, each placed at the root of its tree."""
@@ -123,7 +124,9 @@ class TreeLearner:
             loads = materialize(lines.groupBy(*node).agg(load))
             n_large, rest = loads.agg(F.count_if(is_large), F.sum(load_if_small)).first()
             if not n_large:
-                lines, small_load = union_all([*small_lines, lines]), small_load + (rest or 0)
+                lines, small_load = reduce(
+                    DataFrame.unionByName, [*small_lines, lines]
+                ), small_load + (rest or 0)
                 return scans, SmallNodes(lines, self.by, tokens, self.settings, small_load)
             large = loads.where(is_large)
             sized = lookup_join(lines, large, node, "left")

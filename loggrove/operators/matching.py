@@ -4,16 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loggrove.functions import paths
 from loggrove.operators.learning import TreeLearner
 from loggrove.operators.nodes import children_of
 from loggrove.operators.routing import descend, is_finished
-from loggrove.relational.joins import lookup_join
-from loggrove.session import materialize
-from loggrove.sources.documents import with_messages
 
 MATCHED, MISMATCH, NO_TREE = "matched", "mismatch", "no_tree"
 
@@ -36,7 +33,7 @@ def match_lines(
         by, lines, nodes = list(key), lines.withColumns(key), nodes.withColumns(key)
     if lines.isStreaming:
         # A stream cannot be counted, so the trees that were hot in learning are taken to stay so.
-        loads = nodes.where("depth = 0").select(*by, F.col("line_count").alias("load"))
+        loads = nodes.where(F.col("depth") == 0).select(*by, F.col("line_count").alias("load"))
     else:
         loads = lines.groupBy(*by).agg(F.count("*").alias("load"))
     walked = descend(lines, children_of(nodes, by), by, learner.tokenizer.tokens(), loads)
@@ -54,73 +51,3 @@ def match_lines(
         F.when(fails, depth + 1).alias("fail_depth"),
         F.when(fails, failing_vote).alias("fail_token"),
     )
-
-
-def likely_sources(docs: DataFrame, nodes: DataFrame, learner: TreeLearner) -> DataFrame:
-    """Search the per-app trees ``nodes`` for the apps that could have written each line.
-
-    An app is a candidate if the line matches its tree on a path with a non-empty word. Returns each
-    line's ``log_id``, ``n_candidates``, and the ``likely_app`` with its ``template``: the path with
-    the most words, then with the most lines, then of the smallest app. Both are null without one.
-
-    No line is tried on every tree. A variable has no siblings, so an app matches exactly if it has a
-    path that the line fits from end to end. Apps with the same path are summed up first, and each path
-    is filed under its rarest word. A line looks up its own words, learns where the paths filed there
-    have variables, and so spells out the few paths that it could fit.
-    """
-    path, depth, limit = F.col("path"), F.col("depth"), learner.settings.max_levels
-
-    def is_word(segment: Column) -> Column:
-        return segment.startswith(paths.LITERAL) & (segment != paths.LITERAL)
-
-    can_end = (depth == limit) | path.endswith(paths.END) | path.endswith(paths.VARIABLE)
-    favourite = F.min(F.struct((-F.col("line_count")).alias("rank"), "app"))
-    ends = materialize(
-        nodes.where(F.col("app").isNotNull() & can_end)
-        .groupBy("path", "depth")
-        .agg(F.count("*").alias("n_apps"), favourite.alias("favourite"))
-    )
-    anchor = ["depth", "position", "word"]
-    words = ends.select("*", F.posexplode(paths.segments(path)).alias("position", "word"))
-    words = words.where(is_word(F.col("word")))
-    rarity = words.groupBy(*anchor).agg(F.count("*").alias("n_paths"))
-    filed = materialize(
-        lookup_join(words, rarity, anchor)
-        .groupBy(*ends.columns)
-        .agg(
-            F.min(F.struct("n_paths", "position", "word")).alias("rarest"),
-            F.count("*").alias("n_words"),
-        )
-        .select(*ends.columns, "n_words", "rarest.position", "rarest.word")
-    )
-    is_variable = F.transform(paths.segments(path), lambda segment: segment == paths.VARIABLE)
-    shapes = filed.select(*anchor, is_variable.alias("is_variable")).distinct()
-
-    lines = with_messages(docs, learner.strict).select("log_id", "message")
-    as_words = F.transform(
-        F.slice(learner.tokenizer.tokens(), 1, limit),
-        lambda token: F.concat(F.lit(paths.LITERAL), paths.escape(token)),
-    )
-    offered = lines.withColumn("votes", F.slice(F.array_append(as_words, paths.END), 1, limit)).select(
-        "log_id", "votes", F.size("votes").alias("depth"), F.posexplode("votes").alias("position", "word")
-    )
-    spelled = F.zip_with(
-        "is_variable", "votes", lambda is_open, vote: F.when(is_open, paths.VARIABLE).otherwise(vote)
-    )
-    guesses = lookup_join(offered, shapes, anchor).select(
-        "log_id", "position", F.array_join(spelled, "").alias("path")
-    )
-    found = (
-        lookup_join(guesses, filed, ["path", "position"])
-        .groupBy("log_id")
-        .agg(
-            F.sum("n_apps").alias("n_candidates"),
-            F.min(F.struct(-F.col("n_words"), "favourite", "path")).alias("best"),
-        )
-    )
-    return lines.join(found, "log_id", "left").select(
-        "log_id",
-        F.zeroifnull("n_candidates").alias("n_candidates"),
-        F.col("best.favourite.app").alias("likely_app"),
-        F.col("best.path").alias("template"),
-    )

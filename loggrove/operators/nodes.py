@@ -63,7 +63,7 @@ def children_of(nodes: DataFrame, by: Sequence[str]) -> DataFrame:
     """``path``, ``depth`` and ``children`` of the inner nodes of a node table."""
     child = F.struct(paths.last_segment(F.col("path")).alias("segment"), "line_count")
     return (
-        nodes.where("parent_path IS NOT NULL")
+        nodes.where(F.col("parent_path").isNotNull())
         .groupBy(*by, F.col("parent_path").alias("path"), (F.col("depth") - 1).alias("depth"))
         .agg(F.collect_list(child).alias("children"))
     )
@@ -77,7 +77,7 @@ def with_child_counts(nodes: DataFrame, by: Sequence[str]) -> DataFrame:
     is_own = F.col("named") == F.col("path")
     return (
         nodes.withColumn("named", F.explode(F.array("path", "parent_path")))
-        .where("named IS NOT NULL")
+        .where(F.col("named").isNotNull())
         .groupBy(*by, F.col("named").alias("path"))
         .agg(
             *(F.max(F.when(is_own, F.col(name))).alias(name) for name in ("depth", "line_count")),
@@ -88,4 +88,5 @@ def with_child_counts(nodes: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def leaves_of(nodes: DataFrame, by: Sequence[str]) -> DataFrame:
     """``path`` and ``line_count`` of the childless nodes."""
-    return with_child_counts(nodes, by).where("n_children = 0").select(*by, "path", "line_count")
+    leaves = with_child_counts(nodes, by).where(F.col("n_children") == 0)
+    return leaves.select(*by, "path", "line_count")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -10,8 +9,6 @@ from pyspark.sql import functions as F
 
 from loggrove.functions import paths
 from loggrove.operators.learning import TreeLearner
-from loggrove.relational.joins import union_all
-from loggrove.session import materialize_as_table
 
 UNPARSED = "?"
 
@@ -35,21 +32,3 @@ def parse_lines(docs: DataFrame, learner: TreeLearner, keep: Sequence[str] = ())
 def template_or_unparsed() -> Column:
     """A parsed line's template, with all unmatched lines pooled under ``UNPARSED``."""
     return F.when(F.col("is_matched"), F.col("template")).otherwise(UNPARSED)
-
-
-def parse_exhaustively(docs: DataFrame, learner: TreeLearner) -> DataFrame:
-    """Relearn on the unmatched lines until every line has a ``template``.
-
-    ``round_no`` says which generation of trees matched the line. A fork sheds only a bounded
-    share of its lines, so what is left shrinks geometrically.
-    """
-    generations = []
-    for number in itertools.count(1):
-        parsed = parse_lines(docs, learner, ["log_id", "message"])
-        still_needed = F.when(~F.col("is_matched"), F.col("message"))
-        parsed = materialize_as_table(parsed.withColumn("message", still_needed))
-        generations.append(parsed.where("is_matched").withColumn("round_no", F.lit(number)))
-        docs = parsed.where("NOT is_matched")
-        if docs.isEmpty():
-            break
-    return union_all(generations).select("log_id", *learner.by, "round_no", "template")

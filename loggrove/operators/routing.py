@@ -79,7 +79,7 @@ def _measure_pages(forks: DataFrame, by: Sequence[str], height: int) -> list[int
             F.max("depth").alias("bottom"),
         )
     )
-    figures = pages.selectExpr("sum(size)", "max(size)", "min(top)", "max(bottom)").first()
+    figures = pages.agg(F.sum("size"), F.max("size"), F.min("top"), F.max("bottom")).first()
     return [figure or 0 for figure in figures]
 
 
@@ -126,7 +126,9 @@ def _pack(forks: DataFrame, by: Sequence[str], height: int) -> DataFrame:
         .groupBy(*page)
         .agg(
             F.min("node").alias("_node"),
-            F.sort_array(F.collect_list(F.when(F.col("is_child"), F.col("node")))).alias("_children"),
+            F.sort_array(
+                F.collect_list(F.when(F.col("is_child"), F.col("node")))
+            ).alias("_children"),
         )
         .select(*by, "_node.path", "_node", "_children")
     )
@@ -141,7 +143,9 @@ def _walk(paged: DataFrame, n_steps: int) -> DataFrame:
         .otherwise(F.array_position(node.segments, paths.vote_segment(tokens, node.depth)))
     )
     entry = F.col("_child_no").cast("int")
-    child = F.get("_children", node.first_child + F.coalesce(F.get(node.targets, entry - 1), entry) - 1)
+    child = F.get(
+        "_children", node.first_child + F.coalesce(F.get(node.targets, entry - 1), entry) - 1
+    )
     next_node = F.when(F.col("_child_no") > 0, child).otherwise(node)
 
     # Spark starts a new generated method at every generator. Without one per step the walk would

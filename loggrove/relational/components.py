@@ -15,8 +15,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     The component is named after its smallest vertex. Edges point from the larger to the smaller
     end, and a vertex's parent is the smallest vertex it points to. In each step the edge to a
-    parent moves on to the grandparent, and every other edge moves to the parents of its ends. Chains
-    halve, edges never multiply, and in the end each component is a star.
+    parent moves on to the grandparent, and every other edge moves to the parents of its ends.
+    Chains halve, edges never multiply, and in the end each component is a star.
 
     Every step is a table on shared storage. That survives lost executors, and because both sides
     of each join are plain scans, adaptive execution can split the rows of a hub.

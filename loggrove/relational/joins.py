@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,11 +15,6 @@ _SHARDS_PER_PARTITION = 4
 _BUCKETS_PER_SHARD = 16
 
 
-def union_all(parts: Iterable[DataFrame]) -> DataFrame:
-    """All rows of one or more DataFrames, with columns matched by name."""
-    return reduce(DataFrame.unionByName, parts)
-
-
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -81,7 +75,7 @@ class HotKeys:
 
         # Shares sum to one, so fewer buckets than shards are hot: few enough to broadcast.
         n_salts = F.ceil(F.col("load") / total * n_shards).alias("_n_salts")
-        self._hot = F.broadcast(buckets.select("_bucket", n_salts).where("_n_salts > 1"))
+        self._hot = F.broadcast(buckets.select("_bucket", n_salts).where(F.col("_n_salts") > 1))
 
     def join(self, rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
         """Spread a hot key's ``rows`` over its parts, and copy its ``table`` rows to all of them.

@@ -1,4 +1,4 @@
-"""Ordered windows that do not send a long sequence through one task.
+"""Ordered windows and samples that do not send a long sequence through one task.
 
 A plain window sorts all rows of a key in one place. Here the keys are counted first. Short
 sequences get the plain window. Long ones are cut into chunks by range, which is even whatever the
@@ -43,12 +43,12 @@ class Sequences:
         sized = lookup_join(rows, long, [_KEY], "left")
         n_chunks = math.ceil(n_rows / limit / _CHUNK_FILL)
         chunked = materialize(
-            sized.where("_length IS NOT NULL")
+            sized.where(F.col("_length").isNotNull())
             .drop("_length")
             .repartitionByRange(n_chunks, _KEY, *by, *order)
             .withColumn(_CHUNK, F.spark_partition_id())
         )
-        short = sized.where("_length IS NULL").drop("_length")
+        short = sized.where(F.col("_length").isNull()).drop("_length")
         return cls([_KEY, *by], order, short, chunked.repartitionById(n_chunks, _CHUNK))
 
     def rows(self) -> DataFrame:
@@ -78,8 +78,8 @@ class Sequences:
         is_inner = F.lag(_CHUNK, reach).over(in_chunk) == F.lead(_CHUNK, reach).over(in_chunk)
         local = self.chunked.withColumns({**neighbours(in_chunk), "_is_inner": is_inner})
         across = {name: F.coalesce(name, far) for name, far in neighbours(self._window()).items()}
-        edges = local.where("_is_inner IS NULL").withColumns(across)
-        chunked = local.where("_is_inner").unionByName(edges).drop("_is_inner")
+        edges = local.where(F.col("_is_inner").isNull()).withColumns(across)
+        chunked = local.where(F.col("_is_inner")).unionByName(edges).drop("_is_inner")
         return replace(self, short=short, chunked=chunked)
 
     def with_running_sum(self, name: str, value: Column) -> Sequences:
@@ -117,3 +117,32 @@ class Sequences:
             .drop("_past")
         )
         return replace(self, short=short, chunked=chunked)
+
+
+def top_per_group(
+    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], k: int, rank: str
+) -> DataFrame:
+    """The first ``k`` rows of each group, numbered from 1 in the column ``rank``.
+
+    For ``k`` up to 1,000 Spark applies the limit before the shuffle as well, so a large group
+    sends only ``k`` rows from each task.
+    """
+    position = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+    return rows.withColumn(rank, position).where(F.col(rank) <= k)
+
+
+def sample_per_group(
+    rows: DataFrame, by: Sequence[str], row_id: str, k: int, seed: int
+) -> DataFrame:
+    """Draw ``k`` rows of each group uniformly without replacement, or all of a smaller group.
+
+    Adds ``sample_no`` and the exact ``group_size``. The draw is the ``k`` smallest seeded hashes
+    of ``row_id``, so it does not depend on partitioning or retries. Only rows whose hash is small
+    enough to have a chance are shuffled; the margin falls short less than once in 10**20 groups.
+    """
+    sizes = rows.groupBy(*by).agg(F.count("*").alias("group_size"))
+    draw = F.xxhash64(F.lit(seed), row_id)
+    expected = k + 10 * math.sqrt(k) + 50
+    has_chance = (draw / 2.0**64 + 0.5) * F.col("group_size") <= expected
+    finalists = lookup_join(rows, sizes, by).where(has_chance)
+    return top_per_group(finalists, by, [draw, row_id], k, "sample_no")

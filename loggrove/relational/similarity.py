@@ -50,7 +50,9 @@ def similar_pairs(memberships: DataFrame, threshold: float) -> DataFrame:
         pairs.withColumn("a", F.explode("owners_a"))
         .withColumn("b", F.explode("owners_b"))
         .where((set_a != set_b) | (F.col("a") < F.col("b")))
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "n_shared", "similarity")
+        .select(
+            F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "n_shared", "similarity"
+        )
     )
 
 
@@ -73,7 +75,9 @@ def similarity_groups(memberships: DataFrame, threshold: float) -> DataFrame:
     candidates = (
         _candidates(postings, loose, threshold)
         .where(F.col("set_a") != F.col("set_b"))
-        .select(F.least("set_a", "set_b").alias("set_a"), F.greatest("set_a", "set_b").alias("set_b"))
+        .select(
+            F.least("set_a", "set_b").alias("set_a"), F.greatest("set_a", "set_b").alias("set_b")
+        )
     )
     links = spokes.union(_verified(candidates, sets, threshold).select("set_a", "set_b"))
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-import tempfile
+import os
+import re
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -77,15 +78,16 @@ def session_conf(spark: SparkSession, conf: Mapping[str, object]) -> Iterator[No
 def checkpoint_root(spark: SparkSession) -> str:
     """This application's folder under the shared ``spark.checkpoint.dir``.
 
-    Only a local session may fall back to a temporary folder: on a cluster that folder would
-    vanish with the machine that holds it.
+    Only a local session may do without that setting. It then uses the folder in the environment
+    variable ``LOGGROVE_LOCAL_DIR``, or else one in its warehouse.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         shared = spark.conf.get("spark.checkpoint.dir", None)
-        if not shared and not context.master.startswith("local"):
+        if not shared and not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="loggrove-"))
+        in_warehouse = f"{spark.conf.get('spark.sql.warehouse.dir')}/_checkpoints"
+        context.setCheckpointDir(shared or os.environ.get("LOGGROVE_LOCAL_DIR", in_warehouse))
     return context.getCheckpointDir()
 
 

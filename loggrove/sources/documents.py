@@ -5,11 +5,9 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loggrove.functions.wildcards import fits_pattern
-
 POD_FIELD = "kubernetes.pod.uid"
 APP_FIELD = "kubernetes.labels.app"
 ORIGIN_SCHEMA = (
@@ -17,8 +15,7 @@ ORIGIN_SCHEMA = (
     " node: struct<name: string>, labels: struct<app: string>>"
 )
 
-# A line with a pod and a time has a place in that pod's log, which is ordered like this.
-HAS_PLACE = "pod_uid IS NOT NULL AND ts IS NOT NULL"
+# The order of the lines in a pod's log.
 LINE_ORDER = ("ts", "log_offset", "log_id")
 
 # Documents that are equal in these columns are copies of one line that was sent again.
@@ -76,6 +73,11 @@ def with_origin(docs: DataFrame) -> DataFrame:
     return docs.withColumns({"pod_uid": F.col(POD_FIELD), "app": F.col(APP_FIELD)})
 
 
+def has_place() -> Column:
+    """Whether a line has a pod and a time, and so a place in that pod's log."""
+    return F.col("pod_uid").isNotNull() & F.col("ts").isNotNull()
+
+
 def with_messages(docs: DataFrame, strict: bool = False) -> DataFrame:
     """Take ``message`` as text. Documents without one are left out or, if strict, fail the job."""
     message = F.col("message").cast("string")
@@ -83,3 +85,23 @@ def with_messages(docs: DataFrame, strict: bool = False) -> DataFrame:
         failure = F.raise_error("A log document has no message")
         return docs.withColumn("message", F.coalesce(message, failure))
     return docs.where(F.col("message").isNotNull()).withColumn("message", message)
+
+
+def like_pattern(index_pattern: Column) -> Column:
+    """The SQL ``LIKE`` pattern that fits the same names as an index pattern."""
+    bare = F.regexp_replace(index_pattern, r"/\z", "")
+    return F.replace(F.regexp_replace(bare, r"[\\%_]", r"\\$0"), F.lit("*"), F.lit("%"))
+
+
+def plain_prefix(index_pattern: Column) -> Column:
+    """What names must start with if that is all the pattern asks; otherwise null."""
+    is_plain = index_pattern.rlike(r"\A[^*]*\*/?\z")
+    return F.when(is_plain, F.substring_index(index_pattern, "*", 1))
+
+
+def fits_pattern(index_name: Column, index_pattern: Column | str) -> Column:
+    """Whether a whole index name fits a pattern; case matters.
+
+    A constant pattern is folded while planning, so it prunes folders and row groups.
+    """
+    return F.like(index_name, like_pattern(F.lit(index_pattern)))

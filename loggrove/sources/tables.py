@@ -4,7 +4,7 @@ Every write goes to a new subfolder and counts only once Spark has marked it wit
 job that dies leaves the earlier table as it was, and a reader that is under way keeps its files.
 A table has one writer at a time.
 
-The text file ``_current`` names the subfolders that make up the table, oldest first, one per line.
+The text file ``CURRENT`` names the subfolders that make up the table, oldest first, one per line.
 Any program can follow it to read the table.
 """
 
@@ -26,7 +26,7 @@ from loggrove.relational.joins import join_on, lookup_join
 from loggrove.session import TABLE_BUCKETS, materialize
 
 VERSION = "table_version"
-POINTER = "_current"
+POINTER = "CURRENT"
 
 _BUCKET = "table_bucket"
 _FOLDER_NAME = re.compile(r"v([0-9]+)-since([0-9]+)-[0-9a-f]{8}")
@@ -65,7 +65,8 @@ class StoredTable:
         commit = Commit(version, since, f"v{version:08d}-since{since}-{uuid.uuid4().hex[:8]}")
         if self.partition_by:
             # A partitioned write of no rows leaves no file that could tell the schema.
-            rows.limit(0).write.mode("append" if not live else "ignore").parquet(self._schema_folder)
+            mode = "ignore" if live else "append"
+            rows.limit(0).write.parquet(self._schema_folder, mode)
             rows = rows.hint("rebalance", self.partition_by)
         rows.write.option(_MARK_SUCCESS, "true").save(
             f"{self.folder}/{commit.name}", self.format, partitionBy=self.partition_by

@@ -1,15 +1,23 @@
-"""What all streaming jobs share: a folder, a checkpoint in it, and ways to run."""
+"""What all streaming jobs share: a folder, a checkpoint in it, and ways to run.
+
+A job can also be backfilled from a stored table, in the order in which its rows arrived. The rows
+are delivered unchanged to an inbox folder, one batch at a time, and the job is restarted from its
+checkpoint for every batch, just as a scheduled job would be.
+"""
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from loggrove.functions.times import instant
 from loggrove.session import session_conf
+from loggrove.sources.exports import ExportSource, write_lines
 
 # Keeps state on disk and uploads only its changes, for state that outgrows the heap.
 STATE_ON_DISK = {
@@ -19,6 +27,9 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+JobFactory = Callable[[DataFrame, str], "StreamJob"]
+"""Makes a job from its stream and its folder."""
+
 
 class StreamJob(ABC):
     """A job that follows ``stream`` and keeps its tables and its checkpoint in ``folder``.
@@ -79,3 +90,33 @@ class BatchwiseJob(StreamJob):
 
     def sink(self) -> DataStreamWriter:
         return self.stream.writeStream.outputMode("update").foreachBatch(self.process)
+
+
+def replay_documents(
+    docs: DataFrame, folder: str, make_job: JobFactory, n_batches: int = 3
+) -> StreamJob:
+    """Feed documents to a job in batches of about equal size, in ``ingested_at`` order."""
+    shares = [batch / n_batches for batch in range(n_batches)]
+    starts = docs.agg(F.percentile_approx("ingested_at", shares, 100)).first()[0] or []
+    bounds = [F.col("ingested_at") >= instant(start) for start in starts[1:]]
+    inbox, job = f"{folder}/inbox", None
+    for has_begun, is_over in zip([F.lit(True), *bounds], [*bounds, F.lit(False)]):
+        docs.where(has_begun & ~is_over).write.mode("append").parquet(inbox)
+        if job is None:
+            job = make_job(docs.sparkSession.readStream.schema(docs.schema).parquet(inbox), folder)
+        job.catch_up()
+    return job
+
+
+def replay_exports(
+    lines: DataFrame, folder: str, make_job: JobFactory, n_batches: int = 3
+) -> StreamJob:
+    """Feed export lines to a job as JSON-lines files, keeping each ``file_name`` in one batch."""
+    batch_of_line = F.pmod(F.xxhash64("file_name"), F.lit(n_batches))
+    inbox, job = f"{folder}/inbox", None
+    for batch in range(n_batches):
+        write_lines(lines.where(batch_of_line == batch), inbox, mode="append")
+        if job is None:
+            job = make_job(ExportSource(inbox).lines(lines.sparkSession, streaming=True), folder)
+        job.catch_up()
+    return job

@@ -1,6 +1,6 @@
-"""The final results of ``streams`` in DuckDB SQL, which sees all rows at once."""
+"""The final results of the streams in DuckDB SQL, for the tests to compare with."""
 
-from loggrove.plans.dataset_sql import APP_TREES, EXPORTS, VERDICTS, WALKED, learned, query, tokens
+from loggrove.dataset_sql import APP_TREES, EXPORTS, VERDICTS, WALKED, learned, query, tokens
 
 STREAM_INGEST_EXPORTS = f"{query(EXPORTS)} FROM newest"
 

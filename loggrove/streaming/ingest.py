@@ -6,15 +6,23 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loggrove.dataset import LOG_DOCS, LOG_EXPORTS
 from loggrove.functions.times import to_zoned
 from loggrove.jobs.exports import split_usable
-from loggrove.sources.documents import LINE_IDENTITY
+from loggrove.session import scratch_folder
+from loggrove.sources.documents import LINE_IDENTITY, with_origin
 from loggrove.sources.exports import newest_versions
 from loggrove.sources.tables import KeyedTable, StoredTable
-from loggrove.streaming.base import STATE_ON_DISK, AppendingJob, BatchwiseJob
+from loggrove.streaming.base import (
+    STATE_ON_DISK,
+    AppendingJob,
+    BatchwiseJob,
+    replay_documents,
+    replay_exports,
+)
 
 
 class ExportIngest(BatchwiseJob):
@@ -24,7 +32,9 @@ class ExportIngest(BatchwiseJob):
         super().__init__(lines, folder)
         # Ids that are close share a bucket, as an export file holds a stretch of them.
         stretch = F.shiftright("log_id", 16)
-        self._documents = KeyedTable(self.spark, f"{folder}/documents", ["log_id"], bucket_by=stretch)
+        self._documents = KeyedTable(
+            self.spark, f"{folder}/documents", ["log_id"], bucket_by=stretch
+        )
         self._quarantine = StoredTable(self.spark, f"{folder}/quarantine")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -67,6 +77,19 @@ class LineDeduplication(AppendingJob):
         super().__init__(unique.select(*LINE_IDENTITY, "log_id"), folder)
 
 
+def stream_ingest_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest version of every document in a stream of export files."""
+    lines = spark.read.schema(LOG_EXPORTS).parquet(f"{data_dir}/log_exports.parquet")
+    return replay_exports(lines, scratch_folder(spark, "stream"), ExportIngest).result()
+
+
+def stream_dedupe_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line of the stream once, however often it was sent."""
+    docs = with_origin(spark.read.schema(LOG_DOCS).parquet(f"{data_dir}/log_docs.parquet"))
+    docs = docs.select("log_id", "ingested_at", *LINE_IDENTITY)
+    return replay_documents(docs, scratch_folder(spark, "stream"), LineDeduplication).result()
+
+
 def _thin_copies(keyed: DataFrame) -> DataFrame:
     """Keep one row per digest in each Arrow batch.
 

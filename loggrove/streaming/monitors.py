@@ -7,18 +7,31 @@ however late it arrives.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loggrove.analysis.mismatches import burst_pieces, merge_bursts
+from loggrove.dataset import LOG_DOCS, PER_APP
 from loggrove.functions.times import MICROS_PER_MINUTE, from_zoned, to_zoned
-from loggrove.operators.matching import MATCHED, MISMATCH, NO_TREE
+from loggrove.jobs.stored_trees import first_week_trees
+from loggrove.operators.matching import MATCHED, MISMATCH, NO_TREE, match_lines
 from loggrove.operators.nodes import along_paths
 from loggrove.relational.joins import join_on
-from loggrove.session import materialize
+from loggrove.session import materialize, scratch_folder
+from loggrove.sources.documents import with_origin
 from loggrove.sources.tables import KeyedTable
-from loggrove.streaming.base import STATE_ON_DISK, AppendingJob, BatchwiseJob
+from loggrove.streaming.base import (
+    STATE_ON_DISK,
+    AppendingJob,
+    BatchwiseJob,
+    JobFactory,
+    StreamJob,
+    replay_documents,
+)
+
+_STREAMED = ("log_id", "ingested_at", "ts", "app", "pod_uid", "log_offset", "message")
 
 
 class MismatchAlerts(AppendingJob):
@@ -123,3 +136,38 @@ class MismatchBursts(BatchwiseJob):
 
     def result(self) -> DataFrame:
         return self._table.read().where(F.col("n_lines") >= self._min_lines)
+
+
+def stream_mismatch_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An alert for every live line that does not fit the first week's trees."""
+    docs = with_origin(spark.read.schema(LOG_DOCS).parquet(f"{data_dir}/log_docs.parquet"))
+    return _monitored(*first_week_trees(docs), MismatchAlerts).select(
+        "log_id", "app", "pod_uid", "status", "path", "fail_depth", "fail_token", "message"
+    )
+
+
+def stream_mismatch_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each app's share of misfit lines over sliding one-hour windows."""
+    docs = with_origin(spark.read.schema(LOG_DOCS).parquet(f"{data_dir}/log_docs.parquet"))
+    return _monitored(*first_week_trees(docs), MismatchRates)
+
+
+def stream_mismatch_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pod's bursts of three or more misfit lines."""
+    docs = with_origin(spark.read.schema(LOG_DOCS).parquet(f"{data_dir}/log_docs.parquet"))
+    return _monitored(*first_week_trees(docs), MismatchBursts)
+
+
+def stream_node_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many live lines pass each node of the first week's trees."""
+    docs = with_origin(spark.read.schema(LOG_DOCS).parquet(f"{data_dir}/log_docs.parquet"))
+    nodes, later = first_week_trees(docs)
+    return _monitored(nodes, later, partial(NodeHits, nodes=nodes))
+
+
+def _monitored(nodes: DataFrame, docs: DataFrame, make_monitor: JobFactory) -> DataFrame:
+    def make_job(stream: DataFrame, folder: str) -> StreamJob:
+        return make_monitor(match_lines(stream, nodes, PER_APP, _STREAMED), folder)
+
+    folder = scratch_folder(docs.sparkSession, "stream")
+    return replay_documents(docs.select(*_STREAMED), folder, make_job).result()

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from loggrove.plans.dataset import SCHEMAS
+from loggrove.dataset import SCHEMAS
 
 START = datetime(2025, 3, 3)
 

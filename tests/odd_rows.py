@@ -10,7 +10,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from loggrove.plans.dataset import SCHEMAS, SECOND_WEEK, WATCHED_POD
+from loggrove.dataset import SCHEMAS, SECOND_WEEK, WATCHED_POD
 
 MESSAGES = [
     None,

@@ -10,11 +10,11 @@ from datetime import timedelta
 
 from pyspark.sql import functions as F
 
-from loggrove.analysis import templates, variables
-from loggrove.analysis.cooccurrence import cooccurrence_rules
-from loggrove.analysis.incidents import root_causes
-from loggrove.plans.anomalies import cascade_root_causes
-from loggrove.plans.dataset import SCHEMAS
+from loggrove.analysis.incidents import cascade_root_causes, root_causes
+from loggrove.analysis.templates import spikes
+from loggrove.analysis.variables import numeric_outliers, type_profile
+from loggrove.analysis.workflows import cooccurrence_rules
+from loggrove.dataset import SCHEMAS
 from tests.helpers import START, frame, rows
 
 PARSED_SCHEMA = (
@@ -38,14 +38,14 @@ def test_a_count_exactly_three_deviations_up_is_no_spike(spark):
         return [{"template": template, "minute": 60 * hour} for hour in hours]
 
     early = [{"template": "too early", "minute": 23 * 60}] * 50
-    found = templates.spikes(parsed_of(spark, history("at", 8) + history("above", 9) + early))
+    found = spikes(parsed_of(spark, history("at", 8) + history("above", 9) + early))
     assert rows(found) == [(None, "above", START + timedelta(days=1), 9, 2.0, 2.0)]
 
 
 def test_a_value_exactly_on_the_fence_is_no_outlier(spark, limits):
     values = [f"0.{n}" for n in range(100, 200)] + ["0.331", "0.331001", "-0.033", "-0.033001"]
     lines = [{"variables": [value, value if n else "1e3"]} for n, value in enumerate(values)]
-    found = variables.numeric_outliers(parsed_of(spark, lines))
+    found = numeric_outliers(parsed_of(spark, lines))
     assert rows(found, "log_id", "slot_no", "slot_value", "q1", "q3") == [
         (101, 1, 0.331001, 0.123, 0.175),
         (103, 1, -0.033001, 0.123, 0.175),
@@ -55,7 +55,7 @@ def test_a_value_exactly_on_the_fence_is_no_outlier(spark, limits):
 def test_types_need_the_whole_value_and_ascii_digits(spark):
     slots = [("-1", "007"), ("1", "2.5"), ("1.2.3.4", "999.0.0.0"), ("12", "aF"), ("1", "")]
     slots += [("1", "1\u2028"), ("1", "\u0661"), ("-1", "a"), ("1.2.3.4", "1")]
-    profile = variables.type_profile(parsed_of(spark, [{"variables": v} for v in zip(*slots)]))
+    profile = type_profile(parsed_of(spark, [{"variables": v} for v in zip(*slots)]))
     types = [name for _, name in rows(profile, "slot_no", "value_type")]
     assert types == ["integer", "decimal", "ipv4", "hex"] + ["text"] * 5
 

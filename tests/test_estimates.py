@@ -5,9 +5,12 @@ from __future__ import annotations
 import statistics
 from collections import Counter, defaultdict
 
-from loggrove.plans import ingest, parsing, trees
-from loggrove.plans.dataset_sql import PARSED
-from tests import brute_force
+from loggrove.analysis.inventory import approx_frequent_tokens
+from loggrove.analysis.templates import template_line_sample
+from loggrove.analysis.variables import approx_variable_cardinality, approx_variable_quantiles
+from loggrove.dataset_sql import PARSED
+from loggrove.jobs.trees import sampled_parser_trees
+from tests.brute_force import learn, tokenize, walk
 from tests.helpers import messages_by_app, rows, sql
 
 
@@ -17,9 +20,9 @@ def test_frequent_tokens(spark, data_dir):
         (app, position, token)
         for app, messages in apps.items()
         for message in messages.values()
-        for position, token in enumerate(brute_force.tokenize(message)[:11], start=1)
+        for position, token in enumerate(tokenize(message)[:11], start=1)
     )
-    found = rows(ingest.approx_frequent_tokens(spark, data_dir))
+    found = rows(approx_frequent_tokens(spark, data_dir))
     frequent = {key for key, count in truth.items() if count > len(apps[key[0]]) / 10}
     assert {row[:3] for row in found} >= frequent
     for app, position, token, app_lines, estimate in found:
@@ -33,7 +36,7 @@ def test_variable_cardinalities(spark, data_dir):
         SELECT app, template, slot_no, ingested_at::DATE, count(*), count(DISTINCT slot_value)
         FROM slots GROUP BY 1, 2, 3, ROLLUP (4)"""
     truth = rows(sql(data_dir, statement))
-    found = rows(parsing.approx_variable_cardinality(spark, data_dir))
+    found = rows(approx_variable_cardinality(spark, data_dir))
     assert [row[:5] for row in found] == [row[:5] for row in truth]
     errors = [(abs(got[5] - true[5]), true[5]) for got, true in zip(found, truth)]
     assert min(row[5] for row in found) >= 1
@@ -46,7 +49,7 @@ def test_variable_quantiles(spark, data_dir):
         SELECT app, template, slot_no, list(try_cast(slot_value AS DOUBLE)) FROM slots GROUP BY ALL
         HAVING bool_and(regexp_full_match(slot_value, '-?\d{{1,15}}(\.\d{{1,6}})?'))"""
     truth = rows(sql(data_dir, statement))
-    found = rows(parsing.approx_variable_quantiles(spark, data_dir))
+    found = rows(approx_variable_quantiles(spark, data_dir))
     assert [row[:3] for row in found] == [row[:3] for row in truth] != []
     for row, (*_, values) in zip(found, truth):
         assert row[3:6] == (len(values), min(values), max(values))
@@ -58,14 +61,14 @@ def test_variable_quantiles(spark, data_dir):
 
 def test_sampled_trees(spark, data_dir):
     found = defaultdict(list)
-    for node in trees.sampled_parser_trees(spark, data_dir).collect():
+    for node in sampled_parser_trees(spark, data_dir).collect():
         found[node.app].append(node)
     for app, messages in messages_by_app(data_dir).items():
         counts = {node.path: node.sample_count for node in found[app]}
         assert counts[""] == min(1000, len(messages))
         if len(messages) <= 1000:
-            assert counts == brute_force.learn(messages).counts
-        ends = Counter(brute_force.walk(counts, message)[0] + "/" for message in messages.values())
+            assert counts == learn(messages).counts
+        ends = Counter(walk(counts, message)[0] + "/" for message in messages.values())
         for node in found[app]:
             reaching = sum(n for path, n in ends.items() if path.startswith(node.path + "/"))
             assert node.app_lines == len(messages)
@@ -77,7 +80,7 @@ def test_example_lines(spark, data_dir):
     statement = f"{PARSED} SELECT app, template, log_id, message FROM parsed"
     for app, template, log_id, message in rows(sql(data_dir, statement)):
         groups[app, template][log_id] = message
-    drawn = rows(parsing.template_line_sample(spark, data_dir))
+    drawn = rows(template_line_sample(spark, data_dir))
 
     slots = {(*key, n + 1) for key, lines in groups.items() for n in range(min(3, len(lines)))}
     assert {row[:3] for row in drawn} == slots

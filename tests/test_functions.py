@@ -6,11 +6,18 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from loggrove.functions import paths, times
-from loggrove.functions.tokens import ISO_TIMESTAMP, Tokenizer
-from loggrove.functions.wildcards import fits_pattern
-from loggrove.functions.words import rough_terms, wording
-from tests import brute_force
+from loggrove.functions import paths
+from loggrove.functions.times import (
+    MICROS_PER_HOUR,
+    hour_start,
+    instant,
+    micros_between,
+    parse_iso_utc,
+    period_number,
+)
+from loggrove.functions.tokens import ISO_TIMESTAMP, Tokenizer, rough_terms, wording
+from loggrove.sources.documents import fits_pattern
+from tests.brute_force import tokenize
 from tests.helpers import frame
 
 
@@ -48,7 +55,7 @@ def test_tokens_agree_with_plain_splitting(spark, tokenizer):
     rng = random.Random(1)
     alphabet = 'ab{}":/ \n^-]\\&[\U0001f600'
     texts = {"".join(rng.choices(alphabet, k=rng.randrange(8))) for _ in range(3000)}
-    expected = {text: brute_force.tokenize(text, tokenizer) for text in texts}
+    expected = {text: tokenize(text, tokenizer) for text in texts}
     check(spark, tokenizer.tokens("x"), expected)
 
 
@@ -92,17 +99,17 @@ def test_iso_times_become_utc(spark):
         "2025-03-09T03:30:00+01": datetime(2025, 3, 9, 2, 30),
     }
     expected |= dict.fromkeys(["now", "2025", "2025-02-30T00:00:00", "2025-03-09T02:30:00+99:00"])
-    check(spark, times.parse_iso_utc(F.col("x")), expected)
+    check(spark, parse_iso_utc(F.col("x")), expected)
 
 
 def test_time_arithmetic_ignores_the_session_zone(spark):
     in_gap, before_epoch = datetime(2025, 3, 9, 2, 30), datetime(1969, 12, 31, 23, 59, 59, 999_999)
     hours = {in_gap: datetime(2025, 3, 9, 2), before_epoch: datetime(1969, 12, 31, 23)}
-    check(spark, times.hour_start(F.col("x")), hours, "timestamp_ntz")
+    check(spark, hour_start(F.col("x")), hours, "timestamp_ntz")
     numbers = {in_gap: 483_746, before_epoch: -1, datetime(2025, 3, 9, 2, 59, 59, 999_999): 483_746}
-    check(spark, times.period_number(F.col("x"), times.MICROS_PER_HOUR), numbers, "timestamp_ntz")
-    since = times.micros_between(times.instant(datetime(2025, 3, 9, 1, 30)), F.col("x"))
-    check(spark, since, {in_gap: times.MICROS_PER_HOUR}, "timestamp_ntz")
+    check(spark, period_number(F.col("x"), MICROS_PER_HOUR), numbers, "timestamp_ntz")
+    since = micros_between(instant(datetime(2025, 3, 9, 1, 30)), F.col("x"))
+    check(spark, since, {in_gap: MICROS_PER_HOUR}, "timestamp_ntz")
 
 
 def test_wording_ignores_layout_and_ids(spark):

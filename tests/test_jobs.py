@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from loggrove import ExportSource, Selection, StoredTable, Tokenizer, TreeLearner, TreeSettings
 from loggrove.cli import main
+from loggrove.dataset import SCHEMAS, WATCHED_POD
 from loggrove.jobs.archive import read_archive, write_archive
+from loggrove.jobs.expected_sql import POD_TREE_REPORT
 from loggrove.jobs.exports import BadExportError, DocumentStore, validate_lines
 from loggrove.jobs.requests import requested_tree, serve_requests
 from loggrove.jobs.resumable import ResumableBuild
 from loggrove.jobs.stored_trees import TreeStore
-from loggrove.plans import trees_sql
-from loggrove.plans.dataset import SCHEMAS, WATCHED_POD, documents
-from loggrove.sources.documents import write_by_index
+from loggrove.sources.documents import with_origin, write_by_index
 from tests.helpers import docs_of, frame, rows, sql, write_exports
 
 
@@ -60,7 +60,8 @@ def test_a_refresh_replaces_only_the_touched_trees(spark, tmp_path):
 
 
 def test_a_build_resumes_after_every_depth_and_stores_its_lines_once(spark, small_dir, tmp_path):
-    docs, learner = documents(spark, small_dir), TreeLearner(["app"], TreeSettings(max_levels=5))
+    docs = with_origin(spark.read.parquet(f"{small_dir}/log_docs.parquet"))
+    learner = TreeLearner(["app"], TreeSettings(max_levels=5))
     ResumableBuild(spark, str(tmp_path)).start(docs, learner, stop_after=0)
     for depth in range(1, 6):
         build = ResumableBuild(spark, str(tmp_path))
@@ -72,7 +73,7 @@ def test_a_build_resumes_after_every_depth_and_stores_its_lines_once(spark, smal
 
 
 def test_a_build_resumes_past_a_half_written_level(spark, small_dir, tmp_path):
-    docs = documents(spark, small_dir)
+    docs = with_origin(spark.read.parquet(f"{small_dir}/log_docs.parquet"))
     learner = TreeLearner(["app"], TreeSettings(0.2, max_levels=3), Tokenizer(delimiters=" ="))
     ResumableBuild(spark, str(tmp_path)).start(docs, learner, stop_after=2)
 
@@ -95,7 +96,7 @@ def test_a_build_resumes_past_a_half_written_level(spark, small_dir, tmp_path):
 def test_requests_are_stored_and_bad_ones_explained(spark, small_dir, tmp_path):
     requests = [(1, "*", None, None), (2, "*/", None, "ignored"), (3, "", None, None)]
     table = frame(spark, [*requests, (4, "*", "colour", "red")], SCHEMAS["tree_requests"])
-    docs = documents(spark, small_dir)
+    docs = with_origin(spark.read.parquet(f"{small_dir}/log_docs.parquet"))
     serve_requests(docs, table, str(tmp_path))
 
     stored = [requested_tree(spark, str(tmp_path), request_id) for request_id in (1, 2, 3, 4)]
@@ -126,7 +127,9 @@ def test_an_archive_restores_every_message_and_holds_no_literal_twice(spark, tmp
     messages = ["".join(chance.choices(pieces, k=chance.randrange(12))) for _ in range(600)]
     lines = [{"app": f"a{n % 150}", "message": message} for n, message in enumerate(messages)]
     lines += [{"app": None, "message": f' {{lo"g"in: u{n} done'} for n in range(30)] + [None]
-    docs, learner = docs_of(spark, lines), TreeLearner(["app"], TreeSettings(max_levels=3), tokenizer)
+    docs, learner = docs_of(spark, lines), TreeLearner(
+        ["app"], TreeSettings(max_levels=3), tokenizer
+    )
 
     write_archive(docs, learner, str(tmp_path))
     restored = read_archive(spark, str(tmp_path), ["app"])
@@ -138,7 +141,7 @@ def test_an_archive_restores_every_message_and_holds_no_literal_twice(spark, tmp
 def test_the_report_command_prints_and_stores_the_tree(spark, small_dir, tmp_path, capsys):
     selection = ["--index-pattern", "filebeat-*/", "--match", f"kubernetes.pod.uid={WATCHED_POD}"]
     main(["report", f"{small_dir}/log_docs.parquet", *selection, "--output", str(tmp_path)])
-    expected = "".join(f"{line}\n" for *_, line in rows(sql(small_dir, trees_sql.POD_TREE_REPORT)))
+    expected = "".join(f"{line}\n" for *_, line in rows(sql(small_dir, POD_TREE_REPORT)))
     assert capsys.readouterr().out == expected
     assert "".join(part.read_text() for part in sorted(tmp_path.glob("*/part-*"))) == expected
 

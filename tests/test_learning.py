@@ -10,12 +10,12 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from loggrove import Tokenizer, TreeLearner, TreeSettings, parse_lines
-from loggrove.operators.parsing import parse_exhaustively
-from loggrove.operators.variants import sweep
-from loggrove.plans.dataset import SCHEMAS
+from loggrove.analysis.templates import parse_exhaustively
+from loggrove.dataset import SCHEMAS
+from loggrove.jobs.trees import sweep
 from loggrove.session import BROADCAST_BYTES, PAGE_BYTES, SUBTREE_BYTES, session_conf
 from loggrove.settings import SettingsGrid
-from tests import brute_force
+from tests.brute_force import learn
 from tests.helpers import docs_of, frame, rows, sort_key
 
 
@@ -105,7 +105,7 @@ def random_messages(rng: random.Random, n_lines: int) -> list[str]:
 def assert_matches_brute_force(spark, messages: dict, settings: TreeSettings) -> None:
     lines = [(tree, *line) for tree, texts in messages.items() for line in enumerate(texts)]
     docs = frame(spark, lines, "tree int, log_id bigint, message string").repartition(3)
-    trees = {n: brute_force.learn(dict(enumerate(messages[n])), settings) for n in messages}
+    trees = {n: learn(dict(enumerate(messages[n])), settings) for n in messages}
     learner = TreeLearner(["tree"], settings)
 
     nodes = [(n, *node) for n, tree in trees.items() for node in tree.counts.items()]
@@ -188,7 +188,7 @@ def test_relearning_gives_every_line_a_template(spark):
     left, expected, number = dict(enumerate(messages)), [], 0
     while left:
         number += 1
-        for line, (path, is_matched) in brute_force.learn(left).places.items():
+        for line, (path, is_matched) in learn(left).places.items():
             if is_matched:
                 expected.append((line, number, path))
                 del left[line]

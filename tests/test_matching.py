@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from loggrove import TreeLearner, TreeSettings, match_lines
 from loggrove.functions import paths
 from loggrove.session import BROADCAST_BYTES, PAGE_BYTES, session_conf
-from tests import brute_force
+from tests.brute_force import learn, walk
 from tests.helpers import docs_of, plan_of, rows
 from tests.odd_rows import MESSAGES
 
@@ -68,12 +68,12 @@ def test_walks_match_brute_force(spark, conf, by):
     trees = {}
     for app in apps:
         messages = [doc["message"] for doc in old if doc["app"] == app]
-        trees[app] = brute_force.learn(dict(enumerate(messages))).counts
+        trees[app] = learn(dict(enumerate(messages))).counts
     learner = TreeLearner(by)
     with session_conf(spark, conf):
         nodes = learner.nodes(docs_of(spark, old))
         verdicts = match_lines(docs_of(spark, new), nodes, learner, ["log_id"])
     assert "NestedLoop" not in plan_of(verdicts)
     assert rows(verdicts.selectExpr("log_id", "path", "status = 'matched'")) == [
-        (n, *brute_force.walk(trees[doc["app"]], doc["message"])) for n, doc in enumerate(new)
+        (n, *walk(trees[doc["app"]], doc["message"])) for n, doc in enumerate(new)
     ]

@@ -11,12 +11,22 @@ from datetime import timedelta
 import pytest
 
 from loggrove import TreeLearner, parse_lines
-from loggrove.models import classifiers
-from loggrove.models.clustering import cluster_lines
-from loggrove.models.next_template import predict_templates
-from loggrove.plans import learned_models
-from loggrove.plans.dataset import SCHEMAS, SECOND_WEEK
-from loggrove.plans.dataset_sql import PARSED
+from loggrove.dataset import SCHEMAS, SECOND_WEEK
+from loggrove.dataset_sql import PARSED
+from loggrove.models.classifiers import (
+    categorize_lines,
+    line_anomaly_classifier,
+    line_category_classifier,
+    pod_failure_classifier,
+    score_line_anomalies,
+)
+from loggrove.models.unsupervised import (
+    cluster_lines,
+    cluster_unparsed_lines,
+    next_template_model,
+    pod_hour_anomaly_scores,
+    predict_templates,
+)
 from tests.helpers import START, docs_of, frame, rows, sql
 
 LINES = "FROM log_docs LEFT JOIN line_labels USING (log_id) WHERE message IS NOT NULL"
@@ -36,14 +46,14 @@ def held_out(found: list[tuple], truth: list[tuple]) -> list[tuple]:
 
 
 def test_line_anomalies(spark, data_dir):
-    found = rows(learned_models.line_anomaly_classifier(spark, data_dir))
+    found = rows(line_anomaly_classifier(spark, data_dir))
     truth = rows(sql(data_dir, f"SELECT log_id, log_id % 5 = 0, is_anomaly {LINES}"))
     assert all(0 <= score <= 1 for *_, score in found)
     assert area_under_roc(held_out(found, truth)) >= 0.9
 
 
 def test_line_categories(spark, data_dir):
-    found = rows(learned_models.line_category_classifier(spark, data_dir))
+    found = rows(line_category_classifier(spark, data_dir))
     truth = rows(sql(data_dir, f"SELECT log_id, log_id % 5 = 0, category {LINES}"))
     assert all(category for *_, category in found)
     assert statistics.mean(got == true for got, true in held_out(found, truth)) >= 0.9
@@ -54,7 +64,7 @@ def test_pod_failures(spark, data_dir):
         SELECT kubernetes.pod.uid AS pod, count(*), pod[1] BETWEEN '0' AND '7', any_value(failed)
         FROM log_docs LEFT JOIN pod_labels ON pod_uid = kubernetes.pod.uid
         WHERE message IS NOT NULL GROUP BY pod HAVING pod IS NOT NULL"""
-    found = rows(learned_models.pod_failure_classifier(spark, data_dir))
+    found = rows(pod_failure_classifier(spark, data_dir))
     assert all(0 <= score <= 1 for *_, score in found)
     assert area_under_roc(held_out(found, rows(sql(data_dir, statement)))) >= 0.8
 
@@ -66,15 +76,15 @@ def test_pod_failures(spark, data_dir):
 )
 def test_classifiers_cope_with_too_few_labels(spark, labels, score, category):
     docs, table = docs_of(spark, ["a", "", None]), frame(spark, labels, SCHEMAS["line_labels"])
-    assert rows(classifiers.score_line_anomalies(docs, table)) == [(0, score), (1, score)]
-    assert rows(classifiers.categorize_lines(docs, table)) == [(0, category), (1, category)]
+    assert rows(score_line_anomalies(docs, table)) == [(0, score), (1, score)]
+    assert rows(categorize_lines(docs, table)) == [(0, category), (1, category)]
 
 
 def test_pod_hours(spark, data_dir):
     statement = f"""
         SELECT kubernetes.pod.uid AS pod, date_trunc('hour', ts) AS start, count(*), max(is_anomaly)
         {LINES} AND pod IS NOT NULL AND ts IS NOT NULL GROUP BY ALL"""
-    found = learned_models.pod_hour_anomaly_scores(spark, data_dir).toArrow()
+    found = pod_hour_anomaly_scores(spark, data_dir).toArrow()
     assert rows(found.drop_columns("score")) == rows(sql(data_dir, statement))
     scored = rows(found, "score", "reviewed_anomaly")
     assert all(math.isfinite(score) for score, _ in scored)
@@ -92,7 +102,7 @@ def test_next_templates_beat_the_commonest_one(spark, data_dir):
         FROM placed_lines l JOIN usual ON l.app IS NOT DISTINCT FROM usual.app
         WHERE ts >= '{SECOND_WEEK}'"""
     baseline = rows(sql(data_dir, statement))
-    found = rows(learned_models.next_template_model(spark, data_dir))
+    found = rows(next_template_model(spark, data_dir))
     assert [row[:3] for row in found] == [row[:3] for row in baseline]
     assert all(0 <= row[4] <= 1 for row in found)
     hits = statistics.mean(row[2] == row[3] for row in found)
@@ -114,7 +124,7 @@ def test_unparsed_lines_cluster_like_their_events(spark, data_dir):
     statement = f"""{PARSED}
         SELECT log_id, event_name FROM parsed LEFT JOIN line_labels USING (log_id)
         WHERE NOT is_matched"""
-    found = learned_models.cluster_unparsed_lines(spark, data_dir).toArrow()
+    found = cluster_unparsed_lines(spark, data_dir).toArrow()
     assert rows(found, "log_id", "event_name") == rows(sql(data_dir, statement))
 
     def n_pairs(*columns: str) -> int:

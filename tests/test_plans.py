@@ -2,26 +2,20 @@
 
 from __future__ import annotations
 
-import importlib
-
 import pytest
 
-from loggrove.operators import diagnostics
-from loggrove.plans.catalog import QUERIES
-from loggrove.plans.dataset import PER_APP
-from loggrove.relational import joins
-from loggrove.session import (
-    BROADCAST_BYTES,
-    PAGE_BYTES,
-    SEQUENCE_ROWS,
-    SUBTREE_BYTES,
-    session_conf,
-)
+from loggrove.analysis import expected_sql as analysis_sql
+from loggrove.analysis.decisions import dropped_lines
+from loggrove.catalog import QUERIES
+from loggrove.dataset import PER_APP
+from loggrove.jobs import expected_sql as jobs_sql
+from loggrove.session import BROADCAST_BYTES, PAGE_BYTES, SEQUENCE_ROWS, SUBTREE_BYTES, session_conf
+from loggrove.streaming import expected_sql as streaming_sql
 from tests.helpers import assert_same, docs_of, plan_of, sql
 
 
 def twin(name: str) -> str | None:
-    return getattr(importlib.import_module(f"{QUERIES[name].__module__}_sql"), name.upper(), None)
+    return (vars(analysis_sql) | vars(jobs_sql) | vars(streaming_sql)).get(name.upper())
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if twin(name)])
@@ -76,12 +70,14 @@ def test_a_sweep_copies_lines_only_after_their_one_shuffle(spark, small_dir):
 
 
 def test_the_catalog_sorts_no_messages(spark, small_dir, monkeypatch):
-    monkeypatch.setattr(joins, "materialize", lambda rows: rows)
+    monkeypatch.setattr("loggrove.relational.joins.materialize", lambda rows: rows)
     assert "SortAggregate" not in plan_of(QUERIES["template_catalog"](spark, small_dir))
 
 
 def test_matched_lines_are_not_checkpointed_to_find_dropped_ones(spark, monkeypatch):
     stored = []
-    monkeypatch.setattr(diagnostics, "materialize", lambda rows: stored.append(rows) or rows)
-    dropped = diagnostics.dropped_lines(docs_of(spark, ["usual"] * 99 + ["rare"]), PER_APP)
+    monkeypatch.setattr(
+        "loggrove.analysis.decisions.materialize", lambda rows: stored.append(rows) or rows
+    )
+    dropped = dropped_lines(docs_of(spark, ["usual"] * 99 + ["rare"]), PER_APP)
     assert (dropped.count(), [rows.count() for rows in stored]) == (1, [2])

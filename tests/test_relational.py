@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from loggrove.relational.components import connected_components
 from loggrove.relational.joins import lookup_join, salted_join
-from loggrove.relational.sampling import sample_per_group, top_per_group
-from loggrove.relational.sequences import Sequences
+from loggrove.relational.sequences import Sequences, sample_per_group, top_per_group
 from loggrove.relational.similarity import similar_pairs, similarity_groups
 from loggrove.session import SEQUENCE_ROWS, session_conf
 from tests.helpers import frame, plan_of, rows

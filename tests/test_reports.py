@@ -3,12 +3,14 @@ from __future__ import annotations
 import json
 
 from loggrove import StoredTable, TreeLearner, level_report, match_lines
-from loggrove.jobs.report import store_models, store_reports
-from loggrove.operators.merging import merge_branches
-from loggrove.plans import trees, trees_sql
-from loggrove.plans.dataset import PER_APP, documents
+from loggrove.dataset import PER_APP
+from loggrove.jobs.expected_sql import TREE_TABLE
+from loggrove.jobs.merging import merge_branches, merge_similar_branches
+from loggrove.jobs.report import export_parser_models, store_models, store_reports
+from loggrove.jobs.trees import parser_tree_per_source
 from loggrove.session import session_conf
-from tests import brute_force
+from loggrove.sources.documents import with_origin
+from tests.brute_force import learn, vote
 from tests.helpers import docs_of, messages_by_app, rows, sort_key, sql, stored_rows
 
 
@@ -27,7 +29,7 @@ def test_a_lone_root_has_no_report(spark):
 
 def test_stored_reports_keep_each_tree_together_and_in_order(spark, small_dir, tmp_path):
     with session_conf(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        store_reports(trees.parser_tree_per_source(spark, small_dir), ["pod_uid"], str(tmp_path))
+        store_reports(parser_tree_per_source(spark, small_dir), ["pod_uid"], str(tmp_path))
     in_files = [(row["pod_uid"], row["node_id"]) for row in stored_rows(tmp_path)]
     assert len(in_files) > 100
     assert in_files == sorted(in_files, key=sort_key)
@@ -39,18 +41,18 @@ def flatten(node: dict, path: str = ""):
     assert order == sorted(order)
     yield path, node["kind"], node["token"], node["line_count"]
     for child in node["children"]:
-        word = brute_force.vote([child["token"]], 0)
+        word = vote([child["token"]], 0)
         yield from flatten(child, path + {"variable": "/<*>", "end": "/$"}.get(child["kind"], word))
 
 
 def test_exported_models_flatten_back_into_the_nodes(spark, data_dir):
     flattened = []
-    for app, n_nodes, max_depth, n_lines, text in rows(trees.export_parser_models(spark, data_dir)):
+    for app, n_nodes, max_depth, n_lines, text in rows(export_parser_models(spark, data_dir)):
         nodes = list(flatten(json.loads(text)))
         assert (n_nodes, n_lines) == (len(nodes), nodes[0][3])
         assert max_depth == max(path.count("/") for path, *_ in nodes)
         flattened += [(app, *node) for node in nodes]
-    table = sql(data_dir, trees_sql.TREE_TABLE)
+    table = sql(data_dir, TREE_TABLE)
     expected = rows(table, "app", "path", "kind", "token", "line_count")
     assert sorted(flattened, key=sort_key) == expected
 
@@ -80,16 +82,16 @@ def test_alike_branches_merge_at_every_depth_and_others_stay(spark):
 
 
 def test_merged_trees_are_smaller_and_keep_every_original_path(spark, data_dir):
-    merged = trees.merge_similar_branches(spark, data_dir).collect()
+    merged = merge_similar_branches(spark, data_dir).collect()
     child = {}
     for node in merged:
         markers = {"variable": ["/<*>"], "end": ["/$"]}.get(node.kind, [])
-        for step in markers + [brute_force.vote([word], 0) for word in node.words]:
+        for step in markers + [vote([word], 0) for word in node.words]:
             assert child.setdefault((node.app, node.parent_path, step), node.path) == node.path
 
     totals = {(node.app, node.path): [0, 0] for node in merged}
     for app, messages in messages_by_app(data_dir).items():
-        for path, count in brute_force.learn(messages).counts.items():
+        for path, count in learn(messages).counts.items():
             image = ""
             for step in path.split("/")[1:]:
                 image = child[app, image, f"/{step}"]
@@ -100,10 +102,10 @@ def test_merged_trees_are_smaller_and_keep_every_original_path(spark, data_dir):
 
 
 def test_every_line_that_matched_still_matches_after_merging(spark, data_dir):
-    docs = documents(spark, data_dir)
+    docs = with_origin(spark.read.parquet(f"{data_dir}/log_docs.parquet"))
     before, after = (
         set(rows(match_lines(docs, nodes, PER_APP, ["log_id"]), "log_id", "status"))
-        for nodes in (PER_APP.nodes(docs), trees.merge_similar_branches(spark, data_dir))
+        for nodes in (PER_APP.nodes(docs), merge_similar_branches(spark, data_dir))
     )
     assert {verdict for verdict in before if verdict[1] == "matched"} <= after
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader
 
 from loggrove import ExportSource, FileSource, SearchIndexSource, Selection, StoredTable
-from loggrove.plans.dataset import SCHEMAS, table
+from loggrove.dataset import SCHEMAS
 from loggrove.session import TABLE_BUCKETS, checkpoint_root, session_conf
 from loggrove.sources.exports import decode_lines, write_lines
 from loggrove.sources.tables import POINTER, GrowingTable, KeyedTable
@@ -22,7 +22,7 @@ PAIRS = "key string, value int"
 
 @pytest.mark.parametrize("file_format", ["json", "orc", "parquet"])
 def test_documents_survive_any_file_format(spark, small_dir, tmp_path, file_format):
-    docs, folder = table(spark, small_dir, "log_docs"), str(tmp_path / "docs")
+    docs, folder = spark.read.parquet(f"{small_dir}/log_docs.parquet"), str(tmp_path / "docs")
     docs.write.save(folder, file_format)
     selection = Selection("filebeat-*/", "kubernetes.labels.app", "edge-gateway")
     found = FileSource(folder, file_format, schema=SCHEMAS["log_docs"]).read(spark, selection)
@@ -31,7 +31,7 @@ def test_documents_survive_any_file_format(spark, small_dir, tmp_path, file_form
 
 
 def test_a_null_match_value_selects_nothing(spark, small_dir):
-    docs = table(spark, small_dir, "log_docs")
+    docs = spark.read.parquet(f"{small_dir}/log_docs.parquet")
     assert Selection(match_field="kubernetes.pod.uid").apply(docs).isEmpty()
 
 

@@ -8,12 +8,10 @@ from pathlib import Path
 import pytest
 
 from loggrove import ExportSource, TreeLearner, match_lines
-from loggrove.plans import streams
 from loggrove.session import materialize
-from loggrove.streaming.daily import DailyRelearning
-from loggrove.streaming.ingest import ExportIngest, LineDeduplication
+from loggrove.streaming.ingest import ExportIngest, LineDeduplication, stream_dedupe_lines
 from loggrove.streaming.monitors import MismatchAlerts, MismatchBursts, MismatchRates
-from loggrove.streaming.tree_refresh import TreeRefresh
+from loggrove.streaming.relearning import DailyRelearning, TreeRefresh
 from tests.helpers import DOCS_SCHEMA, START, docs_of, rows, sql, write_exports
 
 PER_APP = TreeLearner(["app"])
@@ -77,7 +75,7 @@ def test_copies_are_dropped_across_batches_and_crashes(deliver, forget_after):
 def test_the_replayed_table_keeps_one_copy_of_each_line(spark, data_dir):
     statement = "SELECT kubernetes.pod.uid, ts, log_offset, message, log_id FROM log_docs"
     sent = set(rows(sql(data_dir, statement)))
-    kept = rows(streams.stream_dedupe_lines(spark, data_dir))
+    kept = rows(stream_dedupe_lines(spark, data_dir))
     assert set(kept) < sent
     assert len(kept) == len({line[:4] for line in kept}) == len({line[:4] for line in sent})
 

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from loggrove.plans.catalog import QUERIES
-from loggrove.plans.dataset import SCHEMAS, SECOND_WEEK
+from loggrove.catalog import QUERIES
+from loggrove.dataset import SCHEMAS, SECOND_WEEK
 from tests.helpers import START, rows, sort_key
 
 WEEK = (SECOND_WEEK - START).total_seconds()
@@ -35,7 +35,13 @@ LOGS = {
     ("shop", "p"): list(enumerate(SHOP)),
     ("web", "q"): list(enumerate("xxxxyyyyyz")),
     ("long", "r"): [(0, "a b c d"), (1, "a b c d e")],
-    ("trace", "t"): [(0, "boom"), (1, " at a"), (1, " at a"), (2.000001, "\tat b"), (None, " lone")],
+    ("trace", "t"): [
+        (0, "boom"),
+        (1, " at a"),
+        (1, " at a"),
+        (2.000001, "\tat b"),
+        (None, " lone"),
+    ],
     ("drift", "d1"): [(0, "up"), (1, "up"), (3, "old"), (6, "up")],
     ("drift", "d2"): [(WEEK, "up"), (WEEK + 2, "up"), (WEEK + 3, "new"), (WEEK + 4, "new")],
     ("beat", "b"): [
@@ -47,7 +53,10 @@ LOGS = {
     ("20 zones", "z1"): [(0, f"zone z{n % 20}") for n in range(40)] + [(WEEK, "zone fresh")],
     ("21 zones", "z2"): [(0, f"zone z{n % 21}") for n in range(42)] + [(WEEK, "zone fresh")],
     ("unsettled", "z3"): [(0, f"zone z{n % 20}") for n in range(39)] + [(WEEK, "zone fresh")],
-    ("timer", "m"): [(0, f"took {n}") for n in range(20)] + [(WEEK, "took 7"), (WEEK, "took never")],
+    ("timer", "m"): [(0, f"took {n}") for n in range(20)] + [
+        (WEEK, "took 7"),
+        (WEEK, "took never"),
+    ],
     ("front", "f"): [(5, f"sent {REQUEST}"), (6, f"x{REQUEST}")],
     ("back", "k"): [(4, f"got {REQUEST}")],
 }
@@ -75,7 +84,12 @@ CASES = [
         "n_docs n_missing line_count is_listed",
         [(21, 1, 20, False), (0, 0, 0, True)],
     ),
-    ("next_token", {"log_id": [12]}, "depth token tokens_left", [(1, "put", 1), (2, "a", 0), (3, "*", 0)]),
+    (
+        "next_token",
+        {"log_id": [12]},
+        "depth token tokens_left",
+        [(1, "put", 1), (2, "a", 0), (3, "*", 0)],
+    ),
     (
         "next_token_counts",
         {"pod_uid": ["p"], "path": [""]},
@@ -166,7 +180,11 @@ CASES = [
         "tree_drift",
         {"app": ["drift"], "path": [UP, OLD, NEW]},
         "drift old_count new_count old_share new_share",
-        [("kept", 3, 2, 0.75, 0.5), ("removed", 1, None, 0.25, None), ("added", None, 2, None, 0.5)],
+        [
+            ("kept", 3, 2, 0.75, 0.5),
+            ("removed", 1, None, 0.25, None),
+            ("added", None, 2, None, 0.5),
+        ],
     ),
     (
         "release_template_changes",
@@ -208,7 +226,13 @@ CASES = [
         "variable_top_values",
         {"app": ["timer"]},
         "value_rank slot_value share",
-        [(1, "7", 2 / 22), (2, "0", 1 / 22), (3, "1", 1 / 22), (4, "10", 1 / 22), (5, "11", 1 / 22)],
+        [
+            (1, "7", 2 / 22),
+            (2, "0", 1 / 22),
+            (3, "1", 1 / 22),
+            (4, "10", 1 / 22),
+            (5, "11", 1 / 22),
+        ],
     ),
     ("variable_type_violations", {}, "app slot_value value_type", [("timer", "never", "integer")]),
     (
@@ -264,7 +288,12 @@ CASES = [
         "template_archive",
         {"log_id": [0, 12, 19, 20]},
         "stored_as message n_saved",
-        [("template", "get u0 ok", 3), ("template", "put a", 4), ("raw", "oops", 0), ("missing", None, 0)],
+        [
+            ("template", "get u0 ok", 3),
+            ("template", "put a", 4),
+            ("raw", "oops", 0),
+            ("missing", None, 0),
+        ],
     ),
 ]
 
@@ -285,7 +314,9 @@ def folder(spark, tmp_path_factory) -> str:
     return str(folder)
 
 
-@pytest.mark.parametrize("name, selection, columns, expected", CASES, ids=[case[0] for case in CASES])
+@pytest.mark.parametrize(
+    "name, selection, columns, expected", CASES, ids=[case[0] for case in CASES]
+)
 def test_worked_example(spark, folder, name, selection, columns, expected):
     result = QUERIES[name](spark, folder)
     for column, values in selection.items():
