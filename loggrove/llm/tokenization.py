@@ -11,6 +11,8 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -19,18 +21,22 @@ from loggrove.llm.tasks import pack_rows, unpack_rows
 ID_TYPE = "<u4"
 BATCH_BYTES = 2 << 20
 
-_MEMO_ENTRIES = 750_000
-_MEMO_CHUNK_CHARS = 32
-_CHUNKS_PER_CALL = 2_000
-_PROBE = "It's A. b,c d.\nE\n\n f  1 22, é. (g) h..i\t j!\n"
+ChunkEncoder = Callable[[list[str]], tuple[list[int], list[int]]]
+"""Gives the ids of all the chunks of text in a list, and the number of ids of each."""
+
+_MEMO_BITS = 21
+_CELL_BYTES = 32
+_HASH_FACTORS = np.random.default_rng(0).integers(0, 1 << 64, _CELL_BYTES // 8, np.uint64) | 1
+_CHUNKS_PER_CALL = 128
+_PROBE = "It's A. b,c d.\nE\n\n f  1 22, é. (g) h..i\t j!\nk-l m#n o'p"
 
 
 class TextEncoder:
     """Gives the ids that the ``tokenizers`` library gives, without special tokens added.
 
     Texts are cut into word-sized chunks at places where the tokenizer would split anyway. Only
-    chunks that this Python worker has not met are tokenized, and the rest are looked up. A tokenizer
-    that does not split a probe text at those places is given whole texts instead.
+    chunks that this Python worker has not met are tokenized, and the rest are looked up. A
+    tokenizer that does not split a probe text at those places is given whole texts instead.
 
     Create it on the driver, which reads ``tokenizer_file``, and use it inside tasks.
     """
@@ -50,14 +56,11 @@ class TextEncoder:
         return self._shared.value[0]
 
     def encode(
-        self,
-        texts: pa.Array,
-        encode_chunks: Callable[[list[str]], tuple[list[int], list[int]]] | None = None,
+        self, texts: pa.Array, encode_chunks: ChunkEncoder | None = None
     ) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` (null is empty), and the bounds of each text's ids.
 
-        ``encode_chunks`` replaces the library's model. It returns the ids of all chunks that it is
-        given, and the number of ids of each.
+        ``encode_chunks`` replaces the library's model.
         """
         data, text_bounds = unpack_rows(texts.fill_null(""), "u1")
         is_start = _chunk_starts(data) if self._can_cut else np.zeros(len(data) + 1, bool)
@@ -65,47 +68,81 @@ class TextEncoder:
         chunk_bounds = np.flatnonzero(is_start)
         chunks = pack_rows(data, chunk_bounds).view(pa.string()).dictionary_encode()
 
-        distinct = chunks.dictionary.to_numpy(zero_copy_only=False).tolist()
-        packed = self._look_up(distinct, encode_chunks or self._encode_chunks)
-        ids, id_bounds = unpack_rows(pa.array(packed, pa.binary()).take(chunks.indices), ID_TYPE)
+        packed = self._look_up(chunks.dictionary, encode_chunks or self._encode_chunks)
+        ids, id_bounds = unpack_rows(packed.take(chunks.indices), self.narrow_type())
         return ids, id_bounds[np.searchsorted(chunk_bounds, text_bounds)]
 
     def encode_documents(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """Like ``encode``, with ``end_id`` after each text, in the narrowest type that fits."""
+        """Like ``encode``, with ``end_id`` after each text."""
         ids, bounds = self.encode(texts)
-        ids = np.insert(ids.astype(self.narrow_type(end_id)), bounds[1:], end_id)
+        ids = np.insert(ids.astype(self.narrow_type(end_id), copy=False), bounds[1:], end_id)
         return ids, bounds + np.arange(len(bounds))
 
-    def narrow_type(self, end_id: int) -> str:
-        """The NumPy type of the ids that ``encode_documents`` returns."""
+    def narrow_type(self, end_id: int = 0) -> str:
+        """The NumPy type of the ids returned: the narrowest that fits."""
         return "<u2" if max(self.n_ids - 1, end_id) < 1 << 16 else ID_TYPE
 
-    def _look_up(self, chunks: list[str], encode_chunks: Callable) -> list[bytes]:
-        memo = self._shared.value[1]
-        if len(memo) > _MEMO_ENTRIES:
-            # Common words were met early, so the newest entries are the cheapest to lose.
-            for _ in range(len(memo) - _MEMO_ENTRIES * 3 // 4):
-                memo.popitem()
-
-        packed = list(map(memo.get, chunks))
-        unknown = [index for index, ids in enumerate(packed) if ids is None]
-        for indexes in itertools.batched(unknown, _CHUNKS_PER_CALL):
-            ids, lengths = encode_chunks([chunks[index] for index in indexes])
-            rows = pack_rows(np.array(ids, ID_TYPE), np.cumsum([0, *lengths]))
-            for index, row in zip(indexes, rows.to_numpy(zero_copy_only=False)):
-                packed[index] = row
-                if len(chunks[index]) <= _MEMO_CHUNK_CHARS:
-                    memo[chunks[index]] = row
-        return packed
+    def _look_up(self, chunks: pa.Array, encode_chunks: ChunkEncoder) -> pa.BinaryArray:
+        """Each chunk's narrow ids, from the memo or else newly made and put there.
+
+        The memo is a hash table in one array. A slot holds a chunk and its ids in a cell each, and
+        a newer chunk simply takes the slot over. What is too long for a cell is never remembered.
+        """
+        state = self._shared.value[1]
+        if "memo" not in state:
+            state["memo"] = np.zeros((1 << _MEMO_BITS, 2 * _CELL_BYTES), "u1")
+        keys = _cells(chunks)
+        slots = (keys.view("u8") @ _HASH_FACTORS >> (64 - _MEMO_BITS)).astype(np.int64)
+        entries = state["memo"].take(slots, axis=0)
+        unknown = np.flatnonzero((entries[:, :_CELL_BYTES].view("u8") != keys.view("u8")).any(1))
+
+        # Plain words go together, since a batch of only such words is quicker to tokenize.
+        is_word = pc.match_substring_regex(chunks.take(unknown), r"^ \pL+$")
+        unknown = unknown[pc.sort_indices(is_word).to_numpy()]
+        ids, lengths = [], [0]
+        texts = chunks.take(unknown).to_numpy(zero_copy_only=False).tolist()
+        for start in range(0, len(texts), _CHUNKS_PER_CALL):
+            more_ids, more_lengths = encode_chunks(texts[start : start + _CHUNKS_PER_CALL])
+            ids += more_ids
+            lengths += more_lengths
+        new = pack_rows(np.fromiter(ids, self.narrow_type(), len(ids)), np.cumsum(lengths))
+
+        filled = np.hstack([keys[unknown], _cells(new)])
+        fits = (filled[:, _CELL_BYTES - 1] < _CELL_BYTES) & (filled[:, -1] < _CELL_BYTES)
+        state["memo"][slots[unknown[fits]]] = filled[fits]
+
+        # Every other row of ``found`` is the ids in an entry; the rest is what lies between them.
+        starts = np.arange(_CELL_BYTES, entries.size, 2 * _CELL_BYTES)
+        bounds = np.append(np.column_stack([starts, starts + entries[:, -1]]), entries.size)
+        found = pack_rows(entries.ravel(), bounds)
+        sources = 2 * np.arange(len(chunks))
+        sources[unknown] = len(found) + np.arange(len(unknown))
+        return pa.concat_arrays([found, new]).take(sources)
 
     def _encode_chunks(self, chunks: list[str]) -> tuple[list[int], list[int]]:
-        encoding = self.tokenizer.encode(chunks, is_pretokenized=True, add_special_tokens=False)
-        owners = np.array(encoding.word_ids, np.int64)
-        return encoding.ids, np.bincount(owners, minlength=len(chunks)).tolist()
+        owners = []
+        if self._can_cut and all(chunk[0] == " " and chunk[1:].isalpha() for chunk in chunks):
+            encoding = self.tokenizer.encode("".join(chunks), add_special_tokens=False)
+            owners = encoding.word_ids
+        if owners[-1:] != [len(chunks) - 1]:
+            encoding = self.tokenizer.encode(chunks, is_pretokenized=True, add_special_tokens=False)
+            owners = encoding.word_ids
+        lengths = np.bincount(np.fromiter(owners, np.int64, len(owners)), minlength=len(chunks))
+        return encoding.ids, lengths.tolist()
+
+
+def _cells(rows: pa.Array) -> np.ndarray:
+    """Each row's bytes, padded with zeros. The last byte is the length, at most the cell's."""
+    data, bounds = unpack_rows(rows, "u1")
+    lengths = np.minimum(np.diff(bounds), _CELL_BYTES)
+    cells = sliding_window_view(np.pad(data, (0, _CELL_BYTES)), _CELL_BYTES)[bounds[:-1]]
+    cells *= np.tri(_CELL_BYTES + 1, _CELL_BYTES, -1, "u1").take(lengths, axis=0)
+    cells[:, -1] = lengths
+    return cells
 
 
 def _chunk_starts(data: np.ndarray) -> np.ndarray:
-    """Mark a space or line feed after a visible character, and a comma or stop after a letter."""
+    """Mark a space or line feed after a visible character, and punctuation after a letter."""
     before, byte = data[:-1], data[1:]
     after_visible = before > ord(" ")
     # All white space beyond ASCII is two bytes that start with C2, or three with E1 to E3.
@@ -116,7 +153,7 @@ def _chunk_starts(data: np.ndarray) -> np.ndarray:
 
     is_start = np.zeros(len(data) + 1, bool)
     is_start[1:-1] = after_visible & ((byte == ord(" ")) | (byte == ord("\n")))
-    is_start[1:-1] |= after_letter & ((byte == ord(",")) | (byte == ord(".")))
+    is_start[1:-1] |= after_letter & (byte >= ord("!")) & (byte <= ord("."))
     return is_start
 
 
