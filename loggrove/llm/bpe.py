@@ -37,9 +37,9 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, with_decoded: bool = Fals
     """``doc_id`` and the ``ids`` of each whole ``text``; on request also their ``decoded`` text.
 
     The ids equal those of the ``tokenizers`` library without added special tokens, truncation or
-    padding. As there, a special token written out in a text becomes its id. A null or empty text has
-    no ids. Every row gives one row, also if it is repeated or its ``doc_id`` is null. Other columns
-    are ignored. A word of n bytes takes at most n log n steps, however long it is.
+    padding. As there, a special token written out in a text becomes its id. A null or empty text
+    has no ids. Every row gives one row, also if it is repeated or its ``doc_id`` is null. Other
+    columns are ignored. A word of n bytes takes at most n log n steps, however long it is.
     """
     model = BytePairModel(json.loads(Path(tokenizer_file).read_text(encoding="utf-8")))
     encoder = TextEncoder(docs.sparkSession, tokenizer_file)
@@ -101,7 +101,9 @@ class BytePairModel:
         vocab = model["vocab"]
         suffix = model.get("end_of_word_suffix") or ""
         self._inner = {t: id_ for t, id_ in vocab.items() if not (suffix and t.endswith(suffix))}
-        self._final = {t.removesuffix(suffix): id_ for t, id_ in vocab.items() if t.endswith(suffix)}
+        self._final = {
+            t.removesuffix(suffix): id_ for t, id_ in vocab.items() if t.endswith(suffix)
+        }
         self._longest = max(map(len, vocab))
         if not _byte_alphabet().keys() <= self._inner.keys() & self._final.keys():
             raise ValueError("Only byte-level vocabularies are supported")

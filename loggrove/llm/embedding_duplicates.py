@@ -1,14 +1,14 @@
 """Find all pairs of embeddings above a cosine threshold, exactly, with int8 tile products.
 
 Each unit vector is rounded to int8 codes, and the length of what the rounding lost is kept. By the
-Cauchy-Schwarz inequality those lengths bound how far a product of codes can be from the true cosine.
-Only the pairs that might reach the threshold within that bound are recomputed in double precision,
-so nothing is missed and nothing below the threshold is linked.
-
-Equal vectors are compared once. The distinct ones are dealt into blocks by hash, which no cluster of
-near copies can skew, and each task multiplies two blocks. A task returns one row per linked vector,
-never the pairs. The work grows with the square of the distinct vectors; that is the price of an
-exact answer without an index.
+Cauchy-Schwarz inequality those lengths bound how far a product of codes can be from the true
+cosine. Only the pairs that might reach the threshold within that bound are recomputed in double
+precision, so nothing is missed and nothing below the threshold is linked.
+
+Equal vectors are compared once. The distinct ones are dealt into blocks by hash, which no cluster
+of near copies can skew, and each task multiplies two blocks. A task returns one row per linked
+vector, never the pairs. The work grows with the square of the distinct vectors; that is the price
+of an exact answer without an index.
 """
 
 from __future__ import annotations
@@ -72,7 +72,9 @@ def embedding_duplicates(
         .withColumn("tile", (high * (high + 1) / 2 + low).cast("int"))
         .repartitionById(n_blocks * (n_blocks + 1) // 2, "tile")
         .groupBy("tile", "n_dimensions")
-        .applyInArrow(lambda tile: link_tile(tile, threshold), "vec_id long, n_links long, root long")
+        .applyInArrow(
+            lambda tile: link_tile(tile, threshold), "vec_id long, n_links long, root long"
+        )
         .write.parquet(f"{folder}/links")
     )
     links = spark.read.parquet(f"{folder}/links")
@@ -153,8 +155,8 @@ def possible_pairs(
 ) -> Iterator[tuple[int, np.ndarray]]:
     """Each of ``rows`` with those ``columns`` whose cosine with it may reach the threshold.
 
-    For unit vectors with errors e and f, the cosine is at most the scaled product of their codes plus
-    e + f + ef. On the diagonal, rows and columns are the same, and each pair is given once.
+    For unit vectors with errors e and f, the cosine is at most the scaled product of their codes
+    plus e + f + ef. On the diagonal, rows and columns are the same, and each pair is given once.
     """
     if not len(columns):
         return

@@ -51,8 +51,9 @@ def merge_sketches(parts: DataFrame, by: Sequence[str], k: int = SKETCH_SIZE) ->
     """One ``sketch`` per group ``by``: exactly the sketch of all shingles of the group's parts.
 
     Parts can be the documents of a source, or pieces of a text that overlap by one word less than a
-    shingle. Null is a key like any other. Null sketches and repeated parts add nothing, and an empty
-    table gives no rows. Each task passes on only its k best hashes of a group, however large that is.
+    shingle. Null is a key like any other. Null sketches and repeated parts add nothing, and an
+    empty table gives no rows. Each task passes on only its k best hashes of a group, however large
+    that is.
     """
     ascending = Window.partitionBy("key").orderBy(F.col("hash").asc_nulls_last())
     return (
@@ -76,7 +77,8 @@ def resemblance(a: Column | str, b: Column | str, k: int = SKETCH_SIZE) -> Colum
 def containment(part: Column | str, whole: Column | str, k: int = SKETCH_SIZE) -> Column:
     """The estimated share of ``part``'s shingles that are in ``whole``; 1 for an empty part.
 
-    It is null if the part is so much smaller that the sketch of the whole covers none of its hashes.
+    It is null if the part is so much smaller that the sketch of the whole covers none of its
+    hashes.
     """
     share = F.try_divide(F.size(F.array_intersect(part, whole)), _n_comparable(part, whole, k))
     return F.when(F.size(part) == 0, 1.0).otherwise(share)

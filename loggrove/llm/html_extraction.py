@@ -5,8 +5,8 @@ Pages of one host are filled into the same template. Aligning their trees shows
 1. ``build_templates`` merges a few pages of each host into one tree, by simple tree matching (Yang,
    1991). This tree only names the *slots*; nothing is decided from these few pages.
 2. ``align_pages`` matches every page with that tree, which gives each block of text its slot.
-3. ``induce_wrappers`` counts over all pages. A text that nearly all pages have in the same slot is a
-   *constant* of the template. Each page votes for the container with the most varying prose, and
+3. ``induce_wrappers`` counts over all pages. A text that nearly all pages have in the same slot is
+   a *constant* of the template. Each page votes for the container with the most varying prose, and
    the slots that usually lose, such as adverts and comments, are *side slots*.
 4. ``apply_wrappers`` returns a page's best container outside the side slots, without the constants.
 
@@ -58,9 +58,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     Character references are decoded, white space within a block becomes one space, and blocks are
     joined by blank lines. Null or empty html, or a page without an article, gives an empty text.
-    Broken markup is read much as a browser would. A page whose URL is null or names no host is judged
-    on its own. Every row gives one row, also if it is repeated or its id is null. Other columns are
-    ignored. An empty table gives no rows.
+    Broken markup is read much as a browser would. A page whose URL is null or names no host is
+    judged on its own. Every row gives one row, also if it is repeated or its id is null. Other
+    columns are ignored. An empty table gives no rows.
     """
     spark = pages.sparkSession
     folder = scratch_folder(spark, "aligned-pages")
@@ -88,7 +88,9 @@ def build_templates(pages: DataFrame, n_seeds: int = 8) -> DataFrame:
             templates.append(json.dumps(template, separators=(",", ":")))
         return pa.array(templates, pa.string())
 
-    pages = pages.select("page_id", F.lower(F.regexp_extract("url", _HOST, 1)).alias("host"), "html")
+    pages = pages.select(
+        "page_id", F.lower(F.regexp_extract("url", _HOST, 1)).alias("host"), "html"
+    )
     shuffled = Window.partitionBy("host").orderBy(F.xxhash64("page_id"))
     seed_ids = (
         pages.where(F.col("host") != "")
@@ -129,12 +131,15 @@ def align_pages(pages: DataFrame, templates: DataFrame) -> DataFrame:
     )
 
 
-def induce_wrappers(aligned: DataFrame, constant_share: float = 0.8, min_pages: int = 3) -> DataFrame:
+def induce_wrappers(
+    aligned: DataFrame, constant_share: float = 0.8, min_pages: int = 3
+) -> DataFrame:
     """The ``constants`` and ``side_slots`` of each ``host`` with at least ``min_pages`` pages.
 
     A constant is on at least ``constant_share`` of a host's pages. A side slot is on a twentieth of
     them, loses on most of those, and is not the host's favourite. So neither list grows with the
-    number of pages. Pages with the same blocks count once: copies do not make an article a constant.
+    number of pages. Pages with the same blocks count once: copies do not make an article a
+    constant.
     """
     spark = aligned.sparkSession
     folder = scratch_folder(spark, "page-outlines")

@@ -71,7 +71,9 @@ class Element:
 
         words = set()
         if attributes:
-            values = {key.lower(): text.strip("\"'") for key, text in _ATTRIBUTE.findall(attributes)}
+            values = {
+                key.lower(): text.strip("\"'") for key, text in _ATTRIBUTE.findall(attributes)
+            }
             names = " ".join(values.get(key, "") for key in ("class", "id", "role")).split()
             words = {word.lower() for word in _NAME_WORD.findall(" ".join(names))}
             self.label = f"{tag}.{re.sub('[0-9]', '', names[0])}" if names else tag
@@ -124,7 +126,8 @@ class Page:
                 self._end_block()
                 self._end_element(tag) if is_end else self._start_element(tag, attributes)
             elif tag == "a":
-                self._link_depth = 0 if is_end or "href" not in attributes.lower() else len(self._open)
+                is_link = not is_end and "href" in attributes.lower()
+                self._link_depth = len(self._open) if is_link else 0
             elif tag == "br":
                 # One line break is white space, and two in a row end a paragraph.
                 self._end_block() if after_break else self._runs.append(" ")
@@ -170,7 +173,8 @@ class Page:
     def containers(self, blocks: list[Block]) -> list[Container]:
         """The boxes that hold the given blocks, which are referred to by their index in the list.
 
-        The boxes from the headline to the first real paragraph have the headline, and return it too.
+        The boxes from the headline to the first real paragraph have the headline, and return it
+        too.
         """
         boxes = {block.element: None for block in blocks}
         labels: dict[Element, Counter] = {}

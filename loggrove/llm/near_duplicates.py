@@ -7,8 +7,8 @@ that is the ordinary Jaccard similarity. A class is a connected group of links.
 1. One scan gives each document a digest and a ProbMinHash signature (Ertl, 2020).
 2. Documents with equal digests are copies, and only the first of them goes on.
 3. Signatures are cut into bands. Documents that agree in a whole band share a *bucket*.
-4. Every member of a bucket is verified against the bucket's first. That joins a flood of near copies
-   in linear time.
+4. Every member of a bucket is verified against the bucket's first. That joins a flood of near
+   copies in linear time.
 5. In buckets that still hold several classes, every document outside the largest class is verified
    against all members. So the classes are those that verifying all pairs of each bucket would give.
 
@@ -184,7 +184,8 @@ def _verified_links(
     """Links (``a``, ``b``) between classes, from comparing each group's probes with its members.
 
     A group is a grid whose rows are blocks of probes and whose columns are blocks of members; most
-    are a single tile. Signatures go to the tiles first, and texts follow only where they are needed.
+    are a single tile. Signatures go to the tiles first, and texts follow only where they are
+    needed.
     """
     grids = (
         candidates.groupBy("group")
@@ -239,8 +240,8 @@ def _verified_links(
 def _likely_pairs(tile: pa.Table, threshold: float) -> Iterator[tuple[int, np.ndarray]]:
     """Each probe of a tile, with the members of other classes whose signatures are close to its.
 
-    The share of equal registers estimates the similarity. A pair is passed over only if that is five
-    standard deviations below the threshold, which a true pair is a few times in a million.
+    The share of equal registers estimates the similarity. A pair is passed over only if that is
+    five standard deviations below the threshold, which a true pair is a few times in a million.
     """
     signatures = unpack_rows(tile["signature"].combine_chunks(), "u1")[0].reshape(len(tile), -1)
     doc_ids, class_ids, is_probe, in_row, in_column = (
@@ -300,10 +301,11 @@ def weighted_shingles(texts: pa.Array, shingle_words: int = SHINGLE_WORDS) -> li
 def prob_min_hash(sets: list[WeightedSet], n_registers: int) -> np.ndarray:
     """For each set, the element that wins each register; zeros for an empty set.
 
-    An element seeds a Poisson process whose rate is its weight. Each arrival hits a random register,
-    and a register goes to the element that hits it first. Two sets agree in a register with their
-    probability Jaccard similarity. An element stops once its time has passed that of every register
-    of its set, so n elements cost about n + m log m arrivals for m registers, not n times m.
+    An element seeds a Poisson process whose rate is its weight. Each arrival hits a random
+    register, and a register goes to the element that hits it first. Two sets agree in a register
+    with their probability Jaccard similarity. An element stops once its time has passed that of
+    every register of its set, so n elements cost about n + m log m arrivals for m registers, not n
+    times m.
 
     All elements of all sets advance together, by a growing number of arrivals per step.
     """

@@ -167,7 +167,7 @@ def assemble_sequences(pieces: DataFrame, window: int = 4096, pad_id: int = 0) -
 
 
 def packed_piece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack all documents into sequences of 4,096 tokens, and give each piece's place and checksum."""
+    """Pack all documents into sequences of 4,096 ids, and give each piece's place and checksum."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return pack_documents(docs, tokenizer_file, end_id=2).select(

@@ -1,9 +1,9 @@
 """Find and redact e-mail addresses, IP addresses, card numbers and phone numbers, even disguised.
 
-The detectors first run on the text as it is. Then a chain of transducers undoes disguises: look-alike
-and invisible characters, ``[at]`` and ``dot``, and digits spelled as words. Each transducer records
-its edits, so what the detectors find in the normalised text maps back to the exact source
-characters, and redaction leaves everything else as it was.
+The detectors first run on the text as it is. Then a chain of transducers undoes disguises:
+look-alike and invisible characters, ``[at]`` and ``dot``, and digits spelled as words. Each
+transducer records its edits, so what the detectors find in the normalised text maps back to the
+exact source characters, and redaction leaves everything else as it was.
 
     write to jаne (at) example dot org     ->   write to [EMAIL]
 """
@@ -81,9 +81,9 @@ def identifier_spans(text: Column | str) -> Column:
     """The spans of a whole text's identifiers, ordered by kind as in ``KINDS`` and then by start.
 
     A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points, and ``is_disguised``
-    if only normalising found it. Spans of different kinds may overlap, and a disguised one may extend
-    a plain one. A null or empty text has none. The time is linear in the text's length, and no other
-    column or row bears on the result.
+    if only normalising found it. Spans of different kinds may overlap, and a disguised one may
+    extend a plain one. A null or empty text has none. The time is linear in the text's length, and
+    no other column or row bears on the result.
     """
 
     @F.arrow_udf("array<struct<kind: string, start: long, end: long, is_disguised: boolean>>")
@@ -164,7 +164,7 @@ def find_spans(text: str) -> list[tuple[str, int, int, bool]]:
 
 
 def detect(text: str) -> Iterator[tuple[str, int, int]]:
-    """The leftmost matches of each kind that do not overlap; one that fails its check is dropped."""
+    """Each kind's leftmost matches that do not overlap; one that fails its check is dropped."""
     # Going back from each @ avoids trying every start within a long word, which is quadratic.
     free_from = 0
     for domain in _EMAIL_DOMAIN.finditer(text):

@@ -65,8 +65,9 @@ def fit_classifier(
 ) -> CompressionClassifier:
     """Learn from the ``text`` of documents whose ``quality`` label is 1 (good) or 0 (bad).
 
-    The driver fits the model on a bounded sample: at most ``max_examples`` labelled documents, drawn
-    by a hash of their id, and of each a stretch of ``excerpt_chars`` at a place chosen by hash.
+    The driver fits the model on a bounded sample: at most ``max_examples`` labelled documents,
+    drawn by a hash of their id, and of each a stretch of ``excerpt_chars`` at a place chosen by
+    hash.
 
     Other labels, null ones and those without a document are ignored, as are all other columns. A
     text counts once, and a document as bad if its labels disagree. If a class has no text to learn
@@ -128,7 +129,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def _chunks(data: bytes) -> list[bytes]:
     """A text in the fewest equal parts that are no longer than a chunk."""
     n_chunks = math.ceil(len(data) / _CHUNK_BYTES)
-    return [data[len(data) * n // n_chunks : len(data) * (n + 1) // n_chunks] for n in range(n_chunks)]
+    return [
+        data[len(data) * n // n_chunks : len(data) * (n + 1) // n_chunks] for n in range(n_chunks)
+    ]
 
 
 def _bytes_saved(texts: Iterable[bytes], dictionaries: tuple[bytes, bytes]) -> list[int]:
@@ -144,7 +147,7 @@ def _bytes_saved(texts: Iterable[bytes], dictionaries: tuple[bytes, bytes]) -> l
 
 
 def _train(examples: list[tuple[bytes, int]], max_bytes: int) -> tuple[bytes, bytes]:
-    """A good and a bad dictionary. Equal sizes keep the commoner class from winning on everything."""
+    """A good and a bad dictionary. Equal sizes keep the commoner class from always winning."""
 
     def material(wanted: int) -> list[bytes]:
         """One chunk of every text, for variety, and further ones only to fill the dictionary."""
@@ -168,7 +171,7 @@ def _train(examples: list[tuple[bytes, int]], max_bytes: int) -> tuple[bytes, by
 
 
 def _fit_logistic(margins: np.ndarray, is_good: np.ndarray) -> tuple[float, float]:
-    """Slope and intercept by Newton's method, on Platt's smoothed targets, which keep them finite."""
+    """Slope and intercept by Newton's method. Platt's smoothed targets keep them finite."""
     n_good, n_bad = is_good.sum(), (1 - is_good).sum()
     if len(np.unique(margins)) < 2:
         return 0.0, math.log((n_good + 1) / (n_bad + 1))

@@ -32,7 +32,7 @@ def bounded_batches(
 
 
 def unpack_rows(rows: pa.Array, dtype: str) -> tuple[np.ndarray, np.ndarray]:
-    """View null-free strings or binaries as numbers: row i is ``values[bounds[i]:bounds[i + 1]]``."""
+    """View null-free strings or binaries as numbers: all values, and the bounds of each row."""
     rows = rows.cast(pa.binary())
     _, offsets, data = rows.buffers()
     offsets = np.frombuffer(offsets, np.int32, len(rows) + 1, 4 * rows.offset)

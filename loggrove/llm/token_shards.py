@@ -97,7 +97,7 @@ def write_token_shards(
 
 
 def read_token_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Every stored document: ``doc_id``, ``start`` in the corpus, ``n_tokens`` and packed ``ids``."""
+    """Every document: ``doc_id``, ``start`` in the corpus, ``n_tokens`` and packed ``ids``."""
 
     def documents(shard: WaveletShard, start: int) -> Iterator[dict]:
         ids = shard.decode()
@@ -146,7 +146,7 @@ def count_tokens(spark: SparkSession, folder: str, token_ids: Sequence[int]) ->
 
 
 def find_token(spark: SparkSession, folder: str, token_id: int) -> DataFrame:
-    """Each occurrence of a token: its ``position`` in the corpus, ``doc_id`` and ``offset`` there."""
+    """Where a token occurs: ``position`` in the corpus, ``doc_id`` and ``offset`` there."""
 
     def occurrences(shard: WaveletShard, start: int) -> Iterator[dict]:
         positions = shard.find(token_id)

@@ -1,9 +1,9 @@
 """Write web pages as sharded WARC 1.1 archives, byte for byte reproducibly, and read them back.
 
 Pages are cut into ranges of ids and sorted. A task writes its range as one gzip member per record
-and starts a new file when the compressed size would pass a limit. All headers, record ids and digests
-are generated from the rows, and the range borders come from hashes of the ids. So the files depend
-on the rows and the parameters alone, not on the input's partitioning, the clock or retries.
+and starts a new file when the compressed size would pass a limit. All headers, record ids and
+digests are generated from the rows, and the range borders come from hashes of the ids. So the files
+depend on the rows and the parameters alone, not on the input's partitioning, the clock or retries.
 
 Files get their names only when they are whole, and the folder's ``manifest`` table, which Spark
 commits when all tasks are done, says which files make up the archive.
@@ -64,9 +64,9 @@ def write_warc(
     """Write a record for each row of ``page_id``, ``url`` and ``html``, in ``n_ranges`` tasks.
 
     ``folder`` is the URI of a new folder that all executors reach, and ``date`` is the capture time
-    of all records. Of the pages with equal payloads of at least ``min_revisit_bytes``, that with the
-    smallest id is a response, and the others are revisits of it without a payload. Only a file with
-    a single record can exceed ``max_file_bytes``.
+    of all records. Of the pages with equal payloads of at least ``min_revisit_bytes``, that with
+    the smallest id is a response, and the others are revisits of it without a payload. Only a file
+    with a single record can exceed ``max_file_bytes``.
 
     Null html is an empty payload, and a missing URL becomes ``urn:page:`` and the id. Characters
     that a header cannot hold are percent-encoded. A repeated row is written again under a record id

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections import defaultdict
 
 import numpy as np
@@ -12,9 +13,11 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 
 
-def test_junk_and_copies_go_and_identifiers_are_redacted(spark, small_dir, word_bpe_file, tmp_path):
-    table = pq.read_table(f"{small_dir}/documents.parquet")
-    labels = pq.read_table(f"{small_dir}/labels.parquet")
+def test_junk_and_copies_go_and_identifiers_are_redacted(spark, word_bpe_file, tmp_path):
+    # The smallest tables have too few bad labels to learn every kind of junk from.
+    sample_dir = f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    table = pq.read_table(f"{sample_dir}/documents.parquet")
+    labels = pq.read_table(f"{sample_dir}/labels.parquet")
     labelled = table.join(labels, "doc_id", join_type="inner").sort_by("doc_id").to_pylist()
     words = " ".join(doc["text"] for doc in labelled if doc["quality"]).split()
     words = [word for word in words if word.rstrip(".,").isalpha()]

@@ -61,7 +61,9 @@ def test_a_sketch_depends_on_its_text_alone(docs, texts):
 def test_merged_parts_give_the_sketch_of_the_whole(spark):
     rows = [("parts", words(start, start + 504)) for start in (0, 500, 500, 1000)]
     rows += [("parts", None), ("whole", words(0, 1504)), (None, "")]
-    parts = frame(spark, rows, "hash string, text string").withColumn("sketch", bottom_k_sketch("text"))
+    parts = frame(spark, rows, "hash string, text string").withColumn(
+        "sketch", bottom_k_sketch("text")
+    )
     merged = fingerprints.merge_sketches(parts, ["hash"])
     found = dict(merged.select("hash", fingerprints.fingerprint("sketch")).collect())
     assert found["parts"] == found["whole"] and len(found["whole"]) == 128 * 16

@@ -68,11 +68,27 @@ SITES = {
         (None, None, ""),
         ("http://semantic.example/none", "<nav>Menu</nav><footer>Bye</footer>", ""),
         ("no url", "", ""),
-        (None, "just < text &amp; 1 &lt; 2&nbsp;\n &#x1F642; &bogus;", "just < text & 1 < 2 🙂 &bogus;"),
-        (None, "<P title='a>b'>un<b>closed<p>one<br>line<br> <br>next<!-- <p>x", "unclosed\n\none line\n\nnext"),
-        (None, "<article><p>a <a href=x>link</a><ul><li>b<li>c</ul></div>d", "a link\n\nb\n\nc\n\nd"),
+        (
+            None,
+            "just < text &amp; 1 &lt; 2&nbsp;\n &#x1F642; &bogus;",
+            "just < text & 1 < 2 🙂 &bogus;",
+        ),
+        (
+            None,
+            "<P title='a>b'>un<b>closed<p>one<br>line<br> <br>next<!-- <p>x",
+            "unclosed\n\none line\n\nnext",
+        ),
+        (
+            None,
+            "<article><p>a <a href=x>link</a><ul><li>b<li>c</ul></div>d",
+            "a link\n\nb\n\nc\n\nd",
+        ),
         (None, "<div>" * 5000 + "deep &#" + "9" * 5000, "deep �"),
-        ("http://long.example", "<article>" + "<h2>a</h2><p>b" * 20_000, "\n\n".join("ab" * 20_000)),
+        (
+            "http://long.example",
+            "<article>" + "<h2>a</h2><p>b" * 20_000,
+            "\n\n".join("ab" * 20_000),
+        ),
     ],
 }
 

@@ -71,7 +71,8 @@ def test_similarity_and_its_estimate(seed):
     x = Counter({key: chance.choice([1, 1, 2, 9]) for key in range(size)})
     y = Counter({key: chance.choice([1, 1, 2, 9]) for key in range(size // 3, size + 1)})
     similarity = defined_similarity(x, y)
-    assert near_duplicates.probability_jaccard(weighted(x), weighted(y)) == pytest.approx(similarity)
+    exact = near_duplicates.probability_jaccard(weighted(x), weighted(y))
+    assert exact == pytest.approx(similarity)
 
     first, second = near_duplicates.prob_min_hash([weighted(x), weighted(y)], 4096)
     assert (first == second).mean() == pytest.approx(similarity, abs=0.03)

@@ -44,7 +44,17 @@ def random_texts(pieces: list[str], n_texts: int) -> list[str]:
 
 
 def test_plain_spans_follow_the_patterns():
-    pieces = [*"a@@...-+ (0🙂", "b.c", "1.2", "255", "256", "007", "4111 1111 ", "11111111", "+49 30"]
+    pieces = [
+        *"a@@...-+ (0🙂",
+        "b.c",
+        "1.2",
+        "255",
+        "256",
+        "007",
+        "4111 1111 ",
+        "11111111",
+        "+49 30",
+    ]
     n_found = 0
     for text in random_texts(pieces, 20_000):
         plain = [span[:3] for span in personal_data.find_spans(text) if not span[3]]
@@ -122,7 +132,9 @@ def test_redaction(spark, docs, texts):
 
 
 def test_report_of_the_sample_corpus(spark, small_dir):
-    rows = {row.doc_id: row for row in personal_data.personal_data_report(spark, small_dir).collect()}
+    rows = {
+        row.doc_id: row for row in personal_data.personal_data_report(spark, small_dir).collect()
+    }
     for doc in pq.read_table(f"{small_dir}/documents.parquet").to_pylist():
         spans = plain_spans(doc["text"])
         listed = ",".join(":".join(map(str, span)) for span in spans)

@@ -58,7 +58,11 @@ def test_the_end_of_a_long_text_counts(spark, sample_dir):
 
 @pytest.mark.parametrize(
     "labels, least",
-    [([], 0.5), ([(n, 1) for n in range(40)], 0.9), ([(1, 1), (1, 0), (2, None), (None, 1), (3, 1)], 0)],
+    [
+        ([], 0.5),
+        ([(n, 1) for n in range(40)], 0.9),
+        ([(1, 1), (1, 0), (2, None), (None, 1), (3, 1)], 0),
+    ],
 )
 def test_odd_texts_and_too_few_labels(spark, docs, texts, labels, least):
     classifier = quality.fit_classifier(docs, frame(spark, labels, "doc_id long, quality int"))

@@ -69,7 +69,9 @@ def test_a_shard_answers_like_an_array(length, n_ids):
 
 
 def test_repeated_rows_null_ids_and_empty_tables(spark, byte_bpe_file, tmp_path):
-    docs = spark.createDataFrame([(1, "b"), (1, "a"), (1, "a"), (None, "c")], "doc_id int, text string")
+    docs = spark.createDataFrame(
+        [(1, "b"), (1, "a"), (1, "a"), (None, "c")], "doc_id int, text string"
+    )
     token_shards.write_token_shards(docs, f"{tmp_path}/odd", byte_bpe_file, end_id=2)
     rows = sorted(token_shards.read_token_shards(spark, f"{tmp_path}/odd").collect())
     assert [np.frombuffer(row.ids, "<u4").tolist() for row in rows] == [[64, 2], [64, 2], [65, 2]]

@@ -18,7 +18,10 @@ from tests.helpers import assert_same, frame
 SCHEMA = "page_id long, url string, html string, payload string, range string"
 # Made up for the tests, with text that imitates the end of a header or a record.
 PAGES = [
-    *((n * 7, f"http://a.example/{n}", random.Random(n % 90).randbytes(400).hex()) for n in range(120)),
+    *(
+        (n * 7, f"http://a.example/{n}", random.Random(n % 90).randbytes(400).hex())
+        for n in range(120)
+    ),
     (-1, None, None),
     (1, "", ""),
     (2, "http://b.example/ä b\r\nWARC-Type: x", "é\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n"),
@@ -42,7 +45,11 @@ def test_pages_come_back(spark, folder):
     originals = {payload: page_id for page_id, payload in reversed(pages)}
     for record, (page_id, payload) in zip(records, pages, strict=True):
         is_original = originals[payload] == page_id
-        expected = ("response", None, payload) if is_original else ("revisit", originals[payload], None)
+        expected = ("response", None, payload) if is_original else (
+            "revisit",
+            originals[payload],
+            None,
+        )
         assert (record.record_type, record.refers_to, record.payload) == expected
         assert (record.page_id, record.payload_bytes) == (page_id, len(payload))
     assert records[0].url == "urn:page:-1"
@@ -83,7 +90,9 @@ def test_leftovers_are_ignored_and_damage_is_not(spark, folder, tmp_path):
     assert warc.read_warc(spark, str(copy)).count() == len(PAGES) - 1
 
     file = min(copy.glob("*.gz"))
-    file.write_bytes(gzip.compress(gzip.decompress(file.read_bytes()).replace(b"200 OK", b"200 NO")))
+    file.write_bytes(
+        gzip.compress(gzip.decompress(file.read_bytes()).replace(b"200 OK", b"200 NO"))
+    )
     with pytest.raises(PythonException, match="damaged"):
         warc.read_warc(spark, str(copy)).count()
 
