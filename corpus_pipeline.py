@@ -35,7 +35,7 @@ def keep_first_of_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace identifiers by markers and recount the characters. Every row stays; null stays null."""
+    """Replace identifiers by markers and recount the characters. Null texts stay null."""
     return docs.withColumn("text", redacted("text")).withColumn(
         "n_chars", F.length("text").cast("long")
     )
