@@ -38,7 +38,7 @@ def pack_documents(
     end_id: int,
     window: int = 4096,
     n_classes: int = 256,
-    max_padding: float = 0.05,
+    max_padding: float = 0.02,
 ) -> DataFrame:
     """Cut the ids of each ``text``, followed by ``end_id``, into pieces, and place every piece.
 
@@ -184,51 +184,51 @@ def packed_piece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 def plan_packs(histogram: np.ndarray, n_classes: int = 256) -> list[Pack]:
     """Packs that use up exactly ``histogram[n]`` tails of each length n from 1 to the window.
 
-    The window is ``len(histogram)``. For the least-squares problem lengths are rounded up to one of
-    ``n_classes`` classes, which costs half a class of padding per tail.
+    The window is ``len(histogram)``. For the least-squares problem lengths are rounded to the
+    nearest of ``n_classes`` classes. When a combination becomes a pack, the tail of its rarest
+    class is chosen last and to the token, which makes up for the rounding of the others.
     """
     window = len(histogram)
     left = np.append(0, histogram[1:])
     step = math.ceil(window / n_classes)
     capacity = window // step
-    demand = np.bincount(-(-np.arange(window) // step), left, capacity + 1)[: capacity + 1]
+    class_of = (np.arange(window) + step // 2) // step
     packs = []
 
-    def take_longest(shortest: int, longest: int) -> int:
-        """Remove and return the longest remaining tail within the bounds, or return 0."""
-        available = np.flatnonzero(left[shortest : longest + 1])
-        if not len(available):
-            return 0
-        left[shortest + available[-1]] -= 1
-        return shortest + int(available[-1])
-
-    def add_pack(lengths: list[int], wanted: float) -> int:
-        """Repeat a pack, whose first copy has been taken, as often as its lengths last."""
-        distinct, copies = np.unique(lengths, return_counts=True)
-        more = int(min(wanted - 1, (left[distinct] // copies).min()))
-        left[distinct] -= more * copies
+    def add_pack(classes: list[int], wanted: float) -> int:
+        """Take a tail of each class, fill up with the longest that fit, and repeat that pack."""
+        lengths, room = [], window
+
+        def take(length: int) -> None:
+            nonlocal room
+            lengths.append(length)
+            left[length] -= 1
+            room -= length
+
+        for size in classes:
+            shortest = size * step - step // 2
+            if (stock := left[shortest : min(shortest + step, room + 1)]).any():
+                take(shortest + int(stock.argmax()))
+        while len(fitting := np.flatnonzero(left[: room + 1])):
+            take(int(fitting[-1]))
+
+        copies = Counter(lengths)
+        more = int(min(wanted - 1, *(left[length] // n for length, n in copies.items())))
+        np.subtract.at(left, lengths, more)
         packs.append((lengths, 1 + more))
         return 1 + more
 
     sizes, copies = shallow_combinations(capacity)
+    demand = np.bincount(class_of, left, capacity + 1)[: capacity + 1]
     repeats = np.rint(solve_repeats(sizes, copies, demand))
-    for combination in sorted(np.flatnonzero(repeats), key=lambda index: -repeats[index]):
+    for combination in np.flatnonzero(repeats)[::-1]:
         classes = np.repeat(sizes[combination], copies[combination]).tolist()
+        classes.remove(min(classes, key=lambda size: demand[size]))
         wanted = repeats[combination]
-        while wanted:
-            lengths = [take_longest((size - 1) * step + 1, size * step) for size in classes]
-            if not all(lengths):
-                # Rounding asked for more tails of a class than there are.
-                np.add.at(left, [length for length in lengths if length], 1)
-                break
-            wanted -= add_pack(lengths, wanted)
-
+        while wanted and left.any():
+            wanted -= add_pack(classes, wanted)
     while left.any():
-        lengths, room = [], window
-        while length := take_longest(1, room):
-            lengths.append(length)
-            room -= length
-        add_pack(lengths, math.inf)
+        add_pack([], math.inf)
     return packs
 
 

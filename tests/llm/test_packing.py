@@ -25,7 +25,7 @@ def sequence_lengths(pieces, window: int) -> list[int]:
 @pytest.mark.parametrize("window", [4096, 101])
 def test_every_id_lies_in_one_piece(docs, texts, word_bpe_file, window):
     pieces = packing.pack_documents(docs, word_bpe_file, 2, window, n_classes=64).collect()
-    assert min(sequence_lengths(pieces, window)[:-1]) >= 0.95 * window
+    assert min(sequence_lengths(pieces, window)[:-1]) >= 0.98 * window
 
     restored = defaultdict(list)
     for piece in sorted(pieces):
@@ -75,9 +75,9 @@ def test_the_plan_uses_up_the_histogram_and_stays_small(n_docs):
     used = sum(np.bincount(pack, minlength=4096) * repeats for pack, repeats in packs)
     assert np.array_equal(used[1:], histogram[1:])
     assert max(sum(pack) for pack, _ in packs) <= 4096 and len(packs) < 3 * 4096
-    assert sum(repeats for _, repeats in packs) <= 1.015 * (used @ np.arange(4096)) / 4096 + 1
+    assert sum(repeats for _, repeats in packs) <= 1.006 * (used @ np.arange(4096)) / 4096 + 1
 
 
 def test_the_sample_corpus_has_little_padding(spark, small_dir):
     lengths = sequence_lengths(packing.packed_piece_digests(spark, small_dir).collect(), 4096)
-    assert sum(lengths[:-1]) > 0.985 * 4096 * (len(lengths) - 1)
+    assert sum(lengths[:-1]) > 0.995 * 4096 * (len(lengths) - 1)
