@@ -53,6 +53,7 @@ _DIGIT_GAP = r"[ ().-]{1,3}"
 _NUMBER = re.compile(
     rf"(\bplus |\+ ?)?((?:{_DIGIT_WORD}|[0-9]+)(?:{_DIGIT_GAP}(?:{_DIGIT_WORD}|[0-9]+))*+)", re.I
 )
+_WHOLE_NUMBER = re.compile(r"[0-9](?<![0-9]{2})(?:[0-9]{15,18}|[0-9]{0,2}(?:\.[0-9]{1,3}){3})\b")
 _SPACED_WORD = re.compile(r"[ -]*([^\W\d]+)[ -]*")
 
 _NOT_LATIN = "[^\\x00-\\x7fÀ-ɏ]"
@@ -148,7 +149,13 @@ def find_spans(text: str) -> list[tuple[str, int, int, bool]]:
     spans = [(*span, False) for span in plain]
 
     normal, rewrites = text, []
-    for transducer in (_fold_look_alikes, _restore_at_signs, _restore_dots, _restore_digits):
+    for transducer in (
+        _fold_look_alikes,
+        _restore_at_signs,
+        _restore_dots,
+        _restore_digits,
+        _separate_numbers,
+    ):
         if edits := list(transducer(normal)):
             rewrites.append(_Rewrite(normal, edits))
             normal = rewrites[-1].text
@@ -267,3 +274,16 @@ def _restore_digits(text: str) -> Iterator[Edit]:
             yield word.start(), word.start(1), ""
             yield *word.span(1), digits[word[1].lower()]
             yield word.end(1), word.end(), ""
+
+
+def _separate_numbers(text: str) -> Iterator[Edit]:
+    """Part an unbroken card number or an IP address from the digits one space away.
+
+    Read together, a phone number and a card after it are too long to be either.
+    """
+    for match in _WHOLE_NUMBER.finditer(text):
+        start, end = match.span()
+        if re.fullmatch("[0-9] ", text[max(start - 2, 0) : start]):
+            yield start, start, ","
+        if re.fullmatch(" [0-9]", text[end : end + 2]):
+            yield end, end, ","

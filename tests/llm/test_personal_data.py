@@ -104,6 +104,11 @@ def test_a_word_after_a_number_is_not_part_of_it():
     assert personal_data.find_spans("+1 555 555 0100 one more time") == [("phone", 0, 15, False)]
 
 
+def test_numbers_that_run_together_are_both_found():
+    spans = personal_data.find_spans("+1 555 555 0100 4111111111111111")
+    assert spans == [("card", 16, 32, True), ("phone", 0, 15, True)]
+
+
 @pytest.mark.parametrize("unit", ["a", "1", "a.", "1.", "@", "+1", " ", "one ", "a dot ", "a at "])
 def test_long_runs_take_linear_time(unit):
     start = time.process_time()
