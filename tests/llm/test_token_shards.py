@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import zlib
 
 import numpy as np
@@ -11,6 +12,7 @@ import pytest
 from tokenizers import Tokenizer, pre_tokenizers
 
 from loggrove.llm import token_shards
+from loggrove.llm.tasks import atomic_file
 from loggrove.llm.token_shards import WaveletShard
 from loggrove.llm.tokenization import TextEncoder
 
@@ -54,14 +56,14 @@ def test_lookups_across_shards(spark, folder, expected):
 
 @pytest.mark.parametrize("length, n_ids", [(1, 1), (9, 2), (1 << 17, 300), (300_001, 200_000)])
 def test_a_shard_answers_like_an_array(length, n_ids):
-    random = np.random.default_rng(length)
-    ids = (random.zipf(1.2, length) % n_ids).astype("<u4")
+    chance = np.random.default_rng(length)
+    ids = (chance.zipf(1.2, length) % n_ids).astype("<u4")
     stream = pa.BufferOutputStream()
     WaveletShard.write(stream, [7], [ids])
     shard = WaveletShard(pa.BufferReader(stream.getvalue()))
 
     assert np.array_equal(shard.decode(), ids)
-    positions = np.append(random.integers(0, length, 50), [0, length - 1])
+    positions = np.append(chance.integers(0, length, 50), [0, length - 1])
     assert np.array_equal(shard.access(positions), ids[positions])
     for token_id in [0, 1, int(ids[-1]), n_ids]:
         assert np.array_equal(shard.find(token_id), np.flatnonzero(ids == token_id))
@@ -80,6 +82,29 @@ def test_repeated_rows_null_ids_and_empty_tables(spark, byte_bpe_file, tmp_path)
     assert token_shards.read_token_shards(spark, f"{tmp_path}/none").collect() == []
 
 
+@pytest.mark.parametrize("vocabulary", ["word_bpe_file", "byte_bpe_file"])
+def test_cutting_and_remembering_words_changes_no_id(request, spark, vocabulary):
+    pieces = [*"abes'.,-!#<|>12  \n\t\r\x00é×Σ漢🙂\u0301\x85\xa0\u2003\u3000", "'ll", "<|endoftext|>"]
+    chance = random.Random(1)
+    texts = ["".join(chance.choices(pieces, k=chance.randrange(40))) for _ in range(5000)]
+    encoder = TextEncoder(spark, request.getfixturevalue(vocabulary))
+    expected = [encoder.tokenizer.encode(text).ids for text in texts]
+    for _ in range(2):
+        ids, bounds = encoder.encode(pa.array(texts))
+        assert [row.tolist() for row in np.split(ids, bounds[1:-1])] == expected
+
+
+def test_a_write_that_dies_leaves_no_file_under_the_name(tmp_path):
+    with pytest.raises(OSError, match="lost"), atomic_file(str(tmp_path), "shard") as stream:
+        stream.write(b"half")
+        raise OSError("executor lost")
+    assert not (tmp_path / "shard").exists()
+    for _ in range(2):
+        with atomic_file(str(tmp_path), "shard") as stream:
+            stream.write(b"whole")
+    assert (tmp_path / "shard").read_bytes() == b"whole"
+
+
 def test_a_tokenizer_that_splits_elsewhere_gets_whole_texts(spark, byte_bpe_file, tmp_path):
     tokenizer = Tokenizer.from_file(byte_bpe_file)
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
