@@ -5,10 +5,11 @@ Pages of one host are filled into the same template. Aligning their trees shows
 1. ``build_templates`` merges a few pages of each host into one tree, by simple tree matching (Yang,
    1991). This tree only names the *slots*; nothing is decided from these few pages.
 2. ``align_pages`` matches every page with that tree, which gives each block of text its slot.
-3. ``induce_wrappers`` counts over all pages. A text that nearly all pages have in the same slot is
-   a *constant* of the template. Each page votes for the container with the most varying prose, and
-   the slots that usually lose, such as adverts and comments, are *side slots*.
-4. ``apply_wrappers`` returns a page's best container outside the side slots, without the constants.
+3. ``induce_wrappers`` counts over all pages. A text that a box holds in the same slot on nearly all
+   pages is a *constant* of the template. Each page votes for the box with the most varying prose,
+   and the slots that usually lose, such as adverts and comments, are *side slots*.
+4. ``apply_wrappers`` returns a page's best box outside the side slots, without the constants, and
+   without the side boxes inside it that a constant announces, such as "Related stories".
 
 Markup that declares itself a menu, footer, form or the like is removed beforehand, so hosts with a
 single page are served too.
@@ -38,9 +39,17 @@ _BATCH_BYTES = 2 << 20
 _MAX_LAYOUT_REPEATS = 6
 _MAX_LABELS = 64
 _HEADLINE_BONUS = 4
+_RAREST_LAYOUT = 0.001
 
+_RANGE = pa.struct({"first": pa.int32(), "stop": pa.int32()})
 _WEIGHTS = pa.list_(pa.struct({"key": pa.int64(), "weight": pa.int64()}))
-_CONTAINER = {"slot": pa.int64(), "first": pa.int32(), "length": pa.int32(), "blocks": _WEIGHTS}
+_CONTAINER = {
+    "slot": pa.int64(),
+    "has_headline": pa.bool_(),
+    "inside": _RANGE,
+    "article": _RANGE,
+    "blocks": _WEIGHTS,
+}
 _ALIGNED_SCHEMA = pa.schema(
     {
         "page_id": pa.int64(),
@@ -109,8 +118,8 @@ def build_templates(pages: DataFrame, n_seeds: int = 8) -> DataFrame:
 def align_pages(pages: DataFrame, templates: DataFrame) -> DataFrame:
     """Each page's blocks as ``texts``, their ``keys`` (slot and text), and its ``containers``.
 
-    A container is a candidate for the article. It has a slot, the range of blocks that choosing it
-    would return, and the weight of each block that it holds directly.
+    A container is a box of the page. It has a slot, the range of blocks inside it, the range that
+    choosing it as the article would return, and the weight of each block that it holds directly.
     """
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,70 +145,92 @@ def induce_wrappers(
 ) -> DataFrame:
     """The ``constants`` and ``side_slots`` of each ``host`` with at least ``min_pages`` pages.
 
-    A constant is on at least ``constant_share`` of a host's pages. A side slot is on a twentieth of
-    them, loses on most of those, and is not the host's favourite. So neither list grows with the
-    number of pages. Pages with the same blocks count once: copies do not make an article a
-    constant.
+    A constant is on at least ``constant_share`` of the pages that have its box. A side slot loses
+    on most of its pages, and is not the host's favourite. Only boxes on a thousandth of the pages
+    are template, so a host can have many layouts, and still neither list grows with its pages.
+    Pages with the same blocks count once: copies do not make an article a constant.
     """
     spark = aligned.sparkSession
     folder = scratch_folder(spark, "page-outlines")
     (
         aligned.where((F.col("host") != "") & (F.size("keys") > 0))
-        .select("host", F.array_distinct("keys").alias("keys"), "containers")
+        .select("host", "containers")
         .distinct()
-        .write.parquet(folder)
+        .write.parquet(f"{folder}/pages")
     )
-    outlines = spark.read.parquet(folder)
+    outlines = spark.read.parquet(f"{folder}/pages")
+    boxes = outlines.select("host", F.inline("containers"))
 
+    n_pages = F.col("n_pages")
     hosts = outlines.groupBy("host").agg(F.count("*").alias("n_host_pages"))
-    hosts = hosts.where(F.col("n_host_pages") >= min_pages)
+    slots = boxes.groupBy("host", "slot").agg(F.count("*").alias("n_pages"))
+    (
+        lookup_join(slots.where(n_pages >= min_pages), hosts, ["host"])
+        .where(n_pages >= _RAREST_LAYOUT * F.col("n_host_pages"))
+        .write.parquet(f"{folder}/slots")
+    )
+    slots = spark.read.parquet(f"{folder}/slots")
+
     repeated = (
-        outlines.select("host", F.explode("keys").alias("key"))
-        .groupBy("host", "key")
-        .agg(F.count("*").alias("n_pages"))
-        .where(F.col("n_pages") >= min_pages)
+        boxes.select("host", "slot", F.explode(F.array_distinct("blocks.key")).alias("key"))
+        .groupBy("host", "slot", "key")
+        .agg(F.count("*").alias("n_repeats"))
+        .where(F.col("n_repeats") >= min_pages)
     )
-    constants = (
-        lookup_join(repeated, hosts, ["host"])
-        .where(F.col("n_pages") >= constant_share * F.col("n_host_pages"))
+    (
+        lookup_join(repeated, slots, ["host", "slot"])
+        .where(F.col("n_repeats") >= constant_share * n_pages)
         .groupBy("host")
-        .agg(F.sort_array(F.collect_list("key")).alias("constants"))
-    )
-    hosts = (
-        hosts.join(constants, "host", "left")
-        .withColumn("constants", F.coalesce("constants", F.array()))
-        .checkpoint()
+        .agg(F.sort_array(F.collect_set("key")).alias("constants"))
+        .write.parquet(f"{folder}/constants")
     )
+    constants = spark.read.parquet(f"{folder}/constants")
 
-    votes = (
-        lookup_join(outlines.drop("keys"), hosts, ["host"])
-        .withColumn("winner", _best_container(F.col("containers"))["slot"])
-        .withColumn("slot", F.explode(F.array_distinct("containers.slot")))
-        .groupBy("host", "n_host_pages", "slot")
-        .agg(
-            F.count("*").alias("n_pages"),
-            F.count_if(F.col("slot") == F.col("winner")).alias("n_wins"),
-        )
-        .where(F.col("n_pages") >= F.greatest(F.lit(min_pages), F.col("n_host_pages") / 20))
+    wins = (
+        lookup_join(outlines, constants, ["host"], "left")
+        .withColumn("constants", F.coalesce("constants", F.array()))
+        .groupBy("host", _best_container(F.col("containers"))["slot"].alias("slot"))
+        .agg(F.count("*").alias("n_wins"))
     )
-    loser = F.when(2 * F.col("n_wins") < F.col("n_pages"), F.col("slot"))
+    loser = F.when(2 * F.zeroifnull("n_wins") < n_pages, F.col("slot"))
     favourite = F.max(F.when(F.col("n_wins") > 0, F.struct("n_wins", "slot")))["slot"]
-    side_slots = votes.groupBy("host").agg(
-        F.sort_array(F.array_except(F.collect_list(loser), F.array(favourite))).alias("side_slots")
+    side_slots = F.sort_array(F.array_except(F.collect_list(loser), F.array(favourite)))
+    return (
+        slots.join(wins, ["host", "slot"], "left")
+        .groupBy("host")
+        .agg(side_slots.alias("side_slots"))
+        .join(constants, "host", "left")
     )
-    return hosts.join(side_slots, "host", "left").select("host", "constants", "side_slots")
 
 
 def apply_wrappers(aligned: DataFrame, wrappers: DataFrame) -> DataFrame:
     """The main text of aligned pages. The wrappers may come from earlier pages of their hosts."""
-    candidates = F.filter("containers", lambda box: ~F.array_contains("side_slots", box["slot"]))
-    blocks = F.slice(F.arrays_zip("keys", "texts"), F.col("best.first") + 1, F.col("best.length"))
-    varying = F.filter(blocks, lambda block: ~F.array_contains("constants", block["keys"]))
+
+    def is_side(box: Column) -> Column:
+        return F.array_contains("side_slots", box["slot"])
+
+    def is_constant(index: Column) -> Column:
+        return F.array_contains("constants", F.get("keys", index))
+
+    def covers(blocks: Column, index: Column) -> Column:
+        return (blocks["first"] <= index) & (index < blocks["stop"])
+
+    def is_widget(box: Column) -> Column:
+        is_needed = box["has_headline"] | covers(box["inside"], F.col("best.inside.first"))
+        return is_side(box) & is_constant(box["inside"]["first"]) & ~is_needed
+
+    def is_content(text: Column, index: Column) -> Column:
+        in_widget = F.exists("widgets", lambda box: covers(box["inside"], index))
+        return covers(F.col("best.article"), index) & ~is_constant(index) & ~in_widget
+
+    # Exploding one value keeps Spark from computing it again for every block.
+    best = F.explode(F.array(_best_container(F.filter("containers", lambda box: ~is_side(box)))))
     return (
         lookup_join(aligned, wrappers, ["host"], "left")
         .withColumns({name: F.coalesce(name, F.array()) for name in ("constants", "side_slots")})
-        .withColumn("best", _best_container(candidates))
-        .withColumn("text", F.concat_ws("\n\n", varying["texts"]))
+        .withColumn("best", best)
+        .withColumn("widgets", F.explode(F.array(F.filter("containers", is_widget))))
+        .withColumn("text", F.concat_ws("\n\n", F.filter("texts", is_content)))
         .select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
     )
 
@@ -210,7 +241,7 @@ def _best_container(containers: Column) -> Column:
     def ranked(container: Column) -> Column:
         blocks = F.filter(container["blocks"], lambda b: ~F.array_contains("constants", b["key"]))
         weight = F.aggregate(blocks["weight"], F.lit(0).cast("long"), lambda total, n: total + n)
-        fields = (container[name].alias(name) for name in ("first", "length", "slot"))
+        fields = (container[name].alias(name) for name in ("inside", "article", "slot"))
         return F.struct((-weight).alias("rank"), *fields)
 
     return F.array_min(F.filter(F.transform(containers, ranked), lambda box: box["rank"] < 0))
@@ -293,7 +324,8 @@ def _align(page: Page, template: dict | None) -> dict:
 
     containers = []
     for box in page.containers(blocks):
-        bonus = _HEADLINE_BONUS if box.has_headline else 1
-        weights = [(keys[index], bonus * blocks[index].prose_chars) for index in box.own_blocks]
-        containers.append((slots[box.element], box.blocks.start, len(box.blocks), weights))
+        factor = (_HEADLINE_BONUS if box.leads else 1) if box.article else 0
+        weights = [(keys[index], factor * blocks[index].prose_chars) for index in box.own_blocks]
+        ranges = [(each.start, each.stop) for each in (box.inside, box.article)]
+        containers.append((slots[box.element], box.has_headline, *ranges, weights))
     return {"texts": [block.text for block in blocks], "keys": keys, "containers": containers}

@@ -36,6 +36,9 @@ _FURNITURE_WORDS = frozenset(
     signup social sponsor sponsored subscribe""".split()
 )
 _ARTICLE_WORDS = frozenset("article entry post story".split())
+_FURNITURE_CAPTION = re.compile(
+    r"(?:[0-9]+ )?(?:readers?'? )?(?:comments?|replies)[ ():0-9]*|advertisement|sponsored", re.I
+)
 
 _MARKUP = re.compile(
     r"<(?:!--.*?(?:-->|\Z)"
@@ -63,11 +66,11 @@ class Element:
         self.children: list[Element] = []
         self.text = ""
         self.label = tag
-        self.article = parent and parent.article or (self if tag == "article" else None)
+        self.article = (parent and parent.article) or (self if tag == "article" else None)
         self.in_main = tag in ("article", "main") or bool(parent and parent.in_main)
         # By the HTML standard, an article within an article is a comment on it.
         self.is_furniture = tag in _FURNITURE
-        self.seems_furniture = tag == "form" or tag == "article" and self.article is not self
+        self.seems_furniture = tag == "form" or (tag == "article" and self.article is not self)
 
         words = set()
         if attributes:
@@ -94,12 +97,23 @@ class Block(NamedTuple):
 
 
 class Container(NamedTuple):
-    """An element that may be the article: the blocks it holds directly, and all that it returns."""
+    """A box that holds blocks directly.
+
+    Attributes:
+        element: The box.
+        own_blocks: The blocks that it holds directly.
+        inside: All blocks within it.
+        article: The blocks to return if it is the article's main box; none if it cannot be.
+        has_headline: Whether the headline is within it.
+        leads: Whether it holds a block from the headline up to the first real paragraph.
+    """
 
     element: Element
     own_blocks: list[int]
-    blocks: range
+    inside: range
+    article: range
     has_headline: bool
+    leads: bool
 
 
 class Page:
@@ -162,7 +176,12 @@ class Page:
             is_wrapper = has_main and all_prose >= _WRAPPER_PROSE_SHARE * prose_before[-1]
             is_menu = chars - prose > _MENU_LINK_SHARE * chars and not has_main
             is_menu &= element.tag in _LISTS or element.tag in BOXES
-            if element.is_furniture or element.seems_furniture and not is_wrapper or is_menu:
+            seems_furniture = element.seems_furniture
+            if chars and element.tag in ("div", "section"):
+                caption = self._blocks[element.first]
+                if _FURNITURE_CAPTION.fullmatch(caption.text) and caption.element.parent is element:
+                    seems_furniture |= caption.element.tag in _HEADINGS
+            if element.is_furniture or (seems_furniture and not is_wrapper) or is_menu:
                 is_kept[element.first : element.stop] = [False] * (element.stop - element.first)
                 return 0, 0, False
             return chars, prose, has_main
@@ -171,33 +190,33 @@ class Page:
         return list(itertools.compress(self._blocks, is_kept))
 
     def containers(self, blocks: list[Block]) -> list[Container]:
-        """The boxes that hold the given blocks, which are referred to by their index in the list.
-
-        The boxes from the headline to the first real paragraph have the headline, and return it
-        too.
-        """
-        boxes = {block.element: None for block in blocks}
+        """The boxes that hold the given blocks, which they refer to by index."""
         labels: dict[Element, Counter] = {}
-        for element in boxes:
-            boxes[element] = element.article or _enclosing_box(element, labels)
+        boxes = [_enclosing_box(block.element, labels) for block in blocks]
         members = defaultdict(list)
-        for index, block in enumerate(blocks):
-            members[boxes[block.element]].append(index)
+        for index, box in enumerate(boxes):
+            members[box].append(index)
 
         headline, led = self._headline(blocks), set()
-        if headline < len(blocks) and (article := blocks[headline].element.article):
-            members = {article: members[article]}
-        for block in blocks[headline:]:
-            led.add(boxes[block.element])
+        declared = blocks[headline].element.article if headline < len(blocks) else None
+        for block, box in zip(blocks[headline:], boxes[headline:]):
+            led.add(box)
             if block.prose_chars >= _LEAD_CHARS and block.element.tag not in _HEADINGS:
                 break
 
         numbers = [block.number for block in blocks]
+
+        def within(box: Element) -> range:
+            return range(*(bisect.bisect_left(numbers, bound) for bound in (box.first, box.stop)))
+
         containers = []
         for box, own in members.items():
-            first, stop = (bisect.bisect_left(numbers, bound) for bound in (box.first, box.stop))
-            first = min(first, headline) if box in led else first
-            containers.append(Container(box, own, range(first, stop), box in led))
+            inside, article = within(box), within(box.article or box)
+            if declared and box.article is not declared:
+                article = range(0)
+            elif box in led:
+                article = range(min(article.start, headline), article.stop)
+            containers.append(Container(box, own, inside, article, headline in inside, box in led))
         return containers
 
     def _headline(self, blocks: list[Block]) -> int:
@@ -252,7 +271,7 @@ def _enclosing_box(element: Element, labels: dict[Element, Counter]) -> Element:
             is_part = element.tag == "section" or element.stop - element.first == 1
             if element.label != element.tag:
                 is_part |= all(child.tag != "h1" for child in element.children[:2])
-            if labels[parent][element.label] == 1 or not is_part:
+            if labels[parent][element.label] == 1 or not is_part or element is element.article:
                 break
         element = parent
     return element

@@ -30,6 +30,9 @@ OPAQUE = """<title>{title}</title><div class=a1><a href=/>Home</a> <a href=/x>{n
 BARE = """<body>{banner}<div>{noise}</div><div><h1>{title}</h1>{body}</div><div>{comments}</div>
 <div><p>{legal}</p></div>"""
 
+NESTED = """<article><h1>{title}</h1><div class=r><h4>You may like</h4><p>{noise}</div>
+<div class=b>{body}</div><div class=c><h3>2 comments</h3>{comments}</div></article>"""
+
 TABLE = """<table><tr><td><p>{noise}<td><h1>{title}</h1>{body}<tr><td>{legal}</table>"""
 
 
@@ -62,6 +65,8 @@ SITES = {
     "single": site(SEMANTIC, "single.example", 1),
     "opaque": site(OPAQUE, "opaque.example", 20),
     "bare": site(BARE, "bare.example", 20),
+    "nested": site(NESTED, "nested.example", 6),
+    "two layouts": site(SEMANTIC, "mixed.example", 200) + site(OPAQUE, "mixed.example", 8),
     "table": site(TABLE, "table.example", 8),
     "copies": site(SEMANTIC, "copies.example", 1) * 30 + site(SEMANTIC, "copies.example", 3),
     "odd": [
