@@ -294,8 +294,12 @@ def _joining_links(
 
 
 def weighted_shingles(texts: pa.Array, shingle_words: int = SHINGLE_WORDS) -> list[WeightedSet]:
-    """Each text's shingles, weighted by their number of occurrences."""
-    return [np.unique(each, return_counts=True) for each in shingle_hashes(texts, shingle_words)]
+    """Each text's shingles, with the weight 1 + ln(n) for one that occurs n times.
+
+    With plain counts, a filler repeated often enough would make copies of unrelated texts.
+    """
+    counted = (np.unique(each, return_counts=True) for each in shingle_hashes(texts, shingle_words))
+    return [(shingles, 1 + np.log(counts)) for shingles, counts in counted]
 
 
 def prob_min_hash(sets: list[WeightedSet], n_registers: int) -> np.ndarray:

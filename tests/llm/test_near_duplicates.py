@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import itertools
+import math
 import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from loggrove.llm import near_duplicates
@@ -27,7 +29,8 @@ def brute_force_classes(texts: dict[int, str | None]) -> dict[int, int]:
     counts = {}
     for doc_id, text in texts.items():
         words = (text or "").lower().split()
-        counts[doc_id] = Counter(" ".join(words[n : n + 5]) for n in range(max(len(words) - 4, 1)))
+        found = Counter(" ".join(words[n : n + 5]) for n in range(max(len(words) - 4, 1)))
+        counts[doc_id] = Counter({shingle: 1 + math.log(n) for shingle, n in found.items()})
     classes = {doc_id: doc_id for doc_id in texts}
     for a, b in itertools.combinations(texts, 2):
         if classes[a] != classes[b] and not counts[a].keys().isdisjoint(counts[b].keys()):
@@ -95,5 +98,11 @@ def test_dropping_keeps_all_columns_repeated_rows_and_rows_without_id(spark):
     assert Counter(map(tuple, kept)) == Counter([*rows[:2], rows[3], (None, "a b", "n")])
 
 
+def test_a_shared_filler_does_not_make_copies():
+    texts = [" ".join(f"{name}{n}" for n in range(30)) + " buy now" * 500 for name in "ab"]
+    first, second = near_duplicates.weighted_shingles(pa.array(texts))
+    assert near_duplicates.probability_jaccard(first, second) < 0.3
+
+
 def test_an_empty_table_has_no_classes(docs):
     assert near_duplicates.near_duplicate_classes(docs.limit(0)).collect() == []
