@@ -163,7 +163,8 @@ class Page:
         def prune(element: Element) -> tuple[int, int, bool]:
             """The characters and prose that stay below an element, and if it holds a main part."""
             chars = prose = 0
-            has_main = element.tag in ("h1", "main")
+            names_page = element.tag in _HEADINGS and self._opens_title(element.text)
+            has_main = element.tag in ("h1", "main") or names_page
             for block in own_blocks.get(element, ()):
                 chars, prose = chars + len(block.text), prose + block.prose_chars
             for child in () if element.is_furniture else element.children:
@@ -171,17 +172,17 @@ class Page:
                 chars, prose = chars + child_chars, prose + child_prose
                 has_main |= child_has_main
 
-            # A form or a "has-sidebar" box can wrap the whole page.
-            all_prose = prose_before[element.stop] - prose_before[element.first]
-            is_wrapper = has_main and all_prose >= _WRAPPER_PROSE_SHARE * prose_before[-1]
             is_menu = chars - prose > _MENU_LINK_SHARE * chars and not has_main
             is_menu &= element.tag in _LISTS or element.tag in BOXES
-            seems_furniture = element.seems_furniture
-            if chars and element.tag in ("div", "section"):
-                caption = self._blocks[element.first]
-                if _FURNITURE_CAPTION.fullmatch(caption.text) and caption.element.parent is element:
-                    seems_furniture |= caption.element.tag in _HEADINGS
-            if element.is_furniture or (seems_furniture and not is_wrapper) or is_menu:
+            is_suspect = chars > 0 and (element.seems_furniture or self._has_caption(element))
+            if is_suspect and has_main:
+                # A form or a "has-sidebar" box can wrap the page; a header can be the article's.
+                all_prose = prose_before[element.stop] - prose_before[element.first]
+                is_wrapper = all_prose >= _WRAPPER_PROSE_SHARE * prose_before[-1]
+                first_text = self._blocks[element.first].text
+                is_own = element.parent is not self.root and self._opens_title(first_text)
+                is_suspect = not (is_wrapper or is_own)
+            if element.is_furniture or is_suspect or is_menu:
                 is_kept[element.first : element.stop] = [False] * (element.stop - element.first)
                 return 0, 0, False
             return chars, prose, has_main
@@ -219,6 +220,15 @@ class Page:
             containers.append(Container(box, own, inside, article, headline in inside, box in led))
         return containers
 
+    def _opens_title(self, text: str) -> bool:
+        return bool(text) and self.title.startswith(text)
+
+    def _has_caption(self, box: Element) -> bool:
+        """Whether a box with blocks opens with a heading such as "3 comments"."""
+        text, _, _, heading = self._blocks[box.first]
+        is_caption = box.tag in ("div", "section") and heading.tag in _HEADINGS
+        return is_caption and heading.parent is box and bool(_FURNITURE_CAPTION.fullmatch(text))
+
     def _headline(self, blocks: list[Block]) -> int:
         """The index of the heading that names the article, or ``len(blocks)`` if there is none."""
         ranked = []

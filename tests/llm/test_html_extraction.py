@@ -13,6 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from loggrove.llm import html_extraction
+from loggrove.llm.html_pages import Page
 from tests.helpers import frame
 
 SEMANTIC = """<html><head><title>{title} | Site</title><style>p>b{{}}</style></head><body>
@@ -73,6 +74,11 @@ SITES = {
         (None, None, ""),
         ("http://semantic.example/none", "<nav>Menu</nav><footer>Bye</footer>", ""),
         ("no url", "", ""),
+        (
+            None,
+            f"<title>Hi | Site</title><div><header><h2>Hi</h2></header><p>{'long ' * 30}end</div>",
+            f"Hi\n\n{'long ' * 30}end",
+        ),
         (
             None,
             "just < text &amp; 1 &lt; 2&nbsp;\n &#x1F642; &bogus;",
@@ -124,6 +130,18 @@ def test_tree_matching_keeps_order_and_parents():
     assert html_extraction.match_trees(a, b) == (5, ((1, 0, ()), (2, 1, ((0, 1, ()), (1, 2, ())))))
 
 
+def test_any_tag_soup_can_be_aligned():
+    tags = "div p li ul td tr table a article main h1 header form nav svg script title br".split()
+    pieces = [form.format(tag) for tag in tags for form in ("<{}>", "</{}>", "<{} class=ad href>")]
+    pieces += ["word ", "Comments", "<", ">", "<!--", "-->", "&#0;", "&#xD800;", '="'] * 5
+    chance = random.Random(2)
+    for _ in range(3000):
+        page = Page("".join(chance.choices(pieces, k=chance.randrange(60))))
+        blocks = page.content_blocks()
+        for box in page.containers(blocks):
+            assert set(box.own_blocks) <= set(box.inside) <= set(range(len(blocks)))
+
+
 def test_repeated_rows_null_ids_and_empty_tables(spark):
     rows = [(1, "http://a.example", "<p>a"), (1, "http://a.example", "<p>a"), (None, None, "b")]
     pages = frame(spark, rows, "page_id int, url string, html string")
@@ -132,7 +150,7 @@ def test_repeated_rows_null_ids_and_empty_tables(spark):
     assert html_extraction.extract_main_text(pages.limit(0)).collect() == []
 
 
-def test_the_sample_pages_give_their_article_elements(spark, small_dir):
+def test_the_sample_pages_give_their_article_elements(spark, small_dir, limits):
     found = dict(html_extraction.main_texts(spark, small_dir).select("page_id", "text").collect())
     for page in pq.read_table(f"{small_dir}/pages.parquet").to_pylist():
         blocks = re.split("<[^>]*>", re.search("<article>(.*)</article>", page["html"], re.S)[1])
