@@ -29,8 +29,8 @@ def test_the_bound_keeps_every_true_pair_and_few_others(n_dimensions):
     assert cosines[is_possible].min() > 0.8
 
 
-@pytest.mark.parametrize("block_values", [1 << 21, 700])
-def test_links_and_components_equal_all_pairs(spark, block_values):
+def test_links_and_components_equal_all_pairs(spark, limits):
+    block_values = 700 if limits == "tight" else 1 << 21
     random = np.random.default_rng(5)
     centres = random.normal(size=(12, 16))
     vectors = centres[random.integers(0, 12, 250)] + random.normal(0, 0.27, (250, 16))

@@ -82,8 +82,8 @@ def test_similarity_and_its_estimate(seed):
     assert np.array_equal(near_duplicates.prob_min_hash([weighted(x)], 4096)[0], first)
 
 
-@pytest.mark.parametrize("block_bytes", [4 << 20, 40_000])
-def test_classes_equal_brute_force(spark, texts, block_bytes):
+def test_classes_equal_brute_force(spark, texts, limits):
+    block_bytes = 40_000 if limits == "tight" else 4 << 20
     corpus = texts | hard_corpus()
     docs = frame(spark, corpus.items(), "doc_id long, text string")
     found = near_duplicates.near_duplicate_classes(docs, block_bytes=block_bytes).collect()
@@ -91,7 +91,7 @@ def test_classes_equal_brute_force(spark, texts, block_bytes):
     assert sorted(found) == sorted((key, label, key == label) for key, label in expected.items())
 
 
-def test_dropping_keeps_all_columns_repeated_rows_and_rows_without_id(spark):
+def test_dropping_keeps_all_columns_repeated_rows_and_rows_without_id(spark, limits):
     rows = [(1, "a b", "x"), (1, "a b", "x"), (2, "A  B", "y"), (3, None, None), (4, " ", "z")]
     docs = frame(spark, [*rows, (None, "a b", "n")], "doc_id int, text string, kept string")
     kept = near_duplicates.drop_near_duplicates(docs).collect()

@@ -74,7 +74,7 @@ def test_files_are_sorted_bounded_and_listed(spark, folder):
     assert set(re.findall(rb"WARC-Refers-To: (\S+)", plain)) < set(record_ids)
 
 
-def test_another_partitioning_gives_the_same_bytes(spark, folder, tmp_path):
+def test_another_partitioning_gives_the_same_bytes(spark, folder, tmp_path, limits):
     pages = frame(spark, PAGES[::-1], SCHEMA).repartition(5)
     warc.write_warc(pages, f"{tmp_path}/again", 3, max_file_bytes=20_000)
     first, second = (
