@@ -49,7 +49,7 @@ def write_token_shards(
     table gives an empty manifest.
     """
     spark = docs.sparkSession
-    encoder = TextEncoder(spark, tokenizer_file)
+    encoder = TextEncoder(spark, tokenizer_file, memo_bits=21)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, np.ndarray]]:
         position = 0

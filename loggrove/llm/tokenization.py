@@ -24,7 +24,6 @@ BATCH_BYTES = 2 << 20
 ChunkEncoder = Callable[[list[str]], tuple[list[int], list[int]]]
 """Gives the ids of all the chunks of text in a list, and the number of ids of each."""
 
-_MEMO_BITS = 21
 _CELL_BYTES = 32
 _HASH_FACTORS = np.random.default_rng(0).integers(0, 1 << 64, _CELL_BYTES // 8, np.uint64) | 1
 _CHUNKS_PER_CALL = 128
@@ -38,14 +37,16 @@ class TextEncoder:
     chunks that this Python worker has not met are tokenized, and the rest are looked up. A
     tokenizer that does not split a probe text at those places is given whole texts instead.
 
-    Create it on the driver, which reads ``tokenizer_file``, and use it inside tasks.
+    Create it on the driver, which reads ``tokenizer_file``, and use it inside tasks. Each
+    worker's memo has 2 ** ``memo_bits`` slots of 64 bytes.
     """
 
-    def __init__(self, spark: SparkSession, tokenizer_file: str) -> None:
+    def __init__(self, spark: SparkSession, tokenizer_file: str, memo_bits: int = 20) -> None:
         tokenizer = Tokenizer.from_file(tokenizer_file)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self.n_ids = max(tokenizer.get_vocab().values()) + 1
+        self._memo_bits = memo_bits
         self._can_cut = _splits_at_chunk_starts(tokenizer)
         # A worker keeps a broadcast value between tasks, and with it the memo that it has filled.
         self._shared = spark.sparkContext.broadcast((tokenizer, {}))
@@ -90,9 +91,11 @@ class TextEncoder:
         """
         state = self._shared.value[1]
         if "memo" not in state:
-            state["memo"] = np.zeros((1 << _MEMO_BITS, 2 * _CELL_BYTES), "u1")
+            # Arrow may still hold what earlier jobs of this worker have freed.
+            pa.default_memory_pool().release_unused()
+            state["memo"] = np.zeros((1 << self._memo_bits, 2 * _CELL_BYTES), "u1")
         keys = _cells(chunks)
-        slots = (keys.view("u8") @ _HASH_FACTORS >> (64 - _MEMO_BITS)).astype(np.int64)
+        slots = (keys.view("u8") @ _HASH_FACTORS >> (64 - self._memo_bits)).astype(np.int64)
         entries = state["memo"].take(slots, axis=0)
         unknown = np.flatnonzero((entries[:, :_CELL_BYTES].view("u8") != keys.view("u8")).any(1))
 
