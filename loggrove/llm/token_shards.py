@@ -15,6 +15,7 @@ last.
 from __future__ import annotations
 
 import itertools
+import math
 import os
 import struct
 from collections.abc import Callable, Iterator, Sequence
@@ -23,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark import TaskContext
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -70,11 +72,16 @@ def write_token_shards(
             entry |= {"n_tokens": sum(map(len, ids)), "n_documents": len(doc_ids)}
             yield pa.RecordBatch.from_pylist([entry])
 
+    # The borders of the ranges come from the ids alone; repartitionByRange would read all texts.
+    docs = docs.select(F.col("doc_id").cast("long"), "text").where(F.col("doc_id").isNotNull())
+    n_ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shares = [number / n_ranges for number in range(1, n_ranges)]
+    borders = sorted(set(docs.approxQuantile("doc_id", shares, 0.1 / n_ranges) or [0.0]))
     schema = "file string, part long, start long, n_tokens long, n_documents long"
     (
-        docs.select(F.col("doc_id").cast("long"), "text")
-        .where(F.col("doc_id").isNotNull())
-        .repartitionByRange("doc_id")
+        Bucketizer(splits=[-math.inf, *borders, math.inf], inputCol="doc_id", outputCol="range")
+        .transform(docs)
+        .repartitionById(len(borders) + 1, F.col("range").cast("int"))
         .sortWithinPartitions("doc_id", "text")
         .mapInArrow(write_shards, schema)
         .write.parquet(f"{folder}/parts")
