@@ -6,7 +6,9 @@ unsigned 32-bit integers. That is what trainers map into memory, and Spark moves
 
 from __future__ import annotations
 
+import codecs
 import itertools
+import re
 from collections.abc import Callable
 
 import numpy as np
@@ -21,12 +23,20 @@ from loggrove.llm.tasks import pack_rows, unpack_rows
 ID_TYPE = "<u4"
 BATCH_BYTES = 2 << 20
 
+# The character for each byte in a byte-level vocabulary. Visible Latin-1 characters stand for
+# themselves, and the other bytes follow from U+0100 on.
+_HIDDEN = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+BYTE_ALPHABET = "".join(chr(0x100 + _HIDDEN.index(b) if b in _HIDDEN else b) for b in range(256))
+_SPACE = BYTE_ALPHABET[ord(" ")]
+
 ChunkEncoder = Callable[[list[str]], tuple[list[int], list[int]]]
 """Gives the ids of all the chunks of text in a list, and the number of ids of each."""
 
 _CELL_BYTES = 32
 _HASH_FACTORS = np.random.default_rng(0).integers(0, 1 << 64, _CELL_BYTES // 8, np.uint64) | 1
 _CHUNKS_PER_CALL = 128
+_PLAIN_WORDS = re.compile("(?: [A-Za-zÀ-ÖØ-öø-ɏЀ-ҁ]+)+")
+_WORD_PROBE = " a McÉtoile ß Łódź Да"
 _PROBE = "It's A. b,c d.\nE\n\n f  1 22, é. (g) h..i\t j!\nk-l m#n o'p"
 
 
@@ -48,6 +58,7 @@ class TextEncoder:
         self.n_ids = max(tokenizer.get_vocab().values()) + 1
         self._memo_bits = memo_bits
         self._can_cut = _splits_at_chunk_starts(tokenizer)
+        self._word_prefix = _word_prefix(tokenizer) if self._can_cut else None
         # A worker keeps a broadcast value between tasks, and with it the memo that it has filled.
         self._shared = spark.sparkContext.broadcast((tokenizer, {}))
 
@@ -100,7 +111,7 @@ class TextEncoder:
         unknown = np.flatnonzero((entries[:, :_CELL_BYTES].view("u8") != keys.view("u8")).any(1))
 
         # Plain words go together, since a batch of only such words is quicker to tokenize.
-        is_word = pc.match_substring_regex(chunks.take(unknown), r"^ \pL+$")
+        is_word = pc.match_substring_regex(chunks.take(unknown), f"^{_PLAIN_WORDS.pattern}$")
         unknown = unknown[pc.sort_indices(is_word).to_numpy()]
         ids, lengths = [], [0]
         texts = chunks.take(unknown).to_numpy(zero_copy_only=False).tolist()
@@ -123,15 +134,17 @@ class TextEncoder:
         return pa.concat_arrays([found, new]).take(sources)
 
     def _encode_chunks(self, chunks: list[str]) -> tuple[list[int], list[int]]:
-        owners = []
-        if self._can_cut and all(chunk[0] == " " and chunk[1:].isalpha() for chunk in chunks):
-            encoding = self.tokenizer.encode("".join(chunks), add_special_tokens=False)
-            owners = encoding.word_ids
-        if owners[-1:] != [len(chunks) - 1]:
-            encoding = self.tokenizer.encode(chunks, is_pretokenized=True, add_special_tokens=False)
-            owners = encoding.word_ids
-        lengths = np.bincount(np.fromiter(owners, np.int64, len(owners)), minlength=len(chunks))
-        return encoding.ids, lengths.tolist()
+        tokenizer, text = self.tokenizer, "".join(chunks)
+        if self._word_prefix is not None and _PLAIN_WORDS.fullmatch(text):
+            # Plain words need no splitting, which costs as much as merging them.
+            words = _spelled_words(tokenizer, text, self._word_prefix)
+            if len(words) == len(chunks) and all(chunk[0] == " " for chunk in chunks):
+                tokens = list(map(tokenizer.model.tokenize, words))
+                return [token.id for word in tokens for token in word], list(map(len, tokens))
+
+        encoding = tokenizer.encode(chunks, is_pretokenized=True, add_special_tokens=False)
+        owners = np.array(encoding.word_ids, np.int64)
+        return encoding.ids, np.bincount(owners, minlength=len(chunks)).tolist()
 
 
 def _cells(rows: pa.Array) -> np.ndarray:
@@ -160,19 +173,42 @@ def _chunk_starts(data: np.ndarray) -> np.ndarray:
     return is_start
 
 
+def _library_words(tokenizer: Tokenizer, text: str) -> list[str]:
+    """The words of a text as the library hands them to its model."""
+    text = text if tokenizer.normalizer is None else tokenizer.normalizer.normalize_str(text)
+    return [word for word, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+
+def _spelled_words(tokenizer: Tokenizer, text: str, prefix: str) -> list[str]:
+    """Plain words in the byte alphabet, or nothing if normalising leaves them less than plain."""
+    text = text if tokenizer.normalizer is None else tokenizer.normalizer.normalize_str(text)
+    if not _PLAIN_WORDS.fullmatch(text):
+        return []
+    spelled, _ = codecs.charmap_decode(text.encode(), "strict", BYTE_ALPHABET)
+    return [prefix + word for word in spelled.split(_SPACE)[1:]]
+
+
 def _splits_at_chunk_starts(tokenizer: Tokenizer) -> bool:
     def chunks(text: str) -> list[str]:
         data = text.encode()
         cuts = np.flatnonzero(_chunk_starts(np.frombuffer(data, "u1")))
         return [data[start:stop].decode() for start, stop in itertools.pairwise([0, *cuts, None])]
 
-    def words(text: str) -> list[str]:
-        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
-        return [word for word, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+    added = tokenizer.get_added_tokens_decoder().values()
+    if tokenizer.pre_tokenizer is None or any(
+        len(chunks(token.content)) > 1 or token.rstrip or token.single_word for token in added
+    ):
+        return False
+    apart = [word for chunk in chunks(_PROBE) for word in _library_words(tokenizer, chunk)]
+    return apart == _library_words(tokenizer, _PROBE)
+
 
+def _word_prefix(tokenizer: Tokenizer) -> str | None:
+    """What a byte-level tokenizer makes of the space before a plain word; None if it does more."""
     added = tokenizer.get_added_tokens_decoder().values()
-    return (
-        tokenizer.pre_tokenizer is not None
-        and all(len(chunks(t.content)) == 1 and not (t.rstrip or t.single_word) for t in added)
-        and words(_PROBE) == [word for chunk in chunks(_PROBE) for word in words(chunk)]
-    )
+    if not any(token.content.strip().isalpha() for token in added):
+        for prefix in ("", _SPACE):
+            spelled = _spelled_words(tokenizer, _WORD_PROBE, prefix)
+            if spelled == _library_words(tokenizer, _WORD_PROBE):
+                return prefix
+    return None

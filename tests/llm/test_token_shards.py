@@ -87,6 +87,7 @@ def test_cutting_and_remembering_words_changes_no_id(request, spark, vocabulary)
     pieces = [*"abes'.,-!#<|>12  \n\t\r\x00é×Σ漢🙂\u0301\x85\xa0\u2003\u3000", "'ll", "<|endoftext|>"]
     chance = random.Random(1)
     texts = ["".join(chance.choices(pieces, k=chance.randrange(40))) for _ in range(5000)]
+    texts += [" ".join("".join(chance.choices("abEéßŁДǅ", k=6)) for _ in range(2000)) + " İa"]
     encoder = TextEncoder(spark, request.getfixturevalue(vocabulary))
     expected = [encoder.tokenizer.encode(text).ids for text in texts]
     for _ in range(2):
