@@ -28,9 +28,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from loggrove.llm.tasks import bounded_batches
-from loggrove.llm.tokenization import BATCH_BYTES, TextEncoder
+from loggrove.llm.tokenization import BATCH_BYTES, BYTE_ALPHABET, TextEncoder
 
 _NEVER = np.iinfo(np.int64).max
+_SHORT_WORD = 64
 
 
 def encode_texts(docs: DataFrame, tokenizer_file: str, with_decoded: bool = False) -> DataFrame:
@@ -42,7 +43,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, with_decoded: bool = Fals
     columns are ignored. A word of n bytes takes at most n log n steps, however long it is.
     """
     model = BytePairModel(json.loads(Path(tokenizer_file).read_text(encoding="utf-8")))
-    encoder = TextEncoder(docs.sparkSession, tokenizer_file)
+    encoder = TextEncoder(docs.sparkSession, tokenizer_file, memo_bits=21)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches, "text", BATCH_BYTES):
@@ -105,7 +106,8 @@ class BytePairModel:
             t.removesuffix(suffix): id_ for t, id_ in vocab.items() if t.endswith(suffix)
         }
         self._longest = max(map(len, vocab))
-        if not _byte_alphabet().keys() <= self._inner.keys() & self._final.keys():
+        self._prefixes = {token[:n] for token in self._inner for n in range(2, len(token) + 1)}
+        if not set(BYTE_ALPHABET) <= self._inner.keys() & self._final.keys():
             raise ValueError("Only byte-level vocabularies are supported")
 
         self._added = {token["content"]: token["id"] for token in spec["added_tokens"]}
@@ -116,12 +118,10 @@ class BytePairModel:
         self._spellings = self._spell([tokens.get(id_, "") for id_ in range(self.n_ids)])
 
         pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
-        self._merges = {
-            vocab[left] * self.n_ids + vocab[right]: (rank, vocab[left + right])
-            for rank, (left, right) in enumerate(pairs)
-        }
-        table = np.array([(key, *merge) for key, merge in sorted(self._merges.items())], np.int64)
-        keys, ranks, merged = table.reshape(-1, 3).T
+        self._ranks = {vocab[a] * self.n_ids + vocab[b]: rank for rank, (a, b) in enumerate(pairs)}
+        self._merged = [vocab[a + b] for a, b in pairs]
+        keys, ranks = np.array(sorted(self._ranks.items()), np.int64).reshape(-1, 2).T
+        merged = np.array(self._merged, np.int64)[ranks]
         self._pair_keys, self._pair_ranks = np.append(keys, _NEVER), np.append(ranks, _NEVER)
 
         # Each token's last merge: its rank, which is -1 for single bytes, and its two halves.
@@ -160,14 +160,17 @@ class BytePairModel:
 
     def propose(self, word: str) -> list[int]:
         """Take the longest token that matches, again and again."""
-        ids, start, length = [], 0, len(word)
-        while length - start > self._longest or word[start:] not in self._final:
-            stop = min(start + self._longest, length - 1)
-            while stop > start + 1 and word[start:stop] not in self._inner:
+        ids, start, last = [], 0, len(word) - 1
+        while last - start >= self._longest or word[start:] not in self._final:
+            stop = start + 1
+            while stop < last and word[start : stop + 1] in self._prefixes:
+                stop += 1
+            while (id_ := self._inner.get(word[start:stop])) is None:
                 stop -= 1
-            ids.append(self._inner[word[start:stop]])
+            ids.append(id_)
             start = stop
-        return [*ids, self._final[word[start:]]]
+        ids.append(self._final[word[start:]])
+        return ids
 
     def verify(self, proposals: list[list[int]]) -> np.ndarray:
         """Whether each proposal is certain to be what merging gives."""
@@ -181,26 +184,19 @@ class BytePairModel:
     def merge(self, word: str) -> list[int]:
         """Apply the merges one by one, the lowest rank first and the leftmost among equals."""
         ids = [*map(self._inner.__getitem__, word[:-1]), self._final[word[-1]]]
-        previous, following = list(range(-1, len(ids))), list(range(1, len(ids) + 1))
-        queue: list[tuple[int, int, int, int, int]] = []
-
-        def offer(left: int) -> None:
-            if left >= 0 and (right := following[left]) < len(ids):
-                if merge := self._merges.get(ids[left] * self.n_ids + ids[right]):
-                    heapq.heappush(queue, (merge[0], left, ids[left], ids[right], merge[1]))
-
-        for position in range(len(ids) - 1):
-            offer(position)
-        while queue:
-            _, left, left_id, right_id, merged = heapq.heappop(queue)
-            right = following[left]
-            if ids[left] == left_id and right < len(ids) and ids[right] == right_id:
-                ids[left], ids[right] = merged, None
-                following[left] = following[right]
-                previous[following[right]] = left
-                offer(previous[left])
-                offer(left)
-        return [id_ for id_ in ids if id_ is not None]
+        n_ids, rank_of, merged = self.n_ids, self._ranks.get, self._merged
+        ranks = [rank_of(left * n_ids + right, _NEVER) for left, right in itertools.pairwise(ids)]
+        if len(ids) > _SHORT_WORD:
+            return self._merge_with_queue(ids, ranks)
+        while ranks and (rank := min(ranks)) < _NEVER:
+            at = ranks.index(rank)
+            ids[at] = id_ = merged[rank]
+            del ids[at + 1], ranks[at]
+            if at:
+                ranks[at - 1] = rank_of(ids[at - 1] * n_ids + id_, _NEVER)
+            if at < len(ranks):
+                ranks[at] = rank_of(id_ * n_ids + ids[at + 1], _NEVER)
+        return ids
 
     def decode(self, rows: pa.ListArray) -> pa.StringArray:
         """The text of each list of ids. Without a decoder, that is its tokens joined by spaces."""
@@ -210,6 +206,24 @@ class BytePairModel:
         joined = pc.binary_join(spelled, b"").to_pylist()
         return pa.array([data.decode(errors="replace") for data in joined], pa.string())
 
+    def _merge_with_queue(self, ids: list[int], ranks: list[int]) -> list[int]:
+        """The same merges on a linked list, where searching for each would take quadratic time."""
+        previous, following = list(range(-1, len(ids))), list(range(1, len(ids) + 1))
+        queue = sorted(zip(ranks, itertools.count()))
+        ranks.append(_NEVER)
+        while queue and queue[0][0] < _NEVER:
+            rank, left = heapq.heappop(queue)
+            if ranks[left] != rank:
+                continue
+            right = following[left]
+            ids[left], ids[right], ranks[left], ranks[right] = self._merged[rank], None, None, None
+            following[left], previous[following[right]] = following[right], left
+            for at in (previous[left], left):
+                if at >= 0 and following[at] < len(ids):
+                    ranks[at] = self._ranks.get(ids[at] * self.n_ids + ids[following[at]], _NEVER)
+                    heapq.heappush(queue, (ranks[at], at))
+        return [id_ for id_ in ids if id_ is not None]
+
     def _compatible(self, left: np.ndarray, right: np.ndarray, limit: np.ndarray) -> np.ndarray:
         """Whether nothing merges across the border of each pair, at a rank below ``limit``.
 
@@ -239,26 +253,16 @@ class BytePairModel:
         can_form = in_order & self._compatible(self._left, self._right, self._birth)
         reachable = np.zeros(self.n_ids, bool)
         for symbols in (self._inner, self._final):
-            reachable[[symbols[char] for char in _byte_alphabet()]] = True
+            reachable[[symbols[char] for char in BYTE_ALPHABET]] = True
         while (new := can_form & reachable[self._left] & reachable[self._right] & ~reachable).any():
             reachable |= new
         return reachable
 
     def _spell(self, tokens: list[str]) -> pa.BinaryArray:
         """The bytes that each token adds to a decoded text."""
-        alphabet = _byte_alphabet() if self._decoder else {}
+        alphabet = dict(zip(BYTE_ALPHABET, range(256))) if self._decoder else {}
         spellings = [
             bytes(map(alphabet.get, token)) if alphabet.keys() >= set(token) else token.encode()
             for token in tokens
         ]
         return pa.array(spellings, pa.binary())
-
-
-def _byte_alphabet() -> dict[str, int]:
-    """The byte behind each character of a byte-level vocabulary.
-
-    Visible Latin-1 characters stand for themselves, and the other bytes follow from U+0100 on.
-    """
-    hidden = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
-    visible = {chr(byte): byte for byte in range(256) if byte not in hidden}
-    return visible | {chr(0x100 + number): byte for number, byte in enumerate(hidden)}

@@ -59,6 +59,7 @@ def test_random_merge_tables(seed):
     tokenizer = Tokenizer(models.BPE({token: id_ for id_, token in enumerate(vocab)}, merges))
 
     words = ["".join(word) for n in range(1, 10) for word in itertools.product("ab", repeat=n)]
+    words += ["".join(chance.choices("ab", k=200)) for _ in range(20)]
     encoded = bpe.BytePairModel(json.loads(tokenizer.to_str())).encode_words(words)
     assert encoded == [tokenizer.encode(word).ids for word in words]
 
