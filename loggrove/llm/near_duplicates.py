@@ -164,7 +164,8 @@ def near_duplicate_classes(
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """The rows of each class's first document, and any rows without an id, with all columns."""
-    dropped = near_duplicate_classes(docs, threshold).where(~F.col("kept")).select("doc_id")
+    dropped = near_duplicate_classes(docs, threshold).where(~F.col("kept"))
+    dropped = dropped.select(F.col("doc_id").cast(docs.schema["doc_id"].dataType))
     return lookup_join(docs, dropped, ["doc_id"], "left_anti")
 
 
