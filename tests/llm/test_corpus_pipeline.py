@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 from collections import defaultdict
 
 import numpy as np
@@ -22,13 +23,14 @@ def test_junk_and_copies_go_and_identifiers_are_redacted(spark, word_bpe_file, t
     words = " ".join(doc["text"] for doc in labelled if doc["quality"]).split()
     words = [word for word in words if word.rstrip(".,").isalpha()]
     first, second = " ".join(words[0:3000:7]), " ".join(words[1:3000:7])
+    chance = random.Random(0)
     # Made up for the test, the address included.
     planted = {
         9001: first,
         9002: first,
         9003: f"{first} and so on",
         9004: f"{second} jane [at] example [dot] com",
-        9005: " ".join(f"{word}###" for word in words[2:3000:7]),
+        9005: " ".join(word + 3 * chance.choice("#$%&*") for word in words[2:3000:7]),
         9006: None,
     }
     rows = [{"doc_id": doc_id, "text": text} for doc_id, text in planted.items()]
