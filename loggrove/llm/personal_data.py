@@ -50,9 +50,8 @@ _DIGIT_NAMES = (
 _DIGITS = [dict(zip(names.split(), string.digits)) for names in _DIGIT_NAMES]
 _DIGIT_WORD = rf"\b(?:{'|'.join(' '.join(_DIGIT_NAMES).split())})\b"
 _DIGIT_GAP = r"[ ().-]{1,3}"
-_NUMBER = re.compile(
-    rf"(\bplus |\+ ?)?((?:{_DIGIT_WORD}|[0-9]+)(?:{_DIGIT_GAP}(?:{_DIGIT_WORD}|[0-9]+))*+)", re.I
-)
+_DIGIT = f"(?:{_DIGIT_WORD}|[0-9]+)"
+_NUMBER = re.compile(rf"(?<![a-z])(plus |\+ ?|)({_DIGIT}(?:{_DIGIT_GAP}{_DIGIT})*+)")
 _WHOLE_NUMBER = re.compile(r"[0-9](?<![0-9]{2})(?:[0-9]{15,18}|[0-9]{0,2}(?:\.[0-9]{1,3}){3})\b")
 _SPACED_WORD = re.compile(r"[ -]*([^\W\d]+)[ -]*")
 
@@ -262,17 +261,19 @@ def _restore_digits(text: str) -> Iterator[Edit]:
 
     A single such word at either end of a number is left alone, as in "555-0100 one more time".
     """
+    # The dotted capital I is the one letter whose lower case is longer, and would shift offsets.
+    text = text.replace("İ", "I").lower()
     for number in _NUMBER.finditer(text):
-        if number[1] not in (None, "+"):
+        if number[1] not in ("", "+"):
             yield *number.span(1), "+"
         words = list(_SPACED_WORD.finditer(text, *number.span(2)))
-        digits = max(_DIGITS, key=lambda names: sum(word[1].lower() in names for word in words))
-        words = [word for word in words if word[1].lower() in digits]
+        digits = max(_DIGITS, key=lambda names: sum(word[1] in names for word in words))
+        words = [word for word in words if word[1] in digits]
         if len(words) == 1 and set(words[0].span()) & set(number.span(2)):
             continue
         for word in words:
             yield word.start(), word.start(1), ""
-            yield *word.span(1), digits[word[1].lower()]
+            yield *word.span(1), digits[word[1]]
             yield word.end(1), word.end(), ""
 
 

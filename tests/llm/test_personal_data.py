@@ -93,6 +93,7 @@ def test_disguises_map_back_to_their_characters(kind, disguise):
     [
         "Look at example.com, or meet at noon. At this point in time we are at the dot com.",
         "One two three, nine lives, version 2.0 and chapter 3.1.4² (at last).",
+        "Order 123456789 came on 2025-03-03.",
         "Привет, как дела? Всё хорошо.",
     ],
 )
