@@ -18,12 +18,16 @@ from loggrove.llm.personal_data import redacted
 from loggrove.llm.quality import KEEP_SCORE, fit_classifier, is_held_out
 from loggrove.session import scratch_folder
 
+# Spark's default batches of whole documents would take hundreds of megabytes outside the heap.
+ARROW_BATCH_BYTES = 8 << 20
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier, learned from the labelled corpus, rejects.
 
     A null or empty text scores like a typical one. Without labels every document stays.
     """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
     corpus = spark.read.parquet(f"{sf_dir}/documents.parquet")
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(~is_held_out(F.col("doc_id")))
     return docs.where(fit_classifier(corpus, labels).score("text") >= KEEP_SCORE)
@@ -31,11 +35,13 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def keep_first_of_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of near copies. Null and empty texts are one group."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
     return drop_near_duplicates(docs, threshold=0.8)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace identifiers by markers and recount the characters. Null texts stay null."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
     return docs.withColumn("text", redacted("text")).withColumn(
         "n_chars", F.length("text").cast("long")
     )
@@ -43,6 +49,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place all token ids in sequences of 4,096. A null or empty text gives only the end id."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
     tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     pieces = pack_documents(docs, tokenizer_file, end_id=2, window=4096)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
