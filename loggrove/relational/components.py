@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from loggrove.session import scratch_folder
 
+_EDGES_PER_FILE = 1_000_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """A ``component`` for each ``vertex`` on an edge (``a``, ``b``) between different vertices.
@@ -35,8 +37,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
             roots = edges.select(b.alias("a"), b).distinct()
             return edges.select(a, b).union(roots).toDF("vertex", "component")
 
+        n_files = 1 + edges.count() // _EDGES_PER_FILE
         parents = edges.groupBy(a.alias("vertex")).agg(F.min(b).alias("parent"))
-        parents.write.parquet(f"{folder}/parents-{step}")
+        parents.coalesce(n_files).write.parquet(f"{folder}/parents-{step}")
         parents = spark.read.schema(parents.schema).parquet(f"{folder}/parents-{step}")
 
         new_a = F.when(b == F.col("parent_of_a"), a).otherwise(F.col("parent_of_a"))
@@ -52,4 +55,5 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .where(a != b)
             .groupBy("a", "b")
             .agg(F.max("has_moved").alias("has_moved"))
+            .coalesce(n_files)
         )
