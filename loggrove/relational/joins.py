@@ -44,7 +44,7 @@ def lookup_join(
     """Join many, possibly skewed ``rows`` to a ``table`` that has few rows per key.
 
     The table is measured. If it is small it is broadcast and ``rows`` are not shuffled at all;
-    otherwise hot keys are salted.
+    otherwise hot keys are salted. Keys are hashed for that, so their types must be the same.
     """
     table = materialize(table)
     if table.agg(total_bytes(table)).first()[0] <= BROADCAST_BYTES.of(rows.sparkSession):
