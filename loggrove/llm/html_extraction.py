@@ -2,8 +2,8 @@
 
 Pages of one host are filled into the same template. Aligning their trees shows what that is:
 
-1. ``build_templates`` merges a few pages of each host into one tree, by simple tree matching (Yang,
-   1991). This tree only names the *slots*; nothing is decided from these few pages.
+1. ``parse_pages`` reads each page's tree, and ``build_templates`` merges all distinct *shapes* of a
+   host's trees into one, by simple tree matching (Yang, 1991). That tree names the *slots*.
 2. ``align_pages`` matches every page with that tree, which gives each block of text its slot.
 3. ``induce_wrappers`` counts over all pages. A text that a box holds in the same slot on nearly all
    pages is a *constant* of the template. Each page votes for the box with the most varying prose,
@@ -17,17 +17,18 @@ single page are served too.
 
 from __future__ import annotations
 
-import itertools
+import bisect
 import json
+import math
 import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from loggrove.llm.html_pages import BOXES, Element, Page
 from loggrove.llm.tasks import bounded_batches
@@ -36,27 +37,32 @@ from loggrove.session import scratch_folder
 
 _HOST = r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
 _BATCH_BYTES = 2 << 20
+_MERGE_FAN_IN = 16
 _MAX_LAYOUT_REPEATS = 6
 _MAX_LABELS = 64
 _HEADLINE_BONUS = 4
 _RAREST_LAYOUT = 0.001
 
+_NODES = pa.list_(pa.struct({"number": pa.int32(), "path": pa.int64(), "node": pa.string()}))
 _RANGE = pa.struct({"first": pa.int32(), "stop": pa.int32()})
-_WEIGHTS = pa.list_(pa.struct({"key": pa.int64(), "weight": pa.int64()}))
+_BLOCK = {"node": pa.int32(), "digest": pa.int64()}
 _CONTAINER = {
-    "slot": pa.int64(),
+    "node": pa.int32(),
+    "family": pa.int32(),
     "has_headline": pa.bool_(),
     "inside": _RANGE,
     "article": _RANGE,
-    "blocks": _WEIGHTS,
+    "blocks": pa.list_(pa.struct(_BLOCK | {"weight": pa.int64()})),
 }
-_ALIGNED_SCHEMA = pa.schema(
+_PARSED_SCHEMA = pa.schema(
     {
         "page_id": pa.int64(),
         "url": pa.string(),
         "host": pa.string(),
+        "shape": pa.int64(),
+        "tree": pa.string(),
         "texts": pa.list_(pa.string()),
-        "keys": pa.list_(pa.int64()),
+        "blocks": pa.list_(pa.struct(_BLOCK)),
         "containers": pa.list_(pa.struct(_CONTAINER)),
     }
 )
@@ -72,9 +78,10 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     columns are ignored. An empty table gives no rows.
     """
     spark = pages.sparkSession
-    folder = scratch_folder(spark, "aligned-pages")
-    align_pages(pages, build_templates(pages)).write.parquet(folder, compression="zstd")
-    aligned = spark.read.parquet(folder)
+    folder = scratch_folder(spark, "parsed-pages")
+    parse_pages(pages).write.parquet(folder, compression="zstd")
+    parsed = spark.read.parquet(folder)
+    aligned = align_pages(parsed, build_templates(parsed))
     return apply_wrappers(aligned, induce_wrappers(aligned))
 
 
@@ -83,67 +90,127 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_main_text(spark.read.parquet(f"{data_dir}/pages.parquet"))
 
 
-def build_templates(pages: DataFrame, n_seeds: int = 8) -> DataFrame:
-    """Each ``host``'s ``template``: the merged tree of ``n_seeds`` of its pages, as JSON."""
+def parse_pages(pages: DataFrame) -> DataFrame:
+    """Each page's ``tree``, its ``shape``, its ``blocks`` and their ``texts``, and ``containers``.
 
-    @F.arrow_udf("string")
-    def merged_tree(hosts: pa.Array) -> pa.Array:
-        templates = []
-        for seeds in hosts:
-            template = {"label": "body", "text": 0, "children": []}
-            for html in seeds.as_py():
-                tree = _fold([Page(html).root], "body")
-                _merge(template, tree, match_trees(tree, template)[1])
-            templates.append(json.dumps(template, separators=(",", ":")))
-        return pa.array(templates, pa.string())
-
-    pages = pages.select(
-        "page_id", F.lower(F.regexp_extract("url", _HOST, 1)).alias("host"), "html"
-    )
-    shuffled = Window.partitionBy("host").orderBy(F.xxhash64("page_id"))
-    seed_ids = (
-        pages.where(F.col("host") != "")
-        .select("host", "page_id", F.row_number().over(shuffled).alias("rank"))
-        .where(F.col("rank") <= n_seeds)
-        .drop("rank")
-    )
-    return (
-        lookup_join(pages.dropna(), seed_ids, ["host", "page_id"], "left_semi")
-        .groupBy("host")
-        .agg(F.sort_array(F.collect_set("html")).alias("seeds"))
-        .select("host", merged_tree("seeds").alias("template"))
-    )
-
-
-def align_pages(pages: DataFrame, templates: DataFrame) -> DataFrame:
-    """Each page's blocks as ``texts``, their ``keys`` (slot and text), and its ``containers``.
-
-    A container is a box of the page. It has a slot, the range of blocks inside it, the range that
-    choosing it as the article would return, and the weight of each block that it holds directly.
+    The shape is a hash of the tree without its texts. A container is a box of the page. It has a
+    node in the tree, a family that it shares with its like siblings, the range of blocks inside it,
+    the range that choosing it would return, and the weight of each block that it holds directly.
     """
 
-    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches, "html", _BATCH_BYTES):
-            rows = batch.to_pylist()
-            trees = {text: json.loads(text) for text in {row["template"] for row in rows} if text}
-            aligned = [row | _align(Page(row["html"]), trees.get(row["template"])) for row in rows]
-            yield pa.RecordBatch.from_pylist(aligned, _ALIGNED_SCHEMA)
+            rows = [row | _outline(Page(row["html"])) for row in batch.to_pylist()]
+            yield pa.RecordBatch.from_pylist(rows, _PARSED_SCHEMA)
 
-    pages = pages.select(
+    return pages.select(
         F.col("page_id").cast("long"),
         "url",
         F.lower(F.regexp_extract("url", _HOST, 1)).alias("host"),
         F.coalesce("html", F.lit("")).alias("html"),
+    ).mapInArrow(parse, from_arrow_schema(_PARSED_SCHEMA))
+
+
+def build_templates(parsed: DataFrame) -> DataFrame:
+    """The ``template`` of each ``host`` and ``shape``, as JSON.
+
+    One page of every shape is merged into the host's tree. Nodes match only if they have the same
+    path of labels from the root, so a shape's template is the part of that tree on its own paths.
+    Its pages align as they would with the whole tree, without each carrying all the host's labels.
+    """
+
+    @F.arrow_udf("string")
+    def merged_tree(groups: pa.Array) -> pa.Array:
+        merged = []
+        for trees in groups:
+            template, *others = map(_from_json, sorted(trees.as_py(), key=len, reverse=True))
+            for tree in others:
+                _merge(template, tree)
+            merged.append(json.dumps(_flatten(template), separators=(",", ":")))
+        return pa.array(merged, pa.string())
+
+    @F.arrow_udf(from_arrow_type(_NODES))
+    def nodes_with_paths(trees: pa.Array) -> pa.Array:
+        rows = []
+        for tree in trees:
+            nodes, paths = json.loads(tree.as_py()), {None: 0}
+            for number, parent, label, _ in nodes:
+                paths[number] = xxhash.xxh3_64_intdigest(label.encode(), paths[parent]) >> 1
+            rows.append([(node[0], paths[node[0]], json.dumps(node)) for node in nodes])
+        return pa.array(rows, _NODES)
+
+    spark = parsed.sparkSession
+    folder = scratch_folder(spark, "page-shapes")
+    (
+        parsed.where(F.col("host") != "")
+        .groupBy("host", "shape")
+        .agg(F.min("tree").alias("tree"))
+        .write.parquet(folder, compression="zstd")
     )
-    return lookup_join(pages, templates, ["host"], "left").mapInArrow(
-        align, from_arrow_schema(_ALIGNED_SCHEMA)
+    shapes = spark.read.parquet(folder)
+
+    # A host's shapes are dealt into parts, and each round merges a few neighbouring parts into one.
+    hosts = shapes.groupBy("host").agg(F.count("*").alias("n_shapes"))
+    n_parts = hosts.agg(F.max("n_shapes")).first()[0] or 0
+    trees = lookup_join(shapes, hosts, ["host"]).withColumn("part", F.pmod("shape", "n_shapes"))
+    while n_parts > 1:
+        trees = (
+            trees.withColumn("part", F.floor(F.col("part") / _MERGE_FAN_IN))
+            .groupBy("host", "part")
+            .agg(F.sort_array(F.collect_list("tree")).alias("trees"))
+            .select("host", "part", merged_tree("trees").alias("tree"))
+        )
+        n_parts = math.ceil(n_parts / _MERGE_FAN_IN)
+
+    nodes = trees.select("host", F.inline(nodes_with_paths("tree")))
+    own_paths = F.array_distinct(nodes_with_paths("tree")["path"])
+    paths = shapes.select("host", "shape", F.explode(own_paths).alias("path"))
+    in_order = F.sort_array(F.collect_list(F.struct("number", "node")))["node"]
+    return (
+        lookup_join(paths, nodes, ["host", "path"])
+        .groupBy("host", "shape")
+        .agg(F.format_string("[%s]", F.array_join(in_order, ",")).alias("template"))
+    )
+
+
+def align_pages(parsed: DataFrame, templates: DataFrame) -> DataFrame:
+    """Each page's ``texts``, their ``keys`` (slot and text), and its ``containers`` with slots."""
+
+    @F.arrow_udf("array<long>")
+    def node_slots(trees: pa.Array, templates: pa.Array) -> pa.Array:
+        slots = []
+        for tree, template in zip(trees, templates):
+            known = _from_json(template.as_py()) if template.is_valid else None
+            slots.append(_slots(_from_json(tree.as_py()), known))
+        return pa.array(slots, pa.list_(pa.int64()))
+
+    def key(block: Column) -> Column:
+        return F.xxhash64(F.get("slots", block["node"]), block["digest"])
+
+    def weighted_key(block: Column) -> Column:
+        return F.struct(key(block).alias("key"), block["weight"].alias("weight"))
+
+    def container(box: Column) -> Column:
+        return F.struct(
+            F.get("slots", box["node"]).alias("slot"),
+            *(box[name].alias(name) for name in ("family", "has_headline", "inside", "article")),
+            F.transform(box["blocks"], weighted_key).alias("blocks"),
+        )
+
+    return (
+        lookup_join(parsed, templates, ["host", "shape"], "left")
+        # Exploding one value keeps Spark from computing it again for every use.
+        .withColumn("slots", F.explode(F.array(node_slots("tree", "template"))))
+        .withColumn("keys", F.transform("blocks", key))
+        .withColumn("containers", F.transform("containers", container))
+        .select("page_id", "url", "host", "texts", "keys", "containers")
     )
 
 
 def induce_wrappers(
     aligned: DataFrame, constant_share: float = 0.8, min_pages: int = 3
 ) -> DataFrame:
-    """The ``constants`` and ``side_slots`` of each ``host`` with at least ``min_pages`` pages.
+    """Each ``host``'s ``known_slots`` on ``min_pages`` pages, ``side_slots`` and ``constants``.
 
     A constant is on at least ``constant_share`` of the pages that have its box. A side slot loses
     on most of its pages, and is not the host's favourite. Only boxes on a thousandth of the pages
@@ -159,7 +226,14 @@ def induce_wrappers(
         .write.parquet(f"{folder}/pages")
     )
     outlines = spark.read.parquet(f"{folder}/pages")
-    boxes = outlines.select("host", F.inline("containers"))
+
+    def slot_keys(box: Column) -> Column:
+        slot = box["slot"].alias("slot")
+        return F.transform(box["blocks"], lambda block: F.struct(slot, block["key"].alias("key")))
+
+    # A long row of like boxes shares one slot, which counts once a page, as it can win only once.
+    boxes = outlines.select("host", F.explode(F.array_distinct("containers.slot")).alias("slot"))
+    page_keys = F.array_distinct(F.flatten(F.transform("containers", slot_keys)))
 
     n_pages = F.col("n_pages")
     hosts = outlines.groupBy("host").agg(F.count("*").alias("n_host_pages"))
@@ -172,7 +246,7 @@ def induce_wrappers(
     slots = spark.read.parquet(f"{folder}/slots")
 
     repeated = (
-        boxes.select("host", "slot", F.explode(F.array_distinct("blocks.key")).alias("key"))
+        outlines.select("host", F.inline(page_keys))
         .groupBy("host", "slot", "key")
         .agg(F.count("*").alias("n_repeats"))
         .where(F.col("n_repeats") >= min_pages)
@@ -198,17 +272,28 @@ def induce_wrappers(
     return (
         slots.join(wins, ["host", "slot"], "left")
         .groupBy("host")
-        .agg(side_slots.alias("side_slots"))
+        .agg(side_slots.alias("side_slots"), F.collect_list("slot").alias("known_slots"))
         .join(constants, "host", "left")
     )
 
 
 def apply_wrappers(aligned: DataFrame, wrappers: DataFrame) -> DataFrame:
-    """The main text of aligned pages. The wrappers may come from earlier pages of their hosts."""
+    """The main text of aligned pages. The wrappers may come from earlier pages of their hosts.
+
+    A box in a slot too rare to be judged, such as the last of many comments, gives way to a known
+    article box if it has a like sibling in a side slot.
+    """
 
     def is_side(box: Column) -> Column:
         return F.array_contains("side_slots", box["slot"])
 
+    def is_known(box: Column) -> Column:
+        return F.array_contains("known_slots", box["slot"])
+
+    def is_doubtful(box: Column) -> Column:
+        has_side_sibling = F.array_contains("side_families", box["family"])
+        return has_side_sibling & ~is_known(box) & ~box["has_headline"]
+
     def is_constant(index: Column) -> Column:
         return F.array_contains("constants", F.get("keys", index))
 
@@ -223,12 +308,20 @@ def apply_wrappers(aligned: DataFrame, wrappers: DataFrame) -> DataFrame:
         in_widget = F.exists("widgets", lambda box: covers(box["inside"], index))
         return covers(F.col("best.article"), index) & ~is_constant(index) & ~in_widget
 
-    # Exploding one value keeps Spark from computing it again for every block.
-    best = F.explode(F.array(_best_container(F.filter("containers", lambda box: ~is_side(box)))))
+    candidates = F.filter("containers", lambda box: ~is_side(box))
+    families = F.filter("containers", is_side)["family"]
+    side_families = F.when(F.exists(candidates, is_known), families).otherwise(F.array())
+    best = F.coalesce(
+        _best_container(F.filter(candidates, lambda box: ~is_doubtful(box))),
+        _best_container(candidates),
+    )
+    lists = ("constants", "side_slots", "known_slots")
     return (
         lookup_join(aligned, wrappers, ["host"], "left")
-        .withColumns({name: F.coalesce(name, F.array()) for name in ("constants", "side_slots")})
-        .withColumn("best", best)
+        .withColumns({name: F.coalesce(name, F.array()) for name in lists})
+        # Exploding one value keeps Spark from computing it again for every block.
+        .withColumn("side_families", F.explode(F.array(side_families)))
+        .withColumn("best", F.explode(F.array(best)))
         .withColumn("widgets", F.explode(F.array(F.filter("containers", is_widget))))
         .withColumn("text", F.concat_ws("\n\n", F.filter("texts", is_content)))
         .select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
@@ -253,79 +346,139 @@ def match_trees(a: dict, b: dict) -> tuple[int, tuple]:
     Returns its score, and a triple for each matched pair of children: their indexes in ``a`` and
     ``b``, and the matching below them. A node scores 1, or 2 if its text is the same too.
     """
-    previous = [(0, ())] * (len(b["children"]) + 1)
-    for i, child in enumerate(a["children"]):
-        current = [(0, ())]
-        for j, other in enumerate(b["children"]):
-            best = current[j] if current[j][0] > previous[j + 1][0] else previous[j + 1]
-            if child["label"] == other["label"]:
-                score, below = match_trees(child, other)
-                if previous[j][0] + score > best[0]:
-                    best = previous[j][0] + score, (*previous[j][1], (i, j, below))
-            current.append(best)
-        previous = current
-    score, pairs = previous[-1]
-    return score + 1 + (a["text"] == b["text"] != 0), pairs
-
-
-def _fold(elements: list[Element], label: str) -> dict:
-    """The tree of ``elements`` with repeated siblings as one node.
+    # The pairs of nodes that could match, parents first, and the pairs among each one's children.
+    pairs, candidates = [(a, b)], []
+    for node, other in pairs:
+        places = defaultdict(list)
+        for j, child in enumerate(other["children"]):
+            places[child["label"]].append(j)
+        candidates.append([])
+        for i, child in enumerate(node["children"]):
+            for j in reversed(places[child["label"]]):
+                candidates[-1].append((i, j, len(pairs)))
+                pairs.append((child, other["children"][j]))
+
+    results = {}
+    for index in reversed(range(len(pairs))):
+        # chains[k] is the best matching so far that ends at child ends[k] of the other node.
+        ends, scores, chains = [-1], [0], [None]
+        for i, j, pair in candidates[index]:
+            score, below = results.pop(pair)
+            first = bisect.bisect_left(ends, j)
+            score += scores[first - 1]
+            stop = bisect.bisect_left(scores, score, first)
+            # Among equally good matchings, the one with the earlier children is kept.
+            if stop < len(ends) and scores[stop] == score and chains[stop][0][0] == i:
+                stop += 1
+            if stop == len(ends) or ends[stop] > j:
+                chains[first:stop] = [((i, j, below), chains[first - 1])]
+                ends[first:stop], scores[first:stop] = [j], [score]
+
+        matching, chain = [], chains[-1]
+        while chain:
+            match, chain = chain
+            matching.append(match)
+        node, other = pairs[index]
+        own_score = 1 + (node["text"] == other["text"] != 0)
+        results[index] = scores[-1] + own_score, tuple(reversed(matching))
+    return results[0]
+
+
+def _fold(root: Element) -> tuple[list[tuple], dict[Element, int]]:
+    """The flat tree of a page with repeated siblings as one node, and each element's node number.
 
     Paragraphs and list items fold, so a long article is as cheap to align as a short one. A few
     boxes with the same label stay apart, since they may be the columns of the layout.
     """
-    children = [child for element in elements for child in element.children]
-    counts = Counter(child.label for child in children) if children else {}
-    groups = defaultdict(list)
-    for index, child in enumerate(children):
-        if len(counts) > _MAX_LABELS:
-            groups[child.tag, None].append(child)
-        elif child.tag in BOXES and counts[child.label] <= _MAX_LAYOUT_REPEATS:
-            groups[child.label, index].append(child)
-        else:
-            groups[child.label, None].append(child)
-    return {
-        "label": label,
-        "text": zlib.crc32(elements[0].text.encode()),
-        "children": [_fold(members, label) for (label, _), members in groups.items()],
-        "elements": elements,
-    }
-
-
-def _merge(template: dict, tree: dict, matching: tuple) -> None:
+    nodes, numbers, queue = [], {}, [(None, "body", [root])]
+    for number, (parent, label, elements) in enumerate(queue):
+        nodes.append((number, parent, label, zlib.crc32(elements[0].text.encode())))
+        numbers.update(dict.fromkeys(elements, number))
+        children = [child for element in elements for child in element.children]
+        counts = Counter(child.label for child in children) if children else {}
+        groups = defaultdict(list)
+        for index, child in enumerate(children):
+            if len(counts) > _MAX_LABELS:
+                groups[child.tag, None].append(child)
+            elif child.tag in BOXES and counts[child.label] <= _MAX_LAYOUT_REPEATS:
+                groups[child.label, index].append(child)
+            else:
+                groups[child.label, None].append(child)
+        queue.extend((number, label, members) for (label, _), members in groups.items())
+    return nodes, numbers
+
+
+def _flatten(tree: dict) -> list[tuple]:
+    """Each node's number, parent, label and text, level by level, as trees are stored in JSON."""
+    nodes, queue = [], [(None, tree)]
+    for number, (parent, node) in enumerate(queue):
+        nodes.append((number, parent, node["label"], node["text"]))
+        queue.extend((number, child) for child in node["children"])
+    return nodes
+
+
+def _from_json(tree: str) -> dict:
+    """The root of a stored tree, with its nodes nested again."""
+    nodes = {}
+    for number, parent, label, text in json.loads(tree):
+        nodes[number] = {"number": number, "label": label, "text": text, "children": []}
+        if parent is not None:
+            nodes[parent]["children"].append(nodes[number])
+    return nodes[0]
+
+
+def _merge(template: dict, tree: dict) -> None:
     """Insert the unmatched nodes of ``tree`` into ``template``, after their matched siblings."""
-    known, partners = list(template["children"]), {i: (j, below) for i, j, below in matching}
-    n_passed = n_inserted = 0
-    for index, child in enumerate(tree["children"]):
-        if index in partners:
-            j, below = partners[index]
-            node, n_passed = known[j], j + 1
-        else:
-            node, below = {"label": child["label"], "text": child["text"], "children": []}, ()
-            template["children"].insert(n_passed + n_inserted, node)
-            n_inserted += 1
-        _merge(node, child, below)
-
-
-def _slots(tree: dict, matching: tuple, slot: int) -> Iterator[tuple[Element, int]]:
-    """Each element's slot: a hash of its place in the template, or of its label if it has none."""
-    yield from zip(tree["elements"], itertools.repeat(slot))
-    partners = {i: (str(j), below) for i, j, below in matching}
-    for index, child in enumerate(tree["children"]):
-        place, below = partners.get(index, (child["label"], ()))
-        yield from _slots(child, below, xxhash.xxh3_64_intdigest(place.encode(), slot) >> 1)
-
-
-def _align(page: Page, template: dict | None) -> dict:
-    tree = _fold([page.root], "body")
-    slots = dict(_slots(tree, match_trees(tree, template)[1] if template else (), 0))
+    queue = [(template, tree, match_trees(tree, template)[1])]
+    for target, source, matching in queue:
+        known, partners = target["children"], {i: (j, below) for i, j, below in matching}
+        merged, n_passed = [], 0
+        for index, child in enumerate(source["children"]):
+            if index in partners:
+                j, below = partners[index]
+                merged += known[n_passed : j + 1]
+                n_passed = j + 1
+                queue.append((known[j], child, below))
+            else:
+                merged.append(child)
+        target["children"] = merged + known[n_passed:]
+
+
+def _slots(tree: dict, template: dict | None) -> list[int]:
+    """Each node's slot: a hash of its place in the template, or else among its like siblings."""
+    queue = [(0, tree, template, match_trees(tree, template)[1] if template else ())]
+    for slot, node, known, matching in queue:
+        partners = {i: (known["children"][j], below) for i, j, below in matching}
+        n_like = defaultdict(int)
+        for index, child in enumerate(node["children"]):
+            label = child["label"]
+            n_like[label] += 1
+            partner, below = partners.get(index, (None, ()))
+            place = str(partner["number"]) if partner else f"{label} {n_like[label]}"
+            child_slot = xxhash.xxh3_64_intdigest(place.encode(), slot) >> 1
+            queue.append((child_slot, child, partner, below))
+    return [entry[0] for entry in queue]
+
+
+def _outline(page: Page) -> dict:
+    """The columns that ``parse_pages`` adds for one page."""
+    nodes, numbers = _fold(page.root)
     blocks = page.content_blocks()
-    keys = [xxhash.xxh3_64_intdigest(b.text.encode(), slots[b.element]) >> 1 for b in blocks]
+    placed = [(numbers[b.element], xxhash.xxh3_64_intdigest(b.text.encode()) >> 1) for b in blocks]
 
-    containers = []
+    containers, families = [], {}
     for box in page.containers(blocks):
+        node, parent, label, _ = nodes[numbers[box.element]]
+        family = families.setdefault((parent, label), node)
         factor = (_HEADLINE_BONUS if box.leads else 1) if box.article else 0
-        weights = [(keys[index], factor * blocks[index].prose_chars) for index in box.own_blocks]
+        weights = [(*placed[index], factor * blocks[index].prose_chars) for index in box.own_blocks]
         ranges = [(each.start, each.stop) for each in (box.inside, box.article)]
-        containers.append((slots[box.element], box.has_headline, *ranges, weights))
-    return {"texts": [block.text for block in blocks], "keys": keys, "containers": containers}
+        containers.append((node, family, box.has_headline, *ranges, weights))
+    shape = json.dumps([(parent, label) for _, parent, label, _ in nodes])
+    return {
+        "shape": xxhash.xxh3_64_intdigest(shape.encode()) >> 1,
+        "tree": json.dumps(nodes, separators=(",", ":")),
+        "texts": [block.text for block in blocks],
+        "blocks": placed,
+        "containers": containers,
+    }

@@ -6,6 +6,7 @@ The sites here are made up for the tests.
 from __future__ import annotations
 
 import html
+import json
 import random
 import re
 
@@ -36,6 +37,9 @@ NESTED = """<article><h1>{title}</h1><div class=r><h4>You may like</h4><p>{noise
 
 TABLE = """<table><tr><td><p>{noise}<td><h1>{title}</h1>{body}<tr><td>{legal}</table>"""
 
+SIDE_COLUMN = "<div><p>{noise}</p><p>Also {noise}</p></div>"
+COLUMNS = SIDE_COLUMN + "<div><h1>{title}</h1>{body}</div>" + SIDE_COLUMN
+
 
 def site(layout: str, host: str, n_pages: int) -> list[tuple[str, str, str]]:
     """Each page's URL, html and article. Some articles are shorter than an advert or a comment."""
@@ -69,6 +73,12 @@ SITES = {
     "nested": site(NESTED, "nested.example", 6),
     "two layouts": site(SEMANTIC, "mixed.example", 200) + site(OPAQUE, "mixed.example", 8),
     "table": site(TABLE, "table.example", 8),
+    "rare columns": site(SEMANTIC, "columns.example", 200) + site(COLUMNS, "columns.example", 6),
+    "rare cells": site(SEMANTIC, "cells.example", 200)
+    + site("<table><tr>" + COLUMNS.replace("div", "td"), "cells.example", 6),
+    "columns beside bare": site(BARE, "plain.example", 60) + site(COLUMNS, "plain.example", 6),
+    "row of columns": site(SEMANTIC, "row.example", 20)
+    + site(COLUMNS + SIDE_COLUMN * 5, "row.example", 4),
     "copies": site(SEMANTIC, "copies.example", 1) * 30 + site(SEMANTIC, "copies.example", 3),
     "odd": [
         (None, None, ""),
@@ -130,6 +140,18 @@ def test_tree_matching_keeps_order_and_parents():
     assert html_extraction.match_trees(a, b) == (5, ((1, 0, ()), (2, 1, ((0, 1, ()), (1, 2, ())))))
 
 
+def test_every_shape_is_merged_and_gets_only_the_nodes_it_can_match(spark, limits):
+    sources = [f"<div><p>a</div><p class={'x' * length}>b" for length in range(1, 300)]
+    sources.append("<div><h2>c</h2></div><div><p>a</div>")
+    rows = [(number, "http://a.example", source) for number, source in enumerate(sources)]
+    parsed = html_extraction.parse_pages(frame(spark, rows, "page_id int, url string, html string"))
+    templates = html_extraction.build_templates(parsed)
+    assert [len(json.loads(row.template)) for row in templates.collect()] == [5] * len(sources)
+
+    aligned = html_extraction.align_pages(parsed, templates).collect()
+    assert len({row["keys"][row.texts.index("a")] for row in aligned}) == 1
+
+
 def test_any_tag_soup_can_be_aligned():
     tags = "div p li ul td tr table a article main h1 header form nav svg script title br".split()
     pieces = [form.format(tag) for tag in tags for form in ("<{}>", "</{}>", "<{} class=ad href>")]
