@@ -41,7 +41,6 @@ _MERGE_FAN_IN = 16
 _MAX_LAYOUT_REPEATS = 6
 _MAX_LABELS = 64
 _HEADLINE_BONUS = 4
-_RAREST_LAYOUT = 0.001
 
 _NODES = pa.list_(pa.struct({"number": pa.int32(), "path": pa.int64(), "node": pa.string()}))
 _RANGE = pa.struct({"first": pa.int32(), "stop": pa.int32()})
@@ -174,7 +173,7 @@ def build_templates(parsed: DataFrame) -> DataFrame:
 
 
 def align_pages(parsed: DataFrame, templates: DataFrame) -> DataFrame:
-    """Each page's ``texts``, their ``keys`` (slot and text), and its ``containers`` with slots."""
+    """Each page's ``slots``, ``texts``, their ``keys`` (slot and text), and ``containers``."""
 
     @F.arrow_udf("array<long>")
     def node_slots(trees: pa.Array, templates: pa.Array) -> pa.Array:
@@ -203,50 +202,50 @@ def align_pages(parsed: DataFrame, templates: DataFrame) -> DataFrame:
         .withColumn("slots", F.explode(F.array(node_slots("tree", "template"))))
         .withColumn("keys", F.transform("blocks", key))
         .withColumn("containers", F.transform("containers", container))
-        .select("page_id", "url", "host", "texts", "keys", "containers")
+        .select("page_id", "url", "host", "slots", "texts", "keys", "containers")
     )
 
 
 def induce_wrappers(
     aligned: DataFrame, constant_share: float = 0.8, min_pages: int = 3
 ) -> DataFrame:
-    """Each ``host``'s ``known_slots`` on ``min_pages`` pages, ``side_slots`` and ``constants``.
+    """A row for each ``host`` and ``slot`` on ``min_pages`` pages: ``constants`` and ``is_side``.
 
     A constant is on at least ``constant_share`` of the pages that have its box. A side slot loses
-    on most of its pages, and is not the host's favourite. Only boxes on a thousandth of the pages
-    are template, so a host can have many layouts, and still neither list grows with its pages.
+    on most of its pages, and is not the favourite: the one of their winners that wins most often.
     Pages with the same blocks count once: copies do not make an article a constant.
     """
+
+    def slot_with_keys(slot: Column) -> Column:
+        boxes = F.filter("containers", lambda box: box["slot"] == slot)
+        keys = F.array_distinct(F.flatten(boxes["blocks"])["key"])
+        return F.struct(slot.alias("slot"), keys.alias("keys"))
+
     spark = aligned.sparkSession
     folder = scratch_folder(spark, "page-outlines")
     (
         aligned.where((F.col("host") != "") & (F.size("keys") > 0))
-        .select("host", "containers")
-        .distinct()
+        .groupBy("host", "containers")
+        .agg(F.min("slots").alias("slots"))
         .write.parquet(f"{folder}/pages")
     )
     outlines = spark.read.parquet(f"{folder}/pages")
 
-    def slot_keys(box: Column) -> Column:
-        slot = box["slot"].alias("slot")
-        return F.transform(box["blocks"], lambda block: F.struct(slot, block["key"].alias("key")))
-
     # A long row of like boxes shares one slot, which counts once a page, as it can win only once.
-    boxes = outlines.select("host", F.explode(F.array_distinct("containers.slot")).alias("slot"))
-    page_keys = F.array_distinct(F.flatten(F.transform("containers", slot_keys)))
-
+    page_slots = F.array_distinct("containers.slot")
     n_pages = F.col("n_pages")
-    hosts = outlines.groupBy("host").agg(F.count("*").alias("n_host_pages"))
-    slots = boxes.groupBy("host", "slot").agg(F.count("*").alias("n_pages"))
     (
-        lookup_join(slots.where(n_pages >= min_pages), hosts, ["host"])
-        .where(n_pages >= _RAREST_LAYOUT * F.col("n_host_pages"))
+        outlines.select("host", F.explode(page_slots).alias("slot"))
+        .groupBy("host", "slot")
+        .agg(F.count("*").alias("n_pages"))
+        .where(n_pages >= min_pages)
         .write.parquet(f"{folder}/slots")
     )
     slots = spark.read.parquet(f"{folder}/slots")
 
     repeated = (
-        outlines.select("host", F.inline(page_keys))
+        outlines.select("host", F.inline(F.transform(page_slots, slot_with_keys)))
+        .select("host", "slot", F.explode("keys").alias("key"))
         .groupBy("host", "slot", "key")
         .agg(F.count("*").alias("n_repeats"))
         .where(F.col("n_repeats") >= min_pages)
@@ -254,26 +253,38 @@ def induce_wrappers(
     (
         lookup_join(repeated, slots, ["host", "slot"])
         .where(F.col("n_repeats") >= constant_share * n_pages)
-        .groupBy("host")
-        .agg(F.sort_array(F.collect_set("key")).alias("constants"))
+        .groupBy("host", "slot")
+        .agg(F.sort_array(F.collect_list("key")).alias("constants"))
         .write.parquet(f"{folder}/constants")
     )
     constants = spark.read.parquet(f"{folder}/constants")
 
-    wins = (
-        lookup_join(outlines, constants, ["host"], "left")
-        .withColumn("constants", F.coalesce("constants", F.array()))
-        .groupBy("host", _best_container(F.col("containers"))["slot"].alias("slot"))
-        .agg(F.count("*").alias("n_wins"))
+    (
+        _with_rules(outlines, constants)
+        .withColumn("winner", _best_container(F.col("containers"))["slot"])
+        .select("host", "winner", F.explode(page_slots).alias("slot"))
+        .groupBy("host", "slot", "winner")
+        .agg(F.count("*").alias("n_votes"))
+        .write.parquet(f"{folder}/votes")
+    )
+    votes = spark.read.parquet(f"{folder}/votes")
+
+    has_won = F.col("slot") == F.col("winner")
+    wins = votes.where(has_won).select("host", "winner", F.col("n_votes").alias("n_wins"))
+    standings = (
+        lookup_join(votes, wins, ["host", "winner"])
+        .groupBy("host", "slot")
+        .agg(
+            F.max(F.when(has_won, F.col("n_wins"))).alias("n_wins"),
+            F.max(F.struct("n_wins", "winner"))["winner"].alias("favourite"),
+        )
     )
-    loser = F.when(2 * F.zeroifnull("n_wins") < n_pages, F.col("slot"))
-    favourite = F.max(F.when(F.col("n_wins") > 0, F.struct("n_wins", "slot")))["slot"]
-    side_slots = F.sort_array(F.array_except(F.collect_list(loser), F.array(favourite)))
+    is_side = (2 * F.zeroifnull("n_wins") < n_pages) & ~F.col("slot").eqNullSafe(F.col("favourite"))
     return (
-        slots.join(wins, ["host", "slot"], "left")
-        .groupBy("host")
-        .agg(side_slots.alias("side_slots"), F.collect_list("slot").alias("known_slots"))
-        .join(constants, "host", "left")
+        slots.join(standings, ["host", "slot"], "left")
+        .join(constants, ["host", "slot"], "left")
+        .withColumn("constants", F.coalesce("constants", F.array()))
+        .select("host", "slot", "constants", is_side.alias("is_side"))
     )
 
 
@@ -315,11 +326,12 @@ def apply_wrappers(aligned: DataFrame, wrappers: DataFrame) -> DataFrame:
         _best_container(F.filter(candidates, lambda box: ~is_doubtful(box))),
         _best_container(candidates),
     )
-    lists = ("constants", "side_slots", "known_slots")
+    side_slots = F.filter("rules", lambda rule: rule["is_side"])["slot"]
     return (
-        lookup_join(aligned, wrappers, ["host"], "left")
-        .withColumns({name: F.coalesce(name, F.array()) for name in lists})
+        _with_rules(aligned, wrappers)
         # Exploding one value keeps Spark from computing it again for every block.
+        .withColumn("known_slots", F.explode(F.array("rules.slot")))
+        .withColumn("side_slots", F.explode(F.array(side_slots)))
         .withColumn("side_families", F.explode(F.array(side_families)))
         .withColumn("best", F.explode(F.array(best)))
         .withColumn("widgets", F.explode(F.array(F.filter("containers", is_widget))))
@@ -328,6 +340,29 @@ def apply_wrappers(aligned: DataFrame, wrappers: DataFrame) -> DataFrame:
     )
 
 
+def _with_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
+    """Give each page the ``rules`` of its own slots, and all their ``constants`` in one list.
+
+    ``rules`` has one row per host and slot, so these lists grow with the page and not with its
+    host. Pages with the same slots share one lookup, which spares regrouping their texts.
+    """
+    pages = pages.withColumn("layout", F.xxhash64("slots"))
+    layout_slots = (
+        pages.select("host", "layout", "slots")
+        .distinct()
+        .select("host", "layout", F.explode("slots").alias("slot"))
+    )
+    layout_rules = (
+        lookup_join(layout_slots, rules, ["host", "slot"])
+        .groupBy("host", "layout")
+        .agg(F.collect_list(F.struct(*rules.drop("host").columns)).alias("rules"))
+        .withColumn("constants", F.flatten("rules.constants"))
+    )
+    return lookup_join(pages, layout_rules, ["host", "layout"], "left").withColumns(
+        {name: F.coalesce(name, F.array()) for name in ("rules", "constants")}
+    )
+
+
 def _best_container(containers: Column) -> Column:
     """The first container with the most prose that is not among the row's ``constants``."""
 

@@ -72,6 +72,7 @@ SITES = {
     "bare": site(BARE, "bare.example", 20),
     "nested": site(NESTED, "nested.example", 6),
     "two layouts": site(SEMANTIC, "mixed.example", 200) + site(OPAQUE, "mixed.example", 8),
+    "one in a thousand": site(SEMANTIC, "large.example", 8000) + site(OPAQUE, "large.example", 8),
     "table": site(TABLE, "table.example", 8),
     "rare columns": site(SEMANTIC, "columns.example", 200) + site(COLUMNS, "columns.example", 6),
     "rare cells": site(SEMANTIC, "cells.example", 200)
