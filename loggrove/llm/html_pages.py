@@ -52,7 +52,6 @@ _ATTRIBUTE = re.compile(r"""([\w-]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile(r"\b[A-Z]+\b|(?<![0-9])(?:[A-Z]|(?<![a-z]))[a-z]++(?![0-9]+[a-z])")
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
-_MAX_DEPTH = 120
 _MENU_LINK_SHARE = 0.7
 _WRAPPER_PROSE_SHARE = 0.2
 _LEAD_CHARS = 80
@@ -117,13 +116,18 @@ class Container(NamedTuple):
 
 
 class Page:
-    """A parsed page. Any text is accepted: missing end tags are implied and stray ones ignored."""
+    """A parsed page. Any text is accepted: missing end tags are implied and stray ones ignored.
+
+    Elements may be nested to any depth.
+    """
 
     def __init__(self, source: str) -> None:
         self.root = Element("body", "", None, 0)
         self.title = ""
         self._blocks: list[Block] = []
+        self._elements = [self.root]
         self._open = [self.root]
+        self._open_tags: dict[str, int] = defaultdict(int)
         self._runs: list[str] = []
         self._link_chars = self._link_depth = 0
 
@@ -154,21 +158,23 @@ class Page:
 
     def content_blocks(self) -> list[Block]:
         """The blocks outside declared furniture and outside lists that are mostly links."""
-        is_kept = [True] * len(self._blocks)
         prose_before = [0, *itertools.accumulate(block.prose_chars for block in self._blocks)]
         own_blocks = defaultdict(list)
         for block in self._blocks:
             own_blocks[block.element].append(block)
 
-        def prune(element: Element) -> tuple[int, int, bool]:
-            """The characters and prose that stay below an element, and if it holds a main part."""
+        # The characters and prose that stay below each element, and if it holds a main part.
+        kept: dict[Element, tuple[int, int, bool]] = {}
+        # How many dropped elements start at each block, less those that end before it.
+        drops = [0] * (len(self._blocks) + 1)
+        for element in reversed(self._elements):
             chars = prose = 0
             names_page = element.tag in _HEADINGS and self._opens_title(element.text)
             has_main = element.tag in ("h1", "main") or names_page
             for block in own_blocks.get(element, ()):
                 chars, prose = chars + len(block.text), prose + block.prose_chars
-            for child in () if element.is_furniture else element.children:
-                child_chars, child_prose, child_has_main = prune(child)
+            for child in element.children:
+                child_chars, child_prose, child_has_main = kept.pop(child)
                 chars, prose = chars + child_chars, prose + child_prose
                 has_main |= child_has_main
 
@@ -183,17 +189,19 @@ class Page:
                 is_own = element.parent is not self.root and self._opens_title(first_text)
                 is_suspect = not (is_wrapper or is_own)
             if element.is_furniture or is_suspect or is_menu:
-                is_kept[element.first : element.stop] = [False] * (element.stop - element.first)
-                return 0, 0, False
-            return chars, prose, has_main
+                drops[element.first] += 1
+                drops[element.stop] -= 1
+                kept[element] = 0, 0, False
+            else:
+                kept[element] = chars, prose, has_main
 
-        prune(self.root)
+        is_kept = (n_dropped == 0 for n_dropped in itertools.accumulate(drops))
         return list(itertools.compress(self._blocks, is_kept))
 
     def containers(self, blocks: list[Block]) -> list[Container]:
         """The boxes that hold the given blocks, which they refer to by index."""
-        labels: dict[Element, Counter] = {}
-        boxes = [_enclosing_box(block.element, labels) for block in blocks]
+        enclosing = self._enclosing_boxes()
+        boxes = [enclosing[block.element] for block in blocks]
         members = defaultdict(list)
         for index, box in enumerate(boxes):
             members[box].append(index)
@@ -220,6 +228,21 @@ class Page:
             containers.append(Container(box, own, inside, article, headline in inside, box in led))
         return containers
 
+    def _enclosing_boxes(self) -> dict[Element, Element]:
+        """Each element's nearest box that is not one of a row of like paragraphs or sections."""
+        boxes = {self.root: self.root}
+        for parent in self._elements:
+            labels = Counter(child.label for child in parent.children) if parent.children else {}
+            for element in parent.children:
+                boxes[element] = boxes[parent]
+                if element.tag in BOXES:
+                    is_part = element.tag == "section" or element.stop - element.first == 1
+                    if element.label != element.tag:
+                        is_part |= all(child.tag != "h1" for child in element.children[:2])
+                    if labels[element.label] == 1 or not is_part or element is element.article:
+                        boxes[element] = element
+        return boxes
+
     def _opens_title(self, text: str) -> bool:
         return bool(text) and self.title.startswith(text)
 
@@ -254,12 +277,16 @@ class Page:
     def _start_element(self, tag: str, attributes: str) -> None:
         while (inner := self._open[-1].tag) == "p" or inner in _IMPLIED_ENDS.get(tag, ()):
             self._close_from(len(self._open) - 1)
-        if tag != "hr" and len(self._open) < _MAX_DEPTH:
+        if tag != "hr":
             parent = self._open[-1]
             self._open.append(Element(tag, attributes, parent, len(self._blocks)))
             parent.children.append(self._open[-1])
+            self._elements.append(self._open[-1])
+            self._open_tags[tag] += 1
 
     def _end_element(self, tag: str) -> None:
+        if not self._open_tags[tag]:
+            return
         for depth in range(len(self._open) - 1, 0, -1):
             if self._open[depth].tag == tag:
                 self._close_from(depth)
@@ -267,21 +294,8 @@ class Page:
 
     def _close_from(self, depth: int) -> None:
         while len(self._open) > depth:
-            self._open.pop().stop = len(self._blocks)
+            element = self._open.pop()
+            element.stop = len(self._blocks)
+            self._open_tags[element.tag] -= 1
         if self._link_depth > depth:
             self._link_depth = 0
-
-
-def _enclosing_box(element: Element, labels: dict[Element, Counter]) -> Element:
-    """The nearest box that is not just one of a row of like paragraphs or sections."""
-    while parent := element.parent:
-        if element.tag in BOXES:
-            if parent not in labels:
-                labels[parent] = Counter(child.label for child in parent.children)
-            is_part = element.tag == "section" or element.stop - element.first == 1
-            if element.label != element.tag:
-                is_part |= all(child.tag != "h1" for child in element.children[:2])
-            if labels[parent][element.label] == 1 or not is_part or element is element.article:
-                break
-        element = parent
-    return element

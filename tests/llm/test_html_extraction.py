@@ -37,6 +37,9 @@ NESTED = """<article><h1>{title}</h1><div class=r><h4>You may like</h4><p>{noise
 
 TABLE = """<table><tr><td><p>{noise}<td><h1>{title}</h1>{body}<tr><td>{legal}</table>"""
 
+DEEP = """<div><h1>{title}</h1><nav>{noise}</nav><div class=comments>{comments}</div>{body}
+<footer>{noise}</footer></div>"""
+
 SIDE_COLUMN = "<div><p>{noise}</p><p>Also {noise}</p></div>"
 COLUMNS = SIDE_COLUMN + "<div><h1>{title}</h1>{body}</div>" + SIDE_COLUMN
 
@@ -80,6 +83,7 @@ SITES = {
     "columns beside bare": site(BARE, "plain.example", 60) + site(COLUMNS, "plain.example", 6),
     "row of columns": site(SEMANTIC, "row.example", 20)
     + site(COLUMNS + SIDE_COLUMN * 5, "row.example", 4),
+    "deep": site("<div>" * 1500 + DEEP, "deep.example", 4),
     "copies": site(SEMANTIC, "copies.example", 1) * 30 + site(SEMANTIC, "copies.example", 3),
     "odd": [
         (None, None, ""),
