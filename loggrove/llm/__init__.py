@@ -3,7 +3,8 @@
 Each module holds one job from its input tables to its result:
 
 * ``html_extraction`` and ``warc`` take the articles out of web pages, and archive the pages.
-* ``quality`` and ``personal_data`` score texts, and find and redact identifiers.
+* ``quality``, ``quality_rules`` and ``personal_data`` judge texts, and redact identifiers.
+* ``source_divergence`` and ``prefix_trie`` show how sources differ and what conversations share.
 * ``fingerprints``, ``near_duplicates`` and ``embedding_duplicates`` find copies.
 * ``bpe``, ``packing`` and ``token_shards`` turn texts into token ids, sequences and indexed files.
 
