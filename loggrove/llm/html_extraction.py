@@ -2,86 +2,82 @@
 
 Pages of one host are filled into the same template. Aligning their trees shows what that is:
 
-1. ``parse_pages`` reads each page's tree, and ``build_templates`` merges all distinct *shapes* of a
-   host's trees into one, by simple tree matching (Yang, 1991). That tree names the *slots*.
-2. ``align_pages`` matches every page with that tree, which gives each block of text its slot.
-3. ``induce_wrappers`` counts over all pages. A text that a box holds in the same slot on nearly all
-   pages is a *constant* of the template. Each page votes for the box with the most varying prose,
-   and the slots that usually lose, such as adverts and comments, are *side slots*.
-4. ``apply_wrappers`` returns a page's best box outside the side slots, without the constants, and
-   without the side boxes inside it that a constant announces, such as "Related stories".
-
-Markup that declares itself a menu, footer, form or the like is removed beforehand, so hosts with a
-single page are served too.
+1. ``parse_pages`` reads each page's tree and its blocks of text.
+2. ``distinct_stories`` keeps one of all crawls and near copies of an article, which votes once.
+3. ``html_slots.align_shapes`` gives every node its *slot*, by simple tree matching.
+4. ``induce_wrappers`` counts over all stories. A text that a box holds on nearly all its pages is a
+   *constant* of the template. Each story then votes on which of its varying slots hold the article,
+   and those that most pages choose are the wrapper's *content slots*.
+5. ``apply_wrappers`` returns the varying text of a page's content slots, in page order.
+
+Templates and wrappers are rows keyed by host and path or slot. Every count is a Spark aggregate,
+and a page is handed only the rows of its own nodes, so no value grows with the pages of a host.
 """
 
 from __future__ import annotations
 
-import bisect
+import itertools
 import json
-import math
-import zlib
-from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
-from loggrove.llm.html_pages import BOXES, Element, Page
+from loggrove.llm.html_articles import Layout, Reading
+from loggrove.llm.html_pages import Block, Page, read_tree
+from loggrove.llm.html_slots import align_shapes, with_facts
 from loggrove.llm.tasks import bounded_batches
 from loggrove.relational.joins import lookup_join
-from loggrove.session import scratch_folder
+from loggrove.session import materialize_as_table, scratch_folder
 
 _HOST = r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
 _BATCH_BYTES = 2 << 20
-_MERGE_FAN_IN = 16
-_MAX_LAYOUT_REPEATS = 6
-_MAX_LABELS = 64
-_HEADLINE_BONUS = 4
-
-_NODES = pa.list_(pa.struct({"number": pa.int32(), "path": pa.int64(), "node": pa.string()}))
-_RANGE = pa.struct({"first": pa.int32(), "stop": pa.int32()})
-_BLOCK = {"node": pa.int32(), "digest": pa.int64()}
-_CONTAINER = {
-    "node": pa.int32(),
-    "family": pa.int32(),
-    "has_headline": pa.bool_(),
-    "inside": _RANGE,
-    "article": _RANGE,
-    "blocks": pa.list_(pa.struct(_BLOCK | {"weight": pa.int64()})),
-}
+_BATCH_PAGES = 512
+
+_BLOCK_TYPES = (pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.bool_())
 _PARSED_SCHEMA = pa.schema(
     {
         "page_id": pa.int64(),
         "url": pa.string(),
         "host": pa.string(),
+        "story": pa.int64(),
         "shape": pa.int64(),
         "tree": pa.string(),
+        "names": pa.list_(pa.string()),
+        "headline": pa.int32(),
+        "blocks": pa.list_(pa.struct(zip(Block._fields, _BLOCK_TYPES))),
         "texts": pa.list_(pa.string()),
-        "blocks": pa.list_(pa.struct(_BLOCK)),
-        "containers": pa.list_(pa.struct(_CONTAINER)),
     }
 )
+_VOTE = pa.struct({"slot": pa.int64(), "is_chosen": pa.bool_()})
 
 
-def extract_main_text(pages: DataFrame) -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, constant_share: float = 0.8, min_pages: int = 3
+) -> DataFrame:
     """``page_id``, ``url``, the main ``text`` of the whole ``html``, and its ``n_chars``.
 
     Character references are decoded, white space within a block becomes one space, and blocks are
-    joined by blank lines. Null or empty html, or a page without an article, gives an empty text.
-    Broken markup is read much as a browser would. A page whose URL is null or names no host is
-    judged on its own. Every row gives one row, also if it is repeated or its id is null. Other
-    columns are ignored. An empty table gives no rows.
+    joined by blank lines. A constant is on ``constant_share`` of the pages that have its box, but a
+    heading between two blocks of content stays. Slots on fewer than ``min_pages`` different pages
+    are judged by their own page, as are pages whose URL is null or names no host.
+
+    Null or empty html, or a page without an article, gives an empty text. Broken markup is read
+    much as a browser would, at any length, width and depth. Of boxes that tie, the first is taken.
+    Every row gives one row, also if it is repeated or its id is null. Other columns are ignored. An
+    empty table gives no rows.
     """
     spark = pages.sparkSession
     folder = scratch_folder(spark, "parsed-pages")
     parse_pages(pages).write.parquet(folder, compression="zstd")
     parsed = spark.read.parquet(folder)
-    aligned = align_pages(parsed, build_templates(parsed))
-    return apply_wrappers(aligned, induce_wrappers(aligned))
+
+    stories = materialize_as_table(distinct_stories(parsed))
+    layouts = align_shapes(materialize_as_table(page_shapes(parsed, stories)), min_pages)
+    wrappers = induce_wrappers(stories, layouts, constant_share, min_pages)
+    return apply_wrappers(parsed, layouts, wrappers)
 
 
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,430 +86,132 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """Each page's ``tree``, its ``shape``, its ``blocks`` and their ``texts``, and ``containers``.
-
-    The shape is a hash of the tree without its texts. A container is a box of the page. It has a
-    node in the tree, a family that it shares with its like siblings, the range of blocks inside it,
-    the range that choosing it would return, and the weight of each block that it holds directly.
-    """
+    """Each page's ``page_id``, ``url`` and ``host``, and the columns of ``Page.outline``."""
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches, "html", _BATCH_BYTES):
-            rows = [row | _outline(Page(row["html"])) for row in batch.to_pylist()]
+            rows = [row | Page(row["html"]).outline() for row in batch.to_pylist()]
             yield pa.RecordBatch.from_pylist(rows, _PARSED_SCHEMA)
 
     return pages.select(
         F.col("page_id").cast("long"),
         "url",
-        F.lower(F.regexp_extract("url", _HOST, 1)).alias("host"),
+        F.coalesce(F.lower(F.regexp_extract("url", _HOST, 1)), F.lit("")).alias("host"),
         F.coalesce("html", F.lit("")).alias("html"),
     ).mapInArrow(parse, from_arrow_schema(_PARSED_SCHEMA))
 
 
-def build_templates(parsed: DataFrame) -> DataFrame:
-    """The ``template`` of each ``host`` and ``shape``, as JSON.
-
-    One page of every shape is merged into the host's tree. Nodes match only if they have the same
-    path of labels from the root, so a shape's template is the part of that tree on its own paths.
-    Its pages align as they would with the whole tree, without each carrying all the host's labels.
-    """
-
-    @F.arrow_udf("string")
-    def merged_tree(groups: pa.Array) -> pa.Array:
-        merged = []
-        for trees in groups:
-            template, *others = map(_from_json, sorted(trees.as_py(), key=len, reverse=True))
-            for tree in others:
-                _merge(template, tree)
-            merged.append(json.dumps(_flatten(template), separators=(",", ":")))
-        return pa.array(merged, pa.string())
-
-    @F.arrow_udf(from_arrow_type(_NODES))
-    def nodes_with_paths(trees: pa.Array) -> pa.Array:
-        rows = []
-        for tree in trees:
-            nodes, paths = json.loads(tree.as_py()), {None: 0}
-            for number, parent, label, _ in nodes:
-                paths[number] = xxhash.xxh3_64_intdigest(label.encode(), paths[parent]) >> 1
-            rows.append([(node[0], paths[node[0]], json.dumps(node)) for node in nodes])
-        return pa.array(rows, _NODES)
-
-    spark = parsed.sparkSession
-    folder = scratch_folder(spark, "page-shapes")
-    (
-        parsed.where(F.col("host") != "")
-        .groupBy("host", "shape")
-        .agg(F.min("tree").alias("tree"))
-        .write.parquet(folder, compression="zstd")
-    )
-    shapes = spark.read.parquet(folder)
-
-    # A host's shapes are dealt into parts, and each round merges a few neighbouring parts into one.
-    hosts = shapes.groupBy("host").agg(F.count("*").alias("n_shapes"))
-    n_parts = hosts.agg(F.max("n_shapes")).first()[0] or 0
-    trees = lookup_join(shapes, hosts, ["host"]).withColumn("part", F.pmod("shape", "n_shapes"))
-    while n_parts > 1:
-        trees = (
-            trees.withColumn("part", F.floor(F.col("part") / _MERGE_FAN_IN))
-            .groupBy("host", "part")
-            .agg(F.sort_array(F.collect_list("tree")).alias("trees"))
-            .select("host", "part", merged_tree("trees").alias("tree"))
-        )
-        n_parts = math.ceil(n_parts / _MERGE_FAN_IN)
-
-    nodes = trees.select("host", F.inline(nodes_with_paths("tree")))
-    own_paths = F.array_distinct(nodes_with_paths("tree")["path"])
-    paths = shapes.select("host", "shape", F.explode(own_paths).alias("path"))
-    in_order = F.sort_array(F.collect_list(F.struct("number", "node")))["node"]
+def distinct_stories(parsed: DataFrame) -> DataFrame:
+    """One page of each ``host`` and story, without its texts."""
     return (
-        lookup_join(paths, nodes, ["host", "path"])
-        .groupBy("host", "shape")
-        .agg(F.format_string("[%s]", F.array_join(in_order, ",")).alias("template"))
+        parsed.where((F.col("host") != "") & (F.size("blocks") > 0))
+        .groupBy("host", "story")
+        .agg(F.min(F.struct("shape", "tree", "names", "headline", "blocks")).alias("page"))
+        .select("host", "page.*")
     )
 
 
-def align_pages(parsed: DataFrame, templates: DataFrame) -> DataFrame:
-    """Each page's ``slots``, ``texts``, their ``keys`` (slot and text), and ``containers``."""
-
-    @F.arrow_udf("array<long>")
-    def node_slots(trees: pa.Array, templates: pa.Array) -> pa.Array:
-        slots = []
-        for tree, template in zip(trees, templates):
-            known = _from_json(template.as_py()) if template.is_valid else None
-            slots.append(_slots(_from_json(tree.as_py()), known))
-        return pa.array(slots, pa.list_(pa.int64()))
-
-    def key(block: Column) -> Column:
-        return F.xxhash64(F.get("slots", block["node"]), block["digest"])
-
-    def weighted_key(block: Column) -> Column:
-        return F.struct(key(block).alias("key"), block["weight"].alias("weight"))
-
-    def container(box: Column) -> Column:
-        return F.struct(
-            F.get("slots", box["node"]).alias("slot"),
-            *(box[name].alias(name) for name in ("family", "has_headline", "inside", "article")),
-            F.transform(box["blocks"], weighted_key).alias("blocks"),
-        )
-
+def page_shapes(parsed: DataFrame, stories: DataFrame) -> DataFrame:
+    """The distinct trees of each host, and the number of stories ``n_pages`` that have each."""
+    shape = ["host", "shape", "tree", "names"]
     return (
-        lookup_join(parsed, templates, ["host", "shape"], "left")
-        # Exploding one value keeps Spark from computing it again for every use.
-        .withColumn("slots", F.explode(F.array(node_slots("tree", "template"))))
-        .withColumn("keys", F.transform("blocks", key))
-        .withColumn("containers", F.transform("containers", container))
-        .select("page_id", "url", "host", "slots", "texts", "keys", "containers")
+        stories.select(*shape, F.lit(1).alias("n_pages"))
+        .union(parsed.select(*shape, F.lit(0)))
+        .groupBy(*shape)
+        .agg(F.sum("n_pages").alias("n_pages"))
     )
 
 
 def induce_wrappers(
-    aligned: DataFrame, constant_share: float = 0.8, min_pages: int = 3
+    stories: DataFrame, layouts: DataFrame, constant_share: float, min_pages: int
 ) -> DataFrame:
-    """A row for each ``host`` and ``slot`` on ``min_pages`` pages: ``constants`` and ``is_side``.
+    """A row per ``host`` and ``slot``: the digests of its ``constants``, and ``is_content``.
 
-    A constant is on at least ``constant_share`` of the pages that have its box. A side slot loses
-    on most of its pages, and is not the favourite: the one of their winners that wins most often.
-    Pages with the same blocks count once: copies do not make an article a constant.
+    The verdict is null if the slot has varying text on fewer than ``min_pages`` pages.
     """
-
-    def slot_with_keys(slot: Column) -> Column:
-        boxes = F.filter("containers", lambda box: box["slot"] == slot)
-        keys = F.array_distinct(F.flatten(boxes["blocks"])["key"])
-        return F.struct(slot.alias("slot"), keys.alias("keys"))
-
-    spark = aligned.sparkSession
-    folder = scratch_folder(spark, "page-outlines")
-    (
-        aligned.where((F.col("host") != "") & (F.size("keys") > 0))
-        .groupBy("host", "containers")
-        .agg(F.min("slots").alias("slots"))
-        .write.parquet(f"{folder}/pages")
-    )
-    outlines = spark.read.parquet(f"{folder}/pages")
-
-    # A long row of like boxes shares one slot, which counts once a page, as it can win only once.
-    page_slots = F.array_distinct("containers.slot")
-    n_pages = F.col("n_pages")
-    (
-        outlines.select("host", F.explode(page_slots).alias("slot"))
+    constants = materialize_as_table(find_constants(stories, layouts, constant_share, min_pages))
+    verdicts = (
+        _with_rules(stories, layouts, constants)
+        .select("host", F.inline(_per_page(Reading.votes, _VOTE)))
         .groupBy("host", "slot")
-        .agg(F.count("*").alias("n_pages"))
-        .where(n_pages >= min_pages)
-        .write.parquet(f"{folder}/slots")
-    )
-    slots = spark.read.parquet(f"{folder}/slots")
-
-    repeated = (
-        outlines.select("host", F.inline(F.transform(page_slots, slot_with_keys)))
-        .select("host", "slot", F.explode("keys").alias("key"))
-        .groupBy("host", "slot", "key")
-        .agg(F.count("*").alias("n_repeats"))
-        .where(F.col("n_repeats") >= min_pages)
-    )
-    (
-        lookup_join(repeated, slots, ["host", "slot"])
-        .where(F.col("n_repeats") >= constant_share * n_pages)
-        .groupBy("host", "slot")
-        .agg(F.sort_array(F.collect_list("key")).alias("constants"))
-        .write.parquet(f"{folder}/constants")
-    )
-    constants = spark.read.parquet(f"{folder}/constants")
-
-    (
-        _with_rules(outlines, constants)
-        .withColumn("winner", _best_container(F.col("containers"))["slot"])
-        .select("host", "winner", F.explode(page_slots).alias("slot"))
-        .groupBy("host", "slot", "winner")
-        .agg(F.count("*").alias("n_votes"))
-        .write.parquet(f"{folder}/votes")
+        .agg(F.count("*").alias("n_pages"), F.count_if("is_chosen").alias("n_chosen"))
+        .where(F.col("n_pages") >= min_pages)
+        .select("host", "slot", (2 * F.col("n_chosen") >= F.col("n_pages")).alias("is_content"))
     )
-    votes = spark.read.parquet(f"{folder}/votes")
+    wrappers = verdicts.join(constants, ["host", "slot"], "full")
+    return wrappers.withColumn("constants", F.coalesce("constants", F.array()))
 
-    has_won = F.col("slot") == F.col("winner")
-    wins = votes.where(has_won).select("host", "winner", F.col("n_votes").alias("n_wins"))
-    standings = (
-        lookup_join(votes, wins, ["host", "winner"])
-        .groupBy("host", "slot")
-        .agg(
-            F.max(F.when(has_won, F.col("n_wins"))).alias("n_wins"),
-            F.max(F.struct("n_wins", "winner"))["winner"].alias("favourite"),
-        )
-    )
-    is_side = (2 * F.zeroifnull("n_wins") < n_pages) & ~F.col("slot").eqNullSafe(F.col("favourite"))
-    return (
-        slots.join(standings, ["host", "slot"], "left")
-        .join(constants, ["host", "slot"], "left")
-        .withColumn("constants", F.coalesce("constants", F.array()))
-        .select("host", "slot", "constants", is_side.alias("is_side"))
-    )
-
-
-def apply_wrappers(aligned: DataFrame, wrappers: DataFrame) -> DataFrame:
-    """The main text of aligned pages. The wrappers may come from earlier pages of their hosts.
-
-    A box in a slot too rare to be judged, such as the last of many comments, gives way to a known
-    article box if it has a like sibling in a side slot.
-    """
-
-    def is_side(box: Column) -> Column:
-        return F.array_contains("side_slots", box["slot"])
-
-    def is_known(box: Column) -> Column:
-        return F.array_contains("known_slots", box["slot"])
 
-    def is_doubtful(box: Column) -> Column:
-        has_side_sibling = F.array_contains("side_families", box["family"])
-        return has_side_sibling & ~is_known(box) & ~box["has_headline"]
-
-    def is_constant(index: Column) -> Column:
-        return F.array_contains("constants", F.get("keys", index))
-
-    def covers(blocks: Column, index: Column) -> Column:
-        return (blocks["first"] <= index) & (index < blocks["stop"])
+def find_constants(
+    stories: DataFrame, layouts: DataFrame, constant_share: float, min_pages: int
+) -> DataFrame:
+    """The ``constants`` of each ``host`` and box ``slot``: hardly more than one page's blocks."""
 
-    def is_widget(box: Column) -> Column:
-        is_needed = box["has_headline"] | covers(box["inside"], F.col("best.inside.first"))
-        return is_side(box) & is_constant(box["inside"]["first"]) & ~is_needed
+    def mentions(digest: Callable[[Column], Column]) -> Column:
+        def mention(block: Column) -> Column:
+            slot = F.get("slots", block["box"])["slot"]
+            return F.struct(slot.alias("slot"), digest(block).alias("digest"))
 
-    def is_content(text: Column, index: Column) -> Column:
-        in_widget = F.exists("widgets", lambda box: covers(box["inside"], index))
-        return covers(F.col("best.article"), index) & ~is_constant(index) & ~in_widget
+        return F.transform("blocks", mention)
 
-    candidates = F.filter("containers", lambda box: ~is_side(box))
-    families = F.filter("containers", is_side)["family"]
-    side_families = F.when(F.exists(candidates, is_known), families).otherwise(F.array())
-    best = F.coalesce(
-        _best_container(F.filter(candidates, lambda box: ~is_doubtful(box))),
-        _best_container(candidates),
+    # A page mentions each of its texts once, and each of its boxes once without a digest.
+    mentioned = F.concat(mentions(lambda block: block["digest"]), mentions(lambda _: F.lit(-1)))
+    in_order = F.col("mentions")
+    once = F.filter(in_order, lambda each, index: ~each.eqNullSafe(F.get(in_order, index - 1)))
+    counts = materialize_as_table(
+        lookup_join(stories.select("host", "shape", "blocks"), layouts, ["host", "shape"])
+        # Exploding one value keeps Spark from computing it again for every use.
+        .select("host", F.explode(F.array(F.sort_array(mentioned))).alias("mentions"))
+        .select("host", F.inline(once))
+        .groupBy("host", "slot", "digest")
+        .agg(F.count("*").alias("n_pages"))
+        .where(F.col("n_pages") >= min_pages)
     )
-    side_slots = F.filter("rules", lambda rule: rule["is_side"])["slot"]
+    is_box = F.col("digest") == -1
+    boxes = counts.where(is_box).select("host", "slot", F.col("n_pages").alias("n_with_box"))
     return (
-        _with_rules(aligned, wrappers)
-        # Exploding one value keeps Spark from computing it again for every block.
-        .withColumn("known_slots", F.explode(F.array("rules.slot")))
-        .withColumn("side_slots", F.explode(F.array(side_slots)))
-        .withColumn("side_families", F.explode(F.array(side_families)))
-        .withColumn("best", F.explode(F.array(best)))
-        .withColumn("widgets", F.explode(F.array(F.filter("containers", is_widget))))
-        .withColumn("text", F.concat_ws("\n\n", F.filter("texts", is_content)))
-        .select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+        lookup_join(counts.where(~is_box), boxes, ["host", "slot"])
+        .where(F.col("n_pages") >= constant_share * F.col("n_with_box"))
+        .groupBy("host", "slot")
+        .agg(F.sort_array(F.collect_list("digest")).alias("constants"))
     )
 
 
-def _with_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
-    """Give each page the ``rules`` of its own slots, and all their ``constants`` in one list.
-
-    ``rules`` has one row per host and slot, so these lists grow with the page and not with its
-    host. Pages with the same slots share one lookup, which spares regrouping their texts.
-    """
-    pages = pages.withColumn("layout", F.xxhash64("slots"))
-    layout_slots = (
-        pages.select("host", "layout", "slots")
-        .distinct()
-        .select("host", "layout", F.explode("slots").alias("slot"))
-    )
-    layout_rules = (
-        lookup_join(layout_slots, rules, ["host", "slot"])
-        .groupBy("host", "layout")
-        .agg(F.collect_list(F.struct(*rules.drop("host").columns)).alias("rules"))
-        .withColumn("constants", F.flatten("rules.constants"))
-    )
-    return lookup_join(pages, layout_rules, ["host", "layout"], "left").withColumns(
-        {name: F.coalesce(name, F.array()) for name in ("rules", "constants")}
+def apply_wrappers(parsed: DataFrame, layouts: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """The main text of parsed pages. Only their outlines go to Python; the texts stay in Spark."""
+    article = _per_page(lambda reading: reading.article, pa.int32())
+    text = F.concat_ws("\n\n", F.transform(article, lambda index: F.get("texts", index)))
+    return (
+        _with_rules(parsed.drop("story", "names"), layouts, wrappers)
+        .select("page_id", "url", text.alias("text"))
+        .withColumn("n_chars", F.length("text").cast("long"))
     )
 
 
-def _best_container(containers: Column) -> Column:
-    """The first container with the most prose that is not among the row's ``constants``."""
+def _with_rules(pages: DataFrame, layouts: DataFrame, rules: DataFrame) -> DataFrame:
+    """Give each page its ``slots``, and as ``facts`` their rules. Like pages share one lookup."""
+    layouts = with_facts(layouts, F.col("slots.slot"), rules, "slot")
+    return lookup_join(pages, layouts.withColumn("slots", F.to_json("slots")), ["host", "shape"])
 
-    def ranked(container: Column) -> Column:
-        blocks = F.filter(container["blocks"], lambda b: ~F.array_contains("constants", b["key"]))
-        weight = F.aggregate(blocks["weight"], F.lit(0).cast("long"), lambda total, n: total + n)
-        fields = (container[name].alias(name) for name in ("inside", "article", "slot"))
-        return F.struct((-weight).alias("rank"), *fields)
 
-    return F.array_min(F.filter(F.transform(containers, ranked), lambda box: box["rank"] < 0))
+def _per_page(result: Callable[[Reading], list], item_type: pa.DataType) -> Column:
+    """Read each page that has been given its rules, and return a list from that reading."""
 
+    def read_batch(trees, slots, facts, headlines, blocks) -> Iterator[list]:
+        fields = (field.to_numpy(False).tolist() for field in blocks.flatten().flatten())
+        all_blocks, layouts = map(Block._make, zip(*fields)), {}
+        shapes = zip(trees.to_pylist(), slots.to_pylist(), facts.to_pylist())
+        for shape, headline, size in zip(shapes, headlines.to_pylist(), blocks.value_lengths()):
+            if shape not in layouts:
+                layouts[shape] = Layout(read_tree(shape[0]), *map(json.loads, shape[1:]))
+            own_blocks = list(itertools.islice(all_blocks, size.as_py()))
+            yield result(layouts[shape].read(own_blocks, headline))
 
-def match_trees(a: dict, b: dict) -> tuple[int, tuple]:
-    """Simple tree matching: the best matching of two trees that keeps parents, order and labels.
+    @F.arrow_udf(from_arrow_type(pa.list_(item_type)))
+    def read_pages(*columns: pa.Array) -> pa.Array:
+        results = []
+        for start in range(0, len(columns[0]), _BATCH_PAGES):
+            results += read_batch(*(column.slice(start, _BATCH_PAGES) for column in columns))
+        return pa.array(results, pa.list_(item_type))
 
-    Returns its score, and a triple for each matched pair of children: their indexes in ``a`` and
-    ``b``, and the matching below them. A node scores 1, or 2 if its text is the same too.
-    """
-    # The pairs of nodes that could match, parents first, and the pairs among each one's children.
-    pairs, candidates = [(a, b)], []
-    for node, other in pairs:
-        places = defaultdict(list)
-        for j, child in enumerate(other["children"]):
-            places[child["label"]].append(j)
-        candidates.append([])
-        for i, child in enumerate(node["children"]):
-            for j in reversed(places[child["label"]]):
-                candidates[-1].append((i, j, len(pairs)))
-                pairs.append((child, other["children"][j]))
-
-    results = {}
-    for index in reversed(range(len(pairs))):
-        # chains[k] is the best matching so far that ends at child ends[k] of the other node.
-        ends, scores, chains = [-1], [0], [None]
-        for i, j, pair in candidates[index]:
-            score, below = results.pop(pair)
-            first = bisect.bisect_left(ends, j)
-            score += scores[first - 1]
-            stop = bisect.bisect_left(scores, score, first)
-            # Among equally good matchings, the one with the earlier children is kept.
-            if stop < len(ends) and scores[stop] == score and chains[stop][0][0] == i:
-                stop += 1
-            if stop == len(ends) or ends[stop] > j:
-                chains[first:stop] = [((i, j, below), chains[first - 1])]
-                ends[first:stop], scores[first:stop] = [j], [score]
-
-        matching, chain = [], chains[-1]
-        while chain:
-            match, chain = chain
-            matching.append(match)
-        node, other = pairs[index]
-        own_score = 1 + (node["text"] == other["text"] != 0)
-        results[index] = scores[-1] + own_score, tuple(reversed(matching))
-    return results[0]
-
-
-def _fold(root: Element) -> tuple[list[tuple], dict[Element, int]]:
-    """The flat tree of a page with repeated siblings as one node, and each element's node number.
-
-    Paragraphs and list items fold, so a long article is as cheap to align as a short one. A few
-    boxes with the same label stay apart, since they may be the columns of the layout.
-    """
-    nodes, numbers, queue = [], {}, [(None, "body", [root])]
-    for number, (parent, label, elements) in enumerate(queue):
-        nodes.append((number, parent, label, zlib.crc32(elements[0].text.encode())))
-        numbers.update(dict.fromkeys(elements, number))
-        children = [child for element in elements for child in element.children]
-        counts = Counter(child.label for child in children) if children else {}
-        groups = defaultdict(list)
-        for index, child in enumerate(children):
-            if len(counts) > _MAX_LABELS:
-                groups[child.tag, None].append(child)
-            elif child.tag in BOXES and counts[child.label] <= _MAX_LAYOUT_REPEATS:
-                groups[child.label, index].append(child)
-            else:
-                groups[child.label, None].append(child)
-        queue.extend((number, label, members) for (label, _), members in groups.items())
-    return nodes, numbers
-
-
-def _flatten(tree: dict) -> list[tuple]:
-    """Each node's number, parent, label and text, level by level, as trees are stored in JSON."""
-    nodes, queue = [], [(None, tree)]
-    for number, (parent, node) in enumerate(queue):
-        nodes.append((number, parent, node["label"], node["text"]))
-        queue.extend((number, child) for child in node["children"])
-    return nodes
-
-
-def _from_json(tree: str) -> dict:
-    """The root of a stored tree, with its nodes nested again."""
-    nodes = {}
-    for number, parent, label, text in json.loads(tree):
-        nodes[number] = {"number": number, "label": label, "text": text, "children": []}
-        if parent is not None:
-            nodes[parent]["children"].append(nodes[number])
-    return nodes[0]
-
-
-def _merge(template: dict, tree: dict) -> None:
-    """Insert the unmatched nodes of ``tree`` into ``template``, after their matched siblings."""
-    queue = [(template, tree, match_trees(tree, template)[1])]
-    for target, source, matching in queue:
-        known, partners = target["children"], {i: (j, below) for i, j, below in matching}
-        merged, n_passed = [], 0
-        for index, child in enumerate(source["children"]):
-            if index in partners:
-                j, below = partners[index]
-                merged += known[n_passed : j + 1]
-                n_passed = j + 1
-                queue.append((known[j], child, below))
-            else:
-                merged.append(child)
-        target["children"] = merged + known[n_passed:]
-
-
-def _slots(tree: dict, template: dict | None) -> list[int]:
-    """Each node's slot: a hash of its place in the template, or else among its like siblings."""
-    queue = [(0, tree, template, match_trees(tree, template)[1] if template else ())]
-    for slot, node, known, matching in queue:
-        partners = {i: (known["children"][j], below) for i, j, below in matching}
-        n_like = defaultdict(int)
-        for index, child in enumerate(node["children"]):
-            label = child["label"]
-            n_like[label] += 1
-            partner, below = partners.get(index, (None, ()))
-            place = str(partner["number"]) if partner else f"{label} {n_like[label]}"
-            child_slot = xxhash.xxh3_64_intdigest(place.encode(), slot) >> 1
-            queue.append((child_slot, child, partner, below))
-    return [entry[0] for entry in queue]
-
-
-def _outline(page: Page) -> dict:
-    """The columns that ``parse_pages`` adds for one page."""
-    nodes, numbers = _fold(page.root)
-    blocks = page.content_blocks()
-    placed = [(numbers[b.element], xxhash.xxh3_64_intdigest(b.text.encode()) >> 1) for b in blocks]
-
-    containers, families = [], {}
-    for box in page.containers(blocks):
-        node, parent, label, _ = nodes[numbers[box.element]]
-        family = families.setdefault((parent, label), node)
-        factor = (_HEADLINE_BONUS if box.leads else 1) if box.article else 0
-        weights = [(*placed[index], factor * blocks[index].prose_chars) for index in box.own_blocks]
-        ranges = [(each.start, each.stop) for each in (box.inside, box.article)]
-        containers.append((node, family, box.has_headline, *ranges, weights))
-    shape = json.dumps([(parent, label) for _, parent, label, _ in nodes])
-    return {
-        "shape": xxhash.xxh3_64_intdigest(shape.encode()) >> 1,
-        "tree": json.dumps(nodes, separators=(",", ":")),
-        "texts": [block.text for block in blocks],
-        "blocks": placed,
-        "containers": containers,
-    }
+    return read_pages("tree", "slots", "facts", "headline", "blocks")

@@ -2,21 +2,30 @@
 
 from __future__ import annotations
 
-import bisect
 import html
 import itertools
+import json
 import re
-from collections import Counter, defaultdict
+import zlib
+from collections import defaultdict
 from typing import NamedTuple
 
+import xxhash
+
 # HTML elements by their part in a page. All others are inline and do not break a block of text.
-BOXES = frozenset("article center div main section td".split())
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+BOXES = frozenset("article center div main section td tr".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _LISTS = frozenset("dl ol table ul".split())
 _FURNITURE = frozenset("aside button dialog footer menu nav select".split())
 _OTHER_BLOCKS = """address blockquote caption dd details dt fieldset figcaption figure form header
-hgroup hr legend li p pre summary tbody tfoot th thead tr"""
-_BLOCKS = BOXES | _HEADINGS | _LISTS | _FURNITURE | frozenset(_OTHER_BLOCKS.split())
+hgroup hr legend li p pre summary tbody tfoot th thead"""
+_BLOCKS = BOXES | HEADINGS | _LISTS | _FURNITURE | frozenset(_OTHER_BLOCKS.split())
+
+TEXT = "#text"
+"""The tag of the node for the text that a box holds directly."""
+
+PARAGRAPH_CHARS = 80
+"""The prose that tells a paragraph from a date, a byline or a button."""
 
 # The open elements that a start tag ends, besides a paragraph.
 _IMPLIED_ENDS = {
@@ -28,16 +37,21 @@ _IMPLIED_ENDS = {
     "tr": {"td", "th", "tr"},
 }
 
-# Words in a class, id or role that mark page furniture, and words that mark an article's own parts.
+# Words in a class, id or role that hint at page furniture, that mark readers' comments, and that
+# mark an article's own parts; and the starts of class names that describe a state or a topic.
 _FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment
-    comments complementary consent contentinfo cookie cookies dialog footer masthead menu modal nav
-    navbar navigation newsletter notice pagination popup promo related replies share sharing sidebar
-    signup social sponsor sponsored subscribe""".split()
+    """ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs
+    complementary consent contentinfo cookie cookies dialog footer masthead menu modal nav navbar
+    navigation newsletter notice pagination popup promo related share sharing sidebar signup social
+    sponsor sponsored subscribe""".split()
 )
+_COMMENT_WORDS = frozenset("comment comments replies".split())
 _ARTICLE_WORDS = frozenset("article entry post story".split())
+_MODIFIERS = ("category-", "has-", "is-", "no-", "tag-", "with-")
 _FURNITURE_CAPTION = re.compile(
-    r"(?:[0-9]+ )?(?:readers?'? )?(?:comments?|replies)[ ():0-9]*|advertisement|sponsored", re.I
+    r"(?:[0-9]+ )?(?:readers?'? )?(?:comments?|replies)[ ():0-9]*|advertisement|sponsored"
+    r"|related (?:articles|posts|stories)|you (?:may|might) also like",
+    re.I,
 )
 
 _MARKUP = re.compile(
@@ -50,26 +64,62 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([\w-]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile(r"\b[A-Z]+\b|(?<![0-9])(?:[A-Z]|(?<![a-z]))[a-z]++(?![0-9]+[a-z])")
-_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
+# Python refuses to read thousands of digits. No code point needs eight, but for leading zeros.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 _MENU_LINK_SHARE = 0.7
 _WRAPPER_PROSE_SHARE = 0.2
-_LEAD_CHARS = 80
 
 
-class Element:
-    """A block-level element, which holds the page's blocks from ``first`` up to ``stop``."""
+class Node(NamedTuple):
+    """A box, or all like paragraphs, lists or items below one parent. Nodes are in page order.
+
+    Attributes:
+        parent: The parent's number; -1 for the root.
+        stop: The number after that of the last node below it.
+        tag: The element's tag.
+        name: Its first class, id or role, without digits.
+        is_suspect: Whether a word in those hints at furniture.
+        has_headline: Whether the page's headline is in it.
+        caption: A hash of the heading that opens a box, or 0.
+    """
+
+    parent: int
+    stop: int
+    tag: str
+    name: str
+    is_suspect: bool
+    has_headline: bool
+    caption: int
+
+
+class Block(NamedTuple):
+    """A run of text: its node and box, its hash, and its characters in all and outside links."""
+
+    node: int
+    box: int
+    digest: int
+    n_chars: int
+    n_prose: int
+    in_menu: bool
+
+
+def read_tree(tree: str) -> list[Node]:
+    """The nodes of the ``tree`` that ``Page.outline`` gives."""
+    return list(map(Node._make, json.loads(tree)))
+
+
+class _Element:
+    """A block-level element, which holds the page's texts from ``first`` up to ``stop``."""
 
-    def __init__(self, tag: str, attributes: str, parent: Element | None, first: int) -> None:
+    def __init__(self, tag: str, attributes: str, parent: _Element | None, first: int) -> None:
         self.tag, self.parent, self.first, self.stop = tag, parent, first, first
-        self.children: list[Element] = []
-        self.text = ""
-        self.label = tag
+        self.children: list[_Element] = []
+        self.text = self.name = ""
         self.article = (parent and parent.article) or (self if tag == "article" else None)
         self.in_main = tag in ("article", "main") or bool(parent and parent.in_main)
-        # By the HTML standard, an article within an article is a comment on it.
-        self.is_furniture = tag in _FURNITURE
-        self.seems_furniture = tag == "form" or (tag == "article" and self.article is not self)
+        self.is_dropped, self.is_suspect = tag in _FURNITURE, tag == "form"
+        self.in_suspect = self.in_menu = False
 
         words = set()
         if attributes:
@@ -77,42 +127,26 @@ class Element:
                 key.lower(): text.strip("\"'") for key, text in _ATTRIBUTE.findall(attributes)
             }
             names = " ".join(values.get(key, "") for key in ("class", "id", "role")).split()
+            names = [name for name in names if not name.startswith(_MODIFIERS)]
             words = {word.lower() for word in _NAME_WORD.findall(" ".join(names))}
-            self.label = f"{tag}.{re.sub('[0-9]', '', names[0])}" if names else tag
+            self.name = re.sub("[0-9]", "", names[0]) if names else ""
             style = values.get("style", "").replace(" ", "").lower()
-            self.is_furniture |= "hidden" in values or "display:none" in style
-            self.seems_furniture |= not words.isdisjoint(_FURNITURE_WORDS)
-        if (tag == "header" or "header" in words) and not self.in_main:
-            self.seems_furniture |= words.isdisjoint(_ARTICLE_WORDS)
-
+            self.is_dropped |= "hidden" in values or "display:none" in style
+            self.is_suspect |= not words.isdisjoint(_FURNITURE_WORDS)
+        is_page_part = not self.in_main and words.isdisjoint(_ARTICLE_WORDS)
+        self.is_suspect |= "header" in words and is_page_part
+        # By the HTML standard, an article within an article is a comment on it.
+        is_comment = not words.isdisjoint(_COMMENT_WORDS) or (
+            tag == "article" and self.article is not self
+        )
+        self.seems_dropped = is_comment or (tag == "header" and is_page_part)
 
-class Block(NamedTuple):
-    """A run of text, its number in the page, its characters outside links, and its element."""
 
+class _Text(NamedTuple):
     text: str
     number: int
-    prose_chars: int
-    element: Element
-
-
-class Container(NamedTuple):
-    """A box that holds blocks directly.
-
-    Attributes:
-        element: The box.
-        own_blocks: The blocks that it holds directly.
-        inside: All blocks within it.
-        article: The blocks to return if it is the article's main box; none if it cannot be.
-        has_headline: Whether the headline is within it.
-        leads: Whether it holds a block from the headline up to the first real paragraph.
-    """
-
-    element: Element
-    own_blocks: list[int]
-    inside: range
-    article: range
-    has_headline: bool
-    leads: bool
+    n_prose: int
+    element: _Element
 
 
 class Page:
@@ -122,16 +156,16 @@ class Page:
     """
 
     def __init__(self, source: str) -> None:
-        self.root = Element("body", "", None, 0)
+        self.root = _Element("body", "", None, 0)
         self.title = ""
-        self._blocks: list[Block] = []
+        self._texts: list[_Text] = []
         self._elements = [self.root]
         self._open = [self.root]
         self._open_tags: dict[str, int] = defaultdict(int)
         self._runs: list[str] = []
         self._link_chars = self._link_depth = 0
 
-        source = _OVERLONG_REFERENCE.sub("�", source.removeprefix("﻿"))
+        source = _LONG_REFERENCE.sub(r"&#\1", source.removeprefix("﻿"))
         position, after_break = 0, False
         for markup in _MARKUP.finditer(source):
             if run := source[position : markup.start()]:
@@ -156,110 +190,136 @@ class Page:
         self._end_block()
         self._close_from(0)
 
-    def content_blocks(self) -> list[Block]:
-        """The blocks outside declared furniture and outside lists that are mostly links."""
-        prose_before = [0, *itertools.accumulate(block.prose_chars for block in self._blocks)]
-        own_blocks = defaultdict(list)
-        for block in self._blocks:
-            own_blocks[block.element].append(block)
-
-        # The characters and prose that stay below each element, and if it holds a main part.
-        kept: dict[Element, tuple[int, int, bool]] = {}
-        # How many dropped elements start at each block, less those that end before it.
-        drops = [0] * (len(self._blocks) + 1)
+    def outline(self) -> dict:
+        """The page without what its markup declares to be furniture.
+
+        * ``texts`` and ``blocks``: each run of text, and what is known about it.
+        * ``headline``: the index of the block that names the article, if there is one.
+        * ``tree``, ``shape`` and ``names``: the nodes as JSON, a hash of that, and their names.
+        * ``story``: a hash that copies share if they differ only in dates, adverts and the like.
+        """
+        self._judge_elements()
+        texts = [text for text in self._texts if not text.element.is_dropped]
+        trusted = [text for text in texts if not (text.element.in_suspect or text.element.in_menu)]
+        headline = self._headline(trusted)
+        nodes, places = self._fold(headline)
+        tree = json.dumps(nodes, separators=(",", ":"))
+        return {
+            "texts": [text.text for text in texts],
+            "blocks": [
+                (*places[element], _digest(text), len(text), n_prose, element.in_menu)
+                for text, _, n_prose, element in texts
+            ],
+            "headline": headline and texts.index(headline),
+            "tree": tree,
+            "shape": _digest(tree),
+            "names": sorted({element.name for element in places} - {""}),
+            "story": self._story(trusted or texts, headline),
+        }
+
+    def _judge_elements(self) -> None:
+        """Settle which elements are dropped, suspect, or lists and boxes that are mostly links."""
+        prose_before = [0, *itertools.accumulate(text.n_prose for text in self._texts)]
+        own_texts = defaultdict(list)
+        for text in self._texts:
+            own_texts[text.element].append(text)
+
+        # The characters and prose that count below each element, and if it holds a main part.
+        counted: dict[_Element, tuple[int, int, bool]] = {}
         for element in reversed(self._elements):
             chars = prose = 0
-            names_page = element.tag in _HEADINGS and self._opens_title(element.text)
+            names_page = element.tag in HEADINGS and self._opens_title(element.text)
             has_main = element.tag in ("h1", "main") or names_page
-            for block in own_blocks.get(element, ()):
-                chars, prose = chars + len(block.text), prose + block.prose_chars
+            for text in own_texts.get(element, ()):
+                chars, prose = chars + len(text.text), prose + text.n_prose
             for child in element.children:
-                child_chars, child_prose, child_has_main = kept.pop(child)
+                child_chars, child_prose, child_has_main = counted.pop(child)
                 chars, prose = chars + child_chars, prose + child_prose
                 has_main |= child_has_main
 
             is_menu = chars - prose > _MENU_LINK_SHARE * chars and not has_main
-            is_menu &= element.tag in _LISTS or element.tag in BOXES
-            is_suspect = chars > 0 and (element.seems_furniture or self._has_caption(element))
-            if is_suspect and has_main:
-                # A form or a "has-sidebar" box can wrap the page; a header can be the article's.
+            element.in_menu = is_menu and (element.tag in _LISTS or element.tag in BOXES)
+            element.seems_dropped |= bool(_FURNITURE_CAPTION.fullmatch(self._caption(element)))
+            if chars and has_main and (element.is_suspect or element.seems_dropped):
+                # A form or a "sidebar-layout" box can wrap the page; a header can be the article's.
                 all_prose = prose_before[element.stop] - prose_before[element.first]
                 is_wrapper = all_prose >= _WRAPPER_PROSE_SHARE * prose_before[-1]
-                first_text = self._blocks[element.first].text
-                is_own = element.parent is not self.root and self._opens_title(first_text)
-                is_suspect = not (is_wrapper or is_own)
-            if element.is_furniture or is_suspect or is_menu:
-                drops[element.first] += 1
-                drops[element.stop] -= 1
-                kept[element] = 0, 0, False
-            else:
-                kept[element] = chars, prose, has_main
-
-        is_kept = (n_dropped == 0 for n_dropped in itertools.accumulate(drops))
-        return list(itertools.compress(self._blocks, is_kept))
-
-    def containers(self, blocks: list[Block]) -> list[Container]:
-        """The boxes that hold the given blocks, which they refer to by index."""
-        enclosing = self._enclosing_boxes()
-        boxes = [enclosing[block.element] for block in blocks]
-        members = defaultdict(list)
-        for index, box in enumerate(boxes):
-            members[box].append(index)
-
-        headline, led = self._headline(blocks), set()
-        declared = blocks[headline].element.article if headline < len(blocks) else None
-        for block, box in zip(blocks[headline:], boxes[headline:]):
-            led.add(box)
-            if block.prose_chars >= _LEAD_CHARS and block.element.tag not in _HEADINGS:
-                break
-
-        numbers = [block.number for block in blocks]
-
-        def within(box: Element) -> range:
-            return range(*(bisect.bisect_left(numbers, bound) for bound in (box.first, box.stop)))
-
-        containers = []
-        for box, own in members.items():
-            inside, article = within(box), within(box.article or box)
-            if declared and box.article is not declared:
-                article = range(0)
-            elif box in led:
-                article = range(min(article.start, headline), article.stop)
-            containers.append(Container(box, own, inside, article, headline in inside, box in led))
-        return containers
-
-    def _enclosing_boxes(self) -> dict[Element, Element]:
-        """Each element's nearest box that is not one of a row of like paragraphs or sections."""
-        boxes = {self.root: self.root}
-        for parent in self._elements:
-            labels = Counter(child.label for child in parent.children) if parent.children else {}
-            for element in parent.children:
-                boxes[element] = boxes[parent]
-                if element.tag in BOXES:
-                    is_part = element.tag == "section" or element.stop - element.first == 1
-                    if element.label != element.tag:
-                        is_part |= all(child.tag != "h1" for child in element.children[:2])
-                    if labels[element.label] == 1 or not is_part or element is element.article:
-                        boxes[element] = element
-        return boxes
+                is_titled = self._opens_title(self._texts[element.first].text)
+                if is_wrapper or (is_titled and element.parent is not self.root):
+                    element.is_suspect = element.seems_dropped = False
+            element.is_dropped |= element.seems_dropped
+            is_apart = element.is_dropped or element.is_suspect or element.in_menu
+            counted[element] = (0, 0, False) if is_apart else (chars, prose, has_main)
+
+        for element in self._elements[1:]:
+            element.is_dropped |= element.parent.is_dropped
+            element.in_suspect = element.is_suspect or element.parent.in_suspect
+            element.in_menu |= element.parent.in_menu and not element.is_suspect
+
+    def _fold(self, headline: _Text | None) -> tuple[list[list], dict[_Element, tuple[int, int]]]:
+        """The fields of each ``Node``, and the node and box of each element's own texts.
+
+        Like paragraphs and items fold into one node, so a long article is as cheap to align as a
+        short one. Boxes never do: only other pages can show whether they repeat.
+        """
+        around_headline, element = set(), headline and headline.element
+        while element:
+            around_headline.add(element)
+            element = element.parent
+
+        nodes, places, pending = [], {}, [(-1, 0, [self.root])]
+        while pending:
+            parent, box, elements = pending.pop()
+            first, number = elements[0], len(nodes)
+            has_headline = not around_headline.isdisjoint(elements)
+            caption = 0 if has_headline else zlib.crc32(self._caption(first).encode())
+            flags = int(first.is_suspect), int(has_headline)
+            nodes.append([parent, number + 1, first.tag, first.name, *flags, caption])
+            box = number if first.tag in BOXES else box
+            if box == number and first.text:
+                nodes.append([number, number + 2, TEXT, "", 0, 0, 0])
+            places.update(dict.fromkeys(elements, (len(nodes) - 1, box)))
+
+            groups = defaultdict(list)
+            for child in (child for element in elements for child in element.children):
+                if not child.is_dropped:
+                    label = child.tag, child.name, child.is_suspect
+                    groups[child if child.tag in BOXES else label].append(child)
+            pending += [(number, box, members) for members in reversed(groups.values())]
+        for parent, stop, *_ in reversed(nodes[1:]):
+            nodes[parent][1] = max(nodes[parent][1], stop)
+        return nodes, places
+
+    def _story(self, texts: list[_Text], headline: _Text | None) -> int:
+        """A hash of the headline, of the paragraphs that go with it, and of the longest one."""
+        paragraphs = [text for text in texts if text.n_prose >= PARAGRAPH_CHARS] or texts
+        own = [text for text in paragraphs if text.element.article]
+        if headline and not own:
+            box, later = headline.element, [p for p in paragraphs if p.number > headline.number]
+            while later and box.stop <= later[0].number:
+                box = box.parent
+            own = [text for text in later if text.number < box.stop]
+            own.append(max(paragraphs, key=lambda text: text.n_prose))
+        return _digest("\n".join(text.text for text in [headline, *(own or paragraphs)] if text))
 
     def _opens_title(self, text: str) -> bool:
         return bool(text) and self.title.startswith(text)
 
-    def _has_caption(self, box: Element) -> bool:
-        """Whether a box with blocks opens with a heading such as "3 comments"."""
-        text, _, _, heading = self._blocks[box.first]
-        is_caption = box.tag in ("div", "section") and heading.tag in _HEADINGS
-        return is_caption and heading.parent is box and bool(_FURNITURE_CAPTION.fullmatch(text))
+    def _caption(self, box: _Element) -> str:
+        """The heading with which a box opens, if any."""
+        if box.tag not in ("div", "section") or box.first == box.stop:
+            return ""
+        text, _, _, heading = self._texts[box.first]
+        return text if heading.tag in HEADINGS and heading.parent is box else ""
 
-    def _headline(self, blocks: list[Block]) -> int:
-        """The index of the heading that names the article, or ``len(blocks)`` if there is none."""
+    def _headline(self, texts: list[_Text]) -> _Text | None:
+        """The heading that names the article, if there is one."""
         ranked = []
-        for index, (text, _, _, element) in enumerate(blocks):
-            in_title = len(text) if element.tag in _HEADINGS and text in self.title else 0
+        for text, number, _, element in texts:
+            in_title = len(text) if element.tag in HEADINGS and text in self.title else 0
             if in_title or element.tag == "h1":
-                ranked.append((not element.in_main, -in_title, index))
-        return min(ranked)[-1] if ranked else len(blocks)
+                ranked.append((not element.in_main, -in_title, number))
+        return self._texts[min(ranked)[-1]] if ranked else None
 
     def _add_run(self, run: str) -> None:
         self._runs.append(html.unescape(run))
@@ -270,8 +330,8 @@ class Page:
         if self._runs and (text := " ".join("".join(self._runs).split())):
             element = self._open[-1]
             element.text = element.text or text
-            prose_chars = max(len(text) - self._link_chars, 0)
-            self._blocks.append(Block(text, len(self._blocks), prose_chars, element))
+            n_prose = max(len(text) - self._link_chars, 0)
+            self._texts.append(_Text(text, len(self._texts), n_prose, element))
         self._runs, self._link_chars = [], 0
 
     def _start_element(self, tag: str, attributes: str) -> None:
@@ -279,7 +339,7 @@ class Page:
             self._close_from(len(self._open) - 1)
         if tag != "hr":
             parent = self._open[-1]
-            self._open.append(Element(tag, attributes, parent, len(self._blocks)))
+            self._open.append(_Element(tag, attributes, parent, len(self._texts)))
             parent.children.append(self._open[-1])
             self._elements.append(self._open[-1])
             self._open_tags[tag] += 1
@@ -295,7 +355,11 @@ class Page:
     def _close_from(self, depth: int) -> None:
         while len(self._open) > depth:
             element = self._open.pop()
-            element.stop = len(self._blocks)
+            element.stop = len(self._texts)
             self._open_tags[element.tag] -= 1
         if self._link_depth > depth:
             self._link_depth = 0
+
+
+def _digest(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text.encode()) >> 1

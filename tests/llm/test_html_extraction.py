@@ -6,17 +6,20 @@ The sites here are made up for the tests.
 from __future__ import annotations
 
 import html
-import json
+import itertools
 import random
 import re
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from loggrove.llm import html_extraction
-from loggrove.llm.html_pages import Page
+from loggrove.session import checkpoint_root
 from tests.helpers import frame
 
+SCHEMA = "page_id int, url string, html string"
+
 SEMANTIC = """<html><head><title>{title} | Site</title><style>p>b{{}}</style></head><body>
 <header><h1>Site</h1><p>{noise}</p></header><nav><a href=/>{noise}</a></nav>
 <div class="cookieNotice">{noise}</div><form><div class="layout has-sidebar"><main><article>
@@ -41,10 +44,27 @@ DEEP = """<div><h1>{title}</h1><nav>{noise}</nav><div class=comments>{comments}<
 <footer>{noise}</footer></div>"""
 
 SIDE_COLUMN = "<div><p>{noise}</p><p>Also {noise}</p></div>"
-COLUMNS = SIDE_COLUMN + "<div><h1>{title}</h1>{body}</div>" + SIDE_COLUMN
+MAIN_COLUMN = "<div><h1>{title}</h1>{body}</div>"
+COLUMNS = SIDE_COLUMN + MAIN_COLUMN + SIDE_COLUMN
+
+SPLIT = "<h1>{title}</h1><div class=intro>{body}</div><div class=rest>{more}</div>"
+WHOLE = "{title}|{body}|{more}"
+NAMES = ["".join(letters) for letters in itertools.product("bcdfghjklm", repeat=4)]
+
+
+def row_of(side_boxes: list[str], article: str) -> str:
+    """A layout with the article in the middle of the side boxes."""
+    middle = len(side_boxes) // 2
+    return "".join([*side_boxes[:middle], article, *side_boxes[middle:]])
 
 
-def site(layout: str, host: str, n_pages: int) -> list[tuple[str, str, str]]:
+def labelled_boxes(n_boxes: int) -> list[str]:
+    return [SIDE_COLUMN.replace("<div", f"<div class={name}") for name in NAMES[:n_boxes]]
+
+
+def site(
+    layout: str, host: str, n_pages: int, article: str = "{title}|{body}"
+) -> list[tuple[str, str, str]]:
     """Each page's URL, html and article. Some articles are shorter than an advert or a comment."""
     chance = random.Random(host)
 
@@ -53,21 +73,40 @@ def site(layout: str, host: str, n_pages: int) -> list[tuple[str, str, str]]:
 
     pages = []
     for number in range(n_pages):
-        title = prose(3)
-        blocks = [prose(4)] if number == 5 else [prose(30) for _ in range(chance.randrange(2, 12))]
+        is_short = number in (5, 9, 13, 17)
+        texts = {
+            "title": [prose(3)],
+            "body": [prose(4)] if is_short else [prose(30) for _ in range(chance.randrange(2, 12))],
+            "more": [prose(30) for _ in range(chance.randrange(1, 9))],
+            "items": [prose(3) for _ in range(chance.randrange(2, 6))],
+        }
         comments = (f"<div><b>{prose(1)}</b><p>{prose(40)}</div>" for _ in range(number % 9))
         source = layout.format(
-            title=title,
-            body="".join(f"<p>{block}</p>" for block in blocks),
+            title=texts["title"][0],
+            body="".join(f"<p>{text}</p>" for text in texts["body"]),
+            more="".join(f"<p>{text}</p>" for text in texts["more"]),
+            boxed="".join(f"<div class=text><p>{text}</p></div>" for text in texts["more"]),
+            items="".join(f"<li>{text}" for text in texts["items"]),
+            links="".join(f"<li><a href=/>{text}</a>" for text in texts["items"]),
             comments="".join(comments),
             noise=prose(12),
+            own_name=NAMES[number],
             banner="<div><p>We are closed today.</p></div>" * (number % 2),
             legal="The small print is long. " * 150,
         )
-        pages.append((f"https://{host}/{number}", source, "\n\n".join([title, *blocks])))
+        expected = article.format(**{name: "|".join(parts) for name, parts in texts.items()})
+        pages.append((f"https://{host}/{number}", source, expected.replace("|", "\n\n")))
     return pages
 
 
+def recrawls(layout: str, host: str, article: str = "{title}|{body}") -> list[tuple[str, ...]]:
+    """Three crawls of one page, which differ wherever the layout says CRAWL."""
+    (page,) = site(layout, host, 1, article)
+    return [tuple(part.replace("CRAWL", f"1{n}:00") for part in page) for n in range(3)]
+
+
+UPDATE = "Update at CRAWL: " + "the story goes on. " * 5 + "End."
+
 SITES = {
     "semantic": site(SEMANTIC, "semantic.example", 12),
     "single": site(SEMANTIC, "single.example", 1),
@@ -85,7 +124,89 @@ SITES = {
     + site(COLUMNS + SIDE_COLUMN * 5, "row.example", 4),
     "deep": site("<div>" * 1500 + DEEP, "deep.example", 4),
     "copies": site(SEMANTIC, "copies.example", 1) * 30 + site(SEMANTIC, "copies.example", 3),
+    **{
+        f"{n} columns": site(row_of([SIDE_COLUMN] * (n - 1), MAIN_COLUMN), f"c{n}.example", 20)
+        for n in (7, 50)
+    },
+    "columns without headline": site(
+        row_of([SIDE_COLUMN] * 6, "<div>{body}</div>"), "mute.example", 20, "{body}"
+    ),
+    "classed columns": site(
+        row_of([SIDE_COLUMN] * 6, "<div>{body}</div>").replace("<div", "<div class=col"),
+        "grid.example",
+        20,
+        "{body}",
+    ),
+    **{
+        f"{n} labels": site(
+            row_of(labelled_boxes(n - 1), "<div class=x><h1>{title}</h1>{body}</div>"),
+            f"l{n}.example",
+            20,
+        )
+        for n in (65, 500)
+    },
+    "own ids": site("<div id={own_name}>" + COLUMNS, "ids.example", 20),
+    "split in main": site(f"<main>{SPLIT}</main>{SIDE_COLUMN}", "split.example", 6, WHOLE),
+    "split, one page": site(f"<main>{SPLIT}</main>{SIDE_COLUMN}", "split1.example", 1, WHOLE),
+    "split in body": site(SPLIT + "<div>{comments}</div>", "flat.example", 20, WHOLE),
+    "split after the headline's box": site(
+        "<main><div class=top><h1>{title}</h1>{body}</div><div class=rest>{more}</div></main>",
+        "top.example",
+        20,
+        WHOLE,
+    ),
+    "boxed paragraphs": site(
+        SIDE_COLUMN + "<div><h1>{title}</h1>{boxed}</div><div>{comments}</div>",
+        "boxed.example",
+        20,
+        "{title}|{more}",
+    ),
+    "comments in the article": site(
+        "<article><h1>{title}</h1>{body}<div class=u><h3>Readers say</h3>{comments}",
+        "inner.example",
+        20,
+    ),
+    **{
+        f"class word in {box}": site(
+            f"<div class=ad>{{noise}}</div><h1>{{title}}</h1><{box}>{{body}}<p class=ad>{{noise}}",
+            f"word{len(box)}.example",
+            6,
+        )
+        for box in ('article class="post category-social"', "article class=social", "div id=promo")
+    },
+    "links": site(
+        "<ul>{links}</ul><article><h1>{title}</h1>{body}<ul>{links}</ul></article>",
+        "links.example",
+        6,
+        "{title}|{body}|{items}",
+    ),
+    **{
+        f"recurring headings in {box}": site(
+            f"<article><h1>{{title}}</h1>{{body}}<{box} class=i><h2>Ingredients</h2><ul>{{items}}"
+            f"</ul></{box}><{box} class=m><h2>Method</h2>{{more}}</{box}><h2>Enjoy!</h2></article>",
+            f"{box}.example",
+            10,
+            "{title}|{body}|Ingredients|{items}|Method|{more}",
+        )
+        for box in ("span", "div", "section")
+    },
+    "fact table": site(
+        "<div><h1>{title}</h1><table><tr><th>Name<td>{title}<tr><td>Alias<td>{title}</table>{body}",
+        "facts.example",
+        10,
+        "{title}|Name|{title}|Alias|{title}|{body}",
+    ),
+    "recrawls": recrawls("<div>At CRAWL</div><article><h1>{title}</h1>{body}", "r1.example")
+    + recrawls("<div>{body}</div><div>At CRAWL</div>", "r2.example", "{body}")
+    + recrawls("<div>{noise} CRAWL</div><div><h1>{title}</h1>{body}</div>", "r3.example"),
+    "revisions": recrawls(
+        f"<div><h1>{{title}}</h1><p>{UPDATE}</p>{{body}}</div>",
+        "revised.example",
+        f"{{title}}|{UPDATE}|{{body}}",
+    ),
     "odd": [
+        (None, "<div><div>first</div></div><center><div>other</div></center>", "first"),
+        (None, "&#" + "0" * 5000 + "65;&#000000066", "AB"),
         (None, None, ""),
         ("http://semantic.example/none", "<nav>Menu</nav><footer>Bye</footer>", ""),
         ("no url", "", ""),
@@ -136,42 +257,34 @@ def test_articles(extracted, name):
     assert extracted[name] == [article for _, _, article in SITES[name]]
 
 
-def test_tree_matching_keeps_order_and_parents():
-    def tree(label: str, *children: dict) -> dict:
-        return {"label": label, "text": 0, "children": children}
-
-    a = tree("r", tree("x", tree("p")), tree("y"), tree("x", tree("p"), tree("q")))
-    b = tree("r", tree("y"), tree("x", tree("q"), tree("p"), tree("q")), tree("p"))
-    assert html_extraction.match_trees(a, b) == (5, ((1, 0, ()), (2, 1, ((0, 1, ()), (1, 2, ())))))
-
-
-def test_every_shape_is_merged_and_gets_only_the_nodes_it_can_match(spark, limits):
-    sources = [f"<div><p>a</div><p class={'x' * length}>b" for length in range(1, 300)]
-    sources.append("<div><h2>c</h2></div><div><p>a</div>")
-    rows = [(number, "http://a.example", source) for number, source in enumerate(sources)]
-    parsed = html_extraction.parse_pages(frame(spark, rows, "page_id int, url string, html string"))
-    templates = html_extraction.build_templates(parsed)
-    assert [len(json.loads(row.template)) for row in templates.collect()] == [5] * len(sources)
+def test_no_stored_row_grows_with_the_pages_of_a_host(spark):
+    def largest_row(n_pages: int) -> int:
+        shared = Path(checkpoint_root(spark).removeprefix("file:"))
+        earlier = set(shared.glob("*/*.parquet"))
+        layout = "<div id={own_name}><p class={own_name}>{title}</div><div class={own_name}>{title}"
+        pages = [(0, *page[:2]) for page in site(layout, "hot.example", n_pages)]
+        html_extraction.extract_main_text(frame(spark, pages, SCHEMA))
+        tables = map(pq.read_table, set(shared.glob("*/*.parquet")) - earlier)
+        return max(len(str(row)) for table in tables for row in table.to_pylist())
 
-    aligned = html_extraction.align_pages(parsed, templates).collect()
-    assert len({row["keys"][row.texts.index("a")] for row in aligned}) == 1
+    assert largest_row(2000) < 1.1 * largest_row(50)
 
 
-def test_any_tag_soup_can_be_aligned():
-    tags = "div p li ul td tr table a article main h1 header form nav svg script title br".split()
+def test_any_tag_soup_gives_some_of_its_own_words(spark):
+    tags = "div p li ul td tr table a article main section h1 h3 header form nav script br".split()
     pieces = [form.format(tag) for tag in tags for form in ("<{}>", "</{}>", "<{} class=ad href>")]
-    pieces += ["word ", "Comments", "<", ">", "<!--", "-->", "&#0;", "&#xD800;", '="'] * 5
+    pieces += ["<div>", "</div>", "word ", "long " * 20, "Comments", "<", "&#xD800;", '="'] * 5
     chance = random.Random(2)
-    for _ in range(3000):
-        page = Page("".join(chance.choices(pieces, k=chance.randrange(60))))
-        blocks = page.content_blocks()
-        for box in page.containers(blocks):
-            assert set(box.own_blocks) <= set(box.inside) <= set(range(len(blocks)))
+    soups = ["".join(chance.choices(pieces, k=chance.randrange(60))) for _ in range(3000)]
+    pages = frame(spark, [(n, f"//{n % 7}.example", soup) for n, soup in enumerate(soups)], SCHEMA)
+    found = html_extraction.extract_main_text(pages).collect()
+    assert len(found) == len(soups)
+    assert all(row.text.count("word") <= soups[row.page_id].count("word") for row in found)
 
 
 def test_repeated_rows_null_ids_and_empty_tables(spark):
     rows = [(1, "http://a.example", "<p>a"), (1, "http://a.example", "<p>a"), (None, None, "b")]
-    pages = frame(spark, rows, "page_id int, url string, html string")
+    pages = frame(spark, rows, SCHEMA)
     found = html_extraction.extract_main_text(pages).orderBy("text").select("page_id", "text")
     assert found.collect() == [(1, "a"), (1, "a"), (None, "b")]
     assert html_extraction.extract_main_text(pages.limit(0)).collect() == []
