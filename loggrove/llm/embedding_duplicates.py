@@ -1,18 +1,20 @@
 """Find all pairs of embeddings above a cosine threshold, exactly, with int8 tile products.
 
-Each unit vector is rounded to int8 codes, and the length of what the rounding lost is kept. By the
-Cauchy-Schwarz inequality those lengths bound how far a product of codes can be from the true
-cosine. Only the pairs that might reach the threshold within that bound are recomputed in double
-precision, so nothing is missed and nothing below the threshold is linked.
-
-Equal vectors are compared once. The distinct ones are dealt into blocks by hash, which no cluster
-of near copies can skew, and each task multiplies two blocks. A task returns one row per linked
-vector, never the pairs. The work grows with the square of the distinct vectors; that is the price
-of an exact answer without an index.
+1. Centres fitted on a sample sort the vectors into cells. They only decide which vectors lie
+   together, and no link depends on them.
+2. One shuffle cuts that order into even ranges, through any cell or flood of copies. Each task
+   quantises its range once, and stores it on shared storage as a *panel* of ``vector_blocks``.
+3. A task takes two panels. It skips the pairs of blocks, or *tiles*, that their centres and radii
+   rule out, multiplies the codes of the others, and recomputes in double precision only the pairs
+   that might reach the threshold. It returns one row per linked vector, never the pairs.
+
+Shuffle and storage grow in proportion to the vectors. The products do too where the vectors form
+distinct clusters. Where they are spread evenly, no tile is skipped and the work is quadratic.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterator
 
@@ -21,82 +23,65 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loggrove.llm.tasks import atomic_file
+from loggrove.llm.vector_blocks import (
+    Panel,
+    possible_pairs,
+    possible_tiles,
+    unit_vectors,
+    write_block,
+    write_directory,
+)
 from loggrove.relational.components import connected_components
-from loggrove.relational.joins import lookup_join
-from loggrove.session import scratch_folder
+from loggrove.session import materialize_as_table, scratch_folder
 
-_PRODUCTS_AT_ONCE = 1 << 21
-_FLOAT32_SLACK = 1e-6
+_PANEL_VALUES = 1 << 24
+_SAMPLE_ROWS_PER_CENTRE = 16
+_REFINEMENTS = 5
+_ASSIGNED_AT_ONCE = 1024
 
 
 def embedding_duplicates(
-    embeddings: DataFrame, threshold: float = 0.95, block_values: int = 1 << 21
+    embeddings: DataFrame,
+    threshold: float = 0.95,
+    block_rows: int = 1024,
+    sample_values: int = 1 << 21,
 ) -> DataFrame:
     """Link vectors whose cosine is at least ``threshold``, and keep one of each linked group.
 
     One row per ``vec_id``: ``n_links`` to other vectors, ``component_id`` (the smallest id that
-    links lead to, or its own) and ``kept`` if that is its own. A block holds about ``block_values``
-    numbers, and is smaller where the cluster would otherwise idle.
+    links lead to, or its own) and ``kept`` if that is its own. A block holds up to ``block_rows``
+    vectors, and the centres are fitted on a sample of about ``sample_values`` numbers. Every vector
+    is stored and searched, and neither setting changes the result.
 
     An ``embedding`` that is null, empty, zero or has a null or non-finite component links with
-    nothing, nor do vectors of different lengths. Rows that share a ``vec_id`` are one vector, the
-    greatest of them; rows without one are left out. Other columns are ignored. An empty table gives
-    no rows.
+    nothing, nor do vectors of different lengths. A cosine equal to the threshold links. Rows that
+    share a ``vec_id`` are one vector, the greatest of them; rows without one are left out. Other
+    columns are ignored. An empty table gives no rows.
     """
-    spark = embeddings.sparkSession
-    folder = scratch_folder(spark, "embedding-duplicates")
-    vectors = (
-        embeddings.where(F.col("vec_id").isNotNull())
-        .groupBy(F.col("vec_id").cast("long").alias("vec_id"))
-        .agg(F.max("embedding").alias("embedding"))
-    )
-
-    # Spark orders NaN above infinity, so one comparison rejects both.
-    is_finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < math.inf))
-    (
-        vectors.where(is_finite & F.exists("embedding", lambda x: x != 0))
-        .groupBy("embedding")
-        .agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("n_copies"))
-        .withColumn("n_dimensions", F.size("embedding"))
-        .write.parquet(f"{folder}/distinct")
-    )
-    distinct = spark.read.parquet(f"{folder}/distinct")
-
-    n_values = distinct.agg(F.sum("n_dimensions")).first()[0] or 0
-    n_busy = math.isqrt(4 * spark.sparkContext.defaultParallelism)
-    n_blocks = max(math.ceil(n_values / block_values), n_busy)
-    low, high = F.least("block", "other_block"), F.greatest("block", "other_block")
-    (
-        distinct.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)))
-        .withColumn("other_block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
-        .withColumn("tile", (high * (high + 1) / 2 + low).cast("int"))
-        .repartitionById(n_blocks * (n_blocks + 1) // 2, "tile")
-        .groupBy("tile", "n_dimensions")
-        .applyInArrow(
-            lambda tile: link_tile(tile, threshold), "vec_id long, n_links long, root long"
-        )
-        .write.parquet(f"{folder}/links")
-    )
-    links = spark.read.parquet(f"{folder}/links")
+    vectors = embeddings.select(F.col("vec_id").cast("long"), "embedding").dropna(subset="vec_id")
+    ids = materialize_as_table(vectors.groupBy("vec_id").count())
+    if not ids.where(F.col("count") > 1).isEmpty():
+        greatest = vectors.groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
+        vectors = materialize_as_table(greatest)
 
-    degrees = links.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
-    components = connected_components(links.select("vec_id", "root").toDF("a", "b"))
+    folder = scratch_folder(embeddings.sparkSession, "panels")
+    stored = store_panels(vectors, folder, block_rows, sample_values)
+    links = materialize_as_table(link_panels(stored, folder, threshold))
+    degrees = links.groupBy("original").agg(F.sum("n_links").alias("n_links"))
+    components = connected_components(links.select("original", "root").toDF("a", "b"))
     linked = (
-        distinct.join(degrees, "vec_id", "left")
-        .join(components.toDF("vec_id", "component_id"), "vec_id", "left")
-        .select(
-            "embedding",
-            (F.zeroifnull("n_links") + F.col("n_copies") - 1).alias("n_links"),
-            F.coalesce("component_id", "vec_id").alias("component_id"),
-        )
+        stored.join(degrees, "original", "left")
+        .join(components.toDF("original", "component"), "original", "left")
+        .withColumn("n_links", F.zeroifnull("n_links") + F.col("n_copies") - 1)
         .where(F.col("n_links") > 0)
     )
     return (
-        lookup_join(vectors, linked, ["embedding"], "left")
+        ids.join(linked, "vec_id", "left")
         .select(
             "vec_id",
             F.zeroifnull("n_links").alias("n_links"),
-            F.coalesce("component_id", "vec_id").alias("component_id"),
+            F.coalesce("component", "original", "vec_id").alias("component_id"),
         )
         .withColumn("kept", F.col("vec_id") == F.col("component_id"))
     )
@@ -107,79 +92,180 @@ def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return embedding_duplicates(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
 
 
-def link_tile(tile: pa.Table, threshold: float) -> pa.Table:
-    """The linked vectors of a tile, each with its number of links and the root of its group."""
-    vec_ids, n_copies, block, other_block = (
-        tile[name].to_numpy() for name in ("vec_id", "n_copies", "block", "other_block")
-    )
-    vectors = tile["embedding"].combine_chunks().flatten().to_numpy().astype(float)
-    vectors = vectors.reshape(len(tile), -1)
-    # Scaling by a power of two is exact, and keeps squares from overflowing or vanishing.
-    np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1], out=vectors)
-    norms = np.linalg.norm(vectors, axis=1)
-
-    n_links, parents = np.zeros(len(tile), np.int64), np.arange(len(tile))
-
-    def roots_of(members: np.ndarray) -> np.ndarray:
-        while not np.array_equal(above := parents[members], members):
-            parents[members] = parents[above]
-            members = parents[members]
-        return members
-
-    rows, columns = np.flatnonzero(block <= other_block), np.flatnonzero(block >= other_block)
-    is_diagonal = block[0] == other_block[0]
-    for row, others in possible_pairs(vectors, rows, columns, threshold, is_diagonal):
-        cosines = np.einsum("ij,j->i", vectors[others], vectors[row]) / (norms[others] * norms[row])
-        others = others[cosines >= threshold]
-        n_links[row] += n_copies[others].sum()
-        n_links[others] += n_copies[row]
-        roots = roots_of(np.append(others, row))
-        parents[roots] = roots[vec_ids[roots].argmin()]
+def store_panels(vectors: DataFrame, folder: str, block_rows: int, sample_values: int) -> DataFrame:
+    """Write the usable vectors as panels, and say for each ``vec_id`` in which ``panel`` it is.
 
-    linked = np.flatnonzero(n_links)
-    return pa.table(
-        {"vec_id": vec_ids[linked], "n_links": n_links[linked], "root": vec_ids[roots_of(linked)]}
+    Equal vectors that meet in a batch are stored once, under the smallest id, their ``original``,
+    with their number ``n_copies``.
+    """
+    # Spark orders NaN above infinity, so one comparison rejects both.
+    is_finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < math.inf))
+    usable = vectors.where(is_finite & F.exists("embedding", lambda x: x != 0))
+    n_values = usable.agg(F.sum(F.size("embedding"))).first()[0] or 1
+    share = min(sample_values / n_values, 1)
+    sample = usable.where(F.xxhash64("vec_id") / 2.0**64 + 0.5 <= share).toArrow()
+    centres = {
+        units.shape[1]: fit_centres(units, math.ceil(len(units) / share / block_rows))
+        for _, units in _by_length(sample.sort_by("vec_id")["embedding"].combine_chunks())
+    }
+
+    @F.arrow_udf("double")
+    def place(embeddings: pa.Array) -> pa.Array:
+        """The number of a vector's cell, plus a fraction that grows towards the cell's rim."""
+        places = np.zeros(len(embeddings))
+        for rows, units in _by_length(embeddings):
+            if units.shape[1] in centres:
+                cells, cosines = _nearest(units, centres[units.shape[1]])
+                places[rows] = cells + (2 - cosines.round(2)) / 4
+        return pa.array(places)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if first := next(batches, None):
+            name = f"panel{first['vec_id'][0]}"
+            yield from _write_panel(itertools.chain([first], batches), folder, name, block_rows)
+
+    # There are enough panels for their pairs to keep the cluster busy.
+    n_busy = math.isqrt(4 * vectors.sparkSession.sparkContext.defaultParallelism)
+    order = [F.size("embedding"), "place", F.xxhash64("embedding"), "vec_id"]
+    return materialize_as_table(
+        usable.withColumn("place", place("embedding"))
+        .repartitionByRange(max(math.ceil(n_values / _PANEL_VALUES), n_busy), *order)
+        .sortWithinPartitions(*order)
+        .mapInArrow(write, "vec_id long, original long, n_copies long, panel string")
     )
 
 
-def quantise(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Int8 codes, scales and errors: each unit vector is within its error of scale times codes."""
-    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    scales = np.abs(units).max(axis=1, keepdims=True) / 127
-    codes = np.rint(units / scales).astype(np.int8)
-    return codes, scales.ravel(), np.linalg.norm(units - scales * codes, axis=1)
+def fit_centres(units: np.ndarray, n_wanted: int) -> np.ndarray:
+    """Spherical k-means, started from vectors drawn by their distance to the earlier ones."""
+    chance, units = np.random.default_rng(0), units.astype(np.float32)
+    seeds, distances = [], np.full(len(units), 2.0)
+    for _ in range(min(n_wanted, math.ceil(len(units) / _SAMPLE_ROWS_PER_CENTRE))):
+        weights = distances**2 + 1e-12
+        seeds.append(chance.choice(len(units), p=weights / weights.sum()))
+        distances = np.minimum(distances, 1 - units @ units[seeds[-1]])
+    centres = units[seeds]
+    for _ in range(_REFINEMENTS):
+        sums = np.zeros_like(centres)
+        np.add.at(sums, _nearest(units, centres)[0], units)
+        has_moved = sums.any(axis=1)
+        centres[has_moved] = unit_vectors(sums[has_moved])
+    return centres
 
 
-def possible_pairs(
-    vectors: np.ndarray, rows: np.ndarray, columns: np.ndarray, threshold: float, is_diagonal: bool
-) -> Iterator[tuple[int, np.ndarray]]:
-    """Each of ``rows`` with those ``columns`` whose cosine with it may reach the threshold.
+def link_panels(stored: DataFrame, folder: str, threshold: float) -> DataFrame:
+    """Per pair of panels, each linked ``original``, its ``n_links`` and the ``root`` of its group.
 
-    For unit vectors with errors e and f, the cosine is at most the scaled product of their codes
-    plus e + f + ef. On the diagonal, rows and columns are the same, and each pair is given once.
+    Tasks are told only which panels to read, so no vector is shuffled for a comparison.
     """
-    if not len(columns):
-        return
-    codes, scales, errors = quantise(vectors)
-    # NumPy has no int8 matrix product. Floats give the same integers while those fit the mantissa.
-    exact_type = np.float32 if 127**2 * codes.shape[1] <= 1 << 24 else np.float64
-    column_codes = codes[columns].astype(exact_type)
-    column_scales, column_errors = scales[columns].astype(exact_type), errors[columns]
-
-    n_rows = max(_PRODUCTS_AT_ONCE // len(columns), 1)
-    for start in range(0, len(rows), n_rows):
-        strip, first = rows[start : start + n_rows], start if is_diagonal else 0
-        products = codes[strip].astype(exact_type) @ column_codes[first:].T
-        products *= column_scales[first:]
-        if is_diagonal:
-            products[np.tril_indices(len(strip))] = -np.inf
-
-        needed = threshold - _FLOAT32_SLACK - errors[strip]
-        best = scales[strip] * products.max(axis=1) + (1 + errors[strip]) * column_errors.max()
-        for index in np.flatnonzero(best >= needed):
-            row = strip[index]
-            upper = scales[row] * products[index] + (1 + errors[row]) * column_errors[first:]
-            yield row, columns[first:][upper >= needed[index]]
+    # The driver sees one name for each task that wrote a panel.
+    names = sorted(row.panel for row in stored.select("panel").distinct().collect())
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number in (number for batch in batches for number in batch["id"].to_pylist()):
+            high = (math.isqrt(8 * number + 1) - 1) // 2
+            low = number - high * (high + 1) // 2
+            panels = {index: Panel(folder, names[index]) for index in {low, high}}
+            with panels[low].file, panels[high].file:
+                yield link_pair(panels[low], panels[high], threshold)
+
+    n_pairs = len(names) * (len(names) + 1) // 2
+    pairs = stored.sparkSession.range(n_pairs, numPartitions=max(n_pairs, 1))
+    return pairs.mapInArrow(link, "original long, n_links long, root long")
+
+
+def link_pair(left: Panel, right: Panel, threshold: float) -> pa.RecordBatch:
+    """The links between two panels, or within one."""
+    shift = 0 if left is right else left.n_rows
+    parents = np.arange(shift + right.n_rows, dtype=np.int32)
+    vec_ids, n_links = np.zeros((2, len(parents)), np.int64)
+    for block, other in possible_tiles(left, right, threshold):
+        ours, theirs = left.records(block), right.records(other)
+        rows, columns, is_possible = possible_pairs(ours, theirs, threshold, block is other)
+        if not len(rows):
+            continue
+        a, b = left.vectors(block, rows), right.vectors(other, columns)
+        cosines = a @ b.T / np.outer(np.linalg.norm(a, axis=1), np.linalg.norm(b, axis=1))
+        is_linked = is_possible & (cosines >= threshold)
+
+        ours, theirs = ours[rows], theirs[columns]
+        rows, columns = rows + block.first_row, columns + other.first_row + shift
+        vec_ids[rows], vec_ids[columns] = ours["vec_id"], theirs["vec_id"]
+        n_links[rows] += (is_linked * theirs["n_copies"]).sum(axis=1)
+        n_links[columns] += (is_linked * ours["n_copies"][:, None]).sum(axis=0)
+        _join_groups(parents, rows, columns, is_linked)
+
+    linked = np.flatnonzero(n_links)
+    columns = [vec_ids[linked], n_links[linked], vec_ids[_roots(parents, linked)]]
+    return pa.record_batch(columns, ["original", "n_links", "root"])
+
+
+def _write_panel(
+    batches: Iterator[pa.RecordBatch], folder: str, name: str, block_rows: int
+) -> Iterator[pa.RecordBatch]:
+    """Cut sorted vectors into blocks that stay within a cell."""
+    blocks, n_rows = [], 0
+    with atomic_file(folder, name) as stream:
+        for cell in (cell for batch in batches for cell in _cells(batch)):
+            vectors = cell["embedding"].flatten().to_numpy().reshape(len(cell), -1)
+            firsts = np.flatnonzero([True, *(vectors[1:] != vectors[:-1]).any(axis=1)])
+            n_copies = np.diff(firsts, append=len(cell))
+            originals = np.minimum.reduceat(cell["vec_id"].to_numpy(), firsts)
+            for part in np.array_split(np.arange(len(firsts)), math.ceil(len(firsts) / block_rows)):
+                fields = {"vec_id": originals[part], "n_copies": n_copies[part]}
+                blocks.append(write_block(stream, n_rows, vectors[firsts[part]], **fields))
+                n_rows += len(part)
+            yield pa.record_batch(
+                {
+                    "vec_id": cell["vec_id"],
+                    "original": np.repeat(originals, n_copies),
+                    "n_copies": np.repeat(n_copies, n_copies),
+                    "panel": pa.repeat(name, len(cell)),
+                }
+            )
+    write_directory(folder, name, blocks)
+
+
+def _cells(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    keys = [batch["embedding"].value_lengths().to_numpy(), np.floor(batch["place"].to_numpy())]
+    starts = np.flatnonzero(np.diff(keys, prepend=-1).any(axis=0))
+    for start, stop in itertools.pairwise([*starts, len(batch)]):
+        yield batch.slice(start, stop - start)
+
+
+def _by_length(embeddings: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length of vector, its rows and their unit vectors."""
+    lengths = embeddings.value_lengths().to_numpy()
+    for length in np.unique(lengths):
+        rows = np.flatnonzero(lengths == length)
+        yield rows, unit_vectors(embeddings.take(rows).flatten().to_numpy().reshape(-1, length))
+
+
+def _nearest(units: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each vector's nearest centre, and its cosine with that."""
+    strips = np.array_split(units, math.ceil(len(units) / _ASSIGNED_AT_ONCE))
+    cells = np.concatenate([(strip @ centres.T).argmax(axis=1) for strip in strips])
+    return cells, np.einsum("ij,ij->i", units, centres[cells])
+
+
+def _roots(parents: np.ndarray, members: np.ndarray) -> np.ndarray:
+    while not np.array_equal(above := parents[members], members):
+        parents[members] = parents[above]
+        members = parents[members]
+    return above
+
+
+def _join_groups(
+    parents: np.ndarray, rows: np.ndarray, columns: np.ndarray, is_linked: np.ndarray
+) -> None:
+    """Hook each root to the smallest that it is linked with, until all links lie within groups."""
+    while True:
+        row_roots, column_roots = _roots(parents, rows), _roots(parents, columns)
+        is_open = is_linked & (row_roots[:, None] != column_roots)
+        if not is_open.any():
+            return
+        none = len(parents)
+        np.minimum.at(parents, row_roots, np.where(is_open, column_roots, none).min(axis=1))
+        np.minimum.at(parents, column_roots, np.where(is_open.T, row_roots, none).min(axis=1))
 
 
 EMBEDDING_COMPONENTS_SQL = """

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 
 import duckdb
@@ -10,6 +11,7 @@ import pyarrow as pa
 import pytest
 
 from loggrove.llm import embedding_duplicates as job
+from loggrove.llm.vector_blocks import Panel, possible_pairs, possible_tiles, quantise
 from tests.helpers import assert_same, frame
 
 
@@ -22,15 +24,15 @@ def test_the_bound_keeps_every_true_pair_and_few_others(n_dimensions):
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     cosines = np.triu(units @ units.T, 1)
 
-    everything, is_possible = np.arange(len(vectors)), np.zeros(cosines.shape, bool)
-    for row, columns in job.possible_pairs(vectors, everything, everything, 0.95, True):
-        is_possible[row, columns] = True
+    records, is_possible = quantise(units), np.zeros(cosines.shape, bool)
+    rows, columns, pairs = possible_pairs(records, records, 0.95, True)
+    is_possible[np.ix_(rows, columns)] = pairs
     assert is_possible[cosines >= 0.95].all() and (cosines >= 0.95).any()
     assert cosines[is_possible].min() > 0.8
 
 
 def test_links_and_components_equal_all_pairs(spark, limits):
-    block_values = 700 if limits == "tight" else 1 << 21
+    block_rows = 7 if limits == "tight" else 1024
     random = np.random.default_rng(5)
     centres = random.normal(size=(12, 16))
     vectors = centres[random.integers(0, 12, 250)] + random.normal(0, 0.27, (250, 16))
@@ -47,10 +49,47 @@ def test_links_and_components_equal_all_pairs(spark, limits):
     with duckdb.connect() as connection:
         connection.register("embeddings", table)
         expected = connection.sql(job.EMBEDDING_COMPONENTS_SQL).to_arrow_table()
-    found = job.embedding_duplicates(spark.createDataFrame(table), block_values=block_values)
+    found = job.embedding_duplicates(spark.createDataFrame(table), block_rows=block_rows)
     assert_same(found, expected)
 
 
+def table_of(spark, vectors: np.ndarray):
+    return frame(spark, enumerate(vectors.tolist()), "vec_id long, embedding array<double>")
+
+
+def test_most_tiles_of_clustered_vectors_are_skipped_but_none_with_a_link(spark, tmp_path):
+    random = np.random.default_rng(7)
+    vectors = random.normal(size=(40, 32)).repeat(100, axis=0) + random.normal(0, 0.25, (4000, 32))
+    stored = job.store_panels(table_of(spark, vectors), tmp_path.as_uri(), 64, 40_000)
+    panels = [Panel(tmp_path.as_uri(), name) for name in {row.panel for row in stored.collect()}]
+    assert sum(panel.n_rows for panel in panels) == len(vectors)
+
+    def units(panel: Panel, block) -> np.ndarray:
+        return job.unit_vectors(panel.vectors(block, np.arange(block.n_rows)))
+
+    is_skipped = []
+    for left, right in itertools.combinations(panels, 2):
+        kept = {(a.offset, b.offset) for a, b in possible_tiles(left, right, 0.95)}
+        for a, b in itertools.product(left.blocks[32], right.blocks[32]):
+            is_skipped.append((a.offset, b.offset) not in kept)
+            assert not is_skipped[-1] or (units(left, a) @ units(right, b).T).max() < 0.95
+    assert np.mean(is_skipped) > 0.8
+
+
+@pytest.mark.parametrize(("excess", "n_links"), [(-1e-12, 2), (1e-12, 0)])
+def test_blocks_of_one_vector_link_right_at_the_threshold(spark, excess, n_links):
+    angles = np.arange(19) * (math.acos(0.95) + excess)
+    vectors = np.column_stack([np.cos(angles), np.sin(angles)])
+    found = sorted(job.embedding_duplicates(table_of(spark, vectors), block_rows=1).collect())
+    assert {row.n_links for row in found[1:-1]} == {n_links}
+
+
+def test_a_flood_of_copies_is_split_over_the_panels(spark):
+    vectors = np.vstack([np.eye(3)[1:], np.tile([1.0, 0.1, 0], (30_000, 1)), np.eye(3)[:1]])
+    found = job.embedding_duplicates(table_of(spark, vectors)).groupBy("component_id", "n_links")
+    assert sorted(found.count().collect()) == [(0, 0, 1), (1, 0, 1), (2, 30_000, 30_001)]
+
+
 def test_ties_extreme_values_repeated_rows_and_empty_tables(spark):
     rows = [(1, [1, 0, 0, 0, 0]), (1, [1, 0, 0, 0, 0]), (2, [19, 6, 1, 1, 1]), (None, [1] * 5)]
     rows += [(3, [19, -6, -1, -1, -1.000001]), (4, [1e300, 1e300]), (5, [1e-300, 1e-300])]
