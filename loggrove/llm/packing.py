@@ -1,19 +1,17 @@
 """Pack tokenized documents into training sequences with little padding.
 
-A document first fills as many whole sequences as it can. What is left, its *tail*, is packed by
-the histogram method of Krell et al. (2021): list the shallow combinations of lengths that fill a
-sequence, find by non-negative least squares how often to repeat each so that together they match
-the corpus's histogram, round, and pack the remaining tails greedily.
-
-The plan depends only on the histogram, so its size is bounded by the window and not by the corpus.
-Spark numbers the tails of each length, and a tail's number says which place in the plan it takes.
+A document first fills as many whole sequences as it can. What is left, its *tail*, shares a sequence
+with other tails. Spark counts the tails of each length, ``packing_plan`` solves that histogram by
+non-negative least squares, and Spark then numbers the tails of each length. A tail's number says
+which place in the plan it takes.
 """
 
 from __future__ import annotations
 
-import math
+import bisect
+import itertools
 import os
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,14 +20,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loggrove.llm.packing_plan import PackingPlan
 from loggrove.llm.tasks import bounded_batches, pack_rows, unpack_rows
 from loggrove.llm.tokenization import BATCH_BYTES, ID_TYPE, TextEncoder
 from loggrove.session import scratch_folder
 
 _GROUPS_PER_PARTITION = 8
 
-Pack = tuple[list[int], int]
-"""The lengths that share a sequence, and the number of sequences like it."""
+_PIECE = pa.struct(dict.fromkeys(("start", "length", "position"), pa.int64()))
+_RUNS = pa.schema(
+    dict.fromkeys(("run_tail", "first_number", "stop_number"), pa.int64())
+    | {"pieces": pa.list_(_PIECE)}
+)
 
 
 def pack_documents(
@@ -43,13 +45,13 @@ def pack_documents(
     """Cut the ids of each ``text``, followed by ``end_id``, into pieces, and place every piece.
 
     One row per piece: ``doc_id``, ``start`` in the document, ``length``, ``doc_tokens``, a dense
-    ``sequence_id``, the gapless ``offset`` there, and the packed ``ids``. Tails stay whole, except
-    those of sequences that would be more than ``max_padding`` empty, as when most documents have
-    one awkward length: these are laid end to end and cut where a sequence is full. So only the very
-    last sequence can have more padding than that. ``n_classes`` is explained at ``plan_packs``.
+    ``sequence_id``, the gapless ``offset`` there, and the packed ``ids``. No sequence but the last
+    is more than ``max_padding`` empty. Tails stay whole, except the few that must be cut to achieve
+    that. ``n_classes`` is the number of lengths that the least-squares problem tells apart.
 
-    A null text is empty and gives only ``end_id``. Every row is a document of its own, also if it
-    is repeated or its ``doc_id`` is null. Other columns are ignored. An empty table gives no rows.
+    A null text is empty and gives only ``end_id``, and a long one fills as many sequences as it
+    needs. Tails of equal length are placed by their ids. Every row is a document of its own, also
+    if it is repeated or its id is null. Other columns are ignored. An empty table gives no rows.
     """
     spark = docs.sparkSession
     encoder = TextEncoder(spark, tokenizer_file)
@@ -78,8 +80,8 @@ def pack_documents(
     histogram, body_tokens = np.zeros((2, window), np.int64)
     for tail, n_docs, n_tokens in totals:
         histogram[tail], body_tokens[tail] = n_docs, n_tokens
-    packs = plan_packs(histogram, n_classes)
-    runs = spark.createDataFrame(_runs(packs, window, max_padding, int(body_tokens.sum())))
+    plan = PackingPlan(histogram, n_classes, max_padding)
+    runs = spark.createDataFrame(_runs(plan, window, int(body_tokens.sum())))
 
     # Number the documents of each tail length. A common length is salted into groups by its share
     # of the tokens, so there are at most window + 8 * partitions groups, however large the corpus.
@@ -111,24 +113,26 @@ def pack_documents(
     )
 
     # A position counts through all sequences: sequence_id * window + offset.
-    steps = F.col("number") - F.col("first_number")
-    in_run = (F.col("tail") == F.col("run_length")) & (steps >= 0) & (steps < F.col("n_tails"))
-    placed = numbered.join(F.broadcast(runs), in_run, "left").withColumn(
-        "tail_position", F.col("first_position") + steps * F.col("stride")
-    )
+    in_run = F.col("number").between(F.col("first_number"), F.col("stop_number") - 1)
+    placed = numbered.join(F.broadcast(runs), (F.col("tail") == F.col("run_tail")) & in_run, "left")
 
-    def piece(start: Column) -> Column:
-        in_tail = F.col("tail_position") + start - F.col("body")
-        position = F.when(start < F.col("body"), F.col("body_position") + start).otherwise(in_tail)
+    def piece(start: Column, length: Column, position: Column) -> Column:
         return F.struct(
             "doc_id",
             start.alias("start"),
-            F.least(F.col("doc_tokens") - start, window - position % window).alias("length"),
+            length.cast("long").alias("length"),
             "doc_tokens",
             F.floor(position / window).alias("sequence_id"),
             (position % window).alias("offset"),
         )
 
+    def body_piece(start: Column) -> Column:
+        return piece(start, F.lit(window), F.col("body_position") + start)
+
+    def tail_piece(first: Column) -> Column:
+        shift = (F.col("number") - F.col("first_number")) * window
+        return piece(F.col("body") + first["start"], first["length"], first["position"] + shift)
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches, "ids", BATCH_BYTES):
             pieces = pa.RecordBatch.from_struct_array(batch["pieces"].flatten())
@@ -136,10 +140,9 @@ def pack_documents(
             bounds = np.append(0, pc.cumulative_sum(pieces["length"]))
             yield pieces.append_column("ids", pack_rows(ids.astype(ID_TYPE), bounds))
 
-    room = window - F.col("tail_position") % window
-    starts = F.sequence(F.lit(0), F.col("doc_tokens") - 1, F.lit(window))
-    with_cut_tail = F.when(F.col("tail") > room, F.array_append(starts, F.col("body") + room))
-    pieces = F.transform(F.coalesce(with_cut_tail, starts), piece)
+    starts = F.array_remove(F.sequence(F.lit(0), "body", F.lit(window)), F.col("body"))
+    tail_pieces = F.coalesce(F.transform("pieces", tail_piece), F.array())
+    pieces = F.concat(F.transform(starts, body_piece), tail_pieces)
     return placed.select(pieces.alias("pieces"), "ids").mapInArrow(
         cut,
         "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
@@ -150,7 +153,8 @@ def pack_documents(
 def assemble_sequences(pieces: DataFrame, window: int = 4096, pad_id: int = 0) -> DataFrame:
     """One training row per ``sequence_id``: its padded, packed ``ids`` and its pieces' ``lengths``.
 
-    The lengths give the attention mask, which keeps the documents of a sequence apart.
+    The lengths give the attention mask, which keeps the documents of a sequence apart. Without
+    pieces there are no rows.
     """
     padding = np.array([pad_id], ID_TYPE).tobytes()
     in_order = F.sort_array(F.collect_list(F.struct("offset", "length", "ids")))
@@ -181,136 +185,21 @@ def packed_piece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def plan_packs(histogram: np.ndarray, n_classes: int = 256) -> list[Pack]:
-    """Packs that use up exactly ``histogram[n]`` tails of each length n from 1 to the window.
-
-    The window is ``len(histogram)``. For the least-squares problem lengths are rounded to the
-    nearest of ``n_classes`` classes. When a combination becomes a pack, the tail of its rarest
-    class is chosen last and to the token, which makes up for the rounding of the others.
-    """
-    window = len(histogram)
-    left = np.append(0, histogram[1:])
-    step = math.ceil(window / n_classes)
-    capacity = window // step
-    class_of = (np.arange(window) + step // 2) // step
-    packs = []
-
-    def add_pack(classes: list[int], wanted: float) -> int:
-        """Take a tail of each class, fill up with the longest that fit, and repeat that pack."""
-        lengths, room = [], window
-
-        def take(length: int) -> None:
-            nonlocal room
-            lengths.append(length)
-            left[length] -= 1
-            room -= length
-
-        for size in classes:
-            shortest = size * step - step // 2
-            if (stock := left[shortest : min(shortest + step, room + 1)]).any():
-                take(shortest + int(stock.argmax()))
-        while len(fitting := np.flatnonzero(left[: room + 1])):
-            take(int(fitting[-1]))
-
-        copies = Counter(lengths)
-        more = int(min(wanted - 1, *(left[length] // n for length, n in copies.items())))
-        np.subtract.at(left, lengths, more)
-        packs.append((lengths, 1 + more))
-        return 1 + more
-
-    sizes, copies = shallow_combinations(capacity)
-    demand = np.bincount(class_of, left, capacity + 1)[: capacity + 1]
-    repeats = np.rint(solve_repeats(sizes, copies, demand))
-    for combination in np.flatnonzero(repeats)[::-1]:
-        classes = np.repeat(sizes[combination], copies[combination]).tolist()
-        classes.remove(min(classes, key=lambda size: demand[size]))
-        wanted = repeats[combination]
-        while wanted and left.any():
-            wanted -= add_pack(classes, wanted)
-    while left.any():
-        add_pack([], math.inf)
-    return packs
-
-
-def shallow_combinations(capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ways to fill ``capacity`` with three different sizes, or with copies of one or two.
+def _runs(plan: PackingPlan, window: int, position: int) -> pa.Table:
+    """The plan as runs of like tails: their numbers, and the ``pieces`` of the first of them.
 
-    Row i of the two arrays says that combination i holds ``copies[i, j]`` times ``sizes[i, j]``.
-    The copies matter where most documents are shorter than a third of the window.
+    The plan's sequences start at ``position``. Each further tail lies one window further on.
     """
-    rows = []
-    for large in range(1, capacity + 1):
-        for n_large in range(1, capacity // large + 1):
-            room = capacity - n_large * large
-            fillers = [small for small in range(1, large) if room % small == 0] if room else [1]
-            rows += [(large, small, 0, n_large, room // small, 0) for small in fillers]
-        room = capacity - large
-        for middle in range(room // 2 + 1, min(large, room)):
-            rows.append((large, middle, room - middle, 1, 1, 1))
-    sizes, copies = np.hsplit(np.array(rows), 2)
-    return sizes, copies
-
-
-def solve_repeats(sizes: np.ndarray, copies: np.ndarray, demand: np.ndarray) -> np.ndarray:
-    """Non-negative repeats of the combinations that come closest to ``demand[size]``.
-
-    This is Lawson and Hanson's active-set method, so no more combinations are used than there are
-    sizes, and rounding leaves few tails over. Errors are weighted by size, that is, in tokens.
-    """
-    tokens = (sizes * copies).astype(float)
-    norms = np.linalg.norm(tokens, axis=1)
-    entries = tokens / norms[:, None]
-    target = demand * np.arange(len(demand))
-    tolerance = 1e-7 * np.linalg.norm(target)
-
-    active, amounts = np.empty(0, int), np.empty(0)
-    columns, gram = np.empty((0, len(demand))), np.empty((0, 0))
-    for _ in range(10 * len(demand)):
-        gradient = np.einsum("ij,ij->i", entries, (target - amounts @ columns)[sizes])
-        gradient[active] = 0
-        best = gradient.argmax()
-        if gradient[best] <= tolerance:
-            break
-        active, amounts = np.append(active, best), np.append(amounts, 0)
-        columns = np.vstack([columns, np.bincount(sizes[best], entries[best], len(demand))])
-        gram = np.pad(gram, (0, 1))
-        gram[-1] = gram[:, -1] = columns @ columns[-1]
-
-        while ((unconstrained := np.linalg.solve(gram, columns @ target)) < 0).any():
-            # Walk towards that solution until the first amount reaches zero, and drop that one.
-            falling = np.flatnonzero(unconstrained < 0)
-            reach = amounts[falling] / (amounts - unconstrained)[falling]
-            amounts += reach.min() * (unconstrained - amounts)
-            stays = np.arange(len(active)) != falling[reach.argmin()]
-            active, amounts, columns = active[stays], amounts[stays], columns[stays]
-            gram = gram[np.ix_(stays, stays)]
-        amounts = unconstrained
-
-    repeats = np.zeros(len(sizes))
-    repeats[active] = amounts / norms[active]
-    return repeats
-
-
-def _runs(packs: list[Pack], window: int, max_padding: float, position: int) -> pa.Table:
-    """The plan as runs: ``n_tails`` of one length, whose positions are ``stride`` apart.
-
-    The packs' sequences start at ``position``. The tails of badly filled packs follow end to end.
-    """
-    rows, placed, loose = [], Counter(), Counter()
-    for lengths, repeats in packs:
-        if sum(lengths) < (1 - max_padding) * window:
-            for length in lengths:
-                loose[length] += repeats
-            continue
-        offset = 0
-        for length in lengths:
-            rows.append((length, placed[length], repeats, position + offset, window))
-            placed[length] += repeats
-            offset += length
-        position += repeats * window
-    for length, n_tails in sorted(loose.items()):
-        rows.append((length, placed[length], n_tails, position, length))
-        position += n_tails * length
-
-    names = ["run_length", "first_number", "n_tails", "first_position", "stride"]
-    return pa.table(dict(zip(names, np.array(rows, np.int64).reshape(-1, len(names)).T)))
+    borders = defaultdict(set)
+    for lot, *_ in plan.placements:
+        borders[lot.tail] |= {lot.first, lot.first + lot.count}
+    borders = {tail: sorted(numbers) for tail, numbers in borders.items()}
+
+    runs = defaultdict(list)
+    for (tail, first, count, start), length, sequence, offset in plan.placements:
+        low, high = (bisect.bisect_left(borders[tail], bound) for bound in (first, first + count))
+        for number, stop in itertools.pairwise(borders[tail][low : high + 1]):
+            place = position + (sequence + number - first) * window + offset
+            runs[tail, number, stop].append((start, length, place))
+    rows = [dict(zip(_RUNS.names, (*run, sorted(pieces)))) for run, pieces in runs.items()]
+    return pa.Table.from_pylist(rows, _RUNS)

@@ -2,13 +2,25 @@
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+import itertools
+from collections import Counter, defaultdict, namedtuple
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from loggrove.llm import packing
+from loggrove.llm import packing, packing_plan
+from loggrove.llm.packing_plan import PackingPlan
+
+Piece = namedtuple("Piece", "tail start length sequence_id offset")
+
+
+def pieces_of(plan: PackingPlan) -> list[Piece]:
+    return [
+        Piece((lot.tail, lot.first + n), lot.start, length, sequence + n, offset)
+        for lot, length, sequence, offset in plan.placements
+        for n in range(lot.count)
+    ]
 
 
 def sequence_lengths(pieces, window: int) -> list[int]:
@@ -54,10 +66,10 @@ def test_repeated_rows_null_ids_and_empty_tables(spark, word_bpe_file):
 
 @pytest.mark.parametrize("seed", range(5))
 def test_repeats_are_a_least_squares_optimum(seed):
-    sizes, copies = packing.shallow_combinations(24)
+    sizes, copies = packing_plan.shallow_combinations(24)
     assert set((sizes * copies).sum(axis=1)) == {24}
     demand = np.random.default_rng(seed).integers(0, 1000, 25) * (np.arange(25) > 2 * seed)
-    repeats = packing.solve_repeats(sizes, copies, demand)
+    repeats = packing_plan.solve_repeats(sizes, copies, demand)
 
     matrix = np.array([np.bincount(size, size * n, 25) for size, n in zip(sizes, copies)])
     gradient = matrix @ (demand * np.arange(25) - repeats @ matrix)
@@ -70,12 +82,54 @@ def test_repeats_are_a_least_squares_optimum(seed):
 def test_the_plan_uses_up_the_histogram_and_stays_small(n_docs):
     lengths = np.random.default_rng(1).lognormal(6.3, 1, 10**5).astype(int) % 4096
     histogram = np.random.default_rng(2).multinomial(n_docs, np.bincount(lengths, None, 4096) / 1e5)
-    packs = packing.plan_packs(histogram)
-
-    used = sum(np.bincount(pack, minlength=4096) * repeats for pack, repeats in packs)
-    assert np.array_equal(used[1:], histogram[1:])
-    assert max(sum(pack) for pack, _ in packs) <= 4096 and len(packs) < 3 * 4096
-    assert sum(repeats for _, repeats in packs) <= 1.006 * (used @ np.arange(4096)) / 4096 + 1
+    plan = PackingPlan(histogram)
+
+    used = np.zeros(4096, np.int64)
+    for lot, length, _, offset in plan.placements:
+        assert offset + length <= 4096
+        used[lot.tail] += lot.count * length
+    assert np.array_equal(used, histogram * np.arange(4096))
+    assert sum(placement.offset == 0 for placement in plan.placements) < 3 * 4096
+    assert plan.n_sequences <= 1.006 * used.sum() / 4096 + 1
+
+
+@pytest.mark.parametrize(
+    ("shortest", "longest", "most_cut"), [(1100, 1300, 0.2), (1500, 1500, 0.4), (2100, 3000, 0.55)]
+)
+def test_a_narrow_histogram_is_placed_by_the_solved_plan(shortest, longest, most_cut):
+    lengths = np.random.default_rng(3).integers(shortest, longest + 1, 10_000)
+    plan = PackingPlan(np.bincount(lengths, minlength=4096))
+    pieces = pieces_of(plan)
+    assert min(sequence_lengths(pieces, 4096)[:-1]) >= 0.98 * 4096
+    assert plan.n_solved >= 0.95 * plan.n_sequences
+
+    reached = Counter()
+    for piece in sorted(pieces):
+        assert piece.start == reached[piece.tail]
+        reached[piece.tail] += piece.length
+    assert sorted(reached.values()) == sorted(lengths)
+    assert len({piece.tail for piece in pieces if piece.start}) < most_cut * len(lengths)
+
+
+def test_the_solver_finds_the_perfect_packing_that_greed_misses():
+    lengths = [51, 26, 23] * 600 + [27, 27, 23, 23] * 300
+    plan = PackingPlan(np.bincount(lengths, minlength=100), max_padding=0.5)
+    assert plan.n_sequences == plan.n_solved == 900
+    assert len(pieces_of(plan)) == len(lengths)
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_no_exhaustive_packing_of_whole_tails_needs_fewer_sequences(seed):
+    def n_sequences(order: tuple[int, ...]) -> int:
+        fills = [0]
+        for length in order:
+            fills[-1:] = [fills[-1] + length] if fills[-1] + length <= 24 else [fills[-1], length]
+        return len(fills)
+
+    lengths = np.random.default_rng(seed).integers(1, 24, 7).tolist()
+    plan = PackingPlan(np.bincount(lengths, minlength=24))
+    assert sum(sequence_lengths(pieces_of(plan), 24)) == sum(lengths)
+    assert plan.n_sequences <= min(map(n_sequences, itertools.permutations(lengths)))
 
 
 def test_the_sample_corpus_has_little_padding(spark, small_dir):
