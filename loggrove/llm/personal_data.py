@@ -65,6 +65,10 @@ _AT = re.compile(
     rf"(?=((?:[a-z0-9-]++(?:\.|{_DOT}))+{_TOP_LEVEL}))",
     re.I,
 )
+# Words that announce an address, and a mailbox made of two names and a number.
+_ANNOUNCEMENT = re.compile(r"\b(?:e?mail|contact|reach|write to|send (?:it )?to)\b", re.I)
+_ANNOUNCEMENT_CHARS = 24
+_NUMBERED_NAME = re.compile(r"[a-z][._+][a-z]{3,}+[0-9]++$", re.I)
 
 # Every identifier, disguised or not, contains one of these. Other texts need no closer look.
 _CLUES = (
@@ -240,13 +244,16 @@ def _fold_look_alikes(text: str) -> Iterator[Edit]:
 def _restore_at_signs(text: str) -> Iterator[Edit]:
     """Turn a bracketed "at" into @, and a bare one if an address seems to be meant.
 
-    "Look at example.com" is prose. A disguised dot, capitals or a mailbox that is no plain word
-    make the difference.
+    "Look at example.com" and "read index.html at example.com" are prose. It takes capitals or a
+    disguised dot, or else a mailbox that is no plain word and also looks or is announced like one.
     """
     for match in _AT.finditer(text):
         if match[0] == " at " and not re.search(_DOT, match[1], re.I):
-            mailbox = text[text.rfind(" ", 0, match.start()) + 1 : match.start()]
-            if not re.search(r"[A-Za-z][._+]?[0-9]|\w[._+][A-Za-z]", mailbox):
+            start = text.rfind(" ", 0, match.start()) + 1
+            mailbox = text[start : match.start()]
+            is_plain = not re.search(r"[A-Za-z][._+]?[0-9]|\w[._+][A-Za-z]", mailbox)
+            is_announced = _ANNOUNCEMENT.search(text, max(start - _ANNOUNCEMENT_CHARS, 0), start)
+            if is_plain or not (is_announced or _NUMBERED_NAME.search(mailbox)):
                 continue
         yield *match.span(), "@"
 

@@ -93,6 +93,7 @@ def test_disguises_map_back_to_their_characters(kind, disguise):
     [
         "Look at example.com, or meet at noon. At this point in time we are at the dot com.",
         "One two three, nine lives, version 2.0 and chapter 3.1.4² (at last).",
+        "see v2 at github.com, read index.html at example.com, get song.mp3 at example.org",
         "Order 123456789 came on 2025-03-03.",
         "Привет, как дела? Всё хорошо.",
     ],
@@ -101,6 +102,11 @@ def test_prose_is_left_alone(text):
     assert personal_data.find_spans(text) == []
 
 
+def test_an_announced_mailbox_needs_no_other_disguise():
+    assert personal_data.find_spans("E-mail: jane.doe at example.com") == [("email", 8, 31, True)]
+    assert personal_data.find_spans("Contact us at example.com") == []
+
+
 def test_a_word_after_a_number_is_not_part_of_it():
     assert personal_data.find_spans("+1 555 555 0100 one more time") == [("phone", 0, 15, False)]
 
