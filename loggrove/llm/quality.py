@@ -23,10 +23,14 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loggrove.relational.sequences import sample_per_group
+from loggrove.session import materialize_as_table
+
 KEEP_SCORE = 0.3
 
 _LEVEL = 3
 _CHUNK_BYTES = 2048
+_SNIPPET_BYTES, _FULL_SAY_BYTES = 512, 4096
 _PRIOR_BYTES = 100
 _FOLDS = 5
 
@@ -60,38 +64,21 @@ def fit_classifier(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 5_000,
-    excerpt_chars: int = 8_192,
+    max_bytes: int = 32 << 20,
     dictionary_bytes: int = 1 << 18,
 ) -> CompressionClassifier:
     """Learn from the ``text`` of documents whose ``quality`` label is 1 (good) or 0 (bad).
 
-    The driver fits the model on a bounded sample: at most ``max_examples`` labelled documents,
-    drawn by a hash of their id, and of each a stretch of ``excerpt_chars`` at a place chosen by
-    hash.
+    The driver fits the model on a bounded sample of whole rows: at most ``max_examples`` labelled
+    documents, drawn by a hash of their id, as far as they fit into ``max_bytes`` together. No text
+    is cut, and the dictionaries are trained on all chunks of the sample.
 
     Other labels, null ones and those without a document are ignored, as are all other columns. A
-    text counts once, and a document as bad if its labels disagree. If a class has no text to learn
-    from, every score is the smoothed share of good labels, which is 0.5 for empty tables.
+    text counts once, and a document as bad if its labels disagree. Of rows that share an id, the
+    greatest text is taken. If a class has no text to learn from, every score is the smoothed share
+    of good labels, which is 0.5 for empty tables.
     """
-    drawn = (
-        labels.where(F.col("quality").isin(0, 1))
-        .groupBy("doc_id")
-        .agg(F.min("quality").alias("quality"))
-        .join(docs.select("doc_id"), "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_examples)
-    )
-    text = F.coalesce("text", F.lit(""))
-    n_starts = F.greatest(F.length(text) - excerpt_chars + 1, F.lit(1))
-    excerpt = F.substring(text, 1 + F.pmod(F.hash(text), n_starts), excerpt_chars)
-    sample = (
-        docs.select("doc_id", "text")
-        .join(F.broadcast(drawn), "doc_id")
-        .groupBy("doc_id", "quality")
-        .agg(F.max(excerpt).alias("excerpt"))
-        .collect()
-    )
-    distinct = {(row.excerpt.encode(), row.quality) for row in sample}
+    distinct = set(_draw_examples(docs, labels, max_examples, max_bytes))
     examples = sorted((zlib.crc32(data), data, quality) for data, quality in distinct)
 
     # Each fold is compressed with dictionaries made from the other folds.
@@ -126,6 +113,34 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     ).withColumn("predicted", (F.col("score") >= KEEP_SCORE).cast("int"))
 
 
+def _draw_examples(
+    docs: DataFrame, labels: DataFrame, max_examples: int, max_bytes: int
+) -> list[tuple[bytes, int]]:
+    """Whole texts and their labels. A text that no longer fits is passed over for later ones."""
+    labelled = (
+        labels.where(F.col("quality").isin(0, 1))
+        .groupBy("doc_id")
+        .agg(F.min("quality").alias("quality"))
+        .join(docs.select("doc_id"), "doc_id", "left_semi")
+        .withColumn("is_labelled", F.col("quality").isNotNull())
+    )
+    drawn = sample_per_group(labelled, ["is_labelled"], "doc_id", max_examples, seed=0)
+    sample = materialize_as_table(
+        docs.select("doc_id", "text")
+        .join(F.broadcast(drawn), "doc_id")
+        .groupBy("sample_no", "quality")
+        .agg(F.max(F.coalesce("text", F.lit(""))).alias("text"))
+    )
+    passed_over, room = [], max_bytes
+    for sample_no, n_bytes in sorted(sample.select("sample_no", F.octet_length("text")).collect()):
+        if n_bytes <= room:
+            room -= n_bytes
+        else:
+            passed_over.append(sample_no)
+    fitting = sample.where(~F.col("sample_no").isin(passed_over))
+    return [(row.text.encode(), row.quality) for row in fitting.collect()]
+
+
 def _chunks(data: bytes) -> list[bytes]:
     """A text in the fewest equal parts that are no longer than a chunk."""
     n_chunks = math.ceil(len(data) / _CHUNK_BYTES)
@@ -147,16 +162,16 @@ def _bytes_saved(texts: Iterable[bytes], dictionaries: tuple[bytes, bytes]) -> l
 
 
 def _train(examples: list[tuple[bytes, int]], max_bytes: int) -> tuple[bytes, bytes]:
-    """A good and a bad dictionary. Equal sizes keep the commoner class from always winning."""
+    """A good and a bad dictionary. One size limit keeps the commoner class from always winning."""
+
+    def weight(data: bytes) -> int:
+        """The trainer gives room by bytes, so long texts would crowd out those of a usual size."""
+        return math.ceil(_FULL_SAY_BYTES / len(data)) if len(data) > _SNIPPET_BYTES else 1
 
     def material(wanted: int) -> list[bytes]:
-        """One chunk of every text, for variety, and further ones only to fill the dictionary."""
-        chosen = []
-        split = [_chunks(data) for data, quality in examples if quality == wanted]
-        for layer in itertools.zip_longest(*split):
-            if sum(map(len, chosen)) < max_bytes:
-                chosen += filter(None, layer)
-        return chosen
+        """All chunks of a class. The trainer works in stretches, so texts take turns."""
+        split = [_chunks(data) * weight(data) for data, quality in examples if quality == wanted]
+        return [chunk for layer in itertools.zip_longest(*split) for chunk in layer if chunk]
 
     def dictionary(chunks: list[bytes]) -> bytes:
         try:

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import math
 import os
+import random
 import zlib
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+import zstandard
 
 from loggrove.llm import quality
 from tests.helpers import frame
@@ -56,6 +59,50 @@ def test_the_end_of_a_long_text_counts(spark, sample_dir):
     assert spoiled < 0.3 < clean
 
 
+@pytest.fixture(scope="module")
+def late_junk(spark):
+    """Long texts, made up for the test, of which the bad ones go wrong only at their very end."""
+    chance = random.Random(3)
+    prose, junk = (["".join(chance.choices(s, k=9)) for _ in range(300)] for s in ("aenrst", "#$%"))
+
+    def text(words: list[str], n_words: int) -> str:
+        return " ".join(chance.choices(words, k=n_words))
+
+    rows = [(n, text(prose, 3000) + text(prose if n % 2 else junk, 150), n % 2) for n in range(60)]
+    return frame(spark, rows, "doc_id long, text string, quality int"), text(junk, 200)
+
+
+def test_junk_at_the_end_of_long_texts_is_learned(spark, late_junk):
+    docs, junk = late_junk
+    classifier = quality.fit_classifier(docs, docs.where("doc_id >= 10"))
+    unseen = docs.where("doc_id < 10").union(frame(spark, [(-1, junk, 0)], docs.schema.toDDL()))
+    scored = unseen.select("quality", classifier.score("text")).collect()
+    assert [score >= quality.KEEP_SCORE for _, score in scored] == [label for label, _ in scored]
+
+
+def test_the_sample_is_bounded_by_whole_rows(late_junk):
+    docs, _ = late_junk
+    whole = {(row.text.encode(), row.quality) for row in docs.collect()}
+    for max_examples, max_bytes, n_expected in [(7, 1 << 30, 7), (50, 100_000, 3)]:
+        examples = quality._draw_examples(docs, docs, max_examples, max_bytes)
+        assert len(examples) == n_expected and set(examples) <= whole
+
+
+def test_scores_follow_from_the_two_dictionaries(docs, texts):
+    dictionaries = (b"the and of word1 word2 word3 " * 9, b"ababababab !!!!!!!!!!!! aaaaaaaa" * 9)
+    classifier = quality.CompressionClassifier(dictionaries, 0.01, 30.0, -0.5)
+
+    def size(data: bytes, dictionary: bytes) -> int:
+        compressor = zstandard.ZstdCompressor(3, zstandard.ZstdCompressionDict(dictionary))
+        cuts = np.linspace(0, len(data), math.ceil(len(data) / 2048) + 1).round(6).astype(int)
+        return sum(len(compressor.compress(data[a:b])) for a, b in zip(cuts, cuts[1:]))
+
+    for text, score in docs.select("text", classifier.score("text")).collect():
+        data = (text or "").encode()
+        margin = (size(data, dictionaries[1]) - size(data, dictionaries[0]) + 1) / (len(data) + 100)
+        assert score == pytest.approx(1 / (1 + math.exp(0.5 - 30 * margin)))
+
+
 @pytest.mark.parametrize(
     "labels, least",
     [
