@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from loggrove.llm.runs import Runs, byte_class, find_runs, terminated_bytes
 from loggrove.llm.tasks import bounded_batches, unpack_rows
+from loggrove.relational.sequences import sample_per_group
 from loggrove.session import materialize_as_table
 
 MIN_WORDS = 50
@@ -85,14 +86,10 @@ def apply_quality_rules(
     passing = measured.where(~F.col("base_failed"))
     labelled = materialize_as_table(passing.distinct().join(verdicts, "doc_id"))
 
-    examples = (
-        labelled.where("is_good")
-        .orderBy(F.xxhash64("doc_id"), *COUNTS)
-        .limit(max_examples)
-        .select(rule_ratios().alias("ratios"))
-        .toArrow()
-    )
-    forest = IsolationForest.grow(_matrix(examples["ratios"].combine_chunks()))
+    good = labelled.where("is_good").withColumn("row_id", F.xxhash64("doc_id", *COUNTS))
+    drawn = sample_per_group(good, ["is_good"], "row_id", max_examples, seed=0)
+    examples = drawn.select("sample_no", rule_ratios().alias("ratios")).toArrow()
+    forest = IsolationForest.grow(_matrix(examples.sort_by("sample_no")["ratios"].combine_chunks()))
     score = forest.score(rule_ratios()).alias("anomaly_score")
     threshold = calibrate_threshold(labelled.select("is_good", score), rejection_cost)
     is_kept = ~F.col("base_failed") & (F.col("anomaly_score") <= threshold)
