@@ -24,14 +24,14 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loggrove.llm.fingerprints import SHINGLE_WORDS, scramble, shingle_hashes
 from loggrove.llm.tasks import bounded_batches, pack_rows, unpack_rows
 from loggrove.relational.components import connected_components
 from loggrove.relational.joins import lookup_join
-from loggrove.session import scratch_folder
+from loggrove.session import materialize, materialize_as_table, scratch_folder
 
 _BATCH_BYTES = 1 << 19
 _LOAD_PER_DOCUMENT = 4096
@@ -54,7 +54,7 @@ def near_duplicate_classes(
 
     With the default bands, a pair at exactly 0.8 shares no bucket with probability 6e-5, and a pair
     at 0.9 with 3e-11. No pair below the threshold is linked. A tile has about twice ``block_bytes``
-    of text. ``docs`` is scanned three times, so it should be a stored table.
+    of text. ``docs`` is scanned twice, so it should be a stored table.
 
     Whole texts count, without regard to case and spacing. Null, empty and blank texts are copies of
     each other, and a text shorter than a shingle matches only the same words. Rows that share a
@@ -114,6 +114,10 @@ def near_duplicate_classes(
     members.write.parquet(f"{folder}/members")
     members = spark.read.schema(members.schema).parquet(f"{folder}/members")
 
+    # The corpus is joined once. Both rounds of verification read only the members' texts.
+    member_ids = members.select("doc_id").distinct()
+    texts = materialize_as_table(lookup_join(texts, member_ids, ["doc_id"], "left_semi"))
+
     # Each member against its buckets' first members.
     stars = members.select(
         F.col("pivot").alias("group"),
@@ -163,10 +167,25 @@ def near_duplicate_classes(
 
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """The rows of each class's first document, and any rows without an id, with all columns."""
+    """One row of each class's first document, and any rows without an id, with all columns.
+
+    Of rows that share that document's id, the same one stays in every run.
+    """
     dropped = near_duplicate_classes(docs, threshold).where(~F.col("kept"))
     dropped = dropped.select(F.col("doc_id").cast(docs.schema["doc_id"].dataType))
-    return lookup_join(docs, dropped, ["doc_id"], "left_anti")
+    kept = lookup_join(docs, dropped, ["doc_id"], "left_anti")
+
+    n_rows = docs.groupBy("doc_id").agg(F.count("doc_id").alias("n_rows"))
+    repeated = materialize(n_rows.where(F.col("n_rows") > 1).select("doc_id"))
+    if repeated.isEmpty():
+        return kept
+    one_each = (
+        lookup_join(kept, repeated, ["doc_id"], "left_semi")
+        .groupBy("doc_id")
+        .agg(F.max_by(F.struct("*"), F.struct("text", F.to_json(F.struct("*")))).alias("row"))
+        .select("row.*")
+    )
+    return lookup_join(kept, repeated, ["doc_id"], "left_anti").unionByName(one_each)
 
 
 def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -91,11 +91,11 @@ def test_classes_equal_brute_force(spark, texts, limits):
     assert sorted(found) == sorted((key, label, key == label) for key, label in expected.items())
 
 
-def test_dropping_keeps_all_columns_repeated_rows_and_rows_without_id(spark, limits):
+def test_dropping_keeps_all_columns_one_of_repeated_rows_and_rows_without_id(spark, limits):
     rows = [(1, "a b", "x"), (1, "a b", "x"), (2, "A  B", "y"), (3, None, None), (4, " ", "z")]
     docs = frame(spark, [*rows, (None, "a b", "n")], "doc_id int, text string, kept string")
     kept = near_duplicates.drop_near_duplicates(docs).collect()
-    assert Counter(map(tuple, kept)) == Counter([*rows[:2], rows[3], (None, "a b", "n")])
+    assert Counter(map(tuple, kept)) == Counter([rows[0], rows[3], (None, "a b", "n")])
 
 
 def test_a_shared_filler_does_not_make_copies():
