@@ -3,6 +3,9 @@
 Documents of low quality go first, so that the later stages do no work on them. Near duplicates go
 before redaction, which would make different documents more alike. Each stage's result is stored as
 Parquet in the shared checkpoint folder, and the next stage reads it from there.
+
+A stage's result is computed only when it is written, so each stage leaves the session's Arrow
+batches small. ``run`` puts that setting back.
 """
 
 from __future__ import annotations
@@ -16,40 +19,58 @@ from loggrove.llm.near_duplicates import drop_near_duplicates
 from loggrove.llm.packing import pack_documents
 from loggrove.llm.personal_data import redacted
 from loggrove.llm.quality import KEEP_SCORE, fit_classifier, is_held_out
-from loggrove.session import scratch_folder
+from loggrove.session import scratch_folder, session_conf
 
 # Spark's default batches of whole documents would take hundreds of megabytes outside the heap.
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 ARROW_BATCH_BYTES = 8 << 20
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier, learned from the labelled corpus, rejects.
 
-    A null or empty text scores like a typical one. Without labels every document stays.
+    A null or empty text scores like a typical one, and a text of any length is scored whole. A
+    score exactly at the threshold stays. Repeated rows stay or go together. Without labels every
+    document stays. Other columns pass unchanged, whatever their names. An empty table stays empty.
     """
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
+    spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
     corpus = spark.read.parquet(f"{sf_dir}/documents.parquet")
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(~is_held_out(F.col("doc_id")))
     return docs.where(fit_classifier(corpus, labels).score("text") >= KEEP_SCORE)
 
 
 def keep_first_of_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near copies. Null and empty texts are one group."""
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
+    """Keep one row of each group of near copies. Among equals the smallest id wins.
+
+    Null and empty texts are one group, and texts of any length are compared whole. A repeated row
+    stays once, and a row without an id always stays. Other columns pass unchanged, whatever their
+    names. An empty table stays empty.
+    """
+    spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
     return drop_near_duplicates(docs, threshold=0.8)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace identifiers by markers and recount the characters. Null texts stay null."""
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
+    """Replace identifiers by markers and recount ``n_chars``. No row goes, repeated or not.
+
+    Null and empty texts stay as they are, and a text of any length is searched to its end. Spans
+    that overlap or tie become one marker. Other columns pass unchanged, whatever their names. An
+    empty table stays empty.
+    """
+    spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
     return docs.withColumn("text", redacted("text")).withColumn(
         "n_chars", F.length("text").cast("long")
     )
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place all token ids in sequences of 4,096. A null or empty text gives only the end id."""
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
+    """Place all token ids in sequences of 4,096, and return the pieces.
+
+    A null or empty text gives only the end id, and a long one fills as many sequences as it needs.
+    Documents of equal length are placed by their ids. Every row is packed, also if it is repeated
+    or has no id. Other columns are left behind, whatever their names. An empty table gives no rows.
+    """
+    spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
     tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     pieces = pack_documents(docs, tokenizer_file, end_id=2, window=4096)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
@@ -67,7 +88,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table of a folder, and return the packed pieces."""
     folder = scratch_folder(spark, "corpus")
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+    with session_conf(spark, {ARROW_BATCH_SETTING: ARROW_BATCH_BYTES}):
+        for name, stage in STAGES:
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+            docs = spark.read.parquet(f"{folder}/{name}")
     return docs

@@ -9,9 +9,20 @@ from collections import defaultdict
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from loggrove.session import session_conf
+from tests.helpers import frame, rows
+
+BATCH_SETTING = corpus_pipeline.ARROW_BATCH_SETTING
+
+
+@pytest.fixture(autouse=True)
+def own_batch_size(spark):
+    with session_conf(spark, {BATCH_SETTING: 50_000_000}):
+        yield
 
 
 def test_junk_and_copies_go_and_identifiers_are_redacted(spark, word_bpe_file, tmp_path):
@@ -33,21 +44,43 @@ def test_junk_and_copies_go_and_identifiers_are_redacted(spark, word_bpe_file, t
         9005: " ".join(word + 3 * chance.choice("#$%&*") for word in words[2:3000:7]),
         9006: None,
     }
-    rows = [{"doc_id": doc_id, "text": text} for doc_id, text in planted.items()]
-    table = pa.concat_tables([table, pa.Table.from_pylist(rows, table.schema)])
+    twice = [{"doc_id": doc_id, "text": text} for doc_id, text in planted.items()] * 2
+    table = pa.concat_tables([table, pa.Table.from_pylist(twice, table.schema)])
     pq.write_table(table.append_column("score", table["lang"]), tmp_path / "documents.parquet")
     pq.write_table(labels, tmp_path / "labels.parquet")
 
-    ids = defaultdict(list)
+    ids, settings = defaultdict(list), spark.conf.getAll
     for piece in sorted(corpus_pipeline.run(spark, str(tmp_path)).collect()):
         ids[piece.doc_id] += np.frombuffer(piece.ids, "<u4").tolist()
     tokenizer = Tokenizer.from_file(word_bpe_file)
     assert ids[9001] == [*tokenizer.encode(first).ids, 2]
     assert ids[9004] == [*tokenizer.encode(f"{second} [EMAIL]").ids, 2]
+    assert ids[9006] == [2]
     assert not {9002, 9003, 9005} & ids.keys()
+    assert spark.conf.getAll.get(BATCH_SETTING) == settings.get(BATCH_SETTING)
     assert 0.7 * len(table) < len(ids) < 0.9 * len(table)
 
 
+def test_each_stage_takes_long_texts_ties_repeats_nulls_and_clashing_columns(spark, small_dir):
+    # Made up for the test, the address included. The second text differs from the first at its end.
+    long = " ".join(f"w{n}" for n in range(60_000))
+    texts = {1: f"{long} x@example.com", 2: long, 3: "a b", 4: "c d", 5: None, 6: "", None: "e f"}
+    clashing = "row n_rows kept class_id load ids tail number pieces spans quality".split()
+    schema = ", ".join(["doc_id long, text string, n_chars long", *(f"{n} int" for n in clashing)])
+    records = [(*doc, None, *range(len(clashing))) for doc in [*texts.items(), (3, "a b")]]
+    docs = frame(spark, records, schema)
+    results = {name: stage(spark, docs, small_dir) for name, stage in corpus_pipeline.STAGES}
+
+    good = rows(results["quality"])
+    assert set(good) <= set(records) and [row[0] for row in good].count(3) == 2
+    assert rows(results["near_duplicates"]) == [records[index] for index in (6, 0, 2, 3, 4)]
+    redacted = (1, f"{long} [EMAIL]", len(long) + 8, *range(len(clashing)))
+    assert redacted in (clean := rows(results["personal_data"])) and len(clean) == len(records)
+    packed = dict(results["packing"].groupBy("doc_id").sum("length").collect())
+    assert packed.pop(1) > packed.pop(2) > 60_000
+    assert packed == {3: 6, 4: 3, 5: 1, 6: 1, None: 3}
+
+
 def test_stages_keep_the_columns_of_an_empty_table(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet").limit(0)
     for name, stage in corpus_pipeline.STAGES:
