@@ -40,7 +40,8 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, with_decoded: bool = Fals
     The ids equal those of the ``tokenizers`` library without added special tokens, truncation or
     padding. As there, a special token written out in a text becomes its id. A null or empty text
     has no ids. Every row gives one row, also if it is repeated or its ``doc_id`` is null. Other
-    columns are ignored. A word of n bytes takes at most n log n steps, however long it is.
+    columns are ignored. A word of n bytes takes at most n log n steps, however long it is. An empty
+    table gives no rows.
     """
     model = BytePairModel(json.loads(Path(tokenizer_file).read_text(encoding="utf-8")))
     encoder = TextEncoder(docs.sparkSession, tokenizer_file, memo_bits=21)
@@ -61,7 +62,8 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, with_decoded: bool = Fals
 def decode_ids(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     """``doc_id`` and the ``text`` of each row's ``ids``, with special tokens written out.
 
-    A null array gives an empty text. Ids that are null or not in the vocabulary are skipped.
+    A null array gives an empty text. Ids that are null or not in the vocabulary are skipped. An
+    empty table gives no rows.
     """
     model = BytePairModel(json.loads(Path(tokenizer_file).read_text(encoding="utf-8")))
 

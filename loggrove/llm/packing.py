@@ -1,7 +1,7 @@
 """Pack tokenized documents into training sequences with little padding.
 
-A document first fills as many whole sequences as it can. What is left, its *tail*, shares a sequence
-with other tails. Spark counts the tails of each length, ``packing_plan`` solves that histogram by
+A document first fills as many whole sequences as it can. What is left, its *tail*, shares one with
+other tails. Spark counts the tails of each length, ``packing_plan`` solves that histogram by
 non-negative least squares, and Spark then numbers the tails of each length. A tail's number says
 which place in the plan it takes.
 """

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from loggrove.llm import fingerprints
@@ -69,3 +71,18 @@ def test_merged_parts_give_the_sketch_of_the_whole(spark):
     assert found["parts"] == found["whole"] and len(found["whole"]) == 128 * 16
     assert found[None] == ""
     assert fingerprints.merge_sketches(parts.where(F.lit(False)), ["hash"]).collect() == []
+
+
+@pytest.mark.parametrize("k", [1, 128])
+def test_a_sketch_is_the_smallest_of_all_shingle_hashes(spark, k):
+    def plain_sketch(text: str | None) -> list[int]:
+        sums = []
+        for shingle in shingles(text):
+            hashes = [xxhash.xxh3_64_intdigest(word.encode()) for word in shingle]
+            terms = (value * 0x9E3779B97F4A7C15 ** (4 - n) for n, value in enumerate(hashes))
+            sums.append(sum(terms) % 2**64)
+        return sorted((fingerprints.scramble(np.array(sums, np.uint64)) >> 1).tolist())[:k]
+
+    texts = [None, " ", "One", "é 🙂\n\tÉ", words(0, 132), words(0, 20_000), f"{words(0, 9)} " * 50]
+    sketched = frame(spark, zip(texts), "text string").select("text", bottom_k_sketch("text", k))
+    assert dict(sketched.collect()) == {text: plain_sketch(text) for text in texts}
