@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from loggrove.dataset import CONTAINER_INDEXES, LOG_DOCS, LOG_EXPORTS
 from loggrove.jobs.report import store_reports
 from loggrove.operators.learning import TreeLearner
+from loggrove.relational.joins import lookup_join
 from loggrove.session import materialize, scratch_folder
 from loggrove.sources.documents import Selection, with_origin
 from loggrove.sources.exports import (
@@ -18,7 +19,7 @@ from loggrove.sources.exports import (
     newest_versions,
     write_lines,
 )
-from loggrove.sources.tables import VERSION, KeyedTable, StoredTable
+from loggrove.sources.tables import StoredTable
 
 
 class BadExportError(ValueError):
@@ -74,15 +75,15 @@ def learn_from_exports(
 
 
 class DocumentStore:
-    """The newest version of every document. A merge writes only what it changes."""
+    """The newest version of every document, as one Parquet table that a merge writes anew."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._table = KeyedTable(spark, folder, ["log_id"])
+        self._table = StoredTable(spark, folder)
 
     def load(self, docs: DataFrame) -> None:
-        """Store documents with unique ids as their version 1."""
+        """Start the table from documents with unique ids, as their version 1."""
         first = docs.withColumn("doc_version", F.lit(1).cast("long"))
-        self._table.upsert(first.select(*DOCUMENT_COLUMNS, F.lit("inserted").alias("outcome")))
+        self._table.replace(first.select(*DOCUMENT_COLUMNS, F.lit("inserted").alias("outcome")))
 
     def merge(self, exported: DataFrame) -> DataFrame:
         """Insert the new documents of a dump and replace those of which it has a higher version.
@@ -94,7 +95,7 @@ class DocumentStore:
         )
         stored = self.read().select("log_id", F.col("doc_version").alias("stored_version"))
         outcome = F.when(F.col("stored_version").isNull(), "inserted").otherwise("updated")
-        commit = self._table.upsert(
+        changes = materialize(
             newest_versions(usable)
             .join(stored, "log_id", "left")
             .where(
@@ -102,8 +103,8 @@ class DocumentStore:
             )
             .select(*DOCUMENT_COLUMNS, outcome.alias("outcome"))
         )
-        latest = F.when(F.col(VERSION) == commit.version, F.col("outcome")).otherwise("kept")
-        return self._table.read_versioned().select(*DOCUMENT_COLUMNS, latest.alias("outcome"))
+        kept = lookup_join(self.read(), changes.select("log_id"), ["log_id"], "left_anti")
+        return self._table.publish(kept.withColumn("outcome", F.lit("kept")).unionByName(changes))
 
     def read(self) -> DataFrame:
         """The stored documents."""

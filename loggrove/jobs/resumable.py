@@ -15,11 +15,11 @@ from loggrove.operators.matching import match_lines
 from loggrove.operators.nodes import nodes_of
 from loggrove.session import materialize, scratch_folder
 from loggrove.sources.documents import with_origin
-from loggrove.sources.tables import StoredTable
+from loggrove.sources.tables import BatchFolders, StoredTable
 
 
 class ResumableBuild:
-    """Stores the lines once, and then commits the nodes of each level, with its depth as version.
+    """Stores the lines once, and then commits the nodes of each level to a folder of its own.
 
     One pass over the lines decides up to ``levels_per_pass`` levels, at about the cost of deciding
     one. To go on, the stored lines walk down the stored levels, so no line is ever written again
@@ -31,7 +31,7 @@ class ResumableBuild:
             raise ValueError("A pass must cover at least one level")
         self._levels_per_pass = levels_per_pass
         self._lines = StoredTable(spark, f"{folder}/lines")
-        self._levels = StoredTable(spark, f"{folder}/levels")
+        self._levels = BatchFolders(spark, f"{folder}/levels")
 
     def start(self, docs: DataFrame, learner: TreeLearner, stop_after: int | None = None) -> None:
         """Begin a build, and stop early once the depth ``stop_after`` is stored."""
@@ -48,7 +48,7 @@ class ResumableBuild:
 
     def finished_depth(self) -> int | None:
         """The deepest level that is stored, or ``None`` before the roots are."""
-        return self._levels.version()
+        return self._levels.latest()
 
     def nodes(self) -> DataFrame:
         """The nodes of the finished levels, each with the ``run_no`` that stored it."""
@@ -60,7 +60,7 @@ class ResumableBuild:
         limit = learner.settings.max_levels
         last = limit if stop_after is None else min(limit, stop_after)
 
-        while (first := self._levels.next_version()) <= last:
+        while (first := len(self._levels.finished())) <= last:
             reached = max(first - 1, 0)
             target = min(reached + self._levels_per_pass, last)
             step = replace(learner, settings=replace(learner.settings, max_levels=target))
@@ -76,7 +76,7 @@ class ResumableBuild:
                 "run_no", F.lit(run_no)
             )
             for level in range(first, target + 1):
-                self._levels.append(nodes.where(depth == level), level)
+                self._levels.write(nodes.where(depth == level), level)
 
 
 def resume_tree_build(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,10 +17,10 @@ from loggrove.functions.times import instant
 from loggrove.functions.tokens import Tokenizer
 from loggrove.operators.learning import TreeLearner
 from loggrove.relational.joins import lookup_join
-from loggrove.session import scratch_folder
+from loggrove.session import materialize, scratch_folder
 from loggrove.settings import TreeSettings
 from loggrove.sources.documents import with_messages, with_origin
-from loggrove.sources.tables import VERSION, KeyedTable, StoredTable
+from loggrove.sources.tables import StoredTable
 
 
 def tag_with_learner(rows: DataFrame, learner: TreeLearner) -> DataFrame:
@@ -49,15 +49,22 @@ def read_trees(spark: SparkSession, folder: str) -> tuple[DataFrame, TreeLearner
 
 
 class TreeStore:
-    """A stored node table in which only the trees that got new lines are replaced."""
+    """A stored node table in which only the trees that got new lines are learned again."""
 
     def __init__(self, spark: SparkSession, folder: str, learner: TreeLearner) -> None:
         self._learner = learner
-        self._table = KeyedTable(spark, folder, learner.by)
+        self._table = StoredTable(spark, folder)
 
     def learn(self, docs: DataFrame) -> None:
         """Store the trees of ``docs`` in place of the stored trees with the same keys."""
-        self._table.upsert(tag_with_learner(self._learner.nodes(docs), self._learner))
+        nodes, by = self._learner.nodes(docs), self._learner.by
+        nodes = nodes.withColumn("is_refreshed", F.lit(True))
+        if self._table.version() is not None:
+            nodes = materialize(nodes)
+            replaced = nodes.where(F.col("depth") == 0).select(*by)
+            others = lookup_join(self.read(), replaced, by, "left_anti")
+            nodes = nodes.unionByName(others.withColumn("is_refreshed", F.lit(False)))
+        self._table.replace(tag_with_learner(nodes, self._learner))
 
     def refresh(self, all_docs: DataFrame, new_docs: DataFrame) -> None:
         """Relearn, from ``all_docs``, the trees that have a line among ``new_docs``."""
@@ -67,9 +74,8 @@ class TreeStore:
         self.learn(lookup_join(lines, touched, by, "left_semi"))
 
     def read(self) -> DataFrame:
-        """The nodes; ``is_refreshed`` marks those that the latest write stored."""
-        is_refreshed = F.col(VERSION) == self._table.version()
-        return self._table.read_versioned().withColumn("is_refreshed", is_refreshed).drop(VERSION)
+        """The nodes; ``is_refreshed`` marks those that the latest write learned."""
+        return self._table.read()
 
 
 def stored_app_trees(docs: DataFrame) -> DataFrame:

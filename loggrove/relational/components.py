@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import itertools
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loggrove.session import scratch_folder
+from loggrove.session import LoopTable
 
 _EDGES_PER_FILE = 1_000_000
 
@@ -23,24 +21,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Every step is a table on shared storage. That survives lost executors, and because both sides
     of each join are plain scans, adaptive execution can split the rows of a hub.
     """
-    spark = edges.sparkSession
-    folder = scratch_folder(spark, "components")
+    edge_table, parent_table = LoopTable(), LoopTable()
     a, b = F.col("a"), F.col("b")
     moved = edges.where(a != b).select(
         F.greatest(a, b).alias("a"), F.least(a, b).alias("b"), F.lit(True).alias("has_moved")
     )
 
-    for step in itertools.count():
-        moved.write.parquet(f"{folder}/edges-{step}")
-        edges = spark.read.schema(moved.schema).parquet(f"{folder}/edges-{step}")
+    while True:
+        edges = edge_table.replace(moved)
         if edges.where(F.col("has_moved")).isEmpty():
             roots = edges.select(b.alias("a"), b).distinct()
             return edges.select(a, b).union(roots).toDF("vertex", "component")
 
         n_files = 1 + edges.count() // _EDGES_PER_FILE
         parents = edges.groupBy(a.alias("vertex")).agg(F.min(b).alias("parent"))
-        parents.coalesce(n_files).write.parquet(f"{folder}/parents-{step}")
-        parents = spark.read.schema(parents.schema).parquet(f"{folder}/parents-{step}")
+        parents = parent_table.replace(parents.coalesce(n_files))
 
         new_a = F.when(b == F.col("parent_of_a"), a).otherwise(F.col("parent_of_a"))
         new_b = F.coalesce("parent_of_b", b)

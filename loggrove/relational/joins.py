@@ -20,10 +20,11 @@ def join_on(
 ) -> DataFrame:
     """An inner or left-sided equi-join in which null is a key like any other.
 
-    Lines without a pod or app form a group of their own, so ``=`` would lose them.
+    Lines without a pod or app form a group of their own, so ``=`` would lose them. Without keys all
+    rows are one group, like the lines of a lone tree.
     """
     aliases = {key: f"_right_{key}" for key in keys}
-    equal = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    equal = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()] or F.lit(True)
     return left.join(right.withColumnsRenamed(aliases), equal, how).drop(*aliases.values())
 
 

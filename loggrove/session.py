@@ -36,9 +36,6 @@ PAGE_BYTES = Limit("spark.loggrove.pageBytes", 4 << 20)
 SEQUENCE_ROWS = Limit("spark.loggrove.sequenceRows", 500_000)
 """The longest ordered sequence that one window partition may hold."""
 
-TABLE_BUCKETS = Limit("spark.loggrove.tableBuckets", 32)
-"""The number of subfolders over which a stream's new table spreads its keys."""
-
 
 def create_session(master: str | None = None, **conf: str) -> SparkSession:
     """Start or join a session. Every job also runs on a session that the caller made."""
@@ -112,3 +109,26 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
     folder = scratch_folder(spark, "step")
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+class LoopTable:
+    """A table that a loop computes anew in every step. Only its latest version takes up storage."""
+
+    def __init__(self) -> None:
+        self._folder: str | None = None
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Like ``materialize_as_table``, but then removes the folder that the last call made."""
+        spark, earlier = rows.sparkSession, self._folder
+        self._folder = scratch_folder(spark, "step")
+        rows.write.parquet(self._folder)
+        if earlier is not None:
+            files, path = hadoop_path(spark, earlier)
+            files.delete(path, True)
+        return spark.read.schema(rows.schema).parquet(self._folder)
+
+
+def hadoop_path(spark: SparkSession, name: str) -> tuple:
+    """The JVM's file system and path objects for any location that Spark can open."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(name)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path

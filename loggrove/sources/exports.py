@@ -28,8 +28,8 @@ _NOT_OBJECTS = ("blank", "malformed")
 _JSON_SCHEMA = EXPORT_SCHEMA.replace("timestamp_ntz", "string")
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# Which of several copies of a document wins, most significant column first.
-_PRECEDENCE = ("doc_version", "message", "pod_uid", "index_name", "ts")
+# Which of several copies of one version wins, most significant column first.
+_TIE_BREAKERS = ("message", "pod_uid", "index_name", "ts")
 
 
 @dataclass(frozen=True)
@@ -106,11 +106,15 @@ def newest_versions(docs: DataFrame) -> DataFrame:
 
     Ties are broken by content, so the order of delivery does not matter.
     """
-    versioned = docs.withColumn("doc_version", F.coalesce("doc_version", F.lit(1)))
-    newest = versioned.groupBy("log_id").agg(F.max(F.struct(*_PRECEDENCE)).alias("newest"))
+    newest = docs.groupBy("log_id").agg(F.max(ranked_version()).alias("newest"))
     return newest.select("log_id", "newest.*").select(*DOCUMENT_COLUMNS)
 
 
+def ranked_version() -> Column:
+    """A document's fields but its id, as a struct that is greatest for the copy that wins."""
+    return F.struct(F.coalesce("doc_version", F.lit(1)).alias("doc_version"), *_TIE_BREAKERS)
+
+
 def _is_one_object(text: Column) -> Column:
     """Whether a text is exactly one well-formed JSON object.
 

@@ -1,280 +1,108 @@
-"""Tables in plain folders that change without deleting or exposing anything half-written.
+"""Results in plain folders, written without deleting or exposing anything half-written.
 
-Every write goes to a new subfolder and counts only once Spark has marked it with ``_SUCCESS``. A
-job that dies leaves the earlier table as it was, and a reader that is under way keeps its files.
-A table has one writer at a time.
-
-The text file ``CURRENT`` names the subfolders that make up the table, oldest first, one per line.
-Any program can follow it to read the table.
+Every write goes to a new, numbered subfolder, and counts only once Spark has marked it with
+``_SUCCESS``. A job that dies leaves the earlier writes as they were, and a reader that is under way
+keeps its files. A folder has one writer at a time.
 """
 
 from __future__ import annotations
 
-import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import cached_property
-from typing import NamedTuple
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loggrove.relational.joins import join_on, lookup_join
-from loggrove.session import TABLE_BUCKETS, materialize
+from loggrove.session import hadoop_path
 
-VERSION = "table_version"
 POINTER = "CURRENT"
 
-_BUCKET = "table_bucket"
-_FOLDER_NAME = re.compile(r"v([0-9]+)-since([0-9]+)-[0-9a-f]{8}")
+_PART = "part"
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
-class Commit(NamedTuple):
-    """One finished write. It stands for all versions from ``since`` to its own."""
-
-    version: int
-    since: int
-    name: str
-
-
 @dataclass(frozen=True)
-class StoredTable:
-    """A table that is replaced as a whole or appended to.
-
-    A write may name its version, such as the id of a streaming batch. It is skipped if that
-    version exists, which makes a replayed batch harmless. ``as_of`` reads an earlier version.
-    """
+class BatchFolders:
+    """One subfolder for each numbered write, such as a stream's batches or a build's levels."""
 
     spark: SparkSession
     folder: str
     format: str = "parquet"
-    partition_by: str | None = None
-
-    def replace(self, rows: DataFrame, version: int | None = None, since: int = 0) -> Commit:
-        """Put ``rows`` in place of the whole table, or of what was written from ``since`` on."""
-        live = self._live(None)
-        if version is None:
-            version = live[-1].version + 1 if live else 0
-        elif live and live[-1].version >= version:
-            return self._live(version)[-1]
-
-        commit = Commit(version, since, f"v{version:08d}-since{since}-{uuid.uuid4().hex[:8]}")
-        if self.partition_by:
-            # A partitioned write of no rows leaves no file that could tell the schema.
-            mode = "ignore" if live else "append"
-            rows.limit(0).write.parquet(self._schema_folder, mode)
-            rows = rows.hint("rebalance", self.partition_by)
-        rows.write.option(_MARK_SUCCESS, "true").save(
-            f"{self.folder}/{commit.name}", self.format, partitionBy=self.partition_by
-        )
-        names = [earlier.name for earlier in live if earlier.version < since] + [commit.name]
-        pointer = self._files.create(self._path(POINTER))
-        pointer.write("".join(f"{name}\n" for name in names).encode())
-        pointer.close()
-        return commit
-
-    def append(self, rows: DataFrame, version: int | None = None) -> Commit:
-        """Add ``rows`` to the table."""
-        version = self.next_version() if version is None else version
-        return self.replace(rows, version, since=version)
-
-    def publish(self, rows: DataFrame) -> DataFrame:
-        """Replace the table with ``rows`` and read it back."""
-        return self.load(self.replace(rows))
-
-    def read(self, as_of: int | None = None) -> DataFrame:
-        """The rows of the table."""
-        return self.load(*self.live_commits(as_of))
-
-    def load(self, *commits: Commit) -> DataFrame:
-        """The rows of just these writes."""
-        folders = [f"{self.folder}/{commit.name}" for commit in commits]
-        if not self.partition_by:
-            return self.spark.read.load(folders, self.format)
-        reader = self.spark.read.schema(self.schema).option("ignoreInvalidPartitionPaths", True)
-        return reader.load(folders, self.format).select(*self.schema.names)
-
-    def version(self, as_of: int | None = None) -> int | None:
-        """The latest version, or ``None`` if nothing was written yet."""
-        return max((commit.version for commit in self._live(as_of)), default=None)
-
-    def next_version(self) -> int:
-        """The version that the next write gets unless it names one."""
-        latest = self.version()
-        return 0 if latest is None else latest + 1
-
-    def live_commits(self, as_of: int | None = None) -> list[Commit]:
-        """The writes that make up the table, oldest first. A retention job may expire others."""
-        if live := self._live(as_of):
-            return live
-        raise FileNotFoundError(f"No table has been written to {self.folder}")
-
-    def _live(self, as_of: int | None) -> list[Commit]:
-        """Follow the pointer. All subfolders are listed only if it is broken or too new."""
-        if not self._files.exists(self._path()):
-            return []
-        pointed = _commits(self._pointed_names())
-        live = [commit for commit in pointed if as_of is None or commit.since <= as_of]
-        if live and (as_of is None or live[-1].version <= as_of) and self._is_whole(live[-1]):
-            return live
-
-        live = []
-        listed = _commits([e.getPath().getName() for e in self._files.listStatus(self._path())])
-        for commit in reversed(listed):
-            if (as_of is None or commit.version <= as_of) and self._is_whole(commit):
-                live.insert(0, commit)
-                as_of = commit.since - 1
-        return live
-
-    def _pointed_names(self) -> list[str]:
-        try:
-            pointer = self._files.open(self._path(POINTER))
-            try:
-                text = pointer.readAllBytes().decode()
-            finally:
-                pointer.close()
-        except Py4JJavaError:
-            return []
-        return text.split() if text.endswith("\n") else []
-
-    def _is_whole(self, commit: Commit) -> bool:
-        return self._files.exists(self._path(commit.name, "_SUCCESS"))
 
-    def _path(self, *names: str):
-        return self.spark._jvm.org.apache.hadoop.fs.Path("/".join([self.folder, *names]))
+    def write(self, rows: DataFrame, number: int, part: Column | None = None) -> str:
+        """Store rows, split by the values of ``part``, and return their subfolder.
+
+        A number is written only once, which makes a replayed batch harmless.
+        """
+        if done := self.finished(number):
+            return done[number]
+        subfolder = f"{self.folder}/v{number:08d}-{uuid.uuid4().hex[:8]}"
+        writer = rows.write
+        if part is not None:
+            writer = rows.withColumn(_PART, part).hint("rebalance", _PART).write.partitionBy(_PART)
+        writer.option(_MARK_SUCCESS, "true").save(subfolder, self.format)
+        return subfolder
+
+    def finished(self, number: int | None = None) -> dict[int, str]:
+        """The subfolder of every finished write, or of just one, by its number."""
+        digits = "[0-9]*" if number is None else f"{number:08d}"
+        marks = find_paths(self.spark, f"{self.folder}/v{digits}-*/_SUCCESS")
+        subfolders = [mark.removesuffix("/_SUCCESS") for mark in marks]
+        return {int(name.rpartition("/v")[2].partition("-")[0]): name for name in subfolders}
+
+    def latest(self) -> int | None:
+        """The highest finished number, or ``None`` if nothing was written yet."""
+        return max(self.finished(), default=None)
+
+    def read(self, number: int | None = None) -> DataFrame:
+        """The rows of all writes, or of just one."""
+        if subfolders := list(self.finished(number).values()):
+            return self.spark.read.load(subfolders, self.format)
+        raise FileNotFoundError(f"No finished write is in {self.folder}")
+
+    def read_parts(self, values: Iterable[object], schema: StructType, before: int) -> DataFrame:
+        """The rows of earlier writes whose ``part`` is one of these dates or numbers."""
+        pattern = f"{self.folder}/v*/{_PART}={{{','.join(map(str, values))}}}"
+        finished = {subfolder for number, subfolder in self.finished().items() if number < before}
+        parts = [p for p in find_paths(self.spark, pattern) if p.rpartition("/")[0] in finished]
+        return self.spark.read.schema(schema).load(parts, self.format)
 
-    @cached_property
-    def _files(self):
-        return self._path().getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
-    @property
-    def _schema_folder(self) -> str:
-        return f"{self.folder}/schema"
-
-    @cached_property
-    def schema(self) -> StructType:
-        """The columns of a partitioned table that has been written to."""
-        return self.spark.read.parquet(self._schema_folder).schema
-
-
-class GrowingTable:
-    """A table that gets many small writes, and from which a few keys are read at a time.
-
-    Its rows lie in one subfolder per value of the key column ``partition_by``, or per bucket of the
-    number ``bucket_by``, which is computed from the keys. A lookup opens only its keys' subfolders.
+class StoredTable:
+    """A table that is replaced as a whole.
 
-    After ``max_deltas`` writes the next one folds them into one; after as many of those, they are
-    folded in turn, and so on. So old rows are rewritten ever more rarely, and the number of
-    subfolders to read grows only with the logarithm of the table's age.
+    The text file ``CURRENT`` names its newest subfolder, so that any program can read it.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        keys: Sequence[str],
-        max_deltas: int = 16,
-        partition_by: str | None = None,
-        bucket_by: Column | None = None,
-    ) -> None:
-        if not keys or max_deltas < 1:
-            raise ValueError("A table needs at least one key column, and room for one delta")
-        partition_by = partition_by if bucket_by is None else _BUCKET
-        self.files = StoredTable(spark, folder, partition_by=partition_by)
-        self.keys = list(keys)
-        self._fan_in = max_deltas + 1
-        self._bucket_by = bucket_by
-
-    def version(self, as_of: int | None = None) -> int | None:
-        """The latest version, or ``None`` if nothing was written yet."""
-        return self.files.version(as_of)
+    def __init__(self, spark: SparkSession, folder: str, format: str = "parquet") -> None:
+        self.folder = folder
+        self._versions = BatchFolders(spark, folder, format)
 
-    def append(self, rows: DataFrame, version: int | None = None) -> Commit:
-        """Add ``rows``, unless that version has been written before."""
-        previous = self.version()
-        version = self.files.next_version() if version is None else version
-        rows = rows.withColumn(VERSION, F.lit(version).cast("long"))
-        if self._bucket_by is not None:
-            rows = rows.select("*", self._partition())
+    def replace(self, rows: DataFrame) -> None:
+        """Put ``rows`` in place of the table."""
+        latest = self.version()
+        subfolder = self._versions.write(rows, 0 if latest is None else latest + 1)
+        files, path = hadoop_path(rows.sparkSession, f"{self.folder}/{POINTER}")
+        pointer = files.create(path)
+        pointer.write(f"{subfolder.rpartition('/')[2]}\n".encode())
+        pointer.close()
 
-        span = 1
-        while previous is not None and span * self._fan_in <= version:
-            if version // (span * self._fan_in) == previous // (span * self._fan_in):
-                break
-            span *= self._fan_in
-        live = self.files.live_commits() if span > 1 else []
-        if due := [commit for commit in live if commit.since >= previous - previous % span]:
-            return self.files.replace(self._fold(due, rows), version, due[0].since)
-        return self.files.append(rows, version)
+    def publish(self, rows: DataFrame) -> DataFrame:
+        """Replace the table with ``rows`` and read it back."""
+        self.replace(rows)
+        return self.read()
 
     def read(self) -> DataFrame:
-        """The current rows."""
-        return self.read_versioned().drop(VERSION)
-
-    def read_versioned(self) -> DataFrame:
-        """The current rows, each with the ``table_version`` that wrote it."""
-        return self.files.read().drop(_BUCKET)
-
-    def read_keys(self, rows: DataFrame, as_of: int | None = None) -> DataFrame:
-        """The current rows of the keys in ``rows``."""
-        return self._history_of(rows, as_of).drop(VERSION)
-
-    def _history_of(self, rows: DataFrame, as_of: int | None) -> DataFrame:
-        wanted, stored = rows.select(*self.keys), self.files.read(as_of)
-        if self.files.partition_by:
-            # One value per subfolder reaches the driver.
-            partitions = [row[0] for row in wanted.select(self._partition()).distinct().collect()]
-            stored = stored.where(F.col(self.files.partition_by).isin(partitions))
-        return lookup_join(stored.drop(_BUCKET), wanted.distinct(), self.keys, "left_semi")
-
-    def _partition(self) -> Column:
-        if self._bucket_by is None:
-            return F.col(self.files.partition_by)
-        # A table keeps the number of buckets that it was created with.
-        noted = {"n_buckets": TABLE_BUCKETS.of(self.files.spark)}
-        if self.version() is not None:
-            noted = self.files.schema[_BUCKET].metadata
-        return F.pmod(self._bucket_by, F.lit(noted["n_buckets"])).alias(_BUCKET, metadata=noted)
-
-    def _fold(self, commits: list[Commit], rows: DataFrame) -> DataFrame:
-        return self.files.load(*commits).unionByName(rows)
-
-
-class KeyedTable(GrowingTable):
-    """A growing table in which a write replaces all rows of the keys that it holds.
-
-    A write stores only the changed keys, and readers lay the changes over the older rows.
-    """
-
-    upsert = GrowingTable.append
-
-    def read_versioned(self) -> DataFrame:
-        oldest, *deltas = self.files.live_commits()
-        rows = self.files.load(oldest)
-        if deltas:
-            changes = self.files.load(*deltas)
-            rows = self._overlay(rows, self._newest(changes) if len(deltas) > 1 else changes)
-        return rows.drop(_BUCKET)
-
-    def read_keys(self, rows: DataFrame, as_of: int | None = None) -> DataFrame:
-        return self._newest(materialize(self._history_of(rows, as_of))).drop(VERSION)
-
-    def _fold(self, commits: list[Commit], rows: DataFrame) -> DataFrame:
-        return self._overlay(self._newest(self.files.load(*commits)), materialize(rows))
-
-    def _newest(self, history: DataFrame) -> DataFrame:
-        newest = history.groupBy(*self.keys).agg(F.max(VERSION).alias(VERSION))
-        return join_on(history, newest, [*self.keys, VERSION], "left_semi")
+        """The rows of the table."""
+        return self._versions.read(self.version())
 
-    def _overlay(self, base: DataFrame, changes: DataFrame) -> DataFrame:
-        changed = changes.select(*self.keys).distinct()
-        return join_on(base, changed, self.keys, "left_anti").unionByName(changes)
+    def version(self) -> int | None:
+        """How often the table has been replaced, or ``None`` if nothing was written yet."""
+        return self._versions.latest()
 
 
-def _commits(names: list[str]) -> list[Commit]:
-    matches = filter(None, map(_FOLDER_NAME.fullmatch, names))
-    return sorted(Commit(int(match[1]), int(match[2]), match[0]) for match in matches)
+def find_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that match a glob, in order."""
+    files, path = hadoop_path(spark, pattern)
+    return sorted(entry.getPath().toString() for entry in files.globStatus(path) or ())

@@ -8,7 +8,7 @@ checkpoint for every batch, just as a scheduled job would be.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +18,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from loggrove.functions.times import instant
 from loggrove.session import session_conf
 from loggrove.sources.exports import ExportSource, write_lines
+from loggrove.sources.tables import BatchFolders
 
 # Keeps state on disk and uploads only its changes, for state that outgrows the heap.
 STATE_ON_DISK = {
@@ -92,6 +93,31 @@ class BatchwiseJob(StreamJob):
         return self.stream.writeStream.outputMode("update").foreachBatch(self.process)
 
 
+class UpdatingJob(BatchwiseJob):
+    """Stores a stream whose state Spark keeps by ``keys``.
+
+    Each batch writes the current rows of the keys that it changed, with its ``batch_id``, to a
+    Parquet folder of its own. It reads no stored row.
+    """
+
+    conf = STATE_ON_DISK
+
+    def __init__(self, updates: DataFrame, folder: str, keys: Sequence[str]) -> None:
+        super().__init__(updates, folder)
+        self.changes = BatchFolders(self.spark, f"{folder}/changes")
+        self._keys = keys
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Store a batch's rows. They are computed even in a replay, to commit Spark's state."""
+        if self.changes.finished(batch_id):
+            batch.write.format("noop").mode("append").save()
+        self.changes.write(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
+
+    def result(self) -> DataFrame:
+        newest = F.max_by(F.struct(*self.stream.columns), "batch_id").alias("newest")
+        return self.changes.read().groupBy(*self._keys).agg(newest).select("newest.*")
+
+
 def replay_documents(
     docs: DataFrame, folder: str, make_job: JobFactory, n_batches: int = 3
 ) -> StreamJob:

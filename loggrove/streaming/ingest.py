@@ -11,46 +11,45 @@ from pyspark.sql import functions as F
 
 from loggrove.dataset import LOG_DOCS, LOG_EXPORTS
 from loggrove.functions.times import to_zoned
-from loggrove.jobs.exports import split_usable
 from loggrove.session import scratch_folder
 from loggrove.sources.documents import LINE_IDENTITY, with_origin
-from loggrove.sources.exports import newest_versions
-from loggrove.sources.tables import KeyedTable, StoredTable
+from loggrove.sources.exports import DOCUMENT_COLUMNS, OK, decode_lines, ranked_version
 from loggrove.streaming.base import (
     STATE_ON_DISK,
     AppendingJob,
-    BatchwiseJob,
+    UpdatingJob,
     replay_documents,
     replay_exports,
 )
 
 
-class ExportIngest(BatchwiseJob):
-    """Keeps the newest version of every document in a stream of raw export lines."""
+class ExportIngest(UpdatingJob):
+    """Keeps the newest version of every document in a stream of raw export lines.
+
+    One streaming aggregate does all of it, so lines are decoded once: documents compete under their
+    ``log_id``, and an unusable line is a key of its own.
+    """
 
     def __init__(self, lines: DataFrame, folder: str) -> None:
-        super().__init__(lines, folder)
-        # Ids that are close share a bucket, as an export file holds a stretch of them.
-        stretch = F.shiftright("log_id", 16)
-        self._documents = KeyedTable(
-            self.spark, f"{folder}/documents", ["log_id"], bucket_by=stretch
+        is_ok = F.col("verdict") == OK
+        log_id = F.when(is_ok, F.col("log_id")).alias("log_id")
+        unusable = F.when(~is_ok, F.struct(*lines.columns, "verdict")).alias("unusable")
+        newest = F.max(F.when(is_ok, ranked_version())).alias("newest")
+        versions = (
+            with_origin(decode_lines(lines))
+            .groupBy(log_id, unusable)
+            .agg(newest, F.count("*").alias("n_deliveries"))
+            .select("log_id", "newest.*", "unusable", "n_deliveries")
         )
-        self._quarantine = StoredTable(self.spark, f"{folder}/quarantine")
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Quarantine a batch's unusable lines, and let the others compete with the stored ones."""
-        docs, unusable = split_usable(batch)
-        self._quarantine.append(unusable, batch_id)
-        if self._documents.version() is not None:
-            docs = docs.unionByName(self._documents.read_keys(docs))
-        self._documents.upsert(newest_versions(docs), batch_id)
+        super().__init__(versions, folder, ["log_id", "unusable"])
 
     def result(self) -> DataFrame:
-        return self._documents.read()
+        return super().result().where(F.col("unusable").isNull()).select(*DOCUMENT_COLUMNS)
 
     def quarantine(self) -> DataFrame:
-        """The unusable lines, unchanged, with their file and verdict."""
-        return self._quarantine.read()
+        """The unusable lines, unchanged, with their file, verdict and ``n_deliveries``."""
+        unusable = super().result().where(F.col("unusable").isNotNull())
+        return unusable.select("unusable.*", "n_deliveries")
 
 
 class LineDeduplication(AppendingJob):

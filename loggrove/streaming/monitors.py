@@ -6,30 +6,27 @@ however late it arrives.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loggrove.analysis.mismatches import burst_pieces, merge_bursts
 from loggrove.dataset import LOG_DOCS, PER_APP
 from loggrove.functions.times import MICROS_PER_MINUTE, from_zoned, to_zoned
 from loggrove.jobs.stored_trees import first_week_trees
 from loggrove.operators.matching import MATCHED, MISMATCH, NO_TREE, match_lines
 from loggrove.operators.nodes import along_paths
 from loggrove.relational.joins import join_on
-from loggrove.session import materialize, scratch_folder
-from loggrove.sources.documents import with_origin
-from loggrove.sources.tables import KeyedTable
+from loggrove.session import scratch_folder
+from loggrove.sources.documents import has_place, with_origin
 from loggrove.streaming.base import (
-    STATE_ON_DISK,
     AppendingJob,
-    BatchwiseJob,
     JobFactory,
     StreamJob,
+    UpdatingJob,
     replay_documents,
 )
+from loggrove.streaming.state import changed_bursts
 
 _STREAMED = ("log_id", "ingested_at", "ts", "app", "pod_uid", "log_offset", "message")
 
@@ -41,24 +38,7 @@ class MismatchAlerts(AppendingJob):
         super().__init__(verdicts.where(F.col("status") != MATCHED), folder)
 
 
-class _RunningAggregate(BatchwiseJob):
-    """Upserts the groups of a streaming aggregate that each batch changed."""
-
-    conf = STATE_ON_DISK
-
-    def __init__(self, aggregate: DataFrame, folder: str, keys: Sequence[str]) -> None:
-        super().__init__(aggregate, folder)
-        self._table = KeyedTable(self.spark, f"{folder}/groups", keys)
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Store a batch's groups. They are computed even in a replay, to commit Spark's state."""
-        self._table.upsert(materialize(batch), batch_id)
-
-    def result(self) -> DataFrame:
-        return self._table.read()
-
-
-class MismatchRates(_RunningAggregate):
+class MismatchRates(UpdatingJob):
     """Keeps each app's share of mismatching lines over sliding windows of event time.
 
     With ``max_delay``, such as ``"3 days"``, a watermark closes older windows: they leave Spark's
@@ -89,7 +69,7 @@ class MismatchRates(_RunningAggregate):
         super().__init__(rates, folder, ["app", "window_start"])
 
 
-class NodeHits(_RunningAggregate):
+class NodeHits(UpdatingJob):
     """Counts the live lines that pass each node of the stored per-app trees ``nodes``."""
 
     def __init__(self, verdicts: DataFrame, folder: str, nodes: DataFrame) -> None:
@@ -105,12 +85,12 @@ class NodeHits(_RunningAggregate):
         return join_on(self._nodes, super().result(), ["app", "path"], "left").fillna({"n_hits": 0})
 
 
-class MismatchBursts(BatchwiseJob):
+class MismatchBursts(UpdatingJob):
     """Groups each pod's mismatches into bursts, so that one incident raises one alert.
 
     A late line can extend a burst or join two, which session windows cannot take back once they
-    are emitted. The stored bursts are therefore the state: a batch merges its lines into those of
-    its pods and replaces them. Short bursts are stored too, as they may still grow.
+    are emitted. So each pod's bursts are Spark state, and a batch stores those that it changed or
+    withdrew. Short bursts are stored too, as they may still grow.
     """
 
     def __init__(
@@ -120,22 +100,13 @@ class MismatchBursts(BatchwiseJob):
         max_gap_micros: int = 5 * MICROS_PER_MINUTE,
         min_lines: int = 3,
     ) -> None:
-        super().__init__(verdicts.where(F.col("status") == MISMATCH), folder)
-        self._max_gap_micros = max_gap_micros
-        self._min_lines = min_lines
-        self._table = KeyedTable(
-            self.spark, f"{folder}/bursts", ["pod_uid"], bucket_by=F.xxhash64("pod_uid")
-        )
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Merge a batch's mismatches into the stored bursts of their pods."""
-        pieces = materialize(burst_pieces(batch, self._max_gap_micros))
-        if self._table.version() is not None:
-            pieces = pieces.unionByName(self._table.read_keys(pieces))
-        self._table.upsert(merge_bursts(pieces, self._max_gap_micros), batch_id)
+        mismatches = verdicts.where((F.col("status") == MISMATCH) & has_place())
+        bursts = changed_bursts(mismatches, max_gap_micros)
+        super().__init__(bursts, folder, ["pod_uid", "first_ts"])
+        self._min_lines = max(min_lines, 1)
 
     def result(self) -> DataFrame:
-        return self._table.read().where(F.col("n_lines") >= self._min_lines)
+        return super().result().where(F.col("n_lines") >= self._min_lines)
 
 
 def stream_mismatch_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,9 @@ cannot have changed its shape.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -20,64 +21,95 @@ from loggrove.operators import votes
 from loggrove.operators.learning import TreeLearner
 from loggrove.operators.matching import MISMATCH, NO_TREE, match_lines
 from loggrove.operators.nodes import along_paths, nodes_of
-from loggrove.relational.joins import key_hash, lookup_join
+from loggrove.relational.joins import join_on, key_hash, lookup_join
 from loggrove.session import materialize, scratch_folder
 from loggrove.sources.documents import with_messages, with_origin
-from loggrove.sources.tables import VERSION, GrowingTable, KeyedTable
-from loggrove.streaming.base import BatchwiseJob, replay_documents
+from loggrove.sources.tables import BatchFolders, StoredTable
+from loggrove.streaming.base import STATE_ON_DISK, BatchwiseJob, replay_documents
+from loggrove.streaming.state import recall_young_lines
+
+# The most subfolders over which a batch spreads the lines of mature trees. Few trees share one.
+_SHELVES = 4096
 
 
 class TreeRefresh(BatchwiseJob):
     """After each batch, publishes exactly the trees that all lines so far would give.
 
-    A new line can tip any fork and send old lines another way, so the lines are kept, in buckets by
-    tree. A young tree is simply learned again when it gets new lines. From ``mature_lines`` on, a
-    tree keeps a tally of its votes and is updated from the batch alone; its bucket is read only
-    when a fork may have tipped.
+    A new line can tip any fork and send old lines another way, so the lines are kept. Those of a
+    young tree are Spark state, and it is simply learned again when it gets new ones. From
+    ``mature_lines`` on, a tree keeps a tally and is updated from the batch alone. Its lines go to
+    Parquet folders, which are opened only if one of its forks may have tipped.
     """
 
+    conf = STATE_ON_DISK
+
     def __init__(
-        self, docs: DataFrame, folder: str, learner: TreeLearner, mature_lines: int = 10_000
+        self, docs: DataFrame, folder: str, learner: TreeLearner, mature_lines: int = 1_000
     ) -> None:
         lines = with_messages(docs, learner.strict).select(*learner.by, "log_id", "message")
-        super().__init__(lines, folder)
+        recalled = recall_young_lines(lines, learner.by, mature_lines)
+        super().__init__(lines.unionByName(recalled, allowMissingColumns=True), folder)
         self._learner = learner
         self._mature_lines = mature_lines
-        tree = key_hash(learner.by)
-        self._lines = GrowingTable(self.spark, f"{folder}/lines", learner.by, bucket_by=tree)
-        self._trees = KeyedTable(self.spark, f"{folder}/trees", learner.by, bucket_by=tree)
-        self._tallies = KeyedTable(self.spark, f"{folder}/tallies", learner.by, bucket_by=tree)
+        self._shelf = F.pmod(key_hash(learner.by), F.lit(_SHELVES))
+        self._lines = BatchFolders(self.spark, f"{folder}/lines")
+        self._tallies = BatchFolders(self.spark, f"{folder}/tallies")
+        self._trees = BatchFolders(self.spark, f"{folder}/trees")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Reads the state as it was before this batch, so that a replay counts nothing twice."""
-        learner, by, before = self._learner, self._learner.by, batch_id - 1
-        self._lines.append(batch, batch_id)
-        stale, new_nodes, new_tallies = batch.select(*by).distinct(), [], []
-
-        if self._tallies.version(as_of=before) is not None:
-            tallies = materialize(self._tallies.read_keys(batch, as_of=before))
-            if not tallies.isEmpty():
-                nodes = materialize(self._trees.read_keys(tallies, as_of=before))
-                tallies = materialize(add_tallies(tallies, tally(batch, nodes, learner)))
-                recounted = materialize(unchanged_trees(tallies, nodes, learner))
-                settled = recounted.where(F.col("depth") == 0).select(*by)
-                stale = lookup_join(stale, settled, by, "left_anti")
-                new_nodes.append(recounted)
-                new_tallies.append(lookup_join(tallies, settled, by, "left_semi"))
-
-        lines = self._lines.read_keys(materialize(stale))
-        relearned = materialize(learner.nodes(lines))
-        self._trees.upsert(reduce(DataFrame.unionByName, new_nodes, relearned), batch_id)
-
-        mature = relearned.where(F.col("line_count") >= self._mature_lines).select(*by).distinct()
+        """Reads the tallies as they were before this batch, so a replay counts nothing twice."""
+        learner, by, batch = self._learner, self._learner.by, materialize(batch)
+        lines, changed, tallied = batch, [], []
+        stored = self._tallies.read(batch_id - 1) if self._tallies.finished(batch_id - 1) else None
+        mature = batch.select(*by).limit(0)
+
+        if stored is not None:
+            mature, touched = _keys_of(stored, by), batch.select(*by).distinct()
+            known = materialize(lookup_join(stored, touched, by, "left_semi"))
+            recounted = materialize(recount(known, batch, learner))
+            changed.append(recounted.drop("votes"))
+            tallied += [recounted, lookup_join(stored, touched, by, "left_anti")]
+
+            # The batch holds all lines of its young trees. Mature ones need theirs only if stale.
+            settled = _keys_of(recounted, by)
+            stale = materialize(join_on(_keys_of(known, by), settled, by, "left_anti"))
+            lines = lookup_join(batch, settled, by, "left_anti")
+            if shelves := [row[0] for row in stale.select(self._shelf).distinct().collect()]:
+                history = self._lines.read_parts(shelves, batch.schema, before=batch_id)
+                lines = lines.unionByName(lookup_join(history, stale, by, "left_semi"))
+
+        relearned = materialize(learner.nodes(lines).where(F.col("line_count") > 0))
+        trees = reduce(DataFrame.unionByName, changed, relearned)
+        self._trees.write(trees.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
+
+        grown = _keys_of(relearned.where(F.col("line_count") >= self._mature_lines), by)
+        mature = materialize(mature.union(grown).distinct())
         if not mature.isEmpty():
+            self._lines.write(lookup_join(batch, mature, by, "left_semi"), batch_id, self._shelf)
             nodes = lookup_join(relearned, mature, by, "left_semi")
-            new_tallies.append(tally(lookup_join(lines, mature, by, "left_semi"), nodes, learner))
-        if new_tallies:
-            self._tallies.upsert(reduce(DataFrame.unionByName, new_tallies), batch_id)
+            if not nodes.isEmpty():
+                tallied.append(with_tally(nodes, tally(lines, nodes, learner), by))
+            self._tallies.write(reduce(DataFrame.unionByName, tallied), batch_id)
 
     def result(self) -> DataFrame:
-        return self._trees.read()
+        nodes, by = self._trees.read(), self._learner.by
+        roots = nodes.where(F.col("depth") == 0)
+        newest = roots.groupBy(*by).agg(F.max("batch_id").alias("batch_id"))
+        return lookup_join(nodes, newest, [*by, "batch_id"], "left_semi").drop("batch_id")
+
+
+def recount(tallied: DataFrame, docs: DataFrame, learner: TreeLearner) -> DataFrame:
+    """The trees ``with_tally`` that surely keep their shape, with the documents counted in."""
+    nodes = tallied.drop("votes")
+    earlier = tallied.select(*learner.by, "path", "depth", F.inline("votes"))
+    tallies = materialize(add_tallies(earlier, tally(docs, nodes, learner)))
+    return with_tally(unchanged_trees(tallies, nodes, learner), tallies, learner.by)
+
+
+def with_tally(nodes: DataFrame, tallies: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each node with its part of the tally as the list ``votes``."""
+    listed = F.collect_list(F.struct("segment", "n_votes")).alias("votes")
+    return join_on(nodes, tallies.groupBy(*by, "path").agg(listed), [*by, "path"], "left")
 
 
 def tally(docs: DataFrame, nodes: DataFrame, learner: TreeLearner) -> DataFrame:
@@ -112,7 +144,7 @@ class DailyRelearning(BatchwiseJob):
     """Judges each day's lines by the trees of the latest earlier day that has one.
 
     A line's day is the date of its ``ingested_at``. A day is finished once a line of a later day
-    arrives; its trees are then learned and stored in a subfolder for their ``model_day``. In
+    arrives; its trees are then learned and stored as a table for their ``model_day``. In
     arrival order each line is judged once, and a batch opens only the days that it needs. Should a
     line of a finished day turn up, the days from there on are redone.
     """
@@ -124,58 +156,49 @@ class DailyRelearning(BatchwiseJob):
         self._by = list(learner.by)
         self._day = [*learner.by, "log_day"]
         self._learner = replace(learner, by=[*learner.by, "model_day"])
-        spark, by = self.spark, self._by
-        self._history = GrowingTable(spark, f"{folder}/lines", ["log_day"], partition_by="log_day")
-        self._models = KeyedTable(
-            spark, f"{folder}/models", self._learner.by, partition_by="model_day"
-        )
-        self._counts = KeyedTable(spark, f"{folder}/counts", self._day, partition_by="log_day")
-        self._last_days = KeyedTable(spark, f"{folder}/last_days", by, bucket_by=key_hash(by))
+        self._history = BatchFolders(self.spark, f"{folder}/lines")
+        self._counts = BatchFolders(self.spark, f"{folder}/counts")
+        # Each tree's newest count names the two days that lines in arrival order can need.
+        self._newest = BatchFolders(self.spark, f"{folder}/newest")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if self._counts.version() == batch_id:
-            return
-        self._history.append(batch, batch_id)
         day = F.col("log_day")
-        first, last = batch.agg(F.min(day), F.max(day)).first()
-        is_first = self._counts.version() is None
-        open_day = None if is_first else self._last_counts().agg(F.max(day)).first()[0]
-        days = [value for value in (first, last, open_day) if value] or [date.max]
-
-        if min(days) < max(days) or open_day is None:
-            finished = self._history.read().where((day >= min(days)) & (day < max(days)))
-            trees = self._learner.nodes(finished.withColumnRenamed("log_day", "model_day"))
-            self._models.upsert(trees, batch_id)
-
+        self._history.write(batch, batch_id, day)
+        newest = self._newest.read(batch_id - 1) if batch_id else None
+        open_day = newest.agg(F.max(day)).first()[0] if batch_id else None
+        bounds = [each for each in (*batch.agg(F.min(day), F.max(day)).first(), open_day) if each]
+        first, last = min(bounds, default=date.max), max(bounds, default=date.max)
+
+        if first < last:
+            days = (first + timedelta(n) for n in range((last - first).days + 1))
+            history = self._history.read_parts(days, batch.schema, before=batch_id + 1)
+            self._store_models(history.where(day < last))
         if open_day is None:
             counts = self._judge(batch, batch.select(*self._day).limit(0))
-        elif min(days) < open_day:
-            redone = self._history.read().where(day >= first)
-            counts = self._judge(redone, self._counts.read().select(*self._day))
+        elif first < open_day:
+            counts = self._judge(history, self._counts.read().select(*self._day))
         else:
-            counts = self._judge(batch, self._last_days.read_keys(batch, as_of=batch_id - 1))
-            counts = self._summed(counts.unionByName(self._last_counts().where(day == open_day)))
-        counts = materialize(counts)
+            known = F.explode(F.array_compact(F.array("log_day", "model_day"))).alias("log_day")
+            counts = self._judge(batch, newest.select(*self._by, known))
+            counts = self._summed(counts.unionByName(newest.where(day == open_day)))
 
-        # A tree's newest day and the one before it are all that lines in arrival order can need.
-        newest = F.max_by(F.array_compact(F.array("log_day", "model_day")), "log_day")
-        last_days = counts.groupBy(*self._by).agg(newest.alias("days"))
-        self._last_days.upsert(
-            last_days.select(*self._by, F.explode("days").alias("log_day")), batch_id
-        )
-        self._counts.upsert(counts, batch_id)
+        counts = materialize(counts)
+        self._counts.write(counts.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
+        if newest is not None:
+            counts = counts.unionByName(join_on(newest, counts, self._by, "left_anti"))
+        self._newest.write(_last_by(counts, self._by, "log_day"), batch_id)
 
     def result(self) -> DataFrame:
-        return self._counts.read()
+        return _last_by(self._counts.read(), self._day, "batch_id").drop("batch_id")
 
-    def models(self) -> DataFrame:
-        """The nodes of every finished day's trees. Each ``model_day`` can be read alone."""
-        return self._models.read()
+    def models(self, day: date) -> StoredTable:
+        """The nodes of a finished day's trees."""
+        return StoredTable(self.spark, f"{self.folder}/models/{day}")
 
-    def _last_counts(self) -> DataFrame:
-        """The counts that the previous batch wrote. They include all those of the latest day."""
-        files = self._counts.files
-        return files.load(files.live_commits()[-1]).drop(VERSION)
+    def _store_models(self, lines: DataFrame) -> None:
+        nodes = materialize(self._learner.nodes(lines.withColumnRenamed("log_day", "model_day")))
+        for (day,) in nodes.select("model_day").distinct().collect():
+            self.models(day).replace(nodes.where(F.col("model_day") == day))
 
     def _judge(self, lines: DataFrame, earlier_days: DataFrame) -> DataFrame:
         """``n_lines`` and ``n_mismatched`` per tree and day, given the earlier days with lines."""
@@ -190,7 +213,10 @@ class DailyRelearning(BatchwiseJob):
             .drop("is_judged")
         )
         dated = lookup_join(lines, calendar, self._day)
-        verdicts = match_lines(dated, self._models.read_keys(calendar), self._learner, ["log_day"])
+        verdicts = dated.withColumn("status", F.lit(NO_TREE))
+        if needed := calendar.select("model_day").dropna().distinct().collect():
+            nodes = reduce(DataFrame.union, (self.models(day).read() for (day,) in needed))
+            verdicts = match_lines(dated, nodes, self._learner, ["log_day"])
         is_mismatch = F.when(F.col("model_day").isNotNull(), F.col("status") == MISMATCH)
         return self._summed(
             verdicts.withColumns({"n_lines": F.lit(1), "n_mismatched": is_mismatch.cast("int")})
@@ -218,3 +244,12 @@ def stream_daily_relearn(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = docs.select("log_id", "ingested_at", "app", "message")
     make_job = partial(DailyRelearning, learner=PER_APP)
     return replay_documents(docs, scratch_folder(spark, "stream"), make_job).result()
+
+
+def _keys_of(nodes: DataFrame, by: Sequence[str]) -> DataFrame:
+    return nodes.where(F.col("depth") == 0).select(*by)
+
+
+def _last_by(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    last = F.max_by(F.struct(*rows.columns), order).alias("last")
+    return rows.groupBy(*keys).agg(last).where(F.col("last").isNotNull()).select("last.*")

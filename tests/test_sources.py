@@ -1,8 +1,8 @@
 from __future__ import annotations
 
 import json
-import re
 from datetime import datetime
+from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -12,10 +12,10 @@ from pyspark.sql.datasource import DataSource, DataSourceReader
 
 from loggrove import ExportSource, FileSource, SearchIndexSource, Selection, StoredTable
 from loggrove.dataset import SCHEMAS
-from loggrove.session import TABLE_BUCKETS, checkpoint_root, session_conf
+from loggrove.session import checkpoint_root, session_conf
 from loggrove.sources.exports import decode_lines, write_lines
-from loggrove.sources.tables import POINTER, GrowingTable, KeyedTable
-from tests.helpers import frame, plan_of, rows
+from loggrove.sources.tables import POINTER, BatchFolders
+from tests.helpers import frame, rows
 
 PAIRS = "key string, value int"
 
@@ -106,7 +106,7 @@ def test_a_replaced_table_keeps_serving_earlier_readers(spark, tmp_path):
     stored = StoredTable(spark, str(tmp_path))
     earlier = stored.publish(frame(spark, [("", 1), (None, 2)], PAIRS))
     assert rows(stored.publish(frame(spark, [], PAIRS))) == []
-    assert rows(earlier) == rows(stored.read(0)) == [(None, 2), ("", 1)]
+    assert rows(earlier) == [(None, 2), ("", 1)]
 
 
 def test_a_failed_write_is_never_seen(spark, tmp_path):
@@ -119,36 +119,33 @@ def test_a_failed_write_is_never_seen(spark, tmp_path):
     assert (stored.version(), rows(stored.read())) == (0, [(0,), (1,)])
 
 
-def test_a_version_is_written_once(spark, tmp_path):
-    stored = StoredTable(spark, str(tmp_path))
-    for version in (0, 1, 1):
-        stored.append(spark.range(version, version + 1), version)
-    assert rows(stored.read()) == [(0,), (1,)]
+def test_a_batch_is_written_once(spark, tmp_path):
+    batches = BatchFolders(spark, str(tmp_path))
+    for value, number in enumerate((0, 1, 1)):
+        batches.write(spark.range(value, value + 1), number)
+    assert rows(batches.read()) == [(0,), (1,)]
+    assert (batches.latest(), rows(batches.read(1))) == (1, [(1,)])
 
 
 def test_any_reader_can_follow_the_pointer_and_a_torn_one_does_no_harm(spark, tmp_path):
     stored = StoredTable(spark, str(tmp_path))
     stored.replace(spark.range(5))
-    stored.replace(spark.range(1))
-    stored.append(spark.range(1, 2))
-    names = (tmp_path / POINTER).read_text().split()
-    assert [pq.read_table(tmp_path / name)["id"].to_pylist() for name in names] == [[0], [1]]
+    stored.replace(spark.range(2))
+    (name,) = (tmp_path / POINTER).read_text().split()
+    assert pq.read_table(tmp_path / name)["id"].to_pylist() == [0, 1]
 
-    (tmp_path / POINTER).write_text(names[0][:9])
+    (tmp_path / POINTER).write_text(name[:9])
     assert rows(stored.read()) == [(0,), (1,)]
 
 
-def test_folding_spares_old_rows_and_lookups_prune_folders(spark, tmp_path):
-    growing = GrowingTable(spark, str(tmp_path), ["id"], max_deltas=2, bucket_by=F.col("id"))
-    for version in range(8):
-        growing.append(spark.range(version, version + 1), version)
-    assert [commit[:2] for commit in growing.files.live_commits()] == [(3, 0), (6, 4), (7, 7)]
-    assert rows(growing.files.read(as_of=5), "id") == [(number,) for number in range(6)]
-
-    with session_conf(spark, {TABLE_BUCKETS.key: 3}):
-        found = growing.read_keys(spark.range(5, 6))
-    assert rows(found) == [(5,)]
-    assert re.search(r"PartitionFilters: .*table_bucket#\d+L = 5", plan_of(found))
+def test_only_the_wanted_parts_of_finished_batches_are_opened(spark, tmp_path):
+    batches, schema = BatchFolders(spark, str(tmp_path)), spark.range(0).schema
+    last_digit = F.col("id") % 10
+    folders = [batches.write(spark.range(10 * n, 10 * n + 3), n, last_digit) for n in range(4)]
+    Path(folders[1], "_SUCCESS").unlink()
+    found = batches.read_parts([0, 2, 7], schema, before=3)
+    assert rows(found) == [(0,), (2,), (20,), (22,)] and len(found.inputFiles()) == 4
+    assert rows(batches.read_parts([7], schema, before=3)) == []
 
 
 def test_no_line_can_imitate_the_end_of_line_check(spark):
@@ -167,27 +164,6 @@ def test_no_line_can_imitate_the_end_of_line_check(spark):
     ]
 
 
-@pytest.mark.parametrize("is_bucketed", [False, True])
-def test_upserts_replace_whole_keys_and_get_folded(spark, tmp_path, is_bucketed):
-    bucket_by = F.xxhash64("key") if is_bucketed else None
-    keyed = KeyedTable(spark, str(tmp_path), ["key"], max_deltas=2, bucket_by=bucket_by)
-    writes = [
-        {None: [1, 2], "a": [3], "b": [4]},
-        {None: [5]},
-        {None: [6, 7], "c": [8]},
-        {"a": [9]},
-        {},
-    ]
-    content = {}
-    for write in writes:
-        content |= write
-        keyed.upsert(frame(spark, [(key, v) for key in write for v in write[key]], PAIRS))
-        assert set(rows(keyed.read())) == {(key, v) for key in content for v in content[key]}
-        nulls = keyed.read_keys(frame(spark, [(None, 0)], PAIRS))
-        assert rows(nulls) == [(None, value) for value in content[None]]
-    assert [commit.version for commit in keyed.files.live_commits()] == [3, 4]
-
-
 def test_scratch_space_is_shared_or_refused_on_a_cluster():
     def cluster(conf: dict) -> SimpleNamespace:
         folders = [None]

@@ -1,10 +1,14 @@
 from __future__ import annotations
 
+import itertools
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from loggrove import ExportSource, TreeLearner, match_lines
@@ -24,12 +28,28 @@ def forget_last_commit(folder: Path) -> None:
     last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
 
 
+def stored(folder: Path, table: str, batch: int | str = "") -> list[Path]:
+    return list(folder.glob(f"{table}/v*{batch}-*/**/part-*"))
+
+
+@contextmanager
+def unreadable(files: list[Path]) -> Iterator[None]:
+    """Proves that a job does without some files. Their garbage is made up for the test."""
+    contents = {file: file.read_bytes() for file in files}
+    assert contents
+    for file, data in contents.items():
+        file.write_bytes(bytes(len(data)))
+    yield
+    for file, data in contents.items():
+        file.write_bytes(data)
+
+
 @pytest.fixture
 def deliver(spark, tmp_path):
     """Delivers a batch, and runs a new job object on the same folder until it has caught up."""
     n_sent = 0
 
-    def run(make_job, lines, crash=False):
+    def run(make_job, lines, crash=False, returns_result=True):
         nonlocal n_sent
         inbox = str(tmp_path / "inbox")
         docs_of(spark, lines, n_sent).coalesce(1).write.mode("append").parquet(inbox)
@@ -39,7 +59,7 @@ def deliver(spark, tmp_path):
         if crash:
             forget_last_commit(tmp_path)
             job.catch_up()
-        return job.result()
+        return job.result() if returns_result else None
 
     return run
 
@@ -132,30 +152,65 @@ def test_mature_trees_are_recounted_from_the_batch_until_a_fork_tips(spark, deli
     check([*usual, on(1, "young", None)])
     check([*usual, "get", "get u1 rare", on(1, "still young", None)], crash=True)
 
-    # The stored lines are not read while the shape holds. The garbage is made up for the test.
-    stored = {file: file.read_bytes() for file in tmp_path.glob("lines/v*/*/part-*")}
-    assert stored
-    for file, data in stored.items():
-        file.write_bytes(bytes(len(data)))
-    check(usual)
-    for file, data in stored.items():
-        file.write_bytes(data)
+    with unreadable(stored(tmp_path, "lines")):
+        check(usual)
     check(["get u1 rare"] * 30)
 
 
-def test_a_small_late_batch_reads_about_as_much_as_a_small_early_one(spark, tmp_path):
+def test_only_the_tree_that_tips_reads_its_history(spark, deliver, tmp_path):
+    job = partial(TreeRefresh, learner=PER_APP, mature_lines=20)
+    mature, young = [f"big-{n}" for n in range(15)], [None, "", *(f"small-{n}" for n in range(15))]
+    early = [on(1, f"get u{n}", app) for app in mature for n in range(40)]
+    early += [on(1, f"{app} only", app) for app in young]
+    deliver(job, early)
+
+    # A batch over all trees tips one mature tree and brings one young tree of age.
+    late = [on(2, "get u0", app) for app in mature + young] + [on(2, "put", "big-3")] * 9
+    late += [on(2, f"get u{n}", None) for n in range(18)]
+    files = stored(tmp_path, "lines")
+    history = {file: set(pq.read_table(file)["app"].to_pylist()) for file in files}
+    assert set().union(*history.values()) == set(mature)
+    with unreadable([file for file, apps in history.items() if apps != {"big-3"}]):
+        assert rows(deliver(job, late)) == rows(PER_APP.nodes(docs_of(spark, early + late)))
+
+    last = [on(3, "None only", None)] * 30
+    assert rows(deliver(job, last)) == rows(PER_APP.nodes(docs_of(spark, early + late + last)))
+
+
+def test_a_small_late_batch_reads_about_as_much_as_a_small_early_one(spark, deliver):
     def bytes_read() -> int:
         file_systems = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
         return sum(statistics.getBytesRead() for statistics in file_systems)
 
-    job, costs = TreeRefresh(docs_of(spark, []), str(tmp_path), PER_APP), []
-    for batch_id in range(10):
-        app, n_lines = ("small", 5) if batch_id in (1, 9) else (f"big-{batch_id}", 5000)
-        lines = [{"app": app, "message": f"got {uuid.UUID(int=n**9)}"} for n in range(n_lines)]
+    job, costs = partial(TreeRefresh, learner=PER_APP, mature_lines=200), []
+    for n_lines in (400, 2, 4000, 2):
+        ids = (uuid.uuid5(uuid.NAMESPACE_OID, str(n)) for n in itertools.count())
+        lines = [on(1, f"got {next(ids)}", f"app-{n % 40}") for n in range(40 * n_lines)]
         before = bytes_read()
-        job.process(docs_of(spark, lines).select("app", "log_id", "message"), batch_id)
+        deliver(job, lines)
         costs.append(bytes_read() - before)
-    assert costs[9] < 2 * costs[1] < sum(costs[2:9])
+    assert costs[3] < 1.5 * costs[1] < costs[2] / 5
+
+
+def test_a_lone_tree_is_kept_current(spark, deliver):
+    job, lines = partial(TreeRefresh, learner=TreeLearner(), mature_lines=3), ["a b", "a c"]
+    for n_batches in (1, 2, 3):
+        found = deliver(job, lines)
+    assert rows(found) == rows(TreeLearner().nodes(docs_of(spark, lines * n_batches)))
+
+
+def test_bursts_of_many_pods_come_from_state_and_only_changes_are_stored(
+    deliver, monitor, tmp_path
+):
+    def in_all_pods(*minutes: int) -> list[dict]:
+        return [at(minute) | {"pod_uid": f"p{n}"} for n in range(60) for minute in minutes]
+
+    deliver(monitor(MismatchBursts), in_all_pods(*range(0, 1000, 10)))
+    with unreadable(stored(tmp_path, "changes")):
+        deliver(monitor(MismatchBursts), in_all_pods(505), returns_result=False)
+    assert sum(len(pq.read_table(file)) for file in stored(tmp_path, "changes", batch=1)) == 2 * 60
+    bursts = deliver(monitor(MismatchBursts), ["ok"])
+    assert rows(bursts, "first_ts", "n_lines") == [(START + timedelta(minutes=500), 3)] * 60
 
 
 def test_days_are_judged_by_the_latest_earlier_tree(deliver, tmp_path):
@@ -175,8 +230,8 @@ def test_days_are_judged_by_the_latest_earlier_tree(deliver, tmp_path):
         (march(4), march(3), 2, 1),
         (march(5), march(4), 2, 1),
     ]
-    model_folders = {folder.name for folder in tmp_path.glob("models/v*/model_day=*")}
-    assert model_folders == {f"model_day={march(day)}" for day in (1, 2, 3, 4)}
+    model_folders = {folder.name for folder in tmp_path.glob("models/*")}
+    assert model_folders == {str(march(day)) for day in (1, 2, 3, 4)}
 
 
 def test_an_older_export_that_comes_later_changes_nothing(spark, tmp_path):
@@ -194,3 +249,16 @@ def test_an_older_export_that_comes_later_changes_nothing(spark, tmp_path):
     job = catch_up()
     assert rows(job.result(), "log_id", "message") == [(1, "new"), (2, "new")]
     assert rows(job.quarantine(), "file_name", "verdict") == [("b", "no_id")]
+
+
+def test_an_export_over_many_ids_reads_no_stored_document(spark, tmp_path):
+    ids = [number << 16 for number in range(2000)]
+    write_exports(tmp_path / "inbox" / "a", *((log_id, 2, "kept") for log_id in ids))
+    job = ExportIngest(ExportSource(str(tmp_path / "inbox")).lines(spark, True), str(tmp_path))
+    job.catch_up()
+
+    write_exports(tmp_path / "inbox" / "b", *((log_id, 1, "stale") for log_id in ids[::21]))
+    with unreadable(stored(tmp_path, "changes")):
+        job.catch_up()
+    assert rows(job.changes.read(1), "log_id", "message") == [(n, "kept") for n in ids[::21]]
+    assert rows(job.result(), "log_id", "message") == [(n, "kept") for n in ids]
