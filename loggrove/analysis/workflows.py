@@ -88,7 +88,9 @@ def unseen_sequences(parsed: DataFrame, since: datetime) -> DataFrame:
     return lookup_join(triples.where(~is_known), experienced, ["app"], "left_semi")
 
 
-def unmatched_in_context(parsed: DataFrame, n_lines: int = 3) -> DataFrame:
+def unmatched_in_context(
+    parsed: DataFrame, n_lines: int = 3, docs: DataFrame | None = None
+) -> DataFrame:
     """Each unmatched line with the messages that its pod wrote just before and after it."""
 
     def messages(side: str, distances: range) -> Column:
@@ -96,7 +98,7 @@ def unmatched_in_context(parsed: DataFrame, n_lines: int = 3) -> DataFrame:
         return F.array_compact(nearby).alias(f"lines_{side}")
 
     return (
-        pod_logs(parsed.select("pod_uid", *LINE_ORDER, "message", "is_matched"))
+        pod_logs(parsed.select("pod_uid", *LINE_ORDER, "message", "is_matched"), docs)
         .with_neighbours(["message"], before=n_lines, after=n_lines)
         .rows()
         .where(~F.col("is_matched"))
@@ -175,10 +177,15 @@ def cooccurrence_rules(
     )
 
 
-def pod_logs(lines: DataFrame) -> Sequences:
-    """Each pod's lines in the order it wrote them. A line without a pod or time stands alone."""
+def pod_logs(lines: DataFrame, docs: DataFrame | None = None) -> Sequences:
+    """Each pod's lines in the order it wrote them. A line without a pod or time stands alone.
+
+    The ``docs`` that the lines come from are a cheaper way to measure the pods.
+    """
     apart = F.when(~has_place(), F.col("log_id"))
-    return Sequences.of(lines.withColumn("_apart", apart), ["pod_uid", "_apart"], LINE_ORDER)
+    source = None if docs is None else docs.withColumn("_apart", apart)
+    lines = lines.withColumn("_apart", apart)
+    return Sequences.of(lines, ["pod_uid", "_apart"], LINE_ORDER, source)
 
 
 def drop_resent_copies(docs: DataFrame) -> DataFrame:
@@ -201,7 +208,7 @@ def assemble_events(docs: DataFrame, max_gap_micros: int = MICROS_PER_SECOND) ->
     is_continuation = continues("message", "ts", "before_1.ts")
     is_continued = continues("after_1.message", "after_1.ts", "ts")
     lines = materialize(
-        pod_logs(drop_resent_copies(with_messages(docs)))
+        pod_logs(drop_resent_copies(with_messages(docs)), docs)
         .with_neighbours(["ts", "message"], before=1, after=1)
         .rows()
         .withColumns({"is_first": ~is_continuation, "is_alone": ~is_continuation & ~is_continued})
@@ -248,7 +255,7 @@ def mismatch_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unmatched line with the three lines that its pod wrote before and after."""
     docs = with_origin(spark.read.schema(LOG_DOCS).parquet(f"{data_dir}/log_docs.parquet"))
     lines = parse_lines(docs, PER_APP, ["pod_uid", *LINE_ORDER, "message"])
-    return unmatched_in_context(lines)
+    return unmatched_in_context(lines, docs=docs)
 
 
 def request_traces(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,9 +23,9 @@ from loggrove.dataset import LOG_DOCS, PER_APP
 from loggrove.functions import paths
 from loggrove.functions.tokens import character_class
 from loggrove.operators.learning import TreeLearner
-from loggrove.operators.parsing import parse_lines
-from loggrove.relational.joins import lookup_join
-from loggrove.session import scratch_folder
+from loggrove.operators.matching import MATCHED, match_lines
+from loggrove.relational.joins import join_on, lookup_join
+from loggrove.session import materialize, scratch_folder
 from loggrove.sources.documents import with_origin
 
 
@@ -52,11 +52,11 @@ def write_archive(docs: DataFrame, learner: TreeLearner, folder: str) -> None:
     starts_empty = F.col("text").rlike(rf"\A{deleted}*+{tokenizer.delimiter_class}")
     words = F.regexp_extract_all("text", F.lit(written_word), 0)
     values = F.zip_with("steps", "words", lambda step, word: F.when(step == paths.VARIABLE, word))
-    is_matched = F.col("is_matched")
-    staging = scratch_folder(spark, "archive-lines")
-    (
-        parse_lines(docs, learner, ["log_id", "message"])
-        .withColumn("template", F.when(is_matched, F.col("template")))
+    is_matched = F.col("status") == MATCHED
+    nodes = materialize(learner.nodes(docs))
+    encoded = (
+        match_lines(docs, nodes, learner, ["log_id", "message"])
+        .withColumn("template", F.when(is_matched, F.col("path")))
         .withColumn("text", F.when(is_matched, F.col("message")))
         .withColumn("starts_empty", starts_empty)
         .withColumn("steps", _word_steps(paths.segments(F.col("template"))))
@@ -64,7 +64,6 @@ def write_archive(docs: DataFrame, learner: TreeLearner, folder: str) -> None:
         .select(
             "log_id",
             *learner.by,
-            "template",
             F.when(is_matched, F.xxhash64("template")).alias("template_id"),
             "starts_empty",
             F.split("text", F.lit(written_word), F.size("steps") + 1).alias("gaps"),
@@ -72,15 +71,16 @@ def write_archive(docs: DataFrame, learner: TreeLearner, folder: str) -> None:
             F.zip_with("steps", "words", insertions).alias("insertions"),
             F.when(~is_matched, F.col("message")).alias("raw"),
         )
-        .write.parquet(staging)
     )
-
-    encoded = spark.read.parquet(staging)
     missing = docs.where(F.col("message").isNull()).select("log_id", *learner.by)
-    lines = encoded.drop("template").unionByName(missing, allowMissingColumns=True)
+    lines = encoded.unionByName(missing, allowMissingColumns=True)
     lines.write.parquet(f"{folder}/lines", compression="zstd")
-    templates = encoded.select(*learner.by, "template_id", "template").dropna(subset="template")
-    templates.distinct().write.parquet(f"{folder}/templates", compression="zstd")
+
+    key = [*learner.by, "template_id"]
+    used = spark.read.parquet(f"{folder}/lines").select(*key).distinct()
+    templates = nodes.select(*learner.by, F.xxhash64("path"), "path").toDF(*key, "template")
+    templates = join_on(templates, used, key, "left_semi")
+    templates.write.parquet(f"{folder}/templates", compression="zstd")
 
 
 def read_archive(spark: SparkSession, folder: str, by: Sequence[str]) -> DataFrame:

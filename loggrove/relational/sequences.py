@@ -32,11 +32,29 @@ class Sequences:
     chunked: DataFrame | None
 
     @classmethod
-    def of(cls, rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> Sequences:
-        """Measure the sequences in ``rows`` and cut the long ones."""
+    def of(
+        cls,
+        rows: DataFrame,
+        by: Sequence[str],
+        order: Sequence[str],
+        source: DataFrame | None = None,
+    ) -> Sequences:
+        """Measure the sequences in ``rows`` and cut the long ones.
+
+        Rows are stored for that. A stored ``source`` that has at least their keys spares the copy,
+        if a scan of just those keys shows that no sequence is long.
+        """
         limit = SEQUENCE_ROWS.of(rows.sparkSession)
-        rows = materialize(rows.withColumn(_KEY, key_hash(by)))
-        long = rows.groupBy(_KEY).agg(F.count("*").alias("_length")).where(F.col("_length") > limit)
+
+        def long_keys(keyed: DataFrame) -> DataFrame:
+            lengths = keyed.groupBy(key_hash(by).alias(_KEY)).agg(F.count("*").alias("_length"))
+            return lengths.where(F.col("_length") > limit)
+
+        rows = rows.withColumn(_KEY, key_hash(by))
+        if source is not None and long_keys(source).isEmpty():
+            return cls([_KEY, *by], order, rows, None)
+        rows = materialize(rows)
+        long = long_keys(rows)
         n_rows = long.agg(F.sum("_length")).first()[0]
         if not n_rows:
             return cls([_KEY, *by], order, rows, None)

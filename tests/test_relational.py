@@ -11,12 +11,17 @@ from loggrove.relational.components import connected_components
 from loggrove.relational.joins import lookup_join, salted_join
 from loggrove.relational.sequences import Sequences, sample_per_group, top_per_group
 from loggrove.relational.similarity import similar_pairs, similarity_groups
-from loggrove.session import SEQUENCE_ROWS, session_conf
+from loggrove.session import SEQUENCE_ROWS, checkpoint_root, session_conf
+from loggrove.sources.tables import find_paths
 from tests.helpers import frame, plan_of, rows
 
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
+def stored_folders(spark) -> set[str]:
+    return set(find_paths(spark, f"{checkpoint_root(spark)}/*"))
+
+
 def skewed(spark, n_rows: int):
     """Half of the rows have a null key; the other keys have ten rows each."""
     return spark.range(n_rows).selectExpr("id", "if(id % 2 = 0, NULL, id DIV 20) AS key")
@@ -102,9 +107,20 @@ def test_samples_are_even_complete_and_repeatable(spark):
     assert rows(again, "id", "key", "group_size") == drawn != rows(other, "id", "key", "group_size")
 
 
+@pytest.mark.parametrize(("limit", "is_copied"), [(100, False), (99, True)])
+def test_rows_are_copied_only_if_their_source_has_a_long_sequence(spark, limit, is_copied):
+    source, earlier = skewed(spark, 200), stored_folders(spark)
+    with session_conf(spark, {SEQUENCE_ROWS.key: limit}):
+        numbered = Sequences.of(source, ["key"], ["id"], source).with_running_sum("n", F.lit(1))
+    assert rows(numbered.rows().where("key IS NULL"), "n") == [(n,) for n in range(1, 101)]
+    assert bool(stored_folders(spark) - earlier) == is_copied
+
+
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     edges = [(n, n + 1) for n in range(150)] + [(200, n) for n in range(201, 230)] + [(7, 7)]
+    earlier = stored_folders(spark)
     found = connected_components(frame(spark, edges, "a int, b int"))
+    assert len(stored_folders(spark) - earlier) == 2
     assert groups_of(rows(found)) == closure(itertools.chain(*edges), edges)
 
 
