@@ -522,3 +522,75 @@ FROM (SELECT app, template, slot_no, slot_value, count(*) AS n_lines FROM slots
 WINDOW slot AS (PARTITION BY app, template, slot_no)
 QUALIFY value_rank <= 5
 """
+
+DISCOVER_SESSIONS = f"""{PARSED},
+uses AS MATERIALIZED (
+  SELECT app, template, slot_no, (pod_uid, slot_value) AS value, log_id,
+         count(DISTINCT value) OVER slot AS n_distinct
+  FROM slots WHERE app IS NOT NULL AND pod_uid IS NOT NULL
+  WINDOW slot AS (PARTITION BY app, template, slot_no)
+  QUALIFY n_distinct >= 10 AND 5 * n_distinct >= 4 * count(*) OVER slot
+),
+joined AS MATERIALIZED (
+  SELECT a.log_id, b.log_id AS other
+  FROM uses a JOIN uses b ON a.app = b.app AND a.value = b.value AND a.template <> b.template
+  QUALIFY least(a.n_distinct, b.n_distinct) < 2 * count(DISTINCT a.value)
+    OVER (PARTITION BY a.app, a.template, a.slot_no, b.template, b.slot_no)
+),
+reached(log_id, origin) AS (
+  SELECT log_id, log_id FROM joined
+  UNION
+  SELECT other, origin FROM reached JOIN joined USING (log_id) WHERE origin < other
+),
+sessions AS MATERIALIZED (
+  SELECT session_id, app, pod_uid, count(*) AS n_lines,
+         list_sort(list(DISTINCT template)) AS templates
+  FROM (SELECT log_id, min(origin) AS session_id FROM reached GROUP BY 1) JOIN parsed USING (log_id)
+  GROUP BY ALL
+),
+kinds AS (SELECT app, templates, count(*) AS n_alike FROM sessions GROUP BY ALL)
+SELECT sessions.*, own.n_alike,
+       sum(other.n_alike) - own.n_alike >= 10 * own.n_alike AS is_incomplete
+FROM sessions JOIN kinds own USING (app, templates)
+JOIN kinds other ON other.app = own.app AND list_has_all(other.templates, own.templates)
+GROUP BY session_id, sessions.app, pod_uid, n_lines, sessions.templates, own.n_alike
+"""
+
+APP_DEPENDENCY_MAP = f"""
+WITH RECURSIVE lines AS MATERIALIZED (
+  FROM (SELECT *, kubernetes.labels.app AS app, unnest({tokens()}) AS request FROM incident_docs)
+  WHERE app IS NOT NULL AND ts IS NOT NULL AND regexp_full_match(request, 'req-[0-9a-f]{{12}}')
+),
+failures AS (SELECT DISTINCT request, app FROM lines WHERE log_stream = 'stderr'),
+firsts AS (
+  FROM lines ANTI JOIN failures USING (request)
+  QUALIFY row_number() OVER (PARTITION BY request, app ORDER BY ts, log_id) = 1
+),
+steps AS MATERIALIZED (
+  SELECT app, depends_on, count(*) AS n
+  FROM (SELECT app, lead(app) OVER (PARTITION BY request ORDER BY ts, log_id) AS depends_on
+        FROM firsts)
+  WHERE depends_on IS NOT NULL GROUP BY ALL
+),
+calls AS MATERIALIZED (
+  SELECT there.* FROM steps there
+  LEFT JOIN steps back ON back.app = there.depends_on AND back.depends_on = there.app
+  WHERE there.n > coalesce(back.n, 0)
+),
+rings AS (
+  SELECT app, list(depends_on) AS ring, [app] AS inside, 1 AS n_hops FROM calls GROUP BY app
+  UNION ALL
+  SELECT last.app, list(DISTINCT depends_on), seen, n_hops + 1
+  FROM (SELECT app, unnest(ring) AS via, inside || ring AS seen, n_hops FROM rings) last
+  JOIN calls ON calls.app = via AND NOT list_contains(seen, depends_on)
+  GROUP BY last.app, seen, n_hops
+),
+together AS (
+  SELECT a.app, b.app AS depends_on, count(*) AS n
+  FROM failures a JOIN failures b USING (request) GROUP BY ALL
+)
+SELECT app, depends_on, n_hops, coalesce(steps.n, 0) AS n_direct,
+       coalesce(together.n, 0) AS n_failed_together
+FROM (SELECT app, unnest(ring) AS depends_on, n_hops FROM rings)
+LEFT JOIN steps USING (app, depends_on) LEFT JOIN together USING (app, depends_on)
+"""

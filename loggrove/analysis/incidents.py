@@ -1,17 +1,19 @@
 """Finding bursts of errors that spread over several apps, and who most likely started them.
 
 In a large cluster something is always failing, so time alone links nothing. Bursts are found per
-pod, and two of them belong together only if, in the same period, they share evidence: a failing
+pod, and two of them belong together only if, at about one time, they share evidence: a failing
 request, or the machine that they run on. An incident is a connected group of such bursts.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loggrove.analysis.workflows import REQUEST_ID
-from loggrove.dataset import LOG_DOCS, PER_APP, PODS
+from loggrove.dataset import INCIDENT_REVIEWS, LOG_DOCS, PER_APP, PODS
 from loggrove.functions.times import MICROS_PER_MINUTE, micros_between, period_number
 from loggrove.functions.tokens import ERROR_WORDS
 from loggrove.operators.parsing import parse_lines, template_or_unparsed
@@ -21,21 +23,39 @@ from loggrove.relational.sequences import Sequences
 from loggrove.session import materialize, materialize_as_table
 from loggrove.sources.documents import with_origin
 
+_PERIOD_MICROS = 10 * MICROS_PER_MINUTE
 _HALVINGS_PER_INCIDENT = 20
 
 
+class Incidents(NamedTuple):
+    """What ``find_incidents`` found.
+
+    Attributes:
+        suspects: The ranked pods and templates of each ``incident_id``.
+        periods: The ``incident_id`` of each ``pod_uid`` and ``period`` whose burst is linked.
+    """
+
+    suspects: DataFrame
+    periods: DataFrame
+
+
 def looks_like_error() -> Column:
     """Whether a document went to standard error or uses one of the usual words for trouble."""
     return F.col("log_stream").eqNullSafe("stderr") | F.col("message").rlike(ERROR_WORDS)
 
 
-def root_causes(
+def root_causes(parsed: DataFrame, pods: DataFrame, **settings: int) -> DataFrame:
+    """The ranked suspects of ``find_incidents``."""
+    return find_incidents(parsed, pods, **settings).suspects
+
+
+def find_incidents(
     parsed: DataFrame,
     pods: DataFrame,
-    period_micros: int = 10 * MICROS_PER_MINUTE,
+    period_micros: int = _PERIOD_MICROS,
     min_errors: int = 4,
     min_apps: int = 2,
-) -> DataFrame:
+) -> Incidents:
     """Rank all suspects, each a pod and template, of every incident.
 
     A pod is troubled in a period where it has far more errors than it usually has, and a burst is
@@ -76,9 +96,11 @@ def root_causes(
 
     # Each burst is linked to the first that showed the same clue, so links never multiply.
     clues = F.array_compact(F.array_append("requests", F.concat(F.lit("node "), "node_name")))
+    # A request can cross the border of a period, so it also counts for the next one.
+    is_request = ~F.col("clue").startswith("node ")
     sightings = errors.select(
         F.explode(clues).alias("clue"), "period", "burst", "first_ts", "template"
-    )
+    ).withColumn("period", F.explode(F.sequence(period, period + is_request.cast("int"))))
     evidence = materialize(
         sightings.groupBy("clue", "period")
         .agg(
@@ -91,7 +113,7 @@ def root_causes(
     incident_of = connected_components(links.toDF("a", "b").distinct()).toDF("burst", "incident")
 
     first_failures = (
-        evidence.where(~F.col("clue").startswith("node "))
+        evidence.where(is_request)
         .groupBy("clue")
         .agg(F.min("first").alias("first"), F.bool_or("is_shared").alias("has_spread"))
         .where(F.col("has_spread"))
@@ -134,7 +156,7 @@ def root_causes(
         .withColumn("pod_order", -F.sum("score").over(Window.partitionBy("incident", "pod_uid")))
         .withColumn("order", -F.col("score"))
     )
-    return (
+    ranked = (
         Sequences.of(scored, ["incident"], ["pod_order", "pod_uid", "order", "template"])
         .with_running_sum("suspect_rank", F.lit(1))
         .rows()
@@ -153,6 +175,50 @@ def root_causes(
             "score",
         )
     )
+    periods = errors.select("pod_uid", "period", "burst").distinct().join(incident_of, "burst")
+    return Incidents(ranked, periods.drop("burst").withColumnRenamed("incident", "incident_id"))
+
+
+def judge_incidents(
+    docs: DataFrame, found: Incidents, blamed: DataFrame, period_micros: int = _PERIOD_MICROS
+) -> DataFrame:
+    """Hold incidents against the lines, by ``log_id``, that people have ``blamed`` for faults.
+
+    There is a row for each document on standard error with a message, time, app and pod. Where an
+    incident has such lines in two apps, they get their smallest ``log_id`` as ``incident_id``, and
+    as ``top_pod`` the best ranked of their pods. ``hit_rate``, the same in all rows, is the share
+    of the blamed rows that are of their ``top_pod``; it is null if none is blamed.
+    """
+    is_error = F.col("log_stream") == "stderr"
+    errors = docs.where(is_error).dropna(subset=["message", "ts", "app", "pod_uid"])
+    period = period_number(F.col("ts"), period_micros).alias("period")
+    lines = errors.select("log_id", "pod_uid", "app", period)
+    lines = materialize_as_table(lookup_join(lines, found.periods, ["pod_uid", "period"], "left"))
+
+    member = ["incident_id", "pod_uid"]
+    ranks = found.suspects.groupBy(*member).agg(F.min("suspect_rank").alias("rank"))
+    verdicts = (
+        lines.groupBy(*member, "app")
+        .agg(F.min("log_id").alias("first_id"))
+        .join(ranks, member)
+        .groupBy("incident_id")
+        .agg(
+            F.min("first_id").alias("first_id"),
+            F.min_by("pod_uid", "rank").alias("top_pod"),
+            (F.min("app") < F.max("app")).alias("has_spread"),
+        )
+        .where(F.col("has_spread"))
+    )
+    marks = blamed.select("log_id", F.lit(True).alias("is_blamed")).distinct()
+    judged = materialize_as_table(
+        lookup_join(lines, verdicts, ["incident_id"], "left")
+        .join(marks, "log_id", "left")
+        .select("log_id", "pod_uid", F.col("first_id").alias("incident_id"), "top_pod", "is_blamed")
+        .fillna(False, "is_blamed")
+    )
+    is_hit = F.col("top_pod").eqNullSafe(F.col("pod_uid")).cast("int")
+    hit_rate = judged.where(F.col("is_blamed")).agg(F.avg(is_hit)).first()[0]
+    return judged.withColumn("hit_rate", F.lit(hit_rate).cast("double"))
 
 
 def incident_root_causes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,10 +231,21 @@ def incident_root_causes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cascade_root_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likely origins of the faults that spread through the cluster of ``incident_docs``."""
-    docs = with_origin(spark.read.parquet(f"{data_dir}/incident_docs.parquet"))
+    docs = with_origin(spark.read.schema(LOG_DOCS).parquet(f"{data_dir}/incident_docs.parquet"))
+    return _incidents_without_inventory(docs).suspects
+
+
+def root_cause_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each error line's incident and likely origin, and how often that is the pod people blamed."""
+    docs = with_origin(spark.read.schema(LOG_DOCS).parquet(f"{data_dir}/incident_docs.parquet"))
+    blamed = spark.read.schema(INCIDENT_REVIEWS).parquet(f"{data_dir}/incident_reviews.parquet")
+    return judge_incidents(docs, _incidents_without_inventory(docs), blamed)
+
+
+def _incidents_without_inventory(docs: DataFrame) -> Incidents:
     pods = docs.groupBy("pod_uid").agg(
         F.max("kubernetes.node.name").alias("node_name"),
         F.lit(None).cast("string").alias("image_tag"),
     )
     lines = parse_lines(docs, PER_APP, ["pod_uid", "ts", "log_stream", "message"])
-    return root_causes(lines, pods)
+    return find_incidents(lines, pods)

@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from loggrove.analysis import (
     comparison,
     decisions,
+    dependencies,
     evaluation,
     incidents,
     inventory,
     mismatches,
+    sessions,
     templates,
     variables,
     workflows,
@@ -34,7 +36,7 @@ from loggrove.streaming import ingest, monitors, relearning
 _MODULES = (
     *(inventory, exports, trees, stored_trees, requests, resumable, merging, report, archive),
     *(decisions, templates, variables, mismatches, workflows, comparison, incidents, evaluation),
-    *(classifiers, unsupervised, ingest, monitors, relearning),
+    *(sessions, dependencies, classifiers, unsupervised, ingest, monitors, relearning),
 )
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {

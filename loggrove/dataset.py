@@ -23,6 +23,7 @@ TREE_SETTINGS = (
     "setting_id bigint, theta1 double, theta2 double, theta3 double, theta4 double,"
     " theta5 double, max_levels int"
 )
+INCIDENT_REVIEWS = "log_id bigint, reviewed_at timestamp_ntz"
 SCHEMAS = {
     "log_docs": LOG_DOCS,
     "log_exports": LOG_EXPORTS,
@@ -31,6 +32,8 @@ SCHEMAS = {
     "pod_labels": POD_LABELS,
     "tree_requests": TREE_REQUESTS,
     "tree_settings": TREE_SETTINGS,
+    "incident_docs": LOG_DOCS,
+    "incident_reviews": INCIDENT_REVIEWS,
 }
 
 WATCHED_POD = "7c1e5a90-3b6d-4f28-a4c7-0d92e8b1f635"

@@ -5,17 +5,23 @@ from __future__ import annotations
 import itertools
 import os
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import timedelta
 
 from pyspark.sql import functions as F
 
-from loggrove.analysis.incidents import cascade_root_causes, root_causes
+from loggrove.analysis.incidents import (
+    cascade_root_causes,
+    find_incidents,
+    judge_incidents,
+    root_cause_accuracy,
+    root_causes,
+)
 from loggrove.analysis.templates import spikes
 from loggrove.analysis.variables import numeric_outliers, type_profile
 from loggrove.analysis.workflows import cooccurrence_rules
 from loggrove.dataset import SCHEMAS
-from tests.helpers import START, frame, rows
+from tests.helpers import START, frame, rows, sql
 
 PARSED_SCHEMA = (
     "log_id bigint, app string, pod_uid string, ts timestamp_ntz, log_stream string,"
@@ -126,3 +132,37 @@ def test_the_top_suspect_is_mostly_the_pod_that_was_blamed(spark):
         for pod, ts in rows(blamed.select("kubernetes.pod.uid", "ts").dropna())
     ]
     assert sum(agrees) > 0.75 * len(agrees)
+
+
+def test_a_request_across_a_period_border_links_and_is_judged(spark):
+    cascade = errors("db", 9, 3, 1) + errors("api", 10, 2, 1)
+    unplaced = [cascade[0] | {"app": None}, cascade[0] | {"log_stream": "stdout"}]
+    docs = parsed_of(spark, cascade + errors("cron", 5000, 1) + unplaced)
+    found = find_incidents(docs, frame(spark, [], SCHEMAS["pods"]))
+    blamed = frame(spark, [(1,), (1,), (2,), (3,), (5,), (6,), (99,)], "log_id bigint")
+    assert rows(judge_incidents(docs, found, blamed)) == [
+        *((n, "db-0" if n < 3 else "api-0", 0, "db-0", 0 < n < 4, 0.5) for n in range(5)),
+        (5, "cron-0", None, None, True, 0.5),
+    ]
+    assert set(rows(judge_incidents(docs, found, blamed.limit(0)), "hit_rate")) == {(None,)}
+
+
+def test_the_accuracy_report_covers_every_error_line(spark, data_dir):
+    statement = """
+        SELECT log_id, kubernetes.labels.app FROM incident_docs
+        WHERE log_stream = 'stderr' AND message NOT NULL AND ts NOT NULL
+          AND kubernetes.labels.app NOT NULL AND kubernetes.pod.uid NOT NULL"""
+    apps = dict(rows(sql(data_dir, statement)))
+    report, incidents = sorted(root_cause_accuracy(spark, data_dir).collect()), defaultdict(list)
+    for row in report:
+        incidents[row.incident_id, row.top_pod].append(row)
+    assert [row.log_id for row in report] == list(apps)
+
+    incidents.pop((None, None))
+    for (incident_id, top_pod), members in incidents.items():
+        assert incident_id == members[0].log_id and top_pod in {row.pod_uid for row in members}
+        assert len({apps[row.log_id] for row in members}) >= 2
+    blamed = [row for row in report if row.is_blamed]
+    hit_rate = sum(row.top_pod == row.pod_uid for row in blamed) / len(blamed)
+    assert {row.hit_rate for row in report} == {hit_rate} and hit_rate >= 0.75
+    assert 2 * len({row.incident_id for row in blamed} - {None}) >= len(incidents)
