@@ -3,10 +3,10 @@
 1. Centres fitted on a sample sort the vectors into cells. They only decide which vectors lie
    together, and no link depends on them.
 2. One shuffle cuts that order into even ranges, through any cell or flood of copies. Each task
-   quantises its range once, and stores it on shared storage as a *panel* of ``vector_blocks``.
-3. A task takes two panels. It skips the pairs of blocks, or *tiles*, that their centres and radii
-   rule out, multiplies the codes of the others, and recomputes in double precision only the pairs
-   that might reach the threshold. It returns one row per linked vector, never the pairs.
+   quantises its range once, and stores it on shared storage as a file of ``vector_blocks``.
+3. A task takes two *panels* of such files. It skips the pairs of blocks, or *tiles*, that their
+   centres and radii rule out, multiplies the codes of the others, and recomputes in double
+   precision only the pairs that might reach the threshold. It returns one row per linked vector.
 
 Shuffle and storage grow in proportion to the vectors. The products do too where the vectors form
 distinct clusters. Where they are spread evenly, no tile is skipped and the work is quadratic.
@@ -17,6 +17,7 @@ from __future__ import annotations
 import itertools
 import math
 from collections.abc import Iterator
+from contextlib import closing
 
 import numpy as np
 import pyarrow as pa
@@ -65,8 +66,8 @@ def embedding_duplicates(
         greatest = vectors.groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
         vectors = materialize_as_table(greatest)
 
-    folder = scratch_folder(embeddings.sparkSession, "panels")
-    stored = store_panels(vectors, folder, block_rows, sample_values)
+    folder = scratch_folder(embeddings.sparkSession, "vector-blocks")
+    stored = store_blocks(vectors, folder, block_rows, sample_values)
     links = materialize_as_table(link_panels(stored, folder, threshold))
     degrees = links.groupBy("original").agg(F.sum("n_links").alias("n_links"))
     components = connected_components(links.select("original", "root").toDF("a", "b"))
@@ -92,8 +93,8 @@ def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return embedding_duplicates(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
 
 
-def store_panels(vectors: DataFrame, folder: str, block_rows: int, sample_values: int) -> DataFrame:
-    """Write the usable vectors as panels, and say for each ``vec_id`` in which ``panel`` it is.
+def store_blocks(vectors: DataFrame, folder: str, block_rows: int, sample_values: int) -> DataFrame:
+    """Write the usable vectors as blocks, and give each ``vec_id``'s ``file`` and ``n_values``.
 
     Equal vectors that meet in a batch are stored once, under the smallest id, their ``original``,
     with their number ``n_copies``.
@@ -121,17 +122,16 @@ def store_panels(vectors: DataFrame, folder: str, block_rows: int, sample_values
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if first := next(batches, None):
-            name = f"panel{first['vec_id'][0]}"
-            yield from _write_panel(itertools.chain([first], batches), folder, name, block_rows)
+            name = f"from{first['vec_id'][0]}"
+            yield from _write_file(itertools.chain([first], batches), folder, name, block_rows)
 
-    # There are enough panels for their pairs to keep the cluster busy.
-    n_busy = math.isqrt(4 * vectors.sparkSession.sparkContext.defaultParallelism)
+    n_cores = vectors.sparkSession.sparkContext.defaultParallelism
     order = [F.size("embedding"), "place", F.xxhash64("embedding"), "vec_id"]
     return materialize_as_table(
         usable.withColumn("place", place("embedding"))
-        .repartitionByRange(max(math.ceil(n_values / _PANEL_VALUES), n_busy), *order)
+        .repartitionByRange(max(math.ceil(n_values / _PANEL_VALUES), n_cores), *order)
         .sortWithinPartitions(*order)
-        .mapInArrow(write, "vec_id long, original long, n_copies long, panel string")
+        .mapInArrow(write, "vec_id long, original long, n_copies long, file string, n_values int")
     )
 
 
@@ -157,18 +157,22 @@ def link_panels(stored: DataFrame, folder: str, threshold: float) -> DataFrame:
 
     Tasks are told only which panels to read, so no vector is shuffled for a comparison.
     """
-    # The driver sees one name for each task that wrote a panel.
-    names = sorted(row.panel for row in stored.select("panel").distinct().collect())
+    # The driver sees one row for each task that wrote a file.
+    sizes = dict(stored.groupBy("file").agg(F.sum("n_values")).collect())
+    # Panels are as large as memory allows, unless their pairs would leave the cluster idle.
+    n_busy = math.isqrt(4 * stored.sparkSession.sparkContext.defaultParallelism)
+    n_panels = min(max(math.ceil(sum(sizes.values()) / _PANEL_VALUES), n_busy), len(sizes))
+    names = sorted(sizes)
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number in (number for batch in batches for number in batch["id"].to_pylist()):
             high = (math.isqrt(8 * number + 1) - 1) // 2
             low = number - high * (high + 1) // 2
-            panels = {index: Panel(folder, names[index]) for index in {low, high}}
-            with panels[low].file, panels[high].file:
-                yield link_pair(panels[low], panels[high], threshold)
+            panels = {index: Panel(folder, names[index::n_panels]) for index in {low, high}}
+            with closing(panels[low]) as left, closing(panels[high]) as right:
+                yield link_pair(left, right, threshold)
 
-    n_pairs = len(names) * (len(names) + 1) // 2
+    n_pairs = n_panels * (n_panels + 1) // 2
     pairs = stored.sparkSession.range(n_pairs, numPartitions=max(n_pairs, 1))
     return pairs.mapInArrow(link, "original long, n_links long, root long")
 
@@ -188,7 +192,7 @@ def link_pair(left: Panel, right: Panel, threshold: float) -> pa.RecordBatch:
         is_linked = is_possible & (cosines >= threshold)
 
         ours, theirs = ours[rows], theirs[columns]
-        rows, columns = rows + block.first_row, columns + other.first_row + shift
+        rows, columns = rows + left.first_row(block), columns + right.first_row(other) + shift
         vec_ids[rows], vec_ids[columns] = ours["vec_id"], theirs["vec_id"]
         n_links[rows] += (is_linked * theirs["n_copies"]).sum(axis=1)
         n_links[columns] += (is_linked * ours["n_copies"][:, None]).sum(axis=0)
@@ -199,11 +203,11 @@ def link_pair(left: Panel, right: Panel, threshold: float) -> pa.RecordBatch:
     return pa.record_batch(columns, ["original", "n_links", "root"])
 
 
-def _write_panel(
+def _write_file(
     batches: Iterator[pa.RecordBatch], folder: str, name: str, block_rows: int
 ) -> Iterator[pa.RecordBatch]:
     """Cut sorted vectors into blocks that stay within a cell."""
-    blocks, n_rows = [], 0
+    blocks = []
     with atomic_file(folder, name) as stream:
         for cell in (cell for batch in batches for cell in _cells(batch)):
             vectors = cell["embedding"].flatten().to_numpy().reshape(len(cell), -1)
@@ -212,14 +216,14 @@ def _write_panel(
             originals = np.minimum.reduceat(cell["vec_id"].to_numpy(), firsts)
             for part in np.array_split(np.arange(len(firsts)), math.ceil(len(firsts) / block_rows)):
                 fields = {"vec_id": originals[part], "n_copies": n_copies[part]}
-                blocks.append(write_block(stream, n_rows, vectors[firsts[part]], **fields))
-                n_rows += len(part)
+                blocks.append(write_block(stream, name, vectors[firsts[part]], **fields))
             yield pa.record_batch(
                 {
                     "vec_id": cell["vec_id"],
                     "original": np.repeat(originals, n_copies),
                     "n_copies": np.repeat(n_copies, n_copies),
-                    "panel": pa.repeat(name, len(cell)),
+                    "file": pa.repeat(name, len(cell)),
+                    "n_values": cell["embedding"].value_lengths(),
                 }
             )
     write_directory(folder, name, blocks)

@@ -6,15 +6,15 @@ the triangle inequality two blocks whose centres are far enough apart hold no si
 Each unit vector is rounded to int8 codes, and the length of what the rounding lost is kept. By the
 Cauchy-Schwarz inequality those lengths bound how far a product of codes is from the true cosine.
 
-A *panel* is the file of blocks that one task wrote. Each block's codes are followed by its full
-vectors, which are read only for the pairs that neither bound rules out.
+In its file, a block's codes are followed by its full vectors, which are read only for the pairs
+that neither bound rules out. A *panel* is as many files as a task can hold the codes of.
 """
 
 from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -30,11 +30,11 @@ _SKIPPED_BYTES = 1 << 16
 
 
 class Block(NamedTuple):
-    """Where a block lies among its panel's vectors and in its file, and the cap that holds it."""
+    """Where a block is stored, and the cap that holds its vectors."""
 
-    first_row: int
-    n_rows: int
+    file: str
     offset: int
+    n_rows: int
     value_type: str
     centre: list[float]
     radius: float
@@ -102,9 +102,9 @@ def possible_tiles(left: Panel, right: Panel, threshold: float) -> Iterator[tupl
 
 
 def write_block(
-    stream: pa.NativeFile, first_row: int, vectors: np.ndarray, **fields: np.ndarray
+    stream: pa.NativeFile, file: str, vectors: np.ndarray, **fields: np.ndarray
 ) -> Block:
-    """Append vectors of one length to a panel, with their ``vec_id`` and ``n_copies``."""
+    """Append vectors of one length to a file, with their ``vec_id`` and ``n_copies``."""
     units = unit_vectors(vectors)
     records = quantise(units)
     for name, values in fields.items():
@@ -112,46 +112,59 @@ def write_block(
     total = units.sum(axis=0, keepdims=True)
     centre = unit_vectors(total)[0] if total.any() else units[0]
     radius = math.acos(np.clip((units @ centre).min(), -1, 1))
-    block = Block(first_row, len(units), stream.tell(), vectors.dtype.str, centre.tolist(), radius)
+    block = Block(file, stream.tell(), len(units), vectors.dtype.str, centre.tolist(), radius)
     stream.write(records.tobytes() + vectors.tobytes())
     return block
 
 
 def write_directory(folder: str, name: str, blocks: list[Block]) -> None:
-    """Store the list of a panel's blocks beside it."""
+    """Store the list of a file's blocks beside it."""
     with atomic_file(folder, f"{name}.blocks") as stream:
         pq.write_table(pa.Table.from_pylist([block._asdict() for block in blocks]), stream)
 
 
 class Panel:
-    """A stored panel: its ``blocks`` by the length of their vectors, and their data on demand."""
+    """Some stored files: their ``blocks`` by the length of their vectors, and data on demand."""
 
-    def __init__(self, folder: str, name: str) -> None:
+    def __init__(self, folder: str, names: Iterable[str]) -> None:
         store, path = file_system(folder)
-        self.file = store.open_input_file(f"{path}/{name}")
         self.blocks: dict[int, list[Block]] = defaultdict(list)
         self.n_rows = 0
+        self._files = {name: store.open_input_file(f"{path}/{name}") for name in names}
+        self._first_rows: dict[tuple[str, int], int] = {}
         self._records: dict[int, np.ndarray] = {}
-        with store.open_input_file(f"{path}/{name}.blocks") as directory:
-            for fields in pq.ParquetFile(directory).read(use_threads=False).to_pylist():
-                self.blocks[len(fields["centre"])].append(Block(**fields))
-                self.n_rows += fields["n_rows"]
+        for name in self._files:
+            with store.open_input_file(f"{path}/{name}.blocks") as directory:
+                listed = pq.ParquetFile(directory).read(use_threads=False).to_pylist()
+            for block in (Block(**fields) for fields in listed):
+                self.blocks[len(block.centre)].append(block)
+                self._first_rows[name, block.offset] = self.n_rows
+                self.n_rows += block.n_rows
+
+    def close(self) -> None:
+        """Close the files."""
+        for file in self._files.values():
+            file.close()
+
+    def first_row(self, block: Block) -> int:
+        """The number of a block's first vector among those of the panel."""
+        return self._first_rows[block.file, block.offset]
 
     def records(self, block: Block) -> np.ndarray:
         """A block's ids and codes. They are read once, and kept."""
-        if block.offset not in self._records:
-            record_type = _record_type(len(block.centre))
-            data = self.file.read_at(block.n_rows * record_type.itemsize, block.offset)
-            self._records[block.offset] = np.frombuffer(data, record_type)
-        return self._records[block.offset]
+        if (key := self.first_row(block)) not in self._records:
+            row_type = _record_type(len(block.centre))
+            data = self._files[block.file].read_at(block.n_rows * row_type.itemsize, block.offset)
+            self._records[key] = np.frombuffer(data, row_type)
+        return self._records[key]
 
     def vectors(self, block: Block, rows: np.ndarray) -> np.ndarray:
         """The full vectors of ascending rows of a block. Rows that lie close are read together."""
         row_type = np.dtype((block.value_type, (len(block.centre),)))
         start, size = block.offset + self.records(block).nbytes, row_type.itemsize
-        found = []
+        file, found = self._files[block.file], []
         for run in np.split(rows, np.flatnonzero(np.diff(rows) * size > _SKIPPED_BYTES) + 1):
-            data = self.file.read_at((run[-1] - run[0] + 1) * size, start + run[0] * size)
+            data = file.read_at((run[-1] - run[0] + 1) * size, start + run[0] * size)
             found.append(np.frombuffer(data, row_type)[run - run[0]])
         return rescaled(np.concatenate(found))
 

@@ -60,8 +60,8 @@ def table_of(spark, vectors: np.ndarray):
 def test_most_tiles_of_clustered_vectors_are_skipped_but_none_with_a_link(spark, tmp_path):
     random = np.random.default_rng(7)
     vectors = random.normal(size=(40, 32)).repeat(100, axis=0) + random.normal(0, 0.25, (4000, 32))
-    stored = job.store_panels(table_of(spark, vectors), tmp_path.as_uri(), 64, 40_000)
-    panels = [Panel(tmp_path.as_uri(), name) for name in {row.panel for row in stored.collect()}]
+    stored = job.store_blocks(table_of(spark, vectors), tmp_path.as_uri(), 64, 40_000)
+    panels = [Panel(tmp_path.as_uri(), [name]) for name in {row.file for row in stored.collect()}]
     assert sum(panel.n_rows for panel in panels) == len(vectors)
 
     def units(panel: Panel, block) -> np.ndarray:
