@@ -8,8 +8,8 @@
    centres and radii rule out, multiplies the codes of the others, and recomputes in double
    precision only the pairs that might reach the threshold. It returns one row per linked vector.
 
-Shuffle and storage grow in proportion to the vectors. The products do too where the vectors form
-distinct clusters. Where they are spread evenly, no tile is skipped and the work is quadratic.
+Shuffle and storage grow in proportion to the vectors, and the tiles with their square. Most tiles
+are skipped where the vectors form distinct clusters, and none where they are spread evenly.
 """
 
 from __future__ import annotations

@@ -59,15 +59,21 @@ class Layout:
         """The ``article`` element at or above a node, or else the root."""
         return next((n for n in self.lineage(number) if self.nodes[n].tag == "article"), 0)
 
+    def varies(self, block: Block) -> bool:
+        """Whether a block is no constant of its box."""
+        return (self.slots[block.box], block.digest) not in self.constants
+
     def read(self, blocks: Sequence[Block], headline: int | None) -> Reading:
         """Find the article on one page.
 
-        If the headline and most of the article are constants, the host's pages are revisions of one
-        article, and its text is no part of the template.
+        If most of the article is constant, and its headline is too or is all that ever varies, the
+        host's pages are revisions of one article, and its text is no part of the template.
         """
-        varies = [(self.slots[block.box], block.digest) not in self.constants for block in blocks]
+        varies = list(map(self.varies, blocks))
         reading = Reading(self, blocks, headline, varies)
-        if all(varies) or (headline is not None and varies[headline]):
+        known = (self.verdicts[block.node] for n, block in enumerate(blocks) if n != headline)
+        has_own_text = reading.core_blocks != [headline] or any(known)
+        if all(varies) or (reading.headline is not None and has_own_text):
             return reading
         home = reading.core if headline is None else blocks[headline].box
         article = self.declared_article(home)
@@ -104,7 +110,7 @@ class Reading:
         """Each slot with varying text, and whether most of that text is in the article."""
         chosen, balance = set(self.article), Counter()
         for index, block in enumerate(self.blocks):
-            if self.varies[index]:
+            if self.layout.varies(block):
                 sign = 1 if index in chosen else -1
                 balance[self.layout.slots[block.node]] += sign * block.n_chars
         return [(slot, n_chars >= 0) for slot, n_chars in balance.items()]
@@ -167,16 +173,23 @@ class Reading:
         return owners, doubts
 
     def _leading_boxes(self) -> set[int]:
-        """The boxes from the headline to the first paragraph. A doubtful one must come first."""
-        leading, has_begun = set(), False
+        """The boxes from the headline to the first paragraph.
+
+        A doubtful box counts only if it comes first, and it takes two paragraphs to end the search.
+        """
+        leading, has_begun, n_paragraphs = set(), False, 0
         for index in range(self.headline, len(self.blocks)) if self.headline is not None else ():
             block, is_heading = self.blocks[index], self._tag(index) in HEADINGS
-            if not self.varies[index] or (has_begun and self.doubts[block.node]):
+            owner = self.owners[block.node]
+            comes_late = has_begun and self.doubts[owner] and owner not in leading
+            if comes_late or not self.varies[index]:
                 continue
-            leading.add(self.owners[block.node])
+            leading.add(owner)
             has_begun |= not is_heading
-            if block.n_prose >= PARAGRAPH_CHARS and not is_heading and not self.doubts[block.node]:
-                break
+            if block.n_prose >= PARAGRAPH_CHARS and not is_heading:
+                n_paragraphs += 1
+                if n_paragraphs > bool(self.doubts[owner]):
+                    break
         return leading
 
     def _core(self) -> tuple[int, list[int]]:
@@ -285,7 +298,9 @@ class Reading:
         is_section = node.tag == "section" and (in_region or self.nodes[body].tag == "section")
         if self._is_part(number) and (in_region or layout.kind(number) == layout.kind(body)):
             return 0 if node.name or in_region or is_section else _NEIGHBOUR_SHARE
-        if layout.has_twin[number] and node.tag in BOXES:
+        # Like boxes are columns of the layout, unless they follow the headline within its own box.
+        is_under_headline = in_region and 0 < node.parent == self.blocks[self.headline].box
+        if layout.has_twin[number] and node.tag in BOXES and not is_under_headline:
             return _NEIGHBOUR_SHARE
         if is_section and node.parent:
             return 0
@@ -294,12 +309,18 @@ class Reading:
         usual_tags = {self._tag(self.core_blocks[-1]), "p", *_ITEMS}
         reads_alike = self._tag(self.last[number]) in usual_tags
         is_inner = node.tag not in BOXES or number in self.leading or (region and reads_alike)
-        return 0 if is_inner else _PART_SHARE
+        if is_inner:
+            return 0
+        return _PART_SHARE if region or is_neighbour else _NEIGHBOUR_SHARE
 
     def _with_labels(self, content: list[int]) -> list[int]:
-        """Add the constants that head content, or that are items among varying ones."""
+        """Add the article's constants that head content, or that are items among varying ones."""
+        if not content:
+            return content
         kept, lists = set(content), {self.blocks[index].node for index in content}
-        for index in range(content[-1], content[0], -1) if content else ():
+        declared = self.layout.declared_article(self.core)
+        start = min(content[0], self.first[declared]) if declared else content[0]
+        for index in reversed(range(start, content[-1])):
             block = self.blocks[index]
             if not self.varies[index] and self.doubts[block.node] <= self.doubts[self.core]:
                 tag = self._tag(index)

@@ -199,6 +199,39 @@ SITES = {
     "recrawls": recrawls("<div>At CRAWL</div><article><h1>{title}</h1>{body}", "r1.example")
     + recrawls("<div>{body}</div><div>At CRAWL</div>", "r2.example", "{body}")
     + recrawls("<div>{noise} CRAWL</div><div><h1>{title}</h1>{body}</div>", "r3.example"),
+    "retitled copies": recrawls(
+        "<article><h1>News at CRAWL</h1>{body}</article>", "live.example", "News at CRAWL|{body}"
+    ),
+    "recurring headline": site(
+        "<div><h2>Site</h2></div><article><h1>Daily</h1>{body}", "daily.example", 8, "Daily|{body}"
+    ),
+    "class word beside a column": site(
+        "<h1>{title}</h1><div class=promo>{body}</div>" + SIDE_COLUMN, "beside.example", 20
+    ),
+    "headline in its own box": site(
+        "<div class=t><h1>{title}</h1></div><div><div class=a>{body}</div><div class=b>{more}</div>"
+        "</div>" + SIDE_COLUMN,
+        "apart.example",
+        20,
+        WHOLE,
+    ),
+    "advert between parts": site(
+        "<div><h1>{title}</h1><div class=a>{body}</div><div class=k>{noise}</div>"
+        "<div class=b>{more}",
+        "between.example",
+        5,
+        WHOLE,
+    ),
+    "fixed number of like parts": site(
+        "<main><h1>{title}</h1><div>{body}</div><div>{more}</div></main>", "two.example", 20, WHOLE
+    ),
+    "short like part": site(
+        "<main><h1>{title}</h1><div class=c><p>{title}</div><div class=c>{body}</div>"
+        "<div class=c><ul>{items}</ul></div></main>",
+        "three.example",
+        20,
+        "{title}|{title}|{body}|{items}",
+    ),
     "revisions": recrawls(
         f"<div><h1>{{title}}</h1><p>{UPDATE}</p>{{body}}</div>",
         "revised.example",
