@@ -105,7 +105,7 @@ class Ends:
     """
 
     def __init__(self, keeps_ids: bool) -> None:
-        self.hash, self.pieces = hashlib.sha256(), []
+        self.hash, self.kept, self.first_kept = hashlib.sha256(), bytearray(), None
         self._keeps_ids, self._separator = keeps_ids, ""
 
     def add(self, first_id: int, ids: str) -> None:
@@ -113,7 +113,8 @@ class Ends:
         self.hash.update(f"{self._separator}{ids}".encode())
         self._separator = ","
         if self._keeps_ids:
-            self.pieces.append((first_id, ids))
+            self.first_kept = self.first_kept if self.kept else first_id
+            self.kept += f",{ids}".encode()
 
 
 @dataclass(slots=True)
@@ -154,17 +155,17 @@ class Node:
             "key": self.key if self.is_awaited else None,
         }
 
-    def open_rows(self) -> Iterator[dict]:
-        """The node as input for another task: its totals, and its ids in pieces of bounded size."""
-        place = {
+    def hand_on(self) -> dict:
+        """The members found so far as a row for a later task. The node then counts from nothing."""
+        row = {name: getattr(self, name) for name in _TOTALS} | {
             "turns": self.path.turns[: self.depth * _DIGEST_BYTES],
             "lengths": self.path.lengths[: self.depth],
+            "first_end": self.ends.first_kept,
+            "ends": self.ends.kept[1:].decode(),
         }
-        yield place | {name: getattr(self, name) for name in _TOTALS}
-        nothing = dict.fromkeys(_TOTALS, 0) | {"conv_id": self.conv_id}
-        for pieces in itertools.batched(self.ends.pieces, _MERGE_FAN_IN):
-            first_ids, ids = zip(*pieces)
-            yield place | nothing | {"first_end": first_ids[0], "ends": ",".join(ids)}
+        self.n_convs = self.n_children = self.n_leaves = self.saved_tokens = 0
+        self.ends = Ends(keeps_ids=True)
+        return row
 
 
 def peel(nodes: dict[bytes, Node], open_keys: set[bytes]) -> Iterator[dict]:
@@ -197,17 +198,21 @@ def peel(nodes: dict[bytes, Node], open_keys: set[bytes]) -> Iterator[dict]:
 def peel_range(rows: Iterable[dict], is_whole: bool, chunk_turns: int) -> Iterator[dict]:
     """Peel rows that are sorted by their turns, a chunk at a time.
 
-    Gives the closed nodes and, unless the range ``is_whole``, the open ones at its two borders.
+    Gives the closed nodes and, unless the range ``is_whole``, the open ones: those at its two
+    borders, and those with too many ids to hold until it is known whether they are at a border.
     """
-    nodes, first_keys, path, n_turns = {}, None, None, 0
+    nodes, open_keys, path, n_turns = {}, set(), None, 0
     for turns, equal_rows in itertools.groupby(rows, lambda row: row["turns"]):
         first = next(equal_rows)
         path = Path(turns, first["lengths"])
-        if first_keys is None:
-            first_keys = set() if is_whole else set(path.keys)
+        if not open_keys and not is_whole:
+            open_keys.update(path.keys)
         node = Node(path, len(path.lengths), first["conv_id"], ends=Ends(keeps_ids=not is_whole))
         nodes[node.key] = node
         for row in itertools.chain([first], equal_rows):
+            if len(node.ends.kept) >= chunk_turns:
+                open_keys.update(path.keys)
+                yield node.hand_on()
             node.add(*(row[name] for name in _TOTALS))
             if row["ends"]:
                 node.ends.add(row["first_end"], row["ends"])
@@ -215,12 +220,11 @@ def peel_range(rows: Iterable[dict], is_whole: bool, chunk_turns: int) -> Iterat
 
         n_turns += node.depth
         if n_turns >= chunk_turns:
-            yield from peel(nodes, first_keys | set(path.keys))
+            yield from peel(nodes, open_keys.union(path.keys))
             n_turns = 0
     if path:
-        yield from peel(nodes, set() if is_whole else first_keys | set(path.keys))
-    for node in nodes.values():
-        yield from node.open_rows()
+        yield from peel(nodes, open_keys.union(() if is_whole else path.keys))
+    yield from map(Node.hand_on, nodes.values())
 
 
 def _peel_ranges(nodes: DataFrame, n_ranges: int, chunk_turns: int) -> DataFrame:
