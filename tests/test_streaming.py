@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from loggrove import ExportSource, TreeLearner, match_lines
-from loggrove.session import materialize
+from loggrove.session import materialize, session_conf
 from loggrove.streaming.ingest import ExportIngest, LineDeduplication, stream_dedupe_lines
 from loggrove.streaming.monitors import MismatchAlerts, MismatchBursts, MismatchRates
 from loggrove.streaming.relearning import DailyRelearning, TreeRefresh
@@ -187,7 +187,9 @@ def test_a_small_late_batch_reads_about_as_much_as_a_small_early_one(spark, deli
         ids = (uuid.uuid5(uuid.NAMESPACE_OID, str(n)) for n in itertools.count())
         lines = [on(1, f"got {next(ids)}", f"app-{n % 40}") for n in range(40 * n_lines)]
         before = bytes_read()
-        deliver(job, lines)
+        # Hadoop does not count vectored reads.
+        with session_conf(spark, {"parquet.hadoop.vectored.io.enabled": "false"}):
+            deliver(job, lines)
         costs.append(bytes_read() - before)
     assert costs[3] < 1.5 * costs[1] < costs[2] / 5
 
