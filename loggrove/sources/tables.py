@@ -63,10 +63,17 @@ class BatchFolders:
 
     def read_parts(self, values: Iterable[object], schema: StructType, before: int) -> DataFrame:
         """The rows of earlier writes whose ``part`` is one of these dates or numbers."""
+        return self.spark.read.schema(schema).load(self._parts(values, before), self.format)
+
+    def read_last_parts(self, values: Iterable[object], before: int) -> DataFrame | None:
+        """Like ``read_parts``, but each part only as it was last written; ``None`` if none was."""
+        last = {path.rpartition("/")[2]: path for path in self._parts(values, before)}
+        return self.spark.read.load(list(last.values()), self.format) if last else None
+
+    def _parts(self, values: Iterable[object], before: int) -> list[str]:
         pattern = f"{self.folder}/v*/{_PART}={{{','.join(map(str, values))}}}"
         finished = {subfolder for number, subfolder in self.finished().items() if number < before}
-        parts = [p for p in find_paths(self.spark, pattern) if p.rpartition("/")[0] in finished]
-        return self.spark.read.schema(schema).load(parts, self.format)
+        return [p for p in find_paths(self.spark, pattern) if p.rpartition("/")[0] in finished]
 
 
 class StoredTable:

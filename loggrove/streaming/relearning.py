@@ -28,7 +28,7 @@ from loggrove.sources.tables import BatchFolders, StoredTable
 from loggrove.streaming.base import STATE_ON_DISK, BatchwiseJob, replay_documents
 from loggrove.streaming.state import recall_young_lines
 
-# The most subfolders over which a batch spreads the lines of mature trees. Few trees share one.
+# The most subfolders over which a batch spreads mature trees' lines and tallies. Few share one.
 _SHELVES = 4096
 
 
@@ -38,7 +38,8 @@ class TreeRefresh(BatchwiseJob):
     A new line can tip any fork and send old lines another way, so the lines are kept. Those of a
     young tree are Spark state, and it is simply learned again when it gets new ones. From
     ``mature_lines`` on, a tree keeps a tally and is updated from the batch alone. Its lines go to
-    Parquet folders, which are opened only if one of its forks may have tipped.
+    Parquet folders, which are opened only if one of its forks may have tipped. Lines and tallies
+    are split into *shelves* by a hash of the tree, and a batch leaves those of other trees alone.
     """
 
     conf = STATE_ON_DISK
@@ -59,22 +60,22 @@ class TreeRefresh(BatchwiseJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Reads the tallies as they were before this batch, so a replay counts nothing twice."""
         learner, by, batch = self._learner, self._learner.by, materialize(batch)
-        lines, changed, tallied = batch, [], []
-        stored = self._tallies.read(batch_id - 1) if self._tallies.finished(batch_id - 1) else None
-        mature = batch.select(*by).limit(0)
+        touched = batch.select(*by).distinct()
+        stored = self._tallies.read_last_parts(self._shelves_of(batch), before=batch_id)
+        lines, changed, tallied, mature = batch, [], [], touched.limit(0)
 
         if stored is not None:
-            mature, touched = _keys_of(stored, by), batch.select(*by).distinct()
             known = materialize(lookup_join(stored, touched, by, "left_semi"))
             recounted = materialize(recount(known, batch, learner))
             changed.append(recounted.drop("votes"))
-            tallied += [recounted, lookup_join(stored, touched, by, "left_anti")]
+            # A shelf is written as a whole, so idle trees that share one are carried along.
+            tallied += [recounted, join_on(stored, _keys_of(known, by), by, "left_anti")]
 
             # The batch holds all lines of its young trees. Mature ones need theirs only if stale.
-            settled = _keys_of(recounted, by)
-            stale = materialize(join_on(_keys_of(known, by), settled, by, "left_anti"))
+            mature, settled = _keys_of(known, by), _keys_of(recounted, by)
+            stale = join_on(mature, settled, by, "left_anti")
             lines = lookup_join(batch, settled, by, "left_anti")
-            if shelves := [row[0] for row in stale.select(self._shelf).distinct().collect()]:
+            if shelves := self._shelves_of(stale):
                 history = self._lines.read_parts(shelves, batch.schema, before=batch_id)
                 lines = lines.unionByName(lookup_join(history, stale, by, "left_semi"))
 
@@ -89,7 +90,7 @@ class TreeRefresh(BatchwiseJob):
             nodes = lookup_join(relearned, mature, by, "left_semi")
             if not nodes.isEmpty():
                 tallied.append(with_tally(nodes, tally(lines, nodes, learner), by))
-            self._tallies.write(reduce(DataFrame.unionByName, tallied), batch_id)
+            self._tallies.write(reduce(DataFrame.unionByName, tallied), batch_id, self._shelf)
 
     def result(self) -> DataFrame:
         nodes, by = self._trees.read(), self._learner.by
@@ -97,6 +98,9 @@ class TreeRefresh(BatchwiseJob):
         newest = roots.groupBy(*by).agg(F.max("batch_id").alias("batch_id"))
         return lookup_join(nodes, newest, [*by, "batch_id"], "left_semi").drop("batch_id")
 
+    def _shelves_of(self, trees: DataFrame) -> list[int]:
+        return [shelf for (shelf,) in trees.select(self._shelf).distinct().collect()]
+
 
 def recount(tallied: DataFrame, docs: DataFrame, learner: TreeLearner) -> DataFrame:
     """The trees ``with_tally`` that surely keep their shape, with the documents counted in."""

@@ -148,6 +148,16 @@ def test_only_the_wanted_parts_of_finished_batches_are_opened(spark, tmp_path):
     assert rows(batches.read_parts([7], schema, before=3)) == []
 
 
+def test_each_part_is_read_as_it_was_last_written(spark, tmp_path):
+    batches, last_digit = BatchFolders(spark, str(tmp_path)), F.col("id") % 10
+    ranges = [(0, 3), (10, 12), (20, 23), (30, 33)]
+    folders = [batches.write(spark.range(*ids), n, last_digit) for n, ids in enumerate(ranges)]
+    Path(folders[2], "_SUCCESS").unlink()
+    assert rows(batches.read_last_parts([1, 2, 7], before=3)) == [(2,), (11,)]
+    assert batches.read_last_parts([7], before=3) is None
+    assert batches.read_last_parts([], before=3) is None
+
+
 def test_no_line_can_imitate_the_end_of_line_check(spark):
     bodies = [
         '{"log_id":1,"message":"x","_end_of_line":false}',

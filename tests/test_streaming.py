@@ -177,6 +177,35 @@ def test_only_the_tree_that_tips_reads_its_history(spark, deliver, tmp_path):
     assert rows(deliver(job, last)) == rows(PER_APP.nodes(docs_of(spark, early + late + last)))
 
 
+def test_a_batch_neither_reads_nor_writes_the_tallies_of_idle_trees(spark, deliver, tmp_path):
+    job = partial(TreeRefresh, learner=PER_APP, mature_lines=20)
+    sent = [on(1, f"get u{n}", f"app-{app}") for app in range(6) for n in range(40)]
+    deliver(job, sent)
+
+    def apps_in(file: Path) -> set[str]:
+        return set(pq.read_table(file)["app"].to_pylist())
+
+    sent.append(on(2, "get u0", "app-2"))
+    with unreadable([file for file in stored(tmp_path, "tallies") if apps_in(file) != {"app-2"}]):
+        deliver(job, sent[-1:], crash=True)
+    assert list(map(apps_in, stored(tmp_path, "tallies", batch=1))) == [{"app-2"}]
+
+    # The next batch needs tallies from both earlier ones.
+    sent += [on(3, "get u1", "app-2"), on(3, "get u1", "app-4")]
+    with unreadable(stored(tmp_path, "lines")):
+        assert rows(deliver(job, sent[-2:])) == rows(PER_APP.nodes(docs_of(spark, sent)))
+
+
+def test_an_idle_tree_keeps_its_tally_on_a_shared_shelf(spark, deliver, monkeypatch):
+    monkeypatch.setattr("loggrove.streaming.relearning._SHELVES", 1)
+    job = partial(TreeRefresh, learner=PER_APP, mature_lines=20)
+    first = [on(1, f"get u{n}", app) for app in ("busy", "idle") for n in range(40)]
+    batches = [first, *([on(2, "get u0", app)] for app in ("busy", "young", "idle"))]
+    for batch in batches:
+        found = deliver(job, batch)
+    assert rows(found) == rows(PER_APP.nodes(docs_of(spark, list(itertools.chain(*batches)))))
+
+
 def test_a_small_late_batch_reads_about_as_much_as_a_small_early_one(spark, deliver):
     def bytes_read() -> int:
         file_systems = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
