@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loggrove.operators import votes
@@ -24,6 +24,9 @@ from loggrove.relational.joins import join_on, lookup_join
 from loggrove.session import SUBTREE_BYTES, materialize, materialize_as_table
 from loggrove.settings import Settings
 
+SHARE_WORTH_STORING = 0.5
+"""Up to this share of the lines is stored in passing, if that spares a scan of all of them."""
+
 _DRAFT_SHARE_OF_TASK = 0.125
 
 
@@ -43,39 +46,52 @@ class Scan(NamedTuple):
     open_lines: DataFrame
 
 
+def draw_sample(lines: DataFrame, settings: Settings) -> DataFrame:
+    """Enough lines of each large node for a draft, and all lines with a null ``_load``."""
+    is_drawn = F.rand(0) * F.col("_load") * settings.n_trees() < _draft_load(lines.sparkSession)
+    return lines.where(F.col("_load").isNull() | is_drawn)
+
+
 def scan_large_nodes(
     lines: DataFrame,
+    sample: DataFrame,
     large: DataFrame,
     tokens: Column,
     settings: Settings,
     keep: Sequence[str],
     small_load: int,
+    only_forks: bool,
 ) -> Scan:
     """Decide the ``large`` nodes and as many nodes below them as the drafts foresee.
 
-    ``large`` has the tree's key, ``path`` and ``_load``. ``lines`` are placed at these nodes and
-    carry their node's ``_load``. Lines with a null ``_load``, ``small_load`` bytes in all, stand at
-    small nodes. They share the shuffle of the sample, and only their forks are returned.
+    ``large`` has the tree's key, ``path`` and ``_load``. ``lines`` and their ``sample`` are placed
+    at these nodes and carry their node's ``_load``. Sampled lines with a null ``_load``,
+    ``small_load`` bytes in all, stand at small nodes, and only their forks are returned.
+    ``only_forks`` says that the caller will not read the placed lines.
     """
     by = large.drop("path", "_load").columns
     line_columns = lines.drop("_load").columns
     subtree = [*by, "_top"]
     loads = settings.fan_out(large).withColumnsRenamed({"path": "_top", "_load": "load"})
     is_large, is_draft = F.col("_load").isNotNull(), F.col("_top").isNotNull()
-    lines = lines.withColumns(
-        {"_top": F.when(is_large, F.col("path")), "_top_depth": F.col("depth")}
-    )
+    top = {"_top": F.when(is_large, F.col("path")), "_top_depth": F.col("depth")}
+    lines, sample = lines.withColumns(top), sample.withColumns(top)
 
-    draft_load = int(SUBTREE_BYTES.of(lines.sparkSession) * _DRAFT_SHARE_OF_TASK)
-    sample = lines.where(~is_large | (F.rand(0) * F.col("_load") * settings.n_trees() < draft_load))
-    sample_load = small_load + draft_load * large.count()
+    sample_load = small_load + _draft_load(lines.sparkSession) * large.count()
     grown = materialize(SmallNodes(sample, subtree, tokens, settings, sample_load).forks())
     drafts, lines = grown.where(is_draft), settings.fan_out(lines.where(is_large))
     drafted = descend(lines, drafts, subtree, tokens, loads)
     forks = materialize(_exact_forks(drafted, subtree, settings))
 
-    # Lines that ended in an undecided variable stay open with it, as they belong to its count.
+    # The lines of misjudged subtrees are stored. If those are most lines, then storing the others
+    # with them costs less than scanning all lines once more for the others.
     misjudged = materialize(_misjudged_subtrees(forks, subtree, settings))
+    misjudged_share = _share_of_load(misjudged, loads, subtree)
+    stores_all = misjudged_share > 1 - SHARE_WORTH_STORING and not only_forks
+    if stores_all:
+        misjudged = loads.select(*subtree, F.lit(True).alias("_is_misjudged"))
+
+    # Lines that ended in an undecided variable stay open with it, as they belong to its count.
     is_open = votes.can_fork(settings) & ~F.col("at_fork")
     result = [*keep, "path", "depth", "is_matched"]
     others = [name for name in line_columns if name not in result]
@@ -87,9 +103,10 @@ def scan_large_nodes(
     )
 
     # Under a draft that was right no line stays open, so those lines walk again only on demand.
-    rewalked = moved.where(F.col("_is_misjudged") & F.lit(not misjudged.isEmpty()))
+    rewalked = moved.where(F.col("_is_misjudged") & F.lit(misjudged_share > 0))
     rewalked = materialize_as_table(rewalked)
-    moved = moved.where(F.col("_is_misjudged").isNull()).unionByName(rewalked)
+    unstored = moved.where(F.col("_is_misjudged").isNull() & F.lit(not stores_all))
+    moved = unstored.unionByName(rewalked)
     reached = roll_up(rewalked, by).select(*by, "path")
     in_tree = [
         grown.where(~is_draft),
@@ -108,6 +125,15 @@ def scan_large_nodes(
     )
 
 
+def _draft_load(spark: SparkSession) -> int:
+    return int(SUBTREE_BYTES.of(spark) * _DRAFT_SHARE_OF_TASK)
+
+
+def _share_of_load(misjudged: DataFrame, loads: DataFrame, subtree: Sequence[str]) -> float:
+    share = F.sum(F.when(F.col("_is_misjudged"), F.col("load"))) / F.sum("load")
+    return join_on(loads, misjudged, subtree, "left").agg(share).first()[0] or 0.0
+
+
 def _exact_forks(drafted: DataFrame, by: Sequence[str], settings: Settings) -> DataFrame:
     """The forks along the lines' ways through a draft, decided from all of their votes.
 

@@ -21,12 +21,12 @@ from pyspark.sql import functions as F
 
 from loggrove.functions import paths
 from loggrove.functions.tokens import Tokenizer
-from loggrove.operators.large_nodes import Scan, scan_large_nodes
+from loggrove.operators.large_nodes import SHARE_WORTH_STORING, Scan, draw_sample, scan_large_nodes
 from loggrove.operators.nodes import nodes_of
 from loggrove.operators.small_nodes import SmallNodes
 from loggrove.operators.votes import cast_votes, count_votes, with_line_counts
 from loggrove.relational.joins import lookup_join
-from loggrove.session import SUBTREE_BYTES, materialize
+from loggrove.session import SUBTREE_BYTES, materialize, materialize_as_table
 from loggrove.settings import Settings, TreeSettings
 from loggrove.sources.documents import with_messages
 
@@ -107,8 +107,9 @@ class TreeLearner:
         """Scan large nodes until all lines that are still open stand at small ones.
 
         Each scan decides at least the nodes where it starts, so the depth bounds their number.
-        One is usually enough. If ``only_forks`` are wanted, a scan also finishes the small nodes
-        beside it, in the pass that draws its sample.
+        One is usually enough. The pass that draws its sample also serves the small nodes beside it:
+        it finishes them if ``only_forks`` are wanted, and otherwise sets their lines aside, unless
+        they are so many that reading them again costs less.
         """
         tokens = self.tokenizer.tokens()
         if "tokens" not in keep:
@@ -122,16 +123,23 @@ class TreeLearner:
         scans, small_lines, small_load = [], [], 0
         while True:
             loads = materialize(lines.groupBy(*node).agg(load))
-            n_large, rest = loads.agg(F.count_if(is_large), F.sum(load_if_small)).first()
+            n_large, rest, total = loads.agg(
+                F.count_if(is_large), F.zeroifnull(F.sum(load_if_small)), F.sum(task_load)
+            ).first()
             if not n_large:
-                lines, small_load = reduce(
-                    DataFrame.unionByName, [*small_lines, lines]
-                ), small_load + (rest or 0)
-                return scans, SmallNodes(lines, self.by, tokens, self.settings, small_load)
+                lines = reduce(DataFrame.unionByName, [*small_lines, lines])
+                return scans, SmallNodes(lines, self.by, tokens, self.settings, small_load + rest)
+
             large = loads.where(is_large)
-            sized = lookup_join(lines, large, node, "left")
+            sized = with_small = lookup_join(lines, large, node, "left")
+            sample = draw_sample(sized, self.settings)
             if rest and not only_forks:
-                small_lines.append(sized.where(F.col("_load").isNull()).drop("_load"))
-                sized, small_load, rest = sized.where(is_large), small_load + rest, 0
-            scans.append(scan_large_nodes(sized, large, tokens, self.settings, keep, rest or 0))
-            lines = scans[-1].open_lines
+                if rest <= SHARE_WORTH_STORING * total:
+                    sample = with_small = materialize_as_table(sample)
+                small_lines.append(with_small.where(F.col("_load").isNull()).drop("_load"))
+                sample, small_load, rest = sample.where(is_large), small_load + rest, 0
+            scan = scan_large_nodes(
+                sized, sample, large, tokens, self.settings, keep, rest, only_forks
+            )
+            scans.append(scan)
+            lines = scan.open_lines

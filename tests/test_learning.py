@@ -143,6 +143,36 @@ def test_large_nodes_are_exact_although_their_drafts_err(spark, conf):
         assert_matches_brute_force(spark, messages, TreeSettings())
 
 
+@pytest.mark.parametrize("drafts_err", [False, True])
+def test_placing_the_lines_of_large_trees_reads_them_four_times(spark, drafts_err):
+    rng, n_read = random.Random(3), spark.sparkContext.accumulator(0)
+    messages = {
+        tree: random_messages(rng, size) if drafts_err else ids(size, "get {} ok")
+        for tree, size in enumerate([900, 900, 900, 20, 3])
+    }
+
+    def count(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    lines = [(tree, *line) for tree, texts in messages.items() for line in enumerate(texts)]
+    docs = frame(spark, lines, "tree int, log_id bigint, message string")
+    with session_conf(spark, {SUBTREE_BYTES.key: 120_000}):
+        placed = TreeLearner(["tree"]).place(docs.mapInArrow(count, docs.schema), ["log_id"])
+        found = rows(placed, "tree", "log_id", "path", "is_matched")
+    trees = {n: learn(dict(enumerate(texts))) for n, texts in messages.items()}
+    assert found == sorted((n, line, *at) for n in trees for line, at in trees[n].places.items())
+    assert n_read.value == 4 * len(lines)
+
+
+def test_many_small_trees_beside_a_large_one_are_exact(spark):
+    rng = random.Random(5)
+    messages = {tree: random_messages(rng, 300) for tree in range(4)} | {4: ids(700, "get {}")}
+    with session_conf(spark, {SUBTREE_BYTES.key: 120_000}):
+        assert_matches_brute_force(spark, messages, TreeSettings())
+
+
 def test_learning_without_any_draft_takes_a_scan_per_level(spark):
     docs = docs_of(spark, ["a b c d e", "a b c x"])
     with session_conf(spark, {SUBTREE_BYTES.key: 0}):
