@@ -36,6 +36,8 @@ class Layout:
         self.constants = {(rule["slot"], text) for rule in rules for text in rule["constants"]}
         verdicts = {rule["slot"]: rule.get("is_content") for rule in rules}
         self.verdicts = [verdicts.get(slot) for slot in self.slots]
+        rotating = {rule["slot"] for rule in rules if rule.get("is_rotating")}
+        self.is_rotating = [slot in rotating for slot in self.slots]
         kinds = Counter(self.kind(number) for number in range(len(nodes)))
         self.has_twin = [kinds[self.kind(number)] > 1 for number in range(len(nodes))]
 
@@ -257,7 +259,7 @@ class Reading:
             sizes[block.node] += block.n_prose * (varies and not block.in_menu)
         is_chosen = [True] * len(self.nodes)
         for number in range(len(self.nodes) - 1, 0, -1):
-            is_chosen[number] = not self._is_furniture(number)
+            is_chosen[number] = not (self._is_furniture(number) or self._is_teaser(number, body))
             sizes[self.nodes[number].parent] += sizes[number] * is_chosen[number]
 
         above_body = set(layout.lineage(body)[1:])
@@ -280,6 +282,28 @@ class Reading:
             return self.layout.slots[number] != self.layout.slots[self.core]
         return self.nodes[number].is_suspect and not self.layout.holds(number, self.core)
 
+    def _is_teaser(self, number: int, body: int) -> bool:
+        """Whether a box outside ``body`` shows texts from a pool while the core has its own.
+
+        Short items do not count, as those of an article's lists recur too.
+        """
+        layout, last = self.layout, self.last[number]
+        if not layout.is_rotating[number] or last < 0 or (body and layout.holds(body, number)):
+            return False
+        is_list = self._tag(last) in _ITEMS and self.blocks[last].n_prose < PARAGRAPH_CHARS
+        return not is_list and not layout.is_rotating[self.blocks[self.core_blocks[-1]].box]
+
+    def _ends_main(self, number: int, body: int) -> bool:
+        """Whether a box follows ``body`` in ``main`` and holds paragraphs of its own, unsigned."""
+        first, last = self.first[number], self.last[number]
+        return (
+            self.nodes[self.nodes[number].parent].tag == "main"
+            and first > self.last[body]
+            and self.blocks[first].box == self.blocks[last].box == number
+            and self._tag(first) in ("h2", "p")
+            and self._tag(last) in ("li", "p")
+        )
+
     def _is_widget(self, number: int, share: float) -> bool:
         """Whether a box is small and announced by a constant, unlike a section or a fact list."""
         first, tag = self.first[number], self.nodes[number].tag
@@ -302,7 +326,7 @@ class Reading:
         is_under_headline = in_region and 0 < node.parent == self.blocks[self.headline].box
         if layout.has_twin[number] and node.tag in BOXES and not is_under_headline:
             return _NEIGHBOUR_SHARE
-        if is_section and node.parent:
+        if (is_section and node.parent) or self._ends_main(number, body):
             return 0
         if not in_region:
             return _PART_SHARE if self.nodes[node.parent].tag == "main" else _NEIGHBOUR_SHARE

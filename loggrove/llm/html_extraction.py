@@ -6,8 +6,9 @@ Pages of one host are filled into the same template. Aligning their trees shows
 2. ``distinct_stories`` keeps one of all crawls and near copies of an article, which votes once.
 3. ``html_slots.align_shapes`` gives every node its *slot*, by simple tree matching.
 4. ``induce_wrappers`` counts over all stories. A text that a box holds on nearly all its pages is a
-   *constant* of the template. Each story then votes on which of its varying slots hold the article,
-   and those that most pages choose are the wrapper's *content slots*.
+   *constant* of the template, and a box whose other texts nearly all recur is *rotating*, like
+   teasers and adverts. Each story then votes on which of its varying slots hold the article, and
+   those that most pages choose are the wrapper's *content slots*.
 5. ``apply_wrappers`` returns the varying text of a page's content slots, in page order.
 
 Templates and wrappers are rows keyed by host and path or slot. Every count is a Spark aggregate,
@@ -36,6 +37,9 @@ _HOST = r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
 _BATCH_BYTES = 2 << 20
 _BATCH_PAGES = 512
 
+# Digests are never negative, so these can stand for a box itself and for all its rare texts.
+_BOX, _RARE_TEXTS = -1, -2
+
 _BLOCK_TYPES = (pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.bool_())
 _PARSED_SCHEMA = pa.schema(
     {
@@ -62,7 +66,8 @@ def extract_main_text(
     Character references are decoded, white space within a block becomes one space, and blocks are
     joined by blank lines. A constant is on ``constant_share`` of the pages that have its box, but a
     heading between two blocks of content stays. Slots on fewer than ``min_pages`` different pages
-    are judged by their own page, as are pages whose URL is null or names no host.
+    are judged by their own page, as are pages whose URL is null or names no host. A box beside the
+    article is left out if ``constant_share`` of its varying texts recur on ``min_pages`` pages.
 
     Null or empty html, or a page without an article, gives an empty text. Broken markup is read
     much as a browser would, at any length, width and depth. Of boxes that tie, the first is taken.
@@ -125,7 +130,7 @@ def page_shapes(parsed: DataFrame, stories: DataFrame) -> DataFrame:
 def induce_wrappers(
     stories: DataFrame, layouts: DataFrame, constant_share: float, min_pages: int
 ) -> DataFrame:
-    """A row per ``host`` and ``slot``: the digests of its ``constants``, and ``is_content``.
+    """A row per ``host`` and ``slot``: the columns of ``find_constants``, and ``is_content``.
 
     The verdict is null if the slot has varying text on fewer than ``min_pages`` pages.
     """
@@ -145,7 +150,11 @@ def induce_wrappers(
 def find_constants(
     stories: DataFrame, layouts: DataFrame, constant_share: float, min_pages: int
 ) -> DataFrame:
-    """The ``constants`` of each ``host`` and box ``slot``: hardly more than one page's blocks."""
+    """The digests of the ``constants`` of each ``host`` and box ``slot``, and ``is_rotating``.
+
+    The constants are hardly more than one page's blocks. Rotation is judged by distinct texts, so a
+    flood of near copies of one article does not make its box look like a pool of teasers.
+    """
 
     def mentions(digest: Callable[[Column], Column]) -> Column:
         def mention(block: Column) -> Column:
@@ -155,9 +164,10 @@ def find_constants(
         return F.transform("blocks", mention)
 
     # A page mentions each of its texts once, and each of its boxes once without a digest.
-    mentioned = F.concat(mentions(lambda block: block["digest"]), mentions(lambda _: F.lit(-1)))
+    mentioned = F.concat(mentions(lambda block: block["digest"]), mentions(lambda _: F.lit(_BOX)))
     in_order = F.col("mentions")
     once = F.filter(in_order, lambda each, index: ~each.eqNullSafe(F.get(in_order, index - 1)))
+    digest, n_pages = F.col("digest"), F.col("n_pages")
     counts = materialize_as_table(
         lookup_join(stories.select("host", "shape", "blocks"), layouts, ["host", "shape"])
         # Exploding one value keeps Spark from computing it again for every use.
@@ -165,15 +175,23 @@ def find_constants(
         .select("host", F.inline(once))
         .groupBy("host", "slot", "digest")
         .agg(F.count("*").alias("n_pages"))
-        .where(F.col("n_pages") >= min_pages)
+        .where((digest != _BOX) | (n_pages >= min_pages))
+        .withColumn("digest", F.when(n_pages >= min_pages, digest).otherwise(_RARE_TEXTS))
+        .groupBy("host", "slot", "digest")
+        .agg(F.max(n_pages).alias("n_pages"), F.count("*").alias("n_texts"))
     )
-    is_box = F.col("digest") == -1
-    boxes = counts.where(is_box).select("host", "slot", F.col("n_pages").alias("n_with_box"))
+    boxes = counts.where(digest == _BOX).select("host", "slot", n_pages.alias("n_with_box"))
+    is_constant = (digest >= 0) & (n_pages >= constant_share * F.col("n_with_box"))
+    n_recurring = F.count_if((digest >= 0) & ~is_constant)
+    n_varying = F.greatest(F.sum(F.when(~is_constant, F.col("n_texts"))), F.lit(1))
     return (
-        lookup_join(counts.where(~is_box), boxes, ["host", "slot"])
-        .where(F.col("n_pages") >= constant_share * F.col("n_with_box"))
+        lookup_join(counts.where(digest != _BOX), boxes, ["host", "slot"])
         .groupBy("host", "slot")
-        .agg(F.sort_array(F.collect_list("digest")).alias("constants"))
+        .agg(
+            F.sort_array(F.collect_list(F.when(is_constant, digest))).alias("constants"),
+            (n_recurring >= constant_share * n_varying).alias("is_rotating"),
+        )
+        .where((F.size("constants") > 0) | F.col("is_rotating"))
     )
 
 

@@ -50,6 +50,8 @@ COLUMNS = SIDE_COLUMN + MAIN_COLUMN + SIDE_COLUMN
 SPLIT = "<h1>{title}</h1><div class=intro>{body}</div><div class=rest>{more}</div>"
 WHOLE = "{title}|{body}|{more}"
 NAMES = ["".join(letters) for letters in itertools.product("bcdfghjklm", repeat=4)]
+TEASERS = [f"Story {name} is one that you must not miss. " * 12 for name in NAMES[:7]]
+STAPLES = ["salt", "flour", "butter"]
 
 
 def row_of(side_boxes: list[str], article: str) -> str:
@@ -91,9 +93,12 @@ def site(
             comments="".join(comments),
             noise=prose(12),
             own_name=NAMES[number],
+            teasers="".join(f"<p>{TEASERS[(number + n) % len(TEASERS)]}</p>" for n in range(3)),
+            staple=STAPLES[number % len(STAPLES)],
             banner="<div><p>We are closed today.</p></div>" * (number % 2),
             legal="The small print is long. " * 150,
         )
+        texts["staple"] = [STAPLES[number % len(STAPLES)]]
         expected = article.format(**{name: "|".join(parts) for name, parts in texts.items()})
         pages.append((f"https://{host}/{number}", source, expected.replace("|", "\n\n")))
     return pages
@@ -232,6 +237,39 @@ SITES = {
         20,
         "{title}|{title}|{body}|{items}",
     ),
+    **{
+        f"long teasers {place}": site(layout, f"{place}.teasers.example", 20, WHOLE)
+        for place, layout in {
+            "before": "<div>{teasers}</div><div><h1>{title}</h1>{body}{more}</div>",
+            "after": "<main><div class=a><h1>{title}</h1>{body}{more}</div><div class=b>{teasers}",
+            "between": "<div><h1>{title}</h1><div class=a>{body}</div><div class=k>{teasers}</div>"
+            "<div class=b>{more}",
+        }.items()
+    },
+    "recurring items": site(
+        "<div><h1>{title}</h1><div class=i><ul><li>{staple}</ul></div><div class=m>{body}",
+        "staples.example",
+        20,
+        "{title}|{staple}|{body}",
+    ),
+    "recurring box in the article": site(
+        "<article><h1>{title}</h1>{body}<div class=n><p>{staple}</div>{more}",
+        "note.example",
+        20,
+        "{title}|{body}|{staple}|{more}",
+    ),
+    "every story retitled": [
+        (url, source.replace("<h1>", f"<h1>{n} "), f"{n} {article}")
+        for url, source, article in site(f"<main>{SPLIT}</main>", "again.example", 4, WHOLE)
+        for n in range(3)
+    ],
+    "small last part": site(
+        "<main><div class=top><h1>{title}</h1>{body}{more}</div><div class=end><p>{title}</div>"
+        "<div class=u>{comments}</div></main>" + SIDE_COLUMN,
+        "coda.example",
+        20,
+        WHOLE + "|{title}",
+    ),
     "revisions": recrawls(
         f"<div><h1>{{title}}</h1><p>{UPDATE}</p>{{body}}</div>",
         "revised.example",
