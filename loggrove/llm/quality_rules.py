@@ -13,7 +13,7 @@ from __future__ import annotations
 import math
 import string
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,7 @@ from loggrove.llm.runs import Runs, byte_class, find_runs, terminated_bytes
 from loggrove.llm.tasks import bounded_batches, unpack_rows
 from loggrove.relational.sequences import sample_per_group
 from loggrove.session import materialize_as_table
+from loggrove.sources.tables import StoredTable
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -78,6 +79,13 @@ def apply_quality_rules(
     empty table gives no rows.
     """
     measured = materialize_as_table(rule_statistics(docs))
+    return fit_quality_filter(measured, labels, max_examples, rejection_cost).judge(measured)
+
+
+def fit_quality_filter(
+    measured: DataFrame, labels: DataFrame, max_examples: int = 50_000, rejection_cost: float = 2.0
+) -> QualityFilter:
+    """The filter of ``apply_quality_rules``, from ``rule_statistics``, for use on any documents."""
     verdicts = (
         labels.where(F.col("quality").isin(0, 1))
         .groupBy("doc_id")
@@ -92,8 +100,7 @@ def apply_quality_rules(
     forest = IsolationForest.grow(_matrix(examples.sort_by("sample_no")["ratios"].combine_chunks()))
     score = forest.score(rule_ratios()).alias("anomaly_score")
     threshold = calibrate_threshold(labelled.select("is_good", score), rejection_cost)
-    is_kept = ~F.col("base_failed") & (F.col("anomaly_score") <= threshold)
-    return measured.select("*", score).withColumn("kept", is_kept)
+    return QualityFilter(forest, threshold)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -256,6 +263,34 @@ class IsolationForest:
         return anomaly_score(ratios)
 
 
+@dataclass(frozen=True)
+class QualityFilter:
+    """A forest and its threshold. Stored once, it holds later crawls to the same standard."""
+
+    forest: IsolationForest
+    threshold: float
+
+    def judge(self, measured: DataFrame) -> DataFrame:
+        """Add ``anomaly_score`` and ``kept`` to a table or stream of ``rule_statistics``."""
+        scored = measured.withColumn("anomaly_score", self.forest.score(rule_ratios()))
+        is_ordinary = F.col("anomaly_score") <= self.threshold
+        return scored.withColumn("kept", ~F.col("base_failed") & is_ordinary)
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the filter as a table with a row per tree, in place of an earlier one."""
+        arrays = {name: pa.array(list(array)) for name, array in vars(self.forest).items()}
+        trees = pa.table(arrays | {"tree": np.arange(len(self.forest.cuts))})
+        rows = spark.createDataFrame(trees).withColumn("threshold", F.lit(self.threshold))
+        StoredTable(spark, folder).replace(rows.coalesce(1))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> QualityFilter:
+        """The filter that was last saved in ``folder``."""
+        trees = StoredTable(spark, folder).read().toArrow().sort_by("tree")
+        arrays = (np.array(trees[field.name].to_pylist()) for field in fields(IsolationForest))
+        return cls(IsolationForest(*arrays), trees["threshold"][0].as_py())
+
+
 def expected_path_length(n_points: int) -> float:
     """The mean number of random splits that isolate one of ``n_points``."""
     return 2 * sum(1 / n for n in range(2, n_points + 1))
@@ -299,3 +334,33 @@ def _in_repeated_window(words: Runs) -> np.ndarray:
     for offset in range(3):
         covered[repeated + offset] = True
     return covered
+
+
+BASE_STATISTICS_SQL = r"""
+WITH split AS (
+    SELECT doc_id, coalesce(text, '') AS whole,
+           regexp_extract_all(whole, '[^\x20\x09-\x0D]+') AS words,
+           [line FOR line IN string_split(whole, chr(10))
+                 IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
+    FROM documents
+), placed AS (
+    SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM split
+), triples AS (
+    SELECT doc_id, place,
+           word || ' ' || lead(word) OVER in_text || ' ' || lead(word, 2) OVER in_text AS triple
+    FROM placed WINDOW in_text AS (PARTITION BY doc_id ORDER BY place)
+), repeated AS (
+    SELECT doc_id, place FROM triples WHERE triple IS NOT NULL
+    QUALIFY count(*) OVER (PARTITION BY doc_id, triple) > 1
+), covered AS (
+    SELECT doc_id, count(DISTINCT place) AS n
+    FROM (SELECT doc_id, unnest(range(place, place + 3)) AS place FROM repeated) GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words,
+       length(regexp_replace(whole, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+       len(regexp_extract_all(whole, '[#*$%&|<>]')) AS n_symbols,
+       len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+       coalesce(n, 0) AS n_repeat_words,
+       n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
+FROM split LEFT JOIN covered USING (doc_id)
+"""

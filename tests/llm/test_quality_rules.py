@@ -7,14 +7,15 @@ import random
 import re
 from collections import Counter
 
+import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from loggrove.llm import quality_rules
-from loggrove.llm.quality_rules import COUNTS, IsolationForest, apply_quality_rules
-from tests.helpers import frame, rows
+from loggrove.llm.quality_rules import COUNTS, IsolationForest, QualityFilter, apply_quality_rules
+from tests.helpers import assert_same, frame, rows
 
 LABELS = "doc_id long, quality int"
 
@@ -154,3 +155,28 @@ def test_repeated_rows_null_ids_clashing_columns_and_empty_tables(spark):
     found = rows(apply_quality_rules(docs, labels), "doc_id", "n_words", "kept")
     assert found == [(None, 240, True), (1, 240, True), (1, 240, True), (2, 0, False)]
     assert apply_quality_rules(docs.limit(0), labels.limit(0)).collect() == []
+
+
+def test_a_saved_filter_judges_a_stream_as_it_did_the_table(spark, tmp_path):
+    chance, inbox, folder = random.Random(6), str(tmp_path / "inbox"), str(tmp_path / "filter")
+    texts = [prose(chance).replace(" ", " " if n < 90 else "## ") for n in range(100)]
+    docs = frame(spark, enumerate([*texts, None, ""]), "doc_id long, text string")
+    labels = frame(spark, [(n, int(n < 90)) for n in range(100)], LABELS)
+    measured = quality_rules.rule_statistics(docs)
+    fitted = quality_rules.fit_quality_filter(measured, labels)
+    fitted.save(spark, folder)
+
+    docs.write.parquet(inbox)
+    live = quality_rules.rule_statistics(spark.readStream.schema(docs.schema).parquet(inbox))
+    writer = QualityFilter.load(spark, folder).judge(live).writeStream.format("memory")
+    writer.queryName("judged").trigger(availableNow=True).start().awaitTermination()
+    assert rows(spark.table("judged")) == rows(fitted.judge(measured))
+    assert rows(spark.table("judged").where("kept"), "doc_id") == [(n,) for n in range(90)]
+
+
+def test_the_base_statistics_of_the_query_equal_their_sql(spark, small_dir):
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{small_dir}/documents.parquet").create_view("documents")
+        expected = connection.sql(quality_rules.BASE_STATISTICS_SQL).to_arrow_table()
+    found = quality_rules.quality_verdicts(spark, small_dir)
+    assert_same(found.drop("kept", "anomaly_score"), expected)
