@@ -110,13 +110,29 @@ class Reading:
 
     def votes(self) -> list[tuple[int, bool]]:
         """Each slot with varying text, and whether most of that text is in the article."""
-        chosen, balance = set(self.article), Counter()
+        chosen, balance = {*self.article, self._likely_headline()}, Counter()
         for index, block in enumerate(self.blocks):
             if self.layout.varies(block):
                 sign = 1 if index in chosen else -1
                 balance[self.layout.slots[block.node]] += sign * block.n_chars
         return [(slot, n_chars >= 0) for slot, n_chars in balance.items()]
 
+    def _likely_headline(self) -> int | None:
+        """The varying heading right before an article whose markup names no headline.
+
+        On its own page it could as well name the site or a rubric, so it only gets a vote.
+        """
+        if self.headline is not None or not self.article or self._tag(self.article[0]) in HEADINGS:
+            return None
+        for index in reversed(range(self.article[0])):
+            block = self.blocks[index]
+            if self.varies[index] and not block.in_menu:
+                is_doubtful = self.doubts[block.node] > self.doubts[self.core]
+                tags = ("h1",) if is_doubtful else ("h1", "h2", "h3")
+                is_own = self._tag(index) in tags and not self.layout.is_rotating[block.box]
+                return index if is_own else None
+        return None
+
     def _tag(self, index: int) -> str:
         block = self.blocks[index]
         tag = self.nodes[block.node].tag

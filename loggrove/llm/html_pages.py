@@ -38,25 +38,27 @@ _IMPLIED_ENDS = {
 }
 
 # Words in a class, id or role that hint at page furniture, that mark readers' comments, and that
-# mark an article's own parts; and the starts of class names that describe a state or a topic.
+# mark an article's own parts; and the starts and ends of names that describe a state or a topic.
 _FURNITURE_WORDS = frozenset(
     """ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs
     complementary consent contentinfo cookie cookies dialog footer masthead menu modal nav navbar
     navigation newsletter notice pagination popup promo related share sharing sidebar signup social
     sponsor sponsored subscribe""".split()
 )
-_COMMENT_WORDS = frozenset("comment comments replies".split())
+_COMMENT_WORDS = frozenset("comment commentlist comments replies".split())
 _ARTICLE_WORDS = frozenset("article entry post story".split())
 _MODIFIERS = ("category-", "has-", "is-", "no-", "tag-", "with-")
+_STATES = ("-allowed", "-closed", "-disabled", "-enabled", "-off", "-on", "-open")
 _FURNITURE_CAPTION = re.compile(
-    r"(?:[0-9]+ )?(?:readers?'? )?(?:comments?|replies)[ ():0-9]*|advertisement|sponsored"
-    r"|related (?:articles|posts|stories)|you (?:may|might) also like",
+    r"(?P<comments>(?:[0-9]+ )?(?:readers?'? )?(?:comments?|replies)[ ():0-9]*)"
+    r"|advertisement|sponsored|related (?:articles|posts|stories)|you (?:may|might) also like",
     re.I,
 )
 
 _MARKUP = re.compile(
     r"<(?:!--.*?(?:-->|\Z)"
-    r"|(script|style|title|textarea|noscript|template|iframe|svg(?![^<>]*/>))(?=[\s/>])[^>]*>?"
+    r"|(script|style|title|textarea|noscript|template|iframe"
+    r"|(?:audio|canvas|svg|video)(?![^<>]*/>))(?=[\s/>])[^>]*>?"
     r"(.*?)(?:</\1\s*>|\Z)"
     r"""|(/?)([a-z][^\s/>]*)((?:[^>=]++|=\s*+(?:"[^"]*"|'[^']*')?)*+)>?"""
     r"|[!?/][^>]*>?)",
@@ -110,35 +112,52 @@ def read_tree(tree: str) -> list[Node]:
 
 
 class _Element:
-    """A block-level element, which holds the page's texts from ``first`` up to ``stop``."""
+    """A block-level element, which holds the page's texts from ``first`` up to ``stop``.
 
-    def __init__(self, tag: str, attributes: str, parent: _Element | None, first: int) -> None:
+    One that ``follows_headline`` stands where the article begins, and readers cannot have commented
+    yet. Unless it is plainly named for comments, it is only suspect, and the wrapper decides.
+    """
+
+    def __init__(
+        self, tag: str, attributes: str, parent: _Element | None, first: int, follows_headline: bool
+    ) -> None:
+        values = {key.lower(): text.strip("\"'") for key, text in _ATTRIBUTE.findall(attributes)}
+        self.end_tag = tag
+        if tag in ("div", "section") and values.get("role") in ("article", "main"):
+            tag = values["role"]
+        elif tag == "footer" and parent.tag in ("blockquote", "figure"):
+            tag = "figcaption"
         self.tag, self.parent, self.first, self.stop = tag, parent, first, first
         self.children: list[_Element] = []
+        self.next: _Element | None = None
         self.text = self.name = ""
+        self.anchor: list[str] = []
         self.article = (parent and parent.article) or (self if tag == "article" else None)
         self.in_main = tag in ("article", "main") or bool(parent and parent.in_main)
+        self.in_header = tag == "header" or bool(parent and parent.in_header)
         self.is_dropped, self.is_suspect = tag in _FURNITURE, tag == "form"
         self.in_suspect = self.in_menu = False
 
-        words = set()
-        if attributes:
-            values = {
-                key.lower(): text.strip("\"'") for key, text in _ATTRIBUTE.findall(attributes)
-            }
+        words = []
+        if values:
             names = " ".join(values.get(key, "") for key in ("class", "id", "role")).split()
             names = [name for name in names if not name.startswith(_MODIFIERS)]
-            words = {word.lower() for word in _NAME_WORD.findall(" ".join(names))}
+            names[1:] = [name for name in names[1:] if not name.endswith(_STATES)]
+            words = _words(" ".join(names))
             self.name = re.sub("[0-9]", "", names[0]) if names else ""
+            if self.in_main and len(words) > 1 and names == [values.get("id")]:
+                self.anchor = words
             style = values.get("style", "").replace(" ", "").lower()
             self.is_dropped |= "hidden" in values or "display:none" in style
-            self.is_suspect |= not words.isdisjoint(_FURNITURE_WORDS)
-        is_page_part = not self.in_main and words.isdisjoint(_ARTICLE_WORDS)
+            self.is_suspect |= not _FURNITURE_WORDS.isdisjoint(words)
+        is_page_part = not self.in_main and _ARTICLE_WORDS.isdisjoint(words)
         self.is_suspect |= "header" in words and is_page_part
         # By the HTML standard, an article within an article is a comment on it.
-        is_comment = not words.isdisjoint(_COMMENT_WORDS) or (
+        is_comment = not _COMMENT_WORDS.isdisjoint(words) or (
             tag == "article" and self.article is not self
         )
+        if is_comment and follows_headline and _COMMENT_WORDS.isdisjoint(words[:1]):
+            is_comment, self.is_suspect = False, True
         self.seems_dropped = is_comment or (tag == "header" and is_page_part)
 
 
@@ -156,7 +175,7 @@ class Page:
     """
 
     def __init__(self, source: str) -> None:
-        self.root = _Element("body", "", None, 0)
+        self.root = _Element("body", "", None, 0, False)
         self.title = ""
         self._texts: list[_Text] = []
         self._elements = [self.root]
@@ -164,6 +183,7 @@ class Page:
         self._open_tags: dict[str, int] = defaultdict(int)
         self._runs: list[str] = []
         self._link_chars = self._link_depth = 0
+        self._at_headline = False
 
         source = _LONG_REFERENCE.sub(r"&#\1", source.removeprefix("﻿"))
         position, after_break = 0, False
@@ -223,13 +243,14 @@ class Page:
         own_texts = defaultdict(list)
         for text in self._texts:
             own_texts[text.element].append(text)
+            if text.element.tag in HEADINGS:
+                _drop_announced(text.element)
 
         # The characters and prose that count below each element, and if it holds a main part.
         counted: dict[_Element, tuple[int, int, bool]] = {}
         for element in reversed(self._elements):
             chars = prose = 0
-            names_page = element.tag in HEADINGS and self._opens_title(element.text)
-            has_main = element.tag in ("h1", "main") or names_page
+            has_main = element.tag == "main" or self._names_page(element)
             for text in own_texts.get(element, ()):
                 chars, prose = chars + len(text.text), prose + text.n_prose
             for child in element.children:
@@ -239,6 +260,8 @@ class Page:
 
             is_menu = chars - prose > _MENU_LINK_SHARE * chars and not has_main
             element.in_menu = is_menu and (element.tag in _LISTS or element.tag in BOXES)
+            if element.anchor and self._is_anchored_part(element, prose):
+                element.is_suspect = element.seems_dropped = False
             element.seems_dropped |= bool(_FURNITURE_CAPTION.fullmatch(self._caption(element)))
             if chars and has_main and (element.is_suspect or element.seems_dropped):
                 # A form or a "sidebar-layout" box can wrap the page; a header can be the article's.
@@ -247,6 +270,9 @@ class Page:
                 is_titled = self._opens_title(self._texts[element.first].text)
                 if is_wrapper or (is_titled and element.parent is not self.root):
                     element.is_suspect = element.seems_dropped = False
+                elif element.tag == "header":
+                    # Only other pages can show whether it names the site or the article.
+                    element.is_suspect, element.seems_dropped = True, False
             element.is_dropped |= element.seems_dropped
             is_apart = element.is_dropped or element.is_suspect or element.in_menu
             counted[element] = (0, 0, False) if is_apart else (chars, prose, has_main)
@@ -305,6 +331,15 @@ class Page:
     def _opens_title(self, text: str) -> bool:
         return bool(text) and self.title.startswith(text)
 
+    def _names_page(self, element: _Element) -> bool:
+        return element.tag == "h1" or (element.tag in HEADINGS and self._opens_title(element.text))
+
+    def _is_anchored_part(self, element: _Element, n_prose: int) -> bool:
+        """Whether an id only links to a heading or section of the article, like "related-work"."""
+        if element.tag in HEADINGS:
+            return not _FURNITURE_CAPTION.fullmatch(element.text)
+        return n_prose >= PARAGRAPH_CHARS and _words(self._caption(element)) == element.anchor
+
     def _caption(self, box: _Element) -> str:
         """The heading with which a box opens, if any."""
         if box.tag not in ("div", "section") or box.first == box.stop:
@@ -332,6 +367,8 @@ class Page:
             element.text = element.text or text
             n_prose = max(len(text) - self._link_chars, 0)
             self._texts.append(_Text(text, len(self._texts), n_prose, element))
+            is_subtitle = self._at_headline and (element.tag in HEADINGS or element.in_header)
+            self._at_headline = is_subtitle or self._names_page(element)
         self._runs, self._link_chars = [], 0
 
     def _start_element(self, tag: str, attributes: str) -> None:
@@ -339,16 +376,19 @@ class Page:
             self._close_from(len(self._open) - 1)
         if tag != "hr":
             parent = self._open[-1]
-            self._open.append(_Element(tag, attributes, parent, len(self._texts)))
-            parent.children.append(self._open[-1])
-            self._elements.append(self._open[-1])
+            element = _Element(tag, attributes, parent, len(self._texts), self._at_headline)
+            if parent.children:
+                parent.children[-1].next = element
+            parent.children.append(element)
+            self._open.append(element)
+            self._elements.append(element)
             self._open_tags[tag] += 1
 
     def _end_element(self, tag: str) -> None:
         if not self._open_tags[tag]:
             return
         for depth in range(len(self._open) - 1, 0, -1):
-            if self._open[depth].tag == tag:
+            if self._open[depth].end_tag == tag:
                 self._close_from(depth)
                 break
 
@@ -356,10 +396,27 @@ class Page:
         while len(self._open) > depth:
             element = self._open.pop()
             element.stop = len(self._texts)
-            self._open_tags[element.tag] -= 1
+            self._open_tags[element.end_tag] -= 1
         if self._link_depth > depth:
             self._link_depth = 0
 
 
+def _drop_announced(heading: _Element) -> None:
+    """Drop a heading such as "Related posts" with the lists, or boxes of comments, right after it.
+
+    Paragraphs are never dropped, as an article may well have a section about comments.
+    """
+    if caption := _FURNITURE_CAPTION.fullmatch(heading.text):
+        announced, sibling = _LISTS | BOXES if caption["comments"] else _LISTS, heading.next
+        heading.is_dropped |= heading.parent.first < heading.first == heading.parent.stop - 1
+        while sibling and sibling.tag in announced:
+            heading.is_dropped = sibling.seems_dropped = True
+            sibling = sibling.next
+
+
+def _words(names: str) -> list[str]:
+    return [word.lower() for word in _NAME_WORD.findall(names)]
+
+
 def _digest(text: str) -> int:
     return xxhash.xxh3_64_intdigest(text.encode()) >> 1

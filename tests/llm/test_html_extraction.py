@@ -48,7 +48,7 @@ MAIN_COLUMN = "<div><h1>{title}</h1>{body}</div>"
 COLUMNS = SIDE_COLUMN + MAIN_COLUMN + SIDE_COLUMN
 
 SPLIT = "<h1>{title}</h1><div class=intro>{body}</div><div class=rest>{more}</div>"
-WHOLE = "{title}|{body}|{more}"
+BODY, LED, WHOLE = "{title}|{body}", "{title}|{title}|{body}", "{title}|{body}|{more}"
 NAMES = ["".join(letters) for letters in itertools.product("bcdfghjklm", repeat=4)]
 TEASERS = [f"Story {name} is one that you must not miss. " * 12 for name in NAMES[:7]]
 STAPLES = ["salt", "flour", "butter"]
@@ -112,7 +112,72 @@ def recrawls(layout: str, host: str, article: str = "{title}|{body}") -> list[tu
 
 UPDATE = "Update at CRAWL: " + "the story goes on. " * 5 + "End."
 
+# Layouts whose tags and names mislead, each with the article that it holds.
+MISLEADING = {
+    "state in a class": ("<h1>{title}</h1><p>{title}<div class='entry comments-open'>{body}", LED),
+    "comment word on the text": ("<h1>{title}</h1><div class=section-comment>{body}{more}", WHOLE),
+    "comments after such a text": (
+        "<h1>{title}</h1><div class=section-comment>{body}{more}</div>"
+        "<div class=reader-comments>{comments}</div>",
+        WHOLE,
+    ),
+    "comments on a picture": ("<h1>{title}</h1><img><div id=comments>{comments}</div>", "{title}"),
+    "article in an article": (
+        "<article><header><h1>{title}</h1><p>{title}</header><article>{body}</article>"
+        "<article>{more}</article>",
+        LED,
+    ),
+    "headline in the header": ("<header><h1>{title}</h1></header><div>{body}{more}", WHOLE),
+    "headline in a page header": ("<div class=page-header><h1>{title}</h1></div><div>{body}", BODY),
+    "site name in the header": ("<header><h1>Site</h1></header><div>{more}", "{more}"),
+    "rubric in the header": ("<header><h1>{staple}</h1></header><div>{more}", "{more}"),
+    "advert's heading": ("<div class=ad><h2>{noise}</h2></div><div>{more}", "{more}"),
+    "lesser heading as headline": (
+        "<div id=logo><h1>Site</h1></div><div class=t><h2>{title}</h2></div>"
+        "<div class=b>{body}{more}</div>" + SIDE_COLUMN,
+        WHOLE,
+    ),
+    **{
+        f"role {role}": (
+            f"<div role={role}><div class=top><h1>{{title}}</h1>{{body}}{{more}}</div>"
+            "<div class=end><p>{title}</div></div>" + SIDE_COLUMN,
+            WHOLE + "|{title}",
+        )
+        for role in ("main", "article")
+    },
+    "anchors": (
+        "<article><h1>{title}</h1>{body}<h2 id=comments-in-code>Comments in code</h2>{more}"
+        "<section id=related-work><h2>Related work</h2>{more}</section>"
+        "<section id=related-posts><h2>Related posts</h2><p>{noise}</section>",
+        "{title}|{body}|Comments in code|{more}|Related work|{more}",
+    ),
+    "announced furniture": (
+        "<div><h1>{title}</h1>{body}<h3>Related articles</h3><ul>{links}</ul><div>{more}</div>"
+        "<h3>3 Comments</h3><ol>{items}</ol><div><p>{noise}</div>",
+        WHOLE,
+    ),
+    "comments or none": ("<div><h1>{title}</h1>{body}<h2>Comments</h2>{comments}</div>", BODY),
+    "form around all": ("<form><div class=t><h2>{title}</h2></div><div>{body}{more}", WHOLE),
+    "heading with an id": ("<article><h1>{title}</h1><h2 id=social-life>{title}</h2>{body}", LED),
+    "section about comments": (
+        "<article><h1>{title}</h1>{body}<h2>Comments</h2>{more}",
+        "{title}|{body}|Comments|{more}",
+    ),
+    "quotation and film": (
+        "<article><h1>{title}</h1>{body}<video>{noise}</video><audio/>"
+        "<blockquote>{more}<footer>{title}</footer></blockquote><footer>{noise}</footer>",
+        WHOLE + "|{title}",
+    ),
+}
+
 SITES = {
+    **{
+        name: site(layout, f"misleading{number}.example", 20, article)
+        for number, (name, (layout, article)) in enumerate(MISLEADING.items())
+    },
+    "site name on a lone page": site(
+        "<header><h1>Site</h1></header><div>{more}", "lone.example", 1, "{more}"
+    ),
     "semantic": site(SEMANTIC, "semantic.example", 12),
     "single": site(SEMANTIC, "single.example", 1),
     "opaque": site(OPAQUE, "opaque.example", 20),
