@@ -9,7 +9,9 @@ sorted by their turns and cut into even ranges, in which every subtree is contig
 its range through all depths. Only the nodes on the paths of its first and last conversation can
 have members elsewhere. They stay *open*, and are peeled again with the neighbouring ranges' ones.
 
-Turns travel as 16-byte digests, so no text is shuffled.
+Turns travel as 16-byte digests, so no text is shuffled. Very long conversations are cut into
+``conversation_bands``. Their lower bands are peeled once beforehand, so that every band knows the
+totals below it and none has to wait for another.
 """
 
 from __future__ import annotations
@@ -26,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from loggrove.llm.conversation_bands import DIGEST_BYTES, cut_into_bands, with_totals_below
 from loggrove.relational.joins import lookup_join
 from loggrove.session import materialize_as_table, shuffle_partitions
 
@@ -34,27 +37,29 @@ NODE_COLUMNS = (
     *("n_convs", "n_children", "n_leaves", "saved_tokens", "ends_sha256"),
 )
 
-_DIGEST_BYTES = 16
 _MERGE_FAN_IN = 256
 _BATCH_ROWS = 4096
 
 _TOTALS = ("conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens")
-_OPEN_COLUMNS = ("turns", "lengths", "first_end", "ends", *_TOTALS)
+_OPEN_COLUMNS = ("turns", "lengths", "band", "first_end", "ends", *_TOTALS)
 _PEELED = pa.schema(
-    dict.fromkeys((*_TOTALS, "depth", "parent_conv_id", "first_end"), pa.int64())
+    dict.fromkeys((*_TOTALS, "band", "depth", "parent_conv_id", "first_end"), pa.int64())
     | dict.fromkeys(("turns", "key", "parent_key"), pa.binary())
     | {"lengths": pa.list_(pa.int32()), "ends": pa.string(), "ends_sha256": pa.string()}
 )
 
 
 def prefix_trie(
-    turns: DataFrame, conversations: DataFrame | None = None, chunk_turns: int = 200_000
+    turns: DataFrame,
+    conversations: DataFrame | None = None,
+    chunk_turns: int = 200_000,
+    band_turns: int = 10_000,
 ) -> DataFrame:
     """One row for each distinct opening of the conversations, the empty one included.
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``. ``conversations`` may list further
     ``conv_id``s; those without turns belong only to the root. A task peels about ``chunk_turns``
-    turns at a time, which does not change the result. The columns are:
+    turns at a time, and a row holds up to ``band_turns``. Neither changes the result, which has:
 
     * ``conv_id`` and ``depth``: the smallest member and the number of turns, which name the node.
     * ``parent_conv_id``: the parent's ``conv_id``; null for the root.
@@ -66,11 +71,26 @@ def prefix_trie(
     first. Every row is a turn, also if it is repeated; different turns with one number are ordered
     by their digests. Rows without a ``conv_id`` are left out, and other columns are ignored.
     Without conversations there is no root and no row. Any number of conversations may be equal or
-    open alike, but a single one is one row of 20 bytes a turn.
+    open alike, and a single one may have any number of turns.
     """
-    spark = turns.sparkSession
-    n_ranges, steps = shuffle_partitions(spark), []
-    nodes = materialize_as_table(_ended_conversations(turns, conversations))
+    pieces = materialize_as_table(cut_into_bands(turns, conversations, band_turns))
+    band, depth = F.col("band"), F.col("depth")
+    if pieces.where(band > 0).isEmpty():
+        return peel_pieces(pieces, chunk_turns).drop("band")
+
+    anchors = peel_pieces(pieces.where(band > 0), chunk_turns).where(depth == 1)
+    pieces = materialize_as_table(with_totals_below(pieces, anchors))
+    lower = (
+        peel_pieces(pieces.where(band > 0), chunk_turns)
+        .where(depth > 1)
+        .withColumn("depth", band * band_turns + depth - 1)
+    )
+    return peel_pieces(pieces.where(band == 0), chunk_turns).unionByName(lower).drop("band")
+
+
+def peel_pieces(nodes: DataFrame, chunk_turns: int) -> DataFrame:
+    """The trie above some open nodes: the ``NODE_COLUMNS``, and the ``band`` of each node."""
+    n_ranges, steps = shuffle_partitions(nodes.sparkSession), []
     while True:
         steps.append(materialize_as_table(_peel_ranges(nodes, n_ranges, chunk_turns)))
         if n_ranges == 1:
@@ -85,17 +105,17 @@ def prefix_trie(
     )
     is_waiting = F.col("parent_key").isNotNull()
     adopted = lookup_join(closed.where(is_waiting).drop("parent_conv_id"), parents, ["parent_key"])
-    return closed.where(~is_waiting).unionByName(adopted).select(*NODE_COLUMNS)
+    return closed.where(~is_waiting).unionByName(adopted).select(*NODE_COLUMNS, "band")
 
 
 class Path:
-    """A conversation's turns, their lengths, and a key for each of its openings."""
+    """A conversation's turns in one band, their lengths, and a key for each of its openings."""
 
-    def __init__(self, turns: bytes, lengths: list[int]) -> None:
-        self.turns, self.lengths, self.keys = turns, lengths, [b""]
-        for start in range(0, len(turns), _DIGEST_BYTES):
-            opening = self.keys[-1] + turns[start : start + _DIGEST_BYTES]
-            self.keys.append(hashlib.blake2b(opening, digest_size=_DIGEST_BYTES).digest())
+    def __init__(self, turns: bytes, lengths: list[int], band: int) -> None:
+        self.turns, self.lengths, self.band, self.keys = turns, lengths, band, [b""]
+        for start in range(0, len(turns), DIGEST_BYTES):
+            opening = self.keys[-1] + turns[start : start + DIGEST_BYTES]
+            self.keys.append(hashlib.blake2b(opening, digest_size=DIGEST_BYTES).digest())
 
 
 class Ends:
@@ -150,6 +170,7 @@ class Node:
         if self.depth:
             self.saved_tokens += (self.n_convs - 1) * self.path.lengths[self.depth - 1]
         return {name: getattr(self, name) for name in _TOTALS} | {
+            "band": self.path.band,
             "depth": self.depth,
             "ends_sha256": self.ends.hash.hexdigest(),
             "key": self.key if self.is_awaited else None,
@@ -158,8 +179,9 @@ class Node:
     def hand_on(self) -> dict:
         """The members found so far as a row for a later task. The node then counts from nothing."""
         row = {name: getattr(self, name) for name in _TOTALS} | {
-            "turns": self.path.turns[: self.depth * _DIGEST_BYTES],
+            "turns": self.path.turns[: self.depth * DIGEST_BYTES],
             "lengths": self.path.lengths[: self.depth],
+            "band": self.path.band,
             "first_end": self.ends.first_kept,
             "ends": self.ends.kept[1:].decode(),
         }
@@ -204,7 +226,7 @@ def peel_range(rows: Iterable[dict], is_whole: bool, chunk_turns: int) -> Iterat
     nodes, open_keys, path, n_turns = {}, set(), None, 0
     for turns, equal_rows in itertools.groupby(rows, lambda row: row["turns"]):
         first = next(equal_rows)
-        path = Path(turns, first["lengths"])
+        path = Path(turns, first["lengths"], first["band"])
         if not open_keys and not is_whole:
             open_keys.update(path.keys)
         node = Node(path, len(path.lengths), first["conv_id"], ends=Ends(keeps_ids=not is_whole))
@@ -241,30 +263,3 @@ def _peel_ranges(nodes: DataFrame, n_ranges: int, chunk_turns: int) -> DataFrame
         .sortWithinPartitions("turns", "first_end")
         .mapInArrow(peel_partition, from_arrow_schema(_PEELED))
     )
-
-
-def _ended_conversations(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
-    """Every conversation as an open node with itself as the only member."""
-    role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
-    # The role's length keeps the border between role and text.
-    hashed = F.unhex(F.sha2(F.concat_ws(":", F.length(role), role, text), 256))
-    digest = F.substring(hashed, 1, _DIGEST_BYTES)
-    step = F.struct("turn", digest.alias("digest"), F.length(text).alias("length"))
-    steps = turns.select("conv_id", step.alias("step"))
-    if conversations is not None:
-        steps = steps.unionByName(conversations.select("conv_id"), allowMissingColumns=True)
-    zero = F.lit(0).cast("long")
-    return (
-        steps.where(F.col("conv_id").isNotNull())
-        .groupBy(F.col("conv_id").cast("long").alias("conv_id"))
-        .agg(F.sort_array(F.collect_list("step")).alias("steps"))
-        .select(
-            F.unhex(F.concat_ws("", F.transform("steps.digest", F.hex))).alias("turns"),
-            F.col("steps.length").alias("lengths"),
-            F.col("conv_id").alias("first_end"),
-            F.col("conv_id").cast("string").alias("ends"),
-            "conv_id",
-            (zero + 1).alias("n_convs"),
-            *(zero.alias(name) for name in ("n_children", "n_leaves", "saved_tokens")),
-        )
-    )

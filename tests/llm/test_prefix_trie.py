@@ -9,6 +9,7 @@ from collections import defaultdict
 import pytest
 
 from loggrove.llm import prefix_trie as trie
+from loggrove.llm.conversation_bands import cut_into_bands
 from loggrove.llm.prefix_trie import prefix_trie
 from loggrove.session import session_conf
 from tests.helpers import frame, rows
@@ -73,6 +74,30 @@ def test_any_ranges_and_chunks_give_the_same_trie(spark, monkeypatch, n_ranges,
     assert found == plain_trie(conversations)
 
 
+def test_conversations_that_fork_and_end_at_any_band_give_the_same_trie(spark, limits):
+    chance, conversations = random.Random(8), {1000: ()}
+    phrases = [("user", "hi"), ("user", "hé🙂"), ("", "")]
+    for conv_id in chance.sample(range(-50, 900), 120):
+        earlier = chance.choice(list(conversations.values()))
+        opening = earlier[: len(earlier) - chance.randrange(3)]
+        conversations[conv_id] = (*opening, *chance.choices(phrases, k=chance.randrange(7)))
+    # The same bands in another order are another opening.
+    a, b = (phrases[0],) * 4, (phrases[1],) * 4
+    conversations |= {2000: a + b + a, 2001: b + a + a, 2002: a + a + b, 2003: b + b + b}
+
+    ids = frame(spark, [(conv_id,) for conv_id in conversations], "conv_id long")
+    band_turns = 1 if limits == "tight" else 4
+    found = prefix_trie(turns_of(spark, conversations), ids, band_turns=band_turns)
+    assert rows(found) == plain_trie(conversations)
+
+
+def test_no_row_grows_with_a_conversation(spark):
+    records = [(1, None, "user", "again")] * 150 + [(1, n, "bot", str(n)) for n in range(880)]
+    pieces = cut_into_bands(frame(spark, records, SCHEMA), None, band_turns=100)
+    sizes = [len(lengths) for _, lengths in rows(pieces, "band", "lengths")]
+    assert sizes == [100, *[101] * 9, 31]
+
+
 def test_nulls_repeated_rows_and_long_texts(spark, limits):
     long = "x" * 2_000_000
     records = [
