@@ -50,6 +50,8 @@ RATIOS = (
     ("n_closed_lines", "n_lines"),
 )
 
+_ODDITIES = [f"{side} {part} per {whole}" for part, whole in RATIOS for side in ("low", "high")]
+
 # Bytes of UTF-8 by their part in a text. Every character beyond ASCII counts as a letter.
 _IN_WORD = ~byte_class(b" \t\n\v\f\r")
 _STARTS_CHAR = ~byte_class(range(0x80, 0xC0))
@@ -65,7 +67,7 @@ _SCORE_STEPS = 10_000
 def apply_quality_rules(
     docs: DataFrame, labels: DataFrame, max_examples: int = 50_000, rejection_cost: float = 2.0
 ) -> DataFrame:
-    """Each document's ``doc_id``, its ``rule_statistics``, its ``anomaly_score`` and ``kept``.
+    """Each document's ``doc_id``, ``rule_statistics``, ``anomaly_score``, ``kept`` and ``reason``.
 
     A document is kept unless it fails a base rule or scores above the threshold. The forest is
     grown on at most ``max_examples`` documents whose ``quality`` label is 1. The threshold is
@@ -97,18 +99,20 @@ def fit_quality_filter(
     good = labelled.where("is_good").withColumn("row_id", F.xxhash64("doc_id", *COUNTS))
     drawn = sample_per_group(good, ["is_good"], "row_id", max_examples, seed=0)
     examples = drawn.select("sample_no", rule_ratios().alias("ratios")).toArrow()
-    forest = IsolationForest.grow(_matrix(examples.sort_by("sample_no")["ratios"].combine_chunks()))
+    points = _matrix(examples.sort_by("sample_no")["ratios"].combine_chunks())
+    forest = IsolationForest.grow(points)
     score = forest.score(rule_ratios()).alias("anomaly_score")
     threshold = calibrate_threshold(labelled.select("is_good", score), rejection_cost)
-    return QualityFilter(forest, threshold)
+    typical = np.median(points, axis=0) if len(points) else np.zeros(len(RATIOS))
+    return QualityFilter(forest, threshold, typical)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's base statistics, and whether the rules and the forest keep it."""
+    """Every document's base statistics, whether the rules and the forest keep it, and why not."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
     return apply_quality_rules(docs, labels).select(
-        "doc_id", *BASE_COUNTS, "base_failed", "kept", "anomaly_score"
+        "doc_id", *BASE_COUNTS, "base_failed", "kept", "anomaly_score", "reason"
     )
 
 
@@ -253,6 +257,14 @@ class IsolationForest:
             total += lengths[nodes - n_leaves]
         return 0.5 ** (total / n_trees)
 
+    def oddest_features(self, points: np.ndarray, typical: np.ndarray) -> np.ndarray:
+        """For each point, the first of its features that alone would isolate ``typical`` soonest.
+
+        Mending one feature at a time would show nothing where several are odd.
+        """
+        masks = np.eye(len(typical), dtype=bool)
+        return np.argmax([self.scores(np.where(mask, points, typical)) for mask in masks], axis=0)
+
     def score(self, ratios: Column) -> Column:
         """The anomaly score of ``rule_ratios``."""
 
@@ -265,22 +277,54 @@ class IsolationForest:
 
 @dataclass(frozen=True)
 class QualityFilter:
-    """A forest and its threshold. Stored once, it holds later crawls to the same standard."""
+    """A forest, its threshold, and the ``typical`` ratios: the medians of its examples.
+
+    Stored once, it holds later crawls to the same standard.
+    """
 
     forest: IsolationForest
     threshold: float
+    typical: np.ndarray
 
     def judge(self, measured: DataFrame) -> DataFrame:
-        """Add ``anomaly_score`` and ``kept`` to a table or stream of ``rule_statistics``."""
-        scored = measured.withColumn("anomaly_score", self.forest.score(rule_ratios()))
-        is_ordinary = F.col("anomaly_score") <= self.threshold
-        return scored.withColumn("kept", ~F.col("base_failed") & is_ordinary)
+        """Add ``anomaly_score``, ``kept`` and ``reason`` to a table or stream of statistics.
+
+        The reason is null for a kept document. Otherwise it is "too short", "repetitive", or the
+        ratio that the forest finds oddest, such as "high n_symbols per word_chars".
+        """
+        # Tasks get only these parts, as the whole filter would need the package on the executors.
+        forest, threshold, typical = self.forest, self.threshold, self.typical
+
+        @F.arrow_udf("anomaly_score double, oddity string")
+        def assess(ratios: pa.Array, base_failed: pa.Array) -> pa.Array:
+            points = _matrix(ratios)
+            scores = forest.scores(points)
+            is_odd = (scores > threshold) & ~base_failed.to_numpy(False)
+            features, odd = np.zeros(len(points), np.intp), points[is_odd]
+            if len(odd):
+                features[is_odd] = forest.oddest_features(odd, typical)
+            is_high = points[np.arange(len(points)), features] > typical[features]
+            names = pa.array(_ODDITIES).take(pa.array(2 * features + is_high, mask=~is_odd))
+            return pa.StructArray.from_arrays([scores, names], ["anomaly_score", "oddity"])
+
+        reason = (
+            F.when(F.col("n_words") < MIN_WORDS, "too short")
+            .when(F.col("base_failed"), "repetitive")
+            .otherwise(F.col("_assessed.oddity"))
+        )
+        verdict = {"kept": reason.isNull(), "reason": reason}
+        return (
+            measured.withColumn("_assessed", assess(rule_ratios(), "base_failed"))
+            .withColumns({"anomaly_score": F.col("_assessed.anomaly_score"), **verdict})
+            .drop("_assessed")
+        )
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the filter as a table with a row per tree, in place of an earlier one."""
         arrays = {name: pa.array(list(array)) for name, array in vars(self.forest).items()}
         trees = pa.table(arrays | {"tree": np.arange(len(self.forest.cuts))})
-        rows = spark.createDataFrame(trees).withColumn("threshold", F.lit(self.threshold))
+        shared = {"threshold": F.lit(self.threshold), "typical": F.lit(self.typical.tolist())}
+        rows = spark.createDataFrame(trees).withColumns(shared)
         StoredTable(spark, folder).replace(rows.coalesce(1))
 
     @classmethod
@@ -288,7 +332,8 @@ class QualityFilter:
         """The filter that was last saved in ``folder``."""
         trees = StoredTable(spark, folder).read().toArrow().sort_by("tree")
         arrays = (np.array(trees[field.name].to_pylist()) for field in fields(IsolationForest))
-        return cls(IsolationForest(*arrays), trees["threshold"][0].as_py())
+        threshold, typical = (trees[name][0].as_py() for name in ("threshold", "typical"))
+        return cls(IsolationForest(*arrays), threshold, np.array(typical))
 
 
 def expected_path_length(n_points: int) -> float:

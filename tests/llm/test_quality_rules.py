@@ -129,6 +129,26 @@ def test_junk_of_a_kind_that_no_label_shows_is_rejected(spark):
     assert rows(kept, "doc_id") == [(n,) for n in range(400)]
 
 
+def test_the_oddest_feature_is_found_among_several_odd_ones():
+    forest = IsolationForest.grow(np.random.default_rng(4).normal(size=(500, 3)))
+    probes = np.array([[0, 0, 40], [-9, 2, 2], [2, 9, -2]], float)
+    assert forest.oddest_features(probes, np.zeros(3)).tolist() == [2, 0, 1]
+
+
+def test_every_rejection_has_its_reason(spark):
+    chance = random.Random(7)
+    good = [prose(chance) for _ in range(300)]
+    unclosed = [prose(chance).replace(".", ",") for _ in range(20)]
+    texts = [*good, *unclosed, None, "again and " * 40]
+    docs = frame(spark, enumerate(texts), "doc_id long, text string")
+    labels = frame(spark, [(n, int(n < 300)) for n in range(320)], LABELS)
+    found = rows(apply_quality_rules(docs, labels), "doc_id", "kept", "reason")
+    assert all(kept == (reason is None) for _, kept, reason in found)
+    reasons = [reason for _, _, reason in found]
+    assert set(reasons[300:320]) - {None} == {"low n_closed_lines per n_lines"}
+    assert reasons[320:] == ["too short", "repetitive"]
+
+
 def test_held_out_labels_are_met(spark, small_dir):
     folder = small_dir.replace("sf0.001", "sf0.01")
     docs, labels = (spark.read.parquet(f"{folder}/{n}.parquet") for n in ("documents", "labels"))
@@ -179,4 +199,4 @@ def test_the_base_statistics_of_the_query_equal_their_sql(spark, small_dir):
         connection.read_parquet(f"{small_dir}/documents.parquet").create_view("documents")
         expected = connection.sql(quality_rules.BASE_STATISTICS_SQL).to_arrow_table()
     found = quality_rules.quality_verdicts(spark, small_dir)
-    assert_same(found.drop("kept", "anomaly_score"), expected)
+    assert_same(found.drop("kept", "anomaly_score", "reason"), expected)
