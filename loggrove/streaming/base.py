@@ -28,6 +28,9 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A file of fewer rows is not worth a task of its own.
+_MIN_FILE_ROWS = 5_000
+
 JobFactory = Callable[[DataFrame, str], "StreamJob"]
 """Makes a job from its stream and its folder."""
 
@@ -121,13 +124,20 @@ class UpdatingJob(BatchwiseJob):
 def replay_documents(
     docs: DataFrame, folder: str, make_job: JobFactory, n_batches: int = 3
 ) -> StreamJob:
-    """Feed documents to a job in batches of about equal size, in ``ingested_at`` order."""
+    """Feed documents to a job in batches of about equal size, in ``ingested_at`` order.
+
+    A stretch of time lies in few partitions of a stored table. Its rows are therefore rolled into
+    a file for each core, so that the job works on them in parallel without a shuffle.
+    """
     shares = [batch / n_batches for batch in range(n_batches)]
-    starts = docs.agg(F.percentile_approx("ingested_at", shares, 100)).first()[0] or []
-    bounds = [F.col("ingested_at") >= instant(start) for start in starts[1:]]
+    starts, n_docs = docs.agg(F.percentile_approx("ingested_at", shares, 100), F.count("*")).first()
+    bounds = [F.col("ingested_at") >= instant(start) for start in (starts or [])[1:]]
+    n_files = n_batches * docs.sparkSession.sparkContext.defaultParallelism
+    file_rows = max(n_docs // n_files + 1, _MIN_FILE_ROWS)
     inbox, job = f"{folder}/inbox", None
     for has_begun, is_over in zip([F.lit(True), *bounds], [*bounds, F.lit(False)]):
-        docs.where(has_begun & ~is_over).write.mode("append").parquet(inbox)
+        batch = docs.where(has_begun & ~is_over)
+        batch.write.option("maxRecordsPerFile", file_rows).mode("append").parquet(inbox)
         if job is None:
             job = make_job(docs.sparkSession.readStream.schema(docs.schema).parquet(inbox), folder)
         job.catch_up()
