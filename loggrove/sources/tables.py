@@ -14,12 +14,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from loggrove.session import hadoop_path
+from loggrove.session import hadoop_path, session_conf
 
 POINTER = "CURRENT"
 
 _PART = "part"
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+# Spark merges partitions by their bytes, and would leave the files of all small parts to one task.
+_KEEP_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 @dataclass(frozen=True)
@@ -38,10 +40,12 @@ class BatchFolders:
         if done := self.finished(number):
             return done[number]
         subfolder = f"{self.folder}/v{number:08d}-{uuid.uuid4().hex[:8]}"
-        writer = rows.write
+        writer, conf = rows.write, {}
         if part is not None:
             writer = rows.withColumn(_PART, part).hint("rebalance", _PART).write.partitionBy(_PART)
-        writer.option(_MARK_SUCCESS, "true").save(subfolder, self.format)
+            conf = _KEEP_PARTITIONS
+        with session_conf(rows.sparkSession, conf):
+            writer.option(_MARK_SUCCESS, "true").save(subfolder, self.format)
         return subfolder
 
     def finished(self, number: int | None = None) -> dict[int, str]:

@@ -13,6 +13,8 @@ import pytest
 
 from loggrove import ExportSource, TreeLearner, match_lines
 from loggrove.session import materialize, session_conf
+from loggrove.sources.tables import BatchFolders
+from loggrove.streaming.base import AppendingJob, replay_documents
 from loggrove.streaming.ingest import ExportIngest, LineDeduplication, stream_dedupe_lines
 from loggrove.streaming.monitors import MismatchAlerts, MismatchBursts, MismatchRates
 from loggrove.streaming.relearning import DailyRelearning, TreeRefresh
@@ -223,6 +225,22 @@ def test_a_small_late_batch_reads_about_as_much_as_a_small_early_one(spark, deli
     assert costs[3] < 1.5 * costs[1] < costs[2] / 5
 
 
+def test_many_small_parts_are_written_by_several_tasks(spark, tmp_path):
+    numbers, settings = spark.range(200), spark.conf.getAll
+    BatchFolders(spark, str(tmp_path / "table")).write(numbers, 0, numbers.id % 20)
+    files = stored(tmp_path, "table")
+    assert len(files) == 20
+    assert len({file.name.split("-")[1] for file in files}) > 1
+    assert spark.conf.getAll == settings
+
+
+def test_a_replayed_batch_has_a_file_for_each_core(spark, tmp_path):
+    docs = docs_of(spark, ["ok"] * 24_000).coalesce(1)
+    job = replay_documents(docs, str(tmp_path), AppendingJob, n_batches=1)
+    assert len(list(tmp_path.glob("inbox/part-*"))) == spark.sparkContext.defaultParallelism
+    assert rows(job.result()) == rows(docs)
+
+
 def test_a_lone_tree_is_kept_current(spark, deliver):
     job, lines = partial(TreeRefresh, learner=TreeLearner(), mature_lines=3), ["a b", "a c"]
     for n_batches in (1, 2, 3):
