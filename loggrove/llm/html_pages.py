@@ -404,7 +404,8 @@ class Page:
 def _drop_announced(heading: _Element) -> None:
     """Drop a heading such as "Related posts" with the lists, or boxes of comments, right after it.
 
-    Paragraphs are never dropped, as an article may well have a section about comments.
+    It also goes if nothing follows it in its box. Paragraphs are never dropped, as an article may
+    well have a section about comments.
     """
     if caption := _FURNITURE_CAPTION.fullmatch(heading.text):
         announced, sibling = _LISTS | BOXES if caption["comments"] else _LISTS, heading.next
