@@ -36,6 +36,9 @@ PAGE_BYTES = Limit("spark.loggrove.pageBytes", 4 << 20)
 SEQUENCE_ROWS = Limit("spark.loggrove.sequenceRows", 500_000)
 """The longest ordered sequence that one window partition may hold."""
 
+ADAPTIVE = {"spark.sql.adaptive.enabled": "true"}
+"""Turns adaptive execution on, which Spark turns off in the session of a stream with state."""
+
 
 def create_session(master: str | None = None, **conf: str) -> SparkSession:
     """Start or join a session. Every job also runs on a session that the caller made."""

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from loggrove.session import hadoop_path, session_conf
+from loggrove.session import ADAPTIVE, hadoop_path, session_conf
 
 POINTER = "CURRENT"
 
@@ -40,11 +40,12 @@ class BatchFolders:
         if done := self.finished(number):
             return done[number]
         subfolder = f"{self.folder}/v{number:08d}-{uuid.uuid4().hex[:8]}"
-        writer, conf = rows.write, {}
-        if part is not None:
-            writer = rows.withColumn(_PART, part).hint("rebalance", _PART).write.partitionBy(_PART)
-            conf = _KEEP_PARTITIONS
-        with session_conf(rows.sparkSession, conf):
+        # Without adaptive execution Spark drops the hint, and every task writes to every part.
+        with session_conf(rows.sparkSession, {} if part is None else ADAPTIVE | _KEEP_PARTITIONS):
+            writer = rows.write
+            if part is not None:
+                gathered = rows.withColumn(_PART, part).hint("rebalance", _PART)
+                writer = gathered.write.partitionBy(_PART)
             writer.option(_MARK_SUCCESS, "true").save(subfolder, self.format)
         return subfolder
 

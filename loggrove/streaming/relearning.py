@@ -22,7 +22,7 @@ from loggrove.operators.learning import TreeLearner
 from loggrove.operators.matching import MISMATCH, NO_TREE, match_lines
 from loggrove.operators.nodes import along_paths, nodes_of
 from loggrove.relational.joins import join_on, key_hash, lookup_join
-from loggrove.session import materialize, scratch_folder
+from loggrove.session import ADAPTIVE, materialize, scratch_folder, session_conf
 from loggrove.sources.documents import with_messages, with_origin
 from loggrove.sources.tables import BatchFolders, StoredTable
 from loggrove.streaming.base import STATE_ON_DISK, BatchwiseJob, replay_documents
@@ -59,7 +59,19 @@ class TreeRefresh(BatchwiseJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Reads the tallies as they were before this batch, so a replay counts nothing twice."""
-        learner, by, batch = self._learner, self._learner.by, materialize(batch)
+        # Storing the batch commits the stream's state, and all that follows is plain batch work.
+        batch = materialize(batch)
+        with session_conf(batch.sparkSession, ADAPTIVE):
+            self._refresh(batch, batch_id)
+
+    def result(self) -> DataFrame:
+        nodes, by = self._trees.read(), self._learner.by
+        roots = nodes.where(F.col("depth") == 0)
+        newest = roots.groupBy(*by).agg(F.max("batch_id").alias("batch_id"))
+        return lookup_join(nodes, newest, [*by, "batch_id"], "left_semi").drop("batch_id")
+
+    def _refresh(self, batch: DataFrame, batch_id: int) -> None:
+        learner, by = self._learner, self._learner.by
         touched = batch.select(*by).distinct()
         stored = self._tallies.read_last_parts(self._shelves_of(batch), before=batch_id)
         lines, changed, tallied, mature = batch, [], [], touched.limit(0)
@@ -92,12 +104,6 @@ class TreeRefresh(BatchwiseJob):
                 tallied.append(with_tally(nodes, tally(lines, nodes, learner), by))
             self._tallies.write(reduce(DataFrame.unionByName, tallied), batch_id, self._shelf)
 
-    def result(self) -> DataFrame:
-        nodes, by = self._trees.read(), self._learner.by
-        roots = nodes.where(F.col("depth") == 0)
-        newest = roots.groupBy(*by).agg(F.max("batch_id").alias("batch_id"))
-        return lookup_join(nodes, newest, [*by, "batch_id"], "left_semi").drop("batch_id")
-
     def _shelves_of(self, trees: DataFrame) -> list[int]:
         return [shelf for (shelf,) in trees.select(self._shelf).distinct().collect()]
 

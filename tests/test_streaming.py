@@ -234,6 +234,20 @@ def test_many_small_parts_are_written_by_several_tasks(spark, tmp_path):
     assert spark.conf.getAll == settings
 
 
+def test_parts_are_gathered_in_a_session_without_adaptive_execution(spark, tmp_path):
+    numbers = spark.range(200, numPartitions=5)
+    with session_conf(spark, {"spark.sql.adaptive.enabled": "false"}):
+        BatchFolders(spark, str(tmp_path / "table")).write(numbers, 0, numbers.id % 20)
+    assert len(stored(tmp_path, "table")) == 20
+
+
+def test_a_shelf_gets_one_file_however_many_tasks_hold_its_lines(spark, tmp_path):
+    lines = [on(1, f"get u{n}", f"app-{app}") for n in range(40) for app in range(6)]
+    job = partial(TreeRefresh, learner=PER_APP, mature_lines=20)
+    replay_documents(docs_of(spark, lines).repartition(4), str(tmp_path), job, n_batches=1)
+    assert len(stored(tmp_path, "lines")) == len(stored(tmp_path, "tallies")) == 6
+
+
 def test_a_replayed_batch_has_a_file_for_each_core(spark, tmp_path):
     docs = docs_of(spark, ["ok"] * 24_000).coalesce(1)
     job = replay_documents(docs, str(tmp_path), AppendingJob, n_batches=1)
