@@ -3,6 +3,9 @@
 Nobody says which variables are job or transaction ids. A *slot*, one variable of one template, is
 an *identifier* if its values hardly repeat. Two identifiers of different templates are *linked* if
 they mostly take the same values. A value is a token within one pod, as pods count on their own.
+
+Templates and pods have long names, so they are numbered first and named again only in the result.
+No two apps share a number.
 """
 
 from __future__ import annotations
@@ -17,7 +20,8 @@ from loggrove.relational.joins import lookup_join, salted_join
 from loggrove.session import materialize_as_table
 from loggrove.sources.documents import with_origin
 
-_VALUE = ("app", "pod_uid", "token")
+_VALUE = ("pod", "token")
+_SLOT = ("template", "position")
 
 
 def find_sessions(
@@ -35,67 +39,97 @@ def find_sessions(
     ``parsed`` has the ``variables`` of its lines. Lines that are unmatched, lack an app or a pod,
     or are joined to no other belong to no session.
     """
-    lines = materialize_as_table(
+    named = materialize_as_table(
         parsed.where(F.col("is_matched") & (F.size("variables") > 0))
-        .select("log_id", "app", "pod_uid", "template", "variables")
+        .select("log_id", "app", "pod_uid", F.col("template").alias("name"), "variables")
         .dropna(subset=["app", "pod_uid"])
     )
-    uses = lines.select("*", F.posexplode("variables").alias("position", "token")).select(
-        *_VALUE, F.struct("template", "position").alias("slot"), "log_id"
+    templates = _numbered(named.select("app", "name"), "template")
+    pods = _numbered(named.select("app", "pod_uid"), "pod")
+    lines = lookup_join(named, templates, ["app", "name"]).drop("name")
+    lines = materialize_as_table(
+        lookup_join(lines, pods, ["app", "pod_uid"]).drop("app", "pod_uid")
+    )
+    uses = lines.select(
+        "log_id", "pod", "template", F.posexplode("variables").alias("position", "token")
     )
     values = materialize_as_table(shared_values(uses, min_distinct, min_distinct_share))
-
-    # Lines are tied to the first one that they are joined with, so ties never multiply.
-    held = values.select(*_VALUE, "signature", F.inline("holders"))
-    grouped = lookup_join(held, linked_groups(values), ["signature", "slot"])
-    anchor = F.min("first_id").over(Window.partitionBy(*_VALUE, "group"))
-    anchors = grouped.select(*_VALUE, "slot", anchor.alias("anchor"))
-    ties = lookup_join(uses, anchors, [*_VALUE, "slot"]).select("log_id", "anchor")
+    members = connected_components(line_ties(uses, values)).toDF("log_id", "session_id")
     sessions = materialize_as_table(
-        lines.join(connected_components(ties.toDF("a", "b")).toDF("log_id", "session_id"), "log_id")
-        .groupBy("session_id", "app", "pod_uid")
-        .agg(
-            F.count("*").alias("n_lines"),
-            F.sort_array(F.collect_set("template")).alias("templates"),
-        )
+        lines.join(members, "log_id")
+        .groupBy("session_id", "pod")
+        .agg(F.count("*").alias("n_lines"), F.sort_array(F.collect_set("template")).alias("kind"))
+    )
+
+    steps = session_kinds(sessions).withColumn("template", F.explode("kind"))
+    kinds = (
+        lookup_join(steps, templates, ["template"])
+        .groupBy("kind", "n_alike", "n_fuller")
+        .agg(F.sort_array(F.collect_list("name")).alias("templates"))
     )
-    is_incomplete = F.col("n_fuller") >= usual_factor * F.col("n_alike")
-    return lookup_join(sessions, session_kinds(sessions), ["app", "templates"]).select(
-        *sessions.columns, "n_alike", is_incomplete.alias("is_incomplete")
+    is_incomplete = (F.col("n_fuller") >= usual_factor * F.col("n_alike")).alias("is_incomplete")
+    return lookup_join(lookup_join(sessions, pods, ["pod"]), kinds, ["kind"]).select(
+        "session_id", "app", "pod_uid", "n_lines", "templates", "n_alike", is_incomplete
     )
 
 
 def shared_values(uses: DataFrame, min_distinct: int, min_distinct_share: float) -> DataFrame:
     """The values that several identifiers take.
 
-    Their ``holders`` are those slots, each with its ``n_distinct`` values and its first line with
-    this one. Values of the same slots have the same ``signature``.
+    Their ``holders`` are those slots, each with its ``n_distinct`` values, and with the first and
+    last of its ``n`` lines with this one. Values of the same slots have the same ``signature``.
     """
-    totals = F.count("*").alias("n"), F.min("log_id").alias("first_id")
-    held = materialize_as_table(uses.groupBy(*_VALUE, "slot").agg(*totals))
-    n_distinct = F.col("n_distinct")
+    n, n_distinct = F.col("n"), F.col("n_distinct")
+    ends = F.min("log_id").alias("first_id"), F.max("log_id").alias("last_id")
+    held = materialize_as_table(
+        uses.groupBy(*_VALUE, *_SLOT)
+        .agg(F.count("*").alias("n"), *ends)
+        .withColumn("last_id", F.when(n > 1, F.col("last_id")))
+    )
     identifiers = (
-        held.groupBy("app", "slot")
-        .agg(F.count("*").alias("n_distinct"), F.sum("n").alias("n"))
-        .where((n_distinct >= min_distinct) & (n_distinct / F.col("n") >= min_distinct_share))
+        held.groupBy(*_SLOT)
+        .agg(F.count("*").alias("n_distinct"), F.sum(n).alias("n"))
+        .where((n_distinct >= min_distinct) & (n_distinct / n >= min_distinct_share))
         .drop("n")
     )
-    holders = F.sort_array(F.collect_list(F.struct("slot", "n_distinct", "first_id")))
+    holder = F.struct(F.struct(*_SLOT).alias("slot"), n_distinct, n, "first_id", "last_id")
+    # Lists do not shrink before a shuffle, so building them there would only sort and spill.
     return (
-        lookup_join(held, identifiers, ["app", "slot"])
+        lookup_join(held, identifiers, _SLOT)
+        .repartition(*_VALUE)
         .groupBy(*_VALUE)
-        .agg(holders.alias("holders"))
+        .agg(F.sort_array(F.collect_list(holder)).alias("holders"))
         .where(F.size("holders") > 1)
-        .withColumn("signature", F.unhex(F.sha2(F.to_json(F.struct("app", "holders.slot")), 256)))
+        .withColumn("signature", F.unhex(F.sha2(F.to_json("holders.slot"), 256)))
     )
 
 
+def line_ties(uses: DataFrame, values: DataFrame) -> DataFrame:
+    """Edges from each joined line to the first one with its value, so that ties never multiply.
+
+    An identifier hardly repeats a value. Its lines are looked up only if it has more than the two
+    that its holder names.
+    """
+    held = values.select(*_VALUE, "signature", F.inline("holders"))
+    anchors = materialize_as_table(
+        lookup_join(held, linked_groups(values), ["signature", "slot"])
+        .select(*_VALUE, "slot.*", "group", "n", "first_id", "last_id")
+        .withColumn("b", F.min("first_id").over(Window.partitionBy(*_VALUE, "group")))
+        .drop("group")
+    )
+    repeated = anchors.where(F.col("n") > 2).select(*_VALUE, *_SLOT, "b")
+    suspects = lookup_join(uses, repeated.select(*_SLOT).distinct(), _SLOT, "left_semi")
+    others = lookup_join(suspects, repeated, [*_VALUE, *_SLOT]).select("log_id", "b")
+    ends = F.explode(F.array_compact(F.array("first_id", "last_id"))).alias("a")
+    return anchors.select(ends, "b").union(others)
+
+
 def linked_groups(values: DataFrame) -> DataFrame:
     """For each ``signature``, the ``group`` of each ``slot`` that links connect with others of it.
 
     Slots are paired once for each distinct signature, however many values have it.
     """
-    signatures = values.groupBy("app", "signature").agg(
+    signatures = values.groupBy("signature").agg(
         F.count("*").alias("n_values"), F.min("holders").alias("holders")
     )
     pairs = materialize_as_table(
@@ -107,36 +141,35 @@ def linked_groups(values: DataFrame) -> DataFrame:
         .drop("holders")
     )
     links = (
-        pairs.groupBy("app", "a", "b", "n_fewer")
+        pairs.groupBy("a", "b", "n_fewer")
         .agg(F.sum("n_values").alias("n_shared"))
         .where(2 * F.col("n_shared") > F.col("n_fewer"))
     )
-    edges = lookup_join(pairs, links, ["app", "a", "b"], "left_semi").select(
+    edges = lookup_join(pairs, links, ["a", "b"], "left_semi").select(
         *(F.struct("signature", F.col(end).alias("slot")).alias(end) for end in "ab")
     )
     return connected_components(edges).select("vertex.*", F.col("component.slot").alias("group"))
 
 
 def session_kinds(sessions: DataFrame) -> DataFrame:
-    """For each ``app`` and ``templates``, the sessions with just those, and with those and more.
+    """For each ``kind``, a set of templates, the sessions with just those, and with those and more.
 
     A kind is compared only with the kinds that have its rarest template.
     """
-    kind = ["app", "templates"]
-    kinds = materialize_as_table(sessions.groupBy(*kind).agg(F.count("*").alias("n_alike")))
-    postings = kinds.withColumn("template", F.explode("templates"))
-    rarity = postings.groupBy("app", "template").agg(F.count("*").alias("n_kinds"))
+    kinds = materialize_as_table(sessions.groupBy("kind").agg(F.count("*").alias("n_alike")))
+    postings = kinds.withColumn("template", F.explode("kind"))
+    rarity = postings.groupBy("template").agg(F.count("*").alias("n_kinds"))
     probes = (
-        lookup_join(postings, rarity, ["app", "template"])
-        .groupBy(*kind, "n_alike")
+        lookup_join(postings, rarity, ["template"])
+        .groupBy("kind", "n_alike")
         .agg(F.min(F.struct("n_kinds", "template"))["template"].alias("template"))
     )
-    others = postings.toDF("app", "other_templates", "n_others", "template")
+    others = postings.toDF("other_kind", "n_others", "template")
     # Every kind holds its own templates, so none is lost here.
     return (
-        salted_join(materialize_as_table(probes), others, ["app", "template"])
-        .where(F.size(F.array_except("templates", "other_templates")) == 0)
-        .groupBy(*kind, "n_alike")
+        salted_join(materialize_as_table(probes), others, ["template"])
+        .where(F.size(F.array_except("kind", "other_kind")) == 0)
+        .groupBy("kind", "n_alike")
         .agg((F.sum("n_others") - F.col("n_alike")).alias("n_fuller"))
     )
 
@@ -145,3 +178,8 @@ def discover_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions of lines that share learned identifiers, and whether each lacks a usual step."""
     docs = with_origin(spark.read.schema(LOG_DOCS).parquet(f"{data_dir}/log_docs.parquet"))
     return find_sessions(parse_lines(docs, PER_APP, ["log_id", "pod_uid", "variables"]))
+
+
+def _numbered(rows: DataFrame, name: str) -> DataFrame:
+    """The distinct rows, each with a number of its own. Storing them fixes the numbers."""
+    return materialize_as_table(rows.distinct().withColumn(name, F.monotonically_increasing_id()))

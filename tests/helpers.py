@@ -6,7 +6,7 @@ import contextlib
 import io
 import json
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -14,7 +14,8 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -105,5 +106,24 @@ def plan_of(result: DataFrame) -> str:
     return text.getvalue()
 
 
+@contextlib.contextmanager
+def stored_frames() -> Iterator[list[DataFrame]]:
+    """Collects what is checkpointed or written to Parquet inside the ``with`` block."""
+    frames, checkpoint, parquet = [], ClassicDataFrame.checkpoint, DataFrameWriter.parquet
+
+    def note_checkpoint(rows, *args, **options):
+        frames.append(rows.select("*"))
+        return checkpoint(rows, *args, **options)
+
+    def note_parquet(writer, *args, **options):
+        frames.append(writer._df)
+        return parquet(writer, *args, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ClassicDataFrame, "checkpoint", note_checkpoint)
+        patch.setattr(DataFrameWriter, "parquet", note_parquet)
+        yield frames
+
+
 def _plain(data_type: pa.DataType) -> pa.DataType:
     return pa.list_(data_type.value_type) if pa.types.is_list(data_type) else data_type

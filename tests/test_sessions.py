@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from loggrove.analysis.sessions import find_sessions
-from tests.helpers import frame, rows
+from loggrove.session import LoopTable, materialize_as_table
+from tests.helpers import frame, rows, stored_frames
 
 SCHEMA = (
     "log_id bigint, app string, pod_uid string, template string, variables array<string>,"
@@ -68,5 +69,23 @@ def test_chains_join_but_a_value_in_unlinked_slots_does_not(spark):
     assert rows(found) == [(["a", "b"], 200, 1), (["c", "d"], 2, 10), (["e", "f"], 2, 10)]
 
 
+def test_every_line_that_repeats_a_value_is_in_its_session(spark, limits):
+    lines = [line(template, value) for template in "ab" for value in range(40)]
+    lines += [line("b", value) for value in (0, 1, 1, 2, 2, 2, 2)]
+    found = sessions_of(spark, lines).where("n_lines > 2")
+    assert rows(found, "session_id", "n_lines") == [(0, 3), (1, 4), (2, 6)]
+
+
+def test_names_are_not_stored_again_for_every_value(spark, monkeypatch):
+    # Loops keep their earlier steps here, so that those can be read afterwards.
+    monkeypatch.setattr(LoopTable, "replace", staticmethod(materialize_as_table))
+    steps = ("named begin", "named end")
+    lines = [line(step, n, f"x{n}", pod="named pod") for step in steps for n in range(100)]
+    with stored_frames() as frames:
+        assert sessions_of(spark, lines).count() == 100
+    n_named = sum("named" in str(row) for stored in frames for row in stored.collect())
+    assert n_named < 1.2 * len(lines)
+
+
 def test_no_lines_give_no_sessions(spark):
     assert rows(sessions_of(spark, [])) == []
