@@ -11,6 +11,7 @@ from loggrove.dataset import LINE_LABELS, LOG_DOCS, PER_APP, TREE_SETTINGS
 from loggrove.jobs.trees import sweep
 from loggrove.operators.parsing import parse_lines
 from loggrove.relational.joins import lookup_join
+from loggrove.session import materialize_as_table
 from loggrove.sources.documents import with_origin
 
 
@@ -92,8 +93,10 @@ def tune_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = spark.read.schema(LINE_LABELS).parquet(f"{data_dir}/line_labels.parquet")
     settings = spark.read.schema(TREE_SETTINGS).parquet(f"{data_dir}/tree_settings.parquet")
     events = labels.select("log_id", "event_name").dropna()
+    # Learning reads its lines several times, and a join with many labels would shuffle them anew.
+    labelled = lookup_join(docs.select("log_id", "app", "message"), events, ["log_id"], "left")
     lines = sweep(
-        lookup_join(docs, events, ["log_id"], "left"),
+        materialize_as_table(labelled),
         PER_APP,
         settings,
         lambda learner, docs: parse_lines(docs, learner, ["log_id", "event_name"]),

@@ -11,7 +11,7 @@ from loggrove.dataset import PER_APP
 from loggrove.jobs import expected_sql as jobs_sql
 from loggrove.session import BROADCAST_BYTES, PAGE_BYTES, SEQUENCE_ROWS, SUBTREE_BYTES, session_conf
 from loggrove.streaming import expected_sql as streaming_sql
-from tests.helpers import assert_same, docs_of, plan_of, sql
+from tests.helpers import assert_same, docs_of, plan_of, sql, stored_frames
 
 
 def twin(name: str) -> str | None:
@@ -69,6 +69,14 @@ def test_a_sweep_copies_lines_only_after_their_one_shuffle(spark, small_dir):
     assert plan.index(") Exchange") < plan.index("regexp_extract_all") < plan.index(") Generate")
 
 
+def test_tuning_joins_many_labels_to_the_lines_only_once(spark, small_dir):
+    with session_conf(spark, {BROADCAST_BYTES.key: 0}), stored_frames() as frames:
+        result = QUERIES["tune_thresholds"](spark, small_dir)
+    assert_same(result, sql(small_dir, twin("tune_thresholds")))
+    readers = [rows for rows in [*frames, result] if "log_docs.parquet" in str(rows.inputFiles())]
+    assert sum("SortMergeJoin" in plan_of(rows) for rows in readers) == 1
+
+
 def test_the_catalog_sorts_no_messages(spark, small_dir, monkeypatch):
     monkeypatch.setattr("loggrove.relational.joins.materialize", lambda rows: rows)
     assert "SortAggregate" not in plan_of(QUERIES["template_catalog"](spark, small_dir))
