@@ -46,9 +46,9 @@ class Scan(NamedTuple):
     open_lines: DataFrame
 
 
-def draw_sample(lines: DataFrame, settings: Settings) -> DataFrame:
+def draw_sample(lines: DataFrame) -> DataFrame:
     """Enough lines of each large node for a draft, and all lines with a null ``_load``."""
-    is_drawn = F.rand(0) * F.col("_load") * settings.n_trees() < _draft_load(lines.sparkSession)
+    is_drawn = F.rand(0) * F.col("_load") < _draft_load(lines.sparkSession)
     return lines.where(F.col("_load").isNull() | is_drawn)
 
 
@@ -79,8 +79,10 @@ def scan_large_nodes(
 
     sample_load = small_load + _draft_load(lines.sparkSession) * large.count()
     grown = materialize(SmallNodes(sample, subtree, tokens, settings, sample_load).forks())
-    drafts, lines = grown.where(is_draft), settings.fan_out(lines.where(is_large))
-    drafted = descend(lines, drafts, subtree, tokens, loads)
+    # A message is split once, however many trees it belongs to.
+    lines = settings.fan_out(lines.where(is_large).withColumn("tokens", tokens))
+    tokens = F.col("tokens")
+    drafted = descend(lines, grown.where(is_draft), subtree, tokens, loads)
     forks = materialize(_exact_forks(drafted, subtree, settings))
 
     # The lines of misjudged subtrees are stored. If those are most lines, then storing the others
@@ -141,10 +143,10 @@ def _exact_forks(drafted: DataFrame, by: Sequence[str], settings: Settings) -> D
     shuffled. If that leaves a fork in doubt, its node goes to the next scan, which counts the
     nodes where it starts value by value.
     """
-    is_pooled = votes.leads_to_variable() & (F.col("depth") > F.col("_top_depth"))
-    cast = votes.cast_votes(along_paths(drafted, F.col("_top_depth")))
-    pooled = votes.pool_values(cast, is_pooled, settings)
-    counts = votes.with_line_counts(votes.count_votes(pooled, by, settings), by)
+    top = F.col("_top_depth")
+    is_pooled = ~votes.stops_here() & (F.col("depth") > top)
+    counted = votes.count_pooled_votes(drafted, by, settings, is_pooled, top)
+    counts = votes.with_line_counts(counted, by)
     summaries = votes.summarize_votes(counts, by, settings).where(votes.is_certain(settings))
     return votes.decide_forks(summaries, by, settings)
 

@@ -132,7 +132,7 @@ class TreeLearner:
 
             large = loads.where(is_large)
             sized = with_small = lookup_join(lines, large, node, "left")
-            sample = draw_sample(sized, self.settings)
+            sample = draw_sample(sized)
             if rest and not only_forks:
                 if rest <= SHARE_WORTH_STORING * total:
                     sample = with_small = materialize_as_table(sample)

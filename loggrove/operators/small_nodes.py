@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from loggrove.functions.paths import END, ESCAPES, LITERAL, VARIABLE
 from loggrove.session import SUBTREE_BYTES
-from loggrove.settings import Settings, is_frequent, keeps_values
+from loggrove.settings import Settings, SettingsGrid, TreeSettings, is_frequent, keeps_values
 
 # Tasks carry this code with them, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -32,7 +32,6 @@ _MOST_PARTITIONS = 200_000
 _BATCH_ROWS = 20_000
 
 _SUBTREE = "_subtree"
-_PARAMETERS = ("theta1", "theta2", "theta3", "max_levels")
 _VARIABLE_CODE, _END_CODE, _FIRST_WORD_CODE = 0, 1, 2
 
 
@@ -52,6 +51,15 @@ class _Edges(NamedTuple):
     count: np.ndarray
 
 
+class _Words(NamedTuple):
+    """The coded tokens of all lines in turn, and where each line's are."""
+
+    codes: np.ndarray
+    segments: pa.Array
+    first: np.ndarray
+    count: np.ndarray
+
+
 class _Level(NamedTuple):
     """One level of voting: its nodes, their votes and children, and the lines that stayed."""
 
@@ -95,27 +103,26 @@ class SmallNodes:
         self, to_rows: Callable[[_Level, pa.Table], pa.Table], fields: str, keep: Sequence[str] = ()
     ) -> DataFrame:
         """Shuffle the lines by node, and turn every level below the nodes into rows."""
-        node = [*self.by, "path", "depth"]
+        node, settings = [*self.by, "path", "depth"], self.settings
 
         def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for lines in _whole_subtrees(batches):
-                parts = [to_rows(level, lines.select(keep)) for level in _levels(lines, node)]
-                result = pa.concat_tables(parts, promote_options="default")
-                yield from result.combine_chunks().to_batches(_BATCH_ROWS)
+                words, kept = _coded_words(lines["tokens"].combine_chunks()), lines.select(keep)
+                for chosen, rows, places in _by_settings(lines.select(node), settings):
+                    parts = [to_rows(level, kept) for level in _levels(rows, places, words, chosen)]
+                    result = pa.concat_tables(parts, promote_options="default")
+                    yield from result.combine_chunks().to_batches(_BATCH_ROWS)
 
         # Messages are smaller than their tokens, so they are split after the shuffle.
-        parameters = {name: self.settings.column(name) for name in _PARAMETERS}
-        split = (
+        grouped = (
             self.lines.withColumn(_SUBTREE, F.xxhash64(*self.by, "path"))
             .repartition(self._n_partitions(), _SUBTREE)
             .sortWithinPartitions(_SUBTREE)
             .withColumn("tokens", self.tokens)
+            .select(*dict.fromkeys([*node, *keep, "tokens", _SUBTREE]))
         )
-        grouped = (
-            self.settings.fan_out(split)
-            .withColumns(parameters)
-            .select(*dict.fromkeys([*node, *keep, "tokens", _SUBTREE, *parameters]))
-        )
+        if isinstance(settings, SettingsGrid):
+            grouped = grouped.withColumn(settings.key, F.col(settings.key).cast("long"))
         given = grouped.schema
         schema = [*(given[n] for n in node), *StructType.fromDDL(fields), *(given[n] for n in keep)]
         return grouped.mapInArrow(grow, StructType(schema))
@@ -144,48 +151,68 @@ def _whole_subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held).combine_chunks()
 
 
-def _levels(lines: pa.Table, node_key: Sequence[str]) -> Iterator[_Level]:
+def _by_settings(
+    places: pa.Table, settings: Settings
+) -> Iterator[tuple[TreeSettings, np.ndarray, pa.Table]]:
+    """Each parameter set in use, with the numbers of its lines and the nodes where they stand."""
+    if not isinstance(settings, SettingsGrid):
+        yield settings, np.arange(len(places)), places
+        return
+    ids, at = places[settings.key], places.column_names.index(settings.key)
+    for setting_id in {*settings.choices, *ids.drop_null().unique().to_pylist()}:
+        rows = np.flatnonzero(pc.equal(ids, setting_id).fill_null(True))
+        if len(rows):
+            own = places.take(rows).set_column(at, settings.key, [np.full(len(rows), setting_id)])
+            yield settings.choices.get(setting_id, TreeSettings()), rows, own
+
+
+def _levels(
+    rows: np.ndarray, places: pa.Table, words: _Words, settings: TreeSettings
+) -> Iterator[_Level]:
     """Vote level by level in all subtrees of a table at once, until no line is left."""
-    theta1, theta2, theta3, max_levels = (lines[name].to_numpy() for name in _PARAMETERS)
-    tokens = lines["tokens"].combine_chunks()
-    codes, segments = _segment_codes(tokens)
-    n_tokens = tokens.value_lengths().to_numpy()
-    first_token = np.cumsum(n_tokens) - n_tokens
-
-    # ``rows`` are the lines that have reached this level, and ``node`` groups them by node.
-    rows, node = np.arange(len(lines)), _group_rows(lines, node_key)
-    nodes = lines.select(node_key).take(node.member)
+    segments = words.segments
+
+    # ``rows`` are the lines that have reached this level, and ``node`` says where each stands.
+    node, member, sizes = _group_rows(places)
+    # A task has one schema, so the columns must be nullable here as they are on deeper levels.
+    nodes = pa.table(places.take(member).columns, places.column_names)
     while len(rows):
         # A line that ended in a variable counts there, but has no vote left.
-        depth = nodes["depth"].to_numpy()[node.of_key]
-        is_voter = (depth <= n_tokens[rows]) & (depth < max_levels[rows])
-        voters, at, depth = rows[is_voter], node.of_key[is_voter], depth[is_voter]
-        has_word = depth < n_tokens[voters]
-        vote = np.full(len(voters), _END_CODE)
-        vote[has_word] = codes[(first_token[voters] + depth)[has_word]]
+        depth, n_tokens = nodes["depth"].to_numpy()[node], words.count[rows]
+        is_voter = (depth <= n_tokens) & (depth < settings.max_levels)
+        vote, has_word = np.full(len(rows), _END_CODE), depth < n_tokens
+        vote[has_word] = words.codes[(words.first[rows] + depth)[has_word]]
+        at, vote = node[is_voter], vote[is_voter]
 
         value = _group(at * len(segments) + vote)
-        frequent = is_frequent(value.size[value.of_key], node.size[at], theta1[voters])
-        n_frequent = np.bincount(at[value.member], frequent[value.member], len(nodes))
-        mass = np.bincount(at, frequent, len(nodes)) / node.size
-        a_line = rows[node.member]
-        to_variable = ~keeps_values(n_frequent, mass, theta2[a_line], theta3[a_line])[at]
-
-        moves = frequent | to_variable
-        parent, step = at[moves], np.where(to_variable, _VARIABLE_CODE, vote)[moves]
+        votes = _Edges(at[value.member], vote[value.member], value.size)
+        frequent = is_frequent(votes.count, sizes[votes.node], settings.theta1)
+        n_frequent = np.bincount(votes.node, frequent, len(nodes))
+        mass = np.bincount(votes.node, frequent * votes.count, len(nodes)) / sizes
+        to_variable = ~keeps_values(n_frequent, mass, settings.theta2, settings.theta3)[votes.node]
+
+        leads_on = frequent | to_variable
+        parent = votes.node[leads_on]
+        step = np.where(to_variable, _VARIABLE_CODE, votes.code)[leads_on]
         child = _group(parent * len(segments) + step)
-        children = _Edges(parent[child.member], step[child.member], child.size)
-        stays = np.delete(np.arange(len(rows)), np.flatnonzero(is_voter)[moves])
+        child_sizes = np.bincount(child.of_key, votes.count[leads_on]).astype(np.int64)
+        children = _Edges(parent[child.member], step[child.member], child_sizes)
+
+        child_of_value, child_of_row = np.full(len(leads_on), -1), np.full(len(rows), -1)
+        child_of_value[leads_on] = child.of_key
+        child_of_row[is_voter] = child_of_value[value.of_key]
+        stays = child_of_row < 0
         yield _Level(
-            nodes=nodes.append_column("line_count", [node.size]),
+            nodes=nodes.append_column("line_count", [sizes]),
             segments=segments,
-            votes=_Edges(at[value.member], vote[value.member], value.size),
+            votes=votes,
             children=children,
             stayed_row=rows[stays],
-            stayed_node=node.of_key[stays],
+            stayed_node=node[stays],
             stayed_matched=~is_voter[stays],
         )
-        rows, node, nodes = voters[moves], child, _child_nodes(nodes, children, segments)
+        rows, node, sizes = rows[~stays], child_of_row[~stays], child_sizes
+        nodes = _child_nodes(nodes, children, segments)
 
 
 def _child_nodes(nodes: pa.Table, children: _Edges, segments: pa.Array) -> pa.Table:
@@ -226,7 +253,7 @@ def _line_rows(level: _Level, kept: pa.Table) -> pa.Table:
     return places
 
 
-def _segment_codes(tokens: pa.ListArray) -> tuple[np.ndarray, pa.Array]:
+def _coded_words(tokens: pa.ListArray) -> _Words:
     """A code for each token of each line in turn, and the path segment behind each code."""
     encoded = tokens.flatten().dictionary_encode()
     words = encoded.dictionary
@@ -234,7 +261,8 @@ def _segment_codes(tokens: pa.ListArray) -> tuple[np.ndarray, pa.Array]:
         words = pc.replace_substring(words, plain, escaped)
     markers = pa.array([VARIABLE, END], words.type)
     segments = pa.concat_arrays([markers, _concat(pa.scalar(LITERAL, words.type), words)])
-    return encoded.indices.to_numpy() + _FIRST_WORD_CODE, segments
+    codes, counts = encoded.indices.to_numpy() + _FIRST_WORD_CODE, tokens.value_lengths().to_numpy()
+    return _Words(codes, segments, np.cumsum(counts) - counts, counts)
 
 
 def _group(keys: np.ndarray) -> _Groups:
@@ -244,10 +272,10 @@ def _group(keys: np.ndarray) -> _Groups:
     return _Groups(group, member, sizes)
 
 
-def _group_rows(table: pa.Table, names: Sequence[str]) -> _Groups:
+def _group_rows(table: pa.Table) -> _Groups:
     groups = _group(np.zeros(len(table), np.int64))
-    for name in names:
-        encoded = table[name].combine_chunks().dictionary_encode(null_encoding="encode")
+    for column in table.columns:
+        encoded = column.combine_chunks().dictionary_encode(null_encoding="encode")
         groups = _group(groups.of_key * len(encoded.dictionary) + encoded.indices.to_numpy())
     return groups
 

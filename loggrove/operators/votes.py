@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loggrove.functions import paths
+from loggrove.operators.nodes import along_paths
 from loggrove.relational.joins import lookup_join
 from loggrove.session import materialize
 from loggrove.settings import Settings, is_frequent, keeps_values
@@ -29,9 +30,9 @@ def can_fork(settings: Settings) -> Column:
     return (F.col("depth") < settings.column("max_levels")) & ~F.col("path").endswith(paths.END)
 
 
-def leads_to_variable() -> Column:
-    """Whether a visiting line goes on to a variable child."""
-    return F.col("last_path").startswith(F.concat("path", F.lit(paths.VARIABLE)))
+def stops_here() -> Column:
+    """Whether a visiting line goes no further than this node."""
+    return F.col("depth") == F.col("last_depth")
 
 
 def pool_values(visited: DataFrame, condition: Column, settings: Settings) -> DataFrame:
@@ -56,6 +57,38 @@ def count_votes(visited: DataFrame, by: Sequence[str], settings: Settings) -> Da
     )
 
 
+def count_pooled_votes(
+    placed: DataFrame,
+    by: Sequence[str],
+    settings: Settings,
+    is_pooled: Column,
+    from_depth: Column | int = 0,
+) -> DataFrame:
+    """Like ``count_votes``, at all nodes on the ways of ``placed`` lines from ``from_depth`` on.
+
+    A line's path already says what it voted for at every literal and at its end. So it casts a
+    vote only before a variable and where it stops, and ``is_pooled`` applies to those. All other
+    votes are added up from the number of lines that stop at each node.
+    """
+    node, depth, segment = [*by, "path", "depth"], F.col("depth"), F.col("segment")
+    visited = along_paths(placed.withColumn("_steps", F.split("path", "/")), from_depth)
+    is_untold = stops_here() | (F.get("_steps", depth + 1) == paths.VARIABLE[1:])
+    told_from = F.when(stops_here(), from_depth).otherwise(depth).alias("_told_from")
+    counted = (
+        pool_values(cast_votes(visited.where(is_untold)), is_pooled, settings)
+        .groupBy(*node, F.when(can_fork(settings), segment).alias("segment"), told_from)
+        .count()
+    )
+    step = paths.last_segment(paths.ancestor(F.col("last_path"), depth + 1))
+    is_counted = can_fork(settings) | (depth == 0)
+    return (
+        along_paths(counted, F.col("_told_from"))
+        .where(F.when(stops_here(), is_counted).otherwise(step != paths.VARIABLE))
+        .groupBy(*node, F.when(stops_here(), segment).otherwise(step).alias("segment"))
+        .agg(F.sum("count").alias("n_votes"))
+    )
+
+
 def with_line_counts(votes: DataFrame, by: Sequence[str]) -> DataFrame:
     """Add each node's ``line_count`` to its counted votes.
 

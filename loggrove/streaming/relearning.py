@@ -20,7 +20,7 @@ from loggrove.dataset import LOG_DOCS, PER_APP
 from loggrove.operators import votes
 from loggrove.operators.learning import TreeLearner
 from loggrove.operators.matching import MISMATCH, NO_TREE, match_lines
-from loggrove.operators.nodes import along_paths, nodes_of
+from loggrove.operators.nodes import nodes_of
 from loggrove.relational.joins import join_on, key_hash, lookup_join
 from loggrove.session import ADAPTIVE, materialize, scratch_folder, session_conf
 from loggrove.sources.documents import with_messages, with_origin
@@ -125,10 +125,7 @@ def with_tally(nodes: DataFrame, tallies: DataFrame, by: Sequence[str]) -> DataF
 def tally(docs: DataFrame, nodes: DataFrame, learner: TreeLearner) -> DataFrame:
     """The tally of the documents' lines in those of their trees that ``nodes`` has."""
     placed = match_lines(docs, nodes, learner, ["tokens"]).where(F.col("status") != NO_TREE)
-    has_no_own_child = votes.leads_to_variable() | (F.col("depth") == F.col("last_depth"))
-    cast = votes.cast_votes(along_paths(placed))
-    pooled = votes.pool_values(cast, has_no_own_child, learner.settings)
-    return votes.count_votes(pooled, learner.by, learner.settings)
+    return votes.count_pooled_votes(placed, learner.by, learner.settings, is_pooled=F.lit(True))
 
 
 def add_tallies(first: DataFrame, second: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from loggrove.jobs.trees import sweep
 from loggrove.session import BROADCAST_BYTES, PAGE_BYTES, SUBTREE_BYTES, session_conf
 from loggrove.settings import SettingsGrid
 from tests.brute_force import learn
-from tests.helpers import docs_of, frame, rows, sort_key
+from tests.helpers import docs_of, frame, plan_of, rows, sort_key, stored_frames
 
 
 def ids(n: int, pattern: str) -> list[str]:
@@ -235,6 +235,24 @@ def test_a_sweep_takes_any_number_of_settings(spark, n_settings):
     assert rows(depths) == [(n, n) for n in range(n_settings)]
 
 
+@pytest.mark.parametrize("budget", [SUBTREE_BYTES.default, 120_000], ids=["in tasks", "by scans"])
+def test_a_sweep_splits_a_message_once_for_all_settings(spark, budget):
+    messages = random_messages(random.Random(6), 400)
+    table = [(1, 0.1, 0.9, 0.9, 0.1, 0.9, 6), (2, 0.05, 0.7, 0.8, 0.1, 0.9, 3)]
+    settings = frame(spark, table, SCHEMAS["tree_settings"])
+    with session_conf(spark, {SUBTREE_BYTES.key: budget}), stored_frames() as frames:
+        nodes = sweep(docs_of(spark, messages).repartition(2), TreeLearner(), settings)
+    trees = {row[0]: learn(dict(enumerate(messages)), TreeSettings(*row[1:])) for row in table}
+    expected = sorted((n, *node) for n, tree in trees.items() for node in tree.counts.items())
+    assert rows(nodes, "setting_id", "path", "line_count") == expected
+
+    # Messages are never split after they were copied, and tasks that grow trees get no copies.
+    for plan in map(plan_of, [*frames, nodes]):
+        _, copies, later = plan.partition("[1,2]")
+        assert "regexp_extract_all" not in later
+        assert not (copies and "MapInArrow" in plan)
+
+
 @pytest.mark.parametrize("parameters", [{"theta1": -0.1}, {"theta3": 1.5}, {"max_levels": -1}])
 def test_settings_are_checked(parameters):
     with pytest.raises(ValueError, match=next(iter(parameters))):
