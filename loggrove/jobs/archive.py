@@ -8,13 +8,14 @@ matched line names its template and holds only what that leaves open:
 * ``values``: for each of those words, the word itself at a variable, and null at a literal.
 * ``insertions``: for a literal that was written with deleted characters inside, such as the quote
   in ``msg="done``, each run of them with the number of kept characters since the one before.
+  It is null for a line that has no such word.
 
 A line that matches no template is held whole in ``raw``, and a missing message as nothing at all.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,9 @@ from loggrove.relational.joins import join_on, lookup_join
 from loggrove.session import materialize, scratch_folder
 from loggrove.sources.documents import with_origin
 
+# Arrays up to this length are combined entry by entry in generated code.
+_SHORT_ARRAY = 12
+
 
 def write_archive(docs: DataFrame, learner: TreeLearner, folder: str) -> None:
     """Archive the ``log_id``, tree key and ``message`` of every document in a new folder."""
@@ -37,6 +41,8 @@ def write_archive(docs: DataFrame, learner: TreeLearner, folder: str) -> None:
     deleted = character_class(tokenizer.deleted)
     kept = character_class(tokenizer.deleted + tokenizer.delimiters, negated=True)
     written_word = f"{kept}++(?:{deleted}++{kept}++)*+"
+    gap = f"{character_class(tokenizer.deleted + tokenizer.delimiters)}*+"
+    literal, variable = paths.LITERAL[1:], paths.VARIABLE[1:]
 
     def insertions(step: Column, word: Column) -> Column:
         runs = F.regexp_extract_all(word, F.lit(f"{deleted}+"), 0)
@@ -46,29 +52,40 @@ def write_archive(docs: DataFrame, learner: TreeLearner, folder: str) -> None:
                 F.length(part).alias("after"), run.alias("text")
             )
         )
-        return F.when(step.startswith(paths.LITERAL) & word.rlike(deleted), placed)
+        return F.when(step.startswith(literal) & word.rlike(deleted), placed)
 
     # A leading delimiter gives an empty first token, whose step has no word.
     starts_empty = F.col("text").rlike(rf"\A{deleted}*+{tokenizer.delimiter_class}")
-    words = F.regexp_extract_all("text", F.lit(written_word), 0)
-    values = F.zip_with("steps", "words", lambda step, word: F.when(step == paths.VARIABLE, word))
+    # Words are the line's tokens, unless some have deleted characters inside.
+    has_insertions = F.col("has_insertions")
+    words = F.when(has_insertions, F.regexp_extract_all("text", F.lit(written_word), 0)).otherwise(
+        F.array_remove("tokens", "")
+    )
+    values = _zip_with("steps", "words", lambda step, word: F.when(step == variable, word))
+
+    # Splitting the text at its words would compile their pattern anew for every line.
+    gaps = F.regexp_extract_all("text", F.lit(rf"\G({gap}){written_word}"), 1)
+    last_gap = F.substr("text", F.length(F.concat_ws("", "gaps", "words")) + 1)
     is_matched = F.col("status") == MATCHED
     nodes = materialize(learner.nodes(docs))
     encoded = (
-        match_lines(docs, nodes, learner, ["log_id", "message"])
+        match_lines(docs, nodes, learner, ["log_id", "message", "tokens"])
         .withColumn("template", F.when(is_matched, F.col("path")))
         .withColumn("text", F.when(is_matched, F.col("message")))
         .withColumn("starts_empty", starts_empty)
-        .withColumn("steps", _word_steps(paths.segments(F.col("template"))))
+        .withColumn("has_insertions", F.col("text").rlike(f"{kept}{deleted}++{kept}"))
+        .withColumn("steps", F.split("template", "/"))
+        .withColumn("steps", _word_steps(F.col("steps"), first=2))
         .withColumn("words", F.slice(words, 1, F.size("steps")))
+        .withColumn("gaps", F.slice(gaps, 1, F.size("steps")))
         .select(
             "log_id",
             *learner.by,
             F.when(is_matched, F.xxhash64("template")).alias("template_id"),
             "starts_empty",
-            F.split("text", F.lit(written_word), F.size("steps") + 1).alias("gaps"),
+            F.concat("gaps", F.array(last_gap)).alias("gaps"),
             values.alias("values"),
-            F.zip_with("steps", "words", insertions).alias("insertions"),
+            F.when(has_insertions, F.zip_with("steps", "words", insertions)).alias("insertions"),
             F.when(~is_matched, F.col("message")).alias("raw"),
         )
     )
@@ -111,10 +128,13 @@ def read_archive(spark: SparkSession, folder: str, by: Sequence[str]) -> DataFra
         .withColumn("literals", F.transform(paths.segments(F.col("template")), literal))
         .withColumn("n_saved", F.length(F.array_join("literals", "")).cast("long"))
     )
-    literals = F.zip_with(_word_steps(F.col("literals")), "insertions", with_insertions)
-    words = F.zip_with("values", literals, lambda value, word: F.coalesce(value, word))
+    plain = _word_steps(F.col("literals"))
+    literals = F.when(F.col("insertions").isNull(), plain).otherwise(
+        F.zip_with(plain, "insertions", with_insertions)
+    )
+    words = _zip_with("values", "literals", lambda value, word: F.coalesce(value, word))
     restored = F.array_join(
-        F.zip_with("gaps", words, lambda gap, word: F.concat_ws("", gap, word)), ""
+        _zip_with("gaps", "words", lambda gap, word: F.concat_ws("", gap, word)), ""
     )
     stored_as = (
         F.when(F.col("template_id").isNotNull(), "template")
@@ -122,7 +142,8 @@ def read_archive(spark: SparkSession, folder: str, by: Sequence[str]) -> DataFra
         .otherwise("missing")
     )
     lines = spark.read.parquet(f"{folder}/lines")
-    return lookup_join(lines, templates, [*by, "template_id"], "left").select(
+    lines = lookup_join(lines, templates, [*by, "template_id"], "left")
+    return lines.withColumn("literals", literals).withColumn("words", words).select(
         "log_id",
         *by,
         stored_as.alias("stored_as"),
@@ -140,6 +161,14 @@ def template_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_archive(spark, folder, PER_APP.by)
 
 
-def _word_steps(steps: Column) -> Column:
-    """An array with one entry per step of a template, without that of an empty first token."""
-    return F.slice(steps, 1 + F.col("starts_empty").cast("int"), F.size(steps))
+def _zip_with(left: str, right: str, combine: Callable[[Column, Column], Column]) -> Column:
+    """Like ``zip_with``, whose lambda Spark interprets, but spelled out for short arrays."""
+    length = F.greatest(F.array_size(left), F.array_size(right))
+    is_short = F.col(left).isNotNull() & F.col(right).isNotNull() & (length <= _SHORT_ARRAY)
+    entries = F.array(*(combine(F.get(left, n), F.get(right, n)) for n in range(_SHORT_ARRAY)))
+    return F.when(is_short, F.slice(entries, 1, length)).otherwise(F.zip_with(left, right, combine))
+
+
+def _word_steps(steps: Column, first: int = 1) -> Column:
+    """One entry per step of a template from ``first`` on, without that of an empty first token."""
+    return F.slice(steps, first + F.col("starts_empty").cast("int"), F.size(steps))

@@ -138,6 +138,17 @@ def test_an_archive_restores_every_message_and_holds_no_literal_twice(spark, tmp
     assert "u0" in stored["values"] and "lo" not in str(tuple(stored))
 
 
+@pytest.mark.parametrize("n_words", [3, 20])
+def test_an_archive_holds_insertions_only_for_lines_that_have_some(spark, tmp_path, n_words):
+    messages = [f'{"w, " * n_words}"u{n}" done ' for n in range(30)]
+    docs = docs_of(spark, [*messages, messages[0].replace("done", 'do"ne')])
+    write_archive(docs, TreeLearner(["app"], TreeSettings(max_levels=n_words + 3)), str(tmp_path))
+    restored = read_archive(spark, str(tmp_path), ["app"]).where("stored_as = 'template'")
+    assert rows(restored, "log_id", "message") == rows(docs, "log_id", "message")
+    stored = spark.read.parquet(str(tmp_path / "lines"))
+    assert rows(stored.where("insertions IS NOT NULL"), "log_id") == [(30,)]
+
+
 def test_the_report_command_prints_and_stores_the_tree(spark, small_dir, tmp_path, capsys):
     selection = ["--index-pattern", "filebeat-*/", "--match", f"kubernetes.pod.uid={WATCHED_POD}"]
     main(["report", f"{small_dir}/log_docs.parquet", *selection, "--output", str(tmp_path)])
