@@ -19,6 +19,7 @@ from loggrove.session import ADAPTIVE, hadoop_path, session_conf
 POINTER = "CURRENT"
 
 _PART = "part"
+_NULL_PART = "__HIVE_DEFAULT_PARTITION__"
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 # Spark merges partitions by their bytes, and would leave the files of all small parts to one task.
 _KEEP_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -66,6 +67,11 @@ class BatchFolders:
             return self.spark.read.load(subfolders, self.format)
         raise FileNotFoundError(f"No finished write is in {self.folder}")
 
+    def part_values(self, number: int) -> list[str]:
+        """The dates or numbers that name the parts of a finished write. No row is read for this."""
+        parts = find_paths(self.spark, f"{self.finished(number)[number]}/{_PART}=*")
+        return [part.rpartition("=")[2] for part in parts if not part.endswith(_NULL_PART)]
+
     def read_parts(self, values: Iterable[object], schema: StructType, before: int) -> DataFrame:
         """The rows of earlier writes whose ``part`` is one of these dates or numbers."""
         return self.spark.read.schema(schema).load(self._parts(values, before), self.format)

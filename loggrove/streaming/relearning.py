@@ -170,23 +170,28 @@ class DailyRelearning(BatchwiseJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         day = F.col("log_day")
-        self._history.write(batch, batch_id, day)
+        written = self._history.write(batch, batch_id, day)
+        stored = self.spark.read.schema(batch.schema).parquet(written)
         newest = self._newest.read(batch_id - 1) if batch_id else None
         open_day = newest.agg(F.max(day)).first()[0] if batch_id else None
-        bounds = [each for each in (*batch.agg(F.min(day), F.max(day)).first(), open_day) if each]
+        new_days = map(date.fromisoformat, self._history.part_values(batch_id))
+        bounds = [each for each in (*new_days, open_day) if each]
         first, last = min(bounds, default=date.max), max(bounds, default=date.max)
 
+        learned = no_days = batch.select(*self._day).limit(0)
         if first < last:
             days = (first + timedelta(n) for n in range((last - first).days + 1))
             history = self._history.read_parts(days, batch.schema, before=batch_id + 1)
-            self._store_models(history.where(day < last))
+            learned = self._store_models(history.where(day < last))
+        # The last day has no trees yet, and those of the open day also stand for earlier batches.
+        days_of = partial(self._days_of, learned=learned, partial_days=[open_day or last, last])
         if open_day is None:
-            counts = self._judge(batch, batch.select(*self._day).limit(0))
+            counts = self._judge(batch, days_of(stored), no_days)
         elif first < open_day:
-            counts = self._judge(history, self._counts.read().select(*self._day))
+            counts = self._judge(history, days_of(history), self._counts.read().select(*self._day))
         else:
             known = F.explode(F.array_compact(F.array("log_day", "model_day"))).alias("log_day")
-            counts = self._judge(batch, newest.select(*self._by, known))
+            counts = self._judge(batch, days_of(stored), newest.select(*self._by, known))
             counts = self._summed(counts.unionByName(newest.where(day == open_day)))
 
         counts = materialize(counts)
@@ -202,16 +207,26 @@ class DailyRelearning(BatchwiseJob):
         """The nodes of a finished day's trees."""
         return StoredTable(self.spark, f"{self.folder}/models/{day}")
 
-    def _store_models(self, lines: DataFrame) -> None:
+    def _store_models(self, lines: DataFrame) -> DataFrame:
+        """Store each day's trees, and return the key and ``log_day`` of every one."""
         nodes = materialize(self._learner.nodes(lines.withColumnRenamed("log_day", "model_day")))
         for (day,) in nodes.select("model_day").distinct().collect():
             self.models(day).replace(nodes.where(F.col("model_day") == day))
+        return _keys_of(nodes, self._learner.by).withColumnRenamed("model_day", "log_day")
 
-    def _judge(self, lines: DataFrame, earlier_days: DataFrame) -> DataFrame:
-        """``n_lines`` and ``n_mismatched`` per tree and day, given the earlier days with lines."""
+    def _days_of(self, lines: DataFrame, learned: DataFrame, partial_days: list[date]) -> DataFrame:
+        """The trees and days of lines that are stored by day, with repeats.
+
+        The trees just ``learned`` tell them for whole days, so those days' files are skipped.
+        """
+        is_partial = F.col("log_day").isin(partial_days) | F.col("log_day").isNull()
+        return lines.where(is_partial).select(*self._day).unionByName(learned.where(~is_partial))
+
+    def _judge(self, lines: DataFrame, days: DataFrame, earlier_days: DataFrame) -> DataFrame:
+        """``n_lines`` and ``n_mismatched`` per tree and day, given the lines' and earlier days."""
         day_before = F.lag("log_day").over(Window.partitionBy(*self._by).orderBy("log_day"))
         calendar = materialize(
-            lines.select(*self._day, F.lit(True).alias("is_judged"))
+            days.withColumn("is_judged", F.lit(True))
             .unionByName(earlier_days, allowMissingColumns=True)
             .groupBy(*self._day)
             .agg(F.max("is_judged").alias("is_judged"))

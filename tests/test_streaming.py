@@ -297,6 +297,32 @@ def test_days_are_judged_by_the_latest_earlier_tree(deliver, tmp_path):
     assert model_folders == {str(march(day)) for day in (1, 2, 3, 4)}
 
 
+def test_a_batch_is_read_only_to_store_and_to_judge_it(spark, deliver, tmp_path):
+    make_job = partial(DailyRelearning, learner=PER_APP)
+    march = partial(date, 2025, 3)
+    deliver(make_job, [on(1, "a"), on(1, "q", "idle")], returns_result=False)
+
+    lines = [on(2, "a") | {"log_id": 7}] * 2 + [on(2, "", None), on(2, None, "mute")]
+    lines += [on(4, "b"), on(4, "", None), {"ingested_at": None, "message": "a"}]
+    inbox = str(tmp_path / "inbox")
+    docs_of(spark, lines).coalesce(1).write.mode("append").parquet(inbox)
+    job = make_job(spark.readStream.schema(DOCS_SCHEMA).parquet(inbox), str(tmp_path))
+    query = job.start(availableNow=True)
+    query.awaitTermination()
+
+    assert rows(job.result()) == [
+        (None, march(2), None, 1, None),
+        (None, march(4), march(2), 1, 0),
+        ("idle", march(1), None, 1, None),
+        ("shop", None, None, 1, None),
+        ("shop", march(1), None, 1, None),
+        ("shop", march(2), march(1), 2, 0),
+        ("shop", march(4), march(2), 1, 1),
+    ]
+    # Spark counts a batch's rows once for every time that they are read.
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 2 * len(lines)
+
+
 def test_an_older_export_that_comes_later_changes_nothing(spark, tmp_path):
     def catch_up() -> ExportIngest:
         lines = ExportSource(str(tmp_path / "inbox")).lines(spark, streaming=True)
