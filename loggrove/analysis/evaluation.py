parser_grouping_accuracy: parse the lines once however many labels there are

Symptom: Cost per line doubled once the labels were too many to broadcast.
Evidence: The salted join counted hot ids on the parsed lines, so the 78 MB message shuffle and the tree learning ran twice. Measured on 1,987,612 lines, with spark.loggrove.broadcastBytes at a tenth of its default on both sides to reach that join.
Fix: lookup_join can count keys on a cheaper frame, and the query gives it the documents, of which it reads only log_id. Hot ids are still split.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1032 -> 810 s, shuffle 1.14 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 2.72 -> 2.09 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 340 -> 340 MB; at 6 GB of input CPU 4217 -> 3109 s, shuffle 6.54 -> 4.91 GB, spill 0.00 -> 0.00 GB, read 16.08 -> 12.40 GB, longest task 27 -> 24 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1112 -> 796 s, shuffle 1.14 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 2.72 -> 2.09 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 340 -> 340 MB.

@@ -47,9 +47,16 @@ def pair_agreement(rows: DataFrame, by: Sequence[str], group: Column, label: Col
     )
 
 
-def grouping_accuracy(parsed: DataFrame, labels: DataFrame) -> DataFrame:
-    """Per app, how well templates group the lines that ``labels`` gives an ``event_name``."""
-    labelled = lookup_join(parsed, labels.select("log_id", "event_name").dropna(), ["log_id"])
+def grouping_accuracy(
+    parsed: DataFrame, labels: DataFrame, docs: DataFrame | None = None
+) -> DataFrame:
+    """Per app, how well templates group the lines that ``labels`` gives an ``event_name``.
+
+    A join with many labels counts the lines' ids first. Given the ``docs`` that were parsed, it
+    reads the ids there and does not parse the lines a second time.
+    """
+    events = labels.select("log_id", "event_name").dropna()
+    labelled = lookup_join(parsed, events, ["log_id"], row_keys=docs)
     return _event_agreement(labelled, ["app"]).select(
         "app",
         F.col("n_rows").alias("n_labelled"),
@@ -108,7 +115,7 @@ def parser_grouping_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each app's templates agree with hand-labelled events."""
     docs = with_origin(spark.read.schema(LOG_DOCS).parquet(f"{data_dir}/log_docs.parquet"))
     labels = spark.read.schema(LINE_LABELS).parquet(f"{data_dir}/line_labels.parquet")
-    return grouping_accuracy(parse_lines(docs, PER_APP, ["log_id"]), labels)
+    return grouping_accuracy(parse_lines(docs, PER_APP, ["log_id"]), labels, docs)
 
 
 def _event_agreement(labelled: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -40,24 +40,36 @@ def total_bytes(table: DataFrame) -> Column:
 
 
 def lookup_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    row_keys: DataFrame | None = None,
 ) -> DataFrame:
     """Join many, possibly skewed ``rows`` to a ``table`` that has few rows per key.
 
     The table is measured. If it is small it is broadcast and ``rows`` are not shuffled at all;
     otherwise hot keys are salted. Keys are hashed for that, so their types must be the same.
+
+    Finding the hot keys computes ``rows`` a second time. If that is costly, give ``row_keys``: a
+    cheaper frame with about the same keys. It decides how rows are spread, never the result.
     """
     table = materialize(table)
     if table.agg(total_bytes(table)).first()[0] <= BROADCAST_BYTES.of(rows.sparkSession):
         return join_on(rows, F.broadcast(table), keys, how)
-    return salted_join(rows, table, keys, how)
+    return salted_join(rows, table, keys, how, row_keys)
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    row_keys: DataFrame | None = None,
 ) -> DataFrame:
-    """A shuffle join that counts the keys of ``rows`` first, and splits the hot ones."""
-    return HotKeys(rows.select(*keys, F.lit(1).alias("load"))).join(rows, table, keys, how)
+    """A shuffle join that splits the keys which are hot in ``row_keys``, or else in ``rows``."""
+    counted = rows if row_keys is None else row_keys
+    return HotKeys(counted.select(*keys, F.lit(1).alias("load"))).join(rows, table, keys, how)
 
 
 class HotKeys:

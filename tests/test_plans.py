@@ -6,12 +6,14 @@ import pytest
 
 from loggrove.analysis import expected_sql as analysis_sql
 from loggrove.analysis.decisions import dropped_lines
+from loggrove.analysis.evaluation import grouping_accuracy
 from loggrove.catalog import QUERIES
 from loggrove.dataset import PER_APP
 from loggrove.jobs import expected_sql as jobs_sql
+from loggrove.operators.parsing import parse_lines
 from loggrove.session import BROADCAST_BYTES, PAGE_BYTES, SEQUENCE_ROWS, SUBTREE_BYTES, session_conf
 from loggrove.streaming import expected_sql as streaming_sql
-from tests.helpers import assert_same, docs_of, plan_of, sql, stored_frames
+from tests.helpers import assert_same, docs_of, frame, plan_of, sql, stored_frames
 
 
 def twin(name: str) -> str | None:
@@ -77,6 +79,23 @@ def test_tuning_joins_many_labels_to_the_lines_only_once(spark, small_dir):
     assert sum("SortMergeJoin" in plan_of(rows) for rows in readers) == 1
 
 
+def test_scoring_against_many_labels_parses_the_lines_only_once(spark, small_dir):
+    with session_conf(spark, {BROADCAST_BYTES.key: 0}), stored_frames() as frames:
+        result = QUERIES["parser_grouping_accuracy"](spark, small_dir)
+    assert sum("MapInArrow" in plan_of(rows) for rows in [*frames, result]) == 1
+    assert_same(result, sql(small_dir, twin("parser_grouping_accuracy")))
+
+
+def test_null_and_repeated_ids_score_the_same_with_either_join(spark, limits):
+    lines = [{"log_id": 1, "message": "a"}] * 3 + [{"log_id": 2, "message": None}] * 50
+    lines += [{"log_id": log_id, "app": None, "message": ""} for log_id in (3, None)]
+    docs = docs_of(spark, lines)
+    events = [(1, "x"), (1, "y"), (1, None), (2, "x"), (3, "x"), (None, "x"), (9, "x")]
+    labels = frame(spark, events, "log_id bigint, event_name string")
+    scores = grouping_accuracy(parse_lines(docs, PER_APP, ["log_id"]), labels, docs)
+    assert set(scores.collect()) == {(None, 1, 0, 0, 0, 0.0), ("shop", 6, 15, 6, 6, 12 / 21)}
+
+
 def test_the_catalog_sorts_no_messages(spark, small_dir, monkeypatch):
     monkeypatch.setattr("loggrove.relational.joins.materialize", lambda rows: rows)
     assert "SortAggregate" not in plan_of(QUERIES["template_catalog"](spark, small_dir))
