@@ -72,24 +72,26 @@ class TreeRefresh(BatchwiseJob):
 
     def _refresh(self, batch: DataFrame, batch_id: int) -> None:
         learner, by = self._learner, self._learner.by
-        touched = batch.select(*by).distinct()
-        stored = self._tallies.read_last_parts(self._shelves_of(batch), before=batch_id)
-        lines, changed, tallied, mature = batch, [], [], touched.limit(0)
+        touched = materialize(batch.select(*by).distinct().withColumn("_is_touched", F.lit(True)))
+        stored = self._tallies.read_last_parts(self._shelves_of(touched), before=batch_id)
+        lines, changed, tallied, mature = batch, [], [], batch.select(*by).limit(0)
 
         if stored is not None:
-            known = materialize(lookup_join(stored, touched, by, "left_semi"))
+            stored = materialize(lookup_join(stored, touched, by, "left"))
+            known = stored.where(F.col("_is_touched")).drop("_is_touched")
             recounted = materialize(recount(known, batch, learner))
             changed.append(recounted.drop("votes"))
             # A shelf is written as a whole, so idle trees that share one are carried along.
-            tallied += [recounted, join_on(stored, _keys_of(known, by), by, "left_anti")]
+            tallied += [recounted, stored.where(F.col("_is_touched").isNull()).drop("_is_touched")]
 
             # The batch holds all lines of its young trees. Mature ones need theirs only if stale.
             mature, settled = _keys_of(known, by), _keys_of(recounted, by)
-            stale = join_on(mature, settled, by, "left_anti")
+            stale = materialize(join_on(mature, settled, by, "left_anti"))
             lines = lookup_join(batch, settled, by, "left_anti")
             if shelves := self._shelves_of(stale):
                 history = self._lines.read_parts(shelves, batch.schema, before=batch_id)
-                lines = lines.unionByName(lookup_join(history, stale, by, "left_semi"))
+                # A history has a file per batch, and learning and tallying take several passes.
+                lines = lines.unionByName(materialize(lookup_join(history, stale, by, "left_semi")))
 
         relearned = materialize(learner.nodes(lines).where(F.col("line_count") > 0))
         trees = reduce(DataFrame.unionByName, changed, relearned)

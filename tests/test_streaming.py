@@ -18,7 +18,7 @@ from loggrove.streaming.base import AppendingJob, replay_documents
 from loggrove.streaming.ingest import ExportIngest, LineDeduplication, stream_dedupe_lines
 from loggrove.streaming.monitors import MismatchAlerts, MismatchBursts, MismatchRates
 from loggrove.streaming.relearning import DailyRelearning, TreeRefresh
-from tests.helpers import DOCS_SCHEMA, START, docs_of, rows, sql, write_exports
+from tests.helpers import DOCS_SCHEMA, START, docs_of, rows, sql, stored_frames, write_exports
 
 PER_APP = TreeLearner(["app"])
 
@@ -208,6 +208,28 @@ def test_an_idle_tree_keeps_its_tally_on_a_shared_shelf(spark, deliver, monkeypa
     assert rows(found) == rows(PER_APP.nodes(docs_of(spark, list(itertools.chain(*batches)))))
 
 
+def test_a_batch_opens_tallies_and_history_once(spark, deliver, monkeypatch):
+    monkeypatch.setattr("loggrove.streaming.relearning._SHELVES", 1)
+    job, write = partial(TreeRefresh, learner=PER_APP, mature_lines=20), BatchFolders.write
+    early = [on(1, "get", app) | {"log_id": 7} for app in (None, "steady", "idle")] * 20
+    early += [on(1, "", "")] * 19 + [on(1, None, "")] * 5 + [on(1, "::", "young")]
+    deliver(job, early, returns_result=False)
+
+    # The tree without an app tips, and the one with an empty name comes of age.
+    late = [on(2, "put", None)] * 9 + [on(2, "get", app) for app in ("steady", "", "young")]
+    with stored_frames() as frames:
+
+        def note_write(folders, frame, *args):
+            frames.append(frame)
+            return write(folders, frame, *args)
+
+        monkeypatch.setattr(BatchFolders, "write", note_write)
+        found = deliver(job, late)
+    assert rows(found) == rows(PER_APP.nodes(docs_of(spark, early + late)))
+    for table in ("tallies", "lines"):
+        assert sum(f"/{table}/" in str(frame.inputFiles()) for frame in frames) == 1
+
+
 def test_a_small_late_batch_reads_about_as_much_as_a_small_early_one(spark, deliver):
     def bytes_read() -> int:
         file_systems = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
